@@ -1,114 +1,148 @@
-"""An exact join of sets by Jaccard similarity.
+"""A join of sets by Jaccard similarity that finds every pair without comparing all of them.
 
-Two sets can only be similar if they share one of their rarest elements (prefix filtering; Bayardo,
-Ma and Srikant, WWW 2007, and Xiao, Wang, Lin and Yu, WWW 2008). An element that is in many sets
-ranks last everywhere and so pairs nothing up. Sets stay one row per element throughout, so a huge
-set is never gathered in one place, and identical sets are compared only once.
+With all sets in one order, two can only be similar if they share one of their first few elements
+(prefix filtering; Xiao, Wang, Lin and Yu, WWW 2008). Popular elements come last in that order and
+so pair nothing up. A huge set is handled in chunks, and identical sets are compared only once.
 """
 
 from __future__ import annotations
 
 from fractions import Fraction
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from sitesunset.algorithms import timeline
-from sitesunset.algorithms.joins import lookup
+from sitesunset.algorithms.joins import count_by, lookup
 from sitesunset.execution import materialize, side_by_side
 
-# An element in no more sets than this is cheap to join on, whether or not that is necessary.
-CHEAP_POPULARITY = 16
-# When the result lists the copies of one set, a task takes about this many of them.
+# An element with no more rows than this is cheap to join on, and counts as not popular at all.
+CHEAP_POPULARITY = 64
+# An element's rank is its hash in these low bits, and the logarithm of its popularity above them.
+HASH_BITS = 57
+ELEMENTS_PER_CHUNK = 50_000
 COPIES_PER_BLOCK = 1_000
 
 
-def similar_sets(rows: DataFrame, threshold: Fraction, min_size: int = 1) -> DataFrame:
-    """Every pair of sets whose similarity is at least `threshold`.
+def similar_sets(
+    rows: DataFrame,
+    ids: DataFrame,
+    threshold: Fraction,
+    min_size: int = 1,
+    elements_per_chunk: int = ELEMENTS_PER_CHUNK,
+) -> DataFrame:
+    """Every pair of the sets in `ids` whose similarity is at least `threshold`.
 
     `rows` has a set's id and one of its elements; repeats do not count. Returns `id_a` before
     `id_b`, the number of `shared` elements and the `similarity`.
     """
     if not 0 < threshold <= 1:
         raise ValueError("the threshold must be above 0 and at most 1")
-    elements = rows.toDF("id", "element").dropna().distinct()
-    copies, popularity = side_by_side(
+    rows = rows.toDF("id", "element").dropna()
+    chunks = materialize(_ranked_chunks(rows, elements_per_chunk))
+    sets = materialize(_group_copies(chunks.join(ids.toDF("id"), "id", "left_semi"), min_size))
+    originals = sets.where("id = original")
+    candidates = materialize(_candidates(_prefixes(chunks, originals, threshold), threshold))
+    identical = originals.where("copies > 1").selectExpr(
+        "id AS id_a", "id AS id_b", "size AS shared", "1.0D AS similarity"
+    )
+    return _for_all_copies(_verify(candidates, rows, threshold).unionByName(identical), sets)
+
+
+def _ranked_chunks(rows: DataFrame, elements_per_chunk: int) -> DataFrame:
+    """Each set as the sorted `ranks` of its elements, a large one cut into ranges of ranks."""
+
+    def levels(column: str, unit: int, name: str) -> DataFrame:
+        crowded = count_by([column], rows=rows).where(F.col("rows") > unit)
+        level = F.ceil(F.log2(F.col("rows") / unit)).cast("int")
+        return materialize(crowded.select(column, level.alias(name)))
+
+    popular, large = side_by_side(
         rows.sparkSession,
         [
-            lambda: materialize(_group_copies(elements, min_size)),
-            lambda: materialize(_popularity(rows.toDF("id", "element"))),
+            lambda: levels("element", CHEAP_POPULARITY, "popularity"),
+            lambda: levels("id", elements_per_chunk, "chunk_bits"),
         ],
     )
-    originals = copies.where("id = original").select("id", "size")
-    # An element that occurs once can never be shared, so it only counts towards its set's size.
-    shareable = lookup(lookup(elements, popularity, "element"), originals, "id")
-    commonest_first = [F.desc("popularity"), F.desc("element")]
-    shareable = timeline.sliced(shareable, "id", commonest_first)
-    ranked = timeline.running_sum(shareable, "id", commonest_first, F.lit(1), "remaining")
-    found = _verify(_candidates(ranked, threshold), shareable, threshold)
-    identical = copies.where("id = original AND copies > 1").selectExpr(
-        "id AS id_a", "id AS id_b", "size AS shared", "1.0D AS similarity"
+    rank = F.expr(
+        f"shiftleft(coalesce(popularity, 0L), {HASH_BITS}) "
+        f"| shiftrightunsigned(xxhash64(element), {64 - HASH_BITS})"
+    )
+    return (
+        lookup(lookup(rows, popular, "element", "left"), large, "id", "left")
+        .withColumn("rank", rank)
+        .groupBy("id", F.expr(f"coalesce(shiftright(rank, {HASH_BITS} - chunk_bits), 0) AS chunk"))
+        .agg(F.sort_array(F.collect_set("rank")).alias("ranks"))
+        .selectExpr("*", "size(ranks) AS length", "xxhash64(ranks) AS low", "hash(ranks) AS high")
     )
-    return _for_all_copies(found.unionByName(identical), copies)
-
-
-def _popularity(rows: DataFrame) -> DataFrame:
-    counts = rows.groupBy("element").agg(F.count("*").alias("popularity"))
-    return counts.where("popularity > 1")
 
 
-def _group_copies(elements: DataFrame, min_size: int) -> DataFrame:
-    """Each set's size, its number of `copies` and the `original` that stands for them.
+def _group_copies(chunks: DataFrame, min_size: int) -> DataFrame:
+    """Each set's `size`, its number of `copies` and the `original` that stands for them.
 
-    Sets are identical if their sizes and 128-bit fingerprints are.
+    Sets are copies if their sizes and 96-bit fingerprints agree.
     """
     content = ["size", "low", "high"]
-    sets = elements.groupBy("id").agg(
-        F.count("*").alias("size"),
-        F.expr("bit_xor(xxhash64(0, element)) AS low"),
-        F.expr("bit_xor(xxhash64(1, element)) AS high"),
-    )
-    sets = sets.where(F.col("size") >= min_size)
+    sets = chunks.groupBy("id").agg(F.sum("length"), F.bit_xor("low"), F.bit_xor("high"))
+    sets = sets.toDF("id", *content).where(F.col("size") >= min_size)
     groups = sets.groupBy(*content).agg(F.min("id").alias("original"), F.count("*").alias("copies"))
     return lookup(sets, groups, content).select("id", "size", "original", "copies")
 
 
-def _candidates(ranked: DataFrame, threshold: Fraction) -> DataFrame:
+def _prefixes(chunks: DataFrame, sets: DataFrame, threshold: Fraction) -> DataFrame:
+    """The ranks of which a set must share one, each with the elements `remaining` from there on."""
+    part, whole = threshold.as_integer_ratio()
+    from_here_on = F.sum("length").over(Window.partitionBy("id").orderBy(F.desc("chunk")))
+    places = chunks.select("id", "chunk", from_here_on.alias("onwards")).join(sets, "id")
+    places = places.withColumn("wanted", F.expr(f"onwards - (size * {part} - 1) DIV {whole}"))
+    prefix = "slice(ranks, 1, CAST(least(wanted, length) AS INT))"
+    return (
+        chunks.join(places.where("wanted > 0"), ["id", "chunk"])
+        .selectExpr("id", "size", "onwards", f"posexplode({prefix}) AS (position, rank)")
+        .selectExpr("rank", "id", "size", "onwards - position AS remaining")
+    )
+
+
+def _candidates(prefixes: DataFrame, threshold: Fraction) -> DataFrame:
     """Pairs of a set `a` and a set `b` at least as large that may still be similar.
 
-    With elements from rarest to commonest, `remaining` counts those from this one to the end. The
-    rarest shared element must leave enough of them in both sets, and the smaller set has less to
-    spare. Elements that are cheap to join take part beyond that, because a pair that meets too
-    seldom can then be dismissed without comparing the whole sets.
+    The first shared element must leave enough elements in both sets. The smaller set has less to
+    spare, which keeps apart the many sets that share only a popular core. Cheap elements take part
+    beyond that, because a pair that meets too seldom can then be dismissed right here.
     """
     part, whole = threshold.as_integer_ratio()
-    rarest = materialize(ranked.where(f"remaining * {whole} >= size * {part}"))
-    of_smaller = rarest.where(
-        f"remaining * {part + whole} >= size * {2 * part} OR popularity <= {CHEAP_POPULARITY}"
+    prefixes = materialize(prefixes)
+    of_smaller = prefixes.where(
+        f"remaining * {part + whole} >= size * {2 * part} OR shiftright(rank, {HASH_BITS}) = 0"
     )
-    side_a = of_smaller.selectExpr("element", "id id_a", "size size_a", "remaining remaining_a")
-    side_b = rarest.selectExpr("element", "id id_b", "size size_b", "remaining remaining_b")
-    meetings = side_a.join(side_b, "element").where(
-        f"(size_a, id_a) < (size_b, id_b) AND size_a * {whole} >= size_b * {part}"
+    side_a = of_smaller.toDF("rank", "id_a", "size_a", "remaining_a")
+    side_b = prefixes.toDF("rank", "id_b", "size_b", "remaining_b")
+    meetings = side_a.join(side_b, "rank").where(
+        f"IF(size_a = size_b, id_a < id_b, size_a < size_b) AND size_a * {whole} >= size_b * {part}"
     )
-    pair = ["id_a", "size_a", "id_b", "size_b"]
-    pairs = meetings.groupBy(*pair).agg(
+    pairs = meetings.groupBy("id_a", "size_a", "id_b", "size_b").agg(
         F.count("*").alias("met"), F.max(F.least("remaining_a", "remaining_b")).alias("room")
     )
     # Shared elements that did not meet all lie in the unjoined rest of one and the same set.
     rest_a = side_a.groupBy("id_a").agg((F.min("remaining_a") - 1).alias("rest_a"))
     at_most = F.expr(f"least(room, met + greatest(rest_a, (size_b * {part} - 1) DIV {whole}))")
-    return lookup(pairs, rest_a, "id_a").where(_is_similar(at_most, threshold)).select(*pair)
+    hopeful = lookup(pairs, rest_a, "id_a").where(_is_similar(at_most, threshold))
+    return hopeful.select("id_a", "id_b")
 
 
-def _verify(candidates: DataFrame, elements: DataFrame, threshold: Fraction) -> DataFrame:
-    of_a = candidates.join(elements.selectExpr("id AS id_a", "element"), "id_a")
-    of_both = of_a.join(
-        elements.selectExpr("id AS id_b", "element"), ["id_b", "element"], "left_semi"
-    )
+def _verify(candidates: DataFrame, rows: DataFrame, threshold: Fraction) -> DataFrame:
+    """Count on the real elements, so that no clash of hashes can reach the result."""
+    sides = candidates.selectExpr("*", "explode(array(id_a, id_b)) AS id")
+    involved = lookup(rows, sides.select("id").distinct(), "id", "left_semi").distinct()
     return (
-        of_both.groupBy(*candidates.columns)
-        .agg(F.count("*").alias("shared"))
+        lookup(involved, sides, "id")
+        .groupBy("id_a", "id_b", "element")
+        .agg(F.expr("bool_or(id = id_a) AS in_a"), F.expr("bool_or(id = id_b) AS in_b"))
+        .groupBy("id_a", "id_b")
+        .agg(
+            F.count_if("in_a").alias("size_a"),
+            F.count_if("in_b").alias("size_b"),
+            F.expr("count_if(in_a AND in_b) AS shared"),
+        )
         .where(_is_similar(F.col("shared"), threshold))
         .selectExpr("id_a", "id_b", "shared", "shared / (size_a + size_b - shared) AS similarity")
     )
@@ -120,27 +154,24 @@ def _is_similar(shared: Column, threshold: Fraction) -> Column:
     return shared * (part + whole) >= (F.col("size_a") + F.col("size_b")) * part
 
 
-def _for_all_copies(pairs: DataFrame, copies: DataFrame) -> DataFrame:
+def _for_all_copies(pairs: DataFrame, sets: DataFrame) -> DataFrame:
     """Spell out each pair of originals for their copies, a block of copies per task."""
     blocks = f"CAST(ceil(copies / {COPIES_PER_BLOCK}) AS INT)"
-    all_blocks = copies.where("id = original").selectExpr(
+    copied = sets.where("copies > 1")
+    all_blocks = copied.where("id = original").selectExpr(
         "id AS id_b", f"explode(sequence(0, {blocks} - 1)) AS block"
     )
-    copies_a = copies.selectExpr("original AS id_a", "id AS copy_a")
-    copies_b = copies.selectExpr(
+    copies_a = copied.selectExpr("original AS id_a", "id AS copy_a")
+    copies_b = copied.selectExpr(
         "original AS id_b", f"pmod(hash(id), {blocks}) AS block", "id AS copy_b"
     )
+    halves = pairs.join(all_blocks, "id_b", "left").join(copies_a, "id_a", "left")
+    ends = "coalesce(copy_a, id_a), coalesce(copy_b, id_b)"
     # A fixed number of tasks, because few bytes here can stand for very many result rows.
     tasks = pairs.sparkSession.sparkContext.defaultParallelism
-    halves = lookup(copies_a, pairs.join(all_blocks, "id_b"), "id_a")
     return (
         halves.repartition(tasks, "id_b", "block")
-        .join(copies_b, ["id_b", "block"])
+        .join(copies_b, ["id_b", "block"], "left")
         .where("id_a != id_b OR copy_a < copy_b")
-        .selectExpr(
-            "least(copy_a, copy_b) AS id_a",
-            "greatest(copy_a, copy_b) AS id_b",
-            "shared",
-            "similarity",
-        )
+        .selectExpr(f"least({ends}) AS id_a", f"greatest({ends}) AS id_b", "shared", "similarity")
     )

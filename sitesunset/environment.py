@@ -10,7 +10,7 @@ from sitesunset.config import Config, ConfigError
 from sitesunset.functions.times import MINUTE_STAMP
 from sitesunset.operators.action_log import ActionLog
 from sitesunset.operators.policy import ResolvedPolicy, resolve_policy
-from sitesunset.session import split_skewed_joins
+from sitesunset.session import tune_joins
 from sitesunset.sources.database import Database, DatabaseTables
 from sitesunset.sources.export import Export
 from sitesunset.sources.schemas import Tables
@@ -32,7 +32,7 @@ class Environment:
         base: Tables | None = None,
         policy: ResolvedPolicy | None = None,
     ):
-        split_skewed_joins(spark)
+        tune_joins(spark)
         self.spark = spark
         self.config = config
         self.base = self._open_base() if base is None else base

@@ -53,6 +53,17 @@ def materialize(rows: DataFrame) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(own_folder)
 
 
+def sized(rows: DataFrame) -> DataFrame:
+    """Prepare `rows`, which are often few, to be joined to a large table.
+
+    Spark judges a filtered table by the size of its input, and would shuffle the large table before
+    finding out better. Unless that estimate allows a broadcast already, `rows` are materialized.
+    """
+    estimate = rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+    limit = rows.sparkSession._jconf.autoBroadcastJoinThreshold()
+    return rows if int(str(estimate)) <= limit else materialize(rows)
+
+
 def fetch_catalog(rows: DataFrame, what: str) -> list[Row]:
     """Fetch a catalog, such as role or snapshot names, and refuse anything of data size."""
     fetched = rows.limit(MAX_CATALOG_ROWS + 1).collect()

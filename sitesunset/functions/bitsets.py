@@ -14,19 +14,9 @@ from pyspark.sql import functions as F
 WORD_BITS = 64
 
 
-def word_of(key: Column) -> Column:
-    """Which 64-bit word holds `key`. Works for any integer, so keys need not be known ahead."""
-    return F.shiftright(key, 6)
-
-
-def bit_of(key: Column) -> Column:
-    """The bit that stands for `key` within its word."""
-    position = key.bitwiseAND(WORD_BITS - 1).cast("int")
-    return F.call_function("shiftleft", F.lit(1).cast("long"), position)
-
-
 def packed_bits(key: Column, known_keys: Sequence[int]) -> list[Column]:
     """`key` as a one-element set over `known_keys`: one column for every 64 of them."""
-    index = F.array_position(F.lit(list(known_keys)).cast("array<long>"), key) - 1
+    index = F.array_position(F.lit(list(known_keys)).cast("array<long>"), key).cast("int") - 1
+    bit = F.call_function("shiftleft", F.lit(1).cast("long"), index % WORD_BITS)
     words = range(max(len(known_keys) - 1, 0) // WORD_BITS + 1)
-    return [F.when(word_of(index) == word, bit_of(index)).otherwise(0) for word in words]
+    return [F.when(F.floor(index / WORD_BITS) == word, bit).otherwise(0) for word in words]

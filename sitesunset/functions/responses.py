@@ -23,11 +23,13 @@ SITE_SUFFIX = r"::site.+$"
 CLOSING_LINE = r"(?:\A|\n)(\d\d\d) http[^\n]*/memberships\.json\s*\z"
 
 # What varies between two reports of the same fault, and the placeholder that stands for it.
+USER_PLACEHOLDER = "<user>"
 VARIABLE_PARTS = (
+    (r"(?<=eid=id=)\S*+|(?<=\bid \()[^)\n]*+", USER_PLACEHOLDER),
     (r"https?://[^\s<>\"]++", "<url>"),
-    (r"(?<![\w.'+-])[\w.'+-]++@[\w.-]++", "<address>"),
-    (r"(?<![\w~-])\d++(?![\w-])", "<number>"),
-    (r"(?<![\w~-])[A-Za-z_~-]*+\d[\w-]*+", "<id>"),
+    (r"(?U)(?<![\w.'+-])[\w.'+-]++@[\w.-]++", "<address>"),
+    (r"(?U)(?<![\w~-])\d++(?![\w-])", "<number>"),
+    (r"(?U)(?<![\w~-])[\p{L}_~-]*+\d[\w-]*+", "<id>"),
     (r"[ \t]++", " "),
 )
 

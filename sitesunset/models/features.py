@@ -1,0 +1,21 @@
+"""Turning lists of names into feature vectors."""
+
+from __future__ import annotations
+
+from pyspark.ml.feature import CountVectorizerModel
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# The most dimensions that a model has, however many odd names the data holds.
+VOCABULARY_SIZE = 10_000
+
+
+def most_frequent(values: DataFrame, top: int = VOCABULARY_SIZE) -> list[str]:
+    """The commonest values of a one-column table, in an order that the data alone decides."""
+    counts = values.toDF("value").groupBy("value").count()
+    return [row.value for row in counts.orderBy(F.desc("count"), "value").take(top)]
+
+
+def with_features(rows: DataFrame, column: str, vocabulary: list[str]) -> DataFrame:
+    """Add `features`, a vector that counts each name of `vocabulary` in the list `column`."""
+    return CountVectorizerModel.from_vocabulary(vocabulary, column, "features").transform(rows)

@@ -4,8 +4,8 @@ from __future__ import annotations
 
 from datetime import datetime
 
-from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.functions import array_to_vector
+from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -50,8 +50,10 @@ def predict_failure(
     if failure_rate in (None, 0, 1):
         risk = F.lit(0.5 if failure_rate is None else failure_rate)
     else:
-        others = LogisticRegression(regParam=REGULARIZATION).fit(training).transform(others)
-        risk = F.round(vector_to_array("probability")[1], SCORE_DECIMALS)
+        # With so few features, Newton steps need far fewer passes than gradient steps.
+        learner = GeneralizedLinearRegression(family="binomial", regParam=REGULARIZATION)
+        others = learner.fit(training).transform(others)
+        risk = F.round("prediction", SCORE_DECIMALS)
     return others.select("site_id", "actual_failed", risk.alias("failure_risk"))
 
 

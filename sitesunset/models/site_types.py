@@ -5,17 +5,16 @@ from __future__ import annotations
 from datetime import datetime
 
 from pyspark.ml.classification import NaiveBayes
-from pyspark.ml.feature import CountVectorizerModel
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sitesunset.execution import materialize
 from sitesunset.functions.times import time_literal
+from sitesunset.models.features import most_frequent, with_features
 from sitesunset.sources.schemas import Tables
 
 LEARNED_TYPES = ("project", "specialized_projects", "course")
-VOCABULARY_SIZE = 10_000
 CONFIDENCE_DECIMALS = 6
 
 
@@ -40,22 +39,16 @@ def predict_type(
         )
     )
     training, others = sites.where("trains"), sites.where("NOT trains")
-    seen_types = _most_frequent(training.select("site_type"), len(site_types))
-    vocabulary = _most_frequent(training.select(F.explode("tools")), VOCABULARY_SIZE)
+    seen_types = most_frequent(training.select("site_type"), len(site_types))
+    vocabulary = most_frequent(training.select(F.explode("tools")))
     if not vocabulary:
         predicted, confidence = F.lit((seen_types or site_types)[0]), F.lit(1 / len(site_types))
     else:
-        vectorizer = CountVectorizerModel.from_vocabulary(vocabulary, "tools", "features")
+        training, others = (with_features(part, "tools", vocabulary) for part in (training, others))
         label = F.array_position(F.lit(seen_types), site_type) - 1
-        model = NaiveBayes().fit(vectorizer.transform(training.withColumn("label", label)))
-        others = model.transform(vectorizer.transform(others))
+        others = NaiveBayes().fit(training.withColumn("label", label)).transform(others)
         predicted = F.lit(seen_types)[F.col("prediction").cast("int")]
         confidence = F.round(F.array_max(vector_to_array("probability")), CONFIDENCE_DECIMALS)
     return others.select(
         "site_id", "site_type", predicted.alias("predicted_type"), confidence.alias("confidence")
     )
-
-
-def _most_frequent(values: DataFrame, top: int) -> list[str]:
-    counts = values.toDF("value").groupBy("value").count()
-    return [row.value for row in counts.orderBy(F.desc("count"), "value").take(top)]

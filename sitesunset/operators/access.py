@@ -2,11 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sitesunset.algorithms.joins import lookup, stack, with_totals
-from sitesunset.functions.bitsets import bit_of, packed_bits, word_of
+from sitesunset.execution import sized
+from sitesunset.functions.bitsets import packed_bits
 from sitesunset.operators.action_log import logged_read_only
 from sitesunset.operators.policy import ResolvedPolicy, lookup_terms, target_sites
 from sitesunset.operators.realms import Match, in_own_realms, match_realms, own_realms
@@ -36,7 +37,7 @@ def policy_keys(tables: Tables, policy: ResolvedPolicy) -> DataFrame:
 
 
 def policy_grant_matrix(tables: Tables, policy: ResolvedPolicy, sites: DataFrame) -> DataFrame:
-    """For each role and function of the policy, how many of `sites` grant it and how many do not."""
+    """For each role and function of the policy, how many `sites` grant it and how many do not."""
     cell = ["role_name", "function_name"]
     function_names = F.lit(sorted(set(policy.functions.values()))).cast("array<string>")
     cells = _names(sites, "role_name", tuple(policy.roles.values())).withColumn(
@@ -55,7 +56,7 @@ def policy_grant_matrix(tables: Tables, policy: ResolvedPolicy, sites: DataFrame
 
 
 def exempt_site_collateral(tables: Tables, policy: ResolvedPolicy, exempt: DataFrame) -> DataFrame:
-    """The exempt sites whose own realm's name holds a target's id, and the grants they would lose."""
+    """The exempt sites whose own realm's name holds a target's id, and the grants at stake."""
     spared = existing_sites(tables["site"], exempt)
     realms = own_realms(tables["realm"], spared).selectExpr("realm_id", "site_id AS spared_id")
     targets = target_sites(tables["site"], policy, exempt)
@@ -86,35 +87,37 @@ def read_only_compliance(tables: Tables, policy: ResolvedPolicy, log: DataFrame)
 def effective_permissions(tables: Tables, policy: ResolvedPolicy) -> DataFrame:
     """How many functions, and how many of the policy's, each active member has in each site.
 
-    A role's functions travel as words of 64 bits, so a membership meets a word or two instead of
-    every grant of its role, and several roles unite by `bit_or`.
+    A realm's grants become one row, whose size the platform's roles and functions bound. A member
+    meets that row once, instead of meeting every grant of every role that they have.
     """
-    function = F.col("function_key")
-    role_words = (
+    granted = F.collect_set("function_key").alias("granted")
+    writes = F.collect_set(F.when(policy.covers_function, F.col("function_key"))).alias("writes")
+    setups = (
         tables["realm_grant"]
-        .groupBy("realm_key", "role_key", word_of(function).alias("word"))
-        .agg(
-            F.bit_or(bit_of(function)).alias("granted"),
-            F.bit_or(F.when(policy.covers_function, bit_of(function))).alias("writes"),
-        )
+        .groupBy("realm_key", "role_key")
+        .agg(F.struct(granted, writes).alias("functions"))
+        .groupBy("realm_key")
+        .agg(F.expr("map_from_entries(collect_list(struct(role_key, functions))) AS of_role"))
     )
-    members = tables["realm_member"].where(IS_ACTIVE).select("realm_key", "role_key", "user_id")
-    own = own_realms(tables["realm"], tables["site"]).select("realm_key", "site_id")
-    member_words = lookup(members.join(own, "realm_key"), role_words, members.columns[:2], "left")
-    return (
-        member_words.groupBy("site_id", "user_id", "word")
-        .agg(F.bit_or("granted").alias("granted"), F.bit_or("writes").alias("writes"))
-        .groupBy("site_id", "user_id")
-        .agg(
-            F.sum(F.bit_count("granted")).alias("function_count"),
-            F.sum(F.bit_count("writes")).alias("write_function_count"),
-        )
-        .fillna(0)
+    sites = own_realms(tables["realm"], tables["site"]).join(setups, "realm_key", "left")
+    active = tables["realm_member"].where(IS_ACTIVE)
+    members = active.groupBy("realm_key", "user_id").agg(F.collect_set("role_key").alias("roles"))
+
+    def count(kind: str) -> Column:
+        per_role = f"transform(roles, role -> coalesce(of_role[role].{kind}, array()))"
+        of_one, of_several = f"of_role[roles[0]].{kind}", f"array_distinct(flatten({per_role}))"
+        return F.expr(f"coalesce(array_size(IF(size(roles) = 1, {of_one}, {of_several})), 0L)")
+
+    return lookup(members, sites, "realm_key").select(
+        "site_id",
+        "user_id",
+        count("granted").alias("function_count"),
+        count("writes").alias("write_function_count"),
     )
 
 
 def users_losing_access(tables: Tables, policy: ResolvedPolicy, revoked: DataFrame) -> DataFrame:
-    """Per user, the realms, functions and pairs of both that the `revoked` policy grants cost them."""
+    """Per user, the realms, functions and pairs of both that go with the `revoked` grants."""
     bits = packed_bits(F.col("function_key"), list(policy.functions))
     words = [f"word_{number}" for number in range(len(bits))]
     united = [F.bit_or(word).alias(word) for word in words]
@@ -123,7 +126,7 @@ def users_losing_access(tables: Tables, policy: ResolvedPolicy, revoked: DataFra
     role = ["realm_key", "role_key"]
     per_role = revoked.withColumns(dict(zip(words, bits))).groupBy(*role).agg(*united)
     members = tables["realm_member"].where(IS_ACTIVE).where(policy.covers_role)
-    per_realm = lookup(members, per_role, role).groupBy("user_id", "realm_key").agg(*united)
+    per_realm = lookup(members, sized(per_role), role).groupBy("user_id", "realm_key").agg(*united)
     per_user = per_realm.groupBy("user_id").agg(
         F.count("*").alias("realms_affected"), F.sum(set_bits).alias("rights_lost"), *united
     )

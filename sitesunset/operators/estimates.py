@@ -9,7 +9,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sitesunset.algorithms.heavy_hitters import heavy_hitters
-from sitesunset.algorithms.joins import stack, stack_labelled
+from sitesunset.algorithms.joins import lookup, stack, stack_labelled
+from sitesunset.execution import sized
 from sitesunset.sources.schemas import Tables
 
 # 2**14 registers give a standard error below 1%.
@@ -21,11 +22,12 @@ PERCENTILE_ACCURACY = 10_000
 def distinct_users(site_user: DataFrame, sites: DataFrame) -> DataFrame:
     """The number of `sites` and about how many different users they have, per type and for `all`.
 
-    The sketches of the types are merged for the total, so no user id is ever shuffled to be counted.
+    The sketches of the types are merged for the total, so no user id is shuffled to be counted.
     """
-    users = site_user.join(sites, "site_id").select("site_type", "user_id")
+    sites = sized(sites.select("site_type", "site_id"))
+    users = lookup(site_user, sites, "site_id").select("site_type", "user_id")
     per_type = (
-        stack([sites.select("site_type", "site_id"), users])
+        stack([sites, users])
         .groupBy("site_type")
         .agg(
             F.count("site_id").alias("sites"),
@@ -44,7 +46,7 @@ def file_size_percentiles(tables: Tables, percentiles: Sequence[int] = (50, 90,
     sizes = F.percentile_approx("size_bytes", [p / 100 for p in percentiles], PERCENTILE_ACCURACY)
     by_percentile = F.explode(F.map_from_arrays(F.lit(list(percentiles)), "sizes"))
     return (
-        files.join(sites, "site_id")
+        lookup(files, sites, "site_id")
         .groupBy("site_type")
         .agg(F.count("*").alias("file_count"), sizes.alias("sizes"))
         .select("site_type", "file_count", by_percentile.alias("percentile", "approx_bytes"))

@@ -13,8 +13,9 @@ from sitesunset.algorithms.joins import lookup, with_totals
 from sitesunset.changes import Changes, Delete
 from sitesunset.execution import materialize
 from sitesunset.functions import responses
+from sitesunset.functions.text import null_if_empty
 from sitesunset.operators.realms import in_own_realms
-from sitesunset.operators.sites import IS_ACTIVE, manager_roles
+from sitesunset.operators.sites import IS_ACTIVE, site_managers
 from sitesunset.sources.schemas import Tables
 
 CHECK_LOG_SCHEMA = "site_id string, status string, message string"
@@ -94,61 +95,63 @@ def check_coverage(classified: DataFrame, ids: DataFrame) -> DataFrame:
 
 
 def sites_left_without_manager(tables: Tables, sites: DataFrame, removed: DataFrame) -> DataFrame:
-    """The `sites` that have no manager besides the `removed` users, and who would be left."""
-    active = tables["realm_member"].where(IS_ACTIVE)
-    roles = manager_roles(tables).withColumn("manages", F.lit(True))
+    """The `sites` that have no manager besides the `removed` users, and how many members stay.
+
+    Managers are a small part of all memberships, so the sites are settled on them alone, and
+    members are then counted for those few sites only.
+    """
     leaving = removed.select("user_id", F.lit(True).alias("leaves"))
-    members = (
-        in_own_realms(active.join(roles, "role_key", "left"), tables["realm"], sites)
-        .join(leaving, "user_id", "left")
-        .fillna(False)
-        .groupBy("site_id", "user_id", "leaves")
-        .agg(F.bool_or("manages").alias("manages"))
-    )
-    counts = members.groupBy("site_id").agg(
-        F.expr("count_if(manages AND leaves) AS managers_removed"),
-        F.expr("count_if(NOT leaves) AS members_left"),
-        F.expr("count_if(manages AND NOT leaves) AS managers_left"),
+    managers = lookup(site_managers(tables, sites), leaving, "user_id", "left")
+    counts = managers.groupBy("site_id").agg(
+        F.count("*").alias("managers"), F.count("leaves").alias("managers_removed")
     )
     counted = with_totals(sites.select("site_id"), counts, "site_id")
-    return counted.where("managers_left = 0").drop("managers_left")
+    abandoned = materialize(counted.where("managers = managers_removed").drop("managers"))
+
+    members = in_own_realms(tables["realm_member"].where(IS_ACTIVE), tables["realm"], abandoned)
+    staying = lookup(members, leaving, "user_id", "left_anti")
+    left = staying.groupBy("site_id").agg(F.count_distinct("user_id").alias("members_left"))
+    return with_totals(abandoned, left, "site_id")
 
 
 def error_causes(classified: DataFrame) -> DataFrame:
-    """The unknown errors, each with its `cause_id`, `failure`, `status` and `message` template.
+    """The unknown errors, each with a `cause_id`, a kind of `failure` and a `message` template.
 
-    Errors have the same cause if they close with the same status and read the same once ids,
-    numbers and addresses are masked. Where a response was cut off is chance, so those are told
-    apart only by the kind of body that they began.
+    Errors have the same cause if they read the same once names, ids and numbers are masked. Where
+    a response was cut off is chance, so those differ only by the kind of body that they began.
+    `status` becomes that of the closing line, since a body can quote another.
     """
-    detail, status = F.col("detail"), F.col("status")
-    failure = (
-        F.when(detail.isNull() | ~detail.rlike(r"\S"), "no_response")
-        .when(status.isNull(), "cut_off")
-        .when(status == "000", "no_connection")
-        .when(status.startswith("4"), "request_refused")
-        .when(status.startswith("5"), "server_fault")
-        .otherwise("unexpected_status")
-    )
-    message = (
-        F.when(status.isNotNull(), responses.message_template(detail, F.col("site_id")))
+    detail, status, message = F.col("detail"), F.col("status"), F.col("message")
+    template = null_if_empty(responses.message_template(detail, F.col("site_id")))
+    described = (
+        F.when(status.isNotNull(), F.coalesce(template, F.format_string("<status %s>", status)))
         .when(detail.rlike(r"\A\s*[\[{]"), "<json>")
         .when(detail.rlike(r"\A\s*<"), "<html>")
         .when(detail.rlike(r"\S"), "<text>")
         .otherwise("")
     )
+    failure = (
+        F.when(message == "", "no_response")
+        .when(status.isNull(), "cut_off")
+        .when(status == "000", "no_connection")
+        .when(message.contains(responses.USER_PLACEHOLDER), "unreadable_user")
+        .when(status.startswith("4"), "request_refused")
+        .otherwise("server_fault")
+    )
     return (
         classified.where("outcome = 'unknown_error'")
         .withColumn("status", responses.closing_status(detail))
-        .withColumns({"failure": failure, "message": message})
-        .withColumn("cause_id", F.md5(F.concat_ws("\n", "failure", "status", "message")))
+        .withColumn("message", described)
+        .withColumn("failure", failure)
+        .withColumn("cause_id", F.md5(F.concat_ws("\n", "failure", "message")))
         .drop("outcome", "eid", "detail")
     )
 
 
 def summarize_causes(causes: DataFrame) -> DataFrame:
     """One row per cause: how many responses and sites it hit, when, and one response to look at."""
-    return causes.groupBy("cause_id", "failure", "status", "message").agg(
+    return causes.groupBy("cause_id", "failure", "message").agg(
+        F.array_join(F.sort_array(F.collect_set("status")), ",").alias("statuses"),
         F.count("*").alias("responses"),
         F.count_distinct("site_id").alias("sites"),
         F.min("received_at").alias("first_seen"),

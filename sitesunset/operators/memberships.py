@@ -7,19 +7,21 @@ per-site copy of the active ones.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from fractions import Fraction
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from sitesunset.algorithms.joins import count_by, lookup, stack, stack_labelled, with_totals
+from sitesunset.algorithms.set_similarity import similar_sets
 from sitesunset.algorithms.substring_join import substring_join
 from sitesunset.changes import Append, Changes, Delete, Insert
-from sitesunset.execution import materialize
+from sitesunset.execution import materialize, sized
 from sitesunset.operators.action_log import DELETE_MEMBERS, UNDELETE_MEMBERS, ActionLog
 from sitesunset.operators.realms import (
     Match,
+    count_by_matching_realm,
     in_own_realms,
-    match_realms,
     matching_realm_keys,
     own_realms,
 )
@@ -58,8 +60,9 @@ def purge(
     in portions, `a1` may have emptied the realm of `a10` already; `roster_from` then gives the
     membership table as it was before the first portion.
     """
+    ids = sized(ids.select("site_id"))
     realms = matching_realm_keys(tables["realm"], ids, match)
-    users = Delete(tables["site_user"], ids.select("site_id"))
+    users = Delete(tables["site_user"], ids)
     members = Delete(tables["realm_member"], realms)
     on_roster = members if roster_from is None else Delete(roster_from, realms)
     return {
@@ -94,10 +97,11 @@ def restore(
             rows = _smallest_versions(rows, key).join(live, key, "left_anti")
         return Insert(tables[table], rows)
 
+    ids = sized(ids.select("site_id"))
     realms = matching_realm_keys(tables["realm"], ids, match)
     return {
         **log.record(ids, UNDELETE_MEMBERS),
-        "site_user": refill("site_user", ids.select("site_id"), SITE_USER_KEY),
+        "site_user": refill("site_user", ids, SITE_USER_KEY),
         "realm_member": refill("realm_member", realms, REALM_MEMBER_KEY),
     }
 
@@ -107,11 +111,10 @@ def verify_purge(tables: Tables, ids: DataFrame, match: Match = Match.TAIL) -> D
 
     `Match.TAIL` also looks at realms such as `/user/<id>`, which a purge leaves alone.
     """
-    sites = ids.select("site_id")
-    users = count_by(["site_id"], row_count=tables["site_user"]).join(sites, "site_id", "left_semi")
-    per_realm = count_by(["realm_key"], row_count=tables["realm_member"])
-    members = match_realms(tables["realm"], sites, match).join(per_realm, "realm_key")
-    published = existing_sites(tables["site"].where("published = 1"), sites)
+    ids = sized(ids.select("site_id"))
+    users = count_by(["site_id"], row_count=Delete(tables["site_user"], ids).rows)
+    members = count_by_matching_realm(tables["realm"], ids, match, row_count=tables["realm_member"])
+    published = existing_sites(tables["site"].where("published = 1"), ids)
     return stack_labelled(
         "finding",
         site_user=users.selectExpr("site_id", "site_id AS scope_id", "row_count"),
@@ -141,7 +144,7 @@ def cap(
     """
     if keep < 0:
         raise ValueError("the cap cannot be negative")
-    members = tables["realm_member"]
+    members, users = tables["realm_member"], sized(users.select("user_id"))
     held = lookup(members, users, "user_id", "left_semi").select(*REALM_MEMBER_KEY).distinct()
     allowed = own_realms(tables["realm"], sites_of_type(tables["site"], [site_type]))
     position = F.row_number().over(Window.partitionBy("user_id").orderBy("realm_key"))
@@ -153,7 +156,7 @@ def cap(
 
 def cap_summary(users: DataFrame, remaining: DataFrame, dropped: DataFrame) -> DataFrame:
     """Per listed user, the realms kept and dropped by a cap. The kept keys are at most the cap."""
-    listed = users.select("user_id")
+    listed = sized(users.select("user_id"))
     kept = lookup(remaining, listed, "user_id", "left_semi")
     rows = stack(
         [
@@ -178,11 +181,10 @@ def cap_summary(users: DataFrame, remaining: DataFrame, dropped: DataFrame) -> D
 def mismatches(tables: Tables) -> DataFrame:
     """The users of existing sites on whom `site_user` and the site's own realm disagree."""
     sites = tables["site"].select("site_id")
-    copies = tables["site_user"].join(sites, "site_id", "left_semi")
     members = in_own_realms(tables["realm_member"], tables["realm"], sites)
     evidence = stack(
         [
-            copies.selectExpr(*SITE_USER_KEY, "true AS copied"),
+            tables["site_user"].selectExpr(*SITE_USER_KEY, "true AS copied"),
             members.selectExpr(*SITE_USER_KEY, f"({IS_ACTIVE}) IS TRUE AS active"),
         ]
     )
@@ -193,11 +195,18 @@ def mismatches(tables: Tables) -> DataFrame:
         .when(~active & copied, "inactive_member")
     )
     problems = evidence.groupBy(*SITE_USER_KEY).agg(problem.alias("problem"))
-    return problems.where("problem IS NOT NULL")
+    return lookup(problems.where("problem IS NOT NULL"), sites, "site_id", "left_semi")
+
+
+def similar_rosters(tables: Tables, threshold: Fraction, min_users: int) -> DataFrame:
+    """The pairs of existing sites whose users overlap by at least `threshold` of their union."""
+    users, sites = tables["site_user"].select(*SITE_USER_KEY), tables["site"].select("site_id")
+    pairs = similar_sets(users, sites, threshold, min_users)
+    return pairs.toDF("site_a", "site_b", "shared_users", "similarity")
 
 
 def _smallest_versions(rows: DataFrame, key: Sequence[str]) -> DataFrame:
-    """One row per key. Archives do not say which version is newer, so the least wins, nulls last."""
+    """One row per key. Archives do not say which is newer, so the least wins, nulls last."""
     values = [name for name in rows.columns if name not in key]
     order = ", ".join(f"{name} IS NULL, {name}" for name in values)
     least = rows.groupBy(*key).agg(F.expr(f"min(struct({order})) AS least"))

@@ -53,7 +53,7 @@ def deletion_requests(delete_choice: DataFrame) -> DataFrame:
 
 
 def deletion_consent(tables: Tables) -> DataFrame:
-    """For each existing site flagged for deletion, whether all, some or none of its managers asked."""
+    """Per existing site flagged for deletion, whether all, some or none of its managers asked."""
     asked = tables["delete_choice"].groupBy("site_id", "eid").agg(F.min("consent_time").alias("at"))
     flagged = tables["site"].select("site_id").join(
         asked.groupBy("site_id").agg(

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from sitesunset.algorithms.joins import count_by, lookup
 from sitesunset.algorithms.substring_join import substring_join
-from sitesunset.execution import materialize
+from sitesunset.execution import materialize, sized
 
 SITE_PREFIX = "/site/"
 _TAIL = f"substr(realm_id, {len(SITE_PREFIX) + 1})"
@@ -73,16 +73,25 @@ def own_realms(realm: DataFrame, sites: DataFrame) -> DataFrame:
 
 def in_own_realms(rows: DataFrame, realm: DataFrame, sites: DataFrame) -> DataFrame:
     """The memberships or grants in the own realms of `sites`, by `site_id` instead of realm."""
-    own = own_realms(realm, sites).select("realm_key", "site_id")
-    return rows.join(own, "realm_key").drop("realm_key")
+    own = sized(own_realms(realm, sites).select("realm_key", "site_id"))
+    return lookup(rows, own, "realm_key").drop("realm_key")
+
+
+def count_by_matching_realm(
+    realm: DataFrame, ids: DataFrame, match: Match, /, **parts: DataFrame
+) -> DataFrame:
+    """`match_realms`, with the rows that each part has in the realm, if any part has some."""
+    pairs = materialize(match_realms(realm, ids, match))
+    keys = pairs.select("realm_key")
+    inside = {name: lookup(rows, keys, "realm_key", "left_semi") for name, rows in parts.items()}
+    return pairs.join(count_by(["realm_key"], **inside), "realm_key")
 
 
 def count_in_matching_realms(
     realm: DataFrame, ids: DataFrame, match: Match, /, **parts: DataFrame
 ) -> DataFrame:
     """Per `site_id`, the rows of each part in its realms. A shared realm counts for each site."""
-    per_realm = count_by(["realm_key"], **parts)
-    pairs = match_realms(realm, ids, match).join(per_realm, "realm_key")
+    pairs = count_by_matching_realm(realm, ids, match, **parts)
     return pairs.groupBy("site_id").agg(*(F.sum(name).alias(name) for name in parts))
 
 

@@ -117,7 +117,7 @@ def revert(tables: Tables, tool: Tool, cohort: DataFrame) -> Changes:
 
 
 def leftovers(tables: Tables, tool: Tool, cohort: DataFrame) -> DataFrame:
-    """The pages, tools and sources of `tool` that remain in either workspace of a cohort's users."""
+    """The pages, tools and sources of `tool` left in either workspace of a cohort's users."""
     counts = count_by(
         ["site_id"],
         pages_left=tables["site_page"].where(tool.has_title),

@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sitesunset.algorithms.joins import count_by
+from sitesunset.algorithms.joins import count_by, lookup
 from sitesunset.changes import Changes, Update
 from sitesunset.execution import materialize
 from sitesunset.operators.realms import in_own_realms
@@ -30,14 +30,10 @@ def existing_sites(site: DataFrame, ids: DataFrame) -> DataFrame:
     return site.select("site_id").join(ids, "site_id", "left_semi")
 
 
-def manager_roles(tables: Tables) -> DataFrame:
-    return tables["realm_role"].where(F.col("role_name").isin(*MANAGER_ROLES)).select("role_key")
-
-
 def site_managers(tables: Tables, sites: DataFrame) -> DataFrame:
     """`site_id` and `user_id`, once, for active members with a manager role in the own realm."""
-    active = tables["realm_member"].where(IS_ACTIVE)
-    managing = active.join(manager_roles(tables), "role_key", "left_semi")
+    roles = tables["realm_role"].where(F.col("role_name").isin(*MANAGER_ROLES))
+    managing = lookup(tables["realm_member"].where(IS_ACTIVE), roles, "role_key", "left_semi")
     return in_own_realms(managing, tables["realm"], sites).select("site_id", "user_id").distinct()
 
 

@@ -75,17 +75,20 @@ RESTORE_TASKS = {"READ_ONLY_RESTORE_LIST", "READ_ONLY_RESTORE"}
 ALL_TASKS = "ALL"
 
 
-def run_task(
-    spark: SparkSession, task: str, config_path: str, environment: str | None = None
-) -> DataFrame:
-    """Run one task, or `ALL`, and return `task`, `run_stamp` and `row_count` for each.
+def run_from_file(spark: SparkSession, task: str, config_path: str) -> DataFrame:
+    """`run_tasks` in the default environment of a configuration file, which must exist."""
+    return run_tasks(Environment.from_file(spark, config_path), task)
 
-    The task name, the configuration, both lists and the snapshot are checked before any write.
+
+def run_tasks(env: Environment, task: str) -> DataFrame:
+    """Run one batch task, or `ALL`, each to its own folder.
+
+    Returns `task`, `run_stamp` and `row_count`. The task name, both lists and the snapshot are
+    checked before anything is written.
     """
     if task != ALL_TASKS and task not in TASKS:
         raise ConfigError(f"unknown task {task!r}; choose from {[*TASKS, ALL_TASKS]}")
     tasks = list(TASKS) if task == ALL_TASKS else [task]
-    env = Environment.from_file(spark, config_path, environment)
     _check_inputs(env, tasks)
 
     folder = f"{env.config.output}/tasks"
@@ -94,9 +97,9 @@ def run_task(
 
     def run(name: str) -> DataFrame:
         own_output = replace(config, output=f"{folder}/{name}.{env.stamp()}")
-        return TASKS[name](Environment(spark, own_output, tables, env.policy))
+        return TASKS[name](Environment(env.spark, own_output, tables, env.policy))
 
-    counts = side_by_side(spark, [partial(run, name) for name in tasks])
+    counts = side_by_side(env.spark, [partial(run, name) for name in tasks])
     summary = stack_labelled("task", **dict(zip(tasks, counts)))
     return summary.select("task", F.lit(env.stamp()).alias("run_stamp"), "row_count")
 
@@ -119,11 +122,11 @@ def _keep_configuration(env: Environment, folder: str) -> Config:
         exempt_file=f"{folder}/exempt",
         restore_file=f"{folder}/restore",
     )
-    copies = {kept.exempt_file: env.config.exempt_file, kept.restore_file: env.config.restore_file}
-    side_by_side(
-        env.spark,
-        [partial(write_lines, read_lines(env.spark, given), copy) for copy, given in copies.items()],
-    )
+    copies = [
+        partial(write_lines, read_lines(env.spark, env.config.exempt_file), kept.exempt_file),
+        partial(write_lines, read_lines(env.spark, env.config.restore_file), kept.restore_file),
+    ]
+    side_by_side(env.spark, copies)
     kept.save(env.spark, f"{folder}/config.json")
     return kept
 

@@ -16,8 +16,8 @@ from sitesunset.sources.warehouse import TableExistsError
 def create_history_tables(env: Environment, replace: bool = False) -> DataFrame:
     """Load the platform's history into the warehouse, and count loaded and rejected rows.
 
-    Rows that break a constraint go to `rejected_<table>` with the rules that they broke. Tables that
-    jobs have already written are replaced only on request, since that discards what they added.
+    Rows that break a constraint go to `rejected_<table>` with the rules that they broke. Tables
+    that jobs have written are replaced only on request, since that discards what they added.
     """
     names = list(archives.HISTORY_CONSTRAINTS)
     with env.warehouse.transaction("create_history_tables") as transaction:

@@ -1,4 +1,4 @@
-"""A job that changes tables, and the three things to do with it: preview, run, run on the database."""
+"""A job that changes tables, which can be previewed, run, or run on the live database."""
 
 from __future__ import annotations
 

@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 
 from sitesunset.environment import Environment
 from sitesunset.execution import fetch_catalog, materialize
+from sitesunset.sources import files
+from sitesunset.sources.export import FILE_SCHEMAS, unstack
 from sitesunset.sources.keyed_table import KeyedTable
 
 # Structs compare field by field with null first, so the greatest `latest` is the newest attempt.
@@ -35,6 +37,14 @@ def merge_delivery(env: Environment, delivery: str, attempts: DataFrame) -> None
             transaction.mark(mark, 1)
 
 
+def merge_file(env: Environment, path: str) -> DataFrame:
+    """Merge the migration attempts in a delivered file, once; return every site's status."""
+    files.require(env.spark, path)
+    records = env.spark.read.schema(FILE_SCHEMAS["site_record"]).parquet(path)
+    merge_delivery(env, files.qualified(env.spark, path), unstack(records, "migration"))
+    return current_status(env)
+
+
 def merge_by_quarter(env: Environment) -> None:
     """Merge the migration table as one delivery per calendar quarter of arrival, oldest first."""
     quarter = F.expr("format_string('%04d-Q%d', year(arrived_at), quarter(arrived_at))")

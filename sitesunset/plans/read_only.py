@@ -103,8 +103,8 @@ def run_logged_revoke(
 ) -> Version:
     """Log and revoke the target sites as one unit. After a stop, call again with the same name.
 
-    Step 1 stores the snapshot and the log rows, the latter out of the readers' sight. Step 2 revokes
-    exactly the sites in those rows, and publishes them together with the new grants.
+    Step 1 stores the snapshot and the log rows, the latter out of the readers' sight. Step 2
+    revokes exactly the sites in those rows, and publishes them together with the new grants.
     `before_commit` hears of each step that is written but not committed, and can raise to stop.
     """
     run, pending = f"logged_revoke:{run_name}", f"pending_log_{run_name}"

@@ -13,12 +13,13 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sitesunset.algorithms.joins import count_by, stack_labelled, with_totals
+from sitesunset.algorithms.joins import count_by, lookup, stack_labelled, with_totals
 from sitesunset.environment import Environment
+from sitesunset.execution import sized
 from sitesunset.functions.times import HOUR_STAMP
 from sitesunset.operators import rollout
 from sitesunset.operators.grants import GRANT_KEY
-from sitesunset.operators.realms import Match, count_in_matching_realms, match_realms
+from sitesunset.operators.realms import Match, count_by_matching_realm, count_in_matching_realms
 from sitesunset.operators.rollout import Tool
 from sitesunset.plans import members, read_only, sites
 from sitesunset.sources.id_lists import ListSource, read_list
@@ -54,20 +55,18 @@ def purge_and_undo_twice(env: Environment, purged: ListSource) -> DataFrame:
 
     Returns the rows before, after and in the archive for each affected site and realm.
     """
-    ids = read_list(env.spark, purged, "purge")
+    ids = sized(read_list(env.spark, purged, "purge"))
     start = _without(env, *ARCHIVES)
     for job in (members.purge, members.undo_purge) * 2:
         end = job(env, ids).run().after
 
-    def counts(table: str, scope: str) -> DataFrame:
+    def moments(table: str) -> dict[str, DataFrame]:
         archive = end[f"archive_{table}"]
-        return count_by(
-            [scope], rows_before=start[table], rows_after=end[table], rows_archived=archive
-        )
+        return {"rows_before": start[table], "rows_after": end[table], "rows_archived": archive}
 
-    realms = match_realms(end["realm"], ids, Match.PREFIX).drop("site_id").distinct()
-    by_site = counts("site_user", "site_id").join(ids, "site_id", "left_semi")
-    by_realm = realms.join(counts("realm_member", "realm_key"), "realm_key").drop("realm_key")
+    by_site = _count_listed(ids, **moments("site_user"))
+    by_realm = count_by_matching_realm(end["realm"], ids, Match.PREFIX, **moments("realm_member"))
+    by_realm = by_realm.drop("site_id", "realm_key").distinct()
     return stack_labelled(
         "table_name",
         site_user=by_site.withColumnRenamed("site_id", "scope_id"),
@@ -112,12 +111,12 @@ def stop_and_resume_purge(env: Environment, purged: ListSource) -> DataFrame:
 
     Returns each listed id's rows in the log, in the three archives and still in the live tables.
     """
-    ids = read_list(env.spark, purged, "purge")
+    ids = sized(read_list(env.spark, purged, "purge"))
     _without(env, "action_log", *ARCHIVES)
     end = _stop_and_resume(partial(members.run_purge_in_portions, env, "drill", ids), at_step=2)
 
-    by_site = count_by(
-        ["site_id"],
+    by_site = _count_listed(
+        ids,
         listed=ids,
         log_rows=end[env.log.table],
         roster_rows=end["archive_roster"],
@@ -131,11 +130,16 @@ def stop_and_resume_purge(env: Environment, purged: ListSource) -> DataFrame:
         member_rows=end["archive_realm_member"],
         members_left=end["realm_member"],
     )
-    return with_totals(by_site.where("listed > 0"), in_realms, "site_id").selectExpr(
+    return with_totals(by_site, in_realms, "site_id").selectExpr(
         "* EXCEPT (listed, users_left, members_left)", "users_left + members_left AS rows_left"
     )
 
 
+def _count_listed(ids: DataFrame, /, **parts: DataFrame) -> DataFrame:
+    listed = {name: lookup(rows, ids, "site_id", "left_semi") for name, rows in parts.items()}
+    return count_by(["site_id"], **listed)
+
+
 def _without(env: Environment, *history_tables: str) -> Version:
     """Start the drill with these tables empty, so that all their rows are the drill's own."""
     with env.warehouse.transaction("empty_history") as transaction:

@@ -1,23 +1,96 @@
-"""The stamped, sorted reports that the migration team reads."""
+"""Reports on an environment as it is now, with every committed change."""
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sitesunset.environment import Environment
-from sitesunset.operators.inventory import site_inventory
-from sitesunset.operators.migrations import migration_status
-from sitesunset.sources.reports import write_sorted
+from sitesunset.operators import (
+    access,
+    action_log,
+    archives,
+    estimates,
+    grants,
+    health,
+    integrity,
+    inventory,
+    memberships,
+    migrations,
+    sites,
+)
+from sitesunset.plans import read_only
+from sitesunset.sources.reports import write_sorted, write_table
 
 
 def write_site_inventory(env: Environment) -> DataFrame:
     """Write the inventory of project sites by title, untitled ones last, and return it."""
-    rows, path = site_inventory(env.tables()), env.report_path("site_inventory")
+    rows, path = inventory.site_inventory(env.tables()), env.report_path("site_inventory")
     return write_sorted(rows, path, F.asc_nulls_last("title"), "site_id")
 
 
 def write_migration_status(env: Environment, name_part: str) -> DataFrame:
-    """Write the attempts of the bulk runs whose name holds `name_part`, by name, and return them."""
-    rows = migration_status(env.tables()["migration"], name_part)
+    """Write the attempts of the bulk runs whose name holds `name_part`, by name; return them."""
+    rows = migrations.migration_status(env.tables()["migration"], name_part)
     return write_sorted(rows, env.report_path("migration_status"), "bulk_migration_name", "site_id")
+
+
+def write_report(env: Environment, name: str) -> DataFrame:
+    """Write one of the `REPORTS` under the run's stamp, and return it."""
+    return write_table(REPORTS[name](env), env.report_path(name))
+
+
+def _access_losses(env: Environment) -> DataFrame:
+    revoked = read_only.revoke_by_type(env).preview()["realm_grant"].rows
+    return access.users_losing_access(env.tables(), env.policy, revoked)
+
+
+def _snapshot_choices(env: Environment) -> DataFrame:
+    listed = sites.existing_sites(env.tables()["site"], read_only.restore_list(env))
+    return grants.compare_snapshots(env.tables(), env.policy, listed)
+
+
+# The reports that need nothing but the environment and its configuration.
+REPORTS: dict[str, Callable[[Environment], DataFrame]] = {
+    "footprint": lambda env: inventory.footprint_rollup(env.tables()),
+    "largest_sites": lambda env: inventory.largest_sites(env.tables()),
+    "file_sizes": lambda env: estimates.file_size_percentiles(env.tables()),
+    "tool_adoption": lambda env: inventory.tool_adoption(env.tables()),
+    "workspace_owners": lambda env: sites.workspace_owners(env.tables()),
+    "dangling_references": lambda env: integrity.dangling_references(env.tables()),
+    "migration_progress": lambda env: migrations.migration_progress(env.tables()["migration"]),
+    "migration_groups": lambda env: migrations.migration_groups(env.tables()),
+    "manager_notices": lambda env: migrations.manager_notices(env.tables(), sites_per_notice=1000),
+    "site_contacts": lambda env: migrations.site_contacts(env.tables()),
+    "deletion_requests": lambda env: migrations.deletion_requests(env.tables()["delete_choice"]),
+    "deletion_consent": lambda env: migrations.deletion_consent(env.tables()),
+    "unrecorded_sites": lambda env: migrations.unrecorded_sites(env.tables(), env.action_log()),
+    "policy_keys": lambda env: access.policy_keys(env.tables(), env.policy),
+    "policy_grant_matrix": lambda env: access.policy_grant_matrix(
+        env.tables(), env.policy, read_only.batch_targets(env)
+    ),
+    "exempt_site_collateral": lambda env: access.exempt_site_collateral(
+        env.tables(), env.policy, read_only.exempt_list(env)
+    ),
+    "access_losses": _access_losses,
+    "effective_permissions": lambda env: access.effective_permissions(env.tables(), env.policy),
+    "read_only_compliance": lambda env: access.read_only_compliance(
+        env.tables(), env.policy, env.action_log()
+    ),
+    "read_only_periods": lambda env: action_log.read_only_periods(env.action_log()),
+    "content_added_while_read_only": lambda env: action_log.content_added_while_read_only(
+        env.tables(), env.action_log()
+    ),
+    "snapshot_choices": _snapshot_choices,
+    "snapshot_diff": lambda env: grants.snapshot_diff(
+        env.tables(), env.policy, env.config.snapshot
+    ),
+    "membership_mismatches": lambda env: memberships.mismatches(env.tables()),
+    "membership_hotspots": lambda env: estimates.membership_hotspots(env.tables()["realm_member"]),
+    "constraint_violations": lambda env: archives.live_violations(env.tables()),
+    "unknown_errors": lambda env: health.summarize_causes(
+        health.error_causes(health.classify(env.tables()["response"]))
+    ),
+}

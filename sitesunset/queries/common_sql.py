@@ -27,7 +27,8 @@ POLICY = """
 policy_types AS (SELECT term_name AS site_type FROM auth_term WHERE kind = 'policy_type'),
 policy_roles AS (
     SELECT term_key AS role_key, term_name AS role_name FROM auth_term
-    WHERE kind = 'role' AND term_name IN (SELECT term_name FROM auth_term WHERE kind = 'policy_role')
+    WHERE kind = 'role'
+        AND term_name IN (SELECT term_name FROM auth_term WHERE kind = 'policy_role')
 ),
 policy_functions AS (
     SELECT term_key AS function_key, term_name AS function_name FROM auth_term

@@ -4,7 +4,8 @@ from sitesunset.queries.common_sql import ENTRIES, MANAGERS, POLICY, RESPONSES
 
 CLASSIFY_RESPONSES = f"""
 WITH {RESPONSES}
-SELECT text_id, site_id, status, outcome, eid, IF(outcome = 'unknown_error', payload, NULL) AS detail
+SELECT text_id, site_id, status, outcome, eid,
+    IF(outcome = 'unknown_error', payload, NULL) AS detail
 FROM responses
 """
 

@@ -52,8 +52,8 @@ VERIFY_PURGE = f"""{_scope("verify")}
 SELECT 'site_user' AS finding, site_id, site_id AS scope_id, count(*) AS row_count
 FROM hit_users GROUP BY site_id
 UNION ALL
-SELECT 'realm_member', realm_id[7:], realm_id, count(*) FROM realm JOIN realm_member USING (realm_key)
-WHERE realm_id[7:] IN (FROM listed) GROUP BY realm_id
+SELECT 'realm_member', realm_id[7:], realm_id, count(*)
+FROM realm JOIN realm_member USING (realm_key) WHERE realm_id[7:] IN (FROM listed) GROUP BY realm_id
 UNION ALL
 SELECT 'published', site_id, site_id, 1 FROM site WHERE published = 1 AND site_id IN (FROM listed)
 """
@@ -70,7 +70,8 @@ CAP_MEMBERSHIPS = f"""
 WITH {ENTRIES}, {OWN_REALMS},
 held AS (
     SELECT entry AS user_id, count(DISTINCT realm_key) AS realms_before,
-        coalesce(list_sort(list(DISTINCT realm_key) FILTER (site_type = 'project'))[:12], []) AS kept
+        coalesce(list_sort(list(DISTINCT realm_key) FILTER (site_type = 'project'))[:12], [])
+            AS kept
     FROM entries LEFT JOIN realm_member ON entry = user_id
     LEFT JOIN own_realms USING (realm_key) LEFT JOIN site USING (site_id)
     WHERE file_name = 'capped' GROUP BY entry
@@ -80,6 +81,17 @@ SELECT user_id, realms_before, len(kept) AS realms_kept,
 FROM held
 """
 
+MEMBERSHIP_MISMATCHES = f"""
+WITH {OWN_REALMS},
+copies AS (SELECT site_id, user_id FROM site_user SEMI JOIN site USING (site_id)),
+members AS (SELECT site_id, user_id, active FROM own_realms JOIN realm_member USING (realm_key)),
+anyone AS (SELECT site_id, user_id FROM members),
+active AS (SELECT site_id, user_id FROM members WHERE active = '1')
+SELECT *, 'missing_site_user' AS problem FROM (FROM active EXCEPT FROM copies)
+UNION ALL SELECT *, 'inactive_member' FROM (FROM copies INTERSECT FROM anyone EXCEPT FROM active)
+UNION ALL SELECT *, 'no_membership' FROM (FROM copies EXCEPT FROM anyone)
+"""
+
 RETIRE_REQUESTED_SITES = f"""
 WITH {ENTRIES}, {POLICY},
 retired AS (

@@ -37,7 +37,7 @@ WHERE kind = 'delete_choice'
 
 DELETION_CONSENT = f"""
 WITH {MANAGERS},
-requests AS (FROM site_record WHERE kind = 'delete_choice' AND site_id IN (SELECT site_id FROM site))
+requests AS (FROM site_record SEMI JOIN site USING (site_id) WHERE kind = 'delete_choice')
 SELECT *, IF(consenting = 0, 'none', IF(consenting = managers, 'all', 'some')) AS verdict
 FROM (
     SELECT site_id, count(DISTINCT eid) AS requesters, min(record_time) AS first_request,

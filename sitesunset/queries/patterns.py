@@ -7,8 +7,8 @@ from fractions import Fraction
 
 from pyspark.sql import DataFrame, SparkSession
 
-from sitesunset.algorithms.set_similarity import similar_sets
 from sitesunset.models import migration_risk, permission_profiles, site_types, tool_sets
+from sitesunset.operators import memberships
 from sitesunset.operators.sites import sites_of_type
 from sitesunset.queries import trial
 
@@ -24,9 +24,7 @@ def similar_rosters(
 ) -> DataFrame:
     """All pairs of sites with nearly the same members, which could share one group."""
     tables = trial.environment(spark, export).tables()
-    rosters = tables["site_user"].join(tables["site"], "site_id", "left_semi")
-    pairs = similar_sets(rosters.select("site_id", "user_id"), threshold, min_users)
-    return pairs.toDF("site_a", "site_b", "shared_users", "similarity")
+    return memberships.similar_rosters(tables, threshold, min_users)
 
 
 def predict_migration_failure(

@@ -69,9 +69,9 @@ def restore_grants_batch(spark: SparkSession, export: str) -> DataFrame:
 
 
 def run_all_batch_tasks(spark: SparkSession, export: str) -> DataFrame:
-    """Run the seven batch tasks from one configuration file; returns the rows that each concerns."""
+    """Run the seven batch tasks from one configuration file; returns each one's row count."""
     config_path = trial.write_run_files(spark, export, "exempt", "restore")
-    return batch_tasks.run_task(spark, batch_tasks.ALL_TASKS, config_path)
+    return batch_tasks.run_from_file(spark, batch_tasks.ALL_TASKS, config_path)
 
 
 def grant_counts(spark: SparkSession, export: str) -> DataFrame:

@@ -10,7 +10,8 @@ listed_realms AS (
     WHERE file_name IN ('lock', 'unlock')
 ),
 restore_sites AS (
-    SELECT site_id FROM site WHERE site_id IN (SELECT entry FROM entries WHERE file_name = 'restore')
+    SELECT site_id FROM site
+    WHERE site_id IN (SELECT entry FROM entries WHERE file_name = 'restore')
 ),
 restore_realms AS (SELECT * FROM realm JOIN restore_sites ON contains(realm_id, site_id)),
 saved AS (SELECT * EXCLUDE archive_name FROM saved_policy_grants WHERE archive_name = '{SNAPSHOT}'),

@@ -6,15 +6,17 @@ from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
 
-# Spark splits a hot join key over several tasks only if that adds no shuffle, unless told to.
-# One site or account can hold a third of a table, so the extra shuffle is always the better deal.
-FORCE_SKEW_SPLIT = "spark.sql.adaptive.forceOptimizeSkewedJoin"
-
-SESSION_DEFAULTS = {
+STARTUP_SETTINGS = {
     "spark.ui.enabled": "false",
-    "spark.sql.session.timeZone": "UTC",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
+JOIN_SETTINGS = {
+    # By default Spark splits a hot join key only if that adds no shuffle. One site or account can
+    # hold a third of a table, so the extra shuffle is always the better deal.
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Do not sort a large table just to join it to partitions that were measured to be small.
+    "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
+}
 
 
 def build_session(
@@ -24,12 +26,13 @@ def build_session(
     builder = SparkSession.builder.appName("sitesunset")
     if master:
         builder = builder.master(master)
-    spark = builder.config(map={**SESSION_DEFAULTS, **(settings or {})}).getOrCreate()
-    split_skewed_joins(spark)
+    spark = builder.config(map={**STARTUP_SETTINGS, **(settings or {})}).getOrCreate()
+    tune_joins(spark)
     return spark
 
 
-def split_skewed_joins(spark: SparkSession) -> None:
-    """Have Spark split every skewed join, unless the session's owner has decided otherwise."""
-    if spark.conf.get(FORCE_SKEW_SPLIT, None) is None:
-        spark.conf.set(FORCE_SKEW_SPLIT, "true")
+def tune_joins(spark: SparkSession) -> None:
+    """Apply those `JOIN_SETTINGS` that the session's owner has left open. None affects results."""
+    for name, value in JOIN_SETTINGS.items():
+        if spark.conf.get(name, None) is None:
+            spark.conf.set(name, value)

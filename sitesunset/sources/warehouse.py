@@ -10,7 +10,7 @@ from __future__ import annotations
 import json
 import re
 from bisect import bisect_left
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from concurrent.futures import Future
 from contextlib import contextmanager
 from dataclasses import dataclass, field
@@ -25,9 +25,6 @@ from sitesunset.execution import ActionPool
 from sitesunset.sources import files
 from sitesunset.sources.schemas import SCHEMAS, Tables, empty_table
 
-# From this many files on, it pays to look for the ones that a change touches and keep the rest.
-SELECTIVE_REWRITE_FILES = 32
-
 
 class TableExistsError(FileExistsError):
     """A job would replace a table that it may only create."""
@@ -50,13 +47,15 @@ class Commit:
     """The content of a commit file.
 
     `marks` is the progress of resumable jobs, which must be stored in the same step as their data.
-    `appended` lists the parts that this commit added to each table.
+    `appended` lists the parts that this commit added to each table, and `clear_parts` those from
+    which it moved some keys out.
     """
 
     job: str = ""
     tables: dict[str, Stored] = field(default_factory=dict)
     marks: dict[str, int] = field(default_factory=dict)
     appended: dict[str, list[str]] = field(default_factory=dict)
+    clear_parts: list[str] = field(default_factory=list)
 
     def to_json(self) -> str:
         tables = {name: stored._asdict() for name, stored in self.tables.items()}
@@ -156,6 +155,25 @@ class Version(Mapping[str, DataFrame]):
         stored, new = self.commit.tables[name], self.commit.appended.get(name, [])
         return self._read(name, stored._replace(parts=[p for p in stored.parts if p not in new]))
 
+    def narrowed(self, split: Version) -> Version:
+        """This version without the parts that the commit `split` found to hold none of its keys.
+
+        Parts never change, so that finding stays true whatever other jobs have done since.
+        """
+        clear = set(split.commit.clear_parts)
+        tables = {
+            name: stored._replace(parts=[p for p in stored.parts if p.split("/")[0] not in clear])
+            for name, stored in self.commit.tables.items()
+        }
+        return Version(self.warehouse, self.number, Commit(tables=tables))
+
+    def own_files(self, name: str) -> set[str]:
+        """The files of the table, if it lies wholly in the warehouse."""
+        stored = self.commit.tables.get(name)
+        if not stored or stored.extends_base:
+            return set()
+        return set(map(_part_of, self[name].inputFiles()))
+
     def __getitem__(self, name: str) -> DataFrame:
         if self.is_stored(name):
             return self._read(name, self.commit.tables[name])
@@ -215,6 +233,16 @@ class Transaction:
     def replace(self, name: str, rows: DataFrame) -> None:
         self.commit.tables[name] = Stored(_schema_of(rows), [self._write(name, rows)])
 
+    def set_apart(self, name: str, keys: DataFrame) -> None:
+        """Move the rows with these `keys` to a part of their own, which counts as `appended`.
+
+        Later changes to these keys can be planned on a `narrowed` version and skip all other rows.
+        """
+        split = Delete(self.before[name], keys)
+        self.replace(name, split.after)
+        self.commit.clear_parts += self.commit.tables[name].parts
+        self.append(name, split.rows)
+
     def truncate(self, name: str) -> None:
         """Start one of the platform's tables afresh, with its declared schema and no rows."""
         self.commit.tables[name] = Stored(SCHEMAS[name])
@@ -246,8 +274,8 @@ class Transaction:
         else:
             self.replace(copy, self.before[name])
 
-    def apply(self, changes: Changes) -> None:
-        """Write changes that were planned on `before`: history first, then the live tables."""
+    def apply(self, changes: Changes, narrowed: Version | None = None) -> None:
+        """Write changes planned on `before`, or on its `narrowed` form. History goes first."""
         self._changes.update(changes)
         live = {name: change for name, change in changes.items() if not isinstance(change, Append)}
         for name in changes.keys() - live.keys():
@@ -259,8 +287,12 @@ class Transaction:
                 raise ValueError(f"{name} was already changed in this transaction")
             if isinstance(change, Insert):
                 self._insert(name, change)
+            elif narrowed is not None and narrowed.paths(name) != self.before.paths(name):
+                self._start(self._rewrite_touched_files, name, change, narrowed)
+            elif len(self.before.own_files(name)) > 1:
+                self._start(self._rewrite_touched_files, name, change, self.before)
             else:
-                self._rewrite(name, change)
+                self.replace(name, change.after)
 
     def _insert(self, name: str, change: Insert) -> None:
         """A live table is written whole at its first change, and from then on only added to."""
@@ -268,22 +300,19 @@ class Transaction:
             self.replace(name, change.before)
         self.append(name, change.rows)
 
-    def _rewrite(self, name: str, change: Delete | Update) -> None:
-        """Write the table anew, keeping those of its stored files that hold none of the keys."""
-        stored = self.commit.tables.get(name)
-        locations = self.before[name].inputFiles() if stored and not stored.extends_base else []
-        if len(locations) < SELECTIVE_REWRITE_FILES:
-            self.replace(name, change.after)
+    def _rewrite_touched_files(self, name: str, change: Delete | Update, scope: Version) -> None:
+        """Find the files that hold any of the keys from the key columns alone; keep the others."""
+        if not scope.paths(name):
             return
-        keys = change.keys
-        located = self.before[name].select(*keys.columns, "_metadata.file_path")
+        stored, keys = self.commit.tables[name], change.keys
+        located = scope[name].select(*keys.columns, "_metadata.file_path")
         hits = lookup(located, keys, keys.columns, "left_semi").select("file_path").distinct()
         touched = {_part_of(location) for (location,) in hits.collect()}
-        parts = sorted(set(map(_part_of, locations)) - touched)
         if touched:
-            rows = self._warehouse.read_parts(stored.schema, sorted(touched))
-            parts.append(self._write(name, change.apply(rows)))
-        self.commit.tables[name] = stored._replace(parts=parts)
+            parts = [*sorted(self.before.own_files(name) - touched), _new_part(name)]
+            rows = change.apply(self._warehouse.read_parts(stored.schema, sorted(touched)))
+            rows.write.parquet(self._warehouse.part_path(parts[-1]))
+            self.commit.tables[name] = stored._replace(parts=parts)
 
     def _attach(self, name: str, schema: str, parts: Sequence[str]) -> None:
         stored = self.commit.tables.get(name) or Stored(schema, [], name in self.before)
@@ -291,17 +320,24 @@ class Transaction:
         self.commit.appended.setdefault(name, []).extend(parts)
 
     def _write(self, name: str, rows: DataFrame) -> str:
-        if not re.fullmatch(r"\w+", name, re.ASCII):
-            raise ValueError(f"a table name has only letters, digits and underscores: {name!r}")
-        part = f"{name}-{uuid4().hex}"
-        self._writes.append(self._pool.submit(rows.write.parquet, self._warehouse.part_path(part)))
+        part = _new_part(name)
+        self._start(rows.write.parquet, self._warehouse.part_path(part))
         return part
 
+    def _start(self, write: Callable[..., None], *arguments) -> None:
+        self._writes.append(self._pool.submit(write, *arguments))
+
     def _require_unused(self, name: str) -> None:
         if name in self.commit.tables or name in self.before:
             raise TableExistsError(f"table {name} exists")
 
 
+def _new_part(table: str) -> str:
+    if not re.fullmatch(r"[A-Za-z]\w*", table, re.ASCII):
+        raise ValueError(f"a table name is a letter followed by letters, digits or _: {table!r}")
+    return f"{table}-{uuid4().hex}"
+
+
 def _schema_of(rows: DataFrame) -> str:
     return ", ".join(f"`{name}` {data_type}" for name, data_type in rows.dtypes)
 
