@@ -172,6 +172,7 @@ def _for_all_copies(pairs: DataFrame, sets: DataFrame) -> DataFrame:
     return (
         halves.repartition(tasks, "id_b", "block")
         .join(copies_b, ["id_b", "block"], "left")
+        .where("block IS NULL OR copy_b IS NOT NULL")
         .where("id_a != id_b OR copy_a < copy_b")
         .selectExpr(f"least({ends}) AS id_a", f"greatest({ends}) AS id_b", "shared", "similarity")
     )

@@ -42,7 +42,9 @@ class ActionLog:
         return ids.select(time, "site_id", F.lit(action).alias("action_taken"))
 
     def record(self, ids: DataFrame, action: str) -> Changes:
-        return {self.table: Append(self.rows(ids, action))}
+        """Append the `rows`. They get their `record_id` only when they are next exported."""
+        unnumbered = F.lit(None).cast("long").alias("record_id")
+        return {self.table: Append(self.rows(ids, action).select(unnumbered, "*"))}
 
 
 def site_actions(log: DataFrame, *actions: str) -> DataFrame:

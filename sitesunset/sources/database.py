@@ -26,6 +26,8 @@ from sitesunset.sources.schemas import SCHEMAS, column_types
 
 # A read is split by the first of these columns that the table has.
 SPLIT_COLUMNS = ("realm_key", "user_id", "tool_id", "page_id", "site_id", "text_id")
+# Columns that an export adds, and that the database need not have.
+EXPORT_COLUMNS = ("record_id", "arrived_at")
 STAGED_TEXT_TYPE = "VARCHAR(4000)"
 
 
@@ -41,6 +43,7 @@ class Database:
         url: The JDBC URL.
         schema: Prefix of the table names in this environment.
         table_names: The database's names for the tables that it calls differently.
+        column_names: Likewise for columns, by `table.column`.
         user: The account to log in with.
         password_variable: Environment variable with the password, so that no file holds it.
         connections: The most connections that one read or write opens.
@@ -49,6 +52,7 @@ class Database:
     url: str
     schema: str | None = None
     table_names: Mapping[str, str] = field(default_factory=dict)
+    column_names: Mapping[str, str] = field(default_factory=dict)
     user: str | None = None
     password_variable: str | None = None
     connections: int = 8
@@ -57,6 +61,9 @@ class Database:
         name = self.table_names.get(table, table)
         return f"{self.schema}.{name}" if self.schema else name
 
+    def column(self, table: str, column: str) -> str:
+        return self.column_names.get(f"{table}.{column}", column)
+
     def spark_options(self) -> dict[str, str]:
         return {
             **self._login(),
@@ -108,24 +115,23 @@ class DatabaseTables(Mapping[str, DataFrame]):
 
 
 def read_table(spark: SparkSession, database: Database, name: str) -> DataFrame:
-    """Read a table in key ranges, with its declared schema. Columns that it lacks are null."""
+    """Read a table in key ranges, with its declared schema."""
     declared = column_types(SCHEMAS[name])
     table = database.qualified(name)
     key = next((column for column in SPLIT_COLUMNS if column in declared), None)
     cuts = []
     if key:
         find_cuts = _text_cuts if declared[key] == "string" else _number_cuts
+        key = database.column(name, key)
         with closing(database.connect(spark)) as connection:
             cuts = find_cuts(connection, table, key, database.connections)
     rows = spark.read.jdbc(
         database.url, table, predicates=_ranges(key, cuts), properties=database.spark_options()
     )
-    present = {column.lower() for column in rows.columns}
-    return rows.selectExpr(
-        *(
-            f"CAST({column if column in present else 'NULL'} AS {data_type}) AS {column}"
-            for column, data_type in declared.items()
-        )
+    absent = set(EXPORT_COLUMNS) - {column.lower() for column in rows.columns}
+    rows = rows.select("*", *(F.lit(None).alias(column) for column in absent))
+    return rows.select(
+        [F.col(database.column(name, c)).cast(kind).alias(c) for c, kind in declared.items()]
     )
 
 
@@ -167,6 +173,7 @@ class _StagedChange:
         self._name = f"staged_{uuid4().hex[:16]}"
         # Some databases refuse the type that Spark gives to a null text, so a marker stands in.
         self._null_text = uuid4().hex
+        self._live_name = partial(database.column, table)
         self.target = database.qualified(table)
         self.staging_table = database.qualified(self._name)
         self.keys = change.keys.columns if isinstance(change, (Delete, Update)) else []
@@ -176,7 +183,7 @@ class _StagedChange:
             identity = self.keys if change.where is None else change.before.columns
             self._rows = change.rows.select(*identity).distinct()
         else:
-            self._rows = change.rows
+            self._rows = change.rows.drop(*EXPORT_COLUMNS)
         self._texts = [name for name, data_type in self._rows.dtypes if data_type == "string"]
 
     def create(self) -> None:
@@ -196,7 +203,7 @@ class _StagedChange:
         value = partial(self._staged_value, quote)
         columns = self._rows.columns
         if not self.keys:
-            names = ", ".join(columns)
+            names = ", ".join(map(self._live_name, columns))
             return (
                 f"INSERT INTO {self.target} ({names}) SELECT {', '.join(map(value, columns))} "
                 f"FROM (SELECT DISTINCT * FROM {self.staging_table}) s"
@@ -207,7 +214,7 @@ class _StagedChange:
         if isinstance(self._change, Delete):
             return f"DELETE FROM {self.target} WHERE EXISTS (SELECT 1 {match})"
         assignments = ", ".join(
-            f"{column} = (SELECT MAX({value(column)}) {match})"
+            f"{self._live_name(column)} = (SELECT MAX({value(column)}) {match})"
             for column in columns
             if column not in self.keys
         )
@@ -221,7 +228,7 @@ class _StagedChange:
 
     def _same(self, column: str, staged: str) -> str:
         """Exact equality, also where the database ignores trailing spaces."""
-        live = f"{self.target}.{column}"
+        live = f"{self.target}.{self._live_name(column)}"
         equal = f"{live} = {staged}"
         if column in self._texts:
             equal += f" AND LENGTH({live}) = LENGTH({staged})"

@@ -6,6 +6,7 @@ Repeated entries are kept, because each is logged.
 
 from __future__ import annotations
 
+import re
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -35,6 +36,9 @@ LISTS = {
 }
 SITE_LISTS = tuple(name for name, kind in LISTS.items() if kind.column == "site_id")
 
+# Spark ignores files whose name starts with `_` or `.`. An exempt list must not vanish like that.
+_MISREAD_NAME = r"(^|/)[_.][^/]*/?$|[*?\[\]{}]"
+
 # The path of a text file or of a folder of them, or a control table that holds the entries.
 ListSource = str | DataFrame
 
@@ -57,6 +61,8 @@ def site_list_entries(list_line: DataFrame) -> DataFrame:
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
     """The `line`s of a text file. A missing file is an error; an empty one has no lines."""
     files.require(spark, path)
+    if re.search(_MISREAD_NAME, path):
+        raise ConfigError(f"Spark would skip {path} or take it for a pattern; rename it")
     return spark.read.text(path, lineSep="\n").toDF("line")
 
 
