@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from fractions import Fraction
+from math import ceil
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -13,20 +14,13 @@ BUCKETS = 4_096
 def heavy_hitters(rows: DataFrame, column: str, share: Fraction) -> DataFrame:
     """The values of `column` that at least `share` of all rows have, with their `row_count`.
 
-    A first pass counts rows per hash bucket, so no task emits more than `BUCKETS` rows. A heavy
+    A first pass counts rows per hash bucket, which gives at most `BUCKETS` numbers. A heavy
     value makes its bucket heavy, and only the rows of heavy buckets are then counted by value
     (Fang et al., VLDB 1998).
     """
-    part, whole = share.as_integer_ratio()
-    is_heavy = f"row_count * {whole} >= total * {part}"
-    values = rows.select(column, F.pmod(F.xxhash64(column), F.lit(BUCKETS)).alias("bucket"))
-    buckets = values.groupBy("bucket").agg(F.count("*").alias("row_count"))
-    total = buckets.agg(F.sum("row_count")).scalar()
-    heavy_buckets = buckets.withColumn("total", total).where(is_heavy).select("bucket", "total")
-    return (
-        values.join(F.broadcast(heavy_buckets), "bucket")
-        .groupBy(column, "total")
-        .agg(F.count("*").alias("row_count"))
-        .where(is_heavy)
-        .drop("total")
-    )
+    bucket = F.expr(f"pmod(xxhash64({column}), {BUCKETS})")
+    loads = dict(rows.groupBy(bucket).count().collect())
+    least = ceil(share * sum(loads.values()))
+    suspects = rows.where(bucket.isin([number for number, load in loads.items() if load >= least]))
+    counts = suspects.groupBy(column).agg(F.count("*").alias("row_count"))
+    return counts.where(F.col("row_count") >= least)

@@ -43,6 +43,13 @@ def count_by(keys: Sequence[str], /, **parts: DataFrame) -> DataFrame:
     return rows.groupBy(*keys).agg(*counts)
 
 
+def count_among(keys: DataFrame, /, **parts: DataFrame) -> DataFrame:
+    """`count_by` the columns of `keys`, for its rows only. Keys may repeat."""
+    names = keys.columns
+    among = {name: lookup(part, keys, names, "left_semi") for name, part in parts.items()}
+    return count_by(names, **among)
+
+
 def with_totals(rows: DataFrame, totals: DataFrame, *keys: str) -> DataFrame:
     """Add the numbers in `totals`, which has one row per key, to `rows`; 0 where it has none."""
     numbers = [name for name in totals.columns if name not in keys]

@@ -49,6 +49,9 @@ Argument = tuple[str, dict[str, Any]]
 SITES: Argument = ("sites", {"help": "text file of site ids"})
 RUN_NAME: Argument = ("run_name", {"help": "names the run; give it again to resume"})
 SNAPSHOT: Argument = ("--snapshot", {"help": "instead of the configured one"})
+COHORT: Argument = ("--cohort", {"help": "text file of eids"})
+RESPONSES: Argument = ("--responses", {"help": "folder with one file per captured response"})
+TSV: Argument = ("--tsv", {"action": "store_true", "help": "write tab-separated text, not Parquet"})
 MATCH: Argument = (
     "--match",
     {"choices": [rule.value for rule in Match], "help": "another rule to find a site's realms by"},
@@ -65,13 +68,13 @@ JOBS: dict[str, tuple[Callable[..., Job], list[Argument]]] = {
     "purge": (members.purge, [SITES, MATCH]),
     "undo-purge": (members.undo_purge, [SITES, MATCH]),
     "cap": (members.cap, [("users", {"help": "text file of user ids"}), ("--keep", {"type": int})]),
-    "remove-unknown-members": (repairs.remove_unknown_members, []),
+    "remove-unknown-members": (repairs.remove_unknown_members, [RESPONSES]),
     "retire": (retirement.retire_requested_sites, []),
     "retype": (
         sites.retype_single_tool_sites,
         [("--registration", {}), ("--from-type", {}), ("--to-type", {})],
     ),
-    "roll-out": (sites.roll_out, [*TOOL, ("--cohort", {"help": "text file of eids"})]),
+    "roll-out": (sites.roll_out, [*TOOL, COHORT]),
     "revert": (sites.revert, [*TOOL, ("cohort", {"help": "text file of eids and user ids"})]),
     "reposition": (sites.reposition, [("title", {}), ("--position", {"type": int})]),
 }
@@ -86,8 +89,13 @@ OTHER_COMMANDS: dict[str, tuple[Callable[..., DataFrame | Version], list[Argumen
         [("task", {"choices": [*batch_tasks.TASKS, batch_tasks.ALL_TASKS]})],
     ),
     "verify-purge": (members.verify_purge, [SITES]),
-    "check-log": (repairs.write_check_log, []),
-    "repair-lists": (repairs.write_repair_lists, []),
+    "check-log": (repairs.write_check_log, [RESPONSES]),
+    "repair-lists": (repairs.write_repair_lists, [RESPONSES]),
+    "check-coverage": (reports.write_check_coverage, [SITES, RESPONSES]),
+    "purge-collateral": (reports.write_purge_collateral, [SITES]),
+    "lock-collateral": (reports.write_lock_collateral, [SITES]),
+    "find-installs": (reports.write_installs, [*TOOL, COHORT]),
+    "rollout-coverage": (reports.write_rollout_coverage, TOOL),
     "create-history": (history.create_history_tables, [("--replace", {"action": "store_true"})]),
     "compact-archives": (history.compact_archives, []),
     "export-log": (history.export_action_log, []),
@@ -95,8 +103,9 @@ OTHER_COMMANDS: dict[str, tuple[Callable[..., DataFrame | Version], list[Argumen
         migration_tracking.merge_file,
         [("path", {"help": "Parquet file or folder of site records"})],
     ),
-    "inventory": (reports.write_site_inventory, []),
-    "migration-status": (reports.write_migration_status, [("name_part", {})]),
+    "inventory": (reports.write_site_inventory, [TSV]),
+    "rosters": (reports.write_rosters, [TSV]),
+    "migration-status": (reports.write_migration_status, [("name_part", {}), TSV]),
     "report": (reports.write_report, [("name", {"choices": list(reports.REPORTS)})]),
     "follow": (
         follow_by_name,

@@ -10,7 +10,13 @@ from sitesunset.execution import sized
 from sitesunset.functions.bitsets import packed_bits
 from sitesunset.operators.action_log import logged_read_only
 from sitesunset.operators.policy import ResolvedPolicy, lookup_terms, target_sites
-from sitesunset.operators.realms import Match, in_own_realms, match_realms, own_realms
+from sitesunset.operators.realms import (
+    Match,
+    count_by_matching_realm,
+    in_own_realms,
+    match_realms,
+    own_realms,
+)
 from sitesunset.operators.sites import IS_ACTIVE, existing_sites
 from sitesunset.sources.schemas import Tables
 
@@ -68,6 +74,14 @@ def exempt_site_collateral(tables: Tables, policy: ResolvedPolicy, exempt: DataF
     return with_totals(hits, losses, "site_id")
 
 
+def lock_collateral(tables: Tables, policy: ResolvedPolicy, ids: DataFrame) -> DataFrame:
+    """The realms that would lose grants to a listed id that merely starts a longer name in them."""
+    writes = tables["realm_grant"].where(policy.covers_grant)
+    hits = count_by_matching_realm(tables["realm"], ids, Match.SLASH, grant_rows_lost=writes)
+    accidental = hits.where("NOT contains(realm_id || '/', '/' || site_id || '/')")
+    return accidental.selectExpr("site_id AS listed_id", "realm_id", "grant_rows_lost")
+
+
 def read_only_compliance(tables: Tables, policy: ResolvedPolicy, log: DataFrame) -> DataFrame:
     """Whether each site under the policy is as the log says: locked, leaking, unlogged or open."""
     sites = tables["site"].where(policy.covers_site).select("site_id")

@@ -72,6 +72,14 @@ def logged_read_only(log: DataFrame) -> DataFrame:
     return _lock_records(log).groupBy("site_id").agg(last["locks"].alias("logged_read_only"))
 
 
+def logged_purges(log: DataFrame) -> DataFrame:
+    """`site_id` and `purged_at` of the sites whose last purge has not been undone."""
+    last = F.max(F.struct("action_time", "record_id", "action_taken")).alias("last")
+    latest = site_actions(log, *PURGE_ACTIONS).groupBy("site_id").agg(last)
+    purged = latest.where(F.col("last.action_taken") == DELETE_MEMBERS)
+    return purged.selectExpr("site_id", "last.action_time AS purged_at")
+
+
 def read_only_periods(log: DataFrame, slices: int | None = None) -> DataFrame:
     """Each site's read-only periods, numbered from 1; `unlocked_at` is null while one lasts.
 

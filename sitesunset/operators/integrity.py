@@ -1,12 +1,14 @@
-"""Checks to run before a job: keys that lead nowhere, and list entries that name no site."""
+"""Keys and realms that lead nowhere."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sitesunset.algorithms.joins import stack, stack_labelled
-from sitesunset.functions.text import ascii_lower, ascii_strip
+from sitesunset.algorithms.joins import count_among, stack, stack_labelled, with_totals
+from sitesunset.execution import materialize
+from sitesunset.operators.policy import ResolvedPolicy
+from sitesunset.operators.realms import Match, matching_realm_keys
 from sitesunset.sources.schemas import Tables
 
 # For each table and its key column, the tables that point at it by a column of the same name.
@@ -51,18 +53,15 @@ def dangling_references(tables: Tables) -> DataFrame:
     return stack(dangling(target, column, sources) for (target, column), sources in LINKS.items())
 
 
-def times_listed(entries: DataFrame) -> DataFrame:
-    return entries.groupBy("file_name", "site_id").agg(F.count("*").alias("times_listed"))
+def orphan_realms(tables: Tables, policy: ResolvedPolicy) -> DataFrame:
+    """The realms whose name holds no site's id, with the members and write grants that they have.
 
-
-def unknown_list_entries(site: DataFrame, entries: DataFrame) -> DataFrame:
-    """The list entries that are no site's id, with a site that differs only in case or padding."""
-    site_id = F.col("site_id")
-    unknown = times_listed(entries).join(site, "site_id", "left_anti")
-    spellings = site.groupBy(ascii_lower(site_id).alias("folded"))
-    suggestions = spellings.agg(F.min(site_id).alias("suggestion"))
-    return (
-        unknown.withColumn("folded", ascii_lower(ascii_strip(site_id)))
-        .join(suggestions, "folded", "left")
-        .selectExpr("file_name", "site_id AS entry", "times_listed", "suggestion")
+    A job that starts from the site table never reaches them, so they stay writable.
+    """
+    reached = matching_realm_keys(tables["realm"], tables["site"], Match.CONTAINS)
+    orphans = materialize(tables["realm"].join(reached, "realm_key", "left_anti"))
+    writes = tables["realm_grant"].where(policy.covers_grant)
+    counts = count_among(
+        orphans.select("realm_key"), member_rows=tables["realm_member"], write_grant_rows=writes
     )
+    return with_totals(orphans, counts, "realm_key")

@@ -12,12 +12,17 @@ from fractions import Fraction
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from sitesunset.algorithms.joins import count_by, lookup, stack, stack_labelled, with_totals
+from sitesunset.algorithms.joins import count_among, lookup, stack, stack_labelled, with_totals
 from sitesunset.algorithms.set_similarity import similar_sets
 from sitesunset.algorithms.substring_join import substring_join
 from sitesunset.changes import Append, Changes, Delete, Insert
 from sitesunset.execution import materialize, sized
-from sitesunset.operators.action_log import DELETE_MEMBERS, UNDELETE_MEMBERS, ActionLog
+from sitesunset.operators.action_log import (
+    DELETE_MEMBERS,
+    UNDELETE_MEMBERS,
+    ActionLog,
+    logged_purges,
+)
 from sitesunset.operators.realms import (
     Match,
     count_by_matching_realm,
@@ -112,7 +117,7 @@ def verify_purge(tables: Tables, ids: DataFrame, match: Match = Match.TAIL) -> D
     `Match.TAIL` also looks at realms such as `/user/<id>`, which a purge leaves alone.
     """
     ids = sized(ids.select("site_id"))
-    users = count_by(["site_id"], row_count=Delete(tables["site_user"], ids).rows)
+    users = count_among(ids, row_count=tables["site_user"])
     members = count_by_matching_realm(tables["realm"], ids, match, row_count=tables["realm_member"])
     published = existing_sites(tables["site"].where("published = 1"), ids)
     return stack_labelled(
@@ -123,6 +128,21 @@ def verify_purge(tables: Tables, ids: DataFrame, match: Match = Match.TAIL) -> D
     )
 
 
+def purge_compliance(tables: Tables, log: DataFrame) -> DataFrame:
+    """What each site that the log calls purged still has, so that no verify list is needed."""
+    purged = materialize(logged_purges(log))
+    findings = verify_purge(tables, purged, Match.EXACT).groupBy("site_id")
+    kinds = ["site_user", "realm_member", "published"]
+    left = findings.pivot("finding", kinds).sum("row_count")
+    return with_totals(purged, left, "site_id").selectExpr(
+        *purged.columns,
+        "site_user AS site_user_rows",
+        "realm_member AS member_rows",
+        "published > 0 AS still_published",
+        "site_user + realm_member + published = 0 AS is_clean",
+    )
+
+
 def purge_collateral(tables: Tables, ids: DataFrame) -> DataFrame:
     """The unlisted sites whose id starts with a listed one, and the users they would lose."""
     unlisted = tables["site"].select("site_id").join(ids, "site_id", "left_anti")
@@ -145,10 +165,11 @@ def cap(
     if keep < 0:
         raise ValueError("the cap cannot be negative")
     members, users = tables["realm_member"], sized(users.select("user_id"))
-    held = lookup(members, users, "user_id", "left_semi").select(*REALM_MEMBER_KEY).distinct()
+    held = lookup(members, users, "user_id", "left_semi").select(*REALM_MEMBER_KEY)
+    held = materialize(held.distinct())
     allowed = own_realms(tables["realm"], sites_of_type(tables["site"], [site_type]))
     position = F.row_number().over(Window.partitionBy("user_id").orderBy("realm_key"))
-    ranked = held.join(allowed, "realm_key", "left_semi").withColumn("position", position)
+    ranked = lookup(held, allowed, "realm_key", "left_semi").withColumn("position", position)
     kept = ranked.where(F.col("position") <= keep)
     dropped = materialize(held.join(kept, REALM_MEMBER_KEY, "left_anti"))
     return {"realm_member": Delete(members, dropped)}
@@ -198,7 +219,9 @@ def mismatches(tables: Tables) -> DataFrame:
     return lookup(problems.where("problem IS NOT NULL"), sites, "site_id", "left_semi")
 
 
-def similar_rosters(tables: Tables, threshold: Fraction, min_users: int) -> DataFrame:
+def similar_rosters(
+    tables: Tables, threshold: Fraction = Fraction(4, 5), min_users: int = 5
+) -> DataFrame:
     """The pairs of existing sites whose users overlap by at least `threshold` of their union."""
     users, sites = tables["site_user"].select(*SITE_USER_KEY), tables["site"].select("site_id")
     pairs = similar_sets(users, sites, threshold, min_users)

@@ -106,6 +106,7 @@ def unrecorded_sites(tables: Tables, log: DataFrame) -> DataFrame:
     counts = count_by(["site_id"], **records)
     sites = with_totals(sites_of_type(tables["site"]).select("site_id"), counts, "site_id")
     missing = sites.unpivot("site_id", list(records), "kind", "records").where("records = 0")
+    # One row per kind at most.
     without_site = counts.where("site_id IS NULL").unpivot([], list(records), "kind", "strays")
     return missing.join(F.broadcast(without_site), "kind", "left").selectExpr(
         "site_id", "kind", "coalesce(strays, 0) = 0 AS is_certain"

@@ -11,7 +11,7 @@ from enum import Enum
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sitesunset.algorithms.joins import count_by, lookup
+from sitesunset.algorithms.joins import count_among, lookup
 from sitesunset.algorithms.substring_join import substring_join
 from sitesunset.execution import materialize, sized
 
@@ -82,9 +82,7 @@ def count_by_matching_realm(
 ) -> DataFrame:
     """`match_realms`, with the rows that each part has in the realm, if any part has some."""
     pairs = materialize(match_realms(realm, ids, match))
-    keys = pairs.select("realm_key")
-    inside = {name: lookup(rows, keys, "realm_key", "left_semi") for name, rows in parts.items()}
-    return pairs.join(count_by(["realm_key"], **inside), "realm_key")
+    return pairs.join(count_among(pairs.select("realm_key"), **parts), "realm_key")
 
 
 def count_in_matching_realms(

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from sitesunset.algorithms.joins import count_by, lookup, with_totals
 from sitesunset.changes import Changes, Delete, Insert, Update
-from sitesunset.execution import materialize
+from sitesunset.execution import materialize, sized
 from sitesunset.functions.text import derived_id
 from sitesunset.operators.sites import WORKSPACE_TYPE, existing_sites, sites_of_type, workspace_ids
 from sitesunset.sources.schemas import Tables
@@ -47,13 +47,13 @@ def find_installs(tables: Tables, tool: Tool, cohort: DataFrame | None = None) -
 
     With a `cohort` of eids, only their users count, once for each time that they are listed.
     """
-    users = tables["user_id_map"].select("eid", "user_id")
-    if cohort is not None:
-        users = users.join(cohort.select("eid"), "eid")
     tools = tables["site_tool"].where(
         (F.col("registration") == tool.registration) & F.col("title").contains(tool.title)
     )
-    return tools.join(workspace_ids(users), "site_id").select(*tools.columns, "eid", "user_id")
+    installs = workspace_ids(tables["user_id_map"]).join(sized(tools), "site_id")
+    if cohort is not None:
+        installs = installs.join(cohort.select("eid"), "eid")
+    return installs.select(*tools.columns, "eid", "user_id")
 
 
 def roll_out(tables: Tables, tool: Tool, run_id: str, cohort: DataFrame | None = None) -> Changes:

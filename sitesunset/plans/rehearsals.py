@@ -13,7 +13,7 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sitesunset.algorithms.joins import count_by, lookup, stack_labelled, with_totals
+from sitesunset.algorithms.joins import count_among, count_by, stack_labelled, with_totals
 from sitesunset.environment import Environment
 from sitesunset.execution import sized
 from sitesunset.functions.times import HOUR_STAMP
@@ -64,7 +64,7 @@ def purge_and_undo_twice(env: Environment, purged: ListSource) -> DataFrame:
         archive = end[f"archive_{table}"]
         return {"rows_before": start[table], "rows_after": end[table], "rows_archived": archive}
 
-    by_site = _count_listed(ids, **moments("site_user"))
+    by_site = count_among(ids, **moments("site_user"))
     by_realm = count_by_matching_realm(end["realm"], ids, Match.PREFIX, **moments("realm_member"))
     by_realm = by_realm.drop("site_id", "realm_key").distinct()
     return stack_labelled(
@@ -115,7 +115,7 @@ def stop_and_resume_purge(env: Environment, purged: ListSource) -> DataFrame:
     _without(env, "action_log", *ARCHIVES)
     end = _stop_and_resume(partial(members.run_purge_in_portions, env, "drill", ids), at_step=2)
 
-    by_site = _count_listed(
+    by_site = count_among(
         ids,
         listed=ids,
         log_rows=end[env.log.table],
@@ -135,11 +135,6 @@ def stop_and_resume_purge(env: Environment, purged: ListSource) -> DataFrame:
     )
 
 
-def _count_listed(ids: DataFrame, /, **parts: DataFrame) -> DataFrame:
-    listed = {name: lookup(rows, ids, "site_id", "left_semi") for name, rows in parts.items()}
-    return count_by(["site_id"], **listed)
-
-
 def _without(env: Environment, *history_tables: str) -> Version:
     """Start the drill with these tables empty, so that all their rows are the drill's own."""
     with env.warehouse.transaction("empty_history") as transaction:

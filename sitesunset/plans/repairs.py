@@ -13,21 +13,28 @@ from sitesunset.execution import side_by_side
 from sitesunset.operators import health
 from sitesunset.plans.job import Backup, Job
 from sitesunset.sources.reports import write_sorted_list, write_tsv
+from sitesunset.sources.responses import read_responses
 from sitesunset.sources.schemas import Tables
 
 MEMBER_BACKUP = Backup("realm_member", "realm_member_before_repair", once=True)
 
 
-def write_check_log(env: Environment) -> DataFrame:
+def classified_responses(env: Environment, responses: str | None = None) -> DataFrame:
+    """Classify the files in the folder `responses`, or else the environment's own responses."""
+    captured = read_responses(env.spark, responses) if responses else env.tables()["response"]
+    return health.classify(captured)
+
+
+def write_check_log(env: Environment, responses: str | None = None) -> DataFrame:
     """Classify the captured responses, write the stamped tab-separated log and return them."""
-    classified = health.classify(env.tables()["response"])
+    classified = classified_responses(env, responses)
     write_tsv(health.check_log(classified), env.report_path("membership_check"))
     return classified
 
 
-def write_repair_lists(env: Environment) -> DataFrame:
+def write_repair_lists(env: Environment, responses: str | None = None) -> DataFrame:
     """Write the sites and the users to repair as two sorted, stamped lists, and return both."""
-    lists = health.repair_lists(health.classify(env.tables()["response"]))
+    lists = health.repair_lists(classified_responses(env, responses))
     writes = [
         partial(write_sorted_list, entries, env.report_path(f"repair_{name}"))
         for name, entries in lists.items()
@@ -36,12 +43,12 @@ def write_repair_lists(env: Environment) -> DataFrame:
     return stack_labelled("list_name", **lists)
 
 
-def remove_unknown_members(env: Environment) -> Job:
+def remove_unknown_members(env: Environment, responses: str | None = None) -> Job:
     """Delete all memberships of the users whom the check found to be unknown.
 
     They go to no archive, so the first repair keeps a copy of the whole table.
     """
-    classified = health.classify(env.tables()["response"])
+    classified = classified_responses(env, responses)
 
     def plan(tables: Tables) -> Changes:
         users = health.unknown_users(tables["user_id_map"], classified)

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sitesunset.environment import Environment
+from sitesunset.models import migration_risk, permission_profiles, site_types, tool_sets
 from sitesunset.operators import (
     access,
     action_log,
@@ -17,24 +18,71 @@ from sitesunset.operators import (
     health,
     integrity,
     inventory,
+    list_checks,
     memberships,
     migrations,
-    sites,
+    rollout,
 )
-from sitesunset.plans import read_only
+from sitesunset.operators.rollout import Tool
+from sitesunset.operators.sites import IS_ACTIVE, existing_sites, sites_of_type, workspace_owners
+from sitesunset.plans import read_only, repairs
+from sitesunset.sources.id_lists import ListSource, read_list, site_list_entries, site_list_lines
 from sitesunset.sources.reports import write_sorted, write_table
 
 
-def write_site_inventory(env: Environment) -> DataFrame:
+def write_site_inventory(env: Environment, tsv: bool = False) -> DataFrame:
     """Write the inventory of project sites by title, untitled ones last, and return it."""
     rows, path = inventory.site_inventory(env.tables()), env.report_path("site_inventory")
-    return write_sorted(rows, path, F.asc_nulls_last("title"), "site_id")
+    return write_sorted(rows, path, F.asc_nulls_last("title"), "site_id", tsv=tsv)
 
 
-def write_migration_status(env: Environment, name_part: str) -> DataFrame:
+def write_migration_status(env: Environment, name_part: str, tsv: bool = False) -> DataFrame:
     """Write the attempts of the bulk runs whose name holds `name_part`, by name; return them."""
     rows = migrations.migration_status(env.tables()["migration"], name_part)
-    return write_sorted(rows, env.report_path("migration_status"), "bulk_migration_name", "site_id")
+    path = env.report_path("migration_status")
+    return write_sorted(rows, path, "bulk_migration_name", "site_id", tsv=tsv)
+
+
+def write_rosters(env: Environment, tsv: bool = False) -> DataFrame:
+    """Write who is active in which role in each project site, to set up its group elsewhere."""
+    tables = env.tables()
+    active = tables["realm_member"].where(IS_ACTIVE)
+    rows = memberships.roster(tables, active, sites_of_type(tables["site"]))
+    rows = rows.withColumnRenamed("user_id", "eid").distinct()
+    return write_sorted(rows, env.report_path("site_rosters"), *rows.columns, tsv=tsv)
+
+
+def write_purge_collateral(env: Environment, sites: ListSource) -> DataFrame:
+    """Write the unlisted sites that purging the listed ones would empty."""
+    rows = memberships.purge_collateral(env.tables(), read_list(env.spark, sites, "purge"))
+    return write_table(rows, env.report_path("purge_collateral"))
+
+
+def write_lock_collateral(env: Environment, sites: ListSource) -> DataFrame:
+    """Write the realms that making the listed sites read-only would hit by accident."""
+    rows = access.lock_collateral(env.tables(), env.policy, read_list(env.spark, sites, "lock"))
+    return write_table(rows, env.report_path("lock_collateral"))
+
+
+def write_check_coverage(
+    env: Environment, sites: ListSource, responses: str | None = None
+) -> DataFrame:
+    """Write how the membership check ended for each listed site."""
+    classified = repairs.classified_responses(env, responses)
+    rows = health.check_coverage(classified, read_list(env.spark, sites, "check"))
+    return write_table(rows, env.report_path("check_coverage"))
+
+
+def write_installs(env: Environment, tool: Tool, cohort: ListSource | None = None) -> DataFrame:
+    """Write the copies of `tool` that all users, or those on a list of eids, already have."""
+    eids = None if cohort is None else read_list(env.spark, cohort, "cohort")
+    rows = rollout.find_installs(env.tables(), tool, eids)
+    return write_table(rows, env.report_path("tool_installs"))
+
+
+def write_rollout_coverage(env: Environment, tool: Tool) -> DataFrame:
+    """Write how far `tool` is installed in each workspace."""
+    return write_table(rollout.coverage(env.tables(), tool), env.report_path("rollout_coverage"))
 
 
 def write_report(env: Environment, name: str) -> DataFrame:
@@ -48,7 +96,7 @@ def _access_losses(env: Environment) -> DataFrame:
 
 
 def _snapshot_choices(env: Environment) -> DataFrame:
-    listed = sites.existing_sites(env.tables()["site"], read_only.restore_list(env))
+    listed = existing_sites(env.tables()["site"], read_only.restore_list(env))
     return grants.compare_snapshots(env.tables(), env.policy, listed)
 
 
@@ -58,7 +106,7 @@ REPORTS: dict[str, Callable[[Environment], DataFrame]] = {
     "largest_sites": lambda env: inventory.largest_sites(env.tables()),
     "file_sizes": lambda env: estimates.file_size_percentiles(env.tables()),
     "tool_adoption": lambda env: inventory.tool_adoption(env.tables()),
-    "workspace_owners": lambda env: sites.workspace_owners(env.tables()),
+    "workspace_owners": lambda env: workspace_owners(env.tables()),
     "dangling_references": lambda env: integrity.dangling_references(env.tables()),
     "migration_progress": lambda env: migrations.migration_progress(env.tables()["migration"]),
     "migration_groups": lambda env: migrations.migration_groups(env.tables()),
@@ -91,6 +139,26 @@ REPORTS: dict[str, Callable[[Environment], DataFrame]] = {
     "membership_hotspots": lambda env: estimates.membership_hotspots(env.tables()["realm_member"]),
     "constraint_violations": lambda env: archives.live_violations(env.tables()),
     "unknown_errors": lambda env: health.summarize_causes(
-        health.error_causes(health.classify(env.tables()["response"]))
+        health.error_causes(repairs.classified_responses(env))
+    ),
+    "orphan_realms": lambda env: integrity.orphan_realms(env.tables(), env.policy),
+    "purge_compliance": lambda env: memberships.purge_compliance(env.tables(), env.action_log()),
+    "unknown_list_entries": lambda env: list_checks.unknown_entries(
+        env.tables()["site"], site_list_entries(env.base["list_line"])
+    ),
+    "skipped_list_lines": lambda env: list_checks.skipped_lines(
+        env.tables()["site"], site_list_lines(env.base["list_line"])
+    ),
+    "list_conflicts": lambda env: list_checks.conflicts(site_list_entries(env.base["list_line"])),
+    "similar_rosters": lambda env: memberships.similar_rosters(env.tables()),
+    "tool_sets": lambda env: tool_sets.frequent_tool_sets(
+        env.tables()["site_tool"], sites_of_type(env.tables()["site"])
+    ),
+    "permission_profiles": lambda env: permission_profiles.cluster_roles(
+        env.tables(), env.tables()["site"].where(env.policy.covers_site)
+    ),
+    "migration_risk": lambda env: migration_risk.predict_failure(
+        env.tables(), env.policy.names.site_types, env.config.run_time
     ),
+    "suggested_types": lambda env: site_types.predict_type(env.tables(), env.config.run_time),
 }

@@ -27,6 +27,12 @@ def exempt_site_collateral(spark: SparkSession, export: str) -> DataFrame:
     return access.exempt_site_collateral(env.tables(), env.policy, trial.entries(env, "exempt"))
 
 
+def lock_collateral(spark: SparkSession, export: str) -> DataFrame:
+    """The realms that the lock list would hit only because a listed id starts a longer one."""
+    env = trial.environment(spark, export)
+    return access.lock_collateral(env.tables(), env.policy, trial.entries(env, "lock"))
+
+
 def users_losing_write_access(spark: SparkSession, export: str) -> DataFrame:
     """How much write access a batch run would take from each user."""
     env = trial.environment(spark, export)

@@ -31,6 +31,15 @@ FROM own_realms o JOIN targets t ON contains(o.realm_id, t.site_id)
 WHERE t.site_id <> '' AND o.site_id IN (SELECT entry FROM entries WHERE file_name = 'exempt')
 """
 
+LOCK_COLLATERAL = f"""
+WITH {TARGETS}
+SELECT entry AS listed_id, realm_id, count(*) AS grant_rows_lost
+FROM (SELECT DISTINCT entry FROM entries WHERE file_name = 'lock')
+JOIN realm ON contains(realm_id, '/' || entry) JOIN policy_grants USING (realm_key)
+WHERE NOT (ends_with(realm_id, '/' || entry) OR contains(realm_id, '/' || entry || '/'))
+GROUP BY entry, realm_id
+"""
+
 USERS_LOSING_WRITE_ACCESS = f"""
 WITH {TARGETS}
 SELECT user_id, eid, count(DISTINCT realm_key) AS realms_affected,

@@ -57,3 +57,9 @@ def match_realms(spark: SparkSession, export: str) -> DataFrame:
 def dangling_references(spark: SparkSession, export: str) -> DataFrame:
     """The sites, pages, users, realms, roles and functions that are pointed at but do not exist."""
     return integrity.dangling_references(trial.environment(spark, export).tables())
+
+
+def orphan_realms(spark: SparkSession, export: str) -> DataFrame:
+    """The realms that belong to no existing site, and so escape every batch run."""
+    env = trial.environment(spark, export)
+    return integrity.orphan_realms(env.tables(), env.policy)

@@ -1,7 +1,7 @@
 """What the queries in `inventory` return, in DuckDB SQL."""
 
 from sitesunset.operators.inventory import TOOL_FAMILIES
-from sitesunset.queries.common_sql import PROJECTS
+from sitesunset.queries.common_sql import POLICY, PROJECTS
 
 _MEMBER_ROWS = "(SELECT count(*) FROM site_user u WHERE u.site_id = s.site_id)"
 _BYTES = """(SELECT coalesce(sum(size_bytes), 0)::BIGINT FROM site_record r
@@ -104,3 +104,12 @@ DANGLING_REFERENCES = "\nUNION ALL\n".join(
     }.items()
     for column in columns
 )
+
+ORPHAN_REALMS = f"""
+WITH {POLICY}
+SELECT realm_key, realm_id,
+    (SELECT count(*) FROM realm_member m WHERE m.realm_key = r.realm_key) AS member_rows,
+    (SELECT count(*) FROM policy_grants g WHERE g.realm_key = r.realm_key) AS write_grant_rows
+FROM realm r
+WHERE NOT EXISTS (FROM site WHERE site_id <> '' AND contains(realm_id, site_id))
+"""

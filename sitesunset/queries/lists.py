@@ -5,19 +5,31 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from sitesunset.algorithms.joins import stack_labelled
-from sitesunset.operators import integrity
+from sitesunset.operators import list_checks
 from sitesunset.queries import trial
-from sitesunset.sources.id_lists import SITE_LISTS, read_list, site_list_entries
+from sitesunset.sources.id_lists import SITE_LISTS, read_list, site_list_entries, site_list_lines
 
 
 def read_id_lists(spark: SparkSession, export: str) -> DataFrame:
     """The ids that each site list gives when read from text in its own format, and how often."""
     env = trial.environment_from_files(spark, export, *SITE_LISTS)
     lists = {name: read_list(spark, trial.list_file(env, name), name) for name in SITE_LISTS}
-    return integrity.times_listed(stack_labelled("file_name", **lists))
+    return list_checks.times_listed(stack_labelled("file_name", **lists))
 
 
 def unknown_list_entries(spark: SparkSession, export: str) -> DataFrame:
     """The entries that name no site, with the site that was probably meant."""
     tables = trial.environment(spark, export).tables()
-    return integrity.unknown_list_entries(tables["site"], site_list_entries(tables["list_line"]))
+    return list_checks.unknown_entries(tables["site"], site_list_entries(tables["list_line"]))
+
+
+def skipped_list_lines(spark: SparkSession, export: str) -> DataFrame:
+    """The lines that look like entries but that their list's format passes over."""
+    tables = trial.environment(spark, export).tables()
+    return list_checks.skipped_lines(tables["site"], site_list_lines(tables["list_line"]))
+
+
+def list_conflicts(spark: SparkSession, export: str) -> DataFrame:
+    """The ids that are on two lists which ask for opposite things."""
+    tables = trial.environment(spark, export).tables()
+    return list_checks.conflicts(site_list_entries(tables["list_line"]))

@@ -19,3 +19,22 @@ LEFT JOIN site ON translate(site.site_id, {_FOLD})
 WHERE listed.site_id NOT IN (SELECT site_id FROM site)
 GROUP BY ALL
 """
+
+SKIPPED_LIST_LINES = r"""
+SELECT file_name, payload AS line, count(*) AS times_listed, site_id AS meant_site_id
+FROM (SELECT *, regexp_extract_all(payload, '[^[:space:]]+') AS words FROM raw_text)
+LEFT JOIN site ON site_id = words[1]
+WHERE words[1][1] <> '#' AND (
+    file_name IN ('purge', 'undo', 'verify') AND regexp_full_match(payload, '0\r?')
+    OR file_name IN ('lock', 'unlock') AND len(words) > 1
+    OR file_name IN ('exempt', 'restore') AND payload[1] = ' ')
+GROUP BY ALL
+"""
+
+LIST_CONFLICTS = f"""
+WITH {ENTRIES}
+SELECT DISTINCT entry AS site_id, one.file_name, other.file_name AS opposing_file_name
+FROM entries one JOIN entries other USING (entry)
+WHERE one.file_name = 'purge' AND other.file_name IN ('undo', 'exempt')
+    OR one.file_name = 'lock' AND other.file_name IN ('unlock', 'restore', 'exempt')
+"""

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from sitesunset.algorithms.joins import stack_labelled
 from sitesunset.operators import estimates, memberships
-from sitesunset.plans import members, rehearsals, retirement
+from sitesunset.plans import members, rehearsals, reports, retirement
 from sitesunset.queries import trial
 
 
@@ -55,6 +55,17 @@ def purge_collateral(spark: SparkSession, export: str) -> DataFrame:
     return memberships.purge_collateral(env.tables(), trial.entries(env, "purge"))
 
 
+def purge_compliance(spark: SparkSession, export: str) -> DataFrame:
+    """The users, memberships and publication left in each site that the log calls purged."""
+    env = trial.environment(spark, export)
+    return memberships.purge_compliance(env.tables(), env.action_log())
+
+
+def export_site_rosters(spark: SparkSession, export: str) -> DataFrame:
+    """Write and return the active members of all project sites, by login name and role."""
+    return reports.write_rosters(trial.environment(spark, export))
+
+
 def cap_memberships(
     spark: SparkSession, export: str, keep: int = memberships.DEFAULT_CAP
 ) -> DataFrame:

@@ -1,6 +1,6 @@
 """What the queries in `members` return, in DuckDB SQL."""
 
-from sitesunset.queries.common_sql import ENTRIES, OWN_REALMS, POLICY
+from sitesunset.queries.common_sql import ENTRIES, OWN_REALMS, POLICY, PROJECTS
 
 
 def _scope(list_name: str) -> str:
@@ -66,6 +66,32 @@ FROM site s JOIN (SELECT DISTINCT * FROM listed) l ON starts_with(s.site_id, l.s
 WHERE s.site_id NOT IN (FROM listed)
 """
 
+PURGE_COMPLIANCE = """
+WITH purged AS (
+    SELECT site_id, record_time AS purged_at FROM site_record
+    WHERE kind = 'action' AND action_taken IN ('DELETE_MEMBERS', 'UNDELETE_MEMBERS')
+        AND site_id IS NOT NULL AND record_time IS NOT NULL
+    QUALIFY action_taken = 'DELETE_MEMBERS'
+        AND row_number() OVER (PARTITION BY site_id ORDER BY record_time DESC, record_id DESC) = 1
+)
+SELECT *, site_user_rows = 0 AND member_rows = 0 AND NOT still_published AS is_clean
+FROM (
+    SELECT *, (SELECT count(*) FROM site_user u WHERE u.site_id = p.site_id) AS site_user_rows,
+        (SELECT count(*) FROM realm JOIN realm_member USING (realm_key)
+            WHERE realm_id = '/site/' || nullif(p.site_id, '')) AS member_rows,
+        site_id IN (SELECT site_id FROM site WHERE published = 1) AS still_published
+    FROM purged p
+)
+"""
+
+EXPORT_SITE_ROSTERS = f"""
+WITH {PROJECTS}, {OWN_REALMS}
+SELECT DISTINCT site_id, eid, term_name AS role_name
+FROM projects JOIN own_realms USING (site_id) JOIN realm_member USING (realm_key)
+JOIN user_id_map USING (user_id) JOIN auth_term ON term_key = role_key AND kind = 'role'
+WHERE active = '1'
+"""
+
 CAP_MEMBERSHIPS = f"""
 WITH {ENTRIES}, {OWN_REALMS},
 held AS (

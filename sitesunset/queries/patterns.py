@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from datetime import datetime
-from fractions import Fraction
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -19,12 +18,9 @@ def frequent_tool_sets(spark: SparkSession, export: str) -> DataFrame:
     return tool_sets.frequent_tool_sets(tables["site_tool"], sites_of_type(tables["site"]))
 
 
-def similar_rosters(
-    spark: SparkSession, export: str, threshold: Fraction = Fraction(4, 5), min_users: int = 5
-) -> DataFrame:
+def similar_rosters(spark: SparkSession, export: str) -> DataFrame:
     """All pairs of sites with nearly the same members, which could share one group."""
-    tables = trial.environment(spark, export).tables()
-    return memberships.similar_rosters(tables, threshold, min_users)
+    return memberships.similar_rosters(trial.environment(spark, export).tables())
 
 
 def predict_migration_failure(

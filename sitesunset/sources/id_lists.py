@@ -50,12 +50,17 @@ def list_entries(list_line: DataFrame, name: str, *kept_columns: str) -> DataFra
 
 def site_list_entries(list_line: DataFrame) -> DataFrame:
     """`file_name` and `site_id` for the entries of all site lists, in one pass over the lines."""
+    return site_list_lines(list_line).select("file_name", "site_id").dropna()
+
+
+def site_list_lines(list_line: DataFrame) -> DataFrame:
+    """The lines of all site lists, each with the `site_id` that it gives or null."""
     by_format = [
         F.when(F.col("file_name") == name, LISTS[name].entry_of(F.col("line")))
         for name in SITE_LISTS
     ]
     lines = list_line.where(F.col("file_name").isin(*SITE_LISTS))
-    return lines.select("file_name", F.coalesce(*by_format).alias("site_id")).dropna()
+    return lines.withColumn("site_id", F.coalesce(*by_format))
 
 
 def read_lines(spark: SparkSession, path: str) -> DataFrame:

@@ -39,12 +39,15 @@ def write_table(rows: DataFrame, path: str) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
-def write_sorted(rows: DataFrame, path: str, *order: Column | str) -> DataFrame:
-    """`write_table`, with files that are in `order` when taken by name.
+def write_sorted(rows: DataFrame, path: str, *order: Column | str, tsv: bool = False) -> DataFrame:
+    """Write Parquet or tab-separated files that are in `order` by name; return the written rows.
 
     End `order` with a key, so that a common value can be spread over several tasks.
     """
-    return write_table(rows.orderBy(*order), path)
+    if not tsv:
+        return write_table(rows.orderBy(*order), path)
+    write_tsv(rows.orderBy(*order), path)
+    return read_tsv(rows.sparkSession, path, rows.schema)
 
 
 def write_sorted_list(values: DataFrame, path: str) -> None:

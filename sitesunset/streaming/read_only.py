@@ -6,10 +6,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sitesunset.changes import Delete
+from sitesunset.config import utc_seconds
 from sitesunset.environment import Environment
 from sitesunset.execution import materialize
 from sitesunset.functions.times import DAY_STAMP
-from sitesunset.operators.action_log import READ_ONLY_UPDATE
+from sitesunset.operators.action_log import READ_ONLY_UPDATE, ActionLog
 from sitesunset.operators.realms import Match, match_realms
 from sitesunset.plans.read_only import grant_backup
 from sitesunset.sources.id_lists import list_entries
@@ -45,7 +46,9 @@ def _revoke(env: Environment, transaction: Transaction, batch: Tables) -> None:
     )
     LOCKED_REALMS.upsert(transaction, counts)
     revoked = Delete(tables["realm_grant"], realms.select("realm_key"), covered)
-    transaction.apply({**env.log.record(entries, READ_ONLY_UPDATE), "realm_grant": revoked})
+    # A stream can run for weeks, so it logs the time of the batch and not that of its start.
+    log = ActionLog(utc_seconds(), env.log.table)
+    transaction.apply({**log.record(entries, READ_ONLY_UPDATE), "realm_grant": revoked})
 
 
 def _locked_realms(tables: Version) -> DataFrame:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable
+from contextlib import suppress
 from dataclasses import dataclass
 from itertools import pairwise
 
@@ -14,7 +15,7 @@ from sitesunset.environment import Environment
 from sitesunset.functions.times import time_slot
 from sitesunset.sources.export import FILE_SCHEMAS, STACKED_TABLES, Export, unstack
 from sitesunset.sources.schemas import Tables
-from sitesunset.sources.warehouse import Transaction, Version
+from sitesunset.sources.warehouse import ConcurrentCommitError, Transaction, Version
 
 MAX_BATCH_BYTES = 64 * 1024**3
 ARRIVAL_COLUMNS = {"site_record": "arrived_at", "raw_text": "received_at"}
@@ -47,13 +48,18 @@ class StreamJob:
 def absorb_batch(env: Environment, job: StreamJob, rows: DataFrame, batch_id: int) -> None:
     """Commit a batch's effect together with its number, or skip it if that number is on record.
 
-    Spark hands over a batch again if it stopped between this commit and its own checkpoint.
+    Spark hands over a batch again if it stopped between this commit and its own checkpoint. If
+    another job or stream commits first, the batch is worked out again on that job's result.
     """
     mark = f"stream:{job.name}"
-    with env.warehouse.transaction(mark) as transaction:
-        if transaction.before.marks.get(mark, -1) < batch_id:
-            job.absorb(env, transaction, {table: unstack(rows, table) for table in job.inputs})
-            transaction.mark(mark, batch_id)
+    batch = {table: unstack(rows, table) for table in job.inputs}
+    while True:
+        with suppress(ConcurrentCommitError):
+            with env.warehouse.transaction(mark) as transaction:
+                if transaction.before.marks.get(mark, -1) < batch_id:
+                    job.absorb(env, transaction, batch)
+                    transaction.mark(mark, batch_id)
+            return
 
 
 def follow(

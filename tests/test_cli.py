@@ -28,11 +28,17 @@ COMMANDS = [
     "verify-purge {list}",
     "check-log",
     "repair-lists",
+    "check-coverage {list}",
+    "purge-collateral {list}",
+    "lock-collateral {list}",
+    f"find-installs {TOOL}",
+    f"rollout-coverage {TOOL}",
     "create-history --replace",
     "compact-archives",
     "export-log",
     "merge-migrations {export}/site_record.parquet",
-    "inventory",
+    "inventory --tsv",
+    "rosters",
     "migration-status Wave",
     "report footprint",
     "follow site_status {export}/site_record.*",

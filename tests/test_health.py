@@ -1,5 +1,7 @@
 """The membership check. All responses and login names here are made up for the tests."""
 
+import os
+from datetime import UTC
 from pathlib import Path
 
 from sitesunset.operators import health
@@ -47,6 +49,20 @@ def test_check_log_survives_tabs_quotes_and_line_breaks(spark, environment):
     )
 
 
+def test_responses_can_come_from_a_folder_of_files(environment, tmp_path):
+    captured = tmp_path / "captured" / "night 1"
+    captured.mkdir(parents=True)
+    for site, status in [("a1", "200"), ("b1", "400")]:
+        (captured / site).write_text(response("first line\neid=id=ann", status, site))
+        os.utime(captured / site, (0, RUN_TIME.replace(tzinfo=UTC).timestamp()))
+
+    classified = repairs.classified_responses(environment(), str(captured.parent))
+
+    assert bag(classified.select("site_id", "outcome", "received_at")) == bag(
+        [("a1", "ok", RUN_TIME), ("b1", "repairable", RUN_TIME)]
+    )
+
+
 def test_repair_lists_are_sorted_text_without_repeats(environment):
     reports = [("zed", "b1"), ("Ann", "b1"), ("ann", "a1"), ("zed", "B1")]
     payloads = [response(f"eid=id={eid}", "400", site) for eid, site in reports]

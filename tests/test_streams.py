@@ -17,6 +17,10 @@ from tests.support import Crash, bag, duck
 NOON = datetime(2023, 6, 1, 12)
 
 
+def stated_result(export, name):
+    return bag(duck(export).sql(getattr(streams_sql, f"STREAM_{name.upper()}")).fetchall())
+
+
 def deliver_shuffled_with_a_crash(spark, export, name, inbox, monkeypatch):
     """The second of three runs dies after its commit, before Spark has noted the batch as done."""
     env = trial.environment(spark, export)
@@ -43,8 +47,7 @@ def test_result_survives_any_order_and_a_crash(spark, odd_export, tmp_path, monk
     env = deliver_shuffled_with_a_crash(spark, odd_export, name, tmp_path, monkeypatch)
 
     tables, connection = env.tables(), duck(odd_export)
-    expected = connection.sql(getattr(streams_sql, f"STREAM_{name.upper()}")).fetchall()
-    assert bag(STREAMS[name].result(tables)) == bag(expected)
+    assert bag(STREAMS[name].result(tables)) == stated_result(odd_export, name)
     if name == "repair_queue":
         logged = tables[repairs.CHECK_LOG].select("text_id")
         assert bag(logged) == bag(tables["response"].select("text_id"))
@@ -55,6 +58,15 @@ def test_result_survives_any_order_and_a_crash(spark, odd_export, tmp_path, monk
         assert bag(logged) == bag(trial.entries(env, "lock"))
 
 
+def test_streams_can_share_a_warehouse_at_the_same_time(spark, odd_export):
+    env, names = trial.environment(spark, odd_export), ["daily_actions", "site_status"]
+    running = [runner.follow(env, STREAMS[name], f"{odd_export}/site_record.*") for name in names]
+    for query in running:
+        query.awaitTermination()
+    for name in names:
+        assert bag(STREAMS[name].result(env.tables())) == stated_result(odd_export, name)
+
+
 @pytest.fixture
 def deliver(environment, tmp_path):
     """Delivers (kind, site, time, action) records to a stream and returns its result so far."""
