@@ -23,6 +23,11 @@ def lookup(
     return rows.join(keyed.coalesce(_MORE_PARTITIONS_THAN_ANY_PLAN), on, how)
 
 
+def distinct_keys(rows: DataFrame, *columns: str) -> DataFrame:
+    """The keys to filter another table by. Spark cannot split a hot key on that side of a join."""
+    return rows.select(*columns).distinct()
+
+
 def stack(parts: Iterable[DataFrame]) -> DataFrame:
     """All rows of all `parts`, by column name. Columns that a part lacks are null."""
     return reduce(lambda upper, lower: upper.unionByName(lower, allowMissingColumns=True), parts)

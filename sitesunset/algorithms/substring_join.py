@@ -14,6 +14,8 @@ from pyspark.sql import functions as F
 HEAD_BYTES = 4
 # A slot is a pair of hashes below this number, so there are never more than 65,536 slots.
 HASH_RANGE = 256
+# Longer needles are joined on this much and then compared in full. That bounds a slot's lengths.
+PIECE_BYTES = 256
 
 
 def substring_join(
@@ -31,7 +33,7 @@ def substring_join(
     left_semi. Either way a row appears once per occurrence.
     """
     # In UTF-8 one text holds another exactly if its bytes do, and bytes are cut in constant time.
-    needles = needles.withColumn("_piece", needle.cast("binary")).where("length(_piece) > 0")
+    needles = needles.withColumn("_needle", needle.cast("binary")).where("length(_needle) > 0")
     texts = rows.withColumn("_text", text.cast("binary")).where("length(_text) > 0")
     starts = F.lit(1) if at_start else F.expr("explode(sequence(1, length(_text)))")
     slot = f"{_hash('_text', '_start', 1)} * {HASH_RANGE} + {_hash('_text', '_start', HEAD_BYTES)}"
@@ -40,21 +42,26 @@ def substring_join(
         .join(F.broadcast(_lengths_by_slot(needles)), F.expr(f"_slot = {slot}"))
         .withColumn("_length", F.explode("_lengths"))
         .where("_start + _length - 1 <= length(_text)")
-        .select(*rows.columns, F.expr("substring(_text, _start, _length) AS _piece"))
+        .selectExpr(
+            *rows.columns,
+            "substring(_text, _start, _length) AS _piece",
+            f"IF(_length = {PIECE_BYTES}, substring(_text, _start), NULL) AS _rest",
+        )
     )
-    return pieces.join(needles, "_piece", how).drop("_piece")
+    fits = f"_piece = left(_needle, {PIECE_BYTES}) AND startswith(_rest, _needle) IS NOT FALSE"
+    return pieces.join(needles, F.expr(fits), how).drop("_piece", "_rest", "_needle")
 
 
 def _lengths_by_slot(needles: DataFrame) -> DataFrame:
     """A needle shorter than the head goes into every slot that its first byte allows."""
     head_hashes = (
-        f"IF(length(_piece) < {HEAD_BYTES}, sequence(0, {HASH_RANGE - 1}), "
-        f"array({_hash('_piece', '1', HEAD_BYTES)}))"
+        f"IF(length(_needle) < {HEAD_BYTES}, sequence(0, {HASH_RANGE - 1}), "
+        f"array({_hash('_needle', '1', HEAD_BYTES)}))"
     )
     return (
-        needles.selectExpr("_piece", f"explode({head_hashes}) AS _head_hash")
-        .groupBy(F.expr(f"{_hash('_piece', '1', 1)} * {HASH_RANGE} + _head_hash AS _slot"))
-        .agg(F.expr("collect_set(length(_piece)) AS _lengths"))
+        needles.selectExpr("_needle", f"explode({head_hashes}) AS _head_hash")
+        .groupBy(F.expr(f"{_hash('_needle', '1', 1)} * {HASH_RANGE} + _head_hash AS _slot"))
+        .agg(F.expr(f"collect_set(least(length(_needle), {PIECE_BYTES})) AS _lengths"))
     )
 
 

@@ -11,6 +11,7 @@ import sys
 from collections.abc import Callable, Sequence
 from typing import Any
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame
 
 from sitesunset.config import ConfigError
@@ -37,6 +38,7 @@ from sitesunset.streaming.catalog import STREAMS, follow_by_name
 SHOWN_ROWS = 20
 TOOL_ARGUMENTS = ("title", "registration", "url")
 EXPECTED_ERRORS = (
+    AnalysisException,
     ConfigError,
     FileNotFoundError,
     FileExistsError,

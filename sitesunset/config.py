@@ -19,7 +19,7 @@ except ImportError:
 
 
 class ConfigError(ValueError):
-    """The configuration is incomplete or contradicts itself."""
+    """A run was asked for with settings that are incomplete or cannot work."""
 
 
 @dataclass(frozen=True)

@@ -13,7 +13,7 @@ from sitesunset.operators.policy import ResolvedPolicy, resolve_policy
 from sitesunset.session import tune_joins
 from sitesunset.sources.database import Database, DatabaseTables
 from sitesunset.sources.export import Export
-from sitesunset.sources.schemas import Tables
+from sitesunset.sources.schemas import SCHEMAS, Tables, empty_table
 from sitesunset.sources.warehouse import Version, Warehouse
 
 
@@ -50,7 +50,9 @@ class Environment:
         return self.warehouse.read()
 
     def action_log(self) -> DataFrame:
-        return self.tables()[self.log.table]
+        """The configured log, which is empty if no job has written to it yet."""
+        log = self.tables().get(self.log.table)
+        return empty_table(self.spark, SCHEMAS["action_log"]) if log is None else log
 
     @cached_property
     def policy(self) -> ResolvedPolicy:
@@ -72,4 +74,4 @@ class Environment:
     def _open_base(self) -> Tables:
         if self.config.export:
             return Export(self.spark, self.config.export)
-        return DatabaseTables(self.spark, self.database)
+        return DatabaseTables(self.spark, self.database, self.config.action_log_table)

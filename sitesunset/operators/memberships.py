@@ -12,10 +12,18 @@ from fractions import Fraction
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from sitesunset.algorithms.joins import count_among, lookup, stack, stack_labelled, with_totals
+from sitesunset.algorithms.joins import (
+    count_among,
+    distinct_keys,
+    lookup,
+    stack,
+    stack_labelled,
+    with_totals,
+)
 from sitesunset.algorithms.set_similarity import similar_sets
 from sitesunset.algorithms.substring_join import substring_join
 from sitesunset.changes import Append, Changes, Delete, Insert
+from sitesunset.config import ConfigError
 from sitesunset.execution import materialize, sized
 from sitesunset.operators.action_log import (
     DELETE_MEMBERS,
@@ -65,19 +73,19 @@ def purge(
     in portions, `a1` may have emptied the realm of `a10` already; `roster_from` then gives the
     membership table as it was before the first portion.
     """
-    ids = sized(ids.select("site_id"))
-    realms = matching_realm_keys(tables["realm"], ids, match)
-    users = Delete(tables["site_user"], ids)
+    sites = sized(distinct_keys(ids, "site_id"))
+    realms = matching_realm_keys(tables["realm"], sites, match)
+    users = Delete(tables["site_user"], sites)
     members = Delete(tables["realm_member"], realms)
     on_roster = members if roster_from is None else Delete(roster_from, realms)
     return {
         **log.record(ids, DELETE_MEMBERS),
-        "archive_roster": Append(roster(tables, on_roster.rows, ids)),
+        "archive_roster": Append(roster(tables, on_roster.rows, sites)),
         "archive_site_user": Append(users.rows),
         "archive_realm_member": Append(members.rows),
         "site_user": users,
         "realm_member": members,
-        **unpublish_sites(tables["site"], ids),
+        **unpublish_sites(tables["site"], sites),
     }
 
 
@@ -102,11 +110,11 @@ def restore(
             rows = _smallest_versions(rows, key).join(live, key, "left_anti")
         return Insert(tables[table], rows)
 
-    ids = sized(ids.select("site_id"))
-    realms = matching_realm_keys(tables["realm"], ids, match)
+    sites = sized(distinct_keys(ids, "site_id"))
+    realms = matching_realm_keys(tables["realm"], sites, match)
     return {
         **log.record(ids, UNDELETE_MEMBERS),
-        "site_user": refill("site_user", ids, SITE_USER_KEY),
+        "site_user": refill("site_user", sites, SITE_USER_KEY),
         "realm_member": refill("realm_member", realms, REALM_MEMBER_KEY),
     }
 
@@ -116,7 +124,7 @@ def verify_purge(tables: Tables, ids: DataFrame, match: Match = Match.TAIL) -> D
 
     `Match.TAIL` also looks at realms such as `/user/<id>`, which a purge leaves alone.
     """
-    ids = sized(ids.select("site_id"))
+    ids = sized(distinct_keys(ids, "site_id"))
     users = count_among(ids, row_count=tables["site_user"])
     members = count_by_matching_realm(tables["realm"], ids, match, row_count=tables["realm_member"])
     published = existing_sites(tables["site"].where("published = 1"), ids)
@@ -145,8 +153,9 @@ def purge_compliance(tables: Tables, log: DataFrame) -> DataFrame:
 
 def purge_collateral(tables: Tables, ids: DataFrame) -> DataFrame:
     """The unlisted sites whose id starts with a listed one, and the users they would lose."""
+    ids = distinct_keys(ids, "site_id")
     unlisted = tables["site"].select("site_id").join(ids, "site_id", "left_anti")
-    listed = ids.selectExpr("site_id AS listed_id").distinct()
+    listed = ids.toDF("listed_id")
     hits = substring_join(unlisted, F.col("site_id"), listed, F.col("listed_id"), at_start=True)
     hits = materialize(hits)
     members = in_own_realms(tables["realm_member"], tables["realm"], hits)
@@ -163,8 +172,8 @@ def cap(
     before the shuffle, so an account that is in every site does not land in one task.
     """
     if keep < 0:
-        raise ValueError("the cap cannot be negative")
-    members, users = tables["realm_member"], sized(users.select("user_id"))
+        raise ConfigError("the cap cannot be negative")
+    members, users = tables["realm_member"], sized(distinct_keys(users, "user_id"))
     held = lookup(members, users, "user_id", "left_semi").select(*REALM_MEMBER_KEY)
     held = materialize(held.distinct())
     allowed = own_realms(tables["realm"], sites_of_type(tables["site"], [site_type]))
@@ -177,7 +186,7 @@ def cap(
 
 def cap_summary(users: DataFrame, remaining: DataFrame, dropped: DataFrame) -> DataFrame:
     """Per listed user, the realms kept and dropped by a cap. The kept keys are at most the cap."""
-    listed = sized(users.select("user_id"))
+    listed = sized(distinct_keys(users, "user_id"))
     kept = lookup(remaining, listed, "user_id", "left_semi")
     rows = stack(
         [

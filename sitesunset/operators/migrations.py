@@ -62,7 +62,7 @@ def deletion_consent(tables: Tables) -> DataFrame:
         "site_id",
     )
     managers = site_managers(tables, flagged).join(tables["user_id_map"], "user_id", "left")
-    answers = managers.join(asked.withColumn("asked", F.lit(True)), ["site_id", "eid"], "left")
+    answers = lookup(managers, asked.withColumn("asked", F.lit(True)), ["site_id", "eid"], "left")
     counts = answers.groupBy("site_id").agg(
         F.count("*").alias("managers"), F.count("asked").alias("consenting")
     )
@@ -82,7 +82,7 @@ def match_requests_to_purges(
     Both share one timeline that runs backwards, on which a request inherits the earliest purge so
     far. A range join would pair all of a site's requests with all of its purges.
     """
-    events = stack([requests, purges.select("site_id", "purged_at")])
+    events = stack([requests, purges.select("site_id", "purged_at").distinct()])
     events = events.withColumn("time", F.coalesce("requested_at", "purged_at"))
     order = [F.desc("time"), F.asc_nulls_first("requested_at"), "record_id"]
     events = timeline.sliced(events, "site_id", order, slices)

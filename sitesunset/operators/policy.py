@@ -10,7 +10,7 @@ from functools import cached_property
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from sitesunset.algorithms.joins import stack
+from sitesunset.algorithms.joins import distinct_keys, stack
 from sitesunset.config import Policy
 from sitesunset.execution import fetch_catalog
 from sitesunset.sources.schemas import Tables
@@ -74,7 +74,7 @@ def target_sites(site: DataFrame, policy: ResolvedPolicy, exempt: DataFrame) ->
     Only type and exemption count, so sites that are read-only already are targets again.
     """
     candidates = site.where(policy.covers_site).select("site_id", "site_type")
-    return candidates.join(exempt, "site_id", "left_anti")
+    return candidates.join(distinct_keys(exempt, "site_id"), "site_id", "left_anti")
 
 
 def _is_among(column: str, keys: Mapping[int, str]) -> Column:

@@ -11,7 +11,7 @@ from enum import Enum
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sitesunset.algorithms.joins import count_among, lookup
+from sitesunset.algorithms.joins import count_among, distinct_keys, lookup
 from sitesunset.algorithms.substring_join import substring_join
 from sitesunset.execution import materialize, sized
 
@@ -44,7 +44,7 @@ RULES = {
 
 def match_realms(realm: DataFrame, ids: DataFrame, match: Match) -> DataFrame:
     """The columns of `realm` and a `site_id`, once per pair for which the rule holds."""
-    return _join_realms(realm, ids.select("site_id").distinct(), match, "inner").distinct()
+    return _join_realms(realm, ids, match, "inner").distinct()
 
 
 def matching_realm_keys(realm: DataFrame, ids: DataFrame, match: Match) -> DataFrame:
@@ -53,7 +53,7 @@ def matching_realm_keys(realm: DataFrame, ids: DataFrame, match: Match) -> DataF
     The keys are stored, so that a short list is known to be small before it meets a large table,
     which is then filtered where it lies instead of being shuffled.
     """
-    matched = _join_realms(realm, ids.select("site_id"), match, "left_semi")
+    matched = _join_realms(realm, ids, match, "left_semi")
     return materialize(matched.select("realm_key"))
 
 
@@ -100,7 +100,7 @@ def _under_site_prefix(realm: DataFrame) -> DataFrame:
 def _join_realms(realm: DataFrame, ids: DataFrame, match: Match, how: str) -> DataFrame:
     match = Match(match)
     name, tail, site_id = F.col("realm_id"), F.expr(_TAIL), F.col("site_id")
-    ids = ids.where("site_id != ''")
+    ids = distinct_keys(ids, "site_id").where("site_id != ''")
     if match is Match.CONTAINS:
         return substring_join(realm, name, ids, site_id, how=how)
     if match is Match.SLASH:

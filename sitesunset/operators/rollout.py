@@ -10,7 +10,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from sitesunset.algorithms.joins import count_by, lookup, with_totals
+from sitesunset.algorithms.joins import count_by, distinct_keys, lookup, with_totals
 from sitesunset.changes import Changes, Delete, Insert, Update
 from sitesunset.execution import materialize, sized
 from sitesunset.functions.text import derived_id
@@ -65,21 +65,21 @@ def roll_out(tables: Tables, tool: Tool, run_id: str, cohort: DataFrame | None =
     pages, tools, properties = tables["site_page"], tables["site_tool"], tables["tool_property"]
     users = tables["user_id_map"]
     if cohort is not None:
-        users = lookup(users, cohort, "eid", "left_semi")
+        users = lookup(users, distinct_keys(cohort, "eid"), "eid", "left_semi")
 
     titled_pages = pages.where(tool.has_title).select("page_id", "site_id")
     workspaces = sites_of_type(tables["site"], [WORKSPACE_TYPE])
-    bare = workspaces.join(titled_pages.select("site_id").distinct(), "site_id", "left_anti")
-    bare = existing_sites(bare, workspace_ids(users).select("site_id").distinct())
+    bare = workspaces.join(distinct_keys(titled_pages, "site_id"), "site_id", "left_anti")
+    bare = existing_sites(bare, workspace_ids(users))
     page_id = derived_id(F.col("site_id"), "page", tool.title, run_id)
     new_pages = materialize(bare.select(page_id.alias("page_id"), "site_id"))
 
-    occupied = tools.where(tool.has_title).select("page_id").distinct()
+    occupied = distinct_keys(tools.where(tool.has_title), "page_id")
     tool_id = derived_id(F.col("page_id"), "tool", tool.title, run_id)
     empty_pages = titled_pages.join(occupied, "page_id", "left_anti").unionByName(new_pages)
     new_tools = empty_pages.select(tool_id.alias("tool_id"), "page_id", "site_id")
 
-    linked = properties.where(tool.is_source).select("site_id").distinct()
+    linked = distinct_keys(properties.where(tool.is_source), "site_id")
     placements = tools.where(tool.is_placement).select(*new_tools.columns).unionByName(new_tools)
     unlinked = lookup(placements, linked, "site_id", "left_anti").select("site_id", "tool_id")
 
@@ -98,7 +98,8 @@ def roll_out(tables: Tables, tool: Tool, run_id: str, cohort: DataFrame | None =
 def cohort_users(user_id_map: DataFrame, cohort: DataFrame) -> DataFrame:
     """The mapped users whom the cohort lists by eid or by user id; twice if by both."""
     names = user_id_map.selectExpr("*", "explode(array_distinct(array(user_id, eid))) AS entry")
-    return lookup(names, cohort.selectExpr("eid AS entry"), "entry", "left_semi").drop("entry")
+    listed = distinct_keys(cohort, "eid").toDF("entry")
+    return lookup(names, listed, "entry", "left_semi").drop("entry")
 
 
 def revert(tables: Tables, tool: Tool, cohort: DataFrame) -> Changes:
@@ -125,7 +126,7 @@ def leftovers(tables: Tables, tool: Tool, cohort: DataFrame) -> DataFrame:
         sources_left=tables["tool_property"].where(tool.is_source),
     )
     workspaces = workspace_ids(cohort_users(tables["user_id_map"], cohort))
-    return counts.join(workspaces.select("site_id").distinct(), "site_id", "left_semi")
+    return counts.join(distinct_keys(workspaces, "site_id"), "site_id", "left_semi")
 
 
 def coverage(tables: Tables, tool: Tool) -> DataFrame:
@@ -157,7 +158,7 @@ def page_moves(site_page: DataFrame, title: str, position: int = MENU_POSITION)
     old_order = F.col("site_order")
     promoted = site_page.where(F.col("title") == title)
     in_the_way = site_page.where((old_order == position) & (F.col("title") != title))
-    displaced = lookup(in_the_way, promoted.select("site_id").distinct(), "site_id", "left_semi")
+    displaced = lookup(in_the_way, distinct_keys(promoted, "site_id"), "site_id", "left_semi")
 
     def moved(pages: DataFrame, new_order: int) -> DataFrame:
         orders = [old_order.alias("old_order"), F.lit(new_order).alias("new_order")]

@@ -7,9 +7,9 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sitesunset.algorithms.joins import count_by, lookup
+from sitesunset.algorithms.joins import count_by, distinct_keys, lookup, stack
 from sitesunset.changes import Changes, Update
-from sitesunset.execution import materialize
+from sitesunset.execution import materialize, sized
 from sitesunset.operators.realms import in_own_realms
 from sitesunset.sources.schemas import Tables
 
@@ -27,7 +27,7 @@ def sites_of_type(site: DataFrame, site_types: Sequence[str] = PROJECT_TYPES) ->
 
 def existing_sites(site: DataFrame, ids: DataFrame) -> DataFrame:
     """The `site_id` of each site that is listed, once."""
-    return site.select("site_id").join(ids, "site_id", "left_semi")
+    return site.select("site_id").join(distinct_keys(ids, "site_id"), "site_id", "left_semi")
 
 
 def site_managers(tables: Tables, sites: DataFrame) -> DataFrame:
@@ -49,7 +49,8 @@ def retirement_progress(tables: Tables) -> DataFrame:
 def sites_ready_to_retire(tables: Tables, exempt: DataFrame) -> DataFrame:
     """The existing sites that were migrated, are flagged for deletion and are not exempt."""
     ready = retirement_progress(tables).where("migrations > 0 AND requests > 0")
-    return existing_sites(tables["site"], ready).join(exempt, "site_id", "left_anti")
+    allowed = ready.join(distinct_keys(exempt, "site_id"), "site_id", "left_anti")
+    return existing_sites(tables["site"], allowed)
 
 
 def workspace_ids(users: DataFrame) -> DataFrame:
@@ -63,16 +64,24 @@ def workspace_ids(users: DataFrame) -> DataFrame:
 
 
 def workspace_owners(tables: Tables) -> DataFrame:
-    """Each workspace with every user whom it is named after, or once as belonging to nobody."""
+    """Each workspace with every user whom it is named after, or once as belonging to nobody.
+
+    Many users can share an eid, and Spark could not split them on the optional side of a join.
+    """
     workspaces = sites_of_type(tables["site"], [WORKSPACE_TYPE]).select("site_id")
     matched_by = (
-        F.when(F.col("user_id").isNull(), "none")
-        .when(F.col("user_id") == F.col("eid"), "both")
+        F.when(F.col("user_id") == F.col("eid"), "both")
         .when(F.expr("site_id = '~' || user_id"), "user_id")
         .otherwise("eid")
     )
-    owners = workspaces.join(workspace_ids(tables["user_id_map"]), "site_id", "left")
-    return owners.select("site_id", "user_id", "eid", matched_by.alias("matched_by"))
+    owners = lookup(workspace_ids(tables["user_id_map"]), sized(workspaces), "site_id", "left_semi")
+    unowned = workspaces.join(distinct_keys(owners, "site_id"), "site_id", "left_anti")
+    return stack(
+        [
+            owners.select("site_id", "user_id", "eid", matched_by.alias("matched_by")),
+            unowned.withColumn("matched_by", F.lit("none")),
+        ]
+    )
 
 
 def retype_single_tool_sites(
@@ -98,5 +107,5 @@ def retype_single_tool_sites(
 
 
 def unpublish_sites(site: DataFrame, ids: DataFrame) -> Changes:
-    values = ids.select("site_id").distinct().withColumn("published", F.lit(0))
+    values = distinct_keys(ids, "site_id").withColumn("published", F.lit(0))
     return {"site": Update(site, values, "site_id")}

@@ -10,10 +10,11 @@ from typing import NamedTuple
 
 from sitesunset.algorithms.joins import count_by
 from sitesunset.changes import Changes
+from sitesunset.config import ConfigError
 from sitesunset.environment import Environment
 from sitesunset.sources import files
 from sitesunset.sources.database import DatabaseTables, apply_changes
-from sitesunset.sources.schemas import SCHEMAS, Tables
+from sitesunset.sources.schemas import Tables
 from sitesunset.sources.warehouse import Receipt, Transaction, Warehouse
 
 logger = logging.getLogger(__name__)
@@ -62,14 +63,13 @@ class Job:
         Backups and staged rows go to the warehouse, and are there before the database is touched.
         """
         env = self.env
-        live = DatabaseTables(env.spark, env.database)
-        in_database = {*SCHEMAS, env.log.table}
+        live = DatabaseTables(env.spark, env.database, env.log.table)
         with Warehouse(env.spark, env.warehouse.root, live).transaction(self.name) as transaction:
-            if hidden := sorted(filter(transaction.before.is_stored, in_database)):
-                raise ValueError(f"the warehouse has its own {hidden}; use another output folder")
+            if hidden := sorted(filter(transaction.before.is_stored, live)):
+                raise ConfigError(f"the warehouse has its own {hidden}; use another output folder")
             self._back_up(transaction)
             changes = self.plan(transaction.before)
-            transaction.apply({name: changes.pop(name) for name in changes.keys() - in_database})
+            transaction.apply({name: changes.pop(name) for name in changes.keys() - live.keys()})
         return apply_changes(env.spark, env.database, changes)
 
     def _back_up(self, transaction: Transaction) -> None:

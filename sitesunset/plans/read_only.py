@@ -17,7 +17,7 @@ from sitesunset.operators.sites import existing_sites
 from sitesunset.plans.job import Backup, Job
 from sitesunset.sources.id_lists import ListSource, read_list
 from sitesunset.sources.schemas import SNAPSHOT_PREFIX, Tables
-from sitesunset.sources.warehouse import Version
+from sitesunset.sources.warehouse import Version, table_name
 
 STAGING_PREFIX = "staged_grants_"
 PREPARED, FINISHED = 1, 2
@@ -107,7 +107,7 @@ def run_logged_revoke(
     revokes exactly the sites in those rows, and publishes them together with the new grants.
     `before_commit` hears of each step that is written but not committed, and can raise to stop.
     """
-    run, pending = f"logged_revoke:{run_name}", f"pending_log_{run_name}"
+    run, pending = f"logged_revoke:{run_name}", table_name("pending_log", run_name)
     with env.warehouse.transaction(run) as transaction:
         if run not in transaction.before.marks:
             targets = batch_targets(env, exempt)

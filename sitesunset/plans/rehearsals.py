@@ -64,7 +64,7 @@ def purge_and_undo_twice(env: Environment, purged: ListSource) -> DataFrame:
         archive = end[f"archive_{table}"]
         return {"rows_before": start[table], "rows_after": end[table], "rows_archived": archive}
 
-    by_site = count_among(ids, **moments("site_user"))
+    by_site = count_among(ids.distinct(), **moments("site_user"))
     by_realm = count_by_matching_realm(end["realm"], ids, Match.PREFIX, **moments("realm_member"))
     by_realm = by_realm.drop("site_id", "realm_key").distinct()
     return stack_labelled(
@@ -116,7 +116,7 @@ def stop_and_resume_purge(env: Environment, purged: ListSource) -> DataFrame:
     end = _stop_and_resume(partial(members.run_purge_in_portions, env, "drill", ids), at_step=2)
 
     by_site = count_among(
-        ids,
+        ids.distinct(),
         listed=ids,
         log_rows=end[env.log.table],
         roster_rows=end["archive_roster"],

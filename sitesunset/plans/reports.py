@@ -40,7 +40,7 @@ def write_migration_status(env: Environment, name_part: str, tsv: bool = False)
     """Write the attempts of the bulk runs whose name holds `name_part`, by name; return them."""
     rows = migrations.migration_status(env.tables()["migration"], name_part)
     path = env.report_path("migration_status")
-    return write_sorted(rows, path, "bulk_migration_name", "site_id", tsv=tsv)
+    return write_sorted(rows, path, "bulk_migration_name", "site_id", "record_id", tsv=tsv)
 
 
 def write_rosters(env: Environment, tsv: bool = False) -> DataFrame:

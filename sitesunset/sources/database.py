@@ -21,6 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sitesunset.changes import Change, Changes, Delete, Update
+from sitesunset.config import ConfigError
 from sitesunset.execution import materialize, side_by_side
 from sitesunset.sources.schemas import SCHEMAS, column_types
 
@@ -81,6 +82,8 @@ class Database:
     def _login(self) -> dict[str, str]:
         login = {"user": self.user} if self.user else {}
         if self.password_variable:
+            if self.password_variable not in os.environ:
+                raise ConfigError(f"put the database password into {self.password_variable}")
             login["password"] = os.environ[self.password_variable]
         return login
 
@@ -92,31 +95,35 @@ class DatabaseTables(Mapping[str, DataFrame]):
     once, and every step of a job, repeated tasks included, sees the same rows.
     """
 
-    def __init__(self, spark: SparkSession, database: Database):
+    def __init__(self, spark: SparkSession, database: Database, log_table: str = "action_log"):
         self._spark = spark
         self._database = database
+        self._schemas = SCHEMAS | {log_table: SCHEMAS["action_log"]}
         self._copies: dict[str, DataFrame] = {}
-        self._locks = {name: Lock() for name in SCHEMAS}
+        self._locks = {name: Lock() for name in self._schemas}
 
     def __getitem__(self, name: str) -> DataFrame:
         with self._locks[name]:
             if name not in self._copies:
-                self._copies[name] = materialize(read_table(self._spark, self._database, name))
+                rows = read_table(self._spark, self._database, name, self._schemas[name])
+                self._copies[name] = materialize(rows)
             return self._copies[name]
 
     def __contains__(self, name: str) -> bool:
-        return name in SCHEMAS
+        return name in self._schemas
 
     def __iter__(self) -> Iterator[str]:
-        return iter(SCHEMAS)
+        return iter(self._schemas)
 
     def __len__(self) -> int:
-        return len(SCHEMAS)
+        return len(self._schemas)
 
 
-def read_table(spark: SparkSession, database: Database, name: str) -> DataFrame:
-    """Read a table in key ranges, with its declared schema."""
-    declared = column_types(SCHEMAS[name])
+def read_table(
+    spark: SparkSession, database: Database, name: str, schema: str | None = None
+) -> DataFrame:
+    """Read a table in key ranges, with `schema` or else its declared one."""
+    declared = column_types(schema or SCHEMAS[name])
     table = database.qualified(name)
     key = next((column for column in SPLIT_COLUMNS if column in declared), None)
     cuts = []

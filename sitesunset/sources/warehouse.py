@@ -332,6 +332,11 @@ class Transaction:
             raise TableExistsError(f"table {name} exists")
 
 
+def table_name(purpose: str, label: str) -> str:
+    """A valid table name that includes a free-text `label`."""
+    return re.sub(r"\W", "_", f"{purpose}_{label}", flags=re.ASCII)
+
+
 def _new_part(table: str) -> str:
     if not re.fullmatch(r"[A-Za-z]\w*", table, re.ASCII):
         raise ValueError(f"a table name is a letter followed by letters, digits or _: {table!r}")

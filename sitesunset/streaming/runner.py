@@ -56,7 +56,10 @@ def absorb_batch(env: Environment, job: StreamJob, rows: DataFrame, batch_id: in
     while True:
         with suppress(ConcurrentCommitError):
             with env.warehouse.transaction(mark) as transaction:
-                if transaction.before.marks.get(mark, -1) < batch_id:
+                absorbed = transaction.before.marks.get(mark, -1)
+                if absorbed > batch_id:
+                    raise RuntimeError(f"the checkpoint of {job.name} is older than its tables")
+                if absorbed < batch_id:
                     job.absorb(env, transaction, batch)
                     transaction.mark(mark, batch_id)
             return

@@ -28,6 +28,7 @@ def words(longest):
 @pytest.mark.parametrize("at_start", [False, True])
 @given(texts=words(12), needles=words(5))
 @example(texts=["ab" * 5000 + "end", "end"], needles=["ab" * 200, "bend", "end", "endless", ""])
+@example(texts=["é" * 130], needles=["é" * 128, "é" * 129, "é" * 129 + "x", "é" * 131])
 def test_substring_join_finds_every_occurrence(spark, at_start, texts, needles):
     joined = substring_join(
         ids(spark, *texts, column="text"),

@@ -22,8 +22,8 @@ COMMANDS = [
     f"roll-out {TOOL} --cohort {{list}} --dry-run",
     f"revert {TOOL} {{list}} --dry-run",
     "reposition Migration --position 1 --dry-run",
-    "logged-revoke spring",
-    "purge-in-portions spring {list} --portions 1",
+    "logged-revoke spring-2024",
+    "purge-in-portions spring-2024 {list} --portions 1",
     "task ACTION_LOG_COUNT",
     "verify-purge {list}",
     "check-log",
@@ -94,6 +94,9 @@ def test_commands_build_on_each_other(run):
     ("command", "message"),
     [
         ("purge /no/such/list", "FileNotFoundError: /no/such/list"),
+        ("cap {list} --keep -1", "cannot be negative"),
+        ("purge {list} --on-database", "names no database"),
+        ("follow site_status /no/such/inbox", "does not exist"),
         ("restore {list} --snapshot grants_1", "there are ['grants_20210601', 'grants_23030108']"),
     ],
 )

@@ -2,6 +2,7 @@
 
 import inspect
 import pkgutil
+from concurrent.futures import ThreadPoolExecutor
 from importlib import import_module
 
 import pytest
@@ -48,21 +49,38 @@ def stated_queries():
         yield pytest.param(without_new_ids(query), sql, id=query.__name__)
 
 
+@pytest.fixture(scope="module")
+def results(spark, request):
+    """Starts the queries of all selected tests; each mostly waits, so several run at a time."""
+
+    def run(query, export):
+        result = query(spark, export)
+        return result.dtypes, bag(result)
+
+    cases = [item.callspec.params for item in request.session.items if item.path == request.path]
+    pool = ThreadPoolExecutor(4)
+    yield {
+        (case["query"], case["export_name"]): pool.submit(
+            run, case["query"], request.getfixturevalue(case["export_name"])
+        )
+        for case in cases
+    }
+    pool.shutdown(cancel_futures=True)
+
+
 @pytest.mark.parametrize(("query", "sql"), list(stated_queries()))
 @pytest.mark.parametrize("export_name", ["sample_export", "odd_export", "empty_export"])
-def test_query_matches_its_sql(spark, request, export_name, query, sql):
-    export = request.getfixturevalue(export_name)
-    with duck(export) as connection:
-        stated = connection.sql(sql)
-        types = [SPARK_TYPES.get(str(kind), str(kind).lower()) for kind in stated.types]
-        columns, expected = list(zip(stated.columns, types)), bag(stated.fetchall())
+def test_query_matches_its_sql(results, request, export_name, query, sql):
+    running = results[query, export_name]
     if export_name == "empty_export" and query.__name__ in NEED_A_SNAPSHOT:
         with pytest.raises(ConfigError, match="no snapshot"):
-            query(spark, export)
+            running.result()
         return
+    stated = duck(request.getfixturevalue(export_name)).sql(sql)
+    types = [SPARK_TYPES.get(str(kind), str(kind).lower()) for kind in stated.types]
 
-    result = query(spark, export)
+    columns, rows = running.result()
 
-    assert result.dtypes == columns
-    assert bag(result) == expected
-    assert expected or export_name == "empty_export"
+    assert columns == list(zip(stated.columns, types))
+    assert rows == bag(stated.fetchall())
+    assert rows or export_name == "empty_export"

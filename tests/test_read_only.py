@@ -125,6 +125,7 @@ def test_restores_never_guess_the_snapshot(spark, environment, restore, snapshot
 
 def test_targets_are_logged_again_in_the_configured_table(spark, environment):
     env = environment({"action_log_table": "test_log"}, **PLATFORM)
+    assert env.action_log().isEmpty()
     for _ in range(2):
         after = read_only.log_targets(env, ids(spark, "a1", "a10")).run().after
     assert logged(after, "test_log") == bag([(RUN_TIME, "b1", "READ_ONLY_UPDATE")] * 2)

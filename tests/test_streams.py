@@ -67,6 +67,13 @@ def test_streams_can_share_a_warehouse_at_the_same_time(spark, odd_export):
         assert bag(STREAMS[name].result(env.tables())) == stated_result(odd_export, name)
 
 
+def test_a_lost_checkpoint_is_noticed(spark, odd_export):
+    env, job = trial.environment(spark, odd_export), STREAMS["site_status"]
+    runner.absorb_batch(env, job, env.base["site_record"], batch_id=3)
+    with pytest.raises(RuntimeError, match="older than its tables"):
+        runner.absorb_batch(env, job, env.base["site_record"], batch_id=0)
+
+
 @pytest.fixture
 def deliver(environment, tmp_path):
     """Delivers (kind, site, time, action) records to a stream and returns its result so far."""
