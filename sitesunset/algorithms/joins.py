@@ -43,8 +43,9 @@ def count_by(keys: Sequence[str], /, **parts: DataFrame) -> DataFrame:
 
     All parts are counted on the map side and share one shuffle. No keys give one row of totals.
     """
-    rows = stack_labelled("_part", **{name: part.select(*keys) for name, part in parts.items()})
-    counts = [F.count_if(F.col("_part") == name).alias(name) for name in parts]
+    numbered = enumerate(parts.values())
+    rows = stack(part.select(*keys, F.lit(n).alias("_part")) for n, part in numbered)
+    counts = [F.count_if(F.col("_part") == n).alias(name) for n, name in enumerate(parts)]
     return rows.groupBy(*keys).agg(*counts)
 
 

@@ -1,9 +1,13 @@
 """Joins texts to the strings that occur in them, without comparing every text with every string.
 
-A text can hold a needle only at a position and with a length that some needle's first bytes allow.
-Those first bytes are hashed into a fixed number of slots, each listing the lengths of its needles.
-Texts are cut only where a slot says so, and the pieces meet the needles in an ordinary equi-join.
-The slots merely save work: a crowded slot yields more pieces, never other results.
+Texts are cut into pieces, which meet the needles in an ordinary equi-join. A summary of bounded
+size says which pieces are worth cutting. It knows the lengths of the needles that start with given
+bytes, and has a one-word Bloom filter for each of three spellings of them: as they are, with digits
+masked, and with letters masked too.
+
+A billion ids fill the first filter, but generated ids come in a few shapes however many there are.
+A text therefore gives about one piece per id in it. The summary merely saves work: a crowded one
+yields more pieces, never other results.
 """
 
 from __future__ import annotations
@@ -11,11 +15,15 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+# Needles are hashed into `SLOTS` by their first `HEAD_BYTES`.
 HEAD_BYTES = 4
-# A slot is a pair of hashes below this number, so there are never more than 65,536 slots.
-HASH_RANGE = 256
-# Longer needles are joined on this much and then compared in full. That bounds a slot's lengths.
+SLOTS = 4_096
+# Longer needles are joined on this much and then compared in full. The summary has one row per slot
+# and length, so it never exceeds SLOTS * PIECE_BYTES rows of five numbers.
 PIECE_BYTES = 256
+# What upper-case letters, lower-case letters and digits become in the two masked spellings.
+MASKS = ("NULL, NULL, '0'", "'0', '0', '0'")
+FILTERS = [f"_filter_{spelling}" for spelling in range(1 + len(MASKS))]
 
 
 def substring_join(
@@ -35,35 +43,55 @@ def substring_join(
     # In UTF-8 one text holds another exactly if its bytes do, and bytes are cut in constant time.
     needles = needles.withColumn("_needle", needle.cast("binary")).where("length(_needle) > 0")
     texts = rows.withColumn("_text", text.cast("binary")).where("length(_text) > 0")
-    starts = F.lit(1) if at_start else F.expr("explode(sequence(1, length(_text)))")
-    slot = f"{_hash('_text', '_start', 1)} * {HASH_RANGE} + {_hash('_text', '_start', HEAD_BYTES)}"
-    pieces = (
-        texts.withColumn("_start", starts)
-        .join(F.broadcast(_lengths_by_slot(needles)), F.expr(f"_slot = {slot}"))
-        .withColumn("_length", F.explode("_lengths"))
-        .where("_start + _length - 1 <= length(_text)")
-        .selectExpr(
-            *rows.columns,
-            "substring(_text, _start, _length) AS _piece",
-            f"IF(_length = {PIECE_BYTES}, substring(_text, _start), NULL) AS _rest",
-        )
+    pieces = _promising_cuts(texts, needles, at_start).selectExpr(
+        *rows.columns,
+        "substring(_spellings[0], _start, _length) AS _piece",
+        f"IF(_length = {PIECE_BYTES}, substring(_spellings[0], _start), NULL) AS _rest",
     )
     fits = f"_piece = left(_needle, {PIECE_BYTES}) AND startswith(_rest, _needle) IS NOT FALSE"
     return pieces.join(needles, F.expr(fits), how).drop("_piece", "_rest", "_needle")
 
 
-def _lengths_by_slot(needles: DataFrame) -> DataFrame:
-    """A needle shorter than the head goes into every slot that its first byte allows."""
-    head_hashes = (
-        f"IF(length(_needle) < {HEAD_BYTES}, sequence(0, {HASH_RANGE - 1}), "
-        f"array({_hash('_needle', '1', HEAD_BYTES)}))"
-    )
+def _promising_cuts(texts: DataFrame, needles: DataFrame, at_start: bool) -> DataFrame:
+    """Each text with every `_start` and `_length` that the needles' summary does not rule out."""
+    length = "length(_spellings[0])"
+    last_start = f"least(1, {length})" if at_start else length
+    conditions = [
+        f"_slot = {_slot('_spellings[0]', '_start')}",
+        f"_start + _length - 1 <= {length}",
+    ]
+    for spelling, bloom in enumerate(FILTERS):
+        piece = f"substring(_spellings[{spelling}], _start, _length)"
+        conditions.append(f"({bloom} & {_bit(piece)}) != 0")
     return (
-        needles.selectExpr("_needle", f"explode({head_hashes}) AS _head_hash")
-        .groupBy(F.expr(f"{_hash('_needle', '1', 1)} * {HASH_RANGE} + _head_hash AS _slot"))
-        .agg(F.expr(f"collect_set(least(length(_needle), {PIECE_BYTES})) AS _lengths"))
+        texts.withColumn("_spellings", F.expr(f"array({', '.join(_spellings('_text'))})"))
+        .withColumn("_start", F.expr(f"explode(sequence(1, {last_start}))"))
+        .join(F.broadcast(_summary(needles)), F.expr(" AND ".join(conditions)))
     )
 
 
-def _hash(column: str, start: str, length: int) -> str:
-    return f"pmod(hash(substring({column}, {start}, {length})), {HASH_RANGE})"
+def _summary(needles: DataFrame) -> DataFrame:
+    """The `FILTERS` per `_slot` and `_length`. A needle shorter than the head fits every slot."""
+    piece = f"left(_needle, {PIECE_BYTES})"
+    own_slot = f"IF(length(_needle) < {HEAD_BYTES}, NULL, {_slot('_needle', '1')}) AS _slot"
+    filters = [
+        F.expr(f"bit_or({_bit(spelling)}) AS {bloom}")
+        for spelling, bloom in zip(_spellings(piece), FILTERS)
+    ]
+    slots = F.expr(f"explode(sequence(coalesce(_slot, 0), coalesce(_slot, {SLOTS - 1})))")
+    groups = needles.groupBy(F.expr(own_slot), F.expr(f"length({piece}) AS _length"))
+    return groups.agg(*filters).withColumn("_slot", slots)
+
+
+def _spellings(raw: str) -> list[str]:
+    """Masking goes through a one-byte encoding, so that all spellings have the same positions."""
+    characters = f"decode({raw}, 'ISO-8859-1')"
+    return [raw, *(f"encode(mask({characters}, {mask}), 'ISO-8859-1')" for mask in MASKS)]
+
+
+def _slot(raw: str, start: str) -> str:
+    return f"pmod(hash(substring({raw}, {start}, {HEAD_BYTES})), {SLOTS})"
+
+
+def _bit(spelling: str) -> str:
+    return f"shiftleft(1L, hash({spelling}) & 63)"

@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 import tempfile
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Iterator
 from concurrent.futures import Future, ThreadPoolExecutor
+from contextlib import ExitStack, contextmanager
+from contextvars import ContextVar, copy_context
 from typing import TypeVar
 from uuid import uuid4
 
@@ -18,6 +20,8 @@ Result = TypeVar("Result")
 CONCURRENT_ACTIONS = 8
 MAX_CATALOG_ROWS = 100_000
 
+_early_cleanup: ContextVar[ExitStack | None] = ContextVar("early_cleanup", default=None)
+
 
 def shared_root(spark: SparkSession) -> str:
     """The folder that every executor can reach, as named by `spark.checkpoint.dir`.
@@ -43,16 +47,31 @@ def materialize(rows: DataFrame) -> DataFrame:
     """Write `rows` to the shared folder and read them back.
 
     The result is computed once, outlives any executor and has a true size on record, so Spark
-    broadcasts it only if it really is small. The copy is removed when the application ends.
+    broadcasts it only if it really is small. The copy is removed when the application ends, or
+    earlier inside `short_lived_intermediates`.
     """
     spark = rows.sparkSession
     own_folder = new_folder(spark, "intermediate")
     rows.write.parquet(own_folder)
     file_system, own_path = files.locate(spark, own_folder)
-    file_system.deleteOnExit(own_path)
+    if cleanup := _early_cleanup.get():
+        cleanup.callback(file_system.delete, own_path, True)
+    else:
+        file_system.deleteOnExit(own_path)
     return spark.read.schema(rows.schema).parquet(own_folder)
 
 
+@contextmanager
+def short_lived_intermediates() -> Iterator[None]:
+    """Remove the copies that `materialize` makes in this block as soon as the block ends.
+
+    A stream that runs for weeks would otherwise fill the shared folder batch by batch.
+    """
+    with ExitStack() as cleanup:
+        cleanup.callback(_early_cleanup.reset, _early_cleanup.set(cleanup))
+        yield
+
+
 def sized(rows: DataFrame) -> DataFrame:
     """Prepare `rows`, which are often few, to be joined to a large table.
 
@@ -80,7 +99,8 @@ class ActionPool(ThreadPoolExecutor):
         self._spark = spark
 
     def submit(self, action, /, *args, **kwargs) -> Future:
-        return super().submit(inheritable_thread_target(self._spark)(action), *args, **kwargs)
+        in_job_group = inheritable_thread_target(self._spark)(action)
+        return super().submit(copy_context().run, in_job_group, *args, **kwargs)
 
 
 def side_by_side(spark: SparkSession, actions: Iterable[Callable[[], Result]]) -> list[Result]:

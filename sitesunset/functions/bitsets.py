@@ -6,7 +6,7 @@ a join on single permissions multiplies every membership by the size of its role
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -16,7 +16,39 @@ WORD_BITS = 64
 
 def packed_bits(key: Column, known_keys: Sequence[int]) -> list[Column]:
     """`key` as a one-element set over `known_keys`: one column for every 64 of them."""
-    index = F.array_position(F.lit(list(known_keys)).cast("array<long>"), key).cast("int") - 1
+    listed = F.expr(f"CAST(array({', '.join(map(str, known_keys))}) AS ARRAY<BIGINT>)")
+    index = F.array_position(listed, key).cast("int") - 1
     bit = F.call_function("shiftleft", F.lit(1).cast("long"), index % WORD_BITS)
-    words = range(max(len(known_keys) - 1, 0) // WORD_BITS + 1)
+    words = range(_word_count(known_keys))
     return [F.when(F.floor(index / WORD_BITS) == word, bit).otherwise(0) for word in words]
+
+
+class KeySets:
+    """Expressions for sets over `known_keys` that a table holds in the columns `words`."""
+
+    def __init__(self, known_keys: Iterable[int]):
+        self._keys = sorted(known_keys)
+        self.words = [f"word_{number}" for number in range(_word_count(self._keys))]
+
+    def of(self, key: str) -> dict[str, Column]:
+        """The `words` of the set that holds just the value of column `key`."""
+        return dict(zip(self.words, packed_bits(F.col(key), self._keys)))
+
+    def union(self) -> list[Column]:
+        """The aggregates that unite the sets of a group."""
+        return [F.bit_or(word).alias(word) for word in self.words]
+
+    def size(self) -> Column:
+        return F.expr(" + ".join(f"CAST(bit_count({word}) AS BIGINT)" for word in self.words))
+
+    def members(self) -> Column:
+        """An array of the known keys, with null in place of each that the set lacks."""
+        slots = [
+            f"IF(bit_get({self.words[index // WORD_BITS]}, {index % WORD_BITS}) = 1, {key}, NULL)"
+            for index, key in enumerate(self._keys)
+        ]
+        return F.expr(f"CAST(array({', '.join(slots)}) AS ARRAY<BIGINT>)")
+
+
+def _word_count(known_keys: Sequence[int]) -> int:
+    return max(len(known_keys) - 1, 0) // WORD_BITS + 1

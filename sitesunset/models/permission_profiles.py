@@ -24,9 +24,9 @@ def cluster_roles(tables: Tables, sites: DataFrame, profiles: int = 8) -> DataFr
     Most roles are copies of a few templates, so k-means runs on the distinct set-ups, weighted by
     their copies. `distance` is the squared distance from the mean of the profile's roles.
     """
-    grants = in_own_realms(tables["realm_grant"], tables["realm"], sites)
     functions = F.sort_array(F.collect_set("function_key")).alias("functions")
-    roles = materialize(grants.groupBy("site_id", "role_key").agg(functions))
+    granted = tables["realm_grant"].groupBy("realm_key", "role_key").agg(functions)
+    roles = materialize(in_own_realms(granted, tables["realm"], sites))
     setups = roles.groupBy("functions").agg(F.count("*").alias("copies"))
     assigned = materialize(_assign_profiles(setups, profiles))
     return lookup(roles, _with_distances(assigned), "functions").selectExpr(

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from sitesunset.algorithms.joins import lookup, stack, with_totals
 from sitesunset.execution import sized
-from sitesunset.functions.bitsets import packed_bits
+from sitesunset.functions.bitsets import KeySets
 from sitesunset.operators.action_log import logged_read_only
 from sitesunset.operators.policy import ResolvedPolicy, lookup_terms, target_sites
 from sitesunset.operators.realms import (
@@ -50,7 +50,8 @@ def policy_grant_matrix(tables: Tables, policy: ResolvedPolicy, sites: DataFrame
         "function_name", F.explode(function_names)
     )
     holding = (
-        _own_policy_grants(tables, policy, sites)
+        in_own_realms(_write_rights(tables, policy), tables["realm"], sites)
+        .select("role_key", F.explode(KeySets(policy.functions).members()).alias("function_key"))
         .groupBy("role_key", "function_key")
         .agg(F.count("*").alias("sites_holding"))
         .join(tables["realm_role"], "role_key")
@@ -69,8 +70,7 @@ def exempt_site_collateral(tables: Tables, policy: ResolvedPolicy, exempt: DataF
     hits = match_realms(realms, targets, Match.CONTAINS).selectExpr(
         "spared_id AS site_id", "site_id AS target_site_id"
     )
-    grants = _own_policy_grants(tables, policy, spared)
-    losses = grants.groupBy("site_id").agg(F.count("*").alias("grants_lost"))
+    losses = _own_write_grants(tables, policy, spared).toDF("site_id", "grants_lost")
     return with_totals(hits, losses, "site_id")
 
 
@@ -85,8 +85,7 @@ def lock_collateral(tables: Tables, policy: ResolvedPolicy, ids: DataFrame) -> D
 def read_only_compliance(tables: Tables, policy: ResolvedPolicy, log: DataFrame) -> DataFrame:
     """Whether each site under the policy is as the log says: locked, leaking, unlogged or open."""
     sites = tables["site"].where(policy.covers_site).select("site_id")
-    grants = _own_policy_grants(tables, policy, sites)
-    counts = grants.groupBy("site_id").agg(F.count("*").alias("write_grants"))
+    counts = _own_write_grants(tables, policy, sites)
     logged, writable = F.col("logged_read_only"), F.col("write_grants") > 0
     verdict = (
         F.when(logged & writable, "leaking")
@@ -130,28 +129,39 @@ def effective_permissions(tables: Tables, policy: ResolvedPolicy) -> DataFrame:
     )
 
 
-def users_losing_access(tables: Tables, policy: ResolvedPolicy, revoked: DataFrame) -> DataFrame:
-    """Per user, the realms, functions and pairs of both that go with the `revoked` grants."""
-    bits = packed_bits(F.col("function_key"), list(policy.functions))
-    words = [f"word_{number}" for number in range(len(bits))]
-    united = [F.bit_or(word).alias(word) for word in words]
-    set_bits = F.expr(" + ".join(f"CAST(bit_count({word}) AS BIGINT)" for word in words))
-
-    role = ["realm_key", "role_key"]
-    per_role = revoked.withColumns(dict(zip(words, bits))).groupBy(*role).agg(*united)
+def users_losing_access(tables: Tables, policy: ResolvedPolicy, realms: DataFrame) -> DataFrame:
+    """Per user, the realms, functions and pairs of both that go if `realms` become read-only."""
+    functions = KeySets(policy.functions)
+    lost = sized(_write_rights(tables, policy).join(realms, "realm_key", "left_semi"))
     members = tables["realm_member"].where(IS_ACTIVE).where(policy.covers_role)
-    per_realm = lookup(members, sized(per_role), role).groupBy("user_id", "realm_key").agg(*united)
+    losses = lookup(members, lost, ["realm_key", "role_key"])
+    per_realm = losses.groupBy("user_id", "realm_key").agg(*functions.union())
     per_user = per_realm.groupBy("user_id").agg(
-        F.count("*").alias("realms_affected"), F.sum(set_bits).alias("rights_lost"), *united
+        F.count("*").alias("realms_affected"),
+        F.sum(functions.size()).alias("rights_lost"),
+        *functions.union(),
     )
     return per_user.join(tables["user_id_map"], "user_id", "left").select(
-        "user_id", "eid", "realms_affected", set_bits.alias("functions_lost"), "rights_lost"
+        "user_id", "eid", "realms_affected", functions.size().alias("functions_lost"), "rights_lost"
     )
 
 
-def _own_policy_grants(tables: Tables, policy: ResolvedPolicy, sites: DataFrame) -> DataFrame:
-    grants = in_own_realms(tables["realm_grant"].where(policy.covers_grant), tables["realm"], sites)
-    return grants.select("site_id", "role_key", "function_key").distinct()
+def _write_rights(tables: Tables, policy: ResolvedPolicy) -> DataFrame:
+    """One row per `realm_key` and `role_key`, with its policy grants as a set of functions.
+
+    This is done before any join, so a role's many grants and all their copies travel as one row.
+    """
+    functions = KeySets(policy.functions)
+    grants = tables["realm_grant"].where(policy.covers_grant)
+    roles = grants.withColumns(functions.of("function_key")).groupBy("realm_key", "role_key")
+    return roles.agg(*functions.union())
+
+
+def _own_write_grants(tables: Tables, policy: ResolvedPolicy, sites: DataFrame) -> DataFrame:
+    """The number of distinct policy grants in the own realm of each of `sites` that has any."""
+    rights = in_own_realms(_write_rights(tables, policy), tables["realm"], sites)
+    grants = F.sum(KeySets(policy.functions).size())
+    return rights.groupBy("site_id").agg(grants.alias("write_grants"))
 
 
 def _names(beside: DataFrame, column: str, names: tuple[str, ...]) -> DataFrame:

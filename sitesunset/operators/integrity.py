@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sitesunset.algorithms.joins import count_among, stack, stack_labelled, with_totals
+from sitesunset.algorithms.joins import count_among, count_by, stack, with_totals
 from sitesunset.execution import materialize
 from sitesunset.operators.policy import ResolvedPolicy
 from sitesunset.operators.realms import Match, matching_realm_keys
@@ -42,12 +42,16 @@ def dangling_references(tables: Tables) -> DataFrame:
         return stack(tables[name].select(column) for name in names).dropna()
 
     def dangling(target: str, column: str, sources: tuple[str, ...]) -> DataFrame:
-        used = stack_labelled("link", **{f"{t}.{column}": values(t, column) for t in sources})
         return (
-            used.groupBy("link", column)
-            .agg(F.count("*").alias("row_count"))
+            count_by([column], **{table: values(table, column) for table in sources})
             .join(tables[target].select(column), column, "left_anti")
-            .selectExpr("link", f"CAST({column} AS STRING) AS missing_value", "row_count")
+            .unpivot(column, list(sources), "source", "row_count")
+            .where("row_count > 0")
+            .select(
+                F.concat("source", F.lit(f".{column}")).alias("link"),
+                F.col(column).cast("string").alias("missing_value"),
+                "row_count",
+            )
         )
 
     return stack(dangling(target, column, sources) for (target, column), sources in LINKS.items())

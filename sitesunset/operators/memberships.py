@@ -77,10 +77,10 @@ def purge(
     realms = matching_realm_keys(tables["realm"], sites, match)
     users = Delete(tables["site_user"], sites)
     members = Delete(tables["realm_member"], realms)
-    on_roster = members if roster_from is None else Delete(roster_from, realms)
+    on_roster = members.before if roster_from is None else roster_from
     return {
         **log.record(ids, DELETE_MEMBERS),
-        "archive_roster": Append(roster(tables, on_roster.rows, sites)),
+        "archive_roster": Append(roster(tables, on_roster, sites)),
         "archive_site_user": Append(users.rows),
         "archive_realm_member": Append(members.rows),
         "site_user": users,

@@ -91,7 +91,7 @@ def write_report(env: Environment, name: str) -> DataFrame:
 
 
 def _access_losses(env: Environment) -> DataFrame:
-    revoked = read_only.revoke_by_type(env).preview()["realm_grant"].rows
+    revoked = read_only.revoke_by_type(env).preview()["realm_grant"].keys
     return access.users_losing_access(env.tables(), env.policy, revoked)
 
 

@@ -37,7 +37,7 @@ def users_losing_write_access(spark: SparkSession, export: str) -> DataFrame:
     """How much write access a batch run would take from each user."""
     env = trial.environment(spark, export)
     changes = read_only.revoke_by_type(env, trial.entries(env, "exempt")).preview()
-    return access.users_losing_access(env.tables(), env.policy, changes["realm_grant"].rows)
+    return access.users_losing_access(env.tables(), env.policy, changes["realm_grant"].keys)
 
 
 def approx_affected_users(spark: SparkSession, export: str) -> DataFrame:

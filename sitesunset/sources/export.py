@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator, Mapping
 from dataclasses import dataclass, field
-from functools import cached_property
+from functools import cache, cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -82,6 +82,8 @@ class Export(Mapping[str, DataFrame]):
         self._spark = spark
         self._folder = folder
         self._files: dict[str, DataFrame] = {}
+        # Finding one snapshot stops at its first row, where listing all reads the whole archive.
+        self._has_snapshot = cache(lambda name: not self._snapshot(name).isEmpty())
 
     def file(self, name: str) -> DataFrame:
         """One file of the export as it is stored."""
@@ -96,8 +98,7 @@ class Export(Mapping[str, DataFrame]):
         if name in STACKED_TABLES:
             return unstack(self.file(STACKED_TABLES[name].file), name)
         if name.startswith(SNAPSHOT_PREFIX):
-            rows = self.file("archive_row").where(F.col("archive_name") == name)
-            return rows.select(*column_types(SCHEMAS["realm_grant"]))
+            return self._snapshot(name)
         if name == "site_tool":
             return self.file(name).drop("tool_properties")
         if name == "tool_property":
@@ -107,7 +108,7 @@ class Export(Mapping[str, DataFrame]):
         return self.file(name)
 
     def __contains__(self, name: str) -> bool:
-        return name in TABLES or (name.startswith(SNAPSHOT_PREFIX) and name in self._snapshots)
+        return name in TABLES or (name.startswith(SNAPSHOT_PREFIX) and self._has_snapshot(name))
 
     def __iter__(self) -> Iterator[str]:
         return iter([*TABLES, *self._snapshots])
@@ -115,6 +116,10 @@ class Export(Mapping[str, DataFrame]):
     def __len__(self) -> int:
         return len(TABLES) + len(self._snapshots)
 
+    def _snapshot(self, name: str) -> DataFrame:
+        rows = self.file("archive_row").where(F.col("archive_name") == name)
+        return rows.select(*column_types(SCHEMAS["realm_grant"]))
+
     @cached_property
     def _snapshots(self) -> list[str]:
         names = self.file("archive_row").select("archive_name")

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from sitesunset.environment import Environment
+from sitesunset.execution import short_lived_intermediates
 from sitesunset.functions.times import time_slot
 from sitesunset.sources.export import FILE_SCHEMAS, STACKED_TABLES, Export, unstack
 from sitesunset.sources.schemas import Tables
@@ -54,7 +55,7 @@ def absorb_batch(env: Environment, job: StreamJob, rows: DataFrame, batch_id: in
     mark = f"stream:{job.name}"
     batch = {table: unstack(rows, table) for table in job.inputs}
     while True:
-        with suppress(ConcurrentCommitError):
+        with suppress(ConcurrentCommitError), short_lived_intermediates():
             with env.warehouse.transaction(mark) as transaction:
                 absorbed = transaction.before.marks.get(mark, -1)
                 if absorbed > batch_id:

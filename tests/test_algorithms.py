@@ -17,7 +17,7 @@ from sitesunset.algorithms.heavy_hitters import heavy_hitters
 from sitesunset.algorithms.joins import count_by, with_totals
 from sitesunset.algorithms.set_cover import minimal_cover
 from sitesunset.algorithms.set_similarity import similar_sets
-from sitesunset.algorithms.substring_join import substring_join
+from sitesunset.algorithms.substring_join import _promising_cuts, substring_join
 from tests.support import bag, frame, ids
 
 
@@ -46,6 +46,22 @@ def test_substring_join_finds_every_occurrence(spark, at_start, texts, needles):
     )
 
 
+def test_substring_join_keeps_its_place_after_bytes_that_are_no_text(spark):
+    # The broken UTF-8 is made up for the test.
+    texts = spark.sql("SELECT 1 AS number, CAST(X'FFC3E9B5' AS STRING) || '/Ab-12/' AS text")
+    needles = ids(spark, "Ab-12", "Ab-13", "b", column="needle")
+    joined = substring_join(texts, F.col("text"), needles, F.col("needle"))
+    assert bag(joined.select("needle")) == bag(["Ab-12", "b"])
+
+
+def test_many_generated_ids_still_give_few_pieces_per_text(spark):
+    guid = "concat_ws('-', left(md5(string(id)), 8), right(md5(string(id)), 12))"
+    number = "left(string(abs(xxhash64(id))), int(9 + id % 7))"
+    needles = spark.range(300_000).selectExpr(f"binary(IF(id % 2 = 0, {guid}, {number})) _needle")
+    texts = spark.range(-2_000, 0).selectExpr(f"binary('/site/' || {guid} || '/group/7') _text")
+    assert _promising_cuts(texts, needles, at_start=False).count() < 1.5 * texts.count()
+
+
 @pytest.mark.parametrize("slices", [1, 7, 40])
 @pytest.mark.parametrize(
     ("running", "aggregate"),

@@ -10,7 +10,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from sitesunset.functions import list_formats, responses, text, times
-from sitesunset.functions.bitsets import packed_bits
+from sitesunset.functions.bitsets import KeySets, packed_bits
 from tests.support import frame
 
 FORMATS = (
@@ -126,3 +126,15 @@ def test_each_key_gets_a_bit_of_its_own(spark):
     words = values(spark, "bigint", [*keys, 999], *packed_bits(F.col("value"), keys))
     masks = [sum(word % 2**64 << 64 * n for n, word in enumerate(row)) for row in words]
     assert masks == [*(2**n for n in range(len(keys))), 0]
+
+
+@pytest.mark.parametrize("known", [[], [7], [*range(-70, 70), 2**40]])
+def test_united_sets_know_their_size_and_members(spark, known):
+    sets, given = KeySets(known), [7, 7, -70, -7, -6, 69, 2**40, 999]
+    rows = spark.createDataFrame([(key,) for key in given], "key long")
+    united = rows.withColumns(sets.of("key")).agg(*sets.union())
+    expected = sorted(set(given) & set(known))
+    assert united.select(sets.size(), F.array_compact(sets.members())).first() == (
+        len(expected),
+        expected,
+    )

@@ -3,6 +3,7 @@
 from datetime import datetime
 from pathlib import Path
 from types import SimpleNamespace
+from urllib.parse import urlparse
 
 import pytest
 from hypothesis import example, given
@@ -16,7 +17,7 @@ from sitesunset.sources.export import Export
 from sitesunset.sources.id_lists import read_list
 from sitesunset.sources.reports import read_tsv, write_table, write_tsv
 from sitesunset.sources.schemas import SCHEMAS, column_types
-from tests.support import POLICY, RUN_TIME, bag, frame, ids
+from tests.support import POLICY, RUN_TIME, Crash, bag, frame, ids
 
 EXAMPLE_CONFIG = str(Path(__file__).parents[1] / "examples" / "config.yaml")
 AWKWARD_TEXT = st.none() | st.text('a "\\\t\r\n#N,\ufeff😀', max_size=6)
@@ -113,3 +114,18 @@ def test_a_cluster_must_name_its_shared_folder():
 def test_a_catalog_of_data_size_is_refused(spark):
     with pytest.raises(ValueError, match="at most"):
         execution.fetch_catalog(spark.range(10**9), "roles")
+
+
+def test_short_lived_intermediates_go_with_their_block_and_others_stay(spark):
+    def stored_file():
+        (location,) = execution.materialize(ids(spark, "a").coalesce(1)).inputFiles()
+        return Path(urlparse(location).path)
+
+    before = stored_file()
+    with pytest.raises(Crash), execution.short_lived_intermediates():
+        inside = [stored_file(), *execution.side_by_side(spark, [stored_file])]
+        assert all(path.exists() for path in inside)
+        raise Crash
+
+    assert not any(path.exists() for path in inside)
+    assert before.exists() and stored_file().exists()
