@@ -6,6 +6,7 @@ updated. The warehouse and the database apply the same objects, so preview and e
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -97,8 +98,30 @@ class Update:
         return lookup(part, values, self.key, how).withColumns(updates).select(*part.columns)
 
 
-Change = Append | Insert | Delete | Update
-Changes = dict[str, Change]
+@dataclass(frozen=True, eq=False)
+class Merge:
+    """A `delete` from a live table, followed by an `insert` into it."""
+
+    delete: Delete
+    insert: Insert
+
+    @property
+    def after(self) -> DataFrame:
+        return Insert(self.delete.after, self.insert.rows).after
+
+
+Step = Append | Insert | Delete | Update
+Changes = dict[str, Step | Merge]
+
+
+def steps(changes: Changes) -> Iterator[tuple[str, Step]]:
+    """Each table with its change, or with the two halves of a merge in turn."""
+    for table, change in changes.items():
+        if isinstance(change, Merge):
+            yield table, change.delete
+            yield table, change.insert
+        else:
+            yield table, change
 
 
 def combine(first: Changes, second: Changes) -> Changes:

@@ -8,12 +8,13 @@ from __future__ import annotations
 import argparse
 import logging
 import sys
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from typing import Any
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame
 
+from sitesunset.changes import steps
 from sitesunset.config import ConfigError
 from sitesunset.environment import Environment
 from sitesunset.operators.realms import Match
@@ -30,10 +31,12 @@ from sitesunset.plans import (
     sites,
 )
 from sitesunset.plans.job import Job
+from sitesunset.plans.report_catalog import REPORTS, Report, write_report
 from sitesunset.session import build_session
 from sitesunset.sources.database import StaleReadError
 from sitesunset.sources.warehouse import ConcurrentCommitError, Version
-from sitesunset.streaming.catalog import STREAMS, follow_by_name
+from sitesunset.streaming.catalog import STREAMS, backfill_by_name, follow_by_name
+from sitesunset.streaming.runner import StreamJob
 
 SHOWN_ROWS = 20
 TOOL_ARGUMENTS = ("title", "registration", "url")
@@ -48,6 +51,12 @@ EXPECTED_ERRORS = (
 
 Argument = tuple[str, dict[str, Any]]
 
+
+def _one_of(choices: Mapping[str, Report | StreamJob]) -> Argument:
+    described = "\n".join(f"{name}: {choice.summary}" for name, choice in choices.items())
+    return "name", {"choices": list(choices), "metavar": "NAME", "help": described}
+
+
 SITES: Argument = ("sites", {"help": "text file of site ids"})
 RUN_NAME: Argument = ("run_name", {"help": "names the run; give it again to resume"})
 SNAPSHOT: Argument = ("--snapshot", {"help": "instead of the configured one"})
@@ -58,6 +67,7 @@ MATCH: Argument = (
     "--match",
     {"choices": [rule.value for rule in Match], "help": "another rule to find a site's realms by"},
 )
+PAGE: list[Argument] = [("title", {"help": "of the pages to move"}), ("--position", {"type": int})]
 TOOL: list[Argument] = [(f"--{name}", {"required": True}) for name in TOOL_ARGUMENTS]
 
 # Commands whose function returns a `Job`, which can be previewed or run on the database too.
@@ -70,7 +80,9 @@ JOBS: dict[str, tuple[Callable[..., Job], list[Argument]]] = {
     "purge": (members.purge, [SITES, MATCH]),
     "undo-purge": (members.undo_purge, [SITES, MATCH]),
     "cap": (members.cap, [("users", {"help": "text file of user ids"}), ("--keep", {"type": int})]),
+    "resync-site-users": (members.resync_site_users, []),
     "remove-unknown-members": (repairs.remove_unknown_members, [RESPONSES]),
+    "undo-repair": (repairs.undo_repair, [("users", {"help": "text file of eids"})]),
     "retire": (retirement.retire_requested_sites, []),
     "retype": (
         sites.retype_single_tool_sites,
@@ -78,7 +90,7 @@ JOBS: dict[str, tuple[Callable[..., Job], list[Argument]]] = {
     ),
     "roll-out": (sites.roll_out, [*TOOL, COHORT]),
     "revert": (sites.revert, [*TOOL, ("cohort", {"help": "text file of eids and user ids"})]),
-    "reposition": (sites.reposition, [("title", {}), ("--position", {"type": int})]),
+    "reposition": (sites.reposition, PAGE),
 }
 OTHER_COMMANDS: dict[str, tuple[Callable[..., DataFrame | Version], list[Argument]]] = {
     "logged-revoke": (read_only.run_logged_revoke, [RUN_NAME]),
@@ -96,8 +108,10 @@ OTHER_COMMANDS: dict[str, tuple[Callable[..., DataFrame | Version], list[Argumen
     "check-coverage": (reports.write_check_coverage, [SITES, RESPONSES]),
     "purge-collateral": (reports.write_purge_collateral, [SITES]),
     "lock-collateral": (reports.write_lock_collateral, [SITES]),
+    "undo-readiness": (reports.write_undo_readiness, [SITES]),
     "find-installs": (reports.write_installs, [*TOOL, COHORT]),
     "rollout-coverage": (reports.write_rollout_coverage, TOOL),
+    "position-clashes": (reports.write_position_clashes, PAGE),
     "create-history": (history.create_history_tables, [("--replace", {"action": "store_true"})]),
     "compact-archives": (history.compact_archives, []),
     "export-log": (history.export_action_log, []),
@@ -108,11 +122,13 @@ OTHER_COMMANDS: dict[str, tuple[Callable[..., DataFrame | Version], list[Argumen
     "inventory": (reports.write_site_inventory, [TSV]),
     "rosters": (reports.write_rosters, [TSV]),
     "migration-status": (reports.write_migration_status, [("name_part", {}), TSV]),
-    "report": (reports.write_report, [("name", {"choices": list(reports.REPORTS)})]),
+    "plan-waves": (reports.write_wave_plan, [("--waves", {"type": int}), TSV]),
+    "report": (write_report, [_one_of(REPORTS)]),
+    "backfill": (backfill_by_name, [_one_of(STREAMS)]),
     "follow": (
         follow_by_name,
         [
-            ("name", {"choices": list(STREAMS)}),
+            _one_of(STREAMS),
             ("inbox", {"help": "folder in which Parquet files arrive"}),
             ("--interval", {"help": "keep looking this often, such as '5 minutes'"}),
         ],
@@ -128,7 +144,11 @@ def build_parser() -> argparse.ArgumentParser:
     for name, (function, arguments) in (JOBS | OTHER_COMMANDS).items():
         summary = function.__doc__.splitlines()[0]
         command = commands.add_parser(
-            name, help=summary, description=summary, argument_default=argparse.SUPPRESS
+            name,
+            help=summary,
+            description=summary,
+            argument_default=argparse.SUPPRESS,
+            formatter_class=argparse.RawTextHelpFormatter,
         )
         command.set_defaults(function=function)
         for flag, options in arguments:
@@ -164,7 +184,7 @@ def main(argv: Sequence[str] | None = None) -> int:
 
 def _carry_out(job: Job, dry_run: bool, on_database: bool) -> None:
     if dry_run:
-        for table, change in job.preview().items():
+        for table, change in steps(job.preview()):
             print(f"{table}: would {type(change).__name__.lower()}", end=" ")
             _show(change.rows)
     elif on_database:

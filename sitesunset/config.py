@@ -54,6 +54,7 @@ class Config:
         environment: Name of the platform instance, such as qa or production.
         output: Folder for that instance's changed tables, reports and stream progress.
         export: Folder with its Parquet export, which is never written to.
+        catalog: Database of Spark's catalog that has its tables, if there is no export.
         database: Connection settings of its live database, see `sources.database.Database`.
         policy: The read-only policy. Without one, the policy stored with the tables applies.
         action_log_table: Table that receives the audit rows.
@@ -66,6 +67,7 @@ class Config:
     environment: str
     output: str
     export: str | None = None
+    catalog: str | None = None
     database: Mapping[str, Any] | None = None
     policy: Policy | None = None
     action_log_table: str = "action_log"

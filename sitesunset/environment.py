@@ -11,6 +11,7 @@ from sitesunset.functions.times import MINUTE_STAMP
 from sitesunset.operators.action_log import ActionLog
 from sitesunset.operators.policy import ResolvedPolicy, resolve_policy
 from sitesunset.session import tune_joins
+from sitesunset.sources.catalog import CatalogTables
 from sitesunset.sources.database import Database, DatabaseTables
 from sitesunset.sources.export import Export
 from sitesunset.sources.schemas import SCHEMAS, Tables, empty_table
@@ -49,9 +50,9 @@ class Environment:
         """The tables with every change committed so far."""
         return self.warehouse.read()
 
-    def action_log(self) -> DataFrame:
-        """The configured log, which is empty if no job has written to it yet."""
-        log = self.tables().get(self.log.table)
+    def action_log(self, tables: Tables | None = None) -> DataFrame:
+        """The configured log, now or in `tables`. It is empty if no job has written to it yet."""
+        log = (self.tables() if tables is None else tables).get(self.log.table)
         return empty_table(self.spark, SCHEMAS["action_log"]) if log is None else log
 
     @cached_property
@@ -74,4 +75,6 @@ class Environment:
     def _open_base(self) -> Tables:
         if self.config.export:
             return Export(self.spark, self.config.export)
+        if self.config.catalog:
+            return CatalogTables(self.spark, self.config.catalog, self.config.action_log_table)
         return DatabaseTables(self.spark, self.database, self.config.action_log_table)

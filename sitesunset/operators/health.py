@@ -9,12 +9,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sitesunset.algorithms.joins import lookup, with_totals
-from sitesunset.changes import Changes, Delete
+from sitesunset.algorithms.joins import distinct_keys, lookup, with_totals
+from sitesunset.changes import Changes, Delete, Insert
 from sitesunset.execution import materialize
 from sitesunset.functions import responses
 from sitesunset.functions.text import null_if_empty
-from sitesunset.operators.realms import in_own_realms
+from sitesunset.operators.action_log import logged_purges
+from sitesunset.operators.memberships import REALM_MEMBER_KEY, refill
+from sitesunset.operators.realms import Match, in_own_realms, matching_realm_keys
 from sitesunset.operators.sites import IS_ACTIVE, site_managers
 from sitesunset.sources.schemas import Tables
 
@@ -72,8 +74,23 @@ def repair_lists(classified: DataFrame) -> dict[str, DataFrame]:
 
 def unknown_users(user_id_map: DataFrame, classified: DataFrame) -> DataFrame:
     """`user_id` and `eid` of every mapped user whose eid a repairable response names."""
-    eids = repairable(classified).select("eid").distinct()
-    return materialize(lookup(user_id_map, eids, "eid", "left_semi").select("user_id", "eid"))
+    return _users_named(user_id_map, repairable(classified))
+
+
+def sites_with_unknown_members(tables: Tables, classified: DataFrame) -> DataFrame:
+    """The sites that have `unknown_members`, and how many of those their own responses reported.
+
+    A response names only the first such member, and the check covers only some sites. A user who
+    breaks one site breaks all of theirs, so these sites are broken whether checked or not.
+    """
+    reports = materialize(repairable(classified).select("site_id", "eid").distinct())
+    held = lookup(tables["realm_member"], _users_named(tables["user_id_map"], reports), "user_id")
+    held = held.select(*REALM_MEMBER_KEY, "eid").distinct()
+    members = in_own_realms(held, tables["realm"], tables["site"])
+    marked = lookup(members, reports.withColumn("seen", F.lit(True)), ["site_id", "eid"], "left")
+    return marked.groupBy("site_id").agg(
+        F.count("*").alias("unknown_members"), F.count("seen").alias("reported_members")
+    )
 
 
 def remove_members(realm_member: DataFrame, users: DataFrame) -> Changes:
@@ -81,6 +98,18 @@ def remove_members(realm_member: DataFrame, users: DataFrame) -> Changes:
     return {"realm_member": Delete(realm_member, users.select("user_id"))}
 
 
+def return_members(tables: Tables, saved: DataFrame, eids: DataFrame, log: DataFrame) -> Changes:
+    """Give the users with these `eids` the memberships that they have in `saved` and lack now.
+
+    Sites that the `log` calls purged stay empty, although the copy may be older than their purge.
+    """
+    users = _users_named(tables["user_id_map"], eids).select("user_id")
+    lost = refill(tables["realm_member"], saved, users, REALM_MEMBER_KEY)
+    purged = matching_realm_keys(tables["realm"], logged_purges(log), Match.PREFIX)
+    rows = lookup(lost.rows, purged, "realm_key", "left_anti")
+    return {"realm_member": Insert(lost.before, rows)}
+
+
 def check_coverage(classified: DataFrame, ids: DataFrame) -> DataFrame:
     """For each listed site, how often it was checked and how the latest check ended."""
     latest = F.max(F.struct("received_at", "text_id", "outcome"))
@@ -158,3 +187,8 @@ def summarize_causes(causes: DataFrame) -> DataFrame:
         F.max("received_at").alias("last_seen"),
         F.min("text_id").alias("example_text_id"),
     )
+
+
+def _users_named(user_id_map: DataFrame, eids: DataFrame) -> DataFrame:
+    users = lookup(user_id_map, distinct_keys(eids, "eid"), "eid", "left_semi")
+    return materialize(users.select("user_id", "eid"))

@@ -7,7 +7,9 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from sitesunset.algorithms.joins import lookup, stack, stack_labelled, with_totals
+from sitesunset.algorithms.joins import count_by, lookup, stack, stack_labelled, with_totals
+from sitesunset.execution import materialize
+from sitesunset.functions.text import ascii_lower
 from sitesunset.operators.sites import PROJECT_TYPES, sites_of_type
 from sitesunset.sources.schemas import Tables
 
@@ -155,5 +157,23 @@ def tool_adoption(tables: Tables) -> DataFrame:
     )
 
 
+def assign_mail_aliases(tables: Tables) -> DataFrame:
+    """Each existing site's mail aliases in lower case, and whether it `keeps_alias` when it moves.
+
+    An address can move to only one group. If several `sites` have it, it goes to the one with the
+    most archived mail, and among equals to the smallest id.
+    """
+    alias = ascii_lower(F.col("mail_alias")).alias("mail_alias")
+    claims = tables["site_alias"].where("mail_alias != ''").select(alias, "site_id").distinct()
+    claims = lookup(claims, tables["site"], "site_id", "left_semi")
+    mails = count_by(["site_id"], mails=tables["site_message"])
+    claims = materialize(lookup(claims, mails, "site_id", "left").fillna(0))
+    keeper = F.min(F.struct(-F.col("mails"), "site_id"))["site_id"]
+    outcomes = claims.groupBy("mail_alias").agg(F.count("*").alias("sites"), keeper.alias("keeper"))
+    return lookup(claims, outcomes, "mail_alias").selectExpr(
+        "mail_alias", "site_id", "mails", "sites", "site_id = keeper AS keeps_alias"
+    )
+
+
 def _typed_sites(tables: Tables) -> DataFrame:
     return tables["site"].select("site_id", "site_type").dropna()

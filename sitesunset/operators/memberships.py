@@ -1,4 +1,4 @@
-"""Purging, restoring, verifying and capping memberships.
+"""Purging, restoring, verifying, capping and reconciling memberships.
 
 The platform keeps memberships twice: `realm_member` is what authorizes, and `site_user` is a
 per-site copy of the active ones.
@@ -22,7 +22,7 @@ from sitesunset.algorithms.joins import (
 )
 from sitesunset.algorithms.set_similarity import similar_sets
 from sitesunset.algorithms.substring_join import substring_join
-from sitesunset.changes import Append, Changes, Delete, Insert
+from sitesunset.changes import Append, Changes, Delete, Insert, Merge
 from sitesunset.config import ConfigError
 from sitesunset.execution import materialize, sized
 from sitesunset.operators.action_log import (
@@ -34,16 +34,25 @@ from sitesunset.operators.action_log import (
 from sitesunset.operators.realms import (
     Match,
     count_by_matching_realm,
+    count_in_matching_realms,
     in_own_realms,
     matching_realm_keys,
     own_realms,
 )
-from sitesunset.operators.sites import IS_ACTIVE, existing_sites, sites_of_type, unpublish_sites
+from sitesunset.operators.sites import (
+    IS_ACTIVE,
+    existing_sites,
+    site_managers,
+    sites_of_type,
+    unpublish_sites,
+)
 from sitesunset.sources.schemas import Tables
 
 SITE_USER_KEY = ["site_id", "user_id"]
 REALM_MEMBER_KEY = ["realm_key", "user_id"]
 DEFAULT_CAP = 12
+# Values of `permission` in site_user.
+MAY_MANAGE, MAY_VISIT = -1, 1
 
 
 def roster(tables: Tables, members: DataFrame, ids: DataFrame) -> DataFrame:
@@ -101,22 +110,50 @@ def restore(
     Sites stay unpublished and archives keep their rows. Each missing key is inserted once; without
     `skip_existing`, every archived row is.
     """
+    sites = sized(distinct_keys(ids, "site_id"))
+    return {**log.record(ids, UNDELETE_MEMBERS), **_refills(tables, sites, match, skip_existing)}
+
+
+def refill(
+    live: DataFrame,
+    saved: DataFrame,
+    scope: DataFrame,
+    key: Sequence[str],
+    skip_existing: bool = True,
+) -> Insert:
+    """Insert the `saved` rows that agree with a row of `scope`: missing keys once, or all rows."""
+    rows = lookup(saved.dropna(subset=key), scope, scope.columns, "left_semi")
+    if skip_existing:
+        present = lookup(live, scope, scope.columns, "left_semi").select(*key).distinct()
+        rows = _smallest_versions(rows, key).join(present, key, "left_anti")
+    return Insert(live, rows)
+
 
-    def refill(table: str, scope: DataFrame, key: Sequence[str]) -> Insert:
-        archived = tables[f"archive_{table}"].dropna(subset=key)
-        rows = lookup(archived, scope, scope.columns, "left_semi")
-        if skip_existing:
-            live = lookup(tables[table], scope, scope.columns, "left_semi").select(*key).distinct()
-            rows = _smallest_versions(rows, key).join(live, key, "left_anti")
-        return Insert(tables[table], rows)
+def undo_readiness(tables: Tables, ids: DataFrame) -> DataFrame:
+    """Per listed id, the rows that the archives hold and those that `restore` would bring back.
 
+    An undo logs every entry as refilled, even one for which nothing was ever archived. The
+    `verdict` is ready, nothing_missing or nothing_archived.
+    """
     sites = sized(distinct_keys(ids, "site_id"))
-    realms = matching_realm_keys(tables["realm"], sites, match)
-    return {
-        **log.record(ids, UNDELETE_MEMBERS),
-        "site_user": refill("site_user", sites, SITE_USER_KEY),
-        "realm_member": refill("realm_member", realms, REALM_MEMBER_KEY),
-    }
+    refills = _refills(tables, sites, Match.PREFIX, skip_existing=True)
+    users = count_among(
+        sites, archived_users=tables["archive_site_user"], returning_users=refills["site_user"].rows
+    )
+    members = count_in_matching_realms(
+        tables["realm"],
+        sites,
+        Match.PREFIX,
+        archived_members=tables["archive_realm_member"],
+        returning_members=refills["realm_member"].rows,
+    )
+    verdict = (
+        F.when(F.expr("returning_users + returning_members > 0"), "ready")
+        .when(F.expr("archived_users + archived_members > 0"), "nothing_missing")
+        .otherwise("nothing_archived")
+    )
+    counted = with_totals(with_totals(sites, users, "site_id"), members, "site_id")
+    return counted.withColumn("verdict", verdict)
 
 
 def verify_purge(tables: Tables, ids: DataFrame, match: Match = Match.TAIL) -> DataFrame:
@@ -228,6 +265,23 @@ def mismatches(tables: Tables) -> DataFrame:
     return lookup(problems.where("problem IS NOT NULL"), sites, "site_id", "left_semi")
 
 
+def resync(tables: Tables) -> Changes:
+    """Mend the `mismatches` by making `site_user` a true copy of the active memberships again.
+
+    A missing user is added as a manager or a visitor, by their role. Rows on which both tables
+    agree keep their permission.
+    """
+    found = materialize(mismatches(tables))
+    is_missing = F.col("problem") == "missing_site_user"
+    missing = found.where(is_missing).select(*SITE_USER_KEY)
+    stale = found.where(~is_missing).select(*SITE_USER_KEY)
+    managers = site_managers(tables, distinct_keys(missing, "site_id"))
+    managers = managers.withColumn("permission", F.lit(MAY_MANAGE))
+    added = missing.join(managers, SITE_USER_KEY, "left").fillna({"permission": MAY_VISIT})
+    users = tables["site_user"]
+    return {"site_user": Merge(Delete(users, stale), Insert(users, added))}
+
+
 def similar_rosters(
     tables: Tables, threshold: Fraction = Fraction(4, 5), min_users: int = 5
 ) -> DataFrame:
@@ -237,6 +291,17 @@ def similar_rosters(
     return pairs.toDF("site_a", "site_b", "shared_users", "similarity")
 
 
+def _refills(
+    tables: Tables, sites: DataFrame, match: Match, skip_existing: bool
+) -> dict[str, Insert]:
+    realms = matching_realm_keys(tables["realm"], sites, match)
+    scopes = {"site_user": (sites, SITE_USER_KEY), "realm_member": (realms, REALM_MEMBER_KEY)}
+    return {
+        table: refill(tables[table], tables[f"archive_{table}"], scope, key, skip_existing)
+        for table, (scope, key) in scopes.items()
+    }
+
+
 def _smallest_versions(rows: DataFrame, key: Sequence[str]) -> DataFrame:
     """One row per key. Archives do not say which is newer, so the least wins, nulls last."""
     values = [name for name in rows.columns if name not in key]

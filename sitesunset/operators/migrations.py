@@ -13,7 +13,7 @@ from sitesunset.algorithms.joins import count_by, lookup, stack, with_totals
 from sitesunset.algorithms.set_cover import minimal_cover
 from sitesunset.execution import materialize
 from sitesunset.operators.inventory import stored_bytes
-from sitesunset.operators.sites import retirement_progress, site_managers, sites_of_type
+from sitesunset.operators.sites import pending_sites, site_managers, sites_of_type
 from sitesunset.sources.schemas import Tables
 
 
@@ -115,10 +115,8 @@ def unrecorded_sites(tables: Tables, log: DataFrame) -> DataFrame:
 
 def pending_sites_by_manager(tables: Tables) -> DataFrame:
     """`user_id`, `site_id` and `resource_bytes` for project sites neither migrated nor flagged."""
-    projects = sites_of_type(tables["site"]).select("site_id")
-    pending = projects.join(retirement_progress(tables), "site_id", "left_anti")
-    sizes = stored_bytes(tables["site_resource"])
-    return lookup(site_managers(tables, pending), sizes, "site_id", "left").fillna(0)
+    managers = site_managers(tables, pending_sites(tables))
+    return lookup(managers, stored_bytes(tables["site_resource"]), "site_id", "left").fillna(0)
 
 
 def manager_notices(tables: Tables, sites_per_notice: int | None = None) -> DataFrame:
@@ -140,12 +138,13 @@ def manager_notices(tables: Tables, sites_per_notice: int | None = None) -> Data
     return tables["user_id_map"].select("user_id", "eid").join(notices, "user_id")
 
 
-def migration_groups(tables: Tables) -> DataFrame:
-    """Group the project sites that chains of shared managers link, named by their smallest id.
+def migration_groups(tables: Tables, sites: DataFrame | None = None) -> DataFrame:
+    """Group `sites`, or else all project sites, that chains of shared managers link.
 
-    Linking each site to its manager's first site connects the same sites as linking all pairs.
+    A group is named by its smallest id. Linking each site to its manager's first site connects the
+    same sites as linking all pairs.
     """
-    sites = sites_of_type(tables["site"]).select("site_id")
+    sites = (sites_of_type(tables["site"]) if sites is None else sites).select("site_id")
     managers = site_managers(tables, sites)
     hubs = managers.groupBy("user_id").agg(F.min("site_id").alias("hub"))
     labels = component_labels(lookup(managers, hubs, "user_id").select("site_id", "hub"))

@@ -46,6 +46,12 @@ def retirement_progress(tables: Tables) -> DataFrame:
     )
 
 
+def pending_sites(tables: Tables) -> DataFrame:
+    """The `site_id`s of the project sites that are neither migrated nor flagged for deletion."""
+    projects = sites_of_type(tables["site"]).select("site_id")
+    return projects.join(retirement_progress(tables), "site_id", "left_anti")
+
+
 def sites_ready_to_retire(tables: Tables, exempt: DataFrame) -> DataFrame:
     """The existing sites that were migrated, are flagged for deletion and are not exempt."""
     ready = retirement_progress(tables).where("migrations > 0 AND requests > 0")

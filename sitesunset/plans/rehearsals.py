@@ -21,7 +21,7 @@ from sitesunset.operators import rollout
 from sitesunset.operators.grants import GRANT_KEY
 from sitesunset.operators.realms import Match, count_by_matching_realm, count_in_matching_realms
 from sitesunset.operators.rollout import Tool
-from sitesunset.plans import members, read_only, sites
+from sitesunset.plans import members, read_only, repairs, sites
 from sitesunset.sources.id_lists import ListSource, read_list
 from sitesunset.sources.warehouse import Version
 
@@ -74,6 +74,22 @@ def purge_and_undo_twice(env: Environment, purged: ListSource) -> DataFrame:
     )
 
 
+def repair_then_undo(env: Environment) -> DataFrame:
+    """Remove the unknown users' memberships, then give all of those users theirs back.
+
+    Returns the membership rows of each such user at the three moments.
+    """
+    repair = repairs.remove_unknown_members(env).run()
+    users = repair.changes["realm_member"].keys
+    eids = repair.before["user_id_map"].join(users, "user_id", "left_semi")
+    return count_among(
+        users,
+        rows_before=repair.before["realm_member"],
+        rows_after_repair=repair.after["realm_member"],
+        rows_after_undo=repairs.undo_repair(env, eids).run().after["realm_member"],
+    )
+
+
 def roll_out_then_revert(
     env: Environment, for_all: Tool, for_cohort: Tool, cohort: ListSource
 ) -> DataFrame:

@@ -1,4 +1,4 @@
-"""The membership check's outputs, and the repair that follows from it."""
+"""The membership check's outputs, the repair that follows from it, and its undoing."""
 
 from __future__ import annotations
 
@@ -8,10 +8,12 @@ from pyspark.sql import DataFrame
 
 from sitesunset.algorithms.joins import stack_labelled
 from sitesunset.changes import Changes
+from sitesunset.config import ConfigError
 from sitesunset.environment import Environment
 from sitesunset.execution import side_by_side
 from sitesunset.operators import health
 from sitesunset.plans.job import Backup, Job
+from sitesunset.sources.id_lists import ListSource, read_list
 from sitesunset.sources.reports import write_sorted_list, write_tsv
 from sitesunset.sources.responses import read_responses
 from sitesunset.sources.schemas import Tables
@@ -55,3 +57,20 @@ def remove_unknown_members(env: Environment, responses: str | None = None) -> Jo
         return health.remove_members(tables["realm_member"], users)
 
     return Job(env, "remove_unknown_members", plan, MEMBER_BACKUP)
+
+
+def undo_repair(env: Environment, users: ListSource) -> Job:
+    """Give the users on a list of eids their memberships back from the copy that the repair kept.
+
+    This is for accounts that were only missing from the directory for a while. The copy dates from
+    before the first repair, so later memberships are not in it.
+    """
+    eids = read_list(env.spark, users, "returning")
+
+    def plan(tables: Tables) -> Changes:
+        if MEMBER_BACKUP.name not in tables:
+            raise ConfigError("no repair has run here, so there is no copy to restore from")
+        log = env.action_log(tables)
+        return health.return_members(tables, tables[MEMBER_BACKUP.name], eids, log)
+
+    return Job(env, "undo_repair", plan)

@@ -1,32 +1,24 @@
-"""Reports on an environment as it is now, with every committed change."""
+"""The sorted reports, and those about a given list or tool. They see every committed change."""
 
 from __future__ import annotations
 
-from collections.abc import Callable
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sitesunset.environment import Environment
-from sitesunset.models import migration_risk, permission_profiles, site_types, tool_sets
 from sitesunset.operators import (
     access,
-    action_log,
-    archives,
-    estimates,
-    grants,
     health,
-    integrity,
     inventory,
-    list_checks,
+    lifecycle,
     memberships,
     migrations,
     rollout,
 )
-from sitesunset.operators.rollout import Tool
-from sitesunset.operators.sites import IS_ACTIVE, existing_sites, sites_of_type, workspace_owners
-from sitesunset.plans import read_only, repairs
-from sitesunset.sources.id_lists import ListSource, read_list, site_list_entries, site_list_lines
+from sitesunset.operators.rollout import MENU_POSITION, Tool
+from sitesunset.operators.sites import IS_ACTIVE, sites_of_type
+from sitesunset.plans import repairs
+from sitesunset.sources.id_lists import ListSource, read_list
 from sitesunset.sources.reports import write_sorted, write_table
 
 
@@ -52,6 +44,14 @@ def write_rosters(env: Environment, tsv: bool = False) -> DataFrame:
     return write_sorted(rows, env.report_path("site_rosters"), *rows.columns, tsv=tsv)
 
 
+def write_wave_plan(
+    env: Environment, waves: int = lifecycle.DEFAULT_WAVES, tsv: bool = False
+) -> DataFrame:
+    """Write in which of `waves` bulk runs each pending site should move."""
+    rows, path = lifecycle.plan_waves(env.tables(), waves), env.report_path("migration_waves")
+    return write_sorted(rows, path, "first_wave", "group_id", "site_id", tsv=tsv)
+
+
 def write_purge_collateral(env: Environment, sites: ListSource) -> DataFrame:
     """Write the unlisted sites that purging the listed ones would empty."""
     rows = memberships.purge_collateral(env.tables(), read_list(env.spark, sites, "purge"))
@@ -64,6 +64,12 @@ def write_lock_collateral(env: Environment, sites: ListSource) -> DataFrame:
     return write_table(rows, env.report_path("lock_collateral"))
 
 
+def write_undo_readiness(env: Environment, sites: ListSource) -> DataFrame:
+    """Write what undoing the purge of each listed site would bring back."""
+    rows = memberships.undo_readiness(env.tables(), read_list(env.spark, sites, "undo"))
+    return write_table(rows, env.report_path("undo_readiness"))
+
+
 def write_check_coverage(
     env: Environment, sites: ListSource, responses: str | None = None
 ) -> DataFrame:
@@ -85,80 +91,9 @@ def write_rollout_coverage(env: Environment, tool: Tool) -> DataFrame:
     return write_table(rollout.coverage(env.tables(), tool), env.report_path("rollout_coverage"))
 
 
-def write_report(env: Environment, name: str) -> DataFrame:
-    """Write one of the `REPORTS` under the run's stamp, and return it."""
-    return write_table(REPORTS[name](env), env.report_path(name))
-
-
-def _access_losses(env: Environment) -> DataFrame:
-    revoked = read_only.revoke_by_type(env).preview()["realm_grant"].keys
-    return access.users_losing_access(env.tables(), env.policy, revoked)
-
-
-def _snapshot_choices(env: Environment) -> DataFrame:
-    listed = existing_sites(env.tables()["site"], read_only.restore_list(env))
-    return grants.compare_snapshots(env.tables(), env.policy, listed)
-
-
-# The reports that need nothing but the environment and its configuration.
-REPORTS: dict[str, Callable[[Environment], DataFrame]] = {
-    "footprint": lambda env: inventory.footprint_rollup(env.tables()),
-    "largest_sites": lambda env: inventory.largest_sites(env.tables()),
-    "file_sizes": lambda env: estimates.file_size_percentiles(env.tables()),
-    "tool_adoption": lambda env: inventory.tool_adoption(env.tables()),
-    "workspace_owners": lambda env: workspace_owners(env.tables()),
-    "dangling_references": lambda env: integrity.dangling_references(env.tables()),
-    "migration_progress": lambda env: migrations.migration_progress(env.tables()["migration"]),
-    "migration_groups": lambda env: migrations.migration_groups(env.tables()),
-    "manager_notices": lambda env: migrations.manager_notices(env.tables(), sites_per_notice=1000),
-    "site_contacts": lambda env: migrations.site_contacts(env.tables()),
-    "deletion_requests": lambda env: migrations.deletion_requests(env.tables()["delete_choice"]),
-    "deletion_consent": lambda env: migrations.deletion_consent(env.tables()),
-    "unrecorded_sites": lambda env: migrations.unrecorded_sites(env.tables(), env.action_log()),
-    "policy_keys": lambda env: access.policy_keys(env.tables(), env.policy),
-    "policy_grant_matrix": lambda env: access.policy_grant_matrix(
-        env.tables(), env.policy, read_only.batch_targets(env)
-    ),
-    "exempt_site_collateral": lambda env: access.exempt_site_collateral(
-        env.tables(), env.policy, read_only.exempt_list(env)
-    ),
-    "access_losses": _access_losses,
-    "effective_permissions": lambda env: access.effective_permissions(env.tables(), env.policy),
-    "read_only_compliance": lambda env: access.read_only_compliance(
-        env.tables(), env.policy, env.action_log()
-    ),
-    "read_only_periods": lambda env: action_log.read_only_periods(env.action_log()),
-    "content_added_while_read_only": lambda env: action_log.content_added_while_read_only(
-        env.tables(), env.action_log()
-    ),
-    "snapshot_choices": _snapshot_choices,
-    "snapshot_diff": lambda env: grants.snapshot_diff(
-        env.tables(), env.policy, env.config.snapshot
-    ),
-    "membership_mismatches": lambda env: memberships.mismatches(env.tables()),
-    "membership_hotspots": lambda env: estimates.membership_hotspots(env.tables()["realm_member"]),
-    "constraint_violations": lambda env: archives.live_violations(env.tables()),
-    "unknown_errors": lambda env: health.summarize_causes(
-        health.error_causes(repairs.classified_responses(env))
-    ),
-    "orphan_realms": lambda env: integrity.orphan_realms(env.tables(), env.policy),
-    "purge_compliance": lambda env: memberships.purge_compliance(env.tables(), env.action_log()),
-    "unknown_list_entries": lambda env: list_checks.unknown_entries(
-        env.tables()["site"], site_list_entries(env.base["list_line"])
-    ),
-    "skipped_list_lines": lambda env: list_checks.skipped_lines(
-        env.tables()["site"], site_list_lines(env.base["list_line"])
-    ),
-    "list_conflicts": lambda env: list_checks.conflicts(site_list_entries(env.base["list_line"])),
-    "similar_rosters": lambda env: memberships.similar_rosters(env.tables()),
-    "tool_sets": lambda env: tool_sets.frequent_tool_sets(
-        env.tables()["site_tool"], sites_of_type(env.tables()["site"])
-    ),
-    "permission_profiles": lambda env: permission_profiles.cluster_roles(
-        env.tables(), env.tables()["site"].where(env.policy.covers_site)
-    ),
-    "migration_risk": lambda env: migration_risk.predict_failure(
-        env.tables(), env.policy.names.site_types, env.config.run_time
-    ),
-    "suggested_types": lambda env: site_types.predict_type(env.tables(), env.config.run_time),
-}
+def write_position_clashes(
+    env: Environment, title: str, position: int = MENU_POSITION
+) -> DataFrame:
+    """Write the menu positions that pages would share if those titled `title` were moved."""
+    rows = rollout.position_clashes(env.tables()["site_page"], title, position)
+    return write_table(rows, env.report_path("position_clashes"))

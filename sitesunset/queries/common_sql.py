@@ -85,6 +85,15 @@ lock_records AS (
         AND site_id IS NOT NULL AND record_time IS NOT NULL
 )"""
 
+LOGGED_PURGES = """
+logged_purges AS (
+    SELECT site_id, record_time AS purged_at FROM site_record
+    WHERE kind = 'action' AND action_taken IN ('DELETE_MEMBERS', 'UNDELETE_MEMBERS')
+        AND site_id IS NOT NULL AND record_time IS NOT NULL
+    QUALIFY action_taken = 'DELETE_MEMBERS'
+        AND row_number() OVER (PARTITION BY site_id ORDER BY record_time DESC, record_id DESC) = 1
+)"""
+
 RESPONSES = r"""
 parsed AS (
     SELECT text_id, received_at, payload,

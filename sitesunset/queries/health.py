@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from sitesunset.algorithms.joins import lookup
 from sitesunset.operators import health
-from sitesunset.plans import repairs
+from sitesunset.plans import rehearsals, repairs
 from sitesunset.queries import trial
 
 
@@ -28,6 +28,17 @@ def remove_unknown_members(spark: SparkSession, export: str) -> DataFrame:
     return lookup(removal.rows, users, "user_id").select(*removal.before.columns, "eid")
 
 
+def repair_undo_round_trip(spark: SparkSession, export: str) -> DataFrame:
+    """Drill: remove the unknown users' memberships, then restore them from the repair's copy."""
+    return rehearsals.repair_then_undo(trial.environment(spark, export))
+
+
+def sites_with_unknown_members(spark: SparkSession, export: str) -> DataFrame:
+    """Every site that an unknown user breaks, also where no response of its own says so."""
+    tables = trial.environment(spark, export).tables()
+    return health.sites_with_unknown_members(tables, health.classify(tables["response"]))
+
+
 def membership_check_coverage(spark: SparkSession, export: str) -> DataFrame:
     """Whether each site on the check list was checked, and how its latest check ended."""
     env = trial.environment(spark, export)

@@ -1,6 +1,13 @@
 """What the queries in `health` return, in DuckDB SQL."""
 
-from sitesunset.queries.common_sql import ENTRIES, MANAGERS, POLICY, RESPONSES
+from sitesunset.queries.common_sql import (
+    ENTRIES,
+    LOGGED_PURGES,
+    MANAGERS,
+    OWN_REALMS,
+    POLICY,
+    RESPONSES,
+)
 
 CLASSIFY_RESPONSES = f"""
 WITH {RESPONSES}
@@ -20,6 +27,26 @@ WITH {RESPONSES}
 SELECT realm_member.*, eid FROM realm_member JOIN unknown_users USING (user_id)
 """
 
+REPAIR_UNDO_ROUND_TRIP = f"""
+WITH {RESPONSES}, {LOGGED_PURGES},
+emptied AS (
+    SELECT realm_key FROM realm JOIN logged_purges ON starts_with(realm_id, '/site/' || site_id)
+    WHERE site_id <> ''
+)
+SELECT user_id, count(*) AS rows_before, 0::BIGINT AS rows_after_repair,
+    count(DISTINCT realm_key) FILTER (realm_key NOT IN (FROM emptied)) AS rows_after_undo
+FROM realm_member JOIN unknown_users USING (user_id) GROUP BY user_id
+"""
+
+SITES_WITH_UNKNOWN_MEMBERS = f"""
+WITH {RESPONSES}, {OWN_REALMS}
+SELECT site_id, count(DISTINCT user_id) AS unknown_members,
+    count(DISTINCT user_id) FILTER (text_id IS NOT NULL) AS reported_members
+FROM own_realms JOIN realm_member USING (realm_key) JOIN unknown_users USING (user_id)
+LEFT JOIN repairable USING (site_id, eid)
+GROUP BY site_id
+"""
+
 MEMBERSHIP_CHECK_COVERAGE = f"""
 WITH {ENTRIES}, {RESPONSES}
 SELECT entry AS site_id, count(text_id) AS responses, count(*) FILTER (outcome <> 'ok') AS failures,

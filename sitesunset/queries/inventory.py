@@ -36,6 +36,11 @@ def approx_resource_size_quantiles(spark: SparkSession, export: str) -> DataFram
     return estimates.file_size_percentiles(trial.environment(spark, export).tables())
 
 
+def assign_mail_aliases(spark: SparkSession, export: str) -> DataFrame:
+    """Which site each mail alias moves with, also where several sites have the same one."""
+    return inventory.assign_mail_aliases(trial.environment(spark, export).tables())
+
+
 def retype_single_tool_sites(spark: SparkSession, export: str) -> DataFrame:
     """Reclassify projects that hold only the evaluation tool; returns the written site table."""
     receipt = site_jobs.retype_single_tool_sites(trial.environment(spark, export)).run()

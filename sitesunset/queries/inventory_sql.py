@@ -52,6 +52,19 @@ WHERE site_type IS NOT NULL AND registration IS NOT NULL
 GROUP BY site_type, registration
 """
 
+ASSIGN_MAIL_ALIASES = """
+WITH claims AS (
+    SELECT DISTINCT
+        translate(mail_alias, 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz') AS folded,
+        site_id,
+        (SELECT count(*) FROM site_record WHERE kind = 'message' AND site_id = a.site_id) AS mails
+    FROM site_record a SEMI JOIN site USING (site_id) WHERE kind = 'alias' AND mail_alias <> ''
+)
+SELECT folded AS mail_alias, site_id, mails, count(*) OVER (PARTITION BY folded) AS sites,
+    row_number() OVER (PARTITION BY folded ORDER BY mails DESC, site_id) = 1 AS keeps_alias
+FROM claims
+"""
+
 RETYPE_SINGLE_TOOL_SITES = """
 SELECT site_id, title, IF(retyped, 'evaluation', site_type) AS site_type, published, created_on,
     retyped

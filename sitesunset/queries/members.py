@@ -43,6 +43,12 @@ def restore_members(spark: SparkSession, export: str) -> DataFrame:
     )
 
 
+def undo_readiness(spark: SparkSession, export: str) -> DataFrame:
+    """What the archives hold for each site on the undo list, and how much of it would come back."""
+    env = trial.environment(spark, export)
+    return memberships.undo_readiness(env.tables(), trial.entries(env, "undo"))
+
+
 def verify_purge(spark: SparkSession, export: str) -> DataFrame:
     """The users, memberships and publication that the sites on the verify list still have."""
     env = trial.environment_from_files(spark, export, "verify")
@@ -82,6 +88,13 @@ def membership_mismatches(spark: SparkSession, export: str) -> DataFrame:
     return memberships.mismatches(trial.environment(spark, export).tables())
 
 
+def resync_site_users(spark: SparkSession, export: str) -> DataFrame:
+    """Make `site_user` agree with the memberships; returns the rows deleted and inserted."""
+    receipt = members.resync_site_users(trial.environment(spark, export)).run()
+    deleted = receipt.changes["site_user"].delete.rows
+    return stack_labelled("change", deleted=deleted, inserted=receipt.after.appended("site_user"))
+
+
 def approx_membership_hotspots(spark: SparkSession, export: str) -> DataFrame:
     """The realms and accounts that hold at least half a percent of all memberships."""
     return estimates.membership_hotspots(trial.environment(spark, export).tables()["realm_member"])

@@ -1,6 +1,13 @@
 """What the queries in `members` return, in DuckDB SQL."""
 
-from sitesunset.queries.common_sql import ENTRIES, OWN_REALMS, POLICY, PROJECTS
+from sitesunset.queries.common_sql import (
+    ENTRIES,
+    LOGGED_PURGES,
+    MANAGERS,
+    OWN_REALMS,
+    POLICY,
+    PROJECTS,
+)
 
 
 def _scope(list_name: str) -> str:
@@ -48,6 +55,29 @@ FROM (
 )
 """
 
+UNDO_READINESS = f"""{_scope("undo")},
+old_users AS (SELECT site_id, user_id FROM archive_row WHERE archive_name = 'site_user'),
+old_members AS (
+    SELECT h.site_id, realm_key, user_id FROM hit_realms h JOIN archive_row USING (realm_key)
+    WHERE archive_name = 'realm_member'
+),
+lost_users AS (SELECT DISTINCT * FROM old_users ANTI JOIN site_user USING (site_id, user_id)),
+lost_members AS (
+    SELECT DISTINCT * FROM old_members ANTI JOIN realm_member USING (realm_key, user_id)
+)
+SELECT *, CASE WHEN returning_users + returning_members > 0 THEN 'ready'
+    WHEN archived_users + archived_members > 0 THEN 'nothing_missing'
+    ELSE 'nothing_archived' END AS verdict
+FROM (
+    SELECT DISTINCT site_id,
+        (SELECT count(*) FROM old_users WHERE site_id = l.site_id) AS archived_users,
+        (SELECT count(user_id) FROM lost_users WHERE site_id = l.site_id) AS returning_users,
+        (SELECT count(*) FROM old_members WHERE site_id = l.site_id) AS archived_members,
+        (SELECT count(user_id) FROM lost_members WHERE site_id = l.site_id) AS returning_members
+    FROM listed l
+)
+"""
+
 VERIFY_PURGE = f"""{_scope("verify")}
 SELECT 'site_user' AS finding, site_id, site_id AS scope_id, count(*) AS row_count
 FROM hit_users GROUP BY site_id
@@ -66,21 +96,15 @@ FROM site s JOIN (SELECT DISTINCT * FROM listed) l ON starts_with(s.site_id, l.s
 WHERE s.site_id NOT IN (FROM listed)
 """
 
-PURGE_COMPLIANCE = """
-WITH purged AS (
-    SELECT site_id, record_time AS purged_at FROM site_record
-    WHERE kind = 'action' AND action_taken IN ('DELETE_MEMBERS', 'UNDELETE_MEMBERS')
-        AND site_id IS NOT NULL AND record_time IS NOT NULL
-    QUALIFY action_taken = 'DELETE_MEMBERS'
-        AND row_number() OVER (PARTITION BY site_id ORDER BY record_time DESC, record_id DESC) = 1
-)
+PURGE_COMPLIANCE = f"""
+WITH {LOGGED_PURGES}
 SELECT *, site_user_rows = 0 AND member_rows = 0 AND NOT still_published AS is_clean
 FROM (
     SELECT *, (SELECT count(*) FROM site_user u WHERE u.site_id = p.site_id) AS site_user_rows,
         (SELECT count(*) FROM realm JOIN realm_member USING (realm_key)
             WHERE realm_id = '/site/' || nullif(p.site_id, '')) AS member_rows,
         site_id IN (SELECT site_id FROM site WHERE published = 1) AS still_published
-    FROM purged p
+    FROM logged_purges p
 )
 """
 
@@ -118,6 +142,20 @@ UNION ALL SELECT *, 'inactive_member' FROM (FROM copies INTERSECT FROM anyone EX
 UNION ALL SELECT *, 'no_membership' FROM (FROM copies EXCEPT FROM anyone)
 """
 
+RESYNC_SITE_USERS = f"""
+WITH {MANAGERS},
+active AS (
+    SELECT DISTINCT site_id, user_id FROM own_realms JOIN realm_member USING (realm_key)
+    WHERE active = '1'
+)
+SELECT 'deleted' AS change, * FROM site_user
+SEMI JOIN site USING (site_id) ANTI JOIN active USING (site_id, user_id)
+UNION ALL
+SELECT 'inserted', site_id, user_id,
+    IF(EXISTS (FROM managers WHERE site_id = a.site_id AND user_id = a.user_id), -1, 1)
+FROM active a ANTI JOIN site_user USING (site_id, user_id)
+"""
+
 RETIRE_REQUESTED_SITES = f"""
 WITH {ENTRIES}, {POLICY},
 retired AS (

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from sitesunset.operators import migrations
+from sitesunset.operators import lifecycle, migrations
 from sitesunset.plans import migration_tracking, reports
 from sitesunset.queries import trial
 
@@ -55,3 +55,21 @@ def migration_groups(spark: SparkSession, export: str) -> DataFrame:
 def choose_site_contacts(spark: SparkSession, export: str) -> DataFrame:
     """A contact for every project site, asking nobody whose sites the others could cover."""
     return migrations.site_contacts(trial.environment(spark, export).tables())
+
+
+def plan_migration_waves(
+    spark: SparkSession, export: str, waves: int = lifecycle.DEFAULT_WAVES
+) -> DataFrame:
+    """The bulk runs, all of one size, in which each pending site should move with its group."""
+    return lifecycle.plan_waves(trial.environment(spark, export).tables(), waves)
+
+
+def retirement_stages(spark: SparkSession, export: str) -> DataFrame:
+    """How far each project site is on its way to retirement, and whether it was purged too soon."""
+    env = trial.environment(spark, export)
+    return lifecycle.retirement_stages(env.tables(), env.action_log())
+
+
+def content_added_since_migration(spark: SparkSession, export: str) -> DataFrame:
+    """The files and mail that each migrated site got afterwards, which retiring it would lose."""
+    return lifecycle.content_added_since_migration(trial.environment(spark, export).tables())

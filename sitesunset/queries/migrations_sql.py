@@ -1,9 +1,32 @@
 """What the queries in `migrations` return, in DuckDB SQL."""
 
-from sitesunset.queries.common_sql import MANAGERS, PROJECTS
+from sitesunset.queries.common_sql import LOCK_RECORDS, LOGGED_PURGES, MANAGERS, PROJECTS
 
 _NEWEST_FIRST = "ORDER BY record_time DESC NULLS LAST, record_id DESC"
 
+_PENDING = f"""{PROJECTS},
+pending AS (
+    SELECT site_id, (SELECT sum(size_bytes) FROM site_record r
+        WHERE r.site_id = p.site_id AND kind = 'resource') AS bytes
+    FROM projects p
+    WHERE NOT EXISTS (FROM site_record r WHERE r.site_id = p.site_id
+        AND (kind = 'delete_choice' OR kind = 'migration' AND status = 'ok'))
+)"""
+
+
+def _grouped(sites: str) -> str:
+    return f"""{MANAGERS},
+managed AS (FROM managers SEMI JOIN {sites} USING (site_id)),
+reach (site_id, origin) AS (
+    SELECT site_id, site_id FROM {sites}
+    UNION
+    SELECT next.site_id, origin
+    FROM reach JOIN managed here USING (site_id) JOIN managed next ON next.user_id = here.user_id
+    WHERE origin < next.site_id
+),
+grouped AS (SELECT site_id, min(origin) AS group_id FROM reach GROUP BY site_id)"""
+
+
 MIGRATION_STATUS = """
 SELECT site_id, bulk_migration_name, status FROM site_record
 WHERE kind = 'migration' AND contains(bulk_migration_name, 'Wave 1')
@@ -58,14 +81,7 @@ WHERE NOT EXISTS (FROM site_record r WHERE r.kind = k.kind AND r.site_id = p.sit
 """
 
 MANAGER_NOTICES = f"""
-WITH {PROJECTS}, {MANAGERS},
-pending AS (
-    SELECT site_id, (SELECT sum(size_bytes) FROM site_record r
-        WHERE r.site_id = p.site_id AND kind = 'resource') AS bytes
-    FROM projects p
-    WHERE NOT EXISTS (FROM site_record r WHERE r.site_id = p.site_id
-        AND (kind = 'delete_choice' OR kind = 'migration' AND status = 'ok'))
-)
+WITH {_PENDING}, {MANAGERS}
 SELECT user_id, eid, count(*) AS site_count, list(site_id ORDER BY site_id) AS site_ids,
     coalesce(sum(bytes), 0)::BIGINT AS total_bytes
 FROM pending JOIN managers USING (site_id) JOIN user_id_map USING (user_id)
@@ -73,15 +89,58 @@ GROUP BY user_id, eid
 """
 
 MIGRATION_GROUPS = f"""
-WITH RECURSIVE {PROJECTS}, {MANAGERS},
-managed AS (FROM managers SEMI JOIN projects USING (site_id)),
-reach (site_id, origin) AS (
-    SELECT site_id, site_id FROM projects
-    UNION
-    SELECT next.site_id, origin
-    FROM reach JOIN managed here USING (site_id) JOIN managed next ON next.user_id = here.user_id
-    WHERE origin < next.site_id
+WITH RECURSIVE {PROJECTS}, {_grouped("projects")}
+SELECT *, count(*) OVER (PARTITION BY group_id) AS group_size FROM grouped
+"""
+
+PLAN_MIGRATION_WAVES = f"""
+WITH RECURSIVE {_PENDING}, {_grouped("pending")},
+sized AS (
+    SELECT site_id, group_id, coalesce(bytes, 0)::BIGINT AS resource_bytes
+    FROM grouped JOIN pending USING (site_id)
+),
+queue AS (
+    SELECT *, sum(effort) OVER (ORDER BY effort, group_id) AS done,
+        (sum(effort) OVER () + 11) // 12 AS capacity
+    FROM (SELECT group_id, sum(resource_bytes + 10000000) AS effort FROM sized GROUP BY group_id)
+)
+SELECT sized.*, ((done - effort) // capacity + 1)::INT AS first_wave,
+    ((done - 1) // capacity + 1)::INT AS last_wave
+FROM sized JOIN queue USING (group_id)
+"""
+
+RETIREMENT_STAGES = f"""
+WITH {PROJECTS}, {LOCK_RECORDS}, {LOGGED_PURGES},
+migrated AS (FROM site_record WHERE kind = 'migration' AND status = 'ok'),
+flagged AS (FROM site_record WHERE kind = 'delete_choice'),
+steps AS (
+    SELECT site_id, purged_at,
+        EXISTS (FROM migrated WHERE site_id = p.site_id) AS is_migrated,
+        EXISTS (FROM flagged WHERE site_id = p.site_id) AS is_flagged,
+        (SELECT min(record_time) FROM migrated WHERE site_id = p.site_id) AS migrated_at,
+        (SELECT min(record_time) FROM flagged WHERE site_id = p.site_id) AS flagged_at,
+        (SELECT locks FROM lock_records WHERE site_id = p.site_id {_NEWEST_FIRST} LIMIT 1) AS locked
+    FROM projects p LEFT JOIN logged_purges USING (site_id)
+)
+SELECT site_id,
+    CASE WHEN purged_at IS NOT NULL THEN 'purged' WHEN locked THEN 'read_only'
+        WHEN is_migrated AND is_flagged THEN 'ready' WHEN is_migrated THEN 'migrated'
+        WHEN is_flagged THEN 'flagged' ELSE 'pending' END AS stage,
+    migrated_at, flagged_at, purged_at,
+    purged_at IS NOT NULL AND (migrated_at <= purged_at OR flagged_at <= purged_at) IS NOT TRUE
+        AS purged_too_early
+FROM steps
+"""
+
+CONTENT_ADDED_SINCE_MIGRATION = """
+WITH moves AS (
+    SELECT site_id, max(record_time) AS migrated_at FROM site_record SEMI JOIN site USING (site_id)
+    WHERE kind = 'migration' AND status = 'ok' GROUP BY site_id
 )
-SELECT *, count(*) OVER (PARTITION BY group_id) AS group_size
-FROM (SELECT site_id, min(origin) AS group_id FROM reach GROUP BY site_id)
+SELECT site_id, migrated_at, count(*) FILTER (kind = 'resource') AS new_files,
+    coalesce(sum(size_bytes) FILTER (kind = 'resource'), 0)::BIGINT AS new_bytes,
+    count(*) FILTER (kind = 'message') AS new_mails, max(record_time) AS last_added_at
+FROM moves JOIN site_record USING (site_id)
+WHERE kind IN ('resource', 'message') AND record_time > migrated_at
+GROUP BY site_id, migrated_at
 """

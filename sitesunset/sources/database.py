@@ -20,15 +20,13 @@ from py4j.java_gateway import JavaObject
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sitesunset.changes import Change, Changes, Delete, Update
+from sitesunset.changes import Changes, Delete, Step, Update, steps
 from sitesunset.config import ConfigError
 from sitesunset.execution import materialize, side_by_side
-from sitesunset.sources.schemas import SCHEMAS, column_types
+from sitesunset.sources.schemas import EXPORT_COLUMNS, SCHEMAS, column_types
 
 # A read is split by the first of these columns that the table has.
 SPLIT_COLUMNS = ("realm_key", "user_id", "tool_id", "page_id", "site_id", "text_id")
-# Columns that an export adds, and that the database need not have.
-EXPORT_COLUMNS = ("record_id", "arrived_at")
 STAGED_TEXT_TYPE = "VARCHAR(4000)"
 
 
@@ -148,7 +146,8 @@ def apply_changes(spark: SparkSession, database: Database, changes: Changes) ->
     If a statement hits another number of rows than the job saw, all is rolled back: a member who
     joined in the meantime would otherwise be deleted without having been archived.
     """
-    staged = [_StagedChange(database, table, change) for table, change in changes.items()]
+    staged = [_StagedChange(database, table, step) for table, step in steps(changes)]
+    totals = dict.fromkeys(changes, 0)
     with closing(database.connect(spark)) as connection, ExitStack() as cleanup:
         execute = connection.createStatement().executeLargeUpdate
         quote = connection.getMetaData().getIdentifierQuoteString()
@@ -167,20 +166,22 @@ def apply_changes(spark: SparkSession, database: Database, changes: Changes) ->
             changed = execute(stage.statement(quote))
             if changed != planned:
                 raise StaleReadError(f"{stage.target}: planned {planned} rows, found {changed}")
+            totals[stage.table] += changed
         connection.commit()
-    return dict(zip(changes, expected))
+    return totals
 
 
 class _StagedChange:
     """One change, its staging table and the statement that carries it into the live table."""
 
-    def __init__(self, database: Database, table: str, change: Change):
+    def __init__(self, database: Database, table: str, change: Step):
         self._database = database
         self._change = change
         self._name = f"staged_{uuid4().hex[:16]}"
         # Some databases refuse the type that Spark gives to a null text, so a marker stands in.
         self._null_text = uuid4().hex
         self._live_name = partial(database.column, table)
+        self.table = table
         self.target = database.qualified(table)
         self.staging_table = database.qualified(self._name)
         self.keys = change.keys.columns if isinstance(change, (Delete, Update)) else []

@@ -32,6 +32,7 @@ LISTS = {
     "restore": ListKind("site_id", list_formats.first_field),
     "check": ListKind("site_id", list_formats.uncommented_line),
     "cohort": ListKind("eid", list_formats.verbatim),
+    "returning": ListKind("eid", list_formats.verbatim),
     "capped": ListKind("user_id", list_formats.verbatim),
 }
 SITE_LISTS = tuple(name for name, kind in LISTS.items() if kind.column == "site_id")

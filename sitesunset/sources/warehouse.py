@@ -20,7 +20,7 @@ from uuid import uuid4
 from pyspark.sql import DataFrame, SparkSession
 
 from sitesunset.algorithms.joins import lookup
-from sitesunset.changes import Append, Changes, Delete, Insert, Update
+from sitesunset.changes import Append, Changes, Delete, Insert, Merge, Update
 from sitesunset.execution import ActionPool
 from sitesunset.sources import files
 from sitesunset.sources.schemas import SCHEMAS, Tables, empty_table
@@ -287,6 +287,9 @@ class Transaction:
                 raise ValueError(f"{name} was already changed in this transaction")
             if isinstance(change, Insert):
                 self._insert(name, change)
+            elif isinstance(change, Merge):
+                self.replace(name, change.delete.after)
+                self.append(name, change.insert.rows)
             elif narrowed is not None and narrowed.paths(name) != self.before.paths(name):
                 self._start(self._rewrite_touched_files, name, change, narrowed)
             elif len(self.before.own_files(name)) > 1:

@@ -126,6 +126,24 @@ def _timed_actions(batch: Tables) -> DataFrame:
     return batch["action_log"].dropna(subset=["action_time", "action_taken"])
 
 
-DAILY_ACTIONS = StreamJob("daily_actions", ("action_log",), _count_days, DAILY_TOTALS.read)
-SITE_STATUS = StreamJob("site_status", ("action_log",), _track_sites, _site_status)
-ADMIN_RUNS = StreamJob("admin_runs", ("action_log",), _track_runs, lambda tables: tables[RUNS])
+DAILY_ACTIONS = StreamJob(
+    name="daily_actions",
+    summary="log rows and distinct sites per day and action",
+    inputs=("action_log",),
+    absorb=_count_days,
+    result=DAILY_TOTALS.read,
+)
+SITE_STATUS = StreamJob(
+    name="site_status",
+    summary="whether each site is read-only and whether it is purged",
+    inputs=("action_log",),
+    absorb=_track_sites,
+    result=_site_status,
+)
+ADMIN_RUNS = StreamJob(
+    name="admin_runs",
+    summary="the administrators' runs, as bursts of one action",
+    inputs=("action_log",),
+    absorb=_track_runs,
+    result=lambda tables: tables[RUNS],
+)

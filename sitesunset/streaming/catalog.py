@@ -2,10 +2,14 @@
 
 from __future__ import annotations
 
+from pyspark.sql import DataFrame
+
+from sitesunset.config import ConfigError
 from sitesunset.environment import Environment
+from sitesunset.sources.export import Export
 from sitesunset.sources.warehouse import Version
 from sitesunset.streaming import action_log, deletions, read_only, repairs
-from sitesunset.streaming.runner import follow
+from sitesunset.streaming.runner import follow, replay
 
 STREAMS = {
     job.name: job
@@ -25,3 +29,10 @@ def follow_by_name(env: Environment, name: str, inbox: str, interval: str | None
     """Run a stream until it has absorbed the files in `inbox`, or for good with an `interval`."""
     follow(env, STREAMS[name], inbox, interval).awaitTermination()
     return env.tables()
+
+
+def backfill_by_name(env: Environment, name: str) -> DataFrame:
+    """Start a stream's tables from the history in the export, before it follows an inbox."""
+    if not isinstance(env.base, Export):
+        raise ConfigError(f"environment {env.config.environment!r} names no export")
+    return replay(env, STREAMS[name], env.base)

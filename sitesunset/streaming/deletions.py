@@ -84,7 +84,17 @@ def _served_requests(tables: Version) -> DataFrame:
     return REQUESTS.read(tables).withColumn("wait_seconds", wait)
 
 
-DELETION_QUEUE = StreamJob("deletion_queue", ("delete_choice",), _enqueue, _queue)
+DELETION_QUEUE = StreamJob(
+    name="deletion_queue",
+    summary="deletion requests without repeats, with each site's title and type",
+    inputs=("delete_choice",),
+    absorb=_enqueue,
+    result=_queue,
+)
 REQUEST_TO_PURGE = StreamJob(
-    "request_to_purge", ("delete_choice", "action_log"), _match, _served_requests
+    name="request_to_purge",
+    summary="each deletion request with the purge that served it in time",
+    inputs=("delete_choice", "action_log"),
+    absorb=_match,
+    result=_served_requests,
 )

@@ -55,4 +55,10 @@ def _locked_realms(tables: Version) -> DataFrame:
     return LOCKED_REALMS.read(tables).where("grants_removed > 0")
 
 
-REVOKE_GRANTS = StreamJob("revoke_grants", ("list_line",), _revoke, _locked_realms)
+REVOKE_GRANTS = StreamJob(
+    name="revoke_grants",
+    summary="makes sites read-only as their ids arrive on the lock list",
+    inputs=("list_line",),
+    absorb=_revoke,
+    result=_locked_realms,
+)

@@ -49,4 +49,10 @@ def _membership_counts(transaction: Transaction) -> DataFrame:
     return transaction.appended(MEMBERSHIP_COUNTS)
 
 
-REPAIR_QUEUE = StreamJob("repair_queue", ("response",), _enqueue, QUEUE.read)
+REPAIR_QUEUE = StreamJob(
+    name="repair_queue",
+    summary="unknown users, with what removing each would delete",
+    inputs=("response",),
+    absorb=_enqueue,
+    result=QUEUE.read,
+)

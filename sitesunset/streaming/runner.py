@@ -14,6 +14,7 @@ from pyspark.sql.streaming import StreamingQuery
 from sitesunset.environment import Environment
 from sitesunset.execution import short_lived_intermediates
 from sitesunset.functions.times import time_slot
+from sitesunset.sources import files
 from sitesunset.sources.export import FILE_SCHEMAS, STACKED_TABLES, Export, unstack
 from sitesunset.sources.schemas import Tables
 from sitesunset.sources.warehouse import ConcurrentCommitError, Transaction, Version
@@ -27,12 +28,14 @@ class StreamJob:
     """A result that is kept up to date from arriving files.
 
     Attributes:
+        summary: What the result is, in a line.
         inputs: The tables that it follows. Files arrive in the layout that the export has for them.
         absorb: Writes the effect of one batch of those tables into a transaction.
         result: Reads the result so far from the stored tables.
     """
 
     name: str
+    summary: str
     inputs: tuple[str, ...]
     absorb: Callable[[Environment, Transaction, Tables], None]
     result: Callable[[Version], DataFrame]
@@ -88,11 +91,13 @@ def replay(env: Environment, job: StreamJob, export: Export, deliveries: int = 2
     The export's rows are delivered as files in their order of arrival. The stream stops after each
     delivery and resumes from its checkpoint, as it does when it is run on a schedule.
     """
+    inbox = f"{env.config.output}/streams/{job.name}/inbox"
+    if files.exists(env.spark, inbox):
+        raise FileExistsError(f"{job.name} was backfilled before, and would count its rows twice")
     rows = job.relevant(export.file(job.file))
     arrival = time_slot(F.col(ARRIVAL_COLUMNS[job.file]), seconds=1)
     shares = [number / deliveries for number in range(1, deliveries)]
     cuts = rows.select(arrival.alias("arrival")).approxQuantile("arrival", shares, 0.01)
-    inbox = f"{env.config.output}/streams/{job.name}/inbox"
     for start, end in pairwise([float("-inf"), *cuts, float("inf")]):
         rows.where((arrival > start) & (arrival <= end)).write.mode("append").parquet(inbox)
         follow(env, job, inbox).awaitTermination()

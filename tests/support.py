@@ -7,6 +7,7 @@ from datetime import datetime
 import duckdb
 import pyarrow as pa
 
+from sitesunset.changes import Append
 from sitesunset.config import Policy
 from sitesunset.sources.export import FILE_SCHEMAS
 from sitesunset.sources.schemas import SCHEMAS, column_types
@@ -92,8 +93,10 @@ def bag(rows):
 
 def foreseen(job):
     """The content of each table after a job, by its preview, if the history was empty."""
-    changes = job.preview()
-    return {name: bag(getattr(change, "after", change.rows)) for name, change in changes.items()}
+    return {
+        name: bag(change.rows if isinstance(change, Append) else change.after)
+        for name, change in job.preview().items()
+    }
 
 
 def duck(export):

@@ -4,7 +4,7 @@ from pathlib import Path
 import pytest
 
 from sitesunset import cli
-from sitesunset.plans.reports import REPORTS
+from sitesunset.plans.report_catalog import REPORTS
 
 TOOL = "--title Move --registration lms.iframe --url https://move.example.org/"
 COMMANDS = [
@@ -16,7 +16,9 @@ COMMANDS = [
     "purge {list} --dry-run",
     "undo-purge {list} --dry-run",
     "cap {list} --keep 3 --dry-run",
+    "resync-site-users --dry-run",
     "remove-unknown-members --dry-run",
+    "remove-unknown-members; undo-repair {list}",
     "retire",
     "retype --to-type questionnaire --dry-run",
     f"roll-out {TOOL} --cohort {{list}} --dry-run",
@@ -31,8 +33,10 @@ COMMANDS = [
     "check-coverage {list}",
     "purge-collateral {list}",
     "lock-collateral {list}",
+    "undo-readiness {list}",
     f"find-installs {TOOL}",
     f"rollout-coverage {TOOL}",
+    "position-clashes Migration",
     "create-history --replace",
     "compact-archives",
     "export-log",
@@ -40,7 +44,9 @@ COMMANDS = [
     "inventory --tsv",
     "rosters",
     "migration-status Wave",
-    "report footprint",
+    "plan-waves --waves 3 --tsv",
+    "report site_footprint_rollup",
+    "backfill site_status",
     "follow site_status {export}/site_record.*",
 ]
 
@@ -66,13 +72,15 @@ def run(spark, odd_export, tmp_path, text_file, capsys):
 
 
 def test_every_command_is_tried_here():
-    assert {command.split()[0] for command in COMMANDS} == {*cli.JOBS, *cli.OTHER_COMMANDS}
+    tried = {step.split()[0] for command in COMMANDS for step in command.split(";")}
+    assert tried == {*cli.JOBS, *cli.OTHER_COMMANDS}
 
 
 @pytest.mark.parametrize("command", COMMANDS)
 def test_command_runs_and_a_dry_run_writes_nothing(run, tmp_path, command):
-    code, printed = run(command)
-    assert code == 0 and printed
+    for step in command.split(";"):
+        code, printed = run(step)
+        assert code == 0 and printed
     assert not ("--dry-run" in command and (tmp_path / "output").exists())
 
 
@@ -82,6 +90,13 @@ def test_report_is_written_under_a_stamp(run, tmp_path, name):
     assert list(Path(tmp_path, "output", "reports").glob(f"{name}.????-??-??-??-??/part-*"))
 
 
+def test_help_says_what_each_report_is(capsys):
+    with pytest.raises(SystemExit):
+        cli.main(["report", "--help"])
+    printed = capsys.readouterr().out
+    assert all(f"{name}: {report.summary}" in printed for name, report in REPORTS.items())
+
+
 def test_commands_build_on_each_other(run):
     assert "site_user" in run("verify-purge {list}")[1]
     assert run("purge {list}") == (0, "the warehouse is at version 1\n")
@@ -95,6 +110,8 @@ def test_commands_build_on_each_other(run):
     [
         ("purge /no/such/list", "FileNotFoundError: /no/such/list"),
         ("cap {list} --keep -1", "cannot be negative"),
+        ("plan-waves --waves 0", "at least one wave"),
+        ("undo-repair {list}", "no repair has run"),
         ("purge {list} --on-database", "names no database"),
         ("follow site_status /no/such/inbox", "does not exist"),
         ("restore {list} --snapshot grants_1", "there are ['grants_20210601', 'grants_23030108']"),

@@ -119,6 +119,16 @@ def test_backups_of_a_database_run_go_to_the_warehouse_and_restore_it(spark, pla
     assert bag(platform.read("realm_grant")) == bag(PLATFORM["realm_grant"][1:])
 
 
+def test_one_table_can_lose_and_gain_rows_in_one_transaction(platform):
+    platform.insert("realm_member", [(1, "cy", OWNER, "1", "0")])
+
+    changed = members.resync_site_users(platform.env).run_on_database()
+
+    # bob is not active, and the padded site has no realm and so no members.
+    assert changed == {"site_user": 3}
+    assert bag(platform.read("site_user")) == bag([("a1", "ann", -1)] * 2 + [("a1", "cy", -1)])
+
+
 def test_nulls_are_matched_and_assigned(spark, platform):
     tables = platform.env.base
     titles = frame(spark, "site_id string, title string", [("a1", "New"), ("a1 ", None)])

@@ -5,10 +5,10 @@ from datetime import UTC
 from pathlib import Path
 
 from sitesunset.operators import health
-from sitesunset.plans import repairs
+from sitesunset.plans import members, repairs
 from sitesunset.queries.health import classify_responses, group_unknown_errors
 from sitesunset.sources.reports import read_tsv
-from tests.support import RUN_TIME, bag
+from tests.support import RUN_TIME, bag, ids
 
 
 def response(body, status, site="a1"):
@@ -90,6 +90,21 @@ def test_repair_removes_users_everywhere_and_keeps_the_first_copy(environment):
     assert bag(copy.select("realm_key", "user_id")) == bag(memberships)
 
 
+def test_undoing_a_repair_refills_only_listed_users_and_no_purged_site(spark, environment):
+    env = environment(
+        user_id_map=[("u1", "ann"), ("u2", "bob")],
+        realm=[(1, "/site/a1"), (2, "/site/b1"), (3, "/site/b1/group/g")],
+        realm_member=[(1, "u1"), (1, "u1"), (2, "u1"), (3, "u1"), (1, "u2")],
+        response=numbered(response("eid=id=ann", "400"), response("eid=id=bob", "400")),
+    )
+    repairs.remove_unknown_members(env).run()
+    members.purge(env, ids(spark, "b1")).run()
+
+    for _ in range(2):
+        after = repairs.undo_repair(env, ids(spark, "ann", "nobody", column="eid")).run().after
+        assert bag(after["realm_member"].select("realm_key", "user_id")) == bag([(1, "u1")])
+
+
 def test_errors_are_grouped_by_what_went_wrong(tables):
     def trace(depth):
         return "Unhandled fault" + "".join(f"\n\tat Step{n}.run(line {n})" for n in range(depth))

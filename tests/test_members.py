@@ -146,6 +146,35 @@ def test_retirement_locks_and_purges_in_one_commit(spark, environment):
     assert bag(retirement.retirement_summary(env, receipt)) == bag([("a1", 1, 3, 5, 1)])
 
 
+def test_resync_leaves_no_mismatch_and_keeps_a_copy(environment):
+    users = [("a1", "ann", 0), *[("a1", "bob", 1)] * 2, ("a1", "cy", 1), ("gone", "x", 1)]
+    env = environment(**PLATFORM | {"site_user": users})
+    job = members.resync_site_users(env)
+    expected = foreseen(job)
+
+    after = job.run().after
+
+    mended = [("a1", "ann", 0), ("gone", "x", 1), ("a10", "bob", -1), ("b1", "ann", 1)]
+    assert bag(after["site_user"]) == expected["site_user"] == bag(mended)
+    assert bag(after["site_user_before_resync_2024_02_01_08_05"]) == bag(users)
+    assert memberships.mismatches(after).isEmpty()
+
+
+def test_readiness_tells_what_an_undo_would_achieve(spark, environment):
+    env = environment(**PLATFORM, archive_site_user=[("b1", "ann", 1)])
+    members.purge(env, ids(spark, "a1")).run()
+
+    readiness = memberships.undo_readiness(env.tables(), ids(spark, "a1", "a1", "b1", "typo"))
+
+    assert bag(readiness) == bag(
+        [
+            ("a1", 3, 2, 5, 5, "ready"),
+            ("b1", 1, 0, 0, 0, "nothing_missing"),
+            ("typo", 0, 0, 0, 0, "nothing_archived"),
+        ]
+    )
+
+
 def test_a_drill_refuses_an_output_folder_in_use(spark, environment):
     env = environment(**PLATFORM)
     members.purge(env, ids(spark, "a1")).run()

@@ -10,7 +10,7 @@ from pyspark.errors import StreamingQueryException
 from sitesunset.queries import streams_sql, trial
 from sitesunset.queries.read_only_sql import REVOKE_GRANTS_BY_ID
 from sitesunset.streaming import repairs, runner
-from sitesunset.streaming.catalog import STREAMS, follow_by_name
+from sitesunset.streaming.catalog import STREAMS, backfill_by_name, follow_by_name
 from tests.odd_export import file_table
 from tests.support import Crash, bag, duck
 
@@ -67,6 +67,19 @@ def test_streams_can_share_a_warehouse_at_the_same_time(spark, odd_export):
         assert bag(STREAMS[name].result(env.tables())) == stated_result(odd_export, name)
 
 
+def test_a_stream_is_backfilled_once_and_then_follows_its_inbox(spark, odd_export, tmp_path):
+    env, name = trial.environment(spark, odd_export), "daily_actions"
+    history = bag(backfill_by_name(env, name))
+    with pytest.raises(FileExistsError, match="backfilled before"):
+        backfill_by_name(env, name)
+
+    arrival = file_table("site_record", [(-1, "action", "a1", NOON, NOON, "X")])
+    pq.write_table(arrival, tmp_path / "new.parquet")
+    totals = STREAMS[name].result(follow_by_name(env, name, str(tmp_path)))
+
+    assert bag(totals) == history + bag([(NOON.date(), "X", 1, 1)])
+
+
 def test_a_lost_checkpoint_is_noticed(spark, odd_export):
     env, job = trial.environment(spark, odd_export), STREAMS["site_status"]
     runner.absorb_batch(env, job, env.base["site_record"], batch_id=3)
