@@ -30,4 +30,4 @@ def derived_id(parent_id: Column, *labels: str) -> Column:
 
     A random id would change when a lost task runs again, leaving other rows pointing nowhere.
     """
-    return F.upper(F.md5(F.concat(F.lit(repr(labels)), parent_id)))
+    return F.hex(F.unhex(F.md5(F.concat(F.lit(repr(labels)), parent_id))))

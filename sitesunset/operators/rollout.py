@@ -10,7 +10,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from sitesunset.algorithms.joins import count_by, distinct_keys, lookup, with_totals
+from sitesunset.algorithms.joins import count_by, distinct_keys, lookup, stack, with_totals
 from sitesunset.changes import Changes, Delete, Insert, Update
 from sitesunset.execution import materialize, sized
 from sitesunset.functions.text import derived_id
@@ -62,37 +62,47 @@ def roll_out(tables: Tables, tool: Tool, run_id: str, cohort: DataFrame | None =
     A `cohort` of eids limits only who gets a page; the other steps finish partial installs
     anywhere. New ids derive from the parent's id and `run_id`, which must differ between runs.
     """
-    pages, tools, properties = tables["site_page"], tables["site_tool"], tables["tool_property"]
+    pages = missing_pages(tables, tool, run_id, cohort)
+    placements = missing_placements(tables, tool, run_id, pages)
+    sources = missing_sources(tables, tool, placements)
+    return {
+        "site_page": Insert(tables["site_page"], pages),
+        "site_tool": Insert(tables["site_tool"], placements),
+        "tool_property": Insert(tables["tool_property"], sources),
+    }
+
+
+def missing_pages(
+    tables: Tables, tool: Tool, run_id: str, cohort: DataFrame | None = None
+) -> DataFrame:
+    """A new page for each known user's workspace that has none with the tool's exact title."""
     users = tables["user_id_map"]
     if cohort is not None:
         users = lookup(users, distinct_keys(cohort, "eid"), "eid", "left_semi")
+    served = distinct_keys(tables["site_page"].where(tool.has_title), "site_id")
+    bare = sites_of_type(tables["site"], [WORKSPACE_TYPE]).join(served, "site_id", "left_anti")
+    page_id = derived_id(F.col("site_id"), "page", tool.title, run_id).alias("page_id")
+    pages = materialize(existing_sites(bare, workspace_ids(users)).select(page_id, "site_id"))
+    return _with_values(pages, title=tool.title, layout="0", site_order=MENU_POSITION, popup="0")
+
+
+def missing_placements(tables: Tables, tool: Tool, run_id: str, new_pages: DataFrame) -> DataFrame:
+    """A new tool for each page of that title, old or new, that has no tool of that title."""
+    occupied = distinct_keys(tables["site_tool"].where(tool.has_title), "page_id")
+    old_pages = tables["site_page"].where(tool.has_title).join(occupied, "page_id", "left_anti")
+    tool_id = derived_id(F.col("page_id"), "tool", tool.title, run_id).alias("tool_id")
+    tools = stack([old_pages, new_pages]).select(tool_id, "page_id", "site_id")
+    return _with_values(
+        tools, registration=tool.registration, page_order=0, title=tool.title, layout_hints="0"
+    )
 
-    titled_pages = pages.where(tool.has_title).select("page_id", "site_id")
-    workspaces = sites_of_type(tables["site"], [WORKSPACE_TYPE])
-    bare = workspaces.join(distinct_keys(titled_pages, "site_id"), "site_id", "left_anti")
-    bare = existing_sites(bare, workspace_ids(users))
-    page_id = derived_id(F.col("site_id"), "page", tool.title, run_id)
-    new_pages = materialize(bare.select(page_id.alias("page_id"), "site_id"))
-
-    occupied = distinct_keys(tools.where(tool.has_title), "page_id")
-    tool_id = derived_id(F.col("page_id"), "tool", tool.title, run_id)
-    empty_pages = titled_pages.join(occupied, "page_id", "left_anti").unionByName(new_pages)
-    new_tools = empty_pages.select(tool_id.alias("tool_id"), "page_id", "site_id")
 
-    linked = distinct_keys(properties.where(tool.is_source), "site_id")
-    placements = tools.where(tool.is_placement).select(*new_tools.columns).unionByName(new_tools)
+def missing_sources(tables: Tables, tool: Tool, new_placements: DataFrame) -> DataFrame:
+    """A new source for each placement of the tool, old or new, unless its site already has one."""
+    linked = distinct_keys(tables["tool_property"].where(tool.is_source), "site_id")
+    placements = stack([tables["site_tool"].where(tool.is_placement), new_placements])
     unlinked = lookup(placements, linked, "site_id", "left_anti").select("site_id", "tool_id")
-
-    page_values = dict(title=tool.title, layout="0", site_order=MENU_POSITION, popup="0")
-    tool_values = dict(
-        registration=tool.registration, page_order=0, title=tool.title, layout_hints="0"
-    )
-    source_values = dict(prop_name=SOURCE_PROPERTY, prop_value=tool.url)
-    return {
-        "site_page": Insert(pages, _with_values(new_pages, page_values)),
-        "site_tool": Insert(tools, _with_values(new_tools, tool_values)),
-        "tool_property": Insert(properties, _with_values(unlinked, source_values)),
-    }
+    return _with_values(unlinked, prop_name=SOURCE_PROPERTY, prop_value=tool.url)
 
 
 def cohort_users(user_id_map: DataFrame, cohort: DataFrame) -> DataFrame:
@@ -188,5 +198,5 @@ def position_clashes(site_page: DataFrame, title: str, position: int = MENU_POSI
     ).where("site_order IS NOT NULL AND pages_after > 1")
 
 
-def _with_values(rows: DataFrame, values: dict[str, str | int]) -> DataFrame:
+def _with_values(rows: DataFrame, **values: str | int) -> DataFrame:
     return rows.withColumns({name: F.lit(value) for name, value in values.items()})

@@ -25,6 +25,9 @@ from sitesunset.execution import ActionPool
 from sitesunset.sources import files
 from sitesunset.sources.schemas import SCHEMAS, Tables, empty_table
 
+# A table that has been added to this often is rewritten as one folder.
+MAX_FOLDERS = 256
+
 
 class TableExistsError(FileExistsError):
     """A job would replace a table that it may only create."""
@@ -162,7 +165,7 @@ class Version(Mapping[str, DataFrame]):
         """
         clear = set(split.commit.clear_parts)
         tables = {
-            name: stored._replace(parts=[p for p in stored.parts if p.split("/")[0] not in clear])
+            name: stored._replace(parts=[p for p in stored.parts if _folder_of(p) not in clear])
             for name, stored in self.commit.tables.items()
         }
         return Version(self.warehouse, self.number, Commit(tables=tables))
@@ -248,7 +251,16 @@ class Transaction:
         self.commit.tables[name] = Stored(SCHEMAS[name])
 
     def append(self, name: str, rows: DataFrame) -> None:
-        """Add `rows` to a table, or start it with them. Earlier rows are not read or written."""
+        """Add `rows` to a table, or start it with them.
+
+        Earlier rows are not read or written, except once in `MAX_FOLDERS` times, so that a stream
+        does not leave a folder for every batch.
+        """
+        stored = self.before.commit.tables.get(name)
+        is_unchanged = stored is not None and stored == self.commit.tables.get(name)
+        if is_unchanged and len(set(map(_folder_of, stored.parts))) >= MAX_FOLDERS:
+            earlier = self._warehouse.read_parts(stored.schema, stored.parts)
+            self.commit.tables[name] = stored._replace(parts=[self._write(name, earlier)])
         self._attach(name, _schema_of(rows), [self._write(name, rows)])
 
     def appended(self, name: str) -> DataFrame:
@@ -352,3 +364,7 @@ def _schema_of(rows: DataFrame) -> str:
 
 def _part_of(file_location: str) -> str:
     return "/".join(file_location.split("/")[-2:])
+
+
+def _folder_of(part: str) -> str:
+    return part.split("/")[0]

@@ -21,7 +21,8 @@ from sitesunset.operators.action_log import (
 from sitesunset.sources.keyed_table import KeyedTable
 from sitesunset.sources.schemas import Tables
 from sitesunset.sources.warehouse import Transaction, Version
-from sitesunset.streaming.runner import StreamJob, first_sightings
+from sitesunset.streaming.history import first_sightings, not_before
+from sitesunset.streaming.runner import StreamJob
 
 # A longer pause between two rows of one action starts a new run.
 RUN_GAP = timedelta(minutes=30)
@@ -45,7 +46,7 @@ def _count_days(env: Environment, transaction: Transaction, batch: Tables) -> No
     rows = _timed_actions(batch).selectExpr(
         "CAST(action_time AS DATE) AS action_day", "action_taken", "site_id"
     )
-    new_sites = first_sightings(transaction, "daily_action_sites", rows.dropna())
+    new_sites = first_sightings(transaction, "daily_action_sites", rows.dropna(), "action_day")
     totals = count_by(["action_day", "action_taken"], log_rows=rows, sites=new_sites)
     DAILY_TOTALS.upsert(transaction, totals)
 
@@ -88,13 +89,14 @@ def _track_runs(env: Environment, transaction: Transaction, batch: Tables) -> No
     )
     sightings = rows.select(*slot, "site_id").dropna()
     transaction.append(RUN_SITES, sightings.distinct())
-    if stored.is_stored(RUNS):
-        bursts, sightings = stack([stored[RUNS], bursts]), stack([stored[RUN_SITES], sightings])
+    has_history = stored.is_stored(RUNS)
 
     run = ["action_taken", "started_at"]
-    runs = materialize(_join_bursts(bursts))
+    runs = materialize(_join_bursts(stack([stored[RUNS], bursts]) if has_history else bursts))
     slots_of_run = F.explode(F.sequence(_slot("started_at"), _slot("ended_at"))).alias("slot")
     touched = runs.where("sites IS NULL").select(*run, slots_of_run)
+    if has_history:
+        sightings = stack([not_before(stored[RUN_SITES], "slot", touched, "slot"), sightings])
     recounted = lookup(sightings, touched, slot).groupBy(*run).agg(F.count_distinct("site_id"))
     counted = runs.join(recounted.toDF(*run, "recounted"), run, "left")
     sites = "coalesce(sites, recounted, 0) AS sites"

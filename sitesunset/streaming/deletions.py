@@ -15,6 +15,7 @@ from sitesunset.operators.migrations import match_requests_to_purges
 from sitesunset.sources.keyed_table import KeyedTable
 from sitesunset.sources.schemas import Tables
 from sitesunset.sources.warehouse import Transaction, Version
+from sitesunset.streaming.history import not_before
 from sitesunset.streaming.runner import StreamJob
 
 # A purge serves the requests of this long before it.
@@ -30,7 +31,8 @@ QUEUE = KeyedTable(
 # A further purge can only bring a request's purge forward, so the least one seen is right.
 REQUESTS = KeyedTable(
     "served_requests",
-    "record_id bigint, site_id string, requested_at timestamp_ntz, purged_at timestamp_ntz",
+    "record_id bigint, site_id string, requested_at timestamp_ntz, day date, "
+    "purged_at timestamp_ntz",
     merge={"purged_at": F.min},
 )
 
@@ -53,35 +55,40 @@ def _queue(tables: Version) -> DataFrame:
 def _match(env: Environment, transaction: Transaction, batch: Tables) -> None:
     """Match the batch with itself and with those stored rows that lie within its reach."""
     requests = batch["delete_choice"].dropna(subset=["site_id", "consent_time"])
-    requests = requests.selectExpr("record_id", "site_id", "consent_time AS requested_at")
+    requests = requests.selectExpr(
+        "record_id", "site_id", "consent_time AS requested_at", "date(consent_time) AS day"
+    )
     purges = site_actions(batch["action_log"], DELETE_MEMBERS)
-    purges = purges.selectExpr("site_id", "action_time AS purged_at")
+    purges = purges.selectExpr("site_id", "action_time AS purged_at", "date(action_time) AS day")
     transaction.append(PURGES, purges)
 
     stored = transaction.before
     if stored.is_stored(PURGES):
         earlier = stored[REQUESTS.name].select(*requests.columns)
         requests, purges = (
-            stack([requests, _within_reach(earlier, "requested_at", purges, "purged_at")]),
-            stack([purges, _within_reach(stored[PURGES], "purged_at", requests, "requested_at")]),
+            stack([requests, _within_reach(earlier, purges)]),
+            stack([purges, _within_reach(stored[PURGES], requests)]),
         )
     REQUESTS.upsert(transaction, match_requests_to_purges(requests, purges, SERVICE_DEADLINE))
 
 
-def _within_reach(rows: DataFrame, time: str, arrivals: DataFrame, arrival_time: str) -> DataFrame:
-    """The `rows` no further than the deadline from the span of their site's `arrivals`."""
-    deadline = F.lit(SERVICE_DEADLINE)
-    spans = arrivals.groupBy("site_id").agg(
-        (F.min(arrival_time) - deadline).alias("reach_from"),
-        (F.max(arrival_time) + deadline).alias("reach_to"),
+def _within_reach(rows: DataFrame, arrivals: DataFrame) -> DataFrame:
+    """The `rows` whose `day` is within the deadline of the span of their site's `arrivals`."""
+    reaches = arrivals.select(
+        "site_id",
+        F.date_sub("day", SERVICE_DEADLINE.days).alias("earliest"),
+        F.date_add("day", SERVICE_DEADLINE.days).alias("latest"),
+    )
+    spans = reaches.groupBy("site_id").agg(
+        F.min("earliest").alias("earliest"), F.max("latest").alias("latest")
     )
-    near = lookup(rows, spans, "site_id").where(f"{time} BETWEEN reach_from AND reach_to")
-    return near.select(*rows.columns)
+    near = lookup(not_before(rows, "day", reaches, "earliest"), spans, "site_id")
+    return near.where("day BETWEEN earliest AND latest").select(*rows.columns)
 
 
 def _served_requests(tables: Version) -> DataFrame:
     wait = seconds_between(F.col("requested_at"), F.col("purged_at"))
-    return REQUESTS.read(tables).withColumn("wait_seconds", wait)
+    return REQUESTS.read(tables).drop("day").withColumn("wait_seconds", wait)
 
 
 DELETION_QUEUE = StreamJob(

@@ -11,7 +11,8 @@ from sitesunset.operators import health
 from sitesunset.sources.keyed_table import KeyedTable
 from sitesunset.sources.schemas import Tables
 from sitesunset.sources.warehouse import Transaction
-from sitesunset.streaming.runner import StreamJob, first_sightings
+from sitesunset.streaming.history import first_sightings
+from sitesunset.streaming.runner import StreamJob
 
 CHECK_LOG = "check_log"
 MEMBERSHIP_COUNTS = "memberships_by_eid"

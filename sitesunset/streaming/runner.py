@@ -21,6 +21,8 @@ from sitesunset.sources.warehouse import ConcurrentCommitError, Transaction, Ver
 
 MAX_BATCH_BYTES = 64 * 1024**3
 ARRIVAL_COLUMNS = {"site_record": "arrived_at", "raw_text": "received_at"}
+# The two feeds of a stream. Each has its own checkpoint and batch numbers.
+LIVE, BACKFILL = "live", "backfill"
 
 
 @dataclass(frozen=True)
@@ -49,13 +51,15 @@ class StreamJob:
         return file_rows.where(" OR ".join(STACKED_TABLES[t].condition for t in self.inputs))
 
 
-def absorb_batch(env: Environment, job: StreamJob, rows: DataFrame, batch_id: int) -> None:
+def absorb_batch(
+    env: Environment, job: StreamJob, rows: DataFrame, batch_id: int, feed: str = LIVE
+) -> None:
     """Commit a batch's effect together with its number, or skip it if that number is on record.
 
     Spark hands over a batch again if it stopped between this commit and its own checkpoint. If
     another job or stream commits first, the batch is worked out again on that job's result.
     """
-    mark = f"stream:{job.name}"
+    mark = f"stream:{job.name}:{feed}"
     batch = {table: unstack(rows, table) for table in job.inputs}
     while True:
         with suppress(ConcurrentCommitError), short_lived_intermediates():
@@ -70,7 +74,7 @@ def absorb_batch(env: Environment, job: StreamJob, rows: DataFrame, batch_id: in
 
 
 def follow(
-    env: Environment, job: StreamJob, inbox: str, interval: str | None = None
+    env: Environment, job: StreamJob, inbox: str, interval: str | None = None, feed: str = LIVE
 ) -> StreamingQuery:
     """Absorb the new Parquet files in `inbox`: those there now, or more after every `interval`."""
     reader = env.spark.readStream.schema(FILE_SCHEMAS[job.file])
@@ -78,8 +82,8 @@ def follow(
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
     return (
         job.relevant(arriving)
-        .writeStream.foreachBatch(lambda rows, batch_id: absorb_batch(env, job, rows, batch_id))
-        .option("checkpointLocation", f"{env.config.output}/streams/{job.name}/checkpoint")
+        .writeStream.foreachBatch(lambda rows, number: absorb_batch(env, job, rows, number, feed))
+        .option("checkpointLocation", f"{env.config.output}/streams/{job.name}/{feed}/checkpoint")
         .trigger(**trigger)
         .start()
     )
@@ -91,7 +95,7 @@ def replay(env: Environment, job: StreamJob, export: Export, deliveries: int = 2
     The export's rows are delivered as files in their order of arrival. The stream stops after each
     delivery and resumes from its checkpoint, as it does when it is run on a schedule.
     """
-    inbox = f"{env.config.output}/streams/{job.name}/inbox"
+    inbox = f"{env.config.output}/streams/{job.name}/{BACKFILL}/inbox"
     if files.exists(env.spark, inbox):
         raise FileExistsError(f"{job.name} was backfilled before, and would count its rows twice")
     rows = job.relevant(export.file(job.file))
@@ -100,18 +104,5 @@ def replay(env: Environment, job: StreamJob, export: Export, deliveries: int = 2
     cuts = rows.select(arrival.alias("arrival")).approxQuantile("arrival", shares, 0.01)
     for start, end in pairwise([float("-inf"), *cuts, float("inf")]):
         rows.where((arrival > start) & (arrival <= end)).write.mode("append").parquet(inbox)
-        follow(env, job, inbox).awaitTermination()
+        follow(env, job, inbox, feed=BACKFILL).awaitTermination()
     return job.result(env.tables())
-
-
-def first_sightings(transaction: Transaction, table: str, rows: DataFrame) -> DataFrame:
-    """Add to `table` the distinct `rows` that no earlier batch had, and return those.
-
-    Summing them over the batches gives an exact distinct count.
-    """
-    fresh = rows.distinct()
-    if transaction.before.is_stored(table):
-        repeated = transaction.before[table].join(fresh, rows.columns, "left_semi")
-        fresh = fresh.join(repeated, rows.columns, "left_anti")
-    transaction.append(table, fresh)
-    return transaction.appended(table)

@@ -11,6 +11,7 @@ from sitesunset.execution import sized
 from sitesunset.operators import access, integrity, inventory, memberships, migrations, sites
 from sitesunset.operators.realms import Match, match_realms
 from sitesunset.queries import read_only, trial
+from sitesunset.streaming.history import not_before
 
 SLOW_OPERATORS = "CartesianProduct|BroadcastNestedLoopJoin|EvalPython"
 CLUSTER_IN_MINIATURE = {
@@ -103,3 +104,15 @@ def test_few_rows_of_a_large_table_are_measured_and_then_broadcast(spark):
     assert sized(small) is small
     assert "Broadcast" not in plan_of(lookup(large, few, "id"))
     assert "Exchange hashpartitioning" not in plan_of(lookup(large, sized(few), "id"))
+
+
+@pytest.mark.parametrize("time", ["id", "DATE '2020-01-01' + int(id)"])
+def test_a_batch_does_not_read_the_files_of_much_older_ones(spark, tmp_path, time):
+    days = spark.range(0, 1_000, 1, 10).selectExpr("id", f"{time} AS time")
+    days.write.parquet(str(tmp_path / "history"))
+    history = spark.read.parquet(str(tmp_path / "history"))
+    with settings(spark, {"spark.sql.adaptive.enabled": "false"}):
+        recent = not_before(history, "time", days.where("id >= 950"), "time")
+        assert len(recent.collect()) == 50
+    scan = recent._jdf.queryExecution().executedPlan().collectLeaves().head()
+    assert scan.metrics().apply("numOutputRows").value() <= 100

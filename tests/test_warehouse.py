@@ -98,6 +98,16 @@ def test_only_files_that_hold_a_key_are_rewritten(spark, warehouse):
     assert all(Path(warehouse.part_path(part)).exists() for part in loaded)
 
 
+def test_many_appends_do_not_leave_many_folders(spark, warehouse, monkeypatch):
+    monkeypatch.setattr("sitesunset.sources.warehouse.MAX_FOLDERS", 3)
+    for key, folders in zip("abcde", [1, 2, 3, 2, 3]):
+        with warehouse.transaction("batch") as transaction:
+            transaction.append("log", ids(spark, key))
+        assert len(transaction.after.paths("log")) == folders
+        assert bag(transaction.after.appended("log")) == bag(key)
+    assert bag(warehouse.read()["log"]) == bag(["old", *"abcde"])
+
+
 def test_a_narrowed_version_sees_what_other_jobs_did_meanwhile(spark, warehouse):
     with warehouse.transaction("split") as transaction:
         transaction.set_apart("live", ids(spark, "a"))
