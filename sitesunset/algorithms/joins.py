@@ -50,10 +50,11 @@ def count_by(keys: Sequence[str], /, **parts: DataFrame) -> DataFrame:
 
 
 def count_among(keys: DataFrame, /, **parts: DataFrame) -> DataFrame:
-    """`count_by` the columns of `keys`, for its rows only. Keys may repeat."""
-    names = keys.columns
-    among = {name: lookup(part, keys, names, "left_semi") for name, part in parts.items()}
-    return count_by(names, **among)
+    """`count_by` the columns of `keys`, for its rows only. Keys may repeat.
+
+    Spark moves the join before the count if it can broadcast `keys`. If not, only counts travel.
+    """
+    return count_by(keys.columns, **parts).join(keys, keys.columns, "left_semi")
 
 
 def with_totals(rows: DataFrame, totals: DataFrame, *keys: str) -> DataFrame:

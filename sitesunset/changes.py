@@ -6,13 +6,15 @@ updated. The warehouse and the database apply the same objects, so preview and e
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sitesunset.algorithms.joins import lookup
+from sitesunset.execution import fits_broadcast
 
 
 @dataclass(frozen=True, eq=False)
@@ -55,7 +57,7 @@ class Delete:
 
     def apply(self, part: DataFrame) -> DataFrame:
         """What is left of any part of the table."""
-        return self._match(part, "left_anti")
+        return _only_where(part, self.where, self.keys, partial(self._match, how="left_anti"))
 
     def _match(self, part: DataFrame, how: str) -> DataFrame:
         names = self.keys.columns
@@ -67,11 +69,15 @@ class Delete:
 
 @dataclass(frozen=True, eq=False)
 class Update:
-    """Sets columns of `before` from `values`, which has one row per `key` to change."""
+    """Sets columns of `before` from `values`, which has one row per `key` to change.
+
+    `among` may give a condition that holds for all of those rows. It only saves work.
+    """
 
     before: DataFrame
     values: DataFrame
     key: str
+    among: Column | None = None
 
     @property
     def keys(self) -> DataFrame:
@@ -88,7 +94,7 @@ class Update:
 
     def apply(self, part: DataFrame) -> DataFrame:
         """What becomes of any part of the table."""
-        return self._assign(part, "left")
+        return _only_where(part, self.among, self.values, partial(self._assign, how="left"))
 
     def _assign(self, part: DataFrame, how: str) -> DataFrame:
         assigned = [name for name in self.values.columns if name != self.key]
@@ -132,3 +138,12 @@ def combine(first: Changes, second: Changes) -> Changes:
             raise ValueError(f"both jobs change {table}; run one after the other")
         combined[table] = Append(first[table].rows.unionByName(second[table].rows))
     return combined
+
+
+def _only_where(
+    part: DataFrame, where: Column | None, keys: DataFrame, join: Callable[[DataFrame], DataFrame]
+) -> DataFrame:
+    """`join(part)`. If its `keys` force a shuffle, the rows that `where` rules out go around it."""
+    if where is None or fits_broadcast(keys):
+        return join(part)
+    return join(part.where(where)).unionByName(part.where(~where.eqNullSafe(True)))

@@ -35,7 +35,7 @@ from sitesunset.plans.report_catalog import REPORTS, Report, write_report
 from sitesunset.session import build_session
 from sitesunset.sources.database import StaleReadError
 from sitesunset.sources.warehouse import ConcurrentCommitError, Version
-from sitesunset.streaming.catalog import STREAMS, backfill_by_name, follow_by_name
+from sitesunset.streaming.catalog import STREAMS, backfill_by_name, follow_by_name, write_result
 from sitesunset.streaming.runner import StreamJob
 
 SHOWN_ROWS = 20
@@ -115,6 +115,7 @@ OTHER_COMMANDS: dict[str, tuple[Callable[..., DataFrame | Version], list[Argumen
     "create-history": (history.create_history_tables, [("--replace", {"action": "store_true"})]),
     "compact-archives": (history.compact_archives, []),
     "export-log": (history.export_action_log, []),
+    "export-table": (reports.export_table, [("table", {}), ("--version", {"type": int})]),
     "merge-migrations": (
         migration_tracking.merge_file,
         [("path", {"help": "Parquet file or folder of site records"})],
@@ -125,6 +126,7 @@ OTHER_COMMANDS: dict[str, tuple[Callable[..., DataFrame | Version], list[Argumen
     "plan-waves": (reports.write_wave_plan, [("--waves", {"type": int}), TSV]),
     "report": (write_report, [_one_of(REPORTS)]),
     "backfill": (backfill_by_name, [_one_of(STREAMS)]),
+    "stream-result": (write_result, [_one_of(STREAMS)]),
     "follow": (
         follow_by_name,
         [

@@ -72,15 +72,19 @@ def short_lived_intermediates() -> Iterator[None]:
         yield
 
 
+def fits_broadcast(rows: DataFrame) -> bool:
+    """Whether Spark's estimate of the size of `rows` is within the session's broadcast limit."""
+    estimate = rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+    return int(str(estimate)) <= rows.sparkSession._jconf.autoBroadcastJoinThreshold()
+
+
 def sized(rows: DataFrame) -> DataFrame:
     """Prepare `rows`, which are often few, to be joined to a large table.
 
     Spark judges a filtered table by the size of its input, and would shuffle the large table before
     finding out better. Unless that estimate allows a broadcast already, `rows` are materialized.
     """
-    estimate = rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
-    limit = rows.sparkSession._jconf.autoBroadcastJoinThreshold()
-    return rows if int(str(estimate)) <= limit else materialize(rows)
+    return rows if fits_broadcast(rows) else materialize(rows)
 
 
 def fetch_catalog(rows: DataFrame, what: str) -> list[Row]:

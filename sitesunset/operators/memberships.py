@@ -24,7 +24,7 @@ from sitesunset.algorithms.set_similarity import similar_sets
 from sitesunset.algorithms.substring_join import substring_join
 from sitesunset.changes import Append, Changes, Delete, Insert, Merge
 from sitesunset.config import ConfigError
-from sitesunset.execution import materialize, sized
+from sitesunset.execution import fits_broadcast, materialize, sized
 from sitesunset.operators.action_log import (
     DELETE_MEMBERS,
     UNDELETE_MEMBERS,
@@ -86,12 +86,14 @@ def purge(
     realms = matching_realm_keys(tables["realm"], sites, match)
     users = Delete(tables["site_user"], sites)
     members = Delete(tables["realm_member"], realms)
-    on_roster = members.before if roster_from is None else roster_from
+    # Two archives need these rows. If finding them shuffles the whole table, that is done once.
+    leaving = members.rows if fits_broadcast(realms) else materialize(members.rows)
+    on_roster = leaving if roster_from is None else roster_from
     return {
         **log.record(ids, DELETE_MEMBERS),
         "archive_roster": Append(roster(tables, on_roster, sites)),
         "archive_site_user": Append(users.rows),
-        "archive_realm_member": Append(members.rows),
+        "archive_realm_member": Append(leaving),
         "site_user": users,
         "realm_member": members,
         **unpublish_sites(tables["site"], sites),

@@ -181,7 +181,8 @@ def page_moves(site_page: DataFrame, title: str, position: int = MENU_POSITION)
 def reposition(site_page: DataFrame, title: str, position: int = MENU_POSITION) -> Changes:
     """Carry out the `page_moves`."""
     values = page_moves(site_page, title, position).selectExpr("page_id", "new_order AS site_order")
-    return {"site_page": Update(site_page, materialize(values), "page_id")}
+    may_move = (F.col("title") == title) | (F.col("site_order") == position)
+    return {"site_page": Update(site_page, materialize(values), "page_id", among=may_move)}
 
 
 def position_clashes(site_page: DataFrame, title: str, position: int = MENU_POSITION) -> DataFrame:

@@ -109,7 +109,7 @@ def retype_single_tool_sites(
     single = counts.where("tools = 1 AND wanted = 1")
     retyped = materialize(existing_sites(sites_of_type(tables["site"], [from_type]), single))
     values = retyped.withColumn("site_type", F.lit(to_type))
-    return {"site": Update(tables["site"], values, "site_id")}
+    return {"site": Update(tables["site"], values, "site_id", F.col("site_type") == from_type)}
 
 
 def unpublish_sites(site: DataFrame, ids: DataFrame) -> Changes:

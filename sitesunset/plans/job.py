@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import json
 import logging
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from typing import NamedTuple
 
@@ -36,6 +36,7 @@ class Job:
         plan: Works out the changes from the tables as they are.
         backup: Taken before anything is changed.
         counted: A table whose number of rows is reported before and after.
+        reads: Tables to copy from a live database together. Others are copied when first needed.
     """
 
     env: Environment
@@ -43,6 +44,7 @@ class Job:
     plan: Callable[[Tables], Changes]
     backup: Backup | None = None
     counted: str | None = None
+    reads: Sequence[str] = ()
 
     def preview(self) -> Changes:
         """What the job would change now."""
@@ -67,6 +69,7 @@ class Job:
         with Warehouse(env.spark, env.warehouse.root, live).transaction(self.name) as transaction:
             if hidden := sorted(filter(transaction.before.is_stored, live)):
                 raise ConfigError(f"the warehouse has its own {hidden}; use another output folder")
+            live.copy(self.reads)
             self._back_up(transaction)
             changes = self.plan(transaction.before)
             transaction.apply({name: changes.pop(name) for name in changes.keys() - live.keys()})

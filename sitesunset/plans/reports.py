@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from sitesunset.config import ConfigError
 from sitesunset.environment import Environment
 from sitesunset.operators import (
     access,
@@ -97,3 +98,11 @@ def write_position_clashes(
     """Write the menu positions that pages would share if those titled `title` were moved."""
     rows = rollout.position_clashes(env.tables()["site_page"], title, position)
     return write_table(rows, env.report_path("position_clashes"))
+
+
+def export_table(env: Environment, table: str, version: int | None = None) -> DataFrame:
+    """Write a table, as it is or was after an earlier job, as plain Parquet for other tools."""
+    tables = env.warehouse.read(version)
+    if table not in tables:
+        raise ConfigError(f"no table {table!r}; there are {sorted(tables)}")
+    return write_table(tables[table], env.report_path(f"{table}-version-{tables.number}"))

@@ -9,11 +9,15 @@ from pyspark.sql import SparkSession
 STARTUP_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # One batch or portion needs more generated classes than Spark keeps, and the next reuses them.
+    "spark.sql.codegen.cache.maxEntries": "2000",
 }
 JOIN_SETTINGS = {
     # By default Spark splits a hot join key only if that adds no shuffle. One site or account can
     # hold a third of a table, so the extra shuffle is always the better deal.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Skew is judged by compressed size, and the rows of one key compress far better than others.
+    "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
     # Do not sort a large table just to join it to partitions that were measured to be small.
     "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
 }

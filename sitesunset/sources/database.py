@@ -100,6 +100,10 @@ class DatabaseTables(Mapping[str, DataFrame]):
         self._copies: dict[str, DataFrame] = {}
         self._locks = {name: Lock() for name in self._schemas}
 
+    def copy(self, names: Sequence[str]) -> None:
+        """Copy these tables now and at the same time, so that they show nearly the same moment."""
+        side_by_side(self._spark, [partial(self.get, name) for name in names])
+
     def __getitem__(self, name: str) -> DataFrame:
         with self._locks[name]:
             if name not in self._copies:

@@ -19,7 +19,7 @@ from sitesunset.operators.action_log import (
     site_actions,
 )
 from sitesunset.sources.keyed_table import KeyedTable
-from sitesunset.sources.schemas import Tables
+from sitesunset.sources.schemas import Tables, empty_table
 from sitesunset.sources.warehouse import Transaction, Version
 from sitesunset.streaming.history import first_sightings, not_before
 from sitesunset.streaming.runner import StreamJob
@@ -27,6 +27,10 @@ from sitesunset.streaming.runner import StreamJob
 # A longer pause between two rows of one action starts a new run.
 RUN_GAP = timedelta(minutes=30)
 RUNS, RUN_SITES = "admin_runs", "admin_run_sites"
+RUN_SCHEMA = (
+    "action_taken string, started_at timestamp_ntz, ended_at timestamp_ntz, log_rows bigint, "
+    "sites bigint"
+)
 
 DAILY_TOTALS = KeyedTable(
     "daily_actions",
@@ -120,6 +124,12 @@ def _join_bursts(bursts: DataFrame) -> DataFrame:
     )
 
 
+def _runs(tables: Version) -> DataFrame:
+    if tables.is_stored(RUNS):
+        return tables[RUNS]
+    return empty_table(tables.warehouse.spark, RUN_SCHEMA)
+
+
 def _slot(time: str) -> Column:
     return time_slot(F.col(time), int(RUN_GAP.total_seconds()))
 
@@ -147,5 +157,5 @@ ADMIN_RUNS = StreamJob(
     summary="the administrators' runs, as bursts of one action",
     inputs=("action_log",),
     absorb=_track_runs,
-    result=lambda tables: tables[RUNS],
+    result=_runs,
 )

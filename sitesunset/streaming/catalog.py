@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 from sitesunset.config import ConfigError
 from sitesunset.environment import Environment
 from sitesunset.sources.export import Export
+from sitesunset.sources.reports import write_table
 from sitesunset.sources.warehouse import Version
 from sitesunset.streaming import action_log, deletions, read_only, repairs
 from sitesunset.streaming.runner import follow, replay
@@ -36,3 +37,8 @@ def backfill_by_name(env: Environment, name: str) -> DataFrame:
     if not isinstance(env.base, Export):
         raise ConfigError(f"environment {env.config.environment!r} names no export")
     return replay(env, STREAMS[name], env.base)
+
+
+def write_result(env: Environment, name: str) -> DataFrame:
+    """Write a stream's result so far under the run's stamp. The stream may keep running."""
+    return write_table(STREAMS[name].result(env.tables()), env.report_path(f"stream_{name}"))

@@ -40,13 +40,14 @@ COMMANDS = [
     "create-history --replace",
     "compact-archives",
     "export-log",
+    "log-targets; export-table action_log; export-table action_log --version 0",
     "merge-migrations {export}/site_record.parquet",
     "inventory --tsv",
     "rosters",
     "migration-status Wave",
     "plan-waves --waves 3 --tsv",
     "report site_footprint_rollup",
-    "backfill site_status",
+    "backfill site_status; stream-result site_status; stream-result admin_runs",
     "follow site_status {export}/site_record.*",
 ]
 
@@ -110,6 +111,7 @@ def test_commands_build_on_each_other(run):
     [
         ("purge /no/such/list", "FileNotFoundError: /no/such/list"),
         ("cap {list} --keep -1", "cannot be negative"),
+        ("export-table sites", "no table 'sites'"),
         ("plan-waves --waves 0", "at least one wave"),
         ("undo-repair {list}", "no repair has run"),
         ("purge {list} --on-database", "names no database"),

@@ -6,12 +6,14 @@ from contextlib import contextmanager
 import pytest
 from pyspark.sql import functions as F
 
-from sitesunset.algorithms.joins import lookup
+from sitesunset.algorithms.joins import count_among, lookup
+from sitesunset.changes import Delete, Update
 from sitesunset.execution import sized
 from sitesunset.operators import access, integrity, inventory, memberships, migrations, sites
 from sitesunset.operators.realms import Match, match_realms
 from sitesunset.queries import read_only, trial
 from sitesunset.streaming.history import not_before
+from tests.support import bag
 
 SLOW_OPERATORS = "CartesianProduct|BroadcastNestedLoopJoin|EvalPython"
 CLUSTER_IN_MINIATURE = {
@@ -97,6 +99,33 @@ def test_a_hot_key_is_split_between_two_aggregates(spark, how):
     assert "skew=true" in plan_of(total)
 
 
+@pytest.mark.parametrize("kind", [Delete, Update])
+def test_rows_that_cannot_change_are_not_shuffled(spark, kind):
+    rows = spark.range(90).selectExpr("id % 30 AS key", "array(1, 0, NULL)[id % 3] AS flag", "id")
+    flagged, keys = F.col("flag") == 1, spark.range(0, 20, 3).toDF("key")
+    change = {
+        Delete: Delete(rows, keys, flagged),
+        Update: Update(rows, keys.withColumn("id", -F.col("key")), "key", among=flagged),
+    }[kind]
+    with_broadcast = change.after
+    assert "Union" not in plan_of(with_broadcast)
+
+    with settings(spark, CLUSTER_IN_MINIATURE):
+        assert re.search(r"Union.*Join.*Filter", plan_of(change.after), re.DOTALL)
+        assert bag(change.after) == bag(with_broadcast) != bag(rows)
+
+
+def test_few_keys_filter_before_a_count_and_many_after_it(spark):
+    rows = spark.range(10**7).selectExpr("id % 99 AS key")
+
+    def plan():
+        return plan_of(count_among(spark.range(5).toDF("key"), first=rows, second=rows))
+
+    assert plan().index("Aggregate") < plan().index("Join")
+    with settings(spark, CLUSTER_IN_MINIATURE):
+        assert plan().index("Join") < plan().index("Aggregate")
+
+
 def test_few_rows_of_a_large_table_are_measured_and_then_broadcast(spark):
     large = spark.range(10_000_000)
     few = large.where("id < 5")
