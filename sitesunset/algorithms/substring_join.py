@@ -2,19 +2,23 @@
 
 Texts are cut into pieces, which meet the needles in an ordinary equi-join. A summary of bounded
 size says which pieces are worth cutting. It knows the lengths of the needles that start with given
-bytes, and has a one-word Bloom filter for each of three spellings of them: as they are, with digits
-masked, and with letters masked too.
+bytes, and has a one-word Bloom filter of those needles.
 
-A billion ids fill the first filter, but generated ids come in a few shapes however many there are.
-A text therefore gives about one piece per id in it. The summary merely saves work: a crowded one
-yields more pieces, never other results.
+A billion ids fill such filters, but generated ids come in a few shapes however many there are. If
+the pieces must be shuffled, the summary therefore also has filters of two masked spellings, which
+leaves about one piece per id in a text. It merely saves work: a crowded summary yields more pieces,
+never other results.
 """
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from sitesunset.execution import fits_broadcast
+
 # Needles are hashed into `SLOTS` by their first `HEAD_BYTES`.
 HEAD_BYTES = 4
 SLOTS = 4_096
@@ -23,7 +27,6 @@ SLOTS = 4_096
 PIECE_BYTES = 256
 # What upper-case letters, lower-case letters and digits become in the two masked spellings.
 MASKS = ("NULL, NULL, '0'", "'0', '0', '0'")
-FILTERS = [f"_filter_{spelling}" for spelling in range(1 + len(MASKS))]
 
 
 def substring_join(
@@ -43,7 +46,8 @@ def substring_join(
     # In UTF-8 one text holds another exactly if its bytes do, and bytes are cut in constant time.
     needles = needles.withColumn("_needle", needle.cast("binary")).where("length(_needle) > 0")
     texts = rows.withColumn("_text", text.cast("binary")).where("length(_text) > 0")
-    pieces = _promising_cuts(texts, needles, at_start).selectExpr(
+    masks = () if fits_broadcast(needles) else MASKS
+    pieces = _promising_cuts(texts, needles, masks, at_start).selectExpr(
         *rows.columns,
         "substring(_spellings[0], _start, _length) AS _piece",
         f"IF(_length = {PIECE_BYTES}, substring(_spellings[0], _start), NULL) AS _rest",
@@ -52,41 +56,43 @@ def substring_join(
     return pieces.join(needles, F.expr(fits), how).drop("_piece", "_rest", "_needle")
 
 
-def _promising_cuts(texts: DataFrame, needles: DataFrame, at_start: bool) -> DataFrame:
+def _promising_cuts(
+    texts: DataFrame, needles: DataFrame, masks: Sequence[str], at_start: bool
+) -> DataFrame:
     """Each text with every `_start` and `_length` that the needles' summary does not rule out."""
-    length = "length(_spellings[0])"
+    spellings, length = _spellings("_text", masks), "length(_spellings[0])"
     last_start = f"least(1, {length})" if at_start else length
     conditions = [
         f"_slot = {_slot('_spellings[0]', '_start')}",
         f"_start + _length - 1 <= {length}",
     ]
-    for spelling, bloom in enumerate(FILTERS):
-        piece = f"substring(_spellings[{spelling}], _start, _length)"
-        conditions.append(f"({bloom} & {_bit(piece)}) != 0")
+    for number in range(len(spellings)):
+        piece = f"substring(_spellings[{number}], _start, _length)"
+        conditions.append(f"(_filter_{number} & {_bit(piece)}) != 0")
     return (
-        texts.withColumn("_spellings", F.expr(f"array({', '.join(_spellings('_text'))})"))
+        texts.withColumn("_spellings", F.expr(f"array({', '.join(spellings)})"))
         .withColumn("_start", F.expr(f"explode(sequence(1, {last_start}))"))
-        .join(F.broadcast(_summary(needles)), F.expr(" AND ".join(conditions)))
+        .join(F.broadcast(_summary(needles, masks)), F.expr(" AND ".join(conditions)))
     )
 
 
-def _summary(needles: DataFrame) -> DataFrame:
-    """The `FILTERS` per `_slot` and `_length`. A needle shorter than the head fits every slot."""
+def _summary(needles: DataFrame, masks: Sequence[str]) -> DataFrame:
+    """The filters per `_slot` and `_length`. A needle shorter than the head fits every slot."""
     piece = f"left(_needle, {PIECE_BYTES})"
     own_slot = f"IF(length(_needle) < {HEAD_BYTES}, NULL, {_slot('_needle', '1')}) AS _slot"
     filters = [
-        F.expr(f"bit_or({_bit(spelling)}) AS {bloom}")
-        for spelling, bloom in zip(_spellings(piece), FILTERS)
+        F.expr(f"bit_or({_bit(spelling)}) AS _filter_{number}")
+        for number, spelling in enumerate(_spellings(piece, masks))
     ]
     slots = F.expr(f"explode(sequence(coalesce(_slot, 0), coalesce(_slot, {SLOTS - 1})))")
     groups = needles.groupBy(F.expr(own_slot), F.expr(f"length({piece}) AS _length"))
     return groups.agg(*filters).withColumn("_slot", slots)
 
 
-def _spellings(raw: str) -> list[str]:
+def _spellings(raw: str, masks: Sequence[str]) -> list[str]:
     """Masking goes through a one-byte encoding, so that all spellings have the same positions."""
     characters = f"decode({raw}, 'ISO-8859-1')"
-    return [raw, *(f"encode(mask({characters}, {mask}), 'ISO-8859-1')" for mask in MASKS)]
+    return [raw, *(f"encode(mask({characters}, {mask}), 'ISO-8859-1')" for mask in masks)]
 
 
 def _slot(raw: str, start: str) -> str:

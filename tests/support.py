@@ -2,6 +2,7 @@
 
 from collections import Counter
 from collections.abc import Mapping
+from contextlib import contextmanager
 from datetime import datetime
 
 import duckdb
@@ -36,6 +37,19 @@ class Crash(Exception):
     """A failure that a test brings about."""
 
 
+@contextmanager
+def settings(spark, values):
+    """Gives the session these settings for the length of a block."""
+    before = {name: spark.conf.get(name, None) for name in values}
+    for name, value in values.items():
+        spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        for name, value in before.items():
+            spark.conf.unset(name) if value is None else spark.conf.set(name, value)
+
+
 def arrow_schema(schema):
     return pa.schema({name: ARROW_TYPES[kind] for name, kind in column_types(schema).items()})
 

@@ -17,14 +17,21 @@ from sitesunset.algorithms.heavy_hitters import heavy_hitters
 from sitesunset.algorithms.joins import count_by, with_totals
 from sitesunset.algorithms.set_cover import minimal_cover
 from sitesunset.algorithms.set_similarity import similar_sets
-from sitesunset.algorithms.substring_join import _promising_cuts, substring_join
-from tests.support import bag, frame, ids
+from sitesunset.algorithms.substring_join import MASKS, _promising_cuts, substring_join
+from tests.support import bag, frame, ids, settings
 
 
 def words(longest):
     return st.lists(st.none() | st.text("ab/%_é😀", max_size=longest), min_size=10, max_size=40)
 
 
+@pytest.fixture(params=["10m", "-1"], ids=["broadcast", "shuffled"])
+def either_join(spark, request):
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": request.param}):
+        yield
+
+
+@pytest.mark.usefixtures("either_join")
 @pytest.mark.parametrize("at_start", [False, True])
 @given(texts=words(12), needles=words(5))
 @example(texts=["ab" * 5000 + "end", "end"], needles=["ab" * 200, "bend", "end", "endless", ""])
@@ -46,6 +53,7 @@ def test_substring_join_finds_every_occurrence(spark, at_start, texts, needles):
     )
 
 
+@pytest.mark.usefixtures("either_join")
 def test_substring_join_keeps_its_place_after_bytes_that_are_no_text(spark):
     # The broken UTF-8 is made up for the test.
     texts = spark.sql("SELECT 1 AS number, CAST(X'FFC3E9B5' AS STRING) || '/Ab-12/' AS text")
@@ -59,7 +67,7 @@ def test_many_generated_ids_still_give_few_pieces_per_text(spark):
     number = "left(string(abs(xxhash64(id))), int(9 + id % 7))"
     needles = spark.range(300_000).selectExpr(f"binary(IF(id % 2 = 0, {guid}, {number})) _needle")
     texts = spark.range(-2_000, 0).selectExpr(f"binary('/site/' || {guid} || '/group/7') _text")
-    assert _promising_cuts(texts, needles, at_start=False).count() < 1.5 * texts.count()
+    assert _promising_cuts(texts, needles, MASKS, at_start=False).count() < 1.5 * texts.count()
 
 
 @pytest.mark.parametrize("slices", [1, 7, 40])

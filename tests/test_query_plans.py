@@ -1,7 +1,6 @@
 """Properties of the physical plans that decide whether a job holds up on large tables."""
 
 import re
-from contextlib import contextmanager
 
 import pytest
 from pyspark.sql import functions as F
@@ -13,7 +12,7 @@ from sitesunset.operators import access, integrity, inventory, memberships, migr
 from sitesunset.operators.realms import Match, match_realms
 from sitesunset.queries import read_only, trial
 from sitesunset.streaming.history import not_before
-from tests.support import bag
+from tests.support import bag, settings
 
 SLOW_OPERATORS = "CartesianProduct|BroadcastNestedLoopJoin|EvalPython"
 CLUSTER_IN_MINIATURE = {
@@ -24,18 +23,6 @@ CLUSTER_IN_MINIATURE = {
 }
 
 
-@contextmanager
-def settings(spark, values):
-    before = {name: spark.conf.get(name, None) for name in values}
-    for name, value in values.items():
-        spark.conf.set(name, value)
-    try:
-        yield
-    finally:
-        for name, value in before.items():
-            spark.conf.unset(name) if value is None else spark.conf.set(name, value)
-
-
 def plan_of(rows):
     return rows._jdf.queryExecution().executedPlan().toString()
 
