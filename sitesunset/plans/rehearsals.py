@@ -23,10 +23,9 @@ from sitesunset.operators.realms import Match, count_by_matching_realm, count_in
 from sitesunset.operators.rollout import Tool
 from sitesunset.plans import members, read_only, repairs, sites
 from sitesunset.sources.id_lists import ListSource, read_list
+from sitesunset.sources.schemas import ARCHIVES, HISTORY_TABLES
 from sitesunset.sources.warehouse import Version
 
-ARCHIVES = ("archive_roster", "archive_site_user", "archive_realm_member")
-
 
 class DrillStop(Exception):
     """Stands for whatever ends a job halfway."""
@@ -128,7 +127,7 @@ def stop_and_resume_purge(env: Environment, purged: ListSource) -> DataFrame:
     Returns each listed id's rows in the log, in the three archives and still in the live tables.
     """
     ids = sized(read_list(env.spark, purged, "purge"))
-    _without(env, "action_log", *ARCHIVES)
+    _without(env, *HISTORY_TABLES)
     end = _stop_and_resume(partial(members.run_purge_in_portions, env, "drill", ids), at_step=2)
 
     by_site = count_among(

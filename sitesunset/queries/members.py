@@ -8,13 +8,14 @@ from sitesunset.algorithms.joins import stack_labelled
 from sitesunset.operators import estimates, memberships
 from sitesunset.plans import members, rehearsals, reports, retirement
 from sitesunset.queries import trial
+from sitesunset.sources.schemas import ARCHIVES
 
 
 def purge_members(spark: SparkSession, export: str) -> DataFrame:
     """Purge the sites on the purge list; returns every row logged, archived or unpublished."""
     env = trial.environment_from_files(spark, export, "purge")
     receipt = members.purge(env, trial.list_file(env, "purge")).run()
-    written = {name: receipt.after.appended(name) for name in rehearsals.ARCHIVES}
+    written = {name: receipt.after.appended(name) for name in ARCHIVES}
     return stack_labelled(
         "target",
         action_log=receipt.after.appended(env.log.table),

@@ -1,4 +1,4 @@
-"""The streaming jobs, backfilled from an export with a stop and a restart halfway."""
+"""The streaming jobs, replayed from an export with a stop and a restart halfway."""
 
 from __future__ import annotations
 
@@ -11,39 +11,39 @@ from sitesunset.streaming.runner import StreamJob, replay
 
 def stream_daily_actions(spark: SparkSession, export: str) -> DataFrame:
     """The log rows and distinct sites per day and action."""
-    return _backfill(spark, export, action_log.DAILY_ACTIONS)
+    return _replay(spark, export, action_log.DAILY_ACTIONS)
 
 
 def stream_site_status(spark: SparkSession, export: str) -> DataFrame:
     """Whether each site is read-only and whether it is purged, by its latest actions."""
-    return _backfill(spark, export, action_log.SITE_STATUS)
+    return _replay(spark, export, action_log.SITE_STATUS)
 
 
 def stream_admin_runs(spark: SparkSession, export: str) -> DataFrame:
     """The administrators' runs, recovered as bursts of one action."""
-    return _backfill(spark, export, action_log.ADMIN_RUNS)
+    return _replay(spark, export, action_log.ADMIN_RUNS)
 
 
 def stream_deletion_queue(spark: SparkSession, export: str) -> DataFrame:
     """The deletion requests without repeats, with each site's title and type."""
-    return _backfill(spark, export, deletions.DELETION_QUEUE)
+    return _replay(spark, export, deletions.DELETION_QUEUE)
 
 
 def stream_request_to_purge(spark: SparkSession, export: str) -> DataFrame:
     """Each deletion request with the purge that served it within thirty days, if any."""
-    return _backfill(spark, export, deletions.REQUEST_TO_PURGE)
+    return _replay(spark, export, deletions.REQUEST_TO_PURGE)
 
 
 def stream_repair_queue(spark: SparkSession, export: str) -> DataFrame:
     """The unknown users reported so far, with what removing each would delete."""
-    return _backfill(spark, export, repairs.REPAIR_QUEUE)
+    return _replay(spark, export, repairs.REPAIR_QUEUE)
 
 
 def stream_revoke_grants(spark: SparkSession, export: str) -> DataFrame:
     """Make sites read-only as their ids arrive; returns the realms that lost grants."""
-    return _backfill(spark, export, read_only.REVOKE_GRANTS)
+    return _replay(spark, export, read_only.REVOKE_GRANTS)
 
 
-def _backfill(spark: SparkSession, export: str, job: StreamJob) -> DataFrame:
+def _replay(spark: SparkSession, export: str, job: StreamJob) -> DataFrame:
     env = trial.environment(spark, export)
     return replay(env, job, env.base)

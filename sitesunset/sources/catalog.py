@@ -9,14 +9,21 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sitesunset.config import ConfigError
-from sitesunset.sources.schemas import EXPORT_COLUMNS, SCHEMAS, SNAPSHOT_PREFIX, column_types
+from sitesunset.sources.schemas import (
+    EXPORT_COLUMNS,
+    HISTORY_TABLES,
+    SCHEMAS,
+    SNAPSHOT_PREFIX,
+    column_types,
+    empty_table,
+)
 
 
 class CatalogTables(Mapping[str, DataFrame]):
     """The tables and grant snapshots in the catalog database `namespace`, which is only read.
 
     Declared columns are cast to their declared types. Further columns are kept, so that a job which
-    rewrites a table does not lose them.
+    rewrites a table does not lose them. A history table that does not exist yet is empty.
     """
 
     def __init__(self, spark: SparkSession, namespace: str, log_table: str = "action_log"):
@@ -25,6 +32,8 @@ class CatalogTables(Mapping[str, DataFrame]):
         self._log_table = log_table
 
     def __getitem__(self, name: str) -> DataFrame:
+        if name in HISTORY_TABLES and name not in self._listed:
+            return empty_table(self._spark, SCHEMAS[name])
         declared = column_types(self._schemas[name])
         rows = self._spark.table(f"{self._namespace}.{name}")
         absent = declared.keys() - {column.lower() for column in rows.columns}
@@ -45,14 +54,15 @@ class CatalogTables(Mapping[str, DataFrame]):
     def __len__(self) -> int:
         return len(self._schemas)
 
+    @cached_property
+    def _listed(self) -> list[str]:
+        tables = self._spark.catalog.listTables(self._namespace)
+        return [table.name for table in tables if not table.isTemporary]
+
     @cached_property
     def _schemas(self) -> dict[str, str]:
-        schemas = dict(SCHEMAS)
-        for table in self._spark.catalog.listTables(self._namespace):
-            if table.isTemporary:
-                continue
-            if table.name.startswith(SNAPSHOT_PREFIX):
-                schemas[table.name] = SCHEMAS["realm_grant"]
-            elif table.name == self._log_table:
-                schemas[table.name] = SCHEMAS["action_log"]
+        snapshots = [name for name in self._listed if name.startswith(SNAPSHOT_PREFIX)]
+        schemas = SCHEMAS | dict.fromkeys(snapshots, SCHEMAS["realm_grant"])
+        if self._log_table in self._listed:
+            schemas[self._log_table] = SCHEMAS["action_log"]
         return schemas

@@ -92,6 +92,10 @@ class Export(Mapping[str, DataFrame]):
             self._files[name] = reader.parquet(f"{self._folder}/{name}.parquet")
         return self._files[name]
 
+    def file_pattern(self, name: str) -> str:
+        """A pattern that matches just that file, since a stream takes no path of a single file."""
+        return f"{self._folder}/{name}[.]parquet"
+
     def __getitem__(self, name: str) -> DataFrame:
         if name not in self:
             raise KeyError(name)

@@ -10,6 +10,8 @@ Tables = Mapping[str, DataFrame]
 
 # Whole copies of realm_grant are tables whose names start like this and end in a stamp.
 SNAPSHOT_PREFIX = "grants_"
+ARCHIVES = ("archive_roster", "archive_site_user", "archive_realm_member")
+HISTORY_TABLES = ("action_log", *ARCHIVES)
 # Columns that an export adds, and that the platform's own tables need not have.
 EXPORT_COLUMNS = ("record_id", "arrived_at")
 

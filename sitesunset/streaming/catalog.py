@@ -10,7 +10,7 @@ from sitesunset.sources.export import Export
 from sitesunset.sources.reports import write_table
 from sitesunset.sources.warehouse import Version
 from sitesunset.streaming import action_log, deletions, read_only, repairs
-from sitesunset.streaming.runner import follow, replay
+from sitesunset.streaming.runner import backfill, follow
 
 STREAMS = {
     job.name: job
@@ -36,7 +36,7 @@ def backfill_by_name(env: Environment, name: str) -> DataFrame:
     """Start a stream's tables from the history in the export, before it follows an inbox."""
     if not isinstance(env.base, Export):
         raise ConfigError(f"environment {env.config.environment!r} names no export")
-    return replay(env, STREAMS[name], env.base)
+    return backfill(env, STREAMS[name], env.base)
 
 
 def write_result(env: Environment, name: str) -> DataFrame:

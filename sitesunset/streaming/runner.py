@@ -14,7 +14,6 @@ from pyspark.sql.streaming import StreamingQuery
 from sitesunset.environment import Environment
 from sitesunset.execution import short_lived_intermediates
 from sitesunset.functions.times import time_slot
-from sitesunset.sources import files
 from sitesunset.sources.export import FILE_SCHEMAS, STACKED_TABLES, Export, unstack
 from sitesunset.sources.schemas import Tables
 from sitesunset.sources.warehouse import ConcurrentCommitError, Transaction, Version
@@ -89,20 +88,29 @@ def follow(
     )
 
 
+def backfill(env: Environment, job: StreamJob, export: Export) -> DataFrame:
+    """Absorb the history in an export straight from its files, and return the result.
+
+    A second call only finishes what a stopped one left undone.
+    """
+    follow(env, job, export.file_pattern(job.file), feed=BACKFILL).awaitTermination()
+    return job.result(env.tables())
+
+
 def replay(env: Environment, job: StreamJob, export: Export, deliveries: int = 2) -> DataFrame:
-    """Backfill a stream from an export, and return its result.
+    """Rehearse a stream on an export, and return its result.
 
     The export's rows are delivered as files in their order of arrival. The stream stops after each
     delivery and resumes from its checkpoint, as it does when it is run on a schedule.
     """
-    inbox = f"{env.config.output}/streams/{job.name}/{BACKFILL}/inbox"
-    if files.exists(env.spark, inbox):
-        raise FileExistsError(f"{job.name} was backfilled before, and would count its rows twice")
+    if env.tables().number:
+        raise ValueError("a drill needs an output folder that no job has written to")
+    inbox = f"{env.config.output}/streams/{job.name}/inbox"
     rows = job.relevant(export.file(job.file))
     arrival = time_slot(F.col(ARRIVAL_COLUMNS[job.file]), seconds=1)
     shares = [number / deliveries for number in range(1, deliveries)]
     cuts = rows.select(arrival.alias("arrival")).approxQuantile("arrival", shares, 0.01)
     for start, end in pairwise([float("-inf"), *cuts, float("inf")]):
         rows.where((arrival > start) & (arrival <= end)).write.mode("append").parquet(inbox)
-        follow(env, job, inbox, feed=BACKFILL).awaitTermination()
+        follow(env, job, inbox).awaitTermination()
     return job.result(env.tables())

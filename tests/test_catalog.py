@@ -44,6 +44,7 @@ def test_snapshots_and_the_configured_log_are_found(replica):
     )
     assert grants.snapshot_names(env.tables()) == ["grants_1"]
     assert bag(env.action_log()) == bag([(None, *logged)])
+    assert env.tables()["archive_roster"].isEmpty()
 
 
 def test_a_missing_column_is_named(replica):

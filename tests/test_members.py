@@ -2,6 +2,7 @@ import pytest
 
 from sitesunset.operators import memberships
 from sitesunset.plans import members, rehearsals, retirement
+from sitesunset.sources.schemas import ARCHIVES
 from tests.support import MEMBER, OWNER, READ, RUN_TIME, WRITE, Crash, bag, foreseen, ids
 
 A1, A1_GROUP, A10, A1_USER, B1 = range(5)
@@ -22,7 +23,7 @@ PLATFORM = {
     "site_user": PURGED_USERS + OTHER_USERS,
     "realm_member": PURGED_MEMBERS + OTHER_MEMBERS,
 }
-PURGE_TABLES = ("action_log", "site", "site_user", "realm_member", *rehearsals.ARCHIVES)
+PURGE_TABLES = ("action_log", "site", "site_user", "realm_member", *ARCHIVES)
 
 
 def published(tables):

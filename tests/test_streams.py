@@ -70,8 +70,7 @@ def test_streams_can_share_a_warehouse_at_the_same_time(spark, odd_export):
 def test_a_stream_is_backfilled_once_and_then_follows_its_inbox(spark, odd_export, tmp_path):
     env, name = trial.environment(spark, odd_export), "daily_actions"
     history = bag(backfill_by_name(env, name))
-    with pytest.raises(FileExistsError, match="backfilled before"):
-        backfill_by_name(env, name)
+    assert bag(backfill_by_name(env, name)) == history == stated_result(odd_export, name)
 
     arrival = file_table("site_record", [(-1, "action", "a1", NOON, NOON, "X")])
     pq.write_table(arrival, tmp_path / "new.parquet")
@@ -80,6 +79,13 @@ def test_a_stream_is_backfilled_once_and_then_follows_its_inbox(spark, odd_expor
     assert bag(totals) == history + bag([(NOON.date(), "X", 1, 1)])
 
 
+def test_a_backfill_reads_an_export_whose_tables_are_folders(spark, odd_export, tmp_path):
+    records = spark.read.parquet(f"{odd_export}/site_record.parquet")
+    records.repartition(3).write.parquet(str(tmp_path / "site_record.parquet"))
+    result = backfill_by_name(trial.environment(spark, str(tmp_path)), "site_status")
+    assert bag(result) == stated_result(odd_export, "site_status")
+
+
 def test_a_lost_checkpoint_is_noticed(spark, odd_export):
     env, job = trial.environment(spark, odd_export), STREAMS["site_status"]
     runner.absorb_batch(env, job, env.base["site_record"], batch_id=3)
