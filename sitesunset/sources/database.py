@@ -27,7 +27,6 @@ from sitesunset.sources.schemas import EXPORT_COLUMNS, SCHEMAS, column_types
 
 # A read is split by the first of these columns that the table has.
 SPLIT_COLUMNS = ("realm_key", "user_id", "tool_id", "page_id", "site_id", "text_id")
-STAGED_TEXT_TYPE = "VARCHAR(4000)"
 
 
 class StaleReadError(RuntimeError):
@@ -46,6 +45,7 @@ class Database:
         user: The account to log in with.
         password_variable: Environment variable with the password, so that no file holds it.
         connections: The most connections that one read or write opens.
+        max_text_length: Width of the text columns in staging tables. Raise it for longer values.
     """
 
     url: str
@@ -55,6 +55,7 @@ class Database:
     user: str | None = None
     password_variable: str | None = None
     connections: int = 8
+    max_text_length: int = 4_000
 
     def qualified(self, table: str) -> str:
         name = self.table_names.get(table, table)
@@ -252,7 +253,8 @@ class _StagedChange:
     def _write(self, rows: DataFrame, mode: str) -> None:
         options = self._database.spark_options()
         if self._texts:
-            types = ", ".join(f"{column} {STAGED_TEXT_TYPE}" for column in self._texts)
+            text_type = f"VARCHAR({self._database.max_text_length})"
+            types = ", ".join(f"{column} {text_type}" for column in self._texts)
             options["createTableColumnTypes"] = types
         rows.write.jdbc(self._database.url, self.staging_table, mode, options)
 

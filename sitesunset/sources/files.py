@@ -3,11 +3,15 @@
 from __future__ import annotations
 
 from contextlib import closing
+from threading import Lock
 from uuid import uuid4
 
 from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
+# Not every file system refuses to rename over a file, so one application's threads take turns.
+_CREATING = Lock()
+
 
 def locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
     """The Hadoop file system that holds `path`, and the path in its terms."""
@@ -49,5 +53,6 @@ def create_text(spark: SparkSession, path: str, text: str) -> None:
     draft = location.suffix(f".{uuid4().hex}.draft")
     with closing(file_system.create(draft, False)) as stream:
         stream.write(text.encode())
-    if file_system.exists(location) or not file_system.rename(draft, location):
-        raise FileExistsError(path)
+    with _CREATING:
+        if file_system.exists(location) or not file_system.rename(draft, location):
+            raise FileExistsError(path)

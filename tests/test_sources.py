@@ -1,6 +1,7 @@
 """Exports, lists, reports and configuration files. The damaged texts are made up for the tests."""
 
 from datetime import datetime
+from functools import partial
 from pathlib import Path
 from types import SimpleNamespace
 from urllib.parse import urlparse
@@ -13,6 +14,7 @@ from pyspark.errors import AnalysisException
 from sitesunset import execution
 from sitesunset.config import Config, ConfigError
 from sitesunset.operators.policy import resolve_policy
+from sitesunset.sources import files
 from sitesunset.sources.export import Export
 from sitesunset.sources.id_lists import read_list
 from sitesunset.sources.reports import read_tsv, write_table, write_tsv
@@ -84,6 +86,21 @@ def test_configuration_is_saved_once_and_loads_back(spark, tmp_path):
         config.save(spark, path)
 
 
+def test_of_several_threads_only_one_creates_a_file(spark, tmp_path):
+    path = str(tmp_path / "commit.json")
+
+    def create(text):
+        try:
+            files.create_text(spark, path, text)
+        except FileExistsError:
+            return None
+        return text
+
+    outcomes = execution.side_by_side(spark, [partial(create, text) for text in "abcdefgh"])
+
+    assert list(filter(None, outcomes)) == [files.read_text(spark, path)]
+
+
 def test_run_time_is_utc_in_whole_seconds():
     settings = {"environments": {"qa": {"output": "o"}}, "run_time": "2024-02-01T01:30:05.9+02:00"}
     assert Config.parse(settings, "qa").run_time == datetime(2024, 1, 31, 23, 30, 5)
