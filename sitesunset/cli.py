@@ -57,6 +57,10 @@ def _one_of(choices: Mapping[str, Report | StreamJob]) -> Argument:
     return "name", {"choices": list(choices), "metavar": "NAME", "help": described}
 
 
+def _number(flag: str, meaning: str) -> Argument:
+    return flag, {"type": int, "help": meaning}
+
+
 SITES: Argument = ("sites", {"help": "text file of site ids"})
 RUN_NAME: Argument = ("run_name", {"help": "names the run; give it again to resume"})
 SNAPSHOT: Argument = ("--snapshot", {"help": "instead of the configured one"})
@@ -67,7 +71,10 @@ MATCH: Argument = (
     "--match",
     {"choices": [rule.value for rule in Match], "help": "another rule to find a site's realms by"},
 )
-PAGE: list[Argument] = [("title", {"help": "of the pages to move"}), ("--position", {"type": int})]
+PAGE: list[Argument] = [
+    ("title", {"help": "of the pages to move"}),
+    _number("--position", "their new place in the menu"),
+]
 TOOL: list[Argument] = [(f"--{name}", {"required": True}) for name in TOOL_ARGUMENTS]
 
 # Commands whose function returns a `Job`, which can be previewed or run on the database too.
@@ -79,7 +86,10 @@ JOBS: dict[str, tuple[Callable[..., Job], list[Argument]]] = {
     "log-targets": (read_only.log_targets, []),
     "purge": (members.purge, [SITES, MATCH]),
     "undo-purge": (members.undo_purge, [SITES, MATCH]),
-    "cap": (members.cap, [("users", {"help": "text file of user ids"}), ("--keep", {"type": int})]),
+    "cap": (
+        members.cap,
+        [("users", {"help": "text file of user ids"}), _number("--keep", "sites per user")],
+    ),
     "resync-site-users": (members.resync_site_users, []),
     "remove-unknown-members": (repairs.remove_unknown_members, [RESPONSES]),
     "undo-repair": (repairs.undo_repair, [("users", {"help": "text file of eids"})]),
@@ -96,7 +106,7 @@ OTHER_COMMANDS: dict[str, tuple[Callable[..., DataFrame | Version], list[Argumen
     "logged-revoke": (read_only.run_logged_revoke, [RUN_NAME]),
     "purge-in-portions": (
         members.run_purge_in_portions,
-        [RUN_NAME, SITES, ("--portions", {"type": int})],
+        [RUN_NAME, SITES, _number("--portions", "how many commits to cut the list into")],
     ),
     "task": (
         batch_tasks.run_tasks,
@@ -115,7 +125,10 @@ OTHER_COMMANDS: dict[str, tuple[Callable[..., DataFrame | Version], list[Argumen
     "create-history": (history.create_history_tables, [("--replace", {"action": "store_true"})]),
     "compact-archives": (history.compact_archives, []),
     "export-log": (history.export_action_log, []),
-    "export-table": (reports.export_table, [("table", {}), ("--version", {"type": int})]),
+    "export-table": (
+        reports.export_table,
+        [("table", {}), _number("--version", "the number that an earlier job printed")],
+    ),
     "merge-migrations": (
         migration_tracking.merge_file,
         [("path", {"help": "Parquet file or folder of site records"})],
@@ -123,7 +136,7 @@ OTHER_COMMANDS: dict[str, tuple[Callable[..., DataFrame | Version], list[Argumen
     "inventory": (reports.write_site_inventory, [TSV]),
     "rosters": (reports.write_rosters, [TSV]),
     "migration-status": (reports.write_migration_status, [("name_part", {}), TSV]),
-    "plan-waves": (reports.write_wave_plan, [("--waves", {"type": int}), TSV]),
+    "plan-waves": (reports.write_wave_plan, [_number("--waves", "how many bulk runs"), TSV]),
     "report": (write_report, [_one_of(REPORTS)]),
     "backfill": (backfill_by_name, [_one_of(STREAMS)]),
     "stream-result": (write_result, [_one_of(STREAMS)]),
