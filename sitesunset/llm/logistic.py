@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 import numpy as np
 
 _STEPS = 2_000
@@ -11,12 +13,14 @@ def sigmoid(logits: np.ndarray) -> np.ndarray:
     return 0.5 + 0.5 * np.tanh(0.5 * logits)
 
 
-def fit_curve(values: np.ndarray, positive: np.ndarray, counts: np.ndarray) -> tuple[float, float]:
-    """Slope and intercept of the log-odds of being positive, from a histogram of `values`.
+def fit_curve(histogram: Sequence[tuple[float, int, int]]) -> tuple[float, float]:
+    """Slope and intercept of the log-odds of label 1, from rows of value, label and count.
 
     Targets stay short of 0 and 1 as if each class had one more example of each, which keeps the
     slope finite when the values separate the classes. An empty histogram gives even odds.
     """
+    values, labels, counts = np.array(sorted(histogram), float).reshape(-1, 3).T
+    positive = labels == 1
     n_positive, n_negative = counts[positive].sum(), counts[~positive].sum()
     targets = np.where(positive, (n_positive + 1) / (n_positive + 2), 1 / (n_negative + 2))
     design = np.column_stack([values, np.ones(len(values))])

@@ -89,7 +89,7 @@ def fit_toxicity(
     models = _estimate(materialize(count_bigrams(labelled)))
     rated = _with_log_ratio(labelled, models)
     histogram = rated.groupBy(F.round("log_ratio", 3), "toxic").count()
-    return ToxicityModel(models, *fit_curve(*_fetch(histogram)))
+    return ToxicityModel(models, *fit_curve(histogram.collect()))
 
 
 def count_bigrams(labelled: DataFrame) -> DataFrame:
