@@ -5,8 +5,9 @@ which are normalized and hashed. A quoted passage is joined to the latest earlie
 thread that wrote it. A message answers the one that it quotes most at its lowest level that can be
 traced, or else the one just before it.
 
-The first answer to a message continues its conversation, and each further answer starts a new one,
-so every message appears once. All steps are built-in functions, and none gathers a whole thread.
+The first of the most direct answers to a message continues its conversation, and each other answer
+starts a new one, so every message appears once. All steps are built-in functions, and none gathers
+a whole thread.
 
 `messages` has `conv_id` (the thread), `turn` (the order of posting), `role` and `text`; other columns
 are ignored. Repeated rows count once. Null threads form one thread, null turns come first, messages
@@ -113,9 +114,8 @@ def _passages(text: Column) -> Column:
 def _parents(parsed: DataFrame) -> DataFrame:
     """`message`, the `parent` that it answers, and the `level` at which it quotes that."""
     texts = parsed.select("message", F.explode_outer("levels").alias("level", "text"))
-    passages = texts.select(
-        "message", "level", F.length("text").alias("chars"), "text"
-    ).withColumn("words", F.explode_outer(_passages(F.col("text"))))
+    measured = texts.withColumn("chars", F.length("text"))
+    passages = measured.withColumn("words", F.explode_outer(_passages(F.col("text"))))
     written = passages.where("words IS NOT NULL").selectExpr(
         "xxhash64(message.conv_id, words) AS passage", "message", "level", "length(words) / chars"
     )
@@ -141,7 +141,8 @@ def _chain_positions(parents: DataFrame) -> DataFrame:
 
     Each pass doubles how far back a message sees, so a chain of n messages takes log n passes.
     """
-    heirs = parents.groupBy(F.col("parent").alias("first")).agg(F.min("message").alias("message"))
+    closest = F.min(F.struct("level", "message"))["message"].alias("message")
+    heirs = parents.groupBy(F.col("parent").alias("first")).agg(closest)
     chains = materialize(heirs.selectExpr("message", "first", "1L AS position", "false AS done"))
     while not chains.where("NOT done").isEmpty():
         further = chains.selectExpr("message AS first", "struct(first, position, done) AS up")
