@@ -16,7 +16,7 @@ with the same turn do not answer each other, a null role is `unknown` and a null
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from sitesunset.algorithms.timeline import running_max, sliced
@@ -114,23 +114,23 @@ def _passages(text: Column) -> Column:
 def _parents(parsed: DataFrame) -> DataFrame:
     """`message`, the `parent` that it answers, and the `level` at which it quotes that."""
     texts = parsed.select("message", F.explode_outer("levels").alias("level", "text"))
-    measured = texts.withColumn("chars", F.length("text"))
-    passages = measured.withColumn("words", F.explode_outer(_passages(F.col("text"))))
+    passages = texts.withColumn("words", F.explode_outer(_passages(F.col("text"))))
     written = passages.where("words IS NOT NULL").selectExpr(
-        "xxhash64(message.conv_id, words) AS passage", "message", "level", "length(words) / chars"
+        "xxhash64(message.conv_id, words)", "message", "level", "length(words)"
     )
     # Every message also writes and quotes its thread's name, which leads to the one before it.
     in_thread = parsed.selectExpr(
-        "xxhash64(message.conv_id)", "message", f"explode(array(0, {_UNQUOTED}))", "1D"
+        "xxhash64(message.conv_id)", "message", f"explode(array(0, {_UNQUOTED}))", "1"
     )
-    events = written.union(in_thread).toDF("passage", "message", "level", "share")
+    events = written.union(in_thread).toDF("passage", "message", "level", "chars")
 
     is_original = F.col("level") == 0
     order = ("message.turn", is_original, "message.hash")
     author = F.when(is_original, F.col("message"))
     traced = running_max(sliced(events, "passage", order), "passage", order, author, "parent")
-    quotes = traced.where("level > 0 AND parent IS NOT NULL").groupBy("message", "level", "parent")
-    votes = quotes.agg(F.round(F.sum("share"), 6).alias("share"))
+    quotes = traced.where(~is_original).groupBy("message", "level", "parent")
+    share = F.sum("chars") / F.sum(F.sum("chars")).over(Window.partitionBy("message", "level"))
+    votes = quotes.agg(share.alias("share")).where("parent IS NOT NULL")
     best = F.max(F.struct(-F.col("level"), "share", "parent", "level")).alias("best")
     chosen = votes.where(F.col("share") >= MIN_QUOTED_SHARE).groupBy("message").agg(best)
     return chosen.select("message", "best.parent", "best.level")
