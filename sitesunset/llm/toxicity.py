@@ -13,6 +13,7 @@ bounded size however much text they have seen.
 
 from __future__ import annotations
 
+import pickle
 from typing import NamedTuple
 
 import numpy as np
@@ -173,7 +174,17 @@ def _lift(
 
 
 def _with_log_ratio(rows: DataFrame, models: KneserNey) -> DataFrame:
-    return map_texts(rows, models.log_ratios, "log_ratio double")
+    """The models travel compressed, since most buckets hold one of a few values."""
+    pickled = pickle.dumps(tuple(models))
+    packed, size = pa.compress(pickled, "zstd", asbytes=True), len(pickled)
+    unpacked = []
+
+    def log_ratios(texts: Texts) -> tuple[np.ndarray]:
+        if not unpacked:
+            unpacked.extend(pickle.loads(pa.decompress(packed, size, "zstd")))
+        return KneserNey(*unpacked).log_ratios(texts)
+
+    return map_texts(rows, log_ratios, "log_ratio double")
 
 
 def _buckets(words: Words) -> np.ndarray:
