@@ -19,6 +19,8 @@ from sitesunset.sources.schemas import Tables
 from sitesunset.sources.warehouse import ConcurrentCommitError, Transaction, Version
 
 MAX_BATCH_BYTES = 64 * 1024**3
+# By default Spark passes over a file that is a week older than the newest, as a moved one can be.
+ANY_FILE_AGE = "36500d"
 ARRIVAL_COLUMNS = {"site_record": "arrived_at", "raw_text": "received_at"}
 # The two feeds of a stream. Each has its own checkpoint and batch numbers.
 LIVE, BACKFILL = "live", "backfill"
@@ -76,7 +78,7 @@ def follow(
     env: Environment, job: StreamJob, inbox: str, interval: str | None = None, feed: str = LIVE
 ) -> StreamingQuery:
     """Absorb the new Parquet files in `inbox`: those there now, or more after every `interval`."""
-    reader = env.spark.readStream.schema(FILE_SCHEMAS[job.file])
+    reader = env.spark.readStream.schema(FILE_SCHEMAS[job.file]).option("maxFileAge", ANY_FILE_AGE)
     arriving = reader.option("maxBytesPerTrigger", MAX_BATCH_BYTES).parquet(inbox)
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
     return (
