@@ -5,17 +5,19 @@ from __future__ import annotations
 from math import ceil
 
 from pyspark.ml.clustering import KMeans
+from pyspark.ml.feature import HashingTF
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sitesunset.algorithms.joins import lookup
 from sitesunset.execution import materialize
-from sitesunset.models.features import most_frequent, with_features
 from sitesunset.operators.realms import in_own_realms
 from sitesunset.sources.schemas import Tables
 
 SEED = 20240201
 SETUPS_PER_TASK = 10_000
+# Functions are hashed to this many dimensions, so all of them count however many there are.
+DIMENSIONS = 2**14
 
 
 def cluster_roles(tables: Tables, sites: DataFrame, profiles: int = 8) -> DataFrame:
@@ -42,11 +44,10 @@ def _assign_profiles(setups: DataFrame, profiles: int) -> DataFrame:
     count = setups.count()
     if min(count, profiles) < 2:
         return setups.withColumn("profile", F.lit(0))
-    named = setups.withColumn("names", F.col("functions").cast("array<string>"))
-    vocabulary = most_frequent(named.select(F.explode("names")))
     # Seeding samples each partition in order, so the layout must follow from the data alone.
-    laid_out = named.repartition(ceil(count / SETUPS_PER_TASK), "functions")
-    vectors = with_features(laid_out.sortWithinPartitions("functions"), "names", vocabulary)
+    laid_out = setups.repartition(ceil(count / SETUPS_PER_TASK), "functions")
+    hashing = HashingTF(numFeatures=DIMENSIONS, inputCol="functions", outputCol="features")
+    vectors = hashing.transform(laid_out.sortWithinPartitions("functions"))
     learner = KMeans(k=profiles, seed=SEED, weightCol="copies", predictionCol="profile")
     return learner.fit(vectors).transform(vectors).select(*setups.columns, "profile")
 

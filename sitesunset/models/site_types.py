@@ -3,15 +3,14 @@
 from __future__ import annotations
 
 from datetime import datetime
+from math import log
 
-from pyspark.ml.classification import NaiveBayes
-from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from sitesunset.algorithms.joins import lookup
 from sitesunset.execution import materialize
 from sitesunset.functions.times import time_literal
-from sitesunset.models.features import most_frequent, with_features
 from sitesunset.sources.schemas import Tables
 
 LEARNED_TYPES = ("project", "specialized_projects", "course")
@@ -24,7 +23,7 @@ def predict_type(
     """Learn `site_types` from sites created before `train_before`; predict newer and untyped ones.
 
     Naive Bayes over the registrations needs only counts, so training is one aggregate and gives the
-    same model whatever the order of the rows.
+    same model whatever the order of the rows. The model is a table of all registrations.
     """
     site_type = F.col("site_type")
     held = tables["site_tool"].groupBy("site_id").agg(F.collect_set("registration").alias("tools"))
@@ -39,16 +38,33 @@ def predict_type(
         )
     )
     training, others = sites.where("trains"), sites.where("NOT trains")
-    seen_types = most_frequent(training.select("site_type"), len(site_types))
-    vocabulary = most_frequent(training.select(F.explode("tools")))
-    if not vocabulary:
-        predicted, confidence = F.lit((seen_types or site_types)[0]), F.lit(1 / len(site_types))
-    else:
-        training, others = (with_features(part, "tools", vocabulary) for part in (training, others))
-        label = F.array_position(F.lit(seen_types), site_type) - 1
-        others = NaiveBayes().fit(training.withColumn("label", label)).transform(others)
-        predicted = F.lit(seen_types)[F.col("prediction").cast("int")]
-        confidence = F.round(F.array_max(vector_to_array("probability")), CONFIDENCE_DECIMALS)
-    return others.select(
-        "site_id", "site_type", predicted.alias("predicted_type"), confidence.alias("confidence")
+    ranked = training.groupBy("site_type").count().orderBy(F.desc("count"), "site_type")
+    examples = dict(ranked.collect()) or dict.fromkeys(site_types, 1)
+    likelihoods = _log_likelihoods(training, list(examples))
+
+    tools = others.select("site_id", "site_type", F.explode_outer("tools").alias("tool"))
+    evidence = [
+        F.coalesce(F.sum(F.col("by_type")[at]), F.lit(0.0)) + log(count)
+        for at, count in enumerate(examples.values())
+    ]
+    scored = lookup(tools, likelihoods, "tool", "left").groupBy("site_id", "site_type")
+    best = F.array_max("scores")
+    odds = F.aggregate("scores", F.lit(0.0), lambda so_far, score: so_far + F.exp(score - best))
+    predicted = F.element_at(F.lit(list(examples)), F.array_position("scores", best).cast("int"))
+    return scored.agg(F.array(*evidence).alias("scores")).select(
+        "site_id",
+        "site_type",
+        predicted.alias("predicted_type"),
+        F.round(1 / odds, CONFIDENCE_DECIMALS).alias("confidence"),
     )
+
+
+def _log_likelihoods(training: DataFrame, types: list[str]) -> DataFrame:
+    """Each `tool` with its log-likelihood `by_type`, after adding one to every count."""
+    tools = training.select("site_type", F.explode("tools").alias("tool"))
+    holders = F.array(*(F.count_if(F.col("site_type") == name) for name in types))
+    counts = materialize(tools.groupBy("tool").agg(holders.alias("holders")))
+    smoothed = [F.col("holders")[at] + 1 for at in range(len(types))]
+    totals = counts.agg(*map(F.sum, smoothed)).first()
+    by_type = F.array(*(F.log(own / (total or 1)) for own, total in zip(smoothed, totals)))
+    return counts.select("tool", by_type.alias("by_type"))

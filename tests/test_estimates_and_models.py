@@ -186,3 +186,15 @@ def test_a_tool_set_exactly_at_the_limit_is_frequent(spark, tables):
     sites = ids(spark, *(f"s{number}" for number in range(350)))
     found = tool_sets.frequent_tool_sets(tables(site_tool=site_tool)["site_tool"], sites)
     assert bag(found) == bag([("a,b", 2, 7, 0.02)])
+
+
+def test_the_rarest_of_very_many_registrations_still_decides_a_type(tables):
+    old = RUN_TIME.replace(year=2020)
+    common = [f"common.{number}" for number in range(10_000)]
+    held = {"p": [*common, "x.p"], "c": [*common, "x.c"], "new_p": ["x.p"], "new_c": ["x.c"]}
+    platform = tables(
+        site=[("p", "", "project", 1, old), ("c", "", "course", 1, old), "new_p", "new_c"],
+        site_tool=[{"site_id": s, "registration": r} for s, names in held.items() for r in names],
+    )
+    predicted = site_types.predict_type(platform, RUN_TIME).select("site_id", "predicted_type")
+    assert bag(predicted) == bag([("new_p", "project"), ("new_c", "course")])
