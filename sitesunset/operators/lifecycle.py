@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from sitesunset.algorithms import timeline
@@ -21,11 +21,11 @@ SITE_OVERHEAD_BYTES = 10_000_000
 
 
 def plan_waves(tables: Tables, waves: int = DEFAULT_WAVES) -> DataFrame:
-    """Schedule the pending sites for at most `waves` bulk runs that move equally many bytes.
+    """Give each pending site one of `waves` bulk runs, which move about equally many bytes.
 
-    Sites that share managers form a group and start together. Groups are lined up smallest first,
-    so that most are done early. One that crosses the end of its `first_wave` goes on until its
-    `last_wave`.
+    Sites that share managers form a group and get the same `wave`. Groups are lined up smallest
+    first, so that most are done early. An `oversized` group is more than an even share, and gets
+    one of the last waves to itself.
     """
     if waves < 1:
         raise ConfigError("a plan needs at least one wave")
@@ -36,17 +36,23 @@ def plan_waves(tables: Tables, waves: int = DEFAULT_WAVES) -> DataFrame:
 
     order = ["effort", "group_id"]
     queue = timeline.sliced(groups, "queue", order)
-    capacity = queue.selectExpr(f"(sum(effort) + {waves - 1}) DIV {waves}").scalar()
-    schedule = (
-        timeline.running_sum(queue, "queue", order, F.col("effort"), "done")
-        .withColumn("capacity", capacity)
-        .selectExpr(
-            "group_id",
-            "CAST((done - effort) DIV capacity + 1 AS INT) AS first_wave",
-            "CAST((done - 1) DIV capacity + 1 AS INT) AS last_wave",
-        )
+    queue = timeline.running_sum(queue, "queue", order, F.col("effort"), "done")
+    largest_first = Window.partitionBy("queue").orderBy(F.desc("done"))
+    largest = queue.orderBy(F.desc("done")).limit(waves - 1)
+    last_waves = largest.withColumn("own_wave", waves + 1 - F.row_number().over(largest_first))
+    oversized = last_waves.where("effort * own_wave > done").select("group_id", "own_wave")
+    queue = materialize(queue.join(F.broadcast(oversized), "group_id", "left"))
+
+    shared_waves, shared_effort = queue.selectExpr(
+        f"{waves} - count(own_wave)", "nvl(sum(effort) FILTER (WHERE own_wave IS NULL), 1)"
+    ).first()
+    wave_of_middle = f"(2 * done - effort) * {shared_waves} DIV {2 * shared_effort} + 1"
+    schedule = queue.selectExpr(
+        "group_id",
+        f"int(nvl(own_wave, {wave_of_middle})) AS wave",
+        "own_wave IS NOT NULL AS oversized",
     )
-    return lookup(sites, schedule, "group_id").select(*sites.columns, "first_wave", "last_wave")
+    return lookup(sites, schedule, "group_id").select(*sites.columns, "wave", "oversized")
 
 
 def retirement_stages(tables: Tables, log: DataFrame) -> DataFrame:

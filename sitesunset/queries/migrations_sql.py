@@ -101,12 +101,17 @@ sized AS (
 ),
 queue AS (
     SELECT *, sum(effort) OVER (ORDER BY effort, group_id) AS done,
-        (sum(effort) OVER () + 11) // 12 AS capacity
+        13 - row_number() OVER (ORDER BY effort DESC, group_id DESC) AS own_wave,
+        effort * own_wave > done AS oversized
     FROM (SELECT group_id, sum(resource_bytes + 10000000) AS effort FROM sized GROUP BY group_id)
+),
+shared AS (
+    SELECT 12 - count(*) FILTER (oversized) AS waves, sum(effort) FILTER (NOT oversized) AS total
+    FROM queue
 )
-SELECT sized.*, ((done - effort) // capacity + 1)::INT AS first_wave,
-    ((done - 1) // capacity + 1)::INT AS last_wave
-FROM sized JOIN queue USING (group_id)
+SELECT sized.*,
+    if(oversized, own_wave, (2 * done - effort) * waves // (2 * total) + 1)::INT AS wave, oversized
+FROM sized JOIN queue USING (group_id), shared
 """
 
 RETIREMENT_STAGES = f"""

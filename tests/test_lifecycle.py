@@ -20,11 +20,12 @@ def attempt(site_id, time, status="ok"):
 @pytest.mark.parametrize(
     ("waves", "expected"),
     [
-        (1, dict.fromkeys("abcde", (1, 1))),
-        (5, {"a": (1, 1), "b": (1, 1), "c": (2, 2), "d": (2, 2), "e": (3, 5)}),
+        (1, dict.fromkeys("abcde", (1, False))),
+        (3, {"a": (1, False), "b": (1, False), "c": (2, False), "d": (2, False), "e": (3, True)}),
+        (4, {"a": (1, False), "b": (2, False), "c": (3, True), "d": (3, True), "e": (4, True)}),
     ],
 )
-def test_waves_keep_groups_together_and_give_a_large_one_time(tables, waves, expected):
+def test_waves_keep_groups_together_and_give_a_large_one_its_own(tables, waves, expected):
     platform = tables(
         site=projects(*"abcde", "moved"),
         realm=[(1, "/site/c"), (2, "/site/d"), (3, "/site/moved"), (4, "/site/a")],
@@ -33,7 +34,17 @@ def test_waves_keep_groups_together_and_give_a_large_one_time(tables, waves, exp
         migration=[attempt("moved", MARCH), attempt("b", MARCH, "failed")],
     )
     plan = lifecycle.plan_waves(platform, waves).collect()
-    assert {row.site_id: (row.first_wave, row.last_wave) for row in plan} == expected
+    assert {row.site_id: (row.wave, row.oversized) for row in plan} == expected
+
+
+def test_a_manager_of_a_third_of_all_sites_moves_in_one_wave(tables):
+    platform = tables(
+        site=projects(*(f"s{key}" for key in range(300))),
+        realm=[(key, f"/site/s{key}") for key in range(300)],
+        realm_member=[(key, f"u{max(key, 99)}", OWNER, "1") for key in range(300)],
+    )
+    waves = bag(lifecycle.plan_waves(platform, 11).select("wave", "oversized"))
+    assert waves == {(wave, False): 20 for wave in range(1, 11)} | {(11, True): 100}
 
 
 def test_a_purge_is_too_early_without_an_earlier_migration_or_request(tables):
