@@ -8,7 +8,10 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from sitesunset.execution import materialize
+
 _MORE_PARTITIONS_THAN_ANY_PLAN = 2**24
+BLOCK_PAIRS_PER_TASK = 64
 
 
 def lookup(
@@ -23,6 +26,33 @@ def lookup(
     return rows.join(keyed.coalesce(_MORE_PARTITIONS_THAN_ANY_PLAN), on, how)
 
 
+def join_in_blocks(left: DataFrame, right: DataFrame, key: str, block_rows: int) -> DataFrame:
+    """An inner join for a `key` that can be hot on both sides, with bounded work in each task.
+
+    Few bytes can stand for very many pairs there, so adaptive execution sees no skew. A hot key's
+    rows are dealt to blocks of about `block_rows`, and each pair of blocks is a join key of its
+    own. The result tells in `left_block` and `right_block` where a pair has met.
+    """
+    sides = ("left", "right")
+    counts = count_by([key], left=left, right=right).where(f"`left` * `right` > {block_rows**2}")
+    n_blocks = (F.ceil(F.col(side) / block_rows).alias(f"{side}_blocks") for side in sides)
+    crowded = materialize(counts.select(key, *n_blocks))
+    block_pairs = crowded.selectExpr("nvl(sum(left_blocks * right_blocks), 0)").first()[0]
+    tasks = int(left.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    on = [key, "left_block", "right_block"]
+
+    def dealt(rows: DataFrame, own: str, other: str) -> DataFrame:
+        blocks = {
+            f"{own}_block": F.pmod(F.xxhash64(*rows.columns), F.col(f"{own}_blocks")),
+            f"{other}_block": F.explode(F.sequence(F.lit(0), F.col(f"{other}_blocks") - 1)),
+        }
+        counted = lookup(rows, crowded, key, "left").fillna(1, crowded.columns[1:])
+        placed = counted.withColumns(blocks).drop(*crowded.columns[1:])
+        return placed.repartition(tasks + block_pairs // BLOCK_PAIRS_PER_TASK, *on)
+
+    return dealt(left, *sides).join(dealt(right, *reversed(sides)).hint("merge"), on)
+
+
 def distinct_keys(rows: DataFrame, *columns: str) -> DataFrame:
     """The keys to filter another table by. Spark cannot split a hot key on that side of a join."""
     return rows.select(*columns).distinct()

@@ -2,7 +2,9 @@
 
 With all sets in one order, two can only be similar if they share one of their first few elements
 (prefix filtering; Xiao, Wang, Lin and Yu, WWW 2008). Popular elements come last in that order and
-so pair nothing up. A huge set is handled in chunks, and identical sets are compared only once.
+so pair nothing up. Where small sets have only popular elements, they are joined on two at a time.
+Keys that are crowded even so are split into blocks. A huge set is handled in chunks, and identical
+sets are compared only once.
 """
 
 from __future__ import annotations
@@ -12,7 +14,7 @@ from fractions import Fraction
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from sitesunset.algorithms.joins import count_by, lookup
+from sitesunset.algorithms.joins import count_by, join_in_blocks, lookup
 from sitesunset.execution import materialize, side_by_side
 
 # An element with no more rows than this is cheap to join on, and counts as not popular at all.
@@ -21,6 +23,9 @@ CHEAP_POPULARITY = 64
 HASH_BITS = 57
 ELEMENTS_PER_CHUNK = 50_000
 COPIES_PER_BLOCK = 1_000
+SETS_PER_BLOCK = 500
+# The longest prefix whose elements are taken two at a time.
+PAIRED_PREFIX = 16
 
 
 def similar_sets(
@@ -73,32 +78,35 @@ def _ranked_chunks(rows: DataFrame, elements_per_chunk: int) -> DataFrame:
         .groupBy("id", F.expr(f"coalesce(shiftright(rank, {HASH_BITS} - chunk_bits), 0) AS chunk"))
         .agg(F.sort_array(F.collect_set("rank")).alias("ranks"))
         .selectExpr("*", "size(ranks) AS length", "xxhash64(ranks) AS low", "hash(ranks) AS high")
+        .selectExpr("*", "aggregate(ranks, 0L, (m, r) -> m ^ shiftleft(1L, int(r & 63))) AS mask")
     )
 
 
 def _group_copies(chunks: DataFrame, min_size: int) -> DataFrame:
     """Each set's `size`, its number of `copies` and the `original` that stands for them.
 
-    Sets are copies if their sizes and 96-bit fingerprints agree.
+    Sets are copies if their sizes and 96-bit fingerprints agree. Each element flips one bit of the
+    set's `mask`, so two masks differ in no more bits than their sets differ in elements.
     """
-    content = ["size", "low", "high"]
-    sets = chunks.groupBy("id").agg(F.sum("length"), F.bit_xor("low"), F.bit_xor("high"))
+    content = ["size", "low", "high", "mask"]
+    sets = chunks.groupBy("id").agg(F.sum("length"), *map(F.bit_xor, content[1:]))
     sets = sets.toDF("id", *content).where(F.col("size") >= min_size)
     groups = sets.groupBy(*content).agg(F.min("id").alias("original"), F.count("*").alias("copies"))
-    return lookup(sets, groups, content).select("id", "size", "original", "copies")
+    return lookup(sets, groups, content).select("id", "size", "mask", "original", "copies")
 
 
 def _prefixes(chunks: DataFrame, sets: DataFrame, threshold: Fraction) -> DataFrame:
-    """The ranks of which a set must share one, each with the elements `remaining` from there on."""
+    """The ranks of which a set must share two, each with the elements `remaining` from there on."""
     part, whole = threshold.as_integer_ratio()
     from_here_on = F.sum("length").over(Window.partitionBy("id").orderBy(F.desc("chunk")))
     places = chunks.select("id", "chunk", from_here_on.alias("onwards")).join(sets, "id")
-    places = places.withColumn("wanted", F.expr(f"onwards - (size * {part} - 1) DIV {whole}"))
+    places = places.withColumn("wanted", F.expr(f"onwards + 1 - (size * {part} - 1) DIV {whole}"))
     prefix = "slice(ranks, 1, CAST(least(wanted, length) AS INT))"
     return (
-        chunks.join(places.where("wanted > 0"), ["id", "chunk"])
-        .selectExpr("id", "size", "onwards", f"posexplode({prefix}) AS (position, rank)")
-        .selectExpr("rank", "id", "size", "onwards - position AS remaining")
+        chunks.drop("mask")
+        .join(places.where("wanted > 0"), ["id", "chunk"])
+        .selectExpr("id", "size", "mask", "onwards", f"posexplode({prefix}) AS (position, rank)")
+        .selectExpr("rank", "id", "size", "mask", "onwards - position AS remaining")
     )
 
 
@@ -107,28 +115,49 @@ def _candidates(prefixes: DataFrame, threshold: Fraction) -> DataFrame:
 
     The first shared element must leave enough elements in both sets. The smaller set has less to
     spare, which keeps apart the many sets that share only a popular core. Cheap elements take part
-    beyond that, because a pair that meets too seldom can then be dismissed right here.
+    beyond that, because a pair that meets too seldom can then be dismissed right here. A small `a`
+    whose first shared element is popular meets `b` under the first two that they share.
     """
     part, whole = threshold.as_integer_ratio()
     prefixes = materialize(prefixes)
-    of_smaller = prefixes.where(
-        f"remaining * {part + whole} >= size * {2 * part} OR shiftright(rank, {HASH_BITS}) = 0"
-    )
-    side_a = of_smaller.toDF("rank", "id_a", "size_a", "remaining_a")
-    side_b = prefixes.toDF("rank", "id_b", "size_b", "remaining_b")
-    meetings = side_a.join(side_b, "rank").where(
-        f"IF(size_a = size_b, id_a < id_b, size_a < size_b) AND size_a * {whole} >= size_b * {part}"
+    is_cheap = f"shiftright(rank, {HASH_BITS}) = 0"
+    suits_smaller = f"remaining * {part + whole} >= size * {2 * part}"
+    suits_larger = f"remaining * {whole} >= size * {part}"
+    largest_paired = PAIRED_PREFIX * whole // max(whole - part, 1)
+    is_paired = f"size * {2 * part} > {part + whole} AND size * {whole} <= {largest_paired * part}"
+    twos = _in_twos(prefixes.where(f"size <= {largest_paired} AND NOT {is_cheap}"))
+
+    of_smaller = prefixes.where(f"{is_cheap} OR {suits_smaller} AND NOT ({is_paired})")
+    side_a = of_smaller.union(twos.where(f"{is_paired} AND {suits_smaller}"))
+    side_a = side_a.toDF("rank", "id_a", "size_a", "mask_a", "remaining_a")
+    side_b = prefixes.union(twos).where(suits_larger)
+    side_b = side_b.toDF("rank", "id_b", "size_b", "mask_b", "remaining_b")
+    meetings = join_in_blocks(side_a, side_b, "rank", SETS_PER_BLOCK).where(
+        "IF(size_a = size_b, id_a < id_b, size_a < size_b) "
+        f"AND size_a * {whole} >= size_b * {part} "
+        f"AND bit_count(mask_a ^ mask_b) * {part + whole} <= (size_a + size_b) * {whole - part}"
     )
     pairs = meetings.groupBy("id_a", "size_a", "id_b", "size_b").agg(
-        F.count("*").alias("met"), F.max(F.least("remaining_a", "remaining_b")).alias("room")
+        F.count("*").alias("met"),
+        F.max(F.least("remaining_a", "remaining_b")).alias("room"),
+        F.bool_or(F.col("rank") < 0).alias("met_in_twos"),
     )
     # Shared elements that did not meet all lie in the unjoined rest of one and the same set.
-    rest_a = side_a.groupBy("id_a").agg((F.min("remaining_a") - 1).alias("rest_a"))
-    at_most = F.expr(f"least(room, met + greatest(rest_a, (size_b * {part} - 1) DIV {whole}))")
-    hopeful = lookup(pairs, rest_a, "id_a").where(_is_similar(at_most, threshold))
+    rest_a = of_smaller.groupBy("id").agg(F.min("remaining") - 1).toDF("id_a", "rest_a")
+    counted = f"met + greatest(rest_a, (size_b * {part} - 1) DIV {whole})"
+    at_most = F.expr(f"least(room, IF(met_in_twos, room, {counted}))")
+    hopeful = lookup(pairs, rest_a, "id_a", "left").where(_is_similar(at_most, threshold))
     return hopeful.select("id_a", "id_b")
 
 
+def _in_twos(prefixes: DataFrame) -> DataFrame:
+    """A negative `rank` for any two ranks of a set, with the most it can share from them on."""
+    seconds = prefixes.selectExpr("id", "rank AS second", "remaining + 1 AS remaining")
+    twos = prefixes.drop("remaining").join(seconds, "id").where("rank < second")
+    rank = F.expr("xxhash64(rank, second) | shiftleft(1L, 63)")
+    return materialize(twos.withColumn("rank", rank).select(*prefixes.columns))
+
+
 def _verify(candidates: DataFrame, rows: DataFrame, threshold: Fraction) -> DataFrame:
     """Count on the real elements, so that no clash of hashes can reach the result."""
     sides = candidates.selectExpr("*", "explode(array(id_a, id_b)) AS id")

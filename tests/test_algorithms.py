@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from sitesunset.algorithms import set_similarity, timeline
 from sitesunset.algorithms.components import component_labels
 from sitesunset.algorithms.heavy_hitters import heavy_hitters
-from sitesunset.algorithms.joins import count_by, with_totals
+from sitesunset.algorithms.joins import count_by, join_in_blocks, with_totals
 from sitesunset.algorithms.set_cover import minimal_cover
 from sitesunset.algorithms.set_similarity import similar_sets
 from sitesunset.algorithms.substring_join import MASKS, _promising_cuts, substring_join
@@ -170,6 +170,28 @@ def test_similar_sets_are_exactly_those_of_brute_force(
     assert bag(found) == similar_plainly(sets, threshold, 4) != bag([])
 
 
+@pytest.mark.parametrize("threshold", [Fraction(4, 5), Fraction(1, 2)])
+def test_small_sets_from_one_pool_are_matched_as_by_brute_force(spark, monkeypatch, threshold):
+    monkeypatch.setattr(set_similarity, "SETS_PER_BLOCK", 10)
+    chance = random.Random(5)
+    sizes = [1, 2, 5, 5, 6, 6, 6, 7, 17, 20]
+    sets = {f"s{n}": set(chance.sample(range(24), chance.choice(sizes))) for n in range(700)}
+
+    found = similar_sets(set_rows(spark, sets), ids(spark, *sets), threshold)
+
+    assert bag(found) == similar_plainly(sets, threshold, 1) != bag([])
+
+
+def test_a_key_that_is_hot_on_both_sides_is_joined_in_bounded_blocks(spark):
+    rows = spark.range(1_500).selectExpr("IF(id < 1000, 0, id) AS key", "id")
+    pairs = join_in_blocks(rows, rows.toDF("key", "other"), "key", block_rows=100)
+
+    work = bag(pairs.groupBy("key", "left_block", "right_block").count().select("count"))
+
+    assert sum(work.elements()) == 1_000 * 1_000 + 500
+    assert max(work) < 2 * 100 * 100
+
+
 def test_sets_that_share_only_a_popular_core_are_never_paired(spark):
     """Pairing these 200,000 sets would take 20 billion rows."""
     sets = spark.range(200_000)
