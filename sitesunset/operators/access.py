@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from sitesunset.algorithms.joins import lookup, stack, with_totals
@@ -75,10 +75,12 @@ def exempt_site_collateral(tables: Tables, policy: ResolvedPolicy, exempt: DataF
 
 
 def lock_collateral(tables: Tables, policy: ResolvedPolicy, ids: DataFrame) -> DataFrame:
-    """The realms that would lose grants to a listed id that merely starts a longer name in them."""
+    """The realms that would lose grants only because listed ids start longer names in them."""
     writes = tables["realm_grant"].where(policy.covers_grant)
     hits = count_by_matching_realm(tables["realm"], ids, Match.SLASH, grant_rows_lost=writes)
-    accidental = hits.where("NOT contains(realm_id || '/', '/' || site_id || '/')")
+    is_meant = F.bool_or(F.expr("contains(realm_id || '/', '/' || site_id || '/')"))
+    judged = hits.withColumn("is_meant", is_meant.over(Window.partitionBy("realm_id")))
+    accidental = judged.where("NOT is_meant")
     return accidental.selectExpr("site_id AS listed_id", "realm_id", "grant_rows_lost")
 
 

@@ -36,8 +36,9 @@ WITH {TARGETS}
 SELECT entry AS listed_id, realm_id, count(*) AS grant_rows_lost
 FROM (SELECT DISTINCT entry FROM entries WHERE file_name = 'lock')
 JOIN realm ON contains(realm_id, '/' || entry) JOIN policy_grants USING (realm_key)
-WHERE NOT (ends_with(realm_id, '/' || entry) OR contains(realm_id, '/' || entry || '/'))
 GROUP BY entry, realm_id
+QUALIFY NOT bool_or(ends_with(realm_id, '/' || entry) OR contains(realm_id, '/' || entry || '/'))
+    OVER (PARTITION BY realm_id)
 """
 
 USERS_LOSING_WRITE_ACCESS = f"""

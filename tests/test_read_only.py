@@ -7,7 +7,7 @@ import pytest
 
 from sitesunset.config import Config, ConfigError, Policy
 from sitesunset.environment import Environment
-from sitesunset.operators import grants
+from sitesunset.operators import access, grants
 from sitesunset.operators.realms import Match, match_realms
 from sitesunset.plans import batch_tasks, read_only
 from sitesunset.sources.warehouse import TableExistsError
@@ -199,3 +199,12 @@ def test_batch_tasks_check_before_they_write(environment, batch_settings, task,
 def test_batch_tasks_need_their_configuration(spark, tmp_path):
     with pytest.raises(FileNotFoundError):
         batch_tasks.run_from_file(spark, "ALL", str(tmp_path / "missing.yaml"))
+
+
+def test_a_realm_that_was_asked_for_is_no_collateral(spark, environment):
+    env = environment(
+        realm=[(1, "/site/a1"), (2, "/site/a10"), (3, "/site/a11")],
+        realm_grant=[(key, OWNER, WRITE) for key in (1, 2, 3)],
+    )
+    found = access.lock_collateral(env.tables(), env.policy, ids(spark, "a1", "a10"))
+    assert bag(found) == bag([("a1", "/site/a11", 1)])
