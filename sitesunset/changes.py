@@ -7,14 +7,14 @@ updated. The warehouse and the database apply the same objects, so preview and e
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sitesunset.algorithms.joins import lookup
-from sitesunset.execution import fits_broadcast
+from sitesunset.execution import fits_broadcast, materialize
 
 
 @dataclass(frozen=True, eq=False)
@@ -46,25 +46,57 @@ class Delete:
     before: DataFrame
     keys: DataFrame
     where: Column | None = None
+    marked: DataFrame | None = None
 
     @property
     def rows(self) -> DataFrame:
+        if self.marked is not None:
+            return self.marked.where("_hit").drop("_hit")
         return self._match(self.before, "left_semi")
 
     @property
     def after(self) -> DataFrame:
-        return self.apply(self.before)
-
-    def apply(self, part: DataFrame) -> DataFrame:
-        """What is left of any part of the table."""
-        return _only_where(part, self.where, self.keys, partial(self._match, how="left_anti"))
+        if self.marked is not None:
+            return self.marked.where("_hit IS NULL").drop("_hit")
+        anti_join = partial(self._match, how="left_anti")
+        return _only_where(self.before, self.where, self.keys, anti_join)
+
+    def joined_once(self) -> Delete:
+        """For a job that needs both `rows` and `after`: a join that shuffles is stored for both."""
+        if fits_broadcast(self.keys):
+            return self
+        hits = self.keys.distinct().withColumn("_hit", F.lit(True))
+        join = partial(lookup, keyed=hits, on=self.keys.columns, how="left")
+        marked = _only_where(self.before, self.where, self.keys, join)
+        return replace(self, marked=materialize(marked.select(*self.before.columns, "_hit")))
 
     def _match(self, part: DataFrame, how: str) -> DataFrame:
-        names = self.keys.columns
-        conditions = [F.col(name) == F.col(f"_{name}") for name in names]
+        return self._join(part, self.keys, how)
+
+    def _join(self, part: DataFrame, keyed: DataFrame, how: str, *further: Column) -> DataFrame:
+        conditions = [F.col(name) == F.col(f"_{name}") for name in self.keys.columns]
         if self.where is not None:
             conditions.append(self.where)
-        return lookup(part, self.keys.toDF(*(f"_{name}" for name in names)), conditions, how)
+        renamed = keyed.toDF(*(f"_{name}" for name in keyed.columns))
+        return lookup(part, renamed, [*conditions, *further], how)
+
+
+class Trim(Delete):
+    """Removes the rows of each key in `spared` but those whose `column` is null or in its array.
+
+    `spared` has one row per key, and that array under the name of `column`.
+    """
+
+    def __init__(self, before: DataFrame, spared: DataFrame, column: str):
+        super().__init__(before, spared.drop(column), F.col(column).isNotNull())
+        self._spared, self._column = spared, column
+
+    def joined_once(self) -> Delete:
+        return self
+
+    def _match(self, part: DataFrame, how: str) -> DataFrame:
+        is_spared = F.array_contains(f"_{self._column}", F.col(self._column))
+        return self._join(part, self._spared, how, ~is_spared)
 
 
 @dataclass(frozen=True, eq=False)
@@ -90,11 +122,7 @@ class Update:
 
     @property
     def after(self) -> DataFrame:
-        return self.apply(self.before)
-
-    def apply(self, part: DataFrame) -> DataFrame:
-        """What becomes of any part of the table."""
-        return _only_where(part, self.among, self.values, partial(self._assign, how="left"))
+        return _only_where(self.before, self.among, self.values, partial(self._assign, how="left"))
 
     def _assign(self, part: DataFrame, how: str) -> DataFrame:
         assigned = [name for name in self.values.columns if name != self.key]
@@ -146,4 +174,5 @@ def _only_where(
     """`join(part)`. If its `keys` force a shuffle, the rows that `where` rules out go around it."""
     if where is None or fits_broadcast(keys):
         return join(part)
-    return join(part.where(where)).unionByName(part.where(~where.eqNullSafe(True)))
+    ruled_out = part.where(~where.eqNullSafe(True))
+    return join(part.where(where)).unionByName(ruled_out, allowMissingColumns=True)

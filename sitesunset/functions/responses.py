@@ -34,16 +34,32 @@ VARIABLE_PARTS = (
 )
 
 
-def status_and_site(payload: Column) -> tuple[Column, Column]:
-    """The status, as text because `000` is a real value, and the site id. Null if cut off."""
-    head = F.regexp_extract(payload, UP_TO_LAST_URL_END, 1)
-    return captured(head, STATUS_AND_SITE, 1), captured(head, STATUS_AND_SITE, 2)
+def up_to_last_url(payload: Column) -> Column:
+    """The response as far as the site id in its last membership URL; empty if it was cut off."""
+    return F.regexp_extract(payload, UP_TO_LAST_URL_END, 1)
 
 
-def unknown_eid(payload: Column) -> Column:
-    """The login name of the first member that the response calls unknown, or null."""
-    named = F.coalesce(captured(payload, EID_AFTER_LABEL), captured(payload, EID_IN_BRACKETS))
-    return null_if_empty(F.regexp_replace(named, SITE_SUFFIX, ""))
+def captures(payload: Column, head: Column) -> Column:
+    """What each pattern finds in a response, whose `head` is `up_to_last_url`."""
+    return F.struct(
+        F.regexp_extract(head, STATUS_AND_SITE, 1).alias("status"),
+        F.regexp_extract(head, STATUS_AND_SITE, 2).alias("site_id"),
+        F.regexp_extract(payload, EID_AFTER_LABEL, 1).alias("after_label"),
+        F.regexp_extract(payload, EID_IN_BRACKETS, 1).alias("in_brackets"),
+    )
+
+
+def fields(found: Column) -> dict[str, Column]:
+    """From the `captures`: `status`, `site_id` and the `eid` of the first unknown member, or null.
+
+    The status is text, because `000` is a real value.
+    """
+    named = F.coalesce(null_if_empty(found["after_label"]), found["in_brackets"])
+    return {
+        "status": null_if_empty(found["status"]),
+        "site_id": null_if_empty(found["site_id"]),
+        "eid": null_if_empty(F.regexp_replace(named, SITE_SUFFIX, "")),
+    }
 
 
 def closing_status(payload: Column) -> Column:

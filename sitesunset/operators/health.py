@@ -15,7 +15,7 @@ from sitesunset.execution import materialize
 from sitesunset.functions import responses
 from sitesunset.functions.text import null_if_empty
 from sitesunset.operators.action_log import logged_purges
-from sitesunset.operators.memberships import REALM_MEMBER_KEY, refill
+from sitesunset.operators.memberships import REALM_MEMBER_KEY, missing_rows
 from sitesunset.operators.realms import Match, in_own_realms, matching_realm_keys
 from sitesunset.operators.sites import IS_ACTIVE, site_managers
 from sitesunset.sources.schemas import Tables
@@ -30,16 +30,19 @@ def classify(response: DataFrame) -> DataFrame:
     an unknown error keeps its text, as `detail`.
     """
     payload = F.col("payload")
-    status, site_id = responses.status_and_site(payload)
-    parsed = {"site_id": site_id, "status": status, "eid": responses.unknown_eid(payload)}
+    kept = response.drop("payload").columns
+    # Spark would copy the patterns into any later filter, but moves no filter through a generator.
+    headed = response.withColumn("_head", responses.up_to_last_url(payload))
+    found = F.explode(F.array(responses.captures(payload, F.col("_head"))))
+    parsed = headed.withColumn("_found", found).withColumns(responses.fields(F.col("_found")))
     outcome = (
         F.when(F.col("status") == "200", "ok")
         .when(F.col("status") == "501", "unknown_site")
         .when(F.col("eid").isNotNull(), "repairable")
         .otherwise("unknown_error")
     )
-    return response.withColumns(parsed).select(
-        *response.drop("payload").columns,
+    return parsed.select(
+        *kept,
         "site_id",
         "status",
         outcome.alias("outcome"),
@@ -101,13 +104,14 @@ def remove_members(realm_member: DataFrame, users: DataFrame) -> Changes:
 def return_members(tables: Tables, saved: DataFrame, eids: DataFrame, log: DataFrame) -> Changes:
     """Give the users with these `eids` the memberships that they have in `saved` and lack now.
 
-    Sites that the `log` calls purged stay empty, although the copy may be older than their purge.
+    The copy is exact, so every row of a missing membership comes back. Sites that the `log` calls
+    purged stay empty, although the copy may be older than their purge.
     """
     users = _users_named(tables["user_id_map"], eids).select("user_id")
-    lost = refill(tables["realm_member"], saved, users, REALM_MEMBER_KEY)
+    lost = missing_rows(tables["realm_member"], saved, users, REALM_MEMBER_KEY)
     purged = matching_realm_keys(tables["realm"], logged_purges(log), Match.PREFIX)
-    rows = lookup(lost.rows, purged, "realm_key", "left_anti")
-    return {"realm_member": Insert(lost.before, rows)}
+    rows = lookup(lost, purged, "realm_key", "left_anti")
+    return {"realm_member": Insert(tables["realm_member"], rows)}
 
 
 def check_coverage(classified: DataFrame, ids: DataFrame) -> DataFrame:

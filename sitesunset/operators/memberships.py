@@ -22,9 +22,9 @@ from sitesunset.algorithms.joins import (
 )
 from sitesunset.algorithms.set_similarity import similar_sets
 from sitesunset.algorithms.substring_join import substring_join
-from sitesunset.changes import Append, Changes, Delete, Insert, Merge
+from sitesunset.changes import Append, Changes, Delete, Insert, Merge, Trim
 from sitesunset.config import ConfigError
-from sitesunset.execution import fits_broadcast, materialize, sized
+from sitesunset.execution import materialize, sized
 from sitesunset.operators.action_log import (
     DELETE_MEMBERS,
     UNDELETE_MEMBERS,
@@ -32,6 +32,7 @@ from sitesunset.operators.action_log import (
     logged_purges,
 )
 from sitesunset.operators.realms import (
+    SITE_PREFIX,
     Match,
     count_by_matching_realm,
     count_in_matching_realms,
@@ -84,16 +85,14 @@ def purge(
     """
     sites = sized(distinct_keys(ids, "site_id"))
     realms = matching_realm_keys(tables["realm"], sites, match)
-    users = Delete(tables["site_user"], sites)
-    members = Delete(tables["realm_member"], realms)
-    # Two archives need these rows. If finding them shuffles the whole table, that is done once.
-    leaving = members.rows if fits_broadcast(realms) else materialize(members.rows)
-    on_roster = leaving if roster_from is None else roster_from
+    users = Delete(tables["site_user"], sites).joined_once()
+    members = Delete(tables["realm_member"], realms).joined_once()
+    on_roster = members.rows if roster_from is None else roster_from
     return {
         **log.record(ids, DELETE_MEMBERS),
         "archive_roster": Append(roster(tables, on_roster, sites)),
         "archive_site_user": Append(users.rows),
-        "archive_realm_member": Append(leaving),
+        "archive_realm_member": Append(members.rows),
         "site_user": users,
         "realm_member": members,
         **unpublish_sites(tables["site"], sites),
@@ -116,19 +115,12 @@ def restore(
     return {**log.record(ids, UNDELETE_MEMBERS), **_refills(tables, sites, match, skip_existing)}
 
 
-def refill(
-    live: DataFrame,
-    saved: DataFrame,
-    scope: DataFrame,
-    key: Sequence[str],
-    skip_existing: bool = True,
-) -> Insert:
-    """Insert the `saved` rows that agree with a row of `scope`: missing keys once, or all rows."""
-    rows = lookup(saved.dropna(subset=key), scope, scope.columns, "left_semi")
-    if skip_existing:
-        present = lookup(live, scope, scope.columns, "left_semi").select(*key).distinct()
-        rows = _smallest_versions(rows, key).join(present, key, "left_anti")
-    return Insert(live, rows)
+def missing_rows(
+    live: DataFrame, saved: DataFrame, scope: DataFrame, key: Sequence[str]
+) -> DataFrame:
+    """Every `saved` row that agrees with a row of `scope` and whose `key` is not in `live`."""
+    present = lookup(live, scope, scope.columns, "left_semi").select(*key).distinct()
+    return _saved_rows(saved, scope, key).join(present, key, "left_anti")
 
 
 def undo_readiness(tables: Tables, ids: DataFrame) -> DataFrame:
@@ -176,9 +168,14 @@ def verify_purge(tables: Tables, ids: DataFrame, match: Match = Match.TAIL) -> D
 
 
 def purge_compliance(tables: Tables, log: DataFrame) -> DataFrame:
-    """What each site that the log calls purged still has, so that no verify list is needed."""
+    """What each site that the log calls purged still has, so that no verify list is needed.
+
+    Memberships count in the site's own realm and in all realms below it.
+    """
     purged = materialize(logged_purges(log))
-    findings = verify_purge(tables, purged, Match.EXACT).groupBy("site_id")
+    within_site = f"startswith(scope_id || '/', '{SITE_PREFIX}' || site_id || '/')"
+    findings = verify_purge(tables, purged, Match.PREFIX)
+    findings = findings.where(f"finding != 'realm_member' OR {within_site}").groupBy("site_id")
     kinds = ["site_user", "realm_member", "published"]
     left = findings.pivot("finding", kinds).sum("row_count")
     return with_totals(purged, left, "site_id").selectExpr(
@@ -213,14 +210,13 @@ def cap(
     if keep < 0:
         raise ConfigError("the cap cannot be negative")
     members, users = tables["realm_member"], sized(distinct_keys(users, "user_id"))
-    held = lookup(members, users, "user_id", "left_semi").select(*REALM_MEMBER_KEY)
-    held = materialize(held.distinct())
+    held = lookup(members, users, "user_id", "left_semi").select(*REALM_MEMBER_KEY).distinct()
     allowed = own_realms(tables["realm"], sites_of_type(tables["site"], [site_type]))
     position = F.row_number().over(Window.partitionBy("user_id").orderBy("realm_key"))
     ranked = lookup(held, allowed, "realm_key", "left_semi").withColumn("position", position)
-    kept = ranked.where(F.col("position") <= keep)
-    dropped = materialize(held.join(kept, REALM_MEMBER_KEY, "left_anti"))
-    return {"realm_member": Delete(members, dropped)}
+    kept = stack([users, ranked.where(F.col("position") <= keep)]).groupBy("user_id")
+    spared = materialize(kept.agg(F.collect_list("realm_key").alias("realm_key")))
+    return {"realm_member": Trim(members, spared, "realm_key")}
 
 
 def cap_summary(users: DataFrame, remaining: DataFrame, dropped: DataFrame) -> DataFrame:
@@ -298,10 +294,18 @@ def _refills(
 ) -> dict[str, Insert]:
     realms = matching_realm_keys(tables["realm"], sites, match)
     scopes = {"site_user": (sites, SITE_USER_KEY), "realm_member": (realms, REALM_MEMBER_KEY)}
-    return {
-        table: refill(tables[table], tables[f"archive_{table}"], scope, key, skip_existing)
-        for table, (scope, key) in scopes.items()
-    }
+
+    def refill(table: str, scope: DataFrame, key: Sequence[str]) -> Insert:
+        live, saved = tables[table], tables[f"archive_{table}"]
+        if skip_existing:
+            return Insert(live, _smallest_versions(missing_rows(live, saved, scope, key), key))
+        return Insert(live, _saved_rows(saved, scope, key))
+
+    return {table: refill(table, *scoped) for table, scoped in scopes.items()}
+
+
+def _saved_rows(saved: DataFrame, scope: DataFrame, key: Sequence[str]) -> DataFrame:
+    return lookup(saved.dropna(subset=key), scope, scope.columns, "left_semi")
 
 
 def _smallest_versions(rows: DataFrame, key: Sequence[str]) -> DataFrame:

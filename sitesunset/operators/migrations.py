@@ -103,7 +103,7 @@ def unrecorded_sites(tables: Tables, log: DataFrame) -> DataFrame:
         "delete_choice": tables["delete_choice"],
         "action": log,
     }
-    counts = count_by(["site_id"], **records)
+    counts = materialize(count_by(["site_id"], **records))
     sites = with_totals(sites_of_type(tables["site"]).select("site_id"), counts, "site_id")
     missing = sites.unpivot("site_id", list(records), "kind", "records").where("records = 0")
     # One row per kind at most.

@@ -187,16 +187,22 @@ def reposition(site_page: DataFrame, title: str, position: int = MENU_POSITION)
 
 def position_clashes(site_page: DataFrame, title: str, position: int = MENU_POSITION) -> DataFrame:
     """The menu positions that several pages would share after the `page_moves`."""
-    moves = page_moves(site_page, title, position)
-    counts = count_by(
-        ["site_id", "site_order"],
-        pages_before=site_page,
-        leaving=moves.withColumnRenamed("old_order", "site_order"),
-        arriving=moves.withColumnRenamed("new_order", "site_order"),
+    slots = site_page.groupBy("site_id", "site_order").agg(
+        F.count("*").alias("pages"),
+        F.count_if(F.col("title") == title).alias("promoted"),
+        F.count_if((F.col("title") != title) & (F.col("site_order") == position)).alias("in_way"),
+    )
+    gets_page = F.expr("site_id IS NOT NULL AND sum(promoted) OVER (PARTITION BY site_id) > 0")
+    slots = slots.withColumn("displaced", F.when(gets_page, F.col("in_way")).otherwise(0))
+    shares = slots.selectExpr(
+        "site_id",
+        f"stack(3, site_order, pages, pages - promoted - displaced, {position}, 0L, promoted, "
+        f"{position + 1}, 0L, displaced) AS (site_order, before, after)",
+    )
+    counts = shares.groupBy("site_id", "site_order").agg(
+        F.sum("before").alias("pages_before"), F.sum("after").alias("pages_after")
     )
-    return counts.selectExpr(
-        "site_id", "site_order", "pages_before", "pages_before - leaving + arriving AS pages_after"
-    ).where("site_order IS NOT NULL AND pages_after > 1")
+    return counts.where("site_order IS NOT NULL AND pages_after > 1")
 
 
 def _with_values(rows: DataFrame, **values: str | int) -> DataFrame:

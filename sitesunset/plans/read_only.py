@@ -140,5 +140,5 @@ def restore_list(env: Environment, source: ListSource | None = None) -> DataFram
 
 
 def _stage_and_revoke(env: Environment, tables: Tables, ids: DataFrame, match: Match) -> Changes:
-    revoked = grants.revoke(tables, env.policy, ids, match)
+    revoked = grants.revoke(tables, env.policy, ids, match).joined_once()
     return {STAGING_PREFIX + env.stamp(HOUR_STAMP): Append(revoked.rows), "realm_grant": revoked}

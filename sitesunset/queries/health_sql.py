@@ -34,7 +34,7 @@ emptied AS (
     WHERE site_id <> ''
 )
 SELECT user_id, count(*) AS rows_before, 0::BIGINT AS rows_after_repair,
-    count(DISTINCT realm_key) FILTER (realm_key NOT IN (FROM emptied)) AS rows_after_undo
+    count(realm_key) FILTER (realm_key NOT IN (FROM emptied)) AS rows_after_undo
 FROM realm_member JOIN unknown_users USING (user_id) GROUP BY user_id
 """
 

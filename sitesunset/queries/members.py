@@ -80,7 +80,7 @@ def cap_memberships(
     env = trial.environment(spark, export)
     users = trial.entries(env, "capped")
     receipt = members.cap(env, users, keep).run()
-    dropped = receipt.changes["realm_member"].keys
+    dropped = receipt.changes["realm_member"].rows.select("realm_key", "user_id").distinct()
     return memberships.cap_summary(users, receipt.after["realm_member"], dropped)
 
 

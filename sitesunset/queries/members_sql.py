@@ -102,7 +102,8 @@ SELECT *, site_user_rows = 0 AND member_rows = 0 AND NOT still_published AS is_c
 FROM (
     SELECT *, (SELECT count(*) FROM site_user u WHERE u.site_id = p.site_id) AS site_user_rows,
         (SELECT count(*) FROM realm JOIN realm_member USING (realm_key)
-            WHERE realm_id = '/site/' || nullif(p.site_id, '')) AS member_rows,
+            WHERE starts_with(realm_id || '/', '/site/' || nullif(p.site_id, '') || '/')
+        ) AS member_rows,
         site_id IN (SELECT site_id FROM site WHERE published = 1) AS still_published
     FROM logged_purges p
 )

@@ -105,6 +105,10 @@ def bag(rows):
     return Counter(map(comparable, rows.collect() if hasattr(rows, "collect") else rows))
 
 
+def plan_of(rows):
+    return rows._jdf.queryExecution().executedPlan().toString()
+
+
 def foreseen(job):
     """The content of each table after a job, by its preview, if the history was empty."""
     return {

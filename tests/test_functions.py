@@ -54,8 +54,8 @@ def test_each_list_format_has_its_own_rules(spark):
 
 def parse(spark, payloads):
     payload = F.col("value")
-    parsed = [*responses.status_and_site(payload), responses.unknown_eid(payload)]
-    return values(spark, "string", payloads, *parsed)
+    parsed = responses.fields(responses.captures(payload, responses.up_to_last_url(payload)))
+    return values(spark, "string", payloads, *parsed.values())
 
 
 def parse_plainly(payload):
@@ -85,7 +85,7 @@ def test_responses_parse_as_with_the_plain_patterns(spark, chance):
     ],
 )
 def test_unknown_eid(spark, body, eid):
-    assert values(spark, "string", [body], responses.unknown_eid(F.col("value"))) == [(eid,)]
+    assert parse(spark, [body]) == [(None, None, eid)]
 
 
 def test_long_responses_are_read_whole_and_quickly(spark):

@@ -91,10 +91,11 @@ def test_repair_removes_users_everywhere_and_keeps_the_first_copy(environment):
 
 
 def test_undoing_a_repair_refills_only_listed_users_and_no_purged_site(spark, environment):
+    returning = [(1, "u1", 1, "1", "0"), (1, "u1", 1, "1", "0"), (1, "u1", 2, "0", None)]
     env = environment(
         user_id_map=[("u1", "ann"), ("u2", "bob")],
         realm=[(1, "/site/a1"), (2, "/site/b1"), (3, "/site/b1/group/g")],
-        realm_member=[(1, "u1"), (1, "u1"), (2, "u1"), (3, "u1"), (1, "u2")],
+        realm_member=[*returning, (2, "u1"), (3, "u1"), (1, "u2")],
         response=numbered(response("eid=id=ann", "400"), response("eid=id=bob", "400")),
     )
     repairs.remove_unknown_members(env).run()
@@ -102,7 +103,7 @@ def test_undoing_a_repair_refills_only_listed_users_and_no_purged_site(spark, en
 
     for _ in range(2):
         after = repairs.undo_repair(env, ids(spark, "ann", "nobody", column="eid")).run().after
-        assert bag(after["realm_member"].select("realm_key", "user_id")) == bag([(1, "u1")])
+        assert bag(after["realm_member"]) == bag(returning)
 
 
 def test_errors_are_grouped_by_what_went_wrong(tables):

@@ -8,11 +8,20 @@ from pyspark.sql import functions as F
 from sitesunset.algorithms.joins import count_among, lookup
 from sitesunset.changes import Delete, Update
 from sitesunset.execution import sized
-from sitesunset.operators import access, integrity, inventory, memberships, migrations, sites
+from sitesunset.operators import (
+    access,
+    health,
+    integrity,
+    inventory,
+    memberships,
+    migrations,
+    rollout,
+    sites,
+)
 from sitesunset.operators.realms import Match, match_realms
 from sitesunset.queries import read_only, trial
 from sitesunset.streaming.history import not_before
-from tests.support import bag, settings
+from tests.support import bag, plan_of, settings
 
 SLOW_OPERATORS = "CartesianProduct|BroadcastNestedLoopJoin|EvalPython"
 CLUSTER_IN_MINIATURE = {
@@ -23,10 +32,6 @@ CLUSTER_IN_MINIATURE = {
 }
 
 
-def plan_of(rows):
-    return rows._jdf.queryExecution().executedPlan().toString()
-
-
 @pytest.fixture(scope="module")
 def env(spark, sample_export):
     return trial.environment(spark, sample_export)
@@ -67,6 +72,20 @@ def test_the_inventory_reads_one_column_of_the_largest_table(env):
     assert "user_id" not in plan and "tool_properties" not in plan
 
 
+def test_a_response_is_parsed_once(env):
+    plan = plan_of(health.repairable(health.classify(env.base["response"])))
+    assert plan.count("regexp_extract") == 5
+
+
+def test_position_clashes_come_from_one_scan(env):
+    assert plan_of(rollout.position_clashes(env.base["site_page"], "Move")).count("FileScan") == 1
+
+
+def test_a_cap_joins_the_memberships_to_one_row_per_user(env):
+    users = trial.entries(env, "capped")
+    assert bag(memberships.cap(env.base, users)["realm_member"].keys) == bag(users.distinct())
+
+
 def test_rank_limits_apply_before_the_shuffle(env):
     assert re.search("WindowGroupLimit.*Partial", plan_of(inventory.largest_sites(env.base)))
 
