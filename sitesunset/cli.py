@@ -14,7 +14,7 @@ from typing import Any
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame
 
-from sitesunset.changes import steps
+from sitesunset.changes import Append, Delete, Insert, Update, steps
 from sitesunset.config import ConfigError
 from sitesunset.environment import Environment
 from sitesunset.operators.realms import Match
@@ -34,11 +34,14 @@ from sitesunset.plans.job import Job
 from sitesunset.plans.report_catalog import REPORTS, Report, write_report
 from sitesunset.session import build_session
 from sitesunset.sources.database import StaleReadError
+from sitesunset.sources.reports import write_table
 from sitesunset.sources.warehouse import ConcurrentCommitError, Version
 from sitesunset.streaming.catalog import STREAMS, backfill_by_name, follow_by_name, write_result
 from sitesunset.streaming.runner import StreamJob
 
+# Results are written in full; so many rows are also printed.
 SHOWN_ROWS = 20
+ACTIONS = {Append: "append", Insert: "insert", Delete: "delete", Update: "update"}
 TOOL_ARGUMENTS = ("title", "registration", "url")
 EXPECTED_ERRORS = (
     AnalysisException,
@@ -61,7 +64,7 @@ def _number(flag: str, meaning: str) -> Argument:
     return flag, {"type": int, "help": meaning}
 
 
-SITES: Argument = ("sites", {"help": "text file of site ids"})
+SITES: Argument = ("sites", {"help": "text file of site ids, or table:NAME"})
 RUN_NAME: Argument = ("run_name", {"help": "names the run; give it again to resume"})
 SNAPSHOT: Argument = ("--snapshot", {"help": "instead of the configured one"})
 COHORT: Argument = ("--cohort", {"help": "text file of eids"})
@@ -88,7 +91,10 @@ JOBS: dict[str, tuple[Callable[..., Job], list[Argument]]] = {
     "undo-purge": (members.undo_purge, [SITES, MATCH]),
     "cap": (
         members.cap,
-        [("users", {"help": "text file of user ids"}), _number("--keep", "sites per user")],
+        [
+            ("users", {"help": "text file of user ids, or table:NAME"}),
+            _number("--keep", "sites per user"),
+        ],
     ),
     "resync-site-users": (members.resync_site_users, []),
     "remove-unknown-members": (repairs.remove_unknown_members, [RESPONSES]),
@@ -112,7 +118,7 @@ OTHER_COMMANDS: dict[str, tuple[Callable[..., DataFrame | Version], list[Argumen
         batch_tasks.run_tasks,
         [("task", {"choices": [*batch_tasks.TASKS, batch_tasks.ALL_TASKS]})],
     ),
-    "verify-purge": (members.verify_purge, [SITES]),
+    "verify-purge": (members.write_purge_findings, [SITES]),
     "check-log": (repairs.write_check_log, [RESPONSES]),
     "repair-lists": (repairs.write_repair_lists, [RESPONSES]),
     "check-coverage": (reports.write_check_coverage, [SITES, RESPONSES]),
@@ -124,6 +130,7 @@ OTHER_COMMANDS: dict[str, tuple[Callable[..., DataFrame | Version], list[Argumen
     "position-clashes": (reports.write_position_clashes, PAGE),
     "create-history": (history.create_history_tables, [("--replace", {"action": "store_true"})]),
     "compact-archives": (history.compact_archives, []),
+    "compact-table": (history.compact_table, [("table", {})]),
     "export-log": (history.export_action_log, []),
     "export-table": (
         reports.export_table,
@@ -170,7 +177,7 @@ def build_parser() -> argparse.ArgumentParser:
             command.add_argument(flag, **options)
         if name in JOBS:
             mode = command.add_mutually_exclusive_group()
-            mode.add_argument("--dry-run", action="store_true", help="only show the changes")
+            mode.add_argument("--dry-run", action="store_true", help="only report the changes")
             mode.add_argument("--on-database", action="store_true", help="change the live database")
     return parser
 
@@ -199,9 +206,12 @@ def main(argv: Sequence[str] | None = None) -> int:
 
 def _carry_out(job: Job, dry_run: bool, on_database: bool) -> None:
     if dry_run:
+        folder = job.env.unused_report_path(f"dry_run_{job.name}")
         for table, change in steps(job.preview()):
-            print(f"{table}: would {type(change).__name__.lower()}", end=" ")
-            _show(change.rows)
+            action = next(word for kind, word in ACTIONS.items() if isinstance(change, kind))
+            rows = write_table(change.rows, f"{folder}/{table}.{action}")
+            print(f"{table}: would {action}", end=" ")
+            _show(rows)
     elif on_database:
         for table, rows in job.run_on_database().items():
             print(f"{table}: {rows} rows changed")

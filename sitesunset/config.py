@@ -61,6 +61,8 @@ class Config:
         snapshot: Grant snapshot to restore from. There is no default on purpose.
         exempt_file: List of the sites that a batch run spares.
         restore_file: List of the sites that a batch run restores.
+        tool_families: How the registrations of the inventory's tools begin, by column, where this
+            platform has other names or further tools.
         run_time: The one time that all log rows and stamped names of the run carry.
     """
 
@@ -75,6 +77,7 @@ class Config:
     exempt_file: str | None = None
     restore_file: str | None = None
     run_time: datetime = field(default_factory=utc_seconds)
+    tool_families: Mapping[str, str] = field(default_factory=dict)
 
     @classmethod
     def parse(cls, settings: Mapping[str, Any], environment: str | None = None) -> Config:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from functools import cached_property
+from itertools import chain, count
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -11,6 +12,7 @@ from sitesunset.functions.times import MINUTE_STAMP
 from sitesunset.operators.action_log import ActionLog
 from sitesunset.operators.policy import ResolvedPolicy, resolve_policy
 from sitesunset.session import tune_joins
+from sitesunset.sources import files
 from sitesunset.sources.catalog import CatalogTables
 from sitesunset.sources.database import Database, DatabaseTables
 from sitesunset.sources.export import Export
@@ -72,6 +74,12 @@ class Environment:
     def report_path(self, name: str) -> str:
         return f"{self.config.output}/reports/{name}.{self.stamp()}"
 
+    def unused_report_path(self, name: str) -> str:
+        """`report_path`, numbered if need be, for a check that is run again and again."""
+        path = self.report_path(name)
+        candidates = chain([path], (f"{path}.{number}" for number in count(2)))
+        return next(free for free in candidates if not files.exists(self.spark, free))
+
     def _open_base(self) -> Tables:
         if self.config.export:
             return Export(self.spark, self.config.export)

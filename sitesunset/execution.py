@@ -43,6 +43,15 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
     return f"{shared_root(spark)}/sitesunset/{purpose}-{uuid4().hex}"
 
 
+def scratch_folder(spark: SparkSession, purpose: str) -> str:
+    """Make a `new_folder` that is removed when the application ends."""
+    own_folder = new_folder(spark, purpose)
+    file_system, own_path = files.locate(spark, own_folder)
+    file_system.mkdirs(own_path)
+    file_system.deleteOnExit(own_path)
+    return own_folder
+
+
 def materialize(rows: DataFrame) -> DataFrame:
     """Write `rows` to the shared folder and read them back.
 

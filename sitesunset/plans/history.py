@@ -6,11 +6,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sitesunset.algorithms.joins import count_by, stack_labelled
+from sitesunset.config import ConfigError
 from sitesunset.environment import Environment
 from sitesunset.operators import archives
 from sitesunset.operators.action_log import stamped_log
 from sitesunset.sources.reports import read_tsv, write_tsv
-from sitesunset.sources.warehouse import TableExistsError
+from sitesunset.sources.warehouse import TableExistsError, Version
 
 
 def create_history_tables(env: Environment, replace: bool = False) -> DataFrame:
@@ -55,3 +56,12 @@ def export_action_log(env: Environment) -> DataFrame:
     spread = rows.repartitionByRange(tasks, "day_stamp", "record_id", F.hash("site_id"))
     write_tsv(spread, path, "day_stamp")
     return read_tsv(env.spark, path, rows.schema).select(*rows.columns)
+
+
+def compact_table(env: Environment, table: str) -> Version:
+    """Rewrite a table that many jobs or batches have added to as one folder."""
+    with env.warehouse.transaction("compact_table") as transaction:
+        if not transaction.before.is_stored(table):
+            raise ConfigError(f"no job has written a table {table!r}")
+        transaction.replace(table, transaction.before[table])
+    return transaction.after

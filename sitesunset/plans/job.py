@@ -5,17 +5,17 @@ from __future__ import annotations
 import json
 import logging
 from collections.abc import Callable, Sequence
+from contextlib import suppress
 from dataclasses import dataclass
 from typing import NamedTuple
 
-from sitesunset.algorithms.joins import count_by
 from sitesunset.changes import Changes
 from sitesunset.config import ConfigError
 from sitesunset.environment import Environment
 from sitesunset.sources import files
 from sitesunset.sources.database import DatabaseTables, apply_changes
 from sitesunset.sources.schemas import Tables
-from sitesunset.sources.warehouse import Receipt, Transaction, Warehouse
+from sitesunset.sources.warehouse import ConcurrentCommitError, Receipt, Transaction, Warehouse
 
 logger = logging.getLogger(__name__)
 
@@ -53,35 +53,56 @@ class Job:
     def run(self) -> Receipt:
         """Commit the backup and all changes to the environment's warehouse in one step."""
         with self.env.warehouse.transaction(self.name) as transaction:
+            if self.counted:
+                transaction.count_writes(self.counted)
             self._back_up(transaction)
             transaction.apply(self.plan(transaction.before))
         if self.counted:
-            self._report_counts(transaction.receipt)
+            self._report_counts(transaction)
         return transaction.receipt
 
     def run_on_database(self) -> dict[str, int]:
         """Plan on the live database and change it in one transaction; return the rows per table.
 
         Backups and staged rows go to the warehouse, and are there before the database is touched.
+        If the run fails after that, the next one renames them to `unapplied_<version>_<name>` and
+        makes its own.
         """
         env = self.env
         live = DatabaseTables(env.spark, env.database, env.log.table)
-        with Warehouse(env.spark, env.warehouse.root, live).transaction(self.name) as transaction:
+        warehouse, mark = Warehouse(env.spark, env.warehouse.root, live), f"unapplied:{self.name}"
+        with warehouse.transaction(self.name) as transaction:
             if hidden := sorted(filter(transaction.before.is_stored, live)):
                 raise ConfigError(f"the warehouse has its own {hidden}; use another output folder")
+            if attempt := transaction.before.marks.get(mark):
+                self._set_aside(transaction, attempt)
             live.copy(self.reads)
             self._back_up(transaction)
             changes = self.plan(transaction.before)
             transaction.apply({name: changes.pop(name) for name in changes.keys() - live.keys()})
-        return apply_changes(env.spark, env.database, changes)
+            if transaction.commit.tables != transaction.before.commit.tables:
+                transaction.mark(mark, transaction.before.number + 1)
+        totals = apply_changes(env.spark, env.database, changes)
+        while warehouse.read().marks.get(mark):
+            with suppress(ConcurrentCommitError), warehouse.transaction(self.name) as transaction:
+                transaction.mark(mark, 0)
+        return totals
+
+    def _set_aside(self, transaction: Transaction, attempt: int) -> None:
+        read = transaction.before.warehouse.read
+        earlier = read(attempt - 1).commit.tables.values()
+        lasting = self.backup.name if self.backup and self.backup.once else None
+        for name, stored in read(attempt).commit.tables.items():
+            if stored not in earlier and name != lasting:
+                transaction.rename(name, f"unapplied_{attempt}_{name}")
 
     def _back_up(self, transaction: Transaction) -> None:
         if self.backup and not (self.backup.once and self.backup.name in transaction.before):
             transaction.snapshot(self.backup.table, self.backup.name)
 
-    def _report_counts(self, receipt: Receipt) -> None:
-        table = self.counted
-        counts = count_by([], before=receipt.before[table], after=receipt.after[table]).first()
-        logger.info("%s: %s had %d rows and now has %d", self.name, table, *counts)
-        path = f"{self.env.report_path(self.name)}/version-{receipt.after.number}.json"
-        files.create_text(self.env.spark, path, json.dumps({table: counts.asDict()}))
+    def _report_counts(self, transaction: Transaction) -> None:
+        table, versions = self.counted, {"before": transaction.before, "after": transaction.after}
+        counts = {when: transaction.row_count(tables, table) for when, tables in versions.items()}
+        logger.info("%s: %s had %d rows and now has %d", self.name, table, *counts.values())
+        path = f"{self.env.report_path(self.name)}/version-{transaction.after.number}.json"
+        files.create_text(self.env.spark, path, json.dumps({table: counts}))

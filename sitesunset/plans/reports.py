@@ -25,7 +25,9 @@ from sitesunset.sources.reports import write_sorted, write_table
 
 def write_site_inventory(env: Environment, tsv: bool = False) -> DataFrame:
     """Write the inventory of project sites by title, untitled ones last, and return it."""
-    rows, path = inventory.site_inventory(env.tables()), env.report_path("site_inventory")
+    families = {**inventory.TOOL_FAMILIES, **env.config.tool_families}
+    rows = inventory.site_inventory(env.tables(), families=families)
+    path = env.report_path("site_inventory")
     return write_sorted(rows, path, F.asc_nulls_last("title"), "site_id", tsv=tsv)
 
 
@@ -50,7 +52,7 @@ def write_wave_plan(
 ) -> DataFrame:
     """Write in which of `waves` bulk runs each pending site should move."""
     rows, path = lifecycle.plan_waves(env.tables(), waves), env.report_path("migration_waves")
-    return write_sorted(rows, path, "first_wave", "group_id", "site_id", tsv=tsv)
+    return write_sorted(rows, path, "wave", "group_id", "site_id", tsv=tsv)
 
 
 def write_purge_collateral(env: Environment, sites: ListSource) -> DataFrame:

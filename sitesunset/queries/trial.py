@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from sitesunset.config import Config
 from sitesunset.environment import Environment
-from sitesunset.execution import new_folder, side_by_side
+from sitesunset.execution import scratch_folder, side_by_side
 from sitesunset.operators.policy import target_sites
 from sitesunset.operators.rollout import Tool
 from sitesunset.sources.id_lists import list_entries, write_list_file
@@ -23,8 +23,8 @@ COHORT_TOOL = replace(MIGRATION_TOOL, url="https://tool.example.org/")
 
 
 def configuration(spark: SparkSession, export: str) -> Config:
-    """A configuration for `export` with an unused output folder."""
-    output = new_folder(spark, "trial")
+    """A configuration for `export` with an output folder that lasts as long as the application."""
+    output = scratch_folder(spark, "trial")
     return Config(
         environment="trial",
         export=export,

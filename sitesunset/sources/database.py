@@ -45,7 +45,7 @@ class Database:
         user: The account to log in with.
         password_variable: Environment variable with the password, so that no file holds it.
         connections: The most connections that one read or write opens.
-        max_text_length: Width of the text columns in staging tables. Raise it for longer values.
+        snapshots: Backups of the grant table that lie in the database, each named `grants_...`.
     """
 
     url: str
@@ -55,7 +55,7 @@ class Database:
     user: str | None = None
     password_variable: str | None = None
     connections: int = 8
-    max_text_length: int = 4_000
+    snapshots: Sequence[str] = ()
 
     def qualified(self, table: str) -> str:
         name = self.table_names.get(table, table)
@@ -97,7 +97,8 @@ class DatabaseTables(Mapping[str, DataFrame]):
     def __init__(self, spark: SparkSession, database: Database, log_table: str = "action_log"):
         self._spark = spark
         self._database = database
-        self._schemas = SCHEMAS | {log_table: SCHEMAS["action_log"]}
+        snapshots = dict.fromkeys(database.snapshots, SCHEMAS["realm_grant"])
+        self._schemas = SCHEMAS | snapshots | {log_table: SCHEMAS["action_log"]}
         self._copies: dict[str, DataFrame] = {}
         self._locks = {name: Lock() for name in self._schemas}
 
@@ -151,7 +152,7 @@ def apply_changes(spark: SparkSession, database: Database, changes: Changes) ->
     If a statement hits another number of rows than the job saw, all is rolled back: a member who
     joined in the meantime would otherwise be deleted without having been archived.
     """
-    staged = [_StagedChange(database, table, step) for table, step in steps(changes)]
+    staged = side_by_side(spark, [partial(_StagedChange, database, *s) for s in steps(changes)])
     totals = dict.fromkeys(changes, 0)
     with closing(database.connect(spark)) as connection, ExitStack() as cleanup:
         execute = connection.createStatement().executeLargeUpdate
@@ -198,15 +199,24 @@ class _StagedChange:
         else:
             self._rows = change.rows.drop(*EXPORT_COLUMNS)
         self._texts = [name for name, data_type in self._rows.dtypes if data_type == "string"]
+        filled = self._rows.fillna(self._null_text)
+        self._numbered = materialize(filled.withColumn("row_no", F.monotonically_increasing_id()))
 
     def create(self) -> None:
-        self._write(self._numbered(self._rows.limit(0)), "errorifexists")
+        """Create the staging table, with each text column as wide as its longest value."""
+        options = self._database.spark_options()
+        if self._texts:
+            widths = self._numbered.agg(*(F.max(F.octet_length(c)) for c in self._texts)).first()
+            types = (f"{c} VARCHAR({width or 1})" for c, width in zip(self._texts, widths))
+            options["createTableColumnTypes"] = ", ".join(types)
+        writer = self._numbered.limit(0).write
+        writer.jdbc(self._database.url, self.staging_table, "errorifexists", options)
 
     def fill(self) -> int:
         """Stage the rows and return how many the statement must change."""
-        numbered = materialize(self._numbered(self._rows))
-        self._write(numbered, "append")
-        return (self._change.rows if self.keys else numbered).count()
+        options = self._database.spark_options()
+        self._numbered.write.jdbc(self._database.url, self.staging_table, "append", options)
+        return (self._change.rows if self.keys else self._numbered).count()
 
     def index_statement(self, quote: str) -> str:
         columns = ", ".join(f"{quote}{key}{quote}" for key in self.keys)
@@ -247,17 +257,6 @@ class _StagedChange:
             equal += f" AND LENGTH({live}) = LENGTH({staged})"
         return equal if column in self.keys else f"({equal} OR {live} IS NULL AND {staged} IS NULL)"
 
-    def _numbered(self, rows: DataFrame) -> DataFrame:
-        return rows.fillna(self._null_text).withColumn("row_no", F.monotonically_increasing_id())
-
-    def _write(self, rows: DataFrame, mode: str) -> None:
-        options = self._database.spark_options()
-        if self._texts:
-            text_type = f"VARCHAR({self._database.max_text_length})"
-            types = ", ".join(f"{column} {text_type}" for column in self._texts)
-            options["createTableColumnTypes"] = types
-        rows.write.jdbc(self._database.url, self.staging_table, mode, options)
-
 
 def _ranges(key: str | None, cuts: Sequence[str]) -> list[str]:
     """Conditions of which exactly one holds for any row."""

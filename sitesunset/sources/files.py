@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import logging
+import os
 from contextlib import closing
 from threading import Lock
 from uuid import uuid4
@@ -9,6 +11,10 @@ from uuid import uuid4
 from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
+logger = logging.getLogger(__name__)
+
+# File systems whose rename is atomic and refuses to overwrite.
+SAFE_RENAMES = ("hdfs", "viewfs", "abfs", "abfss")
 # Not every file system refuses to rename over a file, so one application's threads take turns.
 _CREATING = Lock()
 
@@ -35,11 +41,6 @@ def require(spark: SparkSession, path: str) -> None:
         raise FileNotFoundError(path)
 
 
-def size_in_bytes(spark: SparkSession, path: str) -> int:
-    file_system, location = locate(spark, path)
-    return file_system.getContentSummary(location).getLength()
-
-
 def read_text(spark: SparkSession, path: str) -> str:
     require(spark, path)
     file_system, location = locate(spark, path)
@@ -53,6 +54,16 @@ def create_text(spark: SparkSession, path: str, text: str) -> None:
     draft = location.suffix(f".{uuid4().hex}.draft")
     with closing(file_system.create(draft, False)) as stream:
         stream.write(text.encode())
+    target = file_system.makeQualified(location).toUri()
+    if target.getScheme() == "file":
+        # A local rename overwrites, but a new link fails if another process has taken its name.
+        try:
+            os.link(file_system.makeQualified(draft).toUri().getPath(), target.getPath())
+        finally:
+            file_system.delete(draft, False)
+        return
+    if target.getScheme() not in SAFE_RENAMES:
+        logger.warning("%s: two applications that create this file at once can both succeed", path)
     with _CREATING:
         if file_system.exists(location) or not file_system.rename(draft, location):
             raise FileExistsError(path)

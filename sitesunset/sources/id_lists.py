@@ -42,6 +42,7 @@ _MISREAD_NAME = r"(^|/)[_.][^/]*/?$|[*?\[\]{}]"
 
 # The path of a text file or of a folder of them, or a control table that holds the entries.
 ListSource = str | DataFrame
+TABLE_PREFIX = "table:"
 
 
 def list_entries(list_line: DataFrame, name: str, *kept_columns: str) -> DataFrame:
@@ -73,9 +74,14 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
 
 
 def read_list(spark: SparkSession, source: ListSource | None, name: str) -> DataFrame:
-    """The entries of a text file in the format of list `name`, or those of a control table."""
+    """The entries of a text file in the format of list `name`, or those of a control table.
+
+    A control table is a DataFrame, or `table:NAME` for a table of Spark's catalog.
+    """
     if source is None:
         raise ConfigError(f"no {name} list was given")
+    if isinstance(source, str) and source.startswith(TABLE_PREFIX):
+        source = spark.table(source.removeprefix(TABLE_PREFIX))
     if isinstance(source, DataFrame):
         return source.select(LISTS[name].column).dropna()
     return _entries(read_lines(spark, source), name)

@@ -7,7 +7,6 @@ from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 
-from sitesunset.sources import files
 from sitesunset.sources.schemas import empty_table
 from sitesunset.sources.warehouse import Transaction, Version
 
@@ -18,33 +17,19 @@ class KeyedTable:
 
     Columns without an entry in `merge` are the key. Since these aggregates ignore order and
     grouping, the table does not depend on how rows were cut into batches or when they arrived.
-
-    A table up to `rewrite_bytes` is merged and rewritten with each batch. A larger one only has the
-    batch added, is merged as it is read, and is rewritten once it has `max_parts` parts. A small
-    batch therefore does not cost a pass over a large table.
     """
 
     name: str
     schema: str
     merge: Mapping[str, Callable[[str], Column]]
-    rewrite_bytes: int = 128 * 1024**2
-    max_parts: int = 32
 
     def upsert(self, transaction: Transaction, rows: DataFrame) -> None:
-        stored = self._stored(transaction.before)
-        paths = transaction.before.paths(self.name)
-        size = sum(files.size_in_bytes(stored.sparkSession, path) for path in paths)
-        if size <= self.rewrite_bytes or len(paths) >= self.max_parts:
-            transaction.replace(self.name, self._merged(stored.unionByName(rows)))
-        else:
-            transaction.append(self.name, self._merged(rows.to(stored.schema)))
+        """Write the table anew, so that any reader finds one row per key."""
+        merged = self._merged(self.read(transaction.before).unionByName(rows))
+        transaction.replace(self.name, merged)
 
     def read(self, version: Version) -> DataFrame:
-        """The table with one row per key; empty before the first batch."""
-        stored = self._stored(version)
-        return self._merged(stored) if len(version.paths(self.name)) > 1 else stored
-
-    def _stored(self, version: Version) -> DataFrame:
+        """The table, which is empty before the first batch."""
         if version.is_stored(self.name):
             return version[self.name]
         return empty_table(version.warehouse.spark, self.schema)

@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+import logging
 from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+logger = logging.getLogger(__name__)
+
 TSV_OPTIONS = {
     "sep": "\t",
     "lineSep": "\n",
@@ -36,6 +39,7 @@ def read_tsv(spark: SparkSession, path: str, schema: StructType | str) -> DataFr
 def write_table(rows: DataFrame, path: str) -> DataFrame:
     """Write Parquet files and return the written rows."""
     rows.write.parquet(path)
+    logger.info("all rows are in %s", path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 

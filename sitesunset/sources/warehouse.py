@@ -1,7 +1,7 @@
 """Where jobs put changed tables, so that several of them change together or not at all.
 
 Spark writes every table to a new Parquet folder under `data/`. A job then publishes all of its
-folders by creating the next numbered file under `commits/`, which lists the parts of each table.
+folders by creating the next numbered file under `commits/`, which lists the folders of each table.
 Nothing is overwritten or deleted, so a failed job harms no reader and old versions stay readable.
 """
 
@@ -10,24 +10,21 @@ from __future__ import annotations
 import json
 import re
 from bisect import bisect_left
-from collections.abc import Callable, Iterator, Mapping, Sequence
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from concurrent.futures import Future
 from contextlib import contextmanager
 from dataclasses import dataclass, field
 from typing import NamedTuple
 from uuid import uuid4
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
-from sitesunset.algorithms.joins import lookup
-from sitesunset.changes import Append, Changes, Delete, Insert, Merge, Update
+from sitesunset.changes import Append, Changes, Insert, Merge
 from sitesunset.execution import ActionPool
 from sitesunset.sources import files
 from sitesunset.sources.schemas import SCHEMAS, Tables, empty_table
 
-# A table that has been added to this often is rewritten as one folder.
-MAX_FOLDERS = 256
-
 
 class TableExistsError(FileExistsError):
     """A job would replace a table that it may only create."""
@@ -38,7 +35,7 @@ class ConcurrentCommitError(RuntimeError):
 
 
 class Stored(NamedTuple):
-    """A table's schema and its folders or files; these may add to the rows of the base table."""
+    """A table's schema and its folders; these may add to the rows of the base table."""
 
     schema: str
     parts: Sequence[str] = ()
@@ -50,15 +47,13 @@ class Commit:
     """The content of a commit file.
 
     `marks` is the progress of resumable jobs, which must be stored in the same step as their data.
-    `appended` lists the parts that this commit added to each table, and `clear_parts` those from
-    which it moved some keys out.
+    `appended` lists the folders that this commit added to each table.
     """
 
     job: str = ""
     tables: dict[str, Stored] = field(default_factory=dict)
     marks: dict[str, int] = field(default_factory=dict)
     appended: dict[str, list[str]] = field(default_factory=dict)
-    clear_parts: list[str] = field(default_factory=list)
 
     def to_json(self) -> str:
         tables = {name: stored._asdict() for name, stored in self.tables.items()}
@@ -67,8 +62,8 @@ class Commit:
     @classmethod
     def from_json(cls, text: str) -> Commit:
         content = json.loads(text)
-        tables = {name: Stored(**stored) for name, stored in content.pop("tables").items()}
-        return cls(tables=tables, **content)
+        tables = {name: Stored(**stored) for name, stored in content["tables"].items()}
+        return cls(content["job"], tables, content["marks"], content["appended"])
 
 
 class Warehouse:
@@ -158,24 +153,18 @@ class Version(Mapping[str, DataFrame]):
         stored, new = self.commit.tables[name], self.commit.appended.get(name, [])
         return self._read(name, stored._replace(parts=[p for p in stored.parts if p not in new]))
 
-    def narrowed(self, split: Version) -> Version:
-        """This version without the parts that the commit `split` found to hold none of its keys.
-
-        Parts never change, so that finding stays true whatever other jobs have done since.
-        """
-        clear = set(split.commit.clear_parts)
-        tables = {
-            name: stored._replace(parts=[p for p in stored.parts if _folder_of(p) not in clear])
-            for name, stored in self.commit.tables.items()
-        }
-        return Version(self.warehouse, self.number, Commit(tables=tables))
-
-    def own_files(self, name: str) -> set[str]:
-        """The files of the table, if it lies wholly in the warehouse."""
+    def is_partitioned(self, name: str, column: str) -> bool:
+        """Whether all of the table lies in folders that were written by the values of `column`."""
         stored = self.commit.tables.get(name)
         if not stored or stored.extends_base:
-            return set()
-        return set(map(_part_of, self[name].inputFiles()))
+            return False
+        return all(f"/{column}=" in part for part in stored.parts)
+
+    def partitions(self, name: str, column: str, values: Iterable[int]) -> DataFrame:
+        """The rows in the table's folders for these `values`."""
+        stored, endings = self.commit.tables[name], _endings(column, values)
+        parts = [part for part in stored.parts if part.endswith(endings)]
+        return self.warehouse.read_parts(stored.schema, parts)
 
     def __getitem__(self, name: str) -> DataFrame:
         if self.is_stored(name):
@@ -213,9 +202,11 @@ class Transaction:
         self.before = self.after = warehouse.read()
         self.commit = Commit(job, dict(self.before.commit.tables), dict(self.before.marks))
         self._warehouse = warehouse
+        self._path = warehouse.part_path
         self._pool = pool
         self._writes: list[Future] = []
         self._changes: Changes = {}
+        self._counted: dict[str, dict[str | None, Observation]] = {}
 
     @property
     def receipt(self) -> Receipt:
@@ -229,6 +220,21 @@ class Transaction:
     def mark(self, key: str, progress: int) -> None:
         self.commit.marks[key] = progress
 
+    def count_writes(self, name: str) -> None:
+        """Count the table's rows as they are written or copied, for `row_count`."""
+        self._counted[name] = {}
+
+    def row_count(self, version: Version, name: str) -> int:
+        """The size of a counted table. Only what this transaction did not write is read for it."""
+        seen = self._counted[name]
+        stored = version.commit.tables.get(name, Stored("", extends_base=True))
+        rows = sum(seen[part].get["rows"] for part in stored.parts if part in seen)
+        if unseen := [part for part in stored.parts if part not in seen]:
+            rows += self._warehouse.read_parts(stored.schema, unseen).count()
+        if stored.extends_base:
+            rows += seen[None].get["rows"] if None in seen else self._warehouse.base[name].count()
+        return rows
+
     def create(self, name: str, rows: DataFrame) -> None:
         self._require_unused(name)
         self.replace(name, rows)
@@ -236,31 +242,42 @@ class Transaction:
     def replace(self, name: str, rows: DataFrame) -> None:
         self.commit.tables[name] = Stored(_schema_of(rows), [self._write(name, rows)])
 
-    def set_apart(self, name: str, keys: DataFrame) -> None:
-        """Move the rows with these `keys` to a part of their own, which counts as `appended`.
+    def rename(self, name: str, new_name: str) -> None:
+        self._require_unused(new_name)
+        self.commit.tables[new_name] = self.commit.tables.pop(name)
 
-        Later changes to these keys can be planned on a `narrowed` version and skip all other rows.
-        """
-        split = Delete(self.before[name], keys)
-        self.replace(name, split.after)
-        self.commit.clear_parts += self.commit.tables[name].parts
-        self.append(name, split.rows)
+    def partition(self, name: str, rows: DataFrame, column: str, values: Iterable[int]) -> None:
+        """Replace the table by `rows`, in a folder for each of the `values` of their `column`."""
+        self.commit.tables[name] = Stored(_schema_of(rows.drop(column)))
+        self.overwrite_partitions(name, rows, column, values)
+
+    def overwrite_partitions(
+        self, name: str, rows: DataFrame, column: str, values: Iterable[int]
+    ) -> None:
+        """Put `rows`, whose `column` has only these `values`, in place of the folders for them."""
+        folder, values = _new_part(name), list(values)
+
+        def write() -> None:
+            rows.write.partitionBy(column).parquet(self._path(folder))
+            parts = (folder + ending for ending in _endings(column, values))
+            filled = [p for p in parts if files.exists(rows.sparkSession, self._path(p))]
+            stored = self.commit.tables[name]
+            self.commit.tables[name] = stored._replace(parts=[*stored.parts, *filled])
+
+        self.drop_partitions(name, column, values)
+        self._start(write)
+
+    def drop_partitions(self, name: str, column: str, values: Iterable[int]) -> None:
+        stored, endings = self.commit.tables[name], _endings(column, values)
+        parts = [part for part in stored.parts if not part.endswith(endings)]
+        self.commit.tables[name] = stored._replace(parts=parts)
 
     def truncate(self, name: str) -> None:
         """Start one of the platform's tables afresh, with its declared schema and no rows."""
         self.commit.tables[name] = Stored(SCHEMAS[name])
 
     def append(self, name: str, rows: DataFrame) -> None:
-        """Add `rows` to a table, or start it with them.
-
-        Earlier rows are not read or written, except once in `MAX_FOLDERS` times, so that a stream
-        does not leave a folder for every batch.
-        """
-        stored = self.before.commit.tables.get(name)
-        is_unchanged = stored is not None and stored == self.commit.tables.get(name)
-        if is_unchanged and len(set(map(_folder_of, stored.parts))) >= MAX_FOLDERS:
-            earlier = self._warehouse.read_parts(stored.schema, stored.parts)
-            self.commit.tables[name] = stored._replace(parts=[self._write(name, earlier)])
+        """Add `rows` to a table, or start it with them. Earlier rows are not read or written."""
         self._attach(name, _schema_of(rows), [self._write(name, rows)])
 
     def appended(self, name: str) -> DataFrame:
@@ -284,10 +301,10 @@ class Transaction:
         if stored and not stored.extends_base:
             self.commit.tables[copy] = stored
         else:
-            self.replace(copy, self.before[name])
+            self.replace(copy, self._to_copy(name))
 
-    def apply(self, changes: Changes, narrowed: Version | None = None) -> None:
-        """Write changes planned on `before`, or on its `narrowed` form. History goes first."""
+    def apply(self, changes: Changes) -> None:
+        """Write changes that were planned on `before`. History goes first."""
         self._changes.update(changes)
         live = {name: change for name, change in changes.items() if not isinstance(change, Append)}
         for name in changes.keys() - live.keys():
@@ -302,48 +319,41 @@ class Transaction:
             elif isinstance(change, Merge):
                 self.replace(name, change.delete.after)
                 self.append(name, change.insert.rows)
-            elif narrowed is not None and narrowed.paths(name) != self.before.paths(name):
-                self._start(self._rewrite_touched_files, name, change, narrowed)
-            elif len(self.before.own_files(name)) > 1:
-                self._start(self._rewrite_touched_files, name, change, self.before)
             else:
                 self.replace(name, change.after)
 
     def _insert(self, name: str, change: Insert) -> None:
         """A live table is written whole at its first change, and from then on only added to."""
         if not self.before.is_stored(name):
-            self.replace(name, change.before)
+            self.replace(name, self._to_copy(name))
         self.append(name, change.rows)
 
-    def _rewrite_touched_files(self, name: str, change: Delete | Update, scope: Version) -> None:
-        """Find the files that hold any of the keys from the key columns alone; keep the others."""
-        if not scope.paths(name):
-            return
-        stored, keys = self.commit.tables[name], change.keys
-        located = scope[name].select(*keys.columns, "_metadata.file_path")
-        hits = lookup(located, keys, keys.columns, "left_semi").select("file_path").distinct()
-        touched = {_part_of(location) for (location,) in hits.collect()}
-        if touched:
-            parts = [*sorted(self.before.own_files(name) - touched), _new_part(name)]
-            rows = change.apply(self._warehouse.read_parts(stored.schema, sorted(touched)))
-            rows.write.parquet(self._warehouse.part_path(parts[-1]))
-            self.commit.tables[name] = stored._replace(parts=parts)
+    def _to_copy(self, name: str) -> DataFrame:
+        rows = self.before[name]
+        return rows if self.before.is_stored(name) else self._observed(name, None, rows)
+
+    def _observed(self, name: str, part: str | None, rows: DataFrame) -> DataFrame:
+        """`rows`, counted as the table's folder `part`, or as its base if that is None."""
+        if name not in self._counted:
+            return rows
+        self._counted[name][part] = Observation()
+        return rows.observe(self._counted[name][part], F.count("*").alias("rows"))
 
     def _attach(self, name: str, schema: str, parts: Sequence[str]) -> None:
-        stored = self.commit.tables.get(name) or Stored(schema, [], name in self.before)
+        stored = self.commit.tables.get(name) or Stored(schema, [], name in self._warehouse.base)
         self.commit.tables[name] = stored._replace(parts=[*stored.parts, *parts])
         self.commit.appended.setdefault(name, []).extend(parts)
 
     def _write(self, name: str, rows: DataFrame) -> str:
         part = _new_part(name)
-        self._start(rows.write.parquet, self._warehouse.part_path(part))
+        self._start(self._observed(name, part, rows).write.parquet, self._path(part))
         return part
 
     def _start(self, write: Callable[..., None], *arguments) -> None:
         self._writes.append(self._pool.submit(write, *arguments))
 
     def _require_unused(self, name: str) -> None:
-        if name in self.commit.tables or name in self.before:
+        if name in self.commit.tables or name in self._warehouse.base:
             raise TableExistsError(f"table {name} exists")
 
 
@@ -362,9 +372,5 @@ def _schema_of(rows: DataFrame) -> str:
     return ", ".join(f"`{name}` {data_type}" for name, data_type in rows.dtypes)
 
 
-def _part_of(file_location: str) -> str:
-    return "/".join(file_location.split("/")[-2:])
-
-
-def _folder_of(part: str) -> str:
-    return part.split("/")[0]
+def _endings(column: str, values: Iterable[int]) -> tuple[str, ...]:
+    return tuple(f"/{column}={value}" for value in values)

@@ -5,10 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from sitesunset.algorithms.joins import lookup
 from sitesunset.changes import Delete
 from sitesunset.config import utc_seconds
 from sitesunset.environment import Environment
-from sitesunset.execution import materialize
+from sitesunset.execution import fetch_catalog, materialize
 from sitesunset.functions.times import DAY_STAMP
 from sitesunset.operators.action_log import READ_ONLY_UPDATE, ActionLog
 from sitesunset.operators.realms import Match, match_realms
@@ -19,6 +20,9 @@ from sitesunset.sources.schemas import Tables
 from sitesunset.sources.warehouse import Transaction, Version
 from sitesunset.streaming.runner import StreamJob
 
+# Grants are kept in folders by a hash of their realm, and a batch rewrites only those it touches.
+FOLDER, GRANT_FOLDERS = "realm_hash", 32
+
 # A realm that is asked for again has nothing more to lose, but may have been asked for earlier.
 LOCKED_REALMS = KeyedTable(
     "locked_realms",
@@ -29,10 +33,14 @@ LOCKED_REALMS = KeyedTable(
 
 def _revoke(env: Environment, transaction: Transaction, batch: Tables) -> None:
     tables, covered = transaction.before, env.policy.covers_grant
+    entries = list_entries(batch["list_line"], "lock", "received_at")
+    if entries.isEmpty():
+        return
     if not tables.is_stored(LOCKED_REALMS.name):
         transaction.snapshot("realm_grant", grant_backup(env, DAY_STAMP).name)
+    # A stream can run for weeks, so it logs the time of the batch and not that of its start.
+    transaction.apply(ActionLog(utc_seconds(), env.log.table).record(entries, READ_ONLY_UPDATE))
 
-    entries = list_entries(batch["list_line"], "lock", "received_at")
     requests = entries.groupBy("site_id").agg(F.min("received_at").alias("received_at"))
     realms = materialize(
         match_realms(tables["realm"], requests, Match.SLASH)
@@ -40,15 +48,21 @@ def _revoke(env: Environment, transaction: Transaction, batch: Tables) -> None:
         .groupBy("realm_key")
         .agg(F.min("received_at").alias("first_requested_at"))
     )
-    affected = tables["realm_grant"].join(realms, "realm_key")
-    counts = affected.groupBy(*realms.columns).agg(
+    folder = F.pmod(F.xxhash64("realm_key"), F.lit(GRANT_FOLDERS))
+    if tables.is_partitioned("realm_grant", FOLDER):
+        touched = [n for (n,) in fetch_catalog(realms.select(folder).distinct(), "folders")]
+        grants = tables.partitions("realm_grant", FOLDER, touched)
+        write = transaction.overwrite_partitions
+    else:
+        touched, grants, write = range(GRANT_FOLDERS), tables["realm_grant"], transaction.partition
+    left = Delete(grants, realms.select("realm_key"), covered).after
+    write("realm_grant", left.withColumn(FOLDER, folder), FOLDER, touched)
+
+    counts = lookup(grants, realms, "realm_key").groupBy(*realms.columns)
+    counts = counts.agg(
         F.count_if(covered).alias("grants_removed"), F.count_if(~covered).alias("grants_left")
     )
     LOCKED_REALMS.upsert(transaction, counts)
-    revoked = Delete(tables["realm_grant"], realms.select("realm_key"), covered)
-    # A stream can run for weeks, so it logs the time of the batch and not that of its start.
-    log = ActionLog(utc_seconds(), env.log.table)
-    transaction.apply({**log.record(entries, READ_ONLY_UPDATE), "realm_grant": revoked})
 
 
 def _locked_realms(tables: Version) -> DataFrame:

@@ -5,6 +5,7 @@ import pytest
 
 from sitesunset import cli
 from sitesunset.plans.report_catalog import REPORTS
+from tests.support import bag, ids
 
 TOOL = "--title Move --registration lms.iframe --url https://move.example.org/"
 COMMANDS = [
@@ -39,6 +40,7 @@ COMMANDS = [
     "position-clashes Migration",
     "create-history --replace",
     "compact-archives",
+    "log-targets; compact-table action_log",
     "export-log",
     "log-targets; export-table action_log; export-table action_log --version 0",
     "merge-migrations {export}/site_record.parquet",
@@ -61,6 +63,7 @@ def run(spark, odd_export, tmp_path, text_file, capsys):
         "exempt_file": listed,
         "restore_file": listed,
         "snapshot": "grants_23030108",
+        "tool_families": {"wiki": "", "own_tool": "none.such"},
     }
     config = text_file(json.dumps(settings), "config.json")
 
@@ -78,11 +81,11 @@ def test_every_command_is_tried_here():
 
 
 @pytest.mark.parametrize("command", COMMANDS)
-def test_command_runs_and_a_dry_run_writes_nothing(run, tmp_path, command):
+def test_command_runs_and_a_dry_run_commits_nothing(run, tmp_path, command):
     for step in command.split(";"):
         code, printed = run(step)
         assert code == 0 and printed
-    assert not ("--dry-run" in command and (tmp_path / "output").exists())
+    assert not ("--dry-run" in command and (tmp_path / "output" / "warehouse").exists())
 
 
 @pytest.mark.parametrize("name", REPORTS)
@@ -106,6 +109,34 @@ def test_commands_build_on_each_other(run):
     assert "site_user" in run("verify-purge {list}")[1]
 
 
+def test_a_dry_run_on_a_control_table_can_be_read_back_in_full(spark, run, tmp_path):
+    listed = [f"{'long-' * 15}{number}" for number in range(25)]
+    ids(spark, *listed).createOrReplaceTempView("sites_to_purge")
+
+    assert run("purge table:sites_to_purge --dry-run")[0] == 0
+
+    (folder,) = tmp_path.glob("output/reports/dry_run_purge.*/action_log.append")
+    assert bag(spark.read.parquet(str(folder)).select("site_id")) == bag(listed)
+
+
+def test_all_findings_after_a_purge_are_written(spark, environment, tmp_path):
+    sites = [f"s{number}" for number in range(25)]
+    env = environment(site_user=[(site, "ann", 1) for site in sites])
+    verify, _ = cli.OTHER_COMMANDS["verify-purge"]
+
+    verify(env, ids(spark, *sites))
+
+    (folder,) = tmp_path.glob("output/reports/verify_purge.*")
+    assert bag(spark.read.parquet(str(folder))) == bag(("site_user", s, s, 1) for s in sites)
+
+
+def test_the_inventory_takes_the_platforms_own_registrations(spark, run, tmp_path):
+    assert run("inventory")[0] == 0
+    (folder,) = tmp_path.glob("output/reports/site_inventory.*")
+    flags = set(bag(spark.read.parquet(str(folder)).select("wiki", "own_tool")))
+    assert (True, False) in flags and flags <= {(True, False), (False, False)}
+
+
 @pytest.mark.parametrize(
     ("command", "message"),
     [

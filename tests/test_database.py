@@ -1,6 +1,7 @@
 """Reads and changes of a live database, on the Derby engine that Spark embeds in its own JVM."""
 
 from contextlib import closing
+from dataclasses import replace
 from uuid import uuid4
 
 import pytest
@@ -176,3 +177,43 @@ def test_a_database_run_refuses_a_warehouse_that_hides_live_tables(spark, platfo
     job.run()
     with pytest.raises(ValueError, match="another output folder"):
         job.run_on_database()
+
+
+def test_a_refused_run_can_be_repeated_the_same_day(spark, platform, monkeypatch):
+    def refuse(*arguments):
+        raise StaleReadError
+
+    job = read_only.revoke_by_id(platform.env, ids(spark, "a1"))
+    with monkeypatch.context() as patch, pytest.raises(StaleReadError):
+        patch.setattr("sitesunset.plans.job.apply_changes", refuse)
+        job.run_on_database()
+    platform.insert("realm_grant", [(1, OWNER, WRITE)])
+
+    assert job.run_on_database()["realm_grant"] == 3
+
+    tables, granted = platform.env.tables(), PLATFORM["realm_grant"]
+    assert bag(tables["grants_20240201"]) == bag([*granted, (1, OWNER, WRITE)])
+    assert bag(tables["unapplied_1_grants_20240201"]) == bag(granted)
+    with pytest.raises(FileExistsError):
+        job.run_on_database()
+
+
+def test_staging_columns_are_as_wide_as_their_values(spark, platform):
+    platform.execute("CREATE TABLE qa.notes (note VARCHAR(9000))")
+    notes = ids(spark, "n" * 8_192, None, column="note")
+
+    apply_changes(spark, platform.database, {"notes": Append(notes)})
+
+    assert bag(read_table(spark, platform.database, "notes", "note string")) == bag(notes)
+
+
+def test_grants_come_back_from_a_backup_that_lies_in_the_database(spark, platform):
+    platform.execute("CREATE TABLE qa.grants_old AS SELECT * FROM qa.realm_grant WITH NO DATA")
+    platform.insert("grants_old", [(1, OWNER, WRITE), (2, OWNER, WRITE)])
+    platform.execute("DELETE FROM qa.realm_grant")
+    settings = {**platform.env.config.database, "snapshots": ["grants_old"]}
+    env = Environment(spark, replace(platform.env.config, database=settings))
+
+    read_only.restore_by_id(env, ids(spark, "a1"), "grants_old").run_on_database()
+
+    assert bag(platform.read("realm_grant")) == bag([(1, OWNER, WRITE)])

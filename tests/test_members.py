@@ -2,8 +2,21 @@ import pytest
 
 from sitesunset.operators import memberships
 from sitesunset.plans import members, rehearsals, retirement
-from sitesunset.sources.schemas import ARCHIVES
-from tests.support import MEMBER, OWNER, READ, RUN_TIME, WRITE, Crash, bag, foreseen, ids
+from sitesunset.sources.schemas import ARCHIVES, SCHEMAS
+from tests.support import (
+    MEMBER,
+    OWNER,
+    READ,
+    RUN_TIME,
+    WRITE,
+    Crash,
+    bag,
+    foreseen,
+    frame,
+    ids,
+    plan_of,
+    settings,
+)
 
 A1, A1_GROUP, A10, A1_USER, B1 = range(5)
 PURGED_USERS = [("a1", "ann", -1), ("a1", "ann", -1), ("a1", "lost", None)]
@@ -107,6 +120,46 @@ def test_purge_in_portions_equals_one_purge(spark, environment, portions, failin
     assert {name: bag(after[name]) for name in PURGE_TABLES} == expected
 
 
+def test_a_resumed_purge_takes_the_members_who_joined_meanwhile(spark, environment):
+    env = environment(**PLATFORM)
+
+    def crash(portion):
+        raise Crash
+
+    with pytest.raises(Crash):
+        members.run_purge_in_portions(env, "spring", ids(spark, "a1"), 2, crash)
+    joined = [("a1", "new", 1), ("b1", "new", 1)]
+    with env.warehouse.transaction("other job") as transaction:
+        transaction.append("site_user", frame(spark, SCHEMAS["site_user"], joined))
+    after = members.run_purge_in_portions(env, "spring", ids(spark))
+
+    assert bag(after["site_user"]) == bag([*OTHER_USERS, joined[1]])
+    assert bag(after["archive_site_user"]) == bag([*PURGED_USERS, joined[0]])
+
+
+def test_a_long_list_meets_each_membership_table_once(spark, environment):
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        changes = members.purge(environment(**PLATFORM), ids(spark, "a1", "a1")).preview()
+    halves = {
+        "site_user": (PURGED_USERS, OTHER_USERS),
+        "realm_member": (PURGED_MEMBERS, OTHER_MEMBERS),
+    }
+    for name, expected in halves.items():
+        for half, rows in zip([changes[f"archive_{name}"].rows, changes[name].after], expected):
+            assert bag(half) == bag(rows)
+            assert "Join" not in plan_of(half) and "Exchange" not in plan_of(half)
+
+
+def test_a_member_left_in_a_group_makes_a_purged_site_unclean(tables):
+    platform = tables(
+        realm=PLATFORM["realm"],
+        realm_member=[(A1_GROUP, "ann"), (A10, "bob"), (A1_USER, "ann")],
+        action_log=[{"action_time": RUN_TIME, "site_id": "a1", "action_taken": "DELETE_MEMBERS"}],
+    )
+    found = memberships.purge_compliance(platform, platform["action_log"])
+    assert bag(found.select("site_id", "member_rows", "is_clean")) == bag([("a1", 1, False)])
+
+
 @pytest.mark.parametrize("keep", [0, 2, 12])
 def test_cap_keeps_only_project_sites_of_listed_users(spark, environment, keep):
     projects, course, group = range(14), 20, 21

@@ -1,5 +1,6 @@
 """Streams give the same result whatever the order, the batches and the crashes."""
 
+import os
 import random
 from datetime import datetime, timedelta
 
@@ -9,10 +10,11 @@ from pyspark.errors import StreamingQueryException
 
 from sitesunset.queries import streams_sql, trial
 from sitesunset.queries.read_only_sql import REVOKE_GRANTS_BY_ID
+from sitesunset.sources.export import FILE_SCHEMAS
 from sitesunset.streaming import repairs, runner
 from sitesunset.streaming.catalog import STREAMS, backfill_by_name, follow_by_name
 from tests.odd_export import file_table
-from tests.support import Crash, bag, duck
+from tests.support import OWNER, READ, WRITE, Crash, bag, duck
 
 NOON = datetime(2023, 6, 1, 12)
 
@@ -22,7 +24,10 @@ def stated_result(export, name):
 
 
 def deliver_shuffled_with_a_crash(spark, export, name, inbox, monkeypatch):
-    """The second of three runs dies after its commit, before Spark has noted the batch as done."""
+    """The second of three runs dies after its commit, before Spark has noted the batch as done.
+
+    Each delivery is dated 120 days before the last, as a file that was moved in can be.
+    """
     env = trial.environment(spark, export)
     rows = pq.read_table(f"{export}/{STREAMS[name].file}.parquet")
     order = random.Random(name).sample(range(len(rows)), len(rows))
@@ -33,7 +38,10 @@ def deliver_shuffled_with_a_crash(spark, export, name, inbox, monkeypatch):
         raise Crash
 
     for number in range(3):
-        pq.write_table(rows.take(order[number::3]), inbox / f"delivery-{number}.parquet")
+        delivery = inbox / f"delivery-{number}.parquet"
+        pq.write_table(rows.take(order[number::3]), delivery)
+        dated = (datetime.now() - timedelta(days=120 * number)).timestamp()
+        os.utime(delivery, (dated, dated))
         if number == 1:
             with monkeypatch.context() as patch, pytest.raises(StreamingQueryException):
                 patch.setattr(runner, "absorb_batch", absorb_and_crash)
@@ -127,3 +135,21 @@ def test_late_purges_serve_a_stored_request_within_thirty_days(deliver):
     assert wait_after("action", "a1", deadline + timedelta(0, 1), "DELETE_MEMBERS") is None
     assert wait_after("action", "a1", deadline, "DELETE_MEMBERS") == 30 * 24 * 3600
     assert wait_after("action", "a1", NOON, "DELETE_MEMBERS") == 0
+
+
+def test_locking_a_site_rewrites_only_the_folder_of_its_realm(spark, environment):
+    grants = [(key, OWNER, function) for key in range(40) for function in (READ, WRITE)]
+    env = environment(realm=[(key, f"/site/s{key}x") for key in range(40)], realm_grant=grants)
+
+    def folders_after(batch, list_name, line):
+        lines = file_table("raw_text", [(batch, list_name, NOON, line)])
+        rows = spark.createDataFrame(lines, FILE_SCHEMAS["raw_text"])
+        runner.absorb_batch(env, STREAMS["revoke_grants"], rows, batch)
+        return set(env.tables().paths("realm_grant"))
+
+    first, second = folders_after(0, "lock", "s1x"), folders_after(1, "lock", "s2x")
+
+    assert len(first) > 10 and len(second - first) == len(first - second) == 1
+    assert folders_after(2, "purge", "s3x") == second
+    lost = bag(grants) - bag(env.tables()["realm_grant"])
+    assert lost == bag([(1, OWNER, WRITE), (2, OWNER, WRITE)])

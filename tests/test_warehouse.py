@@ -4,7 +4,7 @@ import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
-from sitesunset.changes import Append, Delete, Insert, Update
+from sitesunset.changes import Append, Delete
 from sitesunset.sources.keyed_table import KeyedTable
 from sitesunset.sources.warehouse import ConcurrentCommitError, TableExistsError, Warehouse
 from tests.support import Crash, bag, frame, ids
@@ -80,47 +80,55 @@ def test_snapshots_are_never_replaced_and_share_stored_files(spark, warehouse):
     assert tables.paths("second") == warehouse.read(1).paths("live")
 
 
-def test_only_files_that_hold_a_key_are_rewritten(spark, warehouse):
-    schema = "site_id string, published int"
+def test_commits_name_folders_and_never_files(spark, warehouse):
     with warehouse.transaction("load") as transaction:
-        for key in "abcd":
-            transaction.append("sites", frame(spark, schema, [(key, 1)]))
-    loaded = transaction.after.own_files("sites")
-
+        transaction.replace("live", ids(spark, *"abcdef").repartition(6))
     with warehouse.transaction("delete") as transaction:
-        transaction.apply({"sites": Delete(transaction.before["sites"], ids(spark, "a"))})
-    with warehouse.transaction("update") as transaction:
-        values = frame(spark, schema, [("b", 0)])
-        transaction.apply({"sites": Update(transaction.before["sites"], values, "site_id")})
+        transaction.apply(delete(spark, transaction.before, "a"))
 
-    assert bag(warehouse.read()["sites"]) == bag([("b", 0), ("c", 1), ("d", 1)])
-    assert len(warehouse.read().own_files("sites") & loaded) == 2
-    assert all(Path(warehouse.part_path(part)).exists() for part in loaded)
+    assert bag(warehouse.read()["live"]) == bag("bcdef")
+    assert [Path(path).is_dir() for path in warehouse.read().paths("live")] == [True]
 
 
-def test_many_appends_do_not_leave_many_folders(spark, warehouse, monkeypatch):
-    monkeypatch.setattr("sitesunset.sources.warehouse.MAX_FOLDERS", 3)
-    for key, folders in zip("abcde", [1, 2, 3, 2, 3]):
-        with warehouse.transaction("batch") as transaction:
-            transaction.append("log", ids(spark, key))
-        assert len(transaction.after.paths("log")) == folders
-        assert bag(transaction.after.appended("log")) == bag(key)
-    assert bag(warehouse.read()["log"]) == bag(["old", *"abcde"])
+def test_an_append_never_rewrites_earlier_folders(spark, warehouse):
+    with warehouse.transaction("batch") as transaction:
+        transaction.append("many", ids(spark, "a"))
+    with warehouse.transaction("as after 300 batches") as transaction:
+        stored = transaction.commit.tables["many"]
+        transaction.commit.tables["many"] = stored._replace(parts=[f"p{n}" for n in range(300)])
+    with warehouse.transaction("batch") as transaction:
+        transaction.append("many", ids(spark, "b"))
 
+    assert transaction.after.paths("many")[:-1] == transaction.before.paths("many")
+    assert bag(transaction.after.appended("many")) == bag("b")
 
-def test_a_narrowed_version_sees_what_other_jobs_did_meanwhile(spark, warehouse):
-    with warehouse.transaction("split") as transaction:
-        transaction.set_apart("live", ids(spark, "a"))
-    split = transaction.after
-    with warehouse.transaction("other") as transaction:
-        transaction.apply({"live": Insert(transaction.before["live"], ids(spark, "a", "d"))})
 
-    with warehouse.transaction("delete") as transaction:
-        narrowed = transaction.before.narrowed(split)
-        transaction.apply(delete(spark, narrowed, "a"), narrowed)
+def test_partitions_are_read_overwritten_and_dropped_on_their_own(spark, warehouse):
+    def rows(*pairs):
+        return frame(spark, "site_id string, n int", pairs)
+
+    assert not warehouse.read().is_partitioned("live", "n")
+    with warehouse.transaction("lay out") as transaction:
+        transaction.partition("live", rows(("a", 1), ("b", 2), ("c", 11)), "n", range(12))
+    with warehouse.transaction("change") as transaction:
+        transaction.drop_partitions("live", "n", [1])
+        transaction.overwrite_partitions("live", rows(("d", 3)), "n", [2, 3])
+
+    before, after = transaction.before, transaction.after
+    assert bag(before.partitions("live", "n", [0, 1])) == bag("a")
+    assert bag(after["live"]) == bag("cd") and after.is_partitioned("live", "n")
+    assert len(set(before.paths("live")) & set(after.paths("live"))) == 1
+
+
+def test_rows_are_counted_as_they_are_written(spark, warehouse, monkeypatch):
+    with warehouse.transaction("job") as transaction:
+        transaction.count_writes("live")
+        transaction.snapshot("live", "copy")
+        transaction.apply(delete(spark, transaction.before, "a"))
 
-    assert bag(narrowed["live"]) == bag("aad")
-    assert bag(warehouse.read()["live"]) == bag("bcd")
+    monkeypatch.delattr(type(warehouse.base["live"]), "count")
+    versions = (transaction.before, transaction.after)
+    assert [transaction.row_count(version, "live") for version in versions] == [3, 2]
 
 
 def test_a_table_is_changed_once_per_transaction(spark, warehouse):
@@ -136,15 +144,13 @@ def test_table_names_cannot_leave_the_warehouse(spark, warehouse, name):
         transaction.append(name, ids(spark, "a"))
 
 
-@pytest.mark.parametrize(("rewrite_bytes", "parts"), [(2**30, [1] * 5), (0, [1, 2, 3, 1, 2])])
-def test_keyed_table_gives_one_row_per_key_at_any_size(spark, warehouse, rewrite_bytes, parts):
+def test_keyed_table_is_stored_with_one_row_per_key(spark, warehouse):
     schema = "key string, total bigint, least int"
-    table = KeyedTable("totals", schema, {"total": F.sum, "least": F.min}, rewrite_bytes, 3)
+    table = KeyedTable("totals", schema, {"total": F.sum, "least": F.min})
     assert table.read(warehouse.read()).count() == 0
 
-    for number, expected_parts in enumerate(parts, start=1):
+    for number in range(1, 4):
         with warehouse.transaction("batch") as transaction:
             table.upsert(transaction, frame(spark, schema, [("a", 1, -number), ("b", 2, None)] * 2))
-        tables = warehouse.read()
-        assert bag(table.read(tables)) == bag([("a", 2 * number, -number), ("b", 4 * number, None)])
-        assert len(tables.paths("totals")) == expected_parts
+        expected = [("a", 2 * number, -number), ("b", 4 * number, None)]
+        assert bag(spark.read.parquet(*warehouse.read().paths("totals"))) == bag(expected)
