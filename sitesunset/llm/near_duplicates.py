@@ -3,8 +3,8 @@
 1. Documents with the same set of shingles become one set.
 2. Each set is posted under every pair of coordinate and value in its signature. Two sets that reach
    the match threshold share a list among the shortest lists of both, their prefixes.
-3. Each set joins the group of the most central set on its prefix lists, its anchor. Groups that
-   share a list are neighbours, and only the sets of neighbours can be linked.
+3. Lists with the same most central set, their anchor, are merged into a group. Copies of one text
+   share many lists, and so they mostly meet in just one group.
 4. Groups are cut into blocks of bounded size. A task takes one or two blocks, counts collisions by
    prefix and skip merging, confirms the matches on the full sets and returns a spanning forest.
 
@@ -32,6 +32,7 @@ from sitesunset.llm.minhash import MinHash
 
 BLOCK_SHINGLES = 500_000
 _SET_OVERHEAD = 200
+_MEMBER = ["anchor", "set_id"]
 
 
 def find_near_duplicates(
@@ -63,11 +64,10 @@ def _components(docs: DataFrame, method: MinHash, block_shingles: int) -> DataFr
     texts = docs.select(row_key(), "text")
     signed = materialize(_sign(texts, method))
     sets = materialize(_distinct_sets(signed))
-    prefixes = materialize(_prefix_postings(sets, method))
-    anchors = materialize(_anchors(prefixes))
-    members = sets.join(anchors, "set_id").select("key", "set_id", "anchor", "n_shingles")
-    members = materialize(lookup(texts, members, "key").drop("key").dropDuplicates(["set_id"]))
-    links = _links(members, materialize(_neighbours(prefixes, anchors)), method, block_shingles)
+    members = materialize(_group_members(materialize(_prefix_postings(sets, method))))
+    wanted = sets.join(members.select("set_id").distinct(), "set_id").select("key", "set_id")
+    compared = lookup(texts, wanted, "key").drop("key").dropDuplicates(["set_id"])
+    links = _links(members, materialize(compared), method, block_shingles)
 
     labels = component_labels(links.selectExpr("string(a)", "string(b)"))
     linked = sets.join(labels.selectExpr("bigint(node) AS set_id", "label"), "set_id")
@@ -106,116 +106,97 @@ def _distinct_sets(signed: DataFrame) -> DataFrame:
 
 
 def _prefix_postings(sets: DataFrame, method: MinHash) -> DataFrame:
-    """`set_id`, `list` and `centrality`, for the prefix lists that hold another set too.
+    """`set_id`, `n_shingles`, `centrality` and each prefix `list` that holds another set too.
 
     A prefix is what remains without the `min_collisions - 1` longest lists. So a line or passage
     that many documents share gets into the prefix only of those that consist largely of it.
     """
-    postings = sets.select("set_id", F.explode("signature").alias("list"))
+    postings = sets.select("set_id", "n_shingles", F.explode("signature").alias("list"))
     lengths = postings.groupBy("list").agg(F.count("*").alias("length")).where("length > 1")
     own = Window.partitionBy("set_id")
     ranked = lookup(postings, lengths, "list").select(
-        "set_id",
-        "list",
+        *postings.columns,
         F.sum("length").over(own).alias("centrality"),
         F.row_number().over(own.orderBy(F.desc("length"), "list")).alias("rank"),
     )
     return ranked.where(F.col("rank") >= method.min_collisions).drop("rank")
 
 
-def _anchors(prefixes: DataFrame) -> DataFrame:
-    """`set_id` and `anchor` for the sets that share a prefix list with another."""
+def _group_members(prefixes: DataFrame) -> DataFrame:
+    """`anchor`, `set_id` and `n_shingles`. A set is in at most one group per prefix list."""
     lists = prefixes.groupBy("list").agg(
-        F.max(F.struct("centrality", "set_id")).alias("leader"), F.count("*").alias("length")
+        F.max(F.struct("centrality", "set_id"))["set_id"].alias("anchor"), F.count("*").alias("n")
     )
-    led = lookup(prefixes, lists.where("length > 1"), "list")
-    return led.groupBy("set_id").agg(F.max("leader")["set_id"].alias("anchor"))
-
-
-def _neighbours(prefixes: DataFrame, anchors: DataFrame) -> DataFrame:
-    """`anchor` and `other` for groups that share a list, both ways and each group with itself."""
-    present = prefixes.join(anchors, "set_id").select("list", "anchor").distinct()
-    return present.join(present.toDF("list", "other"), "list").drop("list").distinct()
+    anchored = lookup(prefixes, lists.where("n > 1"), "list")
+    return anchored.select("anchor", "set_id", "n_shingles").distinct()
 
 
-def _links(
-    members: DataFrame, neighbours: DataFrame, method: MinHash, block_shingles: int
-) -> DataFrame:
+def _links(members: DataFrame, texts: DataFrame, method: MinHash, block_shingles: int) -> DataFrame:
     """`a` and `b`: enough links between sets to connect all that are connected."""
-    n_blocks = F.ceil(F.sum(F.col("n_shingles") + _SET_OVERHEAD) / block_shingles)
-    n_blocks = F.least(n_blocks, F.count("*")).alias("n_blocks")
-    crowds = materialize(members.groupBy("anchor").agg(n_blocks).where("n_blocks > 1"))
-    spokes = materialize(_links_to_anchors(members, crowds, method))
-    core = spokes.select(F.col("b").alias("set_id"), F.lit(True).alias("core"))
-    loners = _loners(members, crowds, neighbours, method)
-    parts = members.drop("text").join(loners, "set_id", "left_anti").join(core, "set_id", "left")
-    parts = materialize(parts.fillna(False, ["core"]))
-    sizes = materialize(parts.groupBy("anchor", "core").agg(n_blocks))
-
-    placed = lookup(parts, sizes, ["anchor", "core"]).select(
-        "set_id",
-        F.struct("anchor", "core", _block_number()).alias("block"),
-        F.when(F.col("core"), F.col("anchor")).otherwise(F.col("set_id")).alias("class"),
-    )
-    seated = lookup(placed, _seats(sizes, neighbours), "block").drop("block")
-    return spokes.union(_compare(lookup(seated, members.select("set_id", "text"), "set_id"), method))
-
-
-def _block_number() -> Column:
-    return F.pmod(F.xxhash64("set_id"), F.col("n_blocks")).alias("number")
 
+    def blocks_for(included: Column) -> Column:
+        weight = F.least(F.col("n_shingles") + _SET_OVERHEAD, F.lit(block_shingles))
+        return F.ceil(F.sum(F.when(included, weight).otherwise(0)) / block_shingles)
 
-def _every_block() -> Column:
-    return F.explode(F.sequence(F.lit(0), F.col("n_blocks") - 1)).alias("number")
+    crowds = members.groupBy("anchor").agg(
+        blocks_for(F.lit(True)).alias("n_blocks"), F.min("n_shingles").alias("smallest")
+    )
+    crowded = lookup(members, crowds.where("n_blocks > 1"), "anchor").join(texts, "set_id")
+    crowded = materialize(crowded)
+    spokes = materialize(_links_to_anchors(crowded, method))
+
+    core = spokes.selectExpr("a AS anchor", "explode(array(a, b)) AS set_id", "true AS core")
+    staying = members.join(_loners(crowded, method), _MEMBER, "left_anti")
+    parts = materialize(staying.join(core.distinct(), _MEMBER, "left").fillna(False))
+    sizes = parts.groupBy("anchor").agg(
+        blocks_for(~F.col("core")).alias("n_open"), blocks_for(F.col("core")).alias("n_core")
+    )
+    seated = _seats(lookup(parts, sizes, "anchor").join(texts, "set_id"))
+    return spokes.union(_compare(seated, method))
 
 
-def _links_to_anchors(members: DataFrame, crowds: DataFrame, method: MinHash) -> DataFrame:
+def _links_to_anchors(crowded: DataFrame, method: MinHash) -> DataFrame:
     """All links from `a`, the anchor of a crowded group, to `b`, a member of that group."""
-
-    def seat(rows: DataFrame, number: Column, probing: bool) -> DataFrame:
-        return rows.select("*", number).select(
-            F.struct("anchor", "number").alias("task"),
-            "set_id",
-            "text",
-            F.col("set_id").alias("class"),
-            F.lit(probing).alias("probing"),
-            F.lit(not probing).alias("posted"),
-        )
-
-    anchors = members.withColumn("anchor", F.col("set_id")).join(crowds, "anchor")
-    followers = seat(lookup(members, crowds, "anchor"), _block_number(), probing=False)
-    return _compare(seat(anchors, _every_block(), probing=True).union(followers), method)
+    blocks = "IF(set_id = anchor, sequence(0, n_blocks - 1), array(pmod(xxhash64(set_id), n_blocks)))"
+    seated = crowded.withColumn("block", F.explode(F.expr(blocks))).selectExpr(
+        "struct(anchor, block) AS task",
+        "set_id",
+        "text",
+        "set_id AS class",
+        "set_id = anchor AS probing",
+        "set_id != anchor AS posted",
+    )
+    return _compare(seated, method)
 
 
-def _loners(
-    members: DataFrame, crowds: DataFrame, neighbours: DataFrame, method: MinHash
-) -> DataFrame:
-    """Members of crowded groups that lack too many shingles in common with all their neighbours."""
+def _loners(crowded: DataFrame, method: MinHash) -> DataFrame:
+    """The members that share too few shingles with their whole group to be linked within it."""
 
     def shingles(chunk: Texts) -> tuple:
         sets = method.shingle_sets(chunk)
         return (pa.ListArray.from_arrays(sets.bounds, sets.hashes.view(np.int64)),)
 
-    near = neighbours.join(crowds, "anchor", "left_semi").select(F.col("other").alias("anchor"))
-    involved = lookup(members, near.distinct(), "anchor", "left_semi").select("set_id", "text")
-    held = map_texts(involved, shingles, "shingles array<long>")
-    holders = held.select("set_id", F.explode("shingles").alias("shingle")).groupBy("shingle")
+    held = map_texts(crowded.select(*_MEMBER, "text"), shingles, "shingles array<long>")
+    holders = held.select(*_MEMBER, F.explode("shingles").alias("one")).groupBy("anchor", "one")
     unshared = holders.agg(F.min("set_id").alias("set_id"), F.count("*").alias("n")).where("n = 1")
-    counted = members.join(unshared.groupBy("set_id").count(), "set_id")
-    apart = 100 * (F.col("n_shingles") - F.col("count")) < method.percent * F.col("n_shingles")
-    return lookup(counted.where(apart), crowds, "anchor", "left_semi").select("set_id")
-
-
-def _seats(sizes: DataFrame, neighbours: DataFrame) -> DataFrame:
-    """`block`, a `task` that it takes part in, and whether it is `probing` or `posted` there."""
-    blocks = sizes.select("*", _every_block()).select("anchor", F.struct("anchor", "core", "number"))
-    pairs = neighbours.join(blocks.toDF("anchor", "left"), "anchor")
-    pairs = lookup(pairs, blocks.toDF("other", "right"), "other").where(
-        "left <= right AND NOT (anchor = other AND left.core AND right.core)"
-    )
-    sides = F.explode(F.array_distinct(F.array("left", "right"))).alias("block")
-    return pairs.select(F.struct("left", "right").alias("task"), sides).selectExpr(
-        "*", "block = task.left AS probing", "block = task.right AS posted"
+    counted = crowded.join(unshared.groupBy(*_MEMBER).agg(F.count("*").alias("own")), _MEMBER)
+    shared = F.col("n_shingles") - F.col("own")
+    least_union = F.col("own") + F.greatest(shared, F.col("smallest"))
+    return counted.where(100 * shared < method.percent * least_union).select(*_MEMBER)
+
+
+def _seats(parts: DataFrame) -> DataFrame:
+    """Each member in a `task` for each block that its own must meet. Core blocks come last."""
+    block = "IF(core, n_open + pmod(xxhash64(set_id), n_core), pmod(xxhash64(set_id), n_open))"
+    others = "explode(sequence(0, IF(core, n_open, n_open + n_core) - 1))"
+    meetings = parts.where("n_open > 0").selectExpr("*", f"{block} AS block", f"{others} AS other")
+    return meetings.selectExpr(
+        "struct(anchor, least(block, other), greatest(block, other)) AS task",
+        "set_id",
+        "text",
+        "IF(core, anchor, set_id) AS class",
+        "block <= other AS probing",
+        "block >= other AS posted",
     )
 
 
