@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from sitesunset.execution import materialize
@@ -25,6 +25,12 @@ def keyed_rows(docs: DataFrame) -> DataFrame:
     return docs.select(row_key(), F.struct("*").alias("row"))
 
 
+def one_per_key(rows: DataFrame) -> DataFrame:
+    """Any one row of each `key`. Spark drops most repeats before its shuffle."""
+    copy = F.row_number().over(Window.partitionBy("key").orderBy("key"))
+    return rows.withColumn("copy", copy).where("copy = 1").drop("copy")
+
+
 def bounded_sample(rows: DataFrame, limit: int) -> DataFrame:
     """At most `limit` of `rows`, drawn by their content and stored."""
     total = rows.count()

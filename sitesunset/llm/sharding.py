@@ -15,13 +15,13 @@ from math import ceil
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sitesunset.algorithms.joins import lookup
-from sitesunset.algorithms.timeline import running_sum, sliced
+from sitesunset.algorithms.timeline import Order, running_sum, sliced
 from sitesunset.execution import materialize
-from sitesunset.llm.corpus import keyed_rows, row_key
+from sitesunset.llm.corpus import one_per_key, row_key
 from sitesunset.llm.expressions import WORD, count_of, or_empty
 
 LANE_GROUPS = 20_000
@@ -35,22 +35,21 @@ def plan_shards(docs: DataFrame, shards: int, lane_groups: int = LANE_GROUPS) ->
     """Per row: `doc_id`, `size`, `n_tokens`, `text_crc32`, `shard` and `slot`.
 
     The size is the text's UTF-8 bytes plus one for a separator, and tokens are words. A null text
-    counts as an empty one. Slots number each shard's rows from 0 in a shuffled order, and a repeated
-    row gets a slot each time. Where the three demands conflict, equal bytes come first.
+    counts as an empty one. Slots number each shard's rows from 0 in a shuffled order, and a
+    repeated row gets a slot each time. Where the three demands conflict, equal bytes come first.
 
     Equal texts share a shard, unless they overfill one and are at least as many as the shards. Such
-    a group is split by id.
+    a group is split, also if its rows have the same id.
     """
-    return _plan(docs, shards, lane_groups).drop("key")
+    return _plan(docs.select("doc_id", "text"), shards, lane_groups).drop("key")
 
 
 def assign_shards(docs: DataFrame, shards: int, lane_groups: int = LANE_GROUPS) -> DataFrame:
     """`docs` with the `shard` and `slot` of `plan_shards`, which replace columns of those names."""
-    places = _plan(docs, shards, lane_groups).groupBy("key")
-    places = places.agg(F.min("shard").alias("shard"), F.min("slot").alias("slot"))
-    copy = F.row_number().over(Window.partitionBy("key").orderBy("key")) - 1
-    rows = keyed_rows(docs.drop("shard", "slot")).withColumn("copy", copy)
-    return rows.join(places, "key").selectExpr("row.*", "shard", "slot + copy AS slot")
+    docs = docs.drop("shard", "slot")
+    places = _plan(docs, shards, lane_groups).select("key", "shard", "slot")
+    rows = one_per_key(docs.select(_whole_row_key(), F.struct("*").alias("row")))
+    return rows.join(places, "key").select("row.*", "shard", "slot")
 
 
 def write_shards(assigned: DataFrame, path: str) -> None:
@@ -70,19 +69,36 @@ def pack(demands: np.ndarray, capacity: np.ndarray) -> np.ndarray:
     return bins
 
 
+def _whole_row_key() -> Column:
+    rest = F.struct("*").dropFields("text")
+    return row_key().withField("rest", F.xxhash64(F.to_json(rest))).alias("key")
+
+
+def _lot(purpose: str) -> Column:
+    return F.xxhash64(F.lit(purpose), "key.doc_id", "key.text_hash", "copy")
+
+
+def _numbered(rows: DataFrame, key: str, order: Order, name: str) -> DataFrame:
+    """Number each key's rows from 0. A frequent key is sorted by many tasks."""
+    counted = running_sum(sliced(rows, key, order), key, order, F.lit(1), name)
+    return counted.withColumn(name, F.col(name) - 1)
+
+
 def _plan(docs: DataFrame, shards: int, lane_groups: int) -> DataFrame:
     if shards < 1:
         raise ValueError("there must be at least one shard")
     text = or_empty("text")
     measured = materialize(
         docs.select(
-            row_key(),
+            _whole_row_key(),
+            F.monotonically_increasing_id().alias("row_no"),
             F.unhex(F.md5(text)).alias("digest"),
             (F.octet_length(text).cast("long") + 1).alias("size"),
             count_of(text, WORD).alias("n_tokens"),
             F.crc32(text).alias("text_crc32"),
         )
     )
+    measured = materialize(_numbered(measured, "key", ["row_no"], "copy").drop("row_no"))
     amounts = (F.sum("size"), F.sum("n_tokens"), F.count("*"))
     totals = measured.agg(*amounts).first()
     demands = [
@@ -94,11 +110,12 @@ def _plan(docs: DataFrame, shards: int, lane_groups: int) -> DataFrame:
     n_parts = F.ceil(F.greatest(*DEMANDS) * _PARTS_PER_SHARD).alias("n_parts")
     # Each demand adds up to `shards`, so fewer than three times as many groups are oversized.
     rows = measured.join(F.broadcast(oversized.select("digest", n_parts)), "digest", "left")
-    rows = rows.withColumn("part", F.pmod(F.xxhash64("key"), F.coalesce("n_parts", F.lit(1))))
+    rows = rows.withColumn("part", F.pmod(_lot("part"), F.coalesce("n_parts", F.lit(1))))
 
     groups = materialize(rows.groupBy("digest", "part").agg(*demands))
     placement = _place(groups, shards, ceil(groups.count() / lane_groups) or 1)
-    placed = _with_slots(materialize(lookup(rows, placement, ["digest", "part"]).drop("digest")))
+    placed = materialize(lookup(rows, placement, ["digest", "part"]).drop("digest"))
+    placed = _numbered(placed, "shard", [_lot("slot"), "key"], "slot")
     return placed.select("key", "key.doc_id", "size", "n_tokens", "text_crc32", "shard", "slot")
 
 
@@ -131,10 +148,3 @@ def _pack_lanes(
     dealt = groups.withColumn("lane", F.pmod(F.xxhash64("digest", "part"), F.lit(lanes)))
     schema = dealt.withColumn("shard", F.lit(None).cast("int")).schema
     return dealt.groupBy("lane").applyInArrow(pack_lane, schema.toNullable())
-
-
-def _with_slots(placed: DataFrame) -> DataFrame:
-    """Number each shard's rows. Many tasks sort a shard, and their counts give their offsets."""
-    order = (F.xxhash64(F.lit("slot"), "key"), "key")
-    counted = running_sum(sliced(placed, "shard", order), "shard", order, F.lit(1), "slot")
-    return counted.withColumn("slot", F.col("slot") - 1)

@@ -10,7 +10,7 @@ from tests.support import bag
 
 
 def slots_are_gapless(placed):
-    return all(sorted(slots) == list(range(len(slots))) for _, slots in placed.groupby("shard").slot)
+    return all(sorted(own) == list(range(len(own))) for _, own in placed.groupby("shard").slot)
 
 
 def test_a_group_goes_where_the_residual_points_its_way():
@@ -32,6 +32,13 @@ def test_shards_are_even_although_a_third_of_the_rows_is_one_text(spark, lane_gr
     assert plan[plan.doc_id < 2_000].groupby("text_crc32").shard.nunique().max() == 1
 
 
+def test_a_row_that_is_repeated_very_often_is_spread_too(spark):
+    docs = documents(spark, [(n, prose(n, 20)) for n in range(400)] + [(None, prose(0, 20))] * 200)
+    assigned = assign_shards(docs, 8)
+    assert bag(assigned.drop("shard", "slot")) == bag(docs.drop("shard", "slot"))
+    assert set(bag(assigned.select("shard")).values()) <= set(range(72, 79))
+
+
 def test_odd_rows_are_measured_and_placed(spark):
     plan = plan_shards(documents(spark, ODD_ROWS), 3)
     encoded = [(doc_id, (text or "").encode()) for doc_id, text in ODD_ROWS]
