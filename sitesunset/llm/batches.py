@@ -159,7 +159,7 @@ def total(
 
     sums = F.array(*(F.sum(F.col("cells")[at]) for at in range(_PIECE_CELLS))).alias("cells")
     summed = rows.mapInArrow(task, "piece long, cells array<double>").groupBy("piece").agg(sums)
-    fetched = summed.coalesce(1 + pieces // 1024).toArrow()
+    fetched = summed.toArrow()
     result = np.zeros((pieces, _PIECE_CELLS))
     if len(fetched):
         result[fetched["piece"].to_numpy()] = as_matrix(fetched["cells"])
