@@ -31,7 +31,7 @@ def _lower_case_table(separates: Callable[[bytes], bool]) -> bytes:
 _SPLIT_AT_SPACE = _lower_case_table(bytes.isspace)
 _SPLIT_AT_MARKS = _lower_case_table(lambda single: single.isascii() and not single.isalnum())
 # Spaces and punctuation of Latin-1 and of the general and CJK punctuation blocks.
-_WIDE_MARKS = re.compile("[\u0080-¿ -⁯　-〿]")
+_WIDE_MARKS = re.compile(r"[\x80-\xbf\u2000-\u206f\u3000-\u303f]")
 
 
 class Words(NamedTuple):
@@ -134,7 +134,8 @@ def map_texts(rows: DataFrame, compute: Callable[[Texts], Sequence], columns: st
 
     def task(batches: Batches) -> Batches:
         for chunk, texts in text_chunks(batches):
-            yield pa.record_batch([*chunk.select(kept.names).columns, *compute(texts)], schema.names)
+            carried = chunk.select(kept.names).columns
+            yield pa.record_batch([*carried, *compute(texts)], schema.names)
 
     return rows.mapInArrow(task, schema)
 

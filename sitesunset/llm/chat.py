@@ -9,9 +9,10 @@ The first of the most direct answers to a message continues its conversation, an
 starts a new one, so every message appears once. All steps are built-in functions, and none gathers
 a whole thread.
 
-`messages` has `conv_id` (the thread), `turn` (the order of posting), `role` and `text`; other columns
-are ignored. Repeated rows count once. Null threads form one thread, null turns come first, messages
-with the same turn do not answer each other, a null role is `unknown` and a null text is empty.
+`messages` has `conv_id` (the thread), `turn` (the order of posting), `role` and `text`; other
+columns are ignored. Repeated rows count once. Null threads form one thread, null turns come first,
+messages with the same turn do not answer each other, a null role is `unknown` and a null text is
+empty.
 """
 
 from __future__ import annotations

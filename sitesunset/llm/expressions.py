@@ -43,9 +43,11 @@ def running(values: Column, combine: Callable[[Column, Column], Column]) -> Colu
 
     def sweep(partial: Column, power: Column) -> Column:
         reach = F.pow(2, power).cast("int")
-        return F.transform(
-            partial, lambda value, at: combine(value, F.coalesce(F.get(partial, at - reach), F.lit(0)))
-        )
+
+        def with_earlier(value: Column, at: Column) -> Column:
+            return combine(value, F.coalesce(F.get(partial, at - reach), F.lit(0)))
+
+        return F.transform(partial, with_earlier)
 
     def sweeps(start: Column) -> Column:
         last = F.floor(F.log2(F.greatest(F.size(start), F.lit(1))))

@@ -32,9 +32,9 @@ class Mixture:
     """What to mix, and how.
 
     `weights` are the domains' relative shares of the result, and `budget` is its size as a multiple
-    of the corpus's tokens. No rate exceeds `max_rate`, so a scarce domain may stay below its target.
-    The classifier learns from at most `max_labelled_rows` documents. It weighs the mean evidence of
-    all words of a text like that of `evidence_words` words, so that mixed texts get soft posteriors.
+    of the corpus's tokens. No rate exceeds `max_rate`, so a scarce domain may miss its target. The
+    classifier learns from at most `max_labelled_rows` documents. It weighs the mean evidence of all
+    words of a text like that of `evidence_words` words, so that mixed texts get soft posteriors.
     """
 
     weights: Mapping[str, float]
@@ -104,7 +104,7 @@ def _word_likelihoods(labelled: DataFrame, domains: Sequence[str]) -> DataFrame:
 
 
 def _posteriors(docs: DataFrame, model: DataFrame, evidence_words: float) -> DataFrame:
-    """`key`, `n_rows`, `n_tokens` and `posteriors`. A text's words are summed before the shuffle."""
+    """`key`, `n_rows`, `n_tokens` and `posteriors`. Words are summed before the shuffle."""
     names = model.columns[1:]
     texts = docs.select(row_key(), "text").select("key.*", "text")
     words = texts.select(

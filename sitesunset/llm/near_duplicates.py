@@ -27,7 +27,7 @@ from sitesunset.algorithms.components import component_labels
 from sitesunset.algorithms.joins import lookup
 from sitesunset.execution import materialize
 from sitesunset.llm.batches import Texts, as_lists, as_texts, map_texts
-from sitesunset.llm.corpus import keyed_rows, row_key
+from sitesunset.llm.corpus import keyed_rows, one_per_key, row_key
 from sitesunset.llm.minhash import MinHash
 
 BLOCK_SHINGLES = 500_000
@@ -55,9 +55,7 @@ def drop_near_duplicates(
 ) -> DataFrame:
     """The kept rows of `docs`, unchanged. Of rows with the same id and text, one stays."""
     kept = materialize(_components(docs, method, block_shingles).where("kept").select("key"))
-    copy = F.row_number().over(Window.partitionBy("key").orderBy("key"))
-    once = keyed_rows(docs).withColumn("copy", copy).where("copy = 1")
-    return once.join(kept.distinct(), "key", "left_semi").select("row.*")
+    return one_per_key(keyed_rows(docs)).join(kept.distinct(), "key", "left_semi").select("row.*")
 
 
 def _components(docs: DataFrame, method: MinHash, block_shingles: int) -> DataFrame:
@@ -73,7 +71,7 @@ def _components(docs: DataFrame, method: MinHash, block_shingles: int) -> DataFr
     linked = sets.join(labels.selectExpr("bigint(node) AS set_id", "label"), "set_id")
     smallest = linked.groupBy("label").agg(F.min("first_id").alias("linked_id"))
     linked = lookup(linked, smallest, "label").select("fingerprint", "linked_id")
-    classes = sets.join(linked, "fingerprint", "left").select("fingerprint", "linked_id", "first_id")
+    classes = sets.select("fingerprint", "first_id").join(linked, "fingerprint", "left")
     component = F.coalesce("linked_id", "first_id", "key.doc_id")
     return lookup(signed, classes, "fingerprint", "left").select(
         "key",
@@ -157,7 +155,8 @@ def _links(members: DataFrame, texts: DataFrame, method: MinHash, block_shingles
 
 def _links_to_anchors(crowded: DataFrame, method: MinHash) -> DataFrame:
     """All links from `a`, the anchor of a crowded group, to `b`, a member of that group."""
-    blocks = "IF(set_id = anchor, sequence(0, n_blocks - 1), array(pmod(xxhash64(set_id), n_blocks)))"
+    own_block = "pmod(xxhash64(set_id), n_blocks)"
+    blocks = f"IF(set_id = anchor, sequence(0, n_blocks - 1), array({own_block}))"
     seated = crowded.withColumn("block", F.explode(F.expr(blocks))).selectExpr(
         "struct(anchor, block) AS task",
         "set_id",

@@ -45,11 +45,13 @@ OTHER_CUES = "batch build code id invoice isbn item order part ref serial ticket
 _LOCAL, _LABEL = "[A-Za-z0-9._%+-]", "[A-Za-z0-9-]++"
 _AT, _DOT = r"(?:@|[\[(]at[\])])", r"(?:\.| dot | ?[\[(]dot[\])] ?)"
 _DIGIT = "[0-9]"
+_COUNTED_PARTS = (r"\d", "[A-Za-z]", " ", "-", r"\.", ":", "::", r"[(\[]")
+_DIAL_CODES = r"(?:\+\d{1,3}[ .-]?)?(?:\(\d{2,4}\)|\d{2,4})"
 _BYTE = "0*(?:25[0-5]|2[0-4][0-9]|1[0-9][0-9]|[1-9][0-9]|[0-9])(?![0-9])"
 
 
 class Generator(NamedTuple):
-    """Proposes the matches of `pattern`. Texts without a match of `cue` have none and are skipped."""
+    """Proposes the matches of `pattern`. A text without a match of `cue` can have none."""
 
     kind: str
     cue: str
@@ -66,17 +68,13 @@ GENERATORS = (
     Generator("email", _AT, rf"(?<!{_LOCAL}){_LOCAL}++ ?{_AT} ?{_LABEL}(?:{_DOT}{_LABEL})++"),
     Generator("ip", ":", r"(?<![\w:])(?:\p{XDigit}{0,4}:){2,7}\p{XDigit}{1,4}(?![\w:])"),
     Generator("card", _DIGIT, r"\d(?<!\d\d)(?:\d{12,18}|\d{3}(?:[ .-]\d{4}){3})(?!\d)"),
-    Generator(
-        "phone",
-        _DIGIT,
-        r"(?=[+(\d])(?<![+\d])(?:\+\d{1,3}[ .-]?)?(?:\(\d{2,4}\)|\d{2,4})(?:[ .-]?\d{3,4}){2}(?!\d)",
-    ),
+    Generator("phone", _DIGIT, rf"(?=[+(\d])(?<![+\d]){_DIAL_CODES}(?:[ .-]?\d{{3,4}}){{2}}(?!\d)"),
     Generator("ssn", _DIGIT, r"\d(?<!\d\d)\d\d[ -]?\d\d[ -]?\d{4}(?!\d)"),
 )
 
 
 class Detector(NamedTuple):
-    """Trees, and per kind the slope and intercept of their calibration. Without, only base spans."""
+    """Trees, and the curve that calibrates them for each kind. Without any, it finds base spans."""
 
     trees: Sequence[Tree] = ()
     curves: Mapping[str, tuple[float, float]] = {}
@@ -125,8 +123,8 @@ class Detector(NamedTuple):
 def fit_detector(examples: DataFrame, max_labelled_rows: int = MAX_LABELLED_ROWS) -> Detector:
     """Learn from at most `max_labelled_rows` short annotated texts.
 
-    `examples` has `text` and `spans`, an array of structs with `kind`, `start` and `end`. A candidate
-    is right if it equals one of them. Kinds without candidates to calibrate on add no spans.
+    `examples` has `text` and `spans`, an array of structs with `kind`, `start` and `end`. A
+    candidate is right if it equals one of them. Kinds with nothing to calibrate on add no spans.
     """
     sample = bounded_sample(examples.select("text", "spans"), max_labelled_rows)
     found = F.col("found")
@@ -194,7 +192,7 @@ def _features(found: Column) -> Column:
         _passes_check(found),
         F.length(value),
         F.ascii(value),
-        *(count_of(value, part) for part in (r"\d", "[A-Za-z]", " ", "-", r"\.", ":", "::", r"[(\[]")),
+        *(count_of(value, part) for part in _COUNTED_PARTS),
         value.rlike(r"\W[A-Za-z]{2,6}$"),
     )
     of_context = (
@@ -224,4 +222,5 @@ def _without_covered(spans: Column) -> Column:
         )
 
     kept = let(running(F.transform(spans, lambda span: span["end"]), F.greatest), uncovered)
-    return F.transform(F.sort_array(F.transform(kept, public)), lambda span: span.dropFields("rank"))
+    ordered = F.sort_array(F.transform(kept, public))
+    return F.transform(ordered, lambda span: span.dropFields("rank"))

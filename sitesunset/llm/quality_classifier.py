@@ -24,7 +24,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sitesunset.execution import materialize
-from sitesunset.llm.batches import Batches, Texts, as_lists, as_matrix, map_texts, plain_words, total
+from sitesunset.llm.batches import (
+    Batches,
+    Texts,
+    as_lists,
+    as_matrix,
+    map_texts,
+    plain_words,
+    total,
+)
 from sitesunset.llm.corpus import labelled_texts
 from sitesunset.llm.logistic import sigmoid
 from sitesunset.llm.stop_words import STOP_WORDS

@@ -34,7 +34,7 @@ MEASURES = {
 
 
 class Rule(NamedTuple):
-    """A text of `from_words` words or more passes if its measure is within the bounds, inclusive."""
+    """A text of `from_words` words or more passes if its measure is on or within the bounds."""
 
     name: str
     measure: str

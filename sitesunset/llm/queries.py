@@ -74,7 +74,8 @@ def rule_verdicts(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def benchmark_leaks(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Whether each document holds an item of the benchmark, with the evidence."""
-    return flag_leaks(read_table(spark, sf_dir, "documents"), read_table(spark, sf_dir, "benchmark"))
+    docs = read_table(spark, sf_dir, "documents")
+    return flag_leaks(docs, read_table(spark, sf_dir, "benchmark"))
 
 
 def shard_manifest(spark: SparkSession, sf_dir: str) -> DataFrame:

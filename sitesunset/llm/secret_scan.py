@@ -1,8 +1,8 @@
-"""Scanning for secrets: a loose pattern finds candidates, and a random forest clears the false ones.
+"""Scanning for secrets: a loose pattern finds candidates, and a random forest clears false ones.
 
-A candidate is a password in a URL, an assigned value, or any long token. The forest sees its length,
-the transitions between its characters, how much of it dictionary words cover, the path of its
-document and the words next to it. It learns from findings that have been labelled.
+A candidate is a password in a URL, an assigned value, or any long token. The forest sees its
+length, the transitions between its characters, how much of it dictionary words cover, the path of
+its document and the words next to it. It learns from findings that have been labelled.
 
 Positions are code points from 0, and an end is exclusive. A null text has no candidates and stays
 null, and a null path is an empty one. Repeated rows get the same findings, once per row.
@@ -69,7 +69,9 @@ class SecretScanner(NamedTuple):
     def summarize(self, docs: DataFrame, path: str = "path") -> DataFrame:
         """Per row: `doc_id`, `n_candidates` and `secrets`, an ordered array of spans."""
         joined = self._per_row(docs, path, F.col("doc_id"))
-        return joined.selectExpr("doc_id", "nvl(n, 0) AS n_candidates", "nvl(spans, array()) secrets")
+        return joined.selectExpr(
+            "doc_id", "nvl(n, 0) AS n_candidates", "nvl(spans, array()) AS secrets"
+        )
 
     def redact(self, docs: DataFrame, path: str = "path") -> DataFrame:
         """`docs` with `[SECRET]` in place of each secret."""
@@ -103,7 +105,8 @@ def common_words(docs: DataFrame) -> frozenset[str]:
     words = docs.select(F.explode_outer(matches_of(F.col("text"), pattern)).alias("word"))
     counts = materialize(words.dropna().groupBy("word").count())
     least = DICTIONARY_SHARE * (counts.groupBy().sum("count").first()[0] or 0)
-    return frozenset(row.word for row in fetch_catalog(counts.where(counts["count"] >= least), "words"))
+    common = fetch_catalog(counts.where(counts["count"] >= least), "common words")
+    return frozenset(row.word for row in common)
 
 
 def fit_scanner(
@@ -111,8 +114,8 @@ def fit_scanner(
 ) -> SecretScanner:
     """Learn from at most `max_labelled_rows` labelled findings.
 
-    Each has the `path` and the `text` of its line, the `position` of any character of the value, and
-    `is_secret`. Findings with no verdict, or with no candidate at that position, are ignored.
+    Each has the `path` and the `text` of its line, the `position` of any character of the value,
+    and `is_secret`. Findings with no verdict, or with no candidate at that position, are ignored.
     """
     labelled = findings.where("is_secret IS NOT NULL").select(
         or_empty("path").alias("path"), "text", "position", F.expr("int(is_secret) AS label")
@@ -181,7 +184,8 @@ def dictionary_coverage(value: str, dictionary: frozenset[str]) -> float:
     """The share of the characters of `value` that lie within a word of the dictionary."""
     covered = reach = 0
     for start in range(len(value)):
-        ends = range(min(start + LONGEST_WORD, len(value)), max(start + SHORTEST_WORD - 1, reach), -1)
+        furthest = min(start + LONGEST_WORD, len(value))
+        ends = range(furthest, max(start + SHORTEST_WORD - 1, reach), -1)
         if end := next((end for end in ends if value[start:end] in dictionary), None):
             covered, reach = covered + end - max(start, reach), end
     return covered / len(value)

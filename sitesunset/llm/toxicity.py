@@ -86,7 +86,8 @@ def fit_toxicity(
     `labels` has `doc_id` and `label`, 1 for toxic and 0 for ordinary. Null labels are ignored, and
     toxic wins a conflict. Unless both classes have words, all texts get the same score.
     """
-    labelled = labelled_texts(docs, labels, max_labelled_rows).selectExpr("label = 1 AS toxic", "text")
+    labelled = labelled_texts(docs, labels, max_labelled_rows)
+    labelled = labelled.selectExpr("label = 1 AS toxic", "text")
     models = _estimate(materialize(count_bigrams(labelled)))
     rated = _with_log_ratio(labelled, models)
     histogram = rated.groupBy(F.round("log_ratio", 3), "toxic").count()
@@ -125,7 +126,8 @@ def _estimate(counts: DataFrame) -> KneserNey:
     histories = counts.groupBy(F.expr(f"int(bigram DIV {WORD_BUCKETS})")).agg(F.sum(pooled))
     seen = np.bincount(*_fetch(histories), WORD_BUCKETS)
     frequent = counts.where(pooled >= max(2.0, float(seen.sum()) * RARE_SHARE))
-    bigrams, ordinary, toxic, bits = _fetch(frequent.withColumn("contexts", F.bit_count("contexts")))
+    frequent = frequent.select("bigram", "ordinary", "toxic", F.bit_count("contexts"))
+    bigrams, ordinary, toxic, bits = _fetch(frequent)
     history, word = np.divmod(bigrams, WORD_BUCKETS)
 
     with np.errstate(divide="ignore"):

@@ -10,7 +10,7 @@ VOCABULARY = "the of and to in is".split() + ["".join(s) for s in product(_SYLLA
 _ZIPF = list(accumulate(1 / rank for rank in range(2, len(VOCABULARY) + 2)))
 
 # Names that the operators use for columns of their own.
-CLASHING = "key row label score kept rate copies shard slot size copy spans path features a.b".split()
+CLASHING = "key row label score kept rate copies shard slot copy spans path features a.b".split()
 
 
 def prose(seed, words=80, suffix=""):

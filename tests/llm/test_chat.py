@@ -8,9 +8,9 @@ from tests.support import bag, frame, plan_of
 # All messages in this file are made up.
 THREAD = [
     (1, 0, "user", "Why does the build fail\non Mondays? It is odd."),
-    (1, 1, "user", "Is the office open?"),
-    (1, 2, "assistant", "Kim wrote:\r\n> WHY does the\r\n> build fail on Mondays?\r\n\r\nThe cache."),
-    (1, 3, "user", "> Kim wrote:\n> > It is odd.\n> The cache.\nWhich one?\n>> Is the office open?"),
+    (1, 1, "user", "Is the shop open?"),
+    (1, 2, "tool", "Kim wrote:\r\n> WHY does the\r\n> build fail on Mondays?\r\n\r\nThe cache."),
+    (1, 3, "user", "> Kim wrote:\n> > It is odd.\n> The cache.\nWhich one?\n>> Is the shop open?"),
     (1, 4, "assistant", "Ask again.\n\n> Lost words here.\n>> It is odd.\n\nOr wait."),
     (1, 5, "user", "> Nobody said this.\nWho wrote:"),
 ]
@@ -27,7 +27,7 @@ def test_quotes_lead_to_the_message_that_is_answered(spark):
     assert bag(linked.select(*columns)) == bag(
         [
             (0, None, None, 0, 0, THREAD[0][3]),
-            (1, 0, None, 1, 0, "Is the office open?"),
+            (1, 0, None, 1, 0, "Is the shop open?"),
             (2, 0, 1, 0, 1, "The cache."),
             (3, 2, 1, 0, 2, "Which one?"),
             (4, 0, 2, 4, 0, "Ask again.\n\nOr wait."),
@@ -60,9 +60,9 @@ def test_odd_messages_each_appear_once(spark):
     rows = [(None, None, None, None), (None, 1, "user", ""), (1, 0, "a", long), (1, 0, "a", long)]
     rows += [(1, 1, "b", "Same."), (1, 1, "c", "> Same."), (1, 2, "a", ">" * 50_000)]
 
-    linked = link_replies(messages(spark, rows)).select("conv_id", "turn", "role", "text", "parent_turn")
+    linked = link_replies(messages(spark, rows))
 
-    assert bag(linked) == bag(
+    assert bag(linked.select("conv_id", "turn", "role", "text", "parent_turn")) == bag(
         [
             (None, None, "unknown", "", None),
             (None, 1, "user", "", None),

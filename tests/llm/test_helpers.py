@@ -51,7 +51,8 @@ def test_overlapping_spans_share_a_mark(spark):
     spans = [("a", 0, 2), ("b", 1, 4), ("c", 2, 3), ("d", 6, 7)]
     schema = "text string, spans array<struct<kind: string, start: int, end: int>>"
     rows = spark.createDataFrame([("0123😀\n6", spans), ("same", []), (None, None)], schema)
-    assert bag(rows.select(masked(F.col("text"), F.col("spans")))) == bag(["[A]😀\n[D]", "same", None])
+    marked = rows.select(masked(F.col("text"), F.col("spans")))
+    assert bag(marked) == bag(["[A]😀\n[D]", "same", None])
 
 
 def test_a_total_covers_all_partitions_and_none(spark):

@@ -36,7 +36,8 @@ def test_held_out_labels_are_predicted_and_never_read(spark, sample_export, tmp_
 
     labels.loc[held_out, label] = 1 - labels[label][held_out]
     labels.reset_index().to_parquet(tmp_path / "labels.parquet")
-    sample(sample_export, "documents")[["doc_id", "text"]].to_parquet(tmp_path / "documents.parquet")
+    bare_texts = sample(sample_export, "documents")[["doc_id", "text"]]
+    bare_texts.to_parquet(tmp_path / "documents.parquet")
     again = query(spark, str(tmp_path)).toPandas().sort_values("doc_id")
     assert again.score.tolist() == pytest.approx(scored.score.tolist(), abs=1e-6)
 
@@ -46,8 +47,8 @@ def test_leaks_are_the_documents_that_hold_an_item(spark, sample_export):
         rows = sample(sample_export, table).itertuples(index=False)
         return {row[0]: " ".join(re.findall(r"\w+", row.text.casefold())) for row in rows}
 
-    items = plain("benchmark").values()
-    expected = [doc_id for doc_id, text in plain("documents").items() if any(i in text for i in items)]
+    texts, items = plain("documents"), plain("benchmark").values()
+    expected = [doc_id for doc_id, text in texts.items() if any(item in text for item in items)]
     found = queries.benchmark_leaks(spark, sample_export).where("contaminated").select("doc_id")
     assert bag(found) == bag(expected) != bag([])
 
@@ -84,7 +85,8 @@ def test_each_stage_of_the_pipeline_takes_effect(spark, tmp_path, monkeypatch):
     assert rejected == bag([9001, 9002, 9003, 9004, 9006, None])
     assert inputs["near_duplicates"] - inputs["decontamination"] == bag([200, 201, 9007])
     assert inputs["decontamination"] - inputs["mixing"] == bag([202])
-    assert inputs["sharding"] != inputs["mixing"] and set(inputs["sharding"]) <= set(inputs["mixing"])
+    assert inputs["sharding"] != inputs["mixing"]
+    assert set(inputs["sharding"]) <= set(inputs["mixing"])
     assert len(result) == inputs["sharding"].total() and result.shard.nunique() == 16
     assert not result.duplicated(["shard", "slot"]).any()
 

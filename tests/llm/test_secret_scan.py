@@ -13,7 +13,8 @@ FINDING_SCHEMA = "path string, text string, position int, is_secret boolean"
 def finding(number):
     """A made-up value that its neighbours, its path or its letters show to be a secret or none."""
     chance = random.Random(number)
-    token, letters = chance.randbytes(16).hex(), "".join(chance.choices(string.ascii_lowercase, k=24))
+    token = chance.randbytes(16).hex()
+    letters = "".join(chance.choices(string.ascii_lowercase, k=24))
     path, lead, value, is_secret = [
         ("prod.env", 'token = "', token, True),
         ("prod.env", 'checksum = "', token, False),
@@ -54,10 +55,12 @@ def test_redaction_changes_only_the_secrets(spark, scanner):
 
 
 def test_without_findings_every_candidate_is_reported(spark):
+    """The login in the URL is made up."""
     untaught = fit_scanner(spark.createDataFrame([], FINDING_SCHEMA), frozenset())
     docs = documents(spark, [(1, "see db://app:made-up@example.org"), *ODD_ROWS])
 
-    assert bag(untaught.findings(docs)) == bag([(1, 13, 20, 1.0, True), (9006, 0, 10**5, 1.0, True)])
+    expected = [(1, 13, 20, 1.0, True), (9006, 0, 100_000, 1.0, True)]
+    assert bag(untaught.findings(docs)) == bag(expected)
     assert untaught.summarize(documents(spark, [])).count() == 0
 
 
