@@ -1,9 +1,9 @@
 """From raw documents to training shards: filter, deduplicate, decontaminate, mix and shard.
 
 Each stage takes the documents that the one before kept, and the folder with the tables `labels` and
-`benchmark`. Its result is written to the shared folder as Parquet and read again, so a lost executor
-never makes an earlier stage run twice. All columns of the documents are carried through, whatever
-their names, and an empty table stays empty.
+`benchmark`. Its result is written to the shared folder as Parquet and read again, so a lost
+executor never makes an earlier stage run twice. All columns of the documents are carried through,
+and an empty table stays empty.
 """
 
 from __future__ import annotations
