@@ -21,6 +21,7 @@ CHUNK_BYTES = 2**19
 _ROW_BYTES = 64
 _PIECE_CELLS = 16
 _SPACE = ord(" ")
+_FIRST_BYTES = np.array([256**count - 1 for count in range(9)], np.uint64)
 
 
 def _lower_case_table(separates: Callable[[bytes], bool]) -> bytes:
@@ -35,10 +36,14 @@ _WIDE_MARKS = re.compile(r"[\x80-\xbf\u2000-\u206f\u3000-\u303f]")
 
 
 class Words(NamedTuple):
-    """64-bit hashes of the words of several texts. Text i has `hashes[bounds[i]:bounds[i + 1]]`."""
+    """64-bit hashes of the words of several texts. Text i has `hashes[bounds[i]:bounds[i + 1]]`.
+
+    `beginnings` holds the first eight bytes of each word, the first one lowest.
+    """
 
     hashes: np.ndarray
     bounds: np.ndarray
+    beginnings: np.ndarray | None = None
 
     @property
     def counts(self) -> np.ndarray:
@@ -73,16 +78,17 @@ def _hash_words(texts: Texts) -> Words:
     starts, lengths = edges[::2], edges[1::2] - edges[::2]
     eights = np.ndarray(len(joined) - 7, "<u8", joined, strides=1)
 
-    def piece(at: np.ndarray, remaining: np.ndarray) -> np.ndarray:
-        surplus_bits = (8 * np.maximum(8 - remaining, 0)).astype(np.uint64)
-        return scramble(scramble(eights[at] << surplus_bits) + remaining.astype(np.uint64))
+    def piece(at: np.ndarray, remaining: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        own = eights[at] & _FIRST_BYTES.take(remaining, mode="clip")
+        return own, scramble(scramble(own) + remaining.astype(np.uint64))
 
-    hashes = piece(starts, lengths)
+    beginnings, hashes = piece(starts, lengths)
     long = np.flatnonzero(lengths > 8)
     further = (lengths[long] - 1) // 8
     word, skipped = np.repeat(long, further), 8 * ranges(np.ones_like(long), further)
-    np.add.at(hashes, word, piece(starts[word] + skipped, lengths[word] - skipped))
-    return Words(hashes, np.searchsorted(starts, offsets([len(text) + 1 for text in texts])))
+    np.add.at(hashes, word, piece(starts[word] + skipped, lengths[word] - skipped)[1])
+    bounds = np.searchsorted(starts, offsets([len(text) + 1 for text in texts]))
+    return Words(hashes, bounds, beginnings)
 
 
 def scramble(values: np.ndarray) -> np.ndarray:

@@ -4,7 +4,8 @@ Spark counts every bigram of the labelled texts. Toxic text is scarce, so two se
 differ mostly by chance. They therefore share their counts: a word or bigram keeps the count of its
 own class only as far as the evidence marks it as toxic, and takes the pooled count otherwise.
 Evidence is the number of distinct words seen before it, to which copies of a text add nothing.
-Bigrams rarer than one in a million pass their whole count to the shared backoff weight.
+Bigrams rarer than one in a million pass their whole count to the shared backoff weight, and the
+forms of a toxic stem count as one word, so that an inflection is known before it has been seen.
 
 A text's score is the difference of its two log-likelihoods per word, put through a logistic curve
 that is fitted to the labelled texts. Words are hashed, so all of them count and the models have a
@@ -14,6 +15,7 @@ bounded size however much text they have seen.
 from __future__ import annotations
 
 import pickle
+from collections.abc import Callable
 from typing import NamedTuple
 
 import numpy as np
@@ -23,12 +25,21 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sitesunset.execution import materialize
-from sitesunset.llm.batches import Batches, Texts, Words, map_texts, plain_words, text_chunks
+from sitesunset.llm.batches import (
+    Batches,
+    Texts,
+    Words,
+    map_texts,
+    plain_words,
+    scramble,
+    text_chunks,
+)
 from sitesunset.llm.corpus import labelled_texts
 from sitesunset.llm.logistic import fit_curve, sigmoid
 
 MAX_LABELLED_ROWS = 2_000_000
 WORD_BUCKETS = 2**21
+STEM_BYTES = 5
 DISCOUNT = 0.75
 RARE_SHARE = 1e-6
 # Before any evidence, one expression in 500 is taken to be toxic, which multiplies its odds by 50.
@@ -44,6 +55,7 @@ class KneserNey(NamedTuple):
     P(word | history) = (discounted[bigram] + backoff[history] * unigram[word]) / totals[history]
     """
 
+    toxic_stems: pd.Index
     bigrams: pd.Index
     discounted: np.ndarray
     backoff: np.ndarray
@@ -57,7 +69,7 @@ class KneserNey(NamedTuple):
 
     def log_ratios(self, texts: Texts) -> tuple[np.ndarray]:
         words = plain_words(texts)
-        word = _buckets(words)
+        word = _buckets(words, self.toxic_stems)
         ordinary, toxic = np.log(self.probabilities(_preceding(word, words), word))
         gains = np.bincount(words.owners, toxic - ordinary, len(texts))
         return (gains / (words.counts + NEUTRAL_WORDS),)
@@ -88,57 +100,82 @@ def fit_toxicity(
     """
     labelled = labelled_texts(docs, labels, max_labelled_rows)
     labelled = labelled.selectExpr("label = 1 AS toxic", "text")
-    models = _estimate(materialize(count_bigrams(labelled)))
+    stems = _toxic_stems(labelled)
+    models = _estimate(materialize(count_bigrams(labelled, stems)), stems)
     rated = _with_log_ratio(labelled, models)
     histogram = rated.groupBy(F.round("log_ratio", 3), "toxic").count()
     return ToxicityModel(models, *fit_curve(histogram.collect()))
 
 
-def count_bigrams(labelled: DataFrame) -> DataFrame:
-    """Per `bigram`: its `ordinary` and `toxic` counts, and a bitmap of its toxic `contexts`."""
+def count_bigrams(labelled: DataFrame, toxic_stems: pd.Index) -> DataFrame:
+    """Per `bigram`: its `ordinary` and `toxic` counts, and its distinct toxic `contexts`."""
+
+    def bigrams(words: Words) -> tuple[np.ndarray, np.ndarray]:
+        word = _buckets(words, toxic_stems)
+        history = _preceding(word, words)
+        return history * WORD_BUCKETS + word, _preceding(history, words)
+
+    return _count(labelled, "bigram", bigrams)
+
+
+def _toxic_stems(labelled: DataFrame) -> pd.Index:
+    """The stems that are not rare and more likely than not to mark toxicity."""
+
+    def stems(words: Words) -> tuple[np.ndarray, np.ndarray]:
+        return _stems(words), _preceding(words.hashes.view(np.int64), words)
+
+    stem, ordinary, toxic, contexts = _fetch_frequent(materialize(_count(labelled, "stem", stems)))
+    return pd.Index(stem[_marker_chance(ordinary, contexts, _share(ordinary, toxic)) > 0.5])
+
+
+def _count(labelled: DataFrame, name: str, occurrences: Callable[[Words], tuple]) -> DataFrame:
+    """Count expressions by class. `occurrences` gives them, and the word before each.
+
+    Each of those words sets one bit, and the number of distinct ones is estimated from the bits.
+    """
 
     def count(batches: Batches) -> Batches:
         for chunk, texts in text_chunks(batches):
             words = plain_words(texts)
-            word = _buckets(words)
-            history = _preceding(word, words)
+            expression, context = occurrences(words)
             toxic = np.repeat(chunk["toxic"].to_numpy(zero_copy_only=False), words.counts)
-            bigrams, at = np.unique(history * WORD_BUCKETS + word, return_inverse=True)
-            contexts = np.zeros_like(bigrams)
-            bits = 1 << _preceding(history, words)[toxic] % _CONTEXT_BITS
-            np.bitwise_or.at(contexts, at[toxic], bits)
-            counts = (np.bincount(at[own], minlength=len(bigrams)) for own in (~toxic, toxic))
-            yield pa.record_batch([bigrams, *counts, contexts], names)
-
-    names = ["bigram", "ordinary", "toxic", "contexts"]
-    partial = labelled.mapInArrow(count, ", ".join(f"{name} long" for name in names))
-    return partial.groupBy("bigram").agg(
+            distinct, at = np.unique(expression, return_inverse=True)
+            bits = np.zeros_like(distinct)
+            np.bitwise_or.at(bits, at[toxic], 1 << context[toxic] % _CONTEXT_BITS)
+            counts = (np.bincount(at[own], minlength=len(distinct)) for own in (~toxic, toxic))
+            yield pa.record_batch([distinct, *counts, bits], names)
+
+    names = [name, "ordinary", "toxic", "bits"]
+    partial = labelled.mapInArrow(count, ", ".join(f"{column} long" for column in names))
+    contexts = -_CONTEXT_BITS * F.log(1 - F.bit_count(F.bit_or("bits")) / _CONTEXT_BITS)
+    return partial.groupBy(name).agg(
         F.sum("ordinary").alias("ordinary"),
         F.sum("toxic").alias("toxic"),
-        F.bit_or("contexts").alias("contexts"),
+        F.least(F.sum("toxic"), F.rint(contexts).cast("long")).alias("contexts"),
     )
 
 
-def _estimate(counts: DataFrame) -> KneserNey:
-    """Fetches a row per bucket of words, twice, and at most `1 / RARE_SHARE` bigrams."""
-    unigram, word_lift = _continuation_model(counts)
+def _fetch_frequent(counts: DataFrame) -> list[np.ndarray]:
+    """The at most `1 / RARE_SHARE` expressions that are not rare."""
     pooled = F.col("ordinary") + F.col("toxic")
-    histories = counts.groupBy(F.expr(f"int(bigram DIV {WORD_BUCKETS})")).agg(F.sum(pooled))
-    seen = np.bincount(*_fetch(histories), WORD_BUCKETS)
-    frequent = counts.where(pooled >= max(2.0, float(seen.sum()) * RARE_SHARE))
-    frequent = frequent.select("bigram", "ordinary", "toxic", F.bit_count("contexts"))
-    bigrams, ordinary, toxic, bits = _fetch(frequent)
+    least = RARE_SHARE * (counts.agg(F.sum(pooled)).first()[0] or 0)
+    return _fetch(counts.where(pooled >= max(least, 2)))
+
+
+def _estimate(counts: DataFrame, toxic_stems: pd.Index) -> KneserNey:
+    unigram, word_lift = _continuation_model(counts)
+    histories = counts.groupBy(F.expr(f"int(bigram DIV {WORD_BUCKETS})"))
+    seen = np.bincount(*_fetch(histories.agg(F.expr("sum(ordinary + toxic)"))), WORD_BUCKETS)
+    bigrams, ordinary, toxic, contexts = _fetch_frequent(counts)
     history, word = np.divmod(bigrams, WORD_BUCKETS)
 
-    with np.errstate(divide="ignore"):
-        contexts = np.minimum(toxic, -_CONTEXT_BITS * np.log1p(-bits / _CONTEXT_BITS))
     lift = _lift(ordinary, contexts, _share(ordinary, toxic), word_lift[:, word])
     kept = ordinary + toxic - DISCOUNT
     backoff = np.maximum(seen - np.bincount(history, kept, WORD_BUCKETS), DISCOUNT)
     totals = [backoff + np.bincount(history, own, WORD_BUCKETS) for own in kept * lift]
     # A bigram that is not listed is looked up at -1, where a zero stands.
     tables = (np.pad(kept * lift, [(0, 0), (0, 1)]), backoff, unigram, totals)
-    return KneserNey(pd.Index(bigrams), *(np.asarray(table, np.float32) for table in tables))
+    return KneserNey(toxic_stems, pd.Index(bigrams), *(np.asarray(t, np.float32) for t in tables))
 
 
 def _continuation_model(counts: DataFrame) -> tuple[np.ndarray, np.ndarray]:
@@ -158,6 +195,12 @@ def _share(ordinary: np.ndarray, toxic: np.ndarray) -> float:
     return float(toxic.sum() / max(ordinary.sum() + toxic.sum(), 1))
 
 
+def _marker_chance(ordinary: np.ndarray, toxic: np.ndarray, share: float) -> np.ndarray:
+    """The posterior probability that an expression with this evidence marks toxicity."""
+    against = (ordinary + toxic) * np.log1p(share * (MARKER_ODDS - 1))
+    return sigmoid(toxic * np.log(MARKER_ODDS) - against + np.log(MARKER_PRIOR))
+
+
 def _lift(
     ordinary: np.ndarray, toxic: np.ndarray, share: float, shared: np.ndarray | float
 ) -> np.ndarray:
@@ -168,10 +211,8 @@ def _lift(
     """
     if not 0 < share < 1:
         return np.broadcast_to(shared, (2, len(toxic)))
-    seen = ordinary + toxic
-    evidence = toxic * np.log(MARKER_ODDS) - seen * np.log1p(share * (MARKER_ODDS - 1))
-    marker = sigmoid(evidence + np.log(MARKER_PRIOR))
-    own = np.stack([ordinary / (1 - share) + 1, toxic / share + 1]) / (seen + 1)
+    marker = _marker_chance(ordinary, toxic, share)
+    own = np.stack([ordinary / (1 - share) + 1, toxic / share + 1]) / (ordinary + toxic + 1)
     return marker * own + (1 - marker) * shared
 
 
@@ -189,9 +230,16 @@ def _with_log_ratio(rows: DataFrame, models: KneserNey) -> DataFrame:
     return map_texts(rows, log_ratios, "log_ratio double")
 
 
-def _buckets(words: Words) -> np.ndarray:
+def _stems(words: Words) -> np.ndarray:
+    return (words.beginnings & np.uint64(256**STEM_BYTES - 1)).view(np.int64)
+
+
+def _buckets(words: Words, toxic_stems: pd.Index) -> np.ndarray:
     """Bucket 0 stands for the start of a text."""
-    return (words.hashes % np.uint64(WORD_BUCKETS - 1)).astype(np.int64) + 1
+    hashes, stems = words.hashes.copy(), _stems(words)
+    merged = toxic_stems.get_indexer(stems) >= 0
+    hashes[merged] = scramble(stems[merged].view(np.uint64))
+    return (hashes % np.uint64(WORD_BUCKETS - 1)).astype(np.int64) + 1
 
 
 def _preceding(buckets: np.ndarray, words: Words) -> np.ndarray:

@@ -1,6 +1,7 @@
 import random
 
 import numpy as np
+import pandas as pd
 import pytest
 
 from sitesunset.llm.toxicity import WORD_BUCKETS, count_bigrams, fit_toxicity
@@ -38,6 +39,12 @@ def test_held_out_texts_are_told_apart(spark, model):
     assert caught[0] <= 0.02 and caught[1] >= 0.95
 
 
+def test_an_unseen_form_of_an_insult_counts_like_the_insult(spark, model):
+    rows = [(1, f"{prose(1)} the {word} of the {word}") for word in ("grubnik", "grubniks")]
+    ((score, times),) = bag(model.score(documents(spark, rows)).select("score")).items()
+    assert times == 2 and score > 0.5
+
+
 def test_both_models_are_distributions(model):
     models, words = model.language_models, np.arange(WORD_BUCKETS)
     for history in [0, 12_345, *models.bigrams[[5, -5]] // WORD_BUCKETS]:
@@ -56,7 +63,7 @@ def test_odd_rows_get_a_score_and_the_end_of_a_long_text_counts(spark, model):
 
 def test_bigrams_are_counted_within_each_text(spark):
     rows = [(False, "a b a b"), (True, "A, b!"), (True, "b"), (True, None)]
-    counts = count_bigrams(spark.createDataFrame(rows, "toxic boolean, text string"))
+    counts = count_bigrams(spark.createDataFrame(rows, "toxic boolean, text string"), pd.Index([]))
     assert bag(counts.select("ordinary", "toxic")) == bag([(1, 1), (2, 1), (1, 0), (0, 1)])
 
 
