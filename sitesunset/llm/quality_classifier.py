@@ -166,7 +166,7 @@ def _losses(measured: DataFrame, weights: np.ndarray, n_trusted: int, n_rows: in
             yield np.stack([*of_trusted, summed(corpus, -1) / n_rows])
 
     sums = total(measured.select("trusted", "features"), terms, (3, N_FEATURES + 2, N_FEATURES))
-    ridge = (1e-4 + 0.5 / n_trusted) * np.diag([0.01, *np.ones(N_FEATURES - 1)])
+    ridge = (2e-5 + 0.1 / n_trusted) * np.diag([0.01, *np.ones(N_FEATURES - 1)])
     penalty = Loss(weights @ ridge @ weights / 2, ridge @ weights, ridge)
     return Losses(*(Loss(own[0, 0], own[1], own[2:]) for own in sums), penalty)
 
