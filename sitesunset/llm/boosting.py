@@ -25,12 +25,12 @@ class Split(NamedTuple):
 Tree = Split | float
 
 
-def fit_trees(examples: DataFrame, rounds: int = 12, depth: int = 5) -> list[Tree]:
+def fit_trees(examples: DataFrame, trees: int = 12, depth: int = 5) -> list[Tree]:
     """Boost on `features`, an array, and `label`, 0 or 1. Leaves include their tree's weight."""
     if examples.isEmpty():
         return []
     ordered = examples.select("features", "label").coalesce(1).sortWithinPartitions("features")
-    boosting = GBTClassifier(maxIter=rounds, maxDepth=depth, stepSize=0.3, minInstancesPerNode=3)
+    boosting = GBTClassifier(maxIter=trees, maxDepth=depth, stepSize=0.3, minInstancesPerNode=3)
     model = boosting.setSeed(0).fit(ordered.withColumn("features", array_to_vector("features")))
     return [
         _read_tree(_NODE.finditer(tree.toDebugString), weight)
