@@ -10,7 +10,7 @@ from sitesunset.algorithms.joins import stack_labelled
 from sitesunset.changes import Changes
 from sitesunset.config import ConfigError
 from sitesunset.environment import Environment
-from sitesunset.execution import side_by_side
+from sitesunset.execution import materialize, side_by_side
 from sitesunset.operators import health
 from sitesunset.plans.job import Backup, Job
 from sitesunset.sources.id_lists import ListSource, read_list
@@ -29,7 +29,7 @@ def classified_responses(env: Environment, responses: str | None = None) -> Data
 
 def write_check_log(env: Environment, responses: str | None = None) -> DataFrame:
     """Classify the captured responses, write the stamped tab-separated log and return them."""
-    classified = classified_responses(env, responses)
+    classified = materialize(classified_responses(env, responses))
     write_tsv(health.check_log(classified), env.report_path("membership_check"))
     return classified
 
