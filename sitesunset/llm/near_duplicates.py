@@ -5,16 +5,18 @@
    the match threshold share a list among the shortest lists of both, their prefixes.
 3. Lists with the same most central set, their anchor, are merged into a group. Copies of one text
    share many lists, and so they mostly meet in just one group.
-4. Groups are cut into blocks of bounded size. A task takes one or two blocks, counts collisions by
-   prefix and skip merging, confirms the matches on the full sets and returns a spanning forest.
+4. A task takes a group, counts collisions by prefix and skip merging, confirms the matches on the
+   full sets and returns a spanning forest. No candidate pair leaves its task.
 
-No candidate pair leaves its task. A group of more than one block is first thinned in linear time:
-sets with too many shingles of their own leave it, and sets that are linked to the anchor need not
-meet each other. Only the rest is compared with every block.
+A group that is more than one block is a crowd, and is broken up first. Its members are compared
+with its anchor, which connects most of them in linear time. Then they are grouped anew by their
+rarest shingles, leaving out those that only connected sets share. What is still too large is
+compared block by block, except for two blocks that are both connected to the anchor.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from hashlib import blake2b
 from itertools import pairwise
 
@@ -24,7 +26,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from sitesunset.algorithms.components import component_labels
-from sitesunset.algorithms.joins import lookup
+from sitesunset.algorithms.joins import lookup, stack
 from sitesunset.execution import materialize
 from sitesunset.llm.batches import Texts, as_lists, as_texts, map_texts
 from sitesunset.llm.corpus import keyed_rows, one_per_key, row_key
@@ -32,7 +34,6 @@ from sitesunset.llm.minhash import MinHash
 
 BLOCK_SHINGLES = 500_000
 _SET_OVERHEAD = 200
-_MEMBER = ["anchor", "set_id"]
 
 
 def find_near_duplicates(
@@ -62,18 +63,18 @@ def _components(docs: DataFrame, method: MinHash, block_shingles: int) -> DataFr
     texts = docs.select(row_key(), "text")
     signed = materialize(_sign(texts, method))
     sets = materialize(_distinct_sets(signed))
-    members = materialize(_group_members(materialize(_prefix_postings(sets, method))))
+    postings = sets.select("set_id", "n_shingles", F.explode("signature").alias("list"))
+    members = _groups(postings, "set_id", F.lit(1), lambda _: F.lit(method.min_collisions))
     wanted = sets.join(members.select("set_id").distinct(), "set_id").select("key", "set_id")
     compared = lookup(texts, wanted, "key").drop("key").dropDuplicates(["set_id"])
     links = _links(members, materialize(compared), method, block_shingles)
 
-    labels = component_labels(links.selectExpr("string(a)", "string(b)"))
-    linked = sets.join(labels.selectExpr("bigint(node) AS set_id", "label"), "set_id")
-    smallest = linked.groupBy("label").agg(F.min("first_id").alias("linked_id"))
-    linked = lookup(linked, smallest, "label").select("fingerprint", "linked_id")
-    classes = sets.select("fingerprint", "first_id").join(linked, "fingerprint", "left")
+    linked = sets.join(_classes(links), "set_id")
+    smallest = linked.groupBy("class").agg(F.min("first_id").alias("linked_id"))
+    linked = lookup(linked, smallest, "class").select("fingerprint", "linked_id")
+    ids = sets.select("fingerprint", "first_id").join(linked, "fingerprint", "left")
     component = F.coalesce("linked_id", "first_id", "key.doc_id")
-    return lookup(signed, classes, "fingerprint", "left").select(
+    return lookup(signed, ids, "fingerprint", "left").select(
         "key",
         "key.doc_id",
         "n_shingles",
@@ -103,97 +104,121 @@ def _distinct_sets(signed: DataFrame) -> DataFrame:
     ).withColumn("set_id", F.monotonically_increasing_id())
 
 
-def _prefix_postings(sets: DataFrame, method: MinHash) -> DataFrame:
-    """`set_id`, `n_shingles`, `centrality` and each prefix `list` that holds another set too.
+def _classes(links: DataFrame) -> DataFrame:
+    """`set_id` and `class`, the id of one set that stands for all that the links connect it to."""
+    labels = component_labels(links.selectExpr("string(a)", "string(b)"))
+    return labels.selectExpr("bigint(node) AS set_id", "bigint(label) AS class")
 
-    A prefix is what remains without the `min_collisions - 1` longest lists. So a line or passage
-    that many documents share gets into the prefix only of those that consist largely of it.
+
+def _groups(
+    postings: DataFrame, known: str, scale: Column, needed: Callable[[Column], Column]
+) -> DataFrame:
+    """`anchor`, `set_id`, `n_shingles`, `class` and whether that is the anchor's, the `core`.
+
+    A set shares `needed(size)` lists with any partner of at least that size, so the shortest of
+    them is not among its `needed - 1` longest. A line or passage that many documents have thus gets
+    into the prefix only of those that consist largely of it. Sets that agree in the column `known`
+    are connected already. A set is the more central the longer its lists are, divided by `scale`.
     """
-    postings = sets.select("set_id", "n_shingles", F.explode("signature").alias("list"))
     lengths = postings.groupBy("list").agg(F.count("*").alias("length")).where("length > 1")
     own = Window.partitionBy("set_id")
-    ranked = lookup(postings, lengths, "list").select(
-        *postings.columns,
-        F.sum("length").over(own).alias("centrality"),
-        F.row_number().over(own.orderBy(F.desc("length"), "list")).alias("rank"),
+    ranked = lookup(postings, lengths, "list").withColumns(
+        {
+            "class": F.col(known),
+            "centrality": F.sum("length").over(own) / scale,
+            "rank": F.row_number().over(own.orderBy(F.desc("length"), "list")),
+        }
     )
-    return ranked.where(F.col("rank") >= method.min_collisions).drop("rank")
-
-
-def _group_members(prefixes: DataFrame) -> DataFrame:
-    """`anchor`, `set_id` and `n_shingles`. A set is in at most one group per prefix list."""
+    prefixes = materialize(ranked.where(F.col("rank") >= needed(F.lit(0))))
     lists = prefixes.groupBy("list").agg(
-        F.max(F.struct("centrality", "set_id"))["set_id"].alias("anchor"), F.count("*").alias("n")
+        F.max(F.struct("centrality", "set_id", "class")).alias("leader"),
+        F.min("n_shingles").alias("smallest"),
+        (F.min("class") < F.max("class")).alias("is_open"),
     )
-    anchored = lookup(prefixes, lists.where("n > 1"), "list")
-    return anchored.select("anchor", "set_id", "n_shingles").distinct()
+    led = lookup(prefixes, lists.where("is_open"), "list")
+    members = led.where(F.col("rank") >= needed(F.col("smallest"))).selectExpr(
+        "leader.set_id AS anchor", "set_id", "n_shingles", "class", "class = leader.class AS core"
+    )
+    return materialize(members.distinct())
 
 
 def _links(members: DataFrame, texts: DataFrame, method: MinHash, block_shingles: int) -> DataFrame:
     """`a` and `b`: enough links between sets to connect all that are connected."""
 
-    def blocks_for(included: Column) -> Column:
+    def links_within(groups: DataFrame) -> DataFrame:
+        return _compare(_seats(groups.join(texts, "set_id")), method)
+
+    members = _with_block_counts(members, block_shingles)
+    crowded = members.where("n_blocks > 1")
+    if crowded.isEmpty():
+        return links_within(members)
+    spokes = materialize(_links_to_anchors(crowded.join(texts, "set_id"), method))
+    crowd = crowded.select("set_id", "n_shingles").distinct()
+    known = crowd.join(_classes(spokes), "set_id", "left").join(texts, "set_id")
+    regrouped = _with_block_counts(_by_rare_shingles(known, method), block_shingles)
+    with_outsiders = members.join(crowd, "set_id", "left_anti").select("anchor").distinct()
+    groups = (regrouped, lookup(members, with_outsiders, "anchor", "left_semi"))
+    return stack([spokes, *map(links_within, groups)])
+
+
+def _with_block_counts(members: DataFrame, block_shingles: int) -> DataFrame:
+    """Add how many blocks the group fills, `n_blocks`, and its core and the rest each would."""
+
+    def blocks_for(included: Column, name: str) -> Column:
         weight = F.least(F.col("n_shingles") + _SET_OVERHEAD, F.lit(block_shingles))
-        return F.ceil(F.sum(F.when(included, weight).otherwise(0)) / block_shingles)
+        return F.ceil(F.sum(F.when(included, weight).otherwise(0)) / block_shingles).alias(name)
 
-    crowds = members.groupBy("anchor").agg(
-        blocks_for(F.lit(True)).alias("n_blocks"), F.min("n_shingles").alias("smallest")
-    )
-    crowded = lookup(members, crowds.where("n_blocks > 1"), "anchor").join(texts, "set_id")
-    crowded = materialize(crowded)
-    spokes = materialize(_links_to_anchors(crowded, method))
-
-    core = spokes.selectExpr("a AS anchor", "explode(array(a, b)) AS set_id", "true AS core")
-    staying = members.join(_loners(crowded, method), _MEMBER, "left_anti")
-    parts = materialize(staying.join(core.distinct(), _MEMBER, "left").fillna(False))
-    sizes = parts.groupBy("anchor").agg(
-        blocks_for(~F.col("core")).alias("n_open"), blocks_for(F.col("core")).alias("n_core")
+    core = F.col("core")
+    counts = members.groupBy("anchor").agg(
+        blocks_for(F.lit(True), "n_blocks"), blocks_for(core, "n_core"), blocks_for(~core, "n_open")
     )
-    seated = _seats(lookup(parts, sizes, "anchor").join(texts, "set_id"))
-    return spokes.union(_compare(seated, method))
+    return materialize(lookup(members, counts.where("n_open > 0"), "anchor"))
 
 
 def _links_to_anchors(crowded: DataFrame, method: MinHash) -> DataFrame:
-    """All links from `a`, the anchor of a crowded group, to `b`, a member of that group."""
+    """All links from the anchor of a crowded group to the members of that group."""
     own_block = "pmod(xxhash64(set_id), n_blocks)"
     blocks = f"IF(set_id = anchor, sequence(0, n_blocks - 1), array({own_block}))"
     seated = crowded.withColumn("block", F.explode(F.expr(blocks))).selectExpr(
         "struct(anchor, block) AS task",
         "set_id",
         "text",
-        "set_id AS class",
+        "class",
         "set_id = anchor AS probing",
         "set_id != anchor AS posted",
     )
     return _compare(seated, method)
 
 
-def _loners(crowded: DataFrame, method: MinHash) -> DataFrame:
-    """The members that share too few shingles with their whole group to be linked within it."""
+def _by_rare_shingles(crowd: DataFrame, method: MinHash) -> DataFrame:
+    """The `_groups` of the lists of shingles. They rule out near misses that signatures cannot."""
 
     def shingles(chunk: Texts) -> tuple:
         sets = method.shingle_sets(chunk)
         return (pa.ListArray.from_arrays(sets.bounds, sets.hashes.view(np.int64)),)
 
-    held = map_texts(crowded.select(*_MEMBER, "text"), shingles, "shingles array<long>")
-    holders = held.select(*_MEMBER, F.explode("shingles").alias("one")).groupBy("anchor", "one")
-    unshared = holders.agg(F.min("set_id").alias("set_id"), F.count("*").alias("n")).where("n = 1")
-    counted = crowded.join(unshared.groupBy(*_MEMBER).agg(F.count("*").alias("own")), _MEMBER)
-    shared = F.col("n_shingles") - F.col("own")
-    least_union = F.col("own") + F.greatest(shared, F.col("smallest"))
-    return counted.where(100 * shared < method.percent * least_union).select(*_MEMBER)
+    def needed(partner_size: Column) -> Column:
+        size, percent = F.col("n_shingles"), method.percent
+        return F.greatest(size * percent / 100, (size + partner_size) * percent / (100 + percent))
+
+    postings = map_texts(crowd, shingles, "shingles array<long>").selectExpr(
+        "set_id", "n_shingles", "nvl(class, set_id) AS class", "explode(shingles) AS list"
+    )
+    return _groups(postings, "class", F.sqrt("n_shingles"), needed)
 
 
-def _seats(parts: DataFrame) -> DataFrame:
+def _seats(members: DataFrame) -> DataFrame:
     """Each member in a `task` for each block that its own must meet. Core blocks come last."""
-    block = "IF(core, n_open + pmod(xxhash64(set_id), n_core), pmod(xxhash64(set_id), n_open))"
-    others = "explode(sequence(0, IF(core, n_open, n_open + n_core) - 1))"
-    meetings = parts.where("n_open > 0").selectExpr("*", f"{block} AS block", f"{others} AS other")
+    block = """CASE WHEN n_blocks = 1 THEN 0
+        WHEN core THEN n_open + pmod(xxhash64(set_id), n_core)
+        ELSE pmod(xxhash64(set_id), n_open) END AS block"""
+    n_others = "IF(core OR n_blocks = 1, n_open, n_open + n_core)"
+    meetings = members.selectExpr("*", block, f"explode(sequence(0, {n_others} - 1)) AS other")
     return meetings.selectExpr(
         "struct(anchor, least(block, other), greatest(block, other)) AS task",
         "set_id",
         "text",
-        "IF(core, anchor, set_id) AS class",
+        "class",
         "block <= other AS probing",
         "block >= other AS posted",
     )

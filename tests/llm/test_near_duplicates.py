@@ -3,6 +3,7 @@ from itertools import combinations
 import numpy as np
 import pytest
 
+from sitesunset.llm import near_duplicates
 from sitesunset.llm.minhash import MinHash, PostingLists
 from sitesunset.llm.near_duplicates import drop_near_duplicates, find_near_duplicates
 from tests.llm.support import ODD_ROWS, documents, prose, reworded
@@ -43,6 +44,23 @@ def test_components_are_those_of_brute_force(spark, block_shingles):
     assert bag(found) == bag(grouped_plainly(rows))
 
 
+def test_a_crowd_is_not_compared_block_by_block(spark, monkeypatch):
+    """Each text would be sent to 40 tasks if every block met every other."""
+
+    def counting(seated, method):
+        sent.append(seated.count())
+        return compare(seated, method)
+
+    sent, compare = [], near_duplicates._compare
+    monkeypatch.setattr(near_duplicates, "_compare", counting)
+    rows = [(n, reworded(prose("base", 104), n % 6, n)) for n in range(800)]
+
+    found = find_near_duplicates(documents(spark, rows), block_shingles=6_000)
+
+    assert bag(found) == bag(grouped_plainly(rows))
+    assert sum(sent[1:]) < len(rows)
+
+
 def test_one_row_of_each_group_stays_and_the_threshold_is_inclusive(spark):
     words = [f"w{n}" for n in range(104)]
     others = [f"v{n}" for n in range(104)]
