@@ -30,7 +30,8 @@ def cluster_roles(tables: Tables, sites: DataFrame, profiles: int = 8) -> DataFr
     granted = tables["realm_grant"].groupBy("realm_key", "role_key").agg(functions)
     roles = materialize(in_own_realms(granted, tables["realm"], sites))
     setups = roles.groupBy("functions").agg(F.count("*").alias("copies"))
-    assigned = materialize(_assign_profiles(setups, profiles))
+    assigned = _assign_profiles(setups, profiles)
+    assigned = materialize(assigned.withColumn("setup", F.monotonically_increasing_id()))
     return lookup(roles, _with_distances(assigned), "functions").selectExpr(
         "site_id",
         "role_key",
@@ -54,7 +55,7 @@ def _assign_profiles(setups: DataFrame, profiles: int) -> DataFrame:
 
 def _with_distances(assigned: DataFrame) -> DataFrame:
     """|x - m|² = |x| - 2 x·m + |m|², from exact counts over the real, unhashed function keys."""
-    ones = assigned.withColumn("function_key", F.explode("functions"))
+    ones = assigned.selectExpr("setup", "profile", "copies", "explode(functions) AS function_key")
     holders = ones.groupBy("profile", "function_key").agg(F.sum("copies").alias("holders"))
     norms = holders.groupBy("profile").agg(
         F.expr("CAST(sum(CAST(holders AS DECIMAL(18)) * holders) AS DOUBLE) AS squares")
@@ -63,8 +64,9 @@ def _with_distances(assigned: DataFrame) -> DataFrame:
     distance = "size(functions) - 2 * overlap / size + squares / size / size"
     return (
         lookup(ones, holders, ["profile", "function_key"])
-        .groupBy("functions", "profile")
+        .groupBy("setup")
         .agg(F.sum("holders").alias("overlap"))
+        .join(assigned, "setup")
         .join(F.broadcast(sizes.join(norms, "profile")), "profile")
         .selectExpr("functions", "profile", f"greatest({distance}, 0D) AS distance")
     )

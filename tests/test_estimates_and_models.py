@@ -198,3 +198,13 @@ def test_the_rarest_of_very_many_registrations_still_decides_a_type(tables):
     )
     predicted = site_types.predict_type(platform, RUN_TIME).select("site_id", "predicted_type")
     assert bag(predicted) == bag([("new_p", "project"), ("new_c", "course")])
+
+
+def test_the_rarest_of_very_many_functions_still_separates_two_profiles(tables):
+    platform = tables(
+        site=["a", "b"],
+        realm=[(1, "/site/a"), (2, "/site/b")],
+        realm_grant=[(key, 1, function) for key in (1, 2) for function in [*range(10_000), -key]],
+    )
+    profiles = permission_profiles.cluster_roles(platform, platform["site"], 2)
+    assert bag(profiles.select("profile", "distance")) == bag([(0, 0.0), (1, 0.0)])
