@@ -64,7 +64,8 @@ def _components(docs: DataFrame, method: MinHash, block_shingles: int) -> DataFr
     signed = materialize(_sign(texts, method))
     sets = materialize(_distinct_sets(signed))
     postings = sets.select("set_id", "n_shingles", F.explode("signature").alias("list"))
-    members = _groups(postings, "set_id", F.lit(1), lambda _: F.lit(method.min_collisions))
+    threshold = F.lit(method.min_collisions)
+    members = _groups(postings, known="set_id", scale=F.lit(1), needed=lambda _: threshold)
     wanted = sets.join(members.select("set_id").distinct(), "set_id").select("key", "set_id")
     compared = lookup(texts, wanted, "key").drop("key").dropDuplicates(["set_id"])
     links = _links(members, materialize(compared), method, block_shingles)
@@ -204,7 +205,7 @@ def _by_rare_shingles(crowd: DataFrame, method: MinHash) -> DataFrame:
     postings = map_texts(crowd, shingles, "shingles array<long>").selectExpr(
         "set_id", "n_shingles", "nvl(class, set_id) AS class", "explode(shingles) AS list"
     )
-    return _groups(postings, "class", F.sqrt("n_shingles"), needed)
+    return _groups(postings, known="class", scale=F.sqrt("n_shingles"), needed=needed)
 
 
 def _seats(members: DataFrame) -> DataFrame:
