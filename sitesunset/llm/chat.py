@@ -6,8 +6,8 @@ thread that wrote it. A message answers the one that it quotes most at its lowes
 traced, or else the one just before it.
 
 The first of the most direct answers to a message continues its conversation, and each other answer
-starts a new one, so every message appears once. All steps are built-in functions, and none gathers
-a whole thread.
+starts a new one, so every message appears once. All steps are built-in functions, and a long thread
+is spread over many tasks.
 
 `messages` has `conv_id` (the thread), `turn` (the order of posting), `role` and `text`; other
 columns are ignored. Repeated rows count once. Null threads form one thread, null turns come first,
@@ -20,6 +20,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from sitesunset.algorithms.joins import lookup
 from sitesunset.algorithms.timeline import running_max, sliced
 from sitesunset.execution import materialize
 from sitesunset.llm.expressions import let, or_empty
@@ -28,10 +29,12 @@ PART_MESSAGES = 64
 TEMPLATE = "<|%s|>\n%s<|end|>\n"
 # A message is traced as quoted if it wrote at least this share of the text at a level.
 MIN_QUOTED_SHARE = 0.2
+# A thread with more messages is traced by many tasks.
+LONG_THREAD = 1_000
 
-_QUOTE_MARKS = r"^[ \t]*+>[> \t]*+"
+_QUOTE_MARKS = r"^[> \t]*+"
 _ATTRIBUTION = r"(?i)(?:wrote|writes|said|schrieb|a écrit|escribió) ?: *$"
-_SENTENCE_END = r"[.!?]\s|\n[ \t]*+\n"
+_SENTENCE_END = r"[.!?]|\n\n"
 _UNQUOTED = 2**31 - 1
 
 
@@ -85,7 +88,9 @@ def _texts_by_level(text: Column) -> Column:
     def parse(line: Column) -> Column:
         marks = F.regexp_extract(line, _QUOTE_MARKS, 0)
         level = F.length(F.translate(marks, " \t", "")).alias("level")
-        return F.struct(level, F.regexp_replace(line, _QUOTE_MARKS, "").alias("body"))
+        quoted = F.struct(level, F.ltrim(line, F.lit("> \t")).alias("body"))
+        own = F.struct(F.lit(0).alias("level"), line.alias("body"))
+        return F.when(F.ltrim(line, F.lit(" \t")).startswith(">"), quoted).otherwise(own)
 
     def gather(lines: Column) -> Column:
         def text_at(level: Column) -> Column:
@@ -104,36 +109,51 @@ def _texts_by_level(text: Column) -> Column:
 def _passages(text: Column) -> Column:
     """Sentences, which survive rewrapping, and lines that end none, as in lists and code."""
 
-    def normalize(passage: Column) -> Column:
-        return F.trim(F.regexp_replace(F.lower(passage), r"[^\p{L}\p{N}]+", " "))
+    def cut(normalized: Column) -> Column:
+        lines = F.filter(F.split(normalized, "\n"), lambda line: ~line.rlike(_SENTENCE_END))
+        pieces = F.concat(F.split(normalized, _SENTENCE_END), lines)
+        unwrapped = F.transform(pieces, lambda piece: F.replace(piece, F.lit("\n")))
+        return F.array_remove(F.array_distinct(unwrapped), "")
 
-    open_lines = F.filter(F.split(text, "\n"), lambda line: ~F.right(line, F.lit(1)).isin(*".!?"))
-    normalized = F.transform(F.concat(F.split(text, _SENTENCE_END), open_lines), normalize)
-    return F.array_remove(F.array_distinct(normalized), "")
+    unspaced = F.replace(F.lower(text), F.lit(" "))
+    return let(F.regexp_replace(unspaced, r"[^a-z.!?\n\p{L}\p{N}]+", ""), cut)
 
 
 def _parents(parsed: DataFrame) -> DataFrame:
     """`message`, the `parent` that it answers, and the `level` at which it quotes that."""
-    texts = parsed.select("message", F.explode_outer("levels").alias("level", "text"))
+    is_original = F.col("level") == 0
+    order = ("message.turn", is_original, "message.hash")
+    author = F.when(is_original, F.col("message"))
+    threaded = parsed.withColumn("thread", F.xxhash64("message.conv_id"))
+    long = materialize(threaded.groupBy("thread").count().where(F.col("count") > LONG_THREAD))
+
+    of_long = materialize(_occurrences(lookup(threaded, long, "thread", "left_semi")))
+    in_slices = running_max(sliced(of_long, "passage", order), "passage", order, author, "parent")
+    of_short = _occurrences(lookup(threaded, long, "thread", "left_anti")).repartition("thread")
+    so_far = Window.partitionBy("thread", "passage").orderBy(*order)
+    in_one_task = of_short.withColumn("parent", F.max(author).over(so_far))
+    return _most_quoted(in_one_task).union(_most_quoted(in_slices))
+
+
+def _occurrences(threaded: DataFrame) -> DataFrame:
+    """`thread`, `passage`, `message`, `level` and `chars` for each passage of each message."""
+    texts = threaded.select("thread", "message", F.explode_outer("levels").alias("level", "text"))
     passages = texts.withColumn("words", F.explode_outer(_passages(F.col("text"))))
     written = passages.where("words IS NOT NULL").selectExpr(
-        "xxhash64(message.conv_id, words)", "message", "level", "length(words)"
+        "thread", "xxhash64(thread, words) AS passage", "message", "level", "length(words) AS chars"
     )
     # Every message also writes and quotes its thread's name, which leads to the one before it.
-    in_thread = parsed.selectExpr(
-        "xxhash64(message.conv_id)", "message", f"explode(array(0, {_UNQUOTED}))", "1"
-    )
-    events = written.union(in_thread).toDF("passage", "message", "level", "chars")
+    both_levels = f"explode(array(0, {_UNQUOTED}))"
+    return written.union(threaded.selectExpr("thread", "thread", "message", both_levels, "1"))
 
-    is_original = F.col("level") == 0
-    order = ("message.turn", is_original, "message.hash")
-    author = F.when(is_original, F.col("message"))
-    traced = running_max(sliced(events, "passage", order), "passage", order, author, "parent")
-    quotes = traced.where(~is_original).groupBy("message", "level", "parent")
-    share = F.sum("chars") / F.sum(F.sum("chars")).over(Window.partitionBy("message", "level"))
-    votes = quotes.agg(share.alias("share")).where("parent IS NOT NULL")
+
+def _most_quoted(traced: DataFrame) -> DataFrame:
+    at_level = ("thread", "message", "level")
+    quotes = traced.where("level > 0").groupBy(*at_level, "parent")
+    share = F.sum("chars") / F.sum(F.sum("chars")).over(Window.partitionBy(*at_level))
+    votes = quotes.agg(share.alias("share")).where(F.col("share") >= MIN_QUOTED_SHARE)
     best = F.max(F.struct(-F.col("level"), "share", "parent", "level")).alias("best")
-    chosen = votes.where(F.col("share") >= MIN_QUOTED_SHARE).groupBy("message").agg(best)
+    chosen = votes.where("parent IS NOT NULL").groupBy("thread", "message").agg(best)
     return chosen.select("message", "best.parent", "best.level")
 
 

@@ -1,6 +1,8 @@
 import random
 import re
 
+import pytest
+
 from sitesunset.llm.chat import build_conversations, link_replies
 from tests.llm.support import prose
 from tests.support import bag, frame, plan_of
@@ -21,7 +23,9 @@ def messages(spark, rows):
     return table.selectExpr("*", "1 AS message", "2 AS level", "3 AS parent", "4 AS position")
 
 
-def test_quotes_lead_to_the_message_that_is_answered(spark):
+@pytest.mark.parametrize("long_thread", [1_000, 2])
+def test_quotes_lead_to_the_message_that_is_answered(spark, monkeypatch, long_thread):
+    monkeypatch.setattr("sitesunset.llm.chat.LONG_THREAD", long_thread)
     linked = link_replies(messages(spark, [*THREAD, (2, 9, "user", "> The cache.\nElsewhere.")]))
     columns = ("turn", "parent_turn", "quote_level", "first_turn", "position", "text")
     assert bag(linked.select(*columns)) == bag(
