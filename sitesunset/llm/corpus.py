@@ -15,9 +15,15 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/{name}.parquet")
 
 
-def row_key() -> Column:
-    """Names a row by its id and text, so that null and repeated ids still join to their results."""
-    return F.struct(F.col("doc_id"), F.xxhash64("text").alias("text_hash")).alias("key")
+def row_key(**further: Column) -> Column:
+    """Names a row by its id and text, so that null and repeated ids still join to their results.
+
+    The key has the type that it has when read back from a table. With any other, a join to such a
+    table would shuffle the rows even if they lie by key already.
+    """
+    fields = {"doc_id": F.col("doc_id"), "text_hash": F.xxhash64("text"), **further}
+    stored_type = ", ".join(f"{name}: bigint" for name in fields)
+    return F.struct(*fields.values()).cast(f"struct<{stored_type}>").alias("key")
 
 
 def keyed_rows(docs: DataFrame) -> DataFrame:

@@ -70,8 +70,7 @@ def pack(demands: np.ndarray, capacity: np.ndarray) -> np.ndarray:
 
 
 def _whole_row_key() -> Column:
-    rest = F.struct("*").dropFields("text")
-    return row_key().withField("rest", F.xxhash64(F.to_json(rest))).alias("key")
+    return row_key(rest=F.xxhash64(F.to_json(F.struct("*").dropFields("text"))))
 
 
 def _lot(purpose: str) -> Column:
