@@ -58,8 +58,7 @@ def mixing_rates(docs: DataFrame, labels: DataFrame, mixture: Mixture) -> DataFr
     follows the order of the weights, as do ties. `copies` is the rate, rounded up or down by lot.
     """
     best = F.array_position("posteriors", F.array_max("posteriors")).cast("int")
-    rated = _rates(docs, labels, mixture)
-    return rated.withColumn("copy", F.explode(F.sequence(F.lit(1), "n_rows"))).select(
+    return lookup(docs.select(row_key()), _rates(docs, labels, mixture), "key").select(
         "key.doc_id",
         "n_tokens",
         F.element_at(F.lit(list(mixture.weights)), best).alias("domain"),
