@@ -9,6 +9,10 @@ from sitesunset.execution import materialize
 from sitesunset.llm.expressions import uniform
 from sitesunset.session import tune_joins
 
+MAX_SIEVE_KEYS = 2**23
+_KEYS_PER_BLOCK = 8
+_BITS_PER_KEY = 4
+
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     tune_joins(spark)
@@ -37,6 +41,25 @@ def one_per_key(rows: DataFrame) -> DataFrame:
     return rows.withColumn("copy", copy).where("copy = 1").drop("copy")
 
 
+def sieve(
+    rows: DataFrame, keys: DataFrame, max_keys: int = MAX_SIEVE_KEYS
+) -> tuple[DataFrame, DataFrame]:
+    """The `rows` whose `key` may be in the stored table `keys`, and the rest, whose key is not.
+
+    Only the former need to be shuffled for a join. They are found by a broadcast Bloom filter of
+    64-bit blocks. `max_keys` bounds its size: with more keys, all rows are left to the join.
+    """
+    n_keys = keys.count()
+    if n_keys > max_keys:
+        return rows, rows.limit(0)
+    block = F.pmod(F.xxhash64("key"), F.lit(n_keys // _KEYS_PER_BLOCK + 1)).alias("block")
+    own_bits = F.expr(" | ".join(f"shiftleft(1L, hash({n}, key))" for n in range(_BITS_PER_KEY)))
+    blocks = keys.groupBy(block).agg(F.bit_or(own_bits).alias("bits"))
+    tested = rows.select("*", block).join(F.broadcast(blocks), "block", "left")
+    may_match = F.col("bits").bitwiseAND(own_bits).eqNullSafe(own_bits)
+    return tuple(tested.where(side).select(rows.columns) for side in (may_match, ~may_match))
+
+
 def bounded_sample(rows: DataFrame, limit: int) -> DataFrame:
     """At most `limit` of `rows`, drawn by their content and stored."""
     total = rows.count()

@@ -29,7 +29,7 @@ from sitesunset.algorithms.components import component_labels
 from sitesunset.algorithms.joins import lookup, stack
 from sitesunset.execution import materialize
 from sitesunset.llm.batches import Texts, as_lists, as_texts, map_texts
-from sitesunset.llm.corpus import keyed_rows, one_per_key, row_key
+from sitesunset.llm.corpus import keyed_rows, one_per_key, row_key, sieve
 from sitesunset.llm.minhash import MinHash
 
 BLOCK_SHINGLES = 500_000
@@ -55,8 +55,11 @@ def drop_near_duplicates(
     docs: DataFrame, method: MinHash = MinHash(), block_shingles: int = BLOCK_SHINGLES
 ) -> DataFrame:
     """The kept rows of `docs`, unchanged. Of rows with the same id and text, one stays."""
-    kept = materialize(_components(docs, method, block_shingles).where("kept").select("key"))
-    return one_per_key(keyed_rows(docs)).join(kept.distinct(), "key", "left_semi").select("row.*")
+    verdicts = _components(docs, method, block_shingles).groupBy("key", "kept").count()
+    affected = materialize(verdicts.where("NOT kept OR count > 1"))
+    doubtful, untouched = sieve(keyed_rows(docs), affected)
+    staying = one_per_key(doubtful).join(affected.where("NOT kept"), "key", "left_anti")
+    return untouched.union(staying).select("row.*")
 
 
 def _components(docs: DataFrame, method: MinHash, block_shingles: int) -> DataFrame:
@@ -66,9 +69,8 @@ def _components(docs: DataFrame, method: MinHash, block_shingles: int) -> DataFr
     postings = sets.select("set_id", "n_shingles", F.explode("signature").alias("list"))
     threshold = F.lit(method.min_collisions)
     members = _groups(postings, known="set_id", scale=F.lit(1), needed=lambda _: threshold)
-    wanted = sets.join(members.select("set_id").distinct(), "set_id").select("key", "set_id")
-    compared = lookup(texts, wanted, "key").drop("key").dropDuplicates(["set_id"])
-    links = _links(members, materialize(compared), method, block_shingles)
+    compared = _texts_of(sets.join(members.select("set_id").distinct(), "set_id"), texts)
+    links = _links(members, compared, method, block_shingles)
 
     linked = sets.join(_classes(links), "set_id")
     smallest = linked.groupBy("class").agg(F.min("first_id").alias("linked_id"))
@@ -105,6 +107,13 @@ def _distinct_sets(signed: DataFrame) -> DataFrame:
     ).withColumn("set_id", F.monotonically_increasing_id())
 
 
+def _texts_of(sets: DataFrame, texts: DataFrame) -> DataFrame:
+    """`set_id` and one `text` for each of `sets`, stored."""
+    wanted = materialize(sets.select("key", "set_id"))
+    likely, _ = sieve(texts, wanted)
+    return materialize(one_per_key(likely).join(wanted, "key").drop("key"))
+
+
 def _classes(links: DataFrame) -> DataFrame:
     """`set_id` and `class`, the id of one set that stands for all that the links connect it to."""
     labels = component_labels(links.selectExpr("string(a)", "string(b)"))

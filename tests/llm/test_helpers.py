@@ -8,10 +8,10 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from sitesunset.llm.batches import plain_words, spaced_words, total
-from sitesunset.llm.corpus import bounded_sample, labelled_texts
+from sitesunset.llm.corpus import bounded_sample, keyed_rows, labelled_texts, sieve
 from sitesunset.llm.expressions import located_matches, masked, running
 from sitesunset.llm.logistic import fit_curve, sigmoid
-from tests.llm.support import documents
+from tests.llm.support import ODD_ROWS, documents
 from tests.support import bag, frame, ids
 
 
@@ -68,6 +68,17 @@ def test_a_sample_is_bounded_and_independent_of_partitions(spark):
     assert first == second and len(first) == 70
 
 
+@pytest.mark.parametrize(("max_keys", "doubted"), [(1_000, range(202, 350)), (100, [2_012])])
+def test_a_sieve_loses_no_row_and_clears_no_listed_key(spark, max_keys, doubted):
+    rows = keyed_rows(documents(spark, [(n, str(n)) for n in range(2_000)] + ODD_ROWS))
+    keys = rows.where("key.doc_id < 200 OR key.doc_id IS NULL").select("key")
+
+    doubtful, cleared = (bag(part.select("key.*")) for part in sieve(rows, keys, max_keys))
+
+    assert doubtful + cleared == bag(rows.select("key.*"))
+    assert doubtful >= bag(keys.select("key.*")) and doubtful.total() in doubted
+
+
 def test_null_labels_are_ignored_and_the_greatest_counts(spark):
     labels = frame(spark, "doc_id bigint, label int", [(1, 0), (1, 1), (2, None), (None, 1)])
     docs = documents(spark, [(1, "a"), (2, "b"), (None, "c")])
