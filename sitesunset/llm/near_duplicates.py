@@ -155,20 +155,21 @@ def _groups(
 def _links(members: DataFrame, texts: DataFrame, method: MinHash, block_shingles: int) -> DataFrame:
     """`a` and `b`: enough links between sets to connect all that are connected."""
 
-    def links_within(groups: DataFrame) -> DataFrame:
-        return _compare(_seats(groups.join(texts, "set_id")), method)
+    def seats(groups: DataFrame, own_texts: DataFrame) -> DataFrame:
+        return _seats(groups.join(own_texts.select("set_id", "text"), "set_id"))
 
     members = _with_block_counts(members, block_shingles)
     crowded = members.where("n_blocks > 1")
     if crowded.isEmpty():
-        return links_within(members)
-    spokes = materialize(_links_to_anchors(crowded.join(texts, "set_id"), method))
-    crowd = crowded.select("set_id", "n_shingles").distinct()
-    known = crowd.join(_classes(spokes), "set_id", "left").join(texts, "set_id")
+        return _compare(seats(members, texts), method)
+    crowd = materialize(crowded.select("set_id", "n_shingles").distinct().join(texts, "set_id"))
+    spokes = materialize(_links_to_anchors(crowded.join(crowd, ["set_id", "n_shingles"]), method))
+    known = crowd.join(_classes(spokes), "set_id", "left")
     regrouped = _with_block_counts(_by_rare_shingles(known, method), block_shingles)
     with_outsiders = members.join(crowd, "set_id", "left_anti").select("anchor").distinct()
-    groups = (regrouped, lookup(members, with_outsiders, "anchor", "left_semi"))
-    return stack([spokes, *map(links_within, groups)])
+    others = lookup(members, with_outsiders, "anchor", "left_semi")
+    seated = (seats(regrouped, crowd), seats(others, texts))
+    return stack([spokes, *(_compare(own, method) for own in seated)])
 
 
 def _with_block_counts(members: DataFrame, block_shingles: int) -> DataFrame:
