@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from sitesunset.execution import materialize
+from sitesunset.execution import scratch_folder, short_lived_intermediates
 from sitesunset.llm.corpus import read_table
 from sitesunset.llm.decontamination import drop_leaks
 from sitesunset.llm.mixing import mix
@@ -55,8 +55,13 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to the table `documents` in the folder."""
-    docs = read_table(spark, sf_dir, "documents")
-    for _, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir))
+    """Apply all stages to the table `documents` in the folder.
+
+    The tables that a stage makes on its way are removed as soon as its result is written.
+    """
+    docs, results = read_table(spark, sf_dir, "documents"), scratch_folder(spark, "pipeline")
+    for name, stage in STAGES:
+        with short_lived_intermediates():
+            stage(spark, docs, sf_dir).write.parquet(f"{results}/{name}")
+        docs = spark.read.parquet(f"{results}/{name}")
     return docs
