@@ -1,12 +1,15 @@
 """The production settings on the sample tables."""
 
 import re
+from pathlib import Path
+from urllib.parse import urlparse
 
 import duckdb
 import pandas as pd
 import pytest
 
 import corpus_pipeline
+from sitesunset.execution import shared_root
 from sitesunset.llm import queries, queries_sql
 from tests.llm.support import ODD_ROWS, documents, prose, reworded
 from tests.support import bag, frame
@@ -91,5 +94,11 @@ def test_each_stage_of_the_pipeline_takes_effect(spark, tmp_path, monkeypatch):
     assert not result.duplicated(["shard", "slot"]).any()
 
 
-def test_an_empty_corpus_gives_no_shards(spark, tmp_path):
+def test_an_empty_corpus_gives_no_shards_and_leaves_no_intermediate_tables(spark, tmp_path):
+    shared = Path(urlparse(shared_root(spark)).path)
+    before = set(shared.glob("*/intermediate-*"))
+
     assert run_pipeline(spark, tmp_path, []).count() == 0
+
+    assert list(shared.glob("*/pipeline-*/sharding"))
+    assert set(shared.glob("*/intermediate-*")) == before
