@@ -4,32 +4,37 @@ Spark counts every bigram of the labelled texts. Toxic text is scarce, so two se
 differ mostly by chance. They therefore share their counts: a word or bigram keeps the count of its
 own class only as far as the evidence marks it as toxic, and takes the pooled count otherwise.
 Evidence is the number of distinct words seen before it, to which copies of a text add nothing.
-Bigrams rarer than one in a million pass their whole count to the shared backoff weight, and the
-forms of a toxic stem count as one word, so that an inflection is known before it has been seen.
+Bigrams seen only once pass their count to the shared backoff weight, and the forms of a toxic stem
+count as one word, so that an inflection is known before it has been seen.
 
 A text's score is the difference of its two log-likelihoods per word, put through a logistic curve
-that is fitted to the labelled texts. Words are hashed, so all of them count and the models have a
-bounded size however much text they have seen.
+that is fitted to the labelled texts. Words are hashed, so all of them count. Frequent bigrams are
+sent to the tasks. All others stay in a table, which grows with the labelled text and is joined to
+the texts that are scored.
 """
 
 from __future__ import annotations
 
 import pickle
 from collections.abc import Callable
+from contextvars import copy_context
 from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from sitesunset.execution import materialize
+from sitesunset.algorithms.joins import lookup
+from sitesunset.execution import materialize, short_lived_intermediates
 from sitesunset.llm.batches import (
     Batches,
     Texts,
     Words,
     map_texts,
+    offsets,
     plain_words,
     scramble,
     text_chunks,
@@ -41,18 +46,24 @@ MAX_LABELLED_ROWS = 2_000_000
 WORD_BUCKETS = 2**21
 STEM_BYTES = 5
 DISCOUNT = 0.75
-RARE_SHARE = 1e-6
+MIN_COUNT = 2
+MAX_FREQUENT_BIGRAMS = 1_000_000
 # Before any evidence, one expression in 500 is taken to be toxic, which multiplies its odds by 50.
 MARKER_PRIOR, MARKER_ODDS = 0.002, 50.0
 # Counted with every text, so that one word cannot decide a short one.
 NEUTRAL_WORDS = 50
 _CONTEXT_BITS = 63
+_MAX_FILTER_BLOCKS, _BIGRAMS_PER_BLOCK = 2**20, 4
+# Gains are summed as whole multiples of this, so that the order of the sum cannot change a score.
+_GAIN_UNIT = 2.0**-30
 
 
 class KneserNey(NamedTuple):
     """Both models. Arrays with two rows have the ordinary class first.
 
     P(word | history) = (discounted[bigram] + backoff[history] * unigram[word]) / totals[history]
+
+    Only the frequent `bigrams` are listed. The totals also cover those in `RareBigrams`.
     """
 
     toxic_stems: pd.Index
@@ -67,16 +78,33 @@ class KneserNey(NamedTuple):
         backed_off = self.backoff[history] * self.unigram.take(word, axis=1)
         return (own + backed_off) / self.totals.take(history, axis=1)
 
-    def log_ratios(self, texts: Texts) -> tuple[np.ndarray]:
+    def gains(self, texts: Texts, rare_filter: np.ndarray) -> tuple:
+        """Per text: its words, its gain in log-likelihood, and the bigrams that may add to that."""
         words = plain_words(texts)
-        word = _buckets(words, self.toxic_stems)
-        ordinary, toxic = np.log(self.probabilities(_preceding(word, words), word))
-        gains = np.bincount(words.owners, toxic - ordinary, len(texts))
-        return (gains / (words.counts + NEUTRAL_WORDS),)
+        word, owners = _buckets(words, self.toxic_stems), words.owners
+        history = _preceding(word, words)
+        ordinary, toxic = np.log(self.probabilities(history, word))
+        bigrams = history * WORD_BUCKETS + word
+        block, bits = _filter_bits(bigrams, len(rare_filter))
+        doubtful = rare_filter[block] & bits == bits
+        rare = _tally(owners[doubtful], bigrams[doubtful], len(texts))
+        return words.counts, np.bincount(owners, toxic - ordinary, len(texts)).astype(float), rare
+
+
+class RareBigrams(NamedTuple):
+    """A stored table of each rare `bigram` and the `gain` that it adds to its backed-off ratio.
+
+    Its Bloom filter keeps unknown bigrams out of the join. The filter's size is bounded; when it
+    fills up, more bigrams are shuffled and the scores stay the same.
+    """
+
+    table: DataFrame
+    bloom_filter: np.ndarray
 
 
 class ToxicityModel(NamedTuple):
     language_models: KneserNey
+    rare_bigrams: RareBigrams
     slope: float
     intercept: float
 
@@ -85,7 +113,8 @@ class ToxicityModel(NamedTuple):
 
         A null text or one without words has the ratio 0. Equal texts get equal scores.
         """
-        rated = _with_log_ratio(docs.select("doc_id", "text"), self.language_models)
+        texts = docs.select("doc_id", "text")
+        rated = _with_log_ratio(texts, self.language_models, self.rare_bigrams)
         logit = self.slope * F.col("log_ratio") + self.intercept
         return rated.withColumn("score", 1 / (1 + F.exp(-logit)))
 
@@ -100,11 +129,15 @@ def fit_toxicity(
     """
     labelled = labelled_texts(docs, labels, max_labelled_rows)
     labelled = labelled.selectExpr("label = 1 AS toxic", "text")
-    stems = _toxic_stems(labelled)
-    models = _estimate(materialize(count_bigrams(labelled, stems)), stems)
-    rated = _with_log_ratio(labelled, models)
-    histogram = rated.groupBy(F.round("log_ratio", 3), "toxic").count()
-    return ToxicityModel(models, *fit_curve(histogram.collect()))
+    outside = copy_context()
+    with short_lived_intermediates():
+        stems = _toxic_stems(labelled)
+        models, unlisted = _estimate(materialize(count_bigrams(labelled, stems)), stems)
+        # This table is part of the model, so it must outlive the block.
+        rare = outside.run(_rare_bigrams, unlisted, models)
+        rated = _with_log_ratio(labelled, models, rare)
+        histogram = rated.groupBy(F.round("log_ratio", 3), "toxic").count()
+        return ToxicityModel(models, rare, *fit_curve(histogram.collect()))
 
 
 def count_bigrams(labelled: DataFrame, toxic_stems: pd.Index) -> DataFrame:
@@ -119,13 +152,18 @@ def count_bigrams(labelled: DataFrame, toxic_stems: pd.Index) -> DataFrame:
 
 
 def _toxic_stems(labelled: DataFrame) -> pd.Index:
-    """The stems that are not rare and more likely than not to mark toxicity."""
+    """The stems that are more likely than not to mark toxicity. No others are fetched."""
 
     def stems(words: Words) -> tuple[np.ndarray, np.ndarray]:
         return _stems(words), _preceding(words.hashes.view(np.int64), words)
 
-    stem, ordinary, toxic, contexts = _fetch_frequent(materialize(_count(labelled, "stem", stems)))
-    return pd.Index(stem[_marker_chance(ordinary, contexts, _share(ordinary, toxic)) > 0.5])
+    counts = materialize(_count(labelled, "stem", stems).where(_pooled() >= MIN_COUNT))
+    share = _table_share(counts)
+
+    def markers(stem, ordinary, toxic, contexts) -> tuple[np.ndarray]:
+        return (stem[_marker_chance(ordinary, contexts, share) > 0.5],)
+
+    return pd.Index(*_fetch(_map_columns(counts, markers, "stem long")))
 
 
 def _count(labelled: DataFrame, name: str, occurrences: Callable[[Words], tuple]) -> DataFrame:
@@ -155,27 +193,70 @@ def _count(labelled: DataFrame, name: str, occurrences: Callable[[Words], tuple]
     )
 
 
-def _fetch_frequent(counts: DataFrame) -> list[np.ndarray]:
-    """The at most `1 / RARE_SHARE` expressions that are not rare."""
-    pooled = F.col("ordinary") + F.col("toxic")
-    least = RARE_SHARE * (counts.agg(F.sum(pooled)).first()[0] or 0)
-    return _fetch(counts.where(pooled >= max(least, 2)))
+def _pooled() -> Column:
+    return F.col("ordinary") + F.col("toxic")
 
 
-def _estimate(counts: DataFrame, toxic_stems: pd.Index) -> KneserNey:
+def _estimate(counts: DataFrame, toxic_stems: pd.Index) -> tuple[KneserNey, DataFrame]:
+    """The models, and the discounted counts of the bigrams that they have no room to list."""
+
+    def by_history(rows: DataFrame, *columns: Column | str) -> list[np.ndarray]:
+        histories = rows.groupBy(F.expr(f"int(bigram DIV {WORD_BUCKETS})"))
+        history, *sums = _fetch(histories.agg(*map(F.sum, columns)))
+        return [np.bincount(history, own, WORD_BUCKETS) for own in sums]
+
     unigram, word_lift = _continuation_model(counts)
-    histories = counts.groupBy(F.expr(f"int(bigram DIV {WORD_BUCKETS})"))
-    seen = np.bincount(*_fetch(histories.agg(F.expr("sum(ordinary + toxic)"))), WORD_BUCKETS)
-    bigrams, ordinary, toxic, contexts = _fetch_frequent(counts)
-    history, word = np.divmod(bigrams, WORD_BUCKETS)
-
-    lift = _lift(ordinary, contexts, _share(ordinary, toxic), word_lift[:, word])
-    kept = ordinary + toxic - DISCOUNT
-    backoff = np.maximum(seen - np.bincount(history, kept, WORD_BUCKETS), DISCOUNT)
-    totals = [backoff + np.bincount(history, own, WORD_BUCKETS) for own in kept * lift]
+    discounted = materialize(_discount(counts.where(_pooled() >= MIN_COUNT), word_lift))
+    (seen,) = by_history(counts, _pooled())
+    kept, *lifted = by_history(discounted, F.col("pooled") - DISCOUNT, "ordinary", "toxic")
+    backoff = np.maximum(seen - kept, DISCOUNT)
+
+    pooled, types = _fetch(discounted.groupBy("pooled").count().orderBy(F.desc("pooled")))
+    too_many = types.cumsum() > MAX_FREQUENT_BIGRAMS
+    is_frequent = F.col("pooled") > int(pooled[too_many].max(initial=0))
+    bigrams, *own = _fetch(discounted.where(is_frequent).drop("pooled"))
     # A bigram that is not listed is looked up at -1, where a zero stands.
-    tables = (np.pad(kept * lift, [(0, 0), (0, 1)]), backoff, unigram, totals)
-    return KneserNey(toxic_stems, pd.Index(bigrams), *(np.asarray(t, np.float32) for t in tables))
+    tables = (np.pad(own, [(0, 0), (0, 1)]), backoff, unigram, backoff + lifted)
+    models = KneserNey(toxic_stems, pd.Index(bigrams), *(np.asarray(t, np.float32) for t in tables))
+    return models, discounted.where(~is_frequent).drop("pooled")
+
+
+def _discount(counts: DataFrame, word_lift: np.ndarray) -> DataFrame:
+    """Per `bigram`: its `pooled` count, and its discounted `ordinary` and `toxic` ones."""
+    share, unpack = _table_share(counts), _pack(word_lift)
+
+    def discount(bigram, ordinary, toxic, contexts) -> tuple[np.ndarray, ...]:
+        lift = _lift(ordinary, contexts, share, unpack()[0][:, bigram % WORD_BUCKETS])
+        return bigram, ordinary + toxic, *((ordinary + toxic - DISCOUNT) * lift).astype(np.float32)
+
+    return _map_columns(counts, discount, "bigram long, pooled long, ordinary float, toxic float")
+
+
+def _rare_bigrams(discounted: DataFrame, models: KneserNey) -> RareBigrams:
+    unpack = _pack(models.backoff, models.unigram)
+    n_blocks = min(discounted.count() // _BIGRAMS_PER_BLOCK + 1, _MAX_FILTER_BLOCKS)
+
+    def gains(bigram, *own) -> tuple[np.ndarray, np.ndarray]:
+        (backoff, unigram), (history, word) = unpack(), np.divmod(bigram, WORD_BUCKETS)
+        ordinary, toxic = np.log1p(np.array(own, float) / backoff[history] / unigram[:, word])
+        return bigram, np.rint((toxic - ordinary) / _GAIN_UNIT).astype(np.int64)
+
+    def marks(bigram, gain) -> tuple[np.ndarray, np.ndarray]:
+        return _filter_bits(bigram, n_blocks)
+
+    table = materialize(_map_columns(discounted, gains, "bigram long, gain long"))
+    marked = _map_columns(table, marks, "block long, bits long")
+    block, bits = _fetch(marked.groupBy("block").agg(F.bit_or("bits")))
+    bloom_filter = np.zeros(n_blocks, np.int64)
+    bloom_filter[block] = bits
+    return RareBigrams(table, bloom_filter)
+
+
+def _filter_bits(bigrams: np.ndarray, n_blocks: int) -> tuple[np.ndarray, np.ndarray]:
+    """Each bigram's block of a Bloom filter, and the bits that it sets there."""
+    hashes = scramble(bigrams.view(np.uint64)).view(np.int64)
+    bits = 1 << (hashes & 63) | 1 << (hashes >> 6 & 63) | 1 << (hashes >> 12 & 63)
+    return (hashes >> 18) % n_blocks, bits
 
 
 def _continuation_model(counts: DataFrame) -> tuple[np.ndarray, np.ndarray]:
@@ -195,6 +276,10 @@ def _share(ordinary: np.ndarray, toxic: np.ndarray) -> float:
     return float(toxic.sum() / max(ordinary.sum() + toxic.sum(), 1))
 
 
+def _table_share(counts: DataFrame) -> float:
+    return _share(*_fetch(counts.groupBy().sum("ordinary", "toxic").fillna(0)))
+
+
 def _marker_chance(ordinary: np.ndarray, toxic: np.ndarray, share: float) -> np.ndarray:
     """The posterior probability that an expression with this evidence marks toxicity."""
     against = (ordinary + toxic) * np.log1p(share * (MARKER_ODDS - 1))
@@ -216,18 +301,56 @@ def _lift(
     return marker * own + (1 - marker) * shared
 
 
-def _with_log_ratio(rows: DataFrame, models: KneserNey) -> DataFrame:
-    """The models travel compressed, since most buckets hold one of a few values."""
-    pickled = pickle.dumps(tuple(models))
+def _with_log_ratio(rows: DataFrame, models: KneserNey, rare: RareBigrams) -> DataFrame:
+    """Replace `text` by `log_ratio`. Of a text, only the counts of rare bigrams are shuffled."""
+    unpack = _pack(rare.bloom_filter, *models)
+
+    def gains(texts: Texts) -> tuple:
+        bloom_filter, *tables = unpack()
+        return KneserNey(*tables).gains(texts, bloom_filter)
+
+    columns = "n_words long, gain double, rare array<struct<bigram: long, times: long>>"
+    scanned = map_texts(rows, gains, columns).withColumn("row", F.monotonically_increasing_id())
+    scanned = materialize(scanned)
+    known = lookup(scanned.select("row", F.inline("rare")), rare.table, "bigram")
+    added = known.groupBy("row").agg((F.expr("sum(times * gain)") * _GAIN_UNIT).alias("added"))
+    log_ratio = F.expr(f"(gain + nvl(added, 0)) / (n_words + {NEUTRAL_WORDS})").alias("log_ratio")
+    return scanned.join(added, "row", "left").select(*rows.drop("text").columns, log_ratio)
+
+
+def _tally(owners: np.ndarray, bigrams: np.ndarray, n_texts: int) -> pa.Array:
+    """For each text, a list of each distinct `bigram` and the `times` that it has it."""
+    codes, distinct = pd.factorize(bigrams)
+    pairs, times = np.unique(owners * len(distinct) + codes, return_counts=True)
+    owner, code = np.divmod(pairs, len(distinct))
+    counted = pa.StructArray.from_arrays([distinct[code], times], ["bigram", "times"])
+    return pa.ListArray.from_arrays(offsets(np.bincount(owner, minlength=n_texts)), counted)
+
+
+def _pack(*tables) -> Callable[[], list]:
+    """Gives `tables` back in a task. They travel compressed, since most buckets are alike."""
+    pickled = pickle.dumps(tables)
     packed, size = pa.compress(pickled, "zstd", asbytes=True), len(pickled)
     unpacked = []
 
-    def log_ratios(texts: Texts) -> tuple[np.ndarray]:
+    def unpack() -> list:
         if not unpacked:
             unpacked.extend(pickle.loads(pa.decompress(packed, size, "zstd")))
-        return KneserNey(*unpacked).log_ratios(texts)
+        return unpacked
+
+    return unpack
+
+
+def _map_columns(rows: DataFrame, compute: Callable[..., tuple], columns: str) -> DataFrame:
+    """The `columns`, given in DDL, that `compute` makes of the arrays of all columns of `rows`."""
+    schema = StructType.fromDDL(columns)
+
+    def task(batches: Batches) -> Batches:
+        for batch in batches:
+            arrays = compute(*(column.to_numpy() for column in batch.columns))
+            yield pa.record_batch(list(arrays), schema.names)
 
-    return map_texts(rows, log_ratios, "log_ratio double")
+    return rows.mapInArrow(task, schema)
 
 
 def _stems(words: Words) -> np.ndarray:

@@ -4,6 +4,7 @@ import numpy as np
 import pandas as pd
 import pytest
 
+from sitesunset.llm import toxicity
 from sitesunset.llm.toxicity import WORD_BUCKETS, count_bigrams, fit_toxicity
 from tests.llm.support import ODD_ROWS, documents, prose
 from tests.support import bag, frame
@@ -45,6 +46,35 @@ def test_an_unseen_form_of_an_insult_counts_like_the_insult(spark, model):
     assert times == 2 and score > 0.5
 
 
+def test_much_unrelated_text_does_not_erase_a_rare_phrase_or_stem(spark):
+    rude = [(n, f"{prose(n)} {INSULTS[3 * (n % 2)]} {prose(-n)}") for n in range(1, 21)]
+    calm = [(n, prose(n, 200).replace(INSULTS[3], "")) for n in range(21, 400)]
+    # These 16 million words make what was seen ten times rarer than one in a million.
+    filler = spark.range(1_000, 1_400).selectExpr("id AS doc_id", "repeat('x y ', 20000) AS text")
+    docs = documents(spark, rude + calm).select("doc_id", "text").union(filler)
+    model = fit_toxicity(docs, docs.selectExpr("doc_id", "int(doc_id < 21) AS label"))
+
+    endings = ["babale babaka", "babaka babale", "grubnik", "grubniks"]
+    scored = model.score(documents(spark, list(enumerate(endings)))).orderBy("doc_id")
+    harmless, phrase, insult, inflected = (row.log_ratio for row in scored.collect())
+
+    assert phrase > harmless + 0.05
+    assert inflected == insult
+
+
+def test_scores_do_not_depend_on_which_bigrams_are_sent_to_the_tasks(spark, monkeypatch):
+    docs = documents(spark, [(n, text(n, n % 7 == 0)) for n in range(400)] + ODD_ROWS)
+    labels = labels_of(spark, [(n, int(n % 7 == 0)) for n in range(300)])
+
+    def log_ratios():
+        scored = fit_toxicity(docs, labels).score(docs).orderBy("doc_id", "log_ratio")
+        return [row.log_ratio for row in scored.collect()]
+
+    all_sent = log_ratios()
+    monkeypatch.setattr(toxicity, "MAX_FREQUENT_BIGRAMS", 5)
+    assert log_ratios() == pytest.approx(all_sent, abs=1e-6)
+
+
 def test_both_models_are_distributions(model):
     models, words = model.language_models, np.arange(WORD_BUCKETS)
     for history in [0, 12_345, *models.bigrams[[5, -5]] // WORD_BUCKETS]:
