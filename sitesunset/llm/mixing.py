@@ -6,11 +6,12 @@ copies, so that the expected tokens of each domain come as close to its target a
 stay in a table, and only one total per domain is fetched in each step. No Python runs in tasks.
 
 Tokens are words. A null text or one without words has even posteriors and no tokens, so its rate
-moves no total. Rows with the same id and text share a rate, and each of them counts.
+stays as it starts. Rows with the same id and text share a rate, and each of them counts.
 """
 
 from __future__ import annotations
 
+import warnings
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
@@ -27,19 +28,24 @@ _SMOOTHING = 0.05
 _STEPS_PER_TABLE = 8
 
 
+class ShortfallWarning(UserWarning):
+    """The fitted rates leave a domain with fewer expected tokens than its target."""
+
+
 @dataclass(frozen=True)
 class Mixture:
     """What to mix, and how.
 
     `weights` are the domains' relative shares of the result, and `budget` is its size as a multiple
-    of the corpus's tokens. No rate exceeds `max_rate`, so a scarce domain may miss its target. The
+    of the corpus's tokens. A scarce domain is repeated as often as its target takes, unless a
+    `max_rate` is given. A target is met if it is missed by at most `tolerance` of the budget. The
     classifier learns from at most `max_labelled_rows` documents. It weighs the mean evidence of all
     words of a text like that of `evidence_words` words, so that mixed texts get soft posteriors.
     """
 
     weights: Mapping[str, float]
     budget: float = 1.0
-    max_rate: float = 4.0
+    max_rate: float | None = None
     max_labelled_rows: int = 20_000
     evidence_words: float = 4.0
     tolerance: float = 1e-4
@@ -56,6 +62,7 @@ def mixing_rates(docs: DataFrame, labels: DataFrame, mixture: Mixture) -> DataFr
 
     `labels` has `doc_id` and `label`, a domain; those without a weight are ignored. `posteriors`
     follows the order of the weights, as do ties. `copies` is the rate, rounded up or down by lot.
+    Every row also has the same `shortfalls`: the share of each domain's target that is not reached.
     """
     best = F.array_position("posteriors", F.array_max("posteriors")).cast("int")
     return lookup(docs.select(row_key()), _rates(docs, labels, mixture), "key").select(
@@ -65,11 +72,12 @@ def mixing_rates(docs: DataFrame, labels: DataFrame, mixture: Mixture) -> DataFr
         "posteriors",
         "rate",
         "copies",
+        "shortfalls",
     )
 
 
 def mix(docs: DataFrame, labels: DataFrame, mixture: Mixture) -> DataFrame:
-    """Each row of `docs`, unchanged, as often as `mixing_rates` says."""
+    """Each row of `docs`, unchanged, as often as `mixing_rates` says. Warns of a shortfall."""
     drawn = _rates(docs, labels, mixture).where("copies > 0").select("key", "copies")
     rows = lookup(keyed_rows(docs), drawn, "key")
     return rows.select("row", F.explode(F.sequence(F.lit(1), "copies"))).select("row.*")
@@ -135,11 +143,14 @@ def _softmax(logits: Column) -> Column:
 
 
 def fit_rates(memberships: DataFrame, mixture: Mixture) -> DataFrame:
-    """Add `rate` to a stored table with `n_rows`, `n_tokens` and `posteriors`.
+    """Add `rate` and `shortfalls` to a stored table with `n_rows`, `n_tokens` and `posteriors`.
 
     The loss is the sum of the domains' squared misses, each divided by the tokens that the domain
     has. With documents weighted by their tokens its curvature is at most 1, so steps of length 1
-    always descend. Each step is projected back to rates between 0 and `max_rate`.
+    always descend. Each step is projected back to rates of 0 or more, and to `max_rate` if given.
+
+    That bound, `max_steps` or posteriors that do not tell the domains apart can end the fit short
+    of a target. A `ShortfallWarning` then names each such domain and what it lacks.
     """
     shares = [F.col("posteriors")[at] for at in range(len(mixture.weights))]
 
@@ -150,16 +161,26 @@ def fit_rates(memberships: DataFrame, mixture: Mixture) -> DataFrame:
     supply = expected_tokens(memberships.withColumn("rate", F.lit(1.0)))
     scale = mixture.budget * sum(supply) / sum(mixture.weights.values())
     targets = [weight * scale for weight in mixture.weights.values()]
-    start = float(min(mixture.budget, mixture.max_rate))
+    slack = mixture.tolerance * sum(targets)
+    highest = float("inf" if mixture.max_rate is None else mixture.max_rate)
+    start = float(min(mixture.budget, highest))
     rated, reached = memberships.withColumn("rate", F.lit(start)), [start * own for own in supply]
     for step in range(1, mixture.max_steps + 1):
         misses = ((has - wants) / max(own, 1) for has, wants, own in zip(reached, targets, supply))
-        moved = F.col("rate") - sum(share * miss for share, miss in zip(shares, misses))
-        projected = F.least(F.greatest(moved, F.lit(0.0)), F.lit(float(mixture.max_rate)))
+        slope = F.sign("n_tokens") * sum(share * miss for share, miss in zip(shares, misses))
+        projected = F.least(F.greatest(F.col("rate") - slope, F.lit(0.0)), F.lit(highest))
         rated = rated.withColumn("rate", projected)
         if step % _STEPS_PER_TABLE == 0:
             rated = materialize(rated)
         before, reached = reached, expected_tokens(rated)
-        if max(abs(a - b) for a, b in zip(before, reached)) <= mixture.tolerance * sum(targets):
+        left = _distance(reached, targets)
+        if left <= slack or _distance(before, reached) <= mixture.tolerance * left:
             break
-    return rated
+    lacks = [1 - has / aim if aim - has > slack else 0.0 for has, aim in zip(reached, targets)]
+    if short := [f"{name} by {own:.2%}" for name, own in zip(mixture.weights, lacks) if own]:
+        warnings.warn(f"targets are missed: {', '.join(short)}", ShortfallWarning, stacklevel=2)
+    return rated.withColumn("shortfalls", F.lit(lacks))
+
+
+def _distance(these: Sequence[float], those: Sequence[float]) -> float:
+    return max(abs(a - b) for a, b in zip(these, those))

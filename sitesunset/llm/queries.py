@@ -33,9 +33,11 @@ def domain_mixture(spark: SparkSession, sf_dir: str) -> DataFrame:
     """How often to draw each document so that the languages get their shares of the tokens."""
     docs = read_table(spark, sf_dir, "documents")
     labels = language_labels(docs, read_table(spark, sf_dir, "labels"))
-    domains = enumerate(LANGUAGE_MIXTURE.weights)
+    domains = list(enumerate(LANGUAGE_MIXTURE.weights))
     posteriors = {f"p_{domain}": F.col("posteriors")[at] for at, domain in domains}
-    return mixing_rates(docs, labels, LANGUAGE_MIXTURE).withColumns(posteriors).drop("posteriors")
+    shortfalls = {f"shortfall_{domain}": F.col("shortfalls")[at] for at, domain in domains}
+    rates = mixing_rates(docs, labels, LANGUAGE_MIXTURE)
+    return rates.withColumns(posteriors | shortfalls).drop("posteriors", "shortfalls")
 
 
 def toxicity_scores(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -54,6 +54,32 @@ def test_rates_are_the_least_squares_optimum_within_their_bounds(spark):
     assert domain_tokens(rated) == pytest.approx((best * tokens) @ posteriors, rel=0.02)
 
 
+def lopsided(spark, blur=0.0):
+    """Three domains with 96, 2 and 2 % of the tokens, and a text without words."""
+    posteriors = np.eye(3) * (1 - 3 * blur) + blur
+    rows = [(1, n, own.tolist()) for n, own in zip((9_600, 200, 200), posteriors)]
+    schema = "n_rows long, n_tokens long, posteriors array<double>"
+    return spark.createDataFrame([*rows, (1, 0, [1 / 3] * 3)], schema).cache()
+
+
+@pytest.mark.filterwarnings("error:targets are missed")
+def test_scarce_domains_are_repeated_until_they_meet_their_targets(spark):
+    rated = fit_rates(lopsided(spark), MIXTURE).toPandas()
+
+    assert domain_tokens(rated) == pytest.approx([4_000, 3_000, 3_000])
+    assert rated.rate[rated.n_tokens == 0].tolist() == [1]
+    assert not np.stack(rated.shortfalls).any()
+
+
+@pytest.mark.parametrize(("bound", "blur"), [({"max_rate": 4}, 0), ({"max_steps": 1}, 0.02)])
+def test_a_fit_that_ends_short_reports_what_each_domain_lacks(spark, bound, blur):
+    with pytest.warns(UserWarning, match="missed: code by .*%, news by .*%"):
+        rated = fit_rates(lopsided(spark, blur), Mixture(MIXTURE.weights, **bound)).toPandas()
+
+    lacking = np.maximum(1 - domain_tokens(rated) / [4_000, 3_000, 3_000], 0)
+    assert list(rated.shortfalls[0]) == pytest.approx(lacking) and lacking[1] > 0.1
+
+
 def test_odd_rows_are_repeated_unchanged_as_their_rates_say(spark, labels):
     docs = documents(spark, ROWS[::6] + ODD_ROWS)
     rated, mixed = mixing_rates(docs, labels, MIXTURE).collect(), mix(docs, labels, MIXTURE)
