@@ -123,11 +123,13 @@ def as_texts(column: pa.Array) -> Texts:
     return column.cast(pa.large_binary()).fill_null(b"").to_pylist()
 
 
-def text_chunks(batches: Batches) -> Iterator[tuple[pa.RecordBatch, Texts]]:
-    """Slices of about `CHUNK_BYTES`, each with its column `text`. No text is cut."""
+def text_chunks(
+    batches: Batches, chunk_bytes: int = CHUNK_BYTES
+) -> Iterator[tuple[pa.RecordBatch, Texts]]:
+    """Slices of about `chunk_bytes`, each with its column `text`. No text is cut."""
     for batch in batches:
         ends = np.cumsum(pc.binary_length(batch["text"]).fill_null(0).to_numpy() + _ROW_BYTES)
-        starts = np.flatnonzero(np.diff(ends // CHUNK_BYTES, prepend=-1))
+        starts = np.flatnonzero(np.diff(ends // chunk_bytes, prepend=-1))
         for start, stop in pairwise([*starts, len(batch)]):
             chunk = batch.slice(start, stop - start)
             yield chunk, as_texts(chunk["text"])

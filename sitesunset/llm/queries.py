@@ -6,17 +6,23 @@ some of them, and `benchmark` (item_id, text).
 
 from __future__ import annotations
 
+import os
+from pathlib import Path
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sitesunset.llm.corpus import read_table
 from sitesunset.llm.decontamination import flag_leaks
+from sitesunset.llm.exact_duplicates import find_exact_duplicates
 from sitesunset.llm.mixing import Mixture, mixing_rates
 from sitesunset.llm.near_duplicates import find_near_duplicates
 from sitesunset.llm.quality_classifier import fit_quality, measure
 from sitesunset.llm.quality_rules import BASE_RULES, judge
 from sitesunset.llm.sharding import plan_shards
+from sitesunset.llm.token_alignment import Tokenizers, count_links
 from sitesunset.llm.toxicity import fit_toxicity
+from sitesunset.llm.vocabularies import byte_level_bpe, sentence_piece_bpe
 
 LANGUAGE_MIXTURE = Mixture({"en": 0.45, "de": 0.2, "fr": 0.2, "es": 0.15})
 DECISION_SCORE = 0.3
@@ -99,6 +105,29 @@ def duplicate_components(spark: SparkSession, sf_dir: str) -> DataFrame:
     return find_near_duplicates(read_table(spark, sf_dir, "documents"))
 
 
+def exact_copies(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each document's number of exact copies, and the one of them that stays."""
+    return find_exact_duplicates(read_table(spark, sf_dir, "documents"))
+
+
+def token_links(spark: SparkSession, sf_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """How the tokens of two tokenizers line up in each document, and how usual those links are."""
+    docs = read_table(spark, sf_dir, "documents")
+
+    def digest(groups: Column) -> Column:
+        return F.when(groups == "", "").otherwise(F.sha2(groups, 256))
+
+    aligned = count_links(docs, standard_tokenizers(tokenizer_dir)).align(docs, digest)
+    return aligned.withColumnRenamed("groups", "groups_sha256")
+
+
+def standard_tokenizers(folder: str | None = None) -> Tokenizers:
+    """A byte-level and a SentencePiece BPE from `folder`, or from the one in `TOKENIZER_DIR`."""
+    files = Path(folder or os.environ["TOKENIZER_DIR"])
+    a = byte_level_bpe(files / "byte_bpe_50k.json")
+    return Tokenizers(a, sentence_piece_bpe(files / "piece_bpe_32k.model"))
+
+
 def _in_fold(fold: int, of: int) -> Column:
     return (F.crc32(F.col("doc_id").cast("string")) % of).eqNullSafe(fold)
 

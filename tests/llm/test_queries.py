@@ -19,7 +19,9 @@ def sample(folder, table):
     return pd.read_parquet(f"{folder}/{table}.parquet")
 
 
-@pytest.mark.parametrize("query", [queries.rule_verdicts, queries.duplicate_components])
+@pytest.mark.parametrize(
+    "query", [queries.rule_verdicts, queries.duplicate_components, queries.exact_copies]
+)
 def test_query_matches_its_sql(spark, sample_export, query):
     connection = duckdb.connect()
     connection.read_parquet(f"{sample_export}/documents.parquet").create_view("documents")
