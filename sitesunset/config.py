@@ -63,6 +63,8 @@ class Config:
         restore_file: List of the sites that a batch run restores.
         tool_families: How the registrations of the inventory's tools begin, by column, where this
             platform has other names or further tools.
+        max_loss: The largest share of a counted table, such as the grants, that one job may delete.
+            A job that would go beyond it changes nothing. Without it there is no limit.
         run_time: The one time that all log rows and stamped names of the run carry.
     """
 
@@ -78,6 +80,11 @@ class Config:
     restore_file: str | None = None
     run_time: datetime = field(default_factory=utc_seconds)
     tool_families: Mapping[str, str] = field(default_factory=dict)
+    max_loss: float | None = None
+
+    def __post_init__(self):
+        if self.max_loss is not None and not 0 <= self.max_loss <= 1:
+            raise ConfigError("max_loss is a share, from 0 to 1")
 
     @classmethod
     def parse(cls, settings: Mapping[str, Any], environment: str | None = None) -> Config:

@@ -8,10 +8,14 @@ from collections.abc import Callable, Sequence
 from contextlib import suppress
 from dataclasses import dataclass
 from typing import NamedTuple
+from uuid import uuid4
+
+from pyspark.sql import DataFrame
 
 from sitesunset.changes import Changes
 from sitesunset.config import ConfigError
 from sitesunset.environment import Environment
+from sitesunset.execution import side_by_side
 from sitesunset.sources import files
 from sitesunset.sources.database import DatabaseTables, apply_changes
 from sitesunset.sources.schemas import Tables
@@ -20,6 +24,43 @@ from sitesunset.sources.warehouse import ConcurrentCommitError, Receipt, Transac
 logger = logging.getLogger(__name__)
 
 
+class LossLimitError(RuntimeError):
+    """A job would delete more of a table than the configuration allows. Nothing was changed."""
+
+
+class RowCounts(NamedTuple):
+    """The size of a `table` before and after a job. It is checked while the job can still stop."""
+
+    table: str
+    before: int
+    after: int
+
+    @classmethod
+    def of(cls, table: str, before: DataFrame, after: DataFrame) -> RowCounts:
+        """Count both states at once. Spark reads no column of a stored table for that."""
+        return cls(table, *side_by_side(before.sparkSession, [before.count, after.count]))
+
+    @classmethod
+    def written_by(cls, transaction: Transaction, table: str) -> RowCounts:
+        """Count what the transaction read, and what it really has on disk."""
+        return cls.of(table, transaction.before[table], transaction.written()[table])
+
+    def checked(self, env: Environment) -> RowCounts:
+        limit = env.config.max_loss
+        if limit is not None and self.before - self.after > limit * self.before:
+            raise LossLimitError(f"{self}, but max_loss is {limit}")
+        return self
+
+    def report(self, env: Environment, job: str, label: str) -> None:
+        """Log the counts, and keep them in the file `label` among the job's reports."""
+        logger.info("%s: %s", job, self)
+        counts = {self.table: {"before": self.before, "after": self.after}}
+        files.create_text(env.spark, f"{env.report_path(job)}/{label}.json", json.dumps(counts))
+
+    def __str__(self) -> str:
+        return f"{self.table} goes from {self.before} to {self.after} rows"
+
+
 class Backup(NamedTuple):
     """A whole copy of `table` called `name`. That name must be unused, unless `once` is enough."""
 
@@ -35,8 +76,9 @@ class Job:
     Attributes:
         plan: Works out the changes from the tables as they are.
         backup: Taken before anything is changed.
-        counted: A table whose number of rows is reported before and after.
+        counted: A table whose `RowCounts` are held against `max_loss` and reported.
         reads: Tables to copy from a live database together. Others are copied when first needed.
+        summary: Tells from the written tables what a run has done.
     """
 
     env: Environment
@@ -45,20 +87,26 @@ class Job:
     backup: Backup | None = None
     counted: str | None = None
     reads: Sequence[str] = ()
+    summary: Callable[[Environment, Receipt], DataFrame] | None = None
 
     def preview(self) -> Changes:
         """What the job would change now."""
         return self.plan(self.env.tables())
 
+    def planned_counts(self, tables: Tables, changes: Changes) -> RowCounts | None:
+        """The size of the counted table in `tables`, and after the `changes` planned on them."""
+        table = self.counted
+        return RowCounts.of(table, tables[table], changes[table].after) if table else None
+
     def run(self) -> Receipt:
         """Commit the backup and all changes to the environment's warehouse in one step."""
         with self.env.warehouse.transaction(self.name) as transaction:
-            if self.counted:
-                transaction.count_writes(self.counted)
             self._back_up(transaction)
             transaction.apply(self.plan(transaction.before))
+            if self.counted:
+                counts = RowCounts.written_by(transaction, self.counted).checked(self.env)
         if self.counted:
-            self._report_counts(transaction)
+            counts.report(self.env, self.name, f"version-{transaction.after.number}")
         return transaction.receipt
 
     def run_on_database(self) -> dict[str, int]:
@@ -79,6 +127,8 @@ class Job:
             live.copy(self.reads)
             self._back_up(transaction)
             changes = self.plan(transaction.before)
+            if counts := self.planned_counts(live, changes):
+                counts.checked(env)
             transaction.apply({name: changes.pop(name) for name in changes.keys() - live.keys()})
             if transaction.commit.tables != transaction.before.commit.tables:
                 transaction.mark(mark, transaction.before.number + 1)
@@ -86,6 +136,8 @@ class Job:
         while warehouse.read().marks.get(mark):
             with suppress(ConcurrentCommitError), warehouse.transaction(self.name) as transaction:
                 transaction.mark(mark, 0)
+        if counts:
+            counts.report(env, self.name, f"database-{uuid4().hex}")
         return totals
 
     def _set_aside(self, transaction: Transaction, attempt: int) -> None:
@@ -99,10 +151,3 @@ class Job:
     def _back_up(self, transaction: Transaction) -> None:
         if self.backup and not (self.backup.once and self.backup.name in transaction.before):
             transaction.snapshot(self.backup.table, self.backup.name)
-
-    def _report_counts(self, transaction: Transaction) -> None:
-        table, versions = self.counted, {"before": transaction.before, "after": transaction.after}
-        counts = {when: transaction.row_count(tables, table) for when, tables in versions.items()}
-        logger.info("%s: %s had %d rows and now has %d", self.name, table, *counts.values())
-        path = f"{self.env.report_path(self.name)}/version-{transaction.after.number}.json"
-        files.create_text(self.env.spark, path, json.dumps({table: counts}))

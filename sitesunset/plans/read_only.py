@@ -14,7 +14,7 @@ from sitesunset.operators.action_log import READ_ONLY_RESTORE, READ_ONLY_UPDATE
 from sitesunset.operators.policy import target_sites
 from sitesunset.operators.realms import Match
 from sitesunset.operators.sites import existing_sites
-from sitesunset.plans.job import Backup, Job
+from sitesunset.plans.job import Backup, Job, RowCounts
 from sitesunset.sources.id_lists import ListSource, read_list
 from sitesunset.sources.schemas import SNAPSHOT_PREFIX, Tables
 from sitesunset.sources.warehouse import Version, table_name
@@ -118,12 +118,14 @@ def run_logged_revoke(
             before_commit(PREPARED)
     with env.warehouse.transaction(run) as transaction:
         tables = transaction.before
-        if tables.marks[run] == PREPARED:
-            transaction.append_table(env.log.table, pending)
-            transaction.apply(_stage_and_revoke(env, tables, tables[pending], Match.CONTAINS))
-            transaction.mark(run, FINISHED)
-            transaction.wait()
-            before_commit(FINISHED)
+        if tables.marks[run] == FINISHED:
+            return tables
+        transaction.append_table(env.log.table, pending)
+        transaction.apply(_stage_and_revoke(env, tables, tables[pending], Match.CONTAINS))
+        transaction.mark(run, FINISHED)
+        counts = RowCounts.written_by(transaction, "realm_grant").checked(env)
+        before_commit(FINISHED)
+    counts.report(env, "logged_revoke", f"version-{transaction.after.number}")
     return transaction.after
 
 

@@ -6,7 +6,9 @@ from collections.abc import Callable, Mapping
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
+from sitesunset.execution import fits_broadcast, materialize
 from sitesunset.sources.schemas import empty_table
 from sitesunset.sources.warehouse import Transaction, Version
 
@@ -24,9 +26,23 @@ class KeyedTable:
     merge: Mapping[str, Callable[[str], Column]]
 
     def upsert(self, transaction: Transaction, rows: DataFrame) -> None:
-        """Write the table anew, so that any reader finds one row per key."""
-        merged = self._merged(self.read(transaction.before).unionByName(rows))
-        transaction.replace(self.name, merged)
+        """Write the table anew, so that any reader finds one row per key.
+
+        Of a large table only the keys that the batch touches are shuffled, if they are few enough
+        to be broadcast. All other rows go straight from the scan to the new files.
+        """
+        stored = self.read(transaction.before)
+        untouched = stored.limit(0)
+        if not fits_broadcast(stored):
+            rows = materialize(self._merged(untouched.unionByName(rows)))
+            key = [name for name in stored.columns if name not in self.merge]
+            keys = rows.select(F.struct(*key).alias("_key"))
+            if fits_broadcast(keys):
+                # Structs are equal also where both have a null, as the keys of a group are.
+                same = F.struct(*key) == F.col("_key")
+                untouched = stored.join(keys, same, "left_anti")
+                stored = stored.join(keys, same, "left_semi")
+        transaction.replace(self.name, untouched.union(self._merged(stored.unionByName(rows))))
 
     def read(self, version: Version) -> DataFrame:
         """The table, which is empty before the first batch."""

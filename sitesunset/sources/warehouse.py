@@ -3,6 +3,9 @@
 Spark writes every table to a new Parquet folder under `data/`. A job then publishes all of its
 folders by creating the next numbered file under `commits/`, which lists the folders of each table.
 Nothing is overwritten or deleted, so a failed job harms no reader and old versions stay readable.
+
+What lies inside a folder is Spark's business. It finds the partitions that it wrote there, and
+prunes them by an ordinary filter.
 """
 
 from __future__ import annotations
@@ -10,16 +13,16 @@ from __future__ import annotations
 import json
 import re
 from bisect import bisect_left
-from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from concurrent.futures import Future
 from contextlib import contextmanager
 from dataclasses import dataclass, field
 from typing import NamedTuple
 from uuid import uuid4
 
-from pyspark.sql import DataFrame, Observation, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 
+from sitesunset.algorithms.joins import stack
 from sitesunset.changes import Append, Changes, Insert, Merge
 from sitesunset.execution import ActionPool
 from sitesunset.sources import files
@@ -34,13 +37,30 @@ class ConcurrentCommitError(RuntimeError):
     """Another job committed after this one read its input. Running it again is safe."""
 
 
+class Part(NamedTuple):
+    """A folder. If it is `partitioned_by` integer columns, `where` is a filter on those."""
+
+    folder: str
+    partitioned_by: tuple[str, ...] = ()
+    where: str = "true"
+
+    @classmethod
+    def from_json(cls, part: str | list) -> Part:
+        return cls(part) if isinstance(part, str) else cls(part[0], tuple(part[1]), part[2])
+
+
 class Stored(NamedTuple):
     """A table's schema and its folders; these may add to the rows of the base table."""
 
     schema: str
-    parts: Sequence[str] = ()
+    parts: tuple[Part, ...] = ()
     extends_base: bool = False
 
+    def where(self, condition: str) -> Stored:
+        """The rows that meet a `condition` on the partition columns, which all folders have."""
+        narrowed = (part._replace(where=f"{part.where} AND ({condition})") for part in self.parts)
+        return self._replace(parts=tuple(narrowed))
+
 
 @dataclass
 class Commit:
@@ -57,13 +77,15 @@ class Commit:
 
     def to_json(self) -> str:
         tables = {name: stored._asdict() for name, stored in self.tables.items()}
-        return json.dumps({**vars(self), "tables": tables}, indent=1)
+        return json.dumps({**vars(self), "tables": tables})
 
     @classmethod
     def from_json(cls, text: str) -> Commit:
-        content = json.loads(text)
-        tables = {name: Stored(**stored) for name, stored in content["tables"].items()}
-        return cls(content["job"], tables, content["marks"], content["appended"])
+        commit = cls(**json.loads(text))
+        for name, stored in commit.tables.items():
+            parts = tuple(map(Part.from_json, stored["parts"]))
+            commit.tables[name] = Stored(stored["schema"], parts, stored["extends_base"])
+        return commit
 
 
 class Warehouse:
@@ -99,13 +121,21 @@ class Warehouse:
             raise ConcurrentCommitError(f"{job} read version {before.number}") from error
         transaction.after = Version(self, before.number + 1, commit)
 
-    def part_path(self, part: str) -> str:
-        return f"{self.root}/data/{part}"
+    def path(self, part: Part) -> str:
+        return f"{self.root}/data/{part.folder}"
+
+    def scan(self, stored: Stored) -> DataFrame:
+        """The rows in the folders of `stored`, without their partition columns."""
+
+        def pruned(part: Part) -> DataFrame:
+            schema = ", ".join([stored.schema, *(f"{name} int" for name in part.partitioned_by)])
+            rows = self.spark.read.schema(schema).parquet(self.path(part))
+            return rows.where(part.where).drop(*part.partitioned_by)
 
-    def read_parts(self, schema: str, parts: Sequence[str]) -> DataFrame:
-        if not parts:
-            return empty_table(self.spark, schema)
-        return self.spark.read.schema(schema).parquet(*map(self.part_path, parts))
+        scans = [pruned(part) for part in stored.parts if part.partitioned_by]
+        if plain := [self.path(part) for part in stored.parts if not part.partitioned_by]:
+            scans.append(self.spark.read.schema(stored.schema).parquet(*plain))
+        return stack(scans) if scans else empty_table(self.spark, stored.schema)
 
     def _commit_path(self, number: int) -> str:
         return f"{self.root}/commits/{number:010d}.json"
@@ -138,33 +168,21 @@ class Version(Mapping[str, DataFrame]):
         """Whether a job has written the table, as opposed to its coming from the base."""
         return name in self.commit.tables
 
+    def stored(self, name: str) -> Stored:
+        """The table's entry in the commit. One that no job has written has no folders."""
+        return self.commit.tables.get(name, Stored("", extends_base=True))
+
     def paths(self, name: str) -> list[str]:
         """The Parquet paths that jobs wrote for the table."""
-        stored = self.commit.tables.get(name)
-        return [self.warehouse.part_path(part) for part in stored.parts] if stored else []
+        return list(map(self.warehouse.path, self.stored(name).parts))
 
     def appended(self, name: str) -> DataFrame:
         """The rows that this version's commit added to the table."""
-        schema = self.commit.tables[name].schema
-        return self.warehouse.read_parts(schema, self.commit.appended.get(name, []))
+        return self.warehouse.scan(self._folders(name, new=True))
 
     def carried_over(self, name: str) -> DataFrame:
         """The rows of the stored table besides those that are `appended`."""
-        stored, new = self.commit.tables[name], self.commit.appended.get(name, [])
-        return self._read(name, stored._replace(parts=[p for p in stored.parts if p not in new]))
-
-    def is_partitioned(self, name: str, column: str) -> bool:
-        """Whether all of the table lies in folders that were written by the values of `column`."""
-        stored = self.commit.tables.get(name)
-        if not stored or stored.extends_base:
-            return False
-        return all(f"/{column}=" in part for part in stored.parts)
-
-    def partitions(self, name: str, column: str, values: Iterable[int]) -> DataFrame:
-        """The rows in the table's folders for these `values`."""
-        stored, endings = self.commit.tables[name], _endings(column, values)
-        parts = [part for part in stored.parts if part.endswith(endings)]
-        return self.warehouse.read_parts(stored.schema, parts)
+        return self._read(name, self._folders(name, new=False))
 
     def __getitem__(self, name: str) -> DataFrame:
         if self.is_stored(name):
@@ -180,8 +198,12 @@ class Version(Mapping[str, DataFrame]):
     def __len__(self) -> int:
         return sum(1 for _ in self)
 
+    def _folders(self, name: str, new: bool) -> Stored:
+        stored, added = self.commit.tables[name], self.commit.appended.get(name, [])
+        return stored._replace(parts=tuple(p for p in stored.parts if (p.folder in added) == new))
+
     def _read(self, name: str, stored: Stored) -> DataFrame:
-        rows = self.warehouse.read_parts(stored.schema, stored.parts)
+        rows = self.warehouse.scan(stored)
         if stored.extends_base:
             return self.warehouse.base[name].unionByName(rows, allowMissingColumns=True)
         return rows
@@ -202,11 +224,9 @@ class Transaction:
         self.before = self.after = warehouse.read()
         self.commit = Commit(job, dict(self.before.commit.tables), dict(self.before.marks))
         self._warehouse = warehouse
-        self._path = warehouse.part_path
         self._pool = pool
         self._writes: list[Future] = []
         self._changes: Changes = {}
-        self._counted: dict[str, dict[str | None, Observation]] = {}
 
     @property
     def receipt(self) -> Receipt:
@@ -217,78 +237,45 @@ class Transaction:
         while self._writes:
             self._writes.pop().result()
 
+    def written(self) -> Version:
+        """Wait, and return the tables as a commit would now publish them."""
+        self.wait()
+        return Version(self._warehouse, self.before.number + 1, self.commit)
+
     def mark(self, key: str, progress: int) -> None:
         self.commit.marks[key] = progress
 
-    def count_writes(self, name: str) -> None:
-        """Count the table's rows as they are written or copied, for `row_count`."""
-        self._counted[name] = {}
-
-    def row_count(self, version: Version, name: str) -> int:
-        """The size of a counted table. Only what this transaction did not write is read for it."""
-        seen = self._counted[name]
-        stored = version.commit.tables.get(name, Stored("", extends_base=True))
-        rows = sum(seen[part].get["rows"] for part in stored.parts if part in seen)
-        if unseen := [part for part in stored.parts if part not in seen]:
-            rows += self._warehouse.read_parts(stored.schema, unseen).count()
-        if stored.extends_base:
-            rows += seen[None].get["rows"] if None in seen else self._warehouse.base[name].count()
-        return rows
+    def define(self, name: str, stored: Stored) -> None:
+        """Let the table consist of folders that are there already."""
+        self.commit.tables[name] = stored
 
     def create(self, name: str, rows: DataFrame) -> None:
         self._require_unused(name)
         self.replace(name, rows)
 
-    def replace(self, name: str, rows: DataFrame) -> None:
-        self.commit.tables[name] = Stored(_schema_of(rows), [self._write(name, rows)])
+    def replace(self, name: str, rows: DataFrame, *partition_by: str) -> None:
+        """Write the table anew. The columns to `partition_by` do not become part of it."""
+        self.define(name, self._write(name, rows, partition_by))
 
     def rename(self, name: str, new_name: str) -> None:
         self._require_unused(new_name)
-        self.commit.tables[new_name] = self.commit.tables.pop(name)
-
-    def partition(self, name: str, rows: DataFrame, column: str, values: Iterable[int]) -> None:
-        """Replace the table by `rows`, in a folder for each of the `values` of their `column`."""
-        self.commit.tables[name] = Stored(_schema_of(rows.drop(column)))
-        self.overwrite_partitions(name, rows, column, values)
-
-    def overwrite_partitions(
-        self, name: str, rows: DataFrame, column: str, values: Iterable[int]
-    ) -> None:
-        """Put `rows`, whose `column` has only these `values`, in place of the folders for them."""
-        folder, values = _new_part(name), list(values)
-
-        def write() -> None:
-            rows.write.partitionBy(column).parquet(self._path(folder))
-            parts = (folder + ending for ending in _endings(column, values))
-            filled = [p for p in parts if files.exists(rows.sparkSession, self._path(p))]
-            stored = self.commit.tables[name]
-            self.commit.tables[name] = stored._replace(parts=[*stored.parts, *filled])
-
-        self.drop_partitions(name, column, values)
-        self._start(write)
-
-    def drop_partitions(self, name: str, column: str, values: Iterable[int]) -> None:
-        stored, endings = self.commit.tables[name], _endings(column, values)
-        parts = [part for part in stored.parts if not part.endswith(endings)]
-        self.commit.tables[name] = stored._replace(parts=parts)
+        self.define(new_name, self.commit.tables.pop(name))
 
     def truncate(self, name: str) -> None:
         """Start one of the platform's tables afresh, with its declared schema and no rows."""
-        self.commit.tables[name] = Stored(SCHEMAS[name])
+        self.define(name, Stored(SCHEMAS[name]))
 
-    def append(self, name: str, rows: DataFrame) -> None:
+    def append(self, name: str, rows: DataFrame, *partition_by: str) -> None:
         """Add `rows` to a table, or start it with them. Earlier rows are not read or written."""
-        self._attach(name, _schema_of(rows), [self._write(name, rows)])
+        self._attach(name, self._write(name, rows, partition_by))
 
     def appended(self, name: str) -> DataFrame:
         """Wait for the rows that this transaction adds to the table, and read them back."""
-        self.wait()
-        return Version(self._warehouse, self.before.number + 1, self.commit).appended(name)
+        return self.written().appended(name)
 
     def append_table(self, name: str, pending: str) -> None:
         """Hand the rows of the stored table `pending` over to `name`, without copying them."""
-        stored = self.commit.tables.pop(pending)
-        self._attach(name, stored.schema, stored.parts)
+        self._attach(name, self.commit.tables.pop(pending))
 
     def snapshot(self, name: str, copy: str) -> None:
         """Keep the table as it was before this transaction under the unused name `copy`.
@@ -297,11 +284,10 @@ class Transaction:
         export, so its rows are really copied.
         """
         self._require_unused(copy)
-        stored = self.before.commit.tables.get(name)
-        if stored and not stored.extends_base:
-            self.commit.tables[copy] = stored
+        if self.before.stored(name).extends_base:
+            self.replace(copy, self.before[name])
         else:
-            self.replace(copy, self._to_copy(name))
+            self.define(copy, self.before.stored(name))
 
     def apply(self, changes: Changes) -> None:
         """Write changes that were planned on `before`. History goes first."""
@@ -325,32 +311,20 @@ class Transaction:
     def _insert(self, name: str, change: Insert) -> None:
         """A live table is written whole at its first change, and from then on only added to."""
         if not self.before.is_stored(name):
-            self.replace(name, self._to_copy(name))
+            self.replace(name, self.before[name])
         self.append(name, change.rows)
 
-    def _to_copy(self, name: str) -> DataFrame:
-        rows = self.before[name]
-        return rows if self.before.is_stored(name) else self._observed(name, None, rows)
-
-    def _observed(self, name: str, part: str | None, rows: DataFrame) -> DataFrame:
-        """`rows`, counted as the table's folder `part`, or as its base if that is None."""
-        if name not in self._counted:
-            return rows
-        self._counted[name][part] = Observation()
-        return rows.observe(self._counted[name][part], F.count("*").alias("rows"))
-
-    def _attach(self, name: str, schema: str, parts: Sequence[str]) -> None:
-        stored = self.commit.tables.get(name) or Stored(schema, [], name in self._warehouse.base)
-        self.commit.tables[name] = stored._replace(parts=[*stored.parts, *parts])
-        self.commit.appended.setdefault(name, []).extend(parts)
+    def _attach(self, name: str, new: Stored) -> None:
+        old = self.commit.tables.get(name) or Stored(new.schema, (), name in self._warehouse.base)
+        self.define(name, old._replace(parts=(*old.parts, *new.parts)))
+        self.commit.appended.setdefault(name, []).extend(part.folder for part in new.parts)
 
-    def _write(self, name: str, rows: DataFrame) -> str:
-        part = _new_part(name)
-        self._start(self._observed(name, part, rows).write.parquet, self._path(part))
-        return part
-
-    def _start(self, write: Callable[..., None], *arguments) -> None:
-        self._writes.append(self._pool.submit(write, *arguments))
+    def _write(self, name: str, rows: DataFrame, partition_by: Sequence[str]) -> Stored:
+        part = Part(_new_folder(name), tuple(partition_by))
+        writer = rows.write.partitionBy(*partition_by)
+        self._writes.append(self._pool.submit(writer.parquet, self._warehouse.path(part)))
+        columns = (f"`{name}` {kind}" for name, kind in rows.dtypes if name not in partition_by)
+        return Stored(", ".join(columns), (part,))
 
     def _require_unused(self, name: str) -> None:
         if name in self.commit.tables or name in self._warehouse.base:
@@ -362,15 +336,7 @@ def table_name(purpose: str, label: str) -> str:
     return re.sub(r"\W", "_", f"{purpose}_{label}", flags=re.ASCII)
 
 
-def _new_part(table: str) -> str:
+def _new_folder(table: str) -> str:
     if not re.fullmatch(r"[A-Za-z]\w*", table, re.ASCII):
         raise ValueError(f"a table name is a letter followed by letters, digits or _: {table!r}")
     return f"{table}-{uuid4().hex}"
-
-
-def _schema_of(rows: DataFrame) -> str:
-    return ", ".join(f"`{name}` {data_type}" for name, data_type in rows.dtypes)
-
-
-def _endings(column: str, values: Iterable[int]) -> tuple[str, ...]:
-    return tuple(f"/{column}={value}" for value in values)

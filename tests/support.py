@@ -1,5 +1,6 @@
 """Small tables for tests, and ways to compare results."""
 
+import re
 from collections import Counter
 from collections.abc import Mapping
 from contextlib import contextmanager
@@ -109,6 +110,28 @@ def plan_of(rows):
     return rows._jdf.queryExecution().executedPlan().toString()
 
 
+def partition_filters(rows):
+    """The conditions by which each scan of files skips whole folders."""
+    with settings(rows.sparkSession, {"spark.sql.maxMetadataStringLength": "5000"}):
+        return re.findall(r"PartitionFilters: \[(.*?)\], Pushed", plan_of(rows.select("*")))
+
+
+def rows_through(rows, operator):
+    """Computes `rows`, and returns how many rows left the plan's scans or shuffles."""
+
+    def counted(node):
+        children = node.children()
+        below = sum(counted(children.apply(at)) for at in range(children.size()))
+        is_wanted = node.nodeName().startswith(operator)
+        return below + (node.metrics().apply(metric).value() if is_wanted else 0)
+
+    metric = {"Scan": "numOutputRows", "Exchange": "shuffleRecordsWritten"}[operator]
+    with settings(rows.sparkSession, {"spark.sql.adaptive.enabled": "false"}):
+        rows = rows.select("*")
+        rows.collect()
+    return counted(rows._jdf.queryExecution().executedPlan())
+
+
 def foreseen(job):
     """The content of each table after a job, by its preview, if the history was empty."""
     return {

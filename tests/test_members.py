@@ -14,7 +14,9 @@ from tests.support import (
     foreseen,
     frame,
     ids,
+    partition_filters,
     plan_of,
+    rows_through,
     settings,
 )
 
@@ -137,6 +139,29 @@ def test_a_resumed_purge_takes_the_members_who_joined_meanwhile(spark, environme
     assert bag(after["archive_site_user"]) == bag([*PURGED_USERS, joined[0]])
 
 
+def test_a_portion_reads_only_its_partition_and_rewrites_no_membership(spark, environment):
+    def crash_in_the_last(portion):
+        if portion == 3:
+            raise Crash
+
+    env, listed = environment(**PLATFORM), ids(spark, "a1", "a10", "a1", "unknown")
+    with pytest.raises(Crash):
+        members.run_purge_in_portions(env, "spring", listed, 3, crash_in_the_last)
+    progress = members.purge_progress(env, "spring").collect()
+    start, end = env.warehouse.read(1), members.run_purge_in_portions(env, "spring", listed)
+
+    assert [row.committed for row in progress] == [True, True, False]
+    assert sum(row.entries for row in progress) == 4
+    for table in members.MEMBERSHIPS:
+        portions = [members.portion_rows(start, table, number, number) for number in (1, 2, 3)]
+        archived = bag(end[f"archive_{table}"])
+        assert all(members.PORTION in partition_filters(rows)[0] for rows in portions)
+        assert sum(map(bag, portions), bag([])) == archived
+        assert sum(rows_through(rows, "Scan") for rows in portions) == archived.total()
+        assert end.paths(table) == start.paths(table)
+        assert bag(end[table]) + archived == bag(PLATFORM[table])
+
+
 def test_a_long_list_meets_each_membership_table_once(spark, environment):
     with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
         changes = members.purge(environment(**PLATFORM), ids(spark, "a1", "a1")).preview()

@@ -10,6 +10,7 @@ from sitesunset.environment import Environment
 from sitesunset.operators import access, grants
 from sitesunset.operators.realms import Match, match_realms
 from sitesunset.plans import batch_tasks, read_only
+from sitesunset.plans.job import LossLimitError
 from sitesunset.sources.warehouse import TableExistsError
 from tests.support import GUEST, MANAGE, MEMBER, OWNER, READ, RUN_TIME, WRITE, Crash, bag, ids
 
@@ -67,6 +68,31 @@ def test_revoke_by_id_backs_up_logs_deletes_and_counts(environment, text_file):
     assert json.loads(report.read_text()) == {"realm_grant": {"before": 14, "after": 8}}
 
 
+def test_counts_are_planned_and_then_taken_from_the_written_table(spark, environment):
+    env = environment(**PLATFORM)
+    revoke = read_only.revoke_by_id(env, ids(spark, "a1"))
+    assert revoke.planned_counts(env.tables(), revoke.preview()) == ("realm_grant", 14, 8)
+    revoke.run()
+
+    after = read_only.restore_by_id(env, ids(spark, "a1"), revoke.backup.name).run().after
+
+    report = json.loads(Path(env.report_path("restore_by_id"), "version-2.json").read_text())
+    assert report == {"realm_grant": {"before": 8, "after": after["realm_grant"].count()}}
+
+
+def test_a_job_that_would_lose_too_many_grants_changes_nothing(spark, environment):
+    env = environment({"max_loss": 0.4}, **PLATFORM)
+    with pytest.raises(LossLimitError, match="from 14 to 8 rows"):
+        read_only.revoke_by_id(env, ids(spark, "a1")).run()
+    assert env.tables().number == 0
+    with pytest.raises(LossLimitError):
+        read_only.run_logged_revoke(env, "spring", ids(spark))
+    assert bag(env.tables()["realm_grant"]) == bag(GRANTS) and not logged(env.tables())
+
+    lenient = environment({"max_loss": 0.5}, **PLATFORM)
+    assert read_only.revoke_by_id(lenient, ids(spark, "a1")).run().after["realm_grant"].count() == 8
+
+
 def test_revoke_fails_whole_if_the_snapshot_name_is_taken(spark, environment):
     env = environment(**PLATFORM, grants_20240201=writes(B1))
     with pytest.raises(TableExistsError):

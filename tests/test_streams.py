@@ -8,13 +8,15 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from sitesunset.config import Policy
+from sitesunset.plans.read_only import restore_by_id
 from sitesunset.queries import streams_sql, trial
 from sitesunset.queries.read_only_sql import REVOKE_GRANTS_BY_ID
 from sitesunset.sources.export import FILE_SCHEMAS
-from sitesunset.streaming import repairs, runner
+from sitesunset.streaming import read_only, repairs, runner
 from sitesunset.streaming.catalog import STREAMS, backfill_by_name, follow_by_name
 from tests.odd_export import file_table
-from tests.support import OWNER, READ, WRITE, Crash, bag, duck
+from tests.support import OWNER, READ, WRITE, Crash, bag, duck, ids, partition_filters, rows_through
 
 NOON = datetime(2023, 6, 1, 12)
 
@@ -137,19 +139,67 @@ def test_late_purges_serve_a_stored_request_within_thirty_days(deliver):
     assert wait_after("action", "a1", NOON, "DELETE_MEMBERS") == 0
 
 
-def test_locking_a_site_rewrites_only_the_folder_of_its_realm(spark, environment):
-    grants = [(key, OWNER, function) for key in range(40) for function in (READ, WRITE)]
-    env = environment(realm=[(key, f"/site/s{key}x") for key in range(40)], realm_grant=grants)
+GRANTS = [(key, OWNER, function) for key in range(40) for function in (READ, WRITE)]
+FORTY_SITES = {"realm": [(key, f"/site/s{key}x") for key in range(40)], "realm_grant": GRANTS}
 
-    def folders_after(batch, list_name, line):
-        lines = file_table("raw_text", [(batch, list_name, NOON, line)])
+
+@pytest.fixture
+def lock(spark, monkeypatch):
+    """Locks sites in one batch and returns the tables after it. The grants fill sixteen buckets."""
+    monkeypatch.setattr(read_only, "GRANTS_PER_BUCKET", 5)
+    numbers = iter(range(1000))
+
+    def run(env, *keys, list_name="lock"):
+        lines = file_table("raw_text", [(key, list_name, NOON, f"s{key}x") for key in keys])
         rows = spark.createDataFrame(lines, FILE_SCHEMAS["raw_text"])
-        runner.absorb_batch(env, STREAMS["revoke_grants"], rows, batch)
-        return set(env.tables().paths("realm_grant"))
+        runner.absorb_batch(env, STREAMS["revoke_grants"], rows, next(numbers))
+        return env.tables()
+
+    return run
+
+
+def without(*lost):
+    return bag(GRANTS) - bag(lost)
+
+
+def test_locking_a_site_reads_and_rewrites_only_the_bucket_of_its_realm(spark, environment, lock):
+    env = environment(**FORTY_SITES)
+
+    first, second = lock(env, 1), lock(env, 2)
+
+    picked = read_only.grants_near(first, spark.range(2, 3).toDF("realm_key"))
+    assert [read_only.BUCKET in scan for scan in partition_filters(picked)] == [True, True]
+    assert rows_through(picked, "Scan") == picked.count() <= len(GRANTS) / 8
+    neighbours = picked.where(f"realm_key != 2 AND function_key = {WRITE}")
+    assert bag(second.appended("realm_grant")) == bag(neighbours)
+    assert second.paths("realm_grant")[:-1] == first.paths("realm_grant")
+    assert bag(second["realm_grant"]) == without((1, OWNER, WRITE), (2, OWNER, WRITE))
+    for idle in (lock(env, 3, list_name="purge"), lock(env, 2), lock(env, 99)):
+        assert idle.stored("realm_grant") == second.stored("realm_grant")
+
+
+def test_many_batches_leave_few_folders_and_never_rewrite_other_grants(
+    environment, lock, monkeypatch
+):
+    monkeypatch.setattr(read_only, "MAX_FOLDERS", 3)
+    env, lost = environment(**FORTY_SITES), []
+
+    for keys, folders in [([1], 2), ([2], 3), ([3], 2), (range(4, 36), 2)]:
+        tables = lock(env, *keys)
+        lost += [(key, OWNER, WRITE) for key in keys]
+        assert bag(tables["realm_grant"]) == without(*lost)
+        assert len(tables.paths("realm_grant")) == folders
+        assert READ not in bag(tables.appended("realm_grant").select("function_key"))
+
+
+def test_the_stream_follows_another_job_and_a_new_policy(spark, environment, lock):
+    env = environment(**FORTY_SITES)
+    lock(env, 1, 2)
+    restore_by_id(env, ids(spark, "s1x", "s2x"), "grants_20240201").run()
+    assert bag(lock(env, 1)["realm_grant"]) == without((1, OWNER, WRITE))
 
-    first, second = folders_after(0, "lock", "s1x"), folders_after(1, "lock", "s2x")
+    no_reading = {"policy": Policy(("project",), ("Owner",), ("content.read",))}
+    tables = lock(environment(no_reading, **FORTY_SITES), 5)
 
-    assert len(first) > 10 and len(second - first) == len(first - second) == 1
-    assert folders_after(2, "purge", "s3x") == second
-    lost = bag(grants) - bag(env.tables()["realm_grant"])
-    assert lost == bag([(1, OWNER, WRITE), (2, OWNER, WRITE)])
+    assert bag(tables["realm_grant"]) == without((1, OWNER, WRITE), (5, OWNER, READ))
+    assert bag(tables["grants_20240201"]) == bag(GRANTS)

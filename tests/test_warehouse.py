@@ -1,3 +1,4 @@
+import json
 from pathlib import Path
 
 import pytest
@@ -6,8 +7,15 @@ from pyspark.sql import functions as F
 
 from sitesunset.changes import Append, Delete
 from sitesunset.sources.keyed_table import KeyedTable
-from sitesunset.sources.warehouse import ConcurrentCommitError, TableExistsError, Warehouse
-from tests.support import Crash, bag, frame, ids
+from sitesunset.sources.warehouse import (
+    Commit,
+    ConcurrentCommitError,
+    Part,
+    TableExistsError,
+    Transaction,
+    Warehouse,
+)
+from tests.support import Crash, bag, frame, ids, partition_filters, rows_through, settings
 
 
 @pytest.fixture
@@ -95,7 +103,7 @@ def test_an_append_never_rewrites_earlier_folders(spark, warehouse):
         transaction.append("many", ids(spark, "a"))
     with warehouse.transaction("as after 300 batches") as transaction:
         stored = transaction.commit.tables["many"]
-        transaction.commit.tables["many"] = stored._replace(parts=[f"p{n}" for n in range(300)])
+        transaction.define("many", stored._replace(parts=tuple(Part(f"p{n}") for n in range(300))))
     with warehouse.transaction("batch") as transaction:
         transaction.append("many", ids(spark, "b"))
 
@@ -103,32 +111,30 @@ def test_an_append_never_rewrites_earlier_folders(spark, warehouse):
     assert bag(transaction.after.appended("many")) == bag("b")
 
 
-def test_partitions_are_read_overwritten_and_dropped_on_their_own(spark, warehouse):
+def test_spark_prunes_the_partitions_of_a_folder_by_a_filter(spark, warehouse):
     def rows(*pairs):
         return frame(spark, "site_id string, n int", pairs)
 
-    assert not warehouse.read().is_partitioned("live", "n")
     with warehouse.transaction("lay out") as transaction:
-        transaction.partition("live", rows(("a", 1), ("b", 2), ("c", 11)), "n", range(12))
+        transaction.replace("live", rows(("a", 1), ("b", 2), ("c", 11)), "n")
     with warehouse.transaction("change") as transaction:
-        transaction.drop_partitions("live", "n", [1])
-        transaction.overwrite_partitions("live", rows(("d", 3)), "n", [2, 3])
+        transaction.define("live", transaction.before.stored("live").where("n > 2"))
+        transaction.append("live", rows(("d", 2)), "n")
+        transaction.append("live", rows(), "n")
 
-    before, after = transaction.before, transaction.after
-    assert bag(before.partitions("live", "n", [0, 1])) == bag("a")
-    assert bag(after["live"]) == bag("cd") and after.is_partitioned("live", "n")
-    assert len(set(before.paths("live")) & set(after.paths("live"))) == 1
+    before, after = transaction.before, warehouse.read()
+    first = warehouse.scan(before.stored("live").where("n <= 1"))
+    assert bag(first) == bag("a") and rows_through(first, "Scan") == 1
+    assert "<= 1" in partition_filters(first)[0]
+    assert (bag(before["live"]), bag(after["live"])) == (bag("abc"), bag("cd"))
+    assert after.stored("live") == transaction.after.stored("live")
+    assert "=" not in "".join(after.paths("live"))
 
 
-def test_rows_are_counted_as_they_are_written(spark, warehouse, monkeypatch):
-    with warehouse.transaction("job") as transaction:
-        transaction.count_writes("live")
-        transaction.snapshot("live", "copy")
-        transaction.apply(delete(spark, transaction.before, "a"))
-
-    monkeypatch.delattr(type(warehouse.base["live"]), "count")
-    versions = (transaction.before, transaction.after)
-    assert [transaction.row_count(version, "live") for version in versions] == [3, 2]
+def test_a_commit_may_name_a_folder_by_itself():
+    tables = {"live": {"schema": "site_id string", "parts": ["live-1"], "extends_base": False}}
+    commit = Commit.from_json(json.dumps({"job": "load", "tables": tables}))
+    assert commit.tables["live"].parts == (Part("live-1"),)
 
 
 def test_a_table_is_changed_once_per_transaction(spark, warehouse):
@@ -154,3 +160,27 @@ def test_keyed_table_is_stored_with_one_row_per_key(spark, warehouse):
             table.upsert(transaction, frame(spark, schema, [("a", 1, -number), ("b", 2, None)] * 2))
         expected = [("a", 2 * number, -number), ("b", 4 * number, None)]
         assert bag(spark.read.parquet(*warehouse.read().paths("totals"))) == bag(expected)
+
+
+def test_a_small_batch_shuffles_only_its_own_keys_of_a_large_table(spark, warehouse, monkeypatch):
+    schema = "key bigint, kind string, total bigint"
+    table = KeyedTable("totals", schema, {"total": F.sum})
+    batch = frame(spark, schema, [(None, None, 4), (7, None, 2), (7, "x", 3)])
+    replace, written = Transaction.replace, []
+    with warehouse.transaction("load") as transaction:
+        columns = ("nullif(id, 0) AS key", "string(NULL) AS kind", "1L AS total")
+        table.upsert(transaction, spark.range(50_000).selectExpr(*columns))
+
+    def noting_its_rows(transaction, name, rows):
+        written.append(rows)
+        replace(transaction, name, rows)
+
+    monkeypatch.setattr(Transaction, "replace", noting_its_rows)
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "20k"}):
+        with warehouse.transaction("batch") as transaction:
+            table.upsert(transaction, batch)
+        assert rows_through(written[0], "Exchange") <= 5
+
+    totals = warehouse.read()["totals"]
+    assert bag(totals.where("total > 1")) == bag([(None, None, 5), (7, None, 3), (7, "x", 3)])
+    assert totals.count() == 50_001
