@@ -12,7 +12,7 @@ from collections.abc import Callable, Mapping, Sequence
 from typing import Any
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from sitesunset.changes import Append, Delete, Insert, Update, steps
 from sitesunset.config import ConfigError
@@ -28,9 +28,10 @@ from sitesunset.plans import (
     repairs,
     reports,
     retirement,
+    reviews,
     sites,
 )
-from sitesunset.plans.job import Job
+from sitesunset.plans.job import Job, LossLimitError
 from sitesunset.plans.report_catalog import REPORTS, Report, write_report
 from sitesunset.session import build_session
 from sitesunset.sources.database import StaleReadError
@@ -49,10 +50,12 @@ EXPECTED_ERRORS = (
     FileNotFoundError,
     FileExistsError,
     ConcurrentCommitError,
+    LossLimitError,
     StaleReadError,
 )
 
 Argument = tuple[str, dict[str, Any]]
+Outcome = DataFrame | Version | None
 
 
 def _one_of(choices: Mapping[str, Report | StreamJob]) -> Argument:
@@ -100,12 +103,15 @@ JOBS: dict[str, tuple[Callable[..., Job], list[Argument]]] = {
     "remove-unknown-members": (repairs.remove_unknown_members, [RESPONSES]),
     "undo-repair": (repairs.undo_repair, [("users", {"help": "text file of eids"})]),
     "retire": (retirement.retire_requested_sites, []),
+    "delete-retired": (retirement.delete_retired_sites, []),
+    "reinstate": (retirement.reinstate_sites, [SITES, SNAPSHOT]),
     "retype": (
         sites.retype_single_tool_sites,
         [("--registration", {}), ("--from-type", {}), ("--to-type", {})],
     ),
     "roll-out": (sites.roll_out, [*TOOL, COHORT]),
     "revert": (sites.revert, [*TOOL, ("cohort", {"help": "text file of eids and user ids"})]),
+    "remove-doubles": (sites.remove_double_installs, TOOL),
     "reposition": (sites.reposition, PAGE),
 }
 OTHER_COMMANDS: dict[str, tuple[Callable[..., DataFrame | Version], list[Argument]]] = {
@@ -114,6 +120,11 @@ OTHER_COMMANDS: dict[str, tuple[Callable[..., DataFrame | Version], list[Argumen
         members.run_purge_in_portions,
         [RUN_NAME, SITES, _number("--portions", "how many commits to cut the list into")],
     ),
+    "purge-progress": (members.purge_progress, [RUN_NAME]),
+    "review": (
+        reviews.write_review,
+        [("job", {"choices": reviews.REVIEWED_JOBS}), SITES, SNAPSHOT, TSV],
+    ),
     "task": (
         batch_tasks.run_tasks,
         [("task", {"choices": [*batch_tasks.TASKS, batch_tasks.ALL_TASKS]})],
@@ -141,6 +152,8 @@ OTHER_COMMANDS: dict[str, tuple[Callable[..., DataFrame | Version], list[Argumen
         [("path", {"help": "Parquet file or folder of site records"})],
     ),
     "inventory": (reports.write_site_inventory, [TSV]),
+    "flag-coverage": (reports.write_flag_coverage, []),
+    "dormant-sites": (reports.write_dormant_sites, [_number("--days", "without activity"), TSV]),
     "rosters": (reports.write_rosters, [TSV]),
     "migration-status": (reports.write_migration_status, [("name_part", {}), TSV]),
     "plan-waves": (reports.write_wave_plan, [_number("--waves", "how many bulk runs"), TSV]),
@@ -182,46 +195,61 @@ def build_parser() -> argparse.ArgumentParser:
     return parser
 
 
-def main(argv: Sequence[str] | None = None) -> int:
+def execute(argv: Sequence[str] | None, spark: SparkSession | None = None) -> Outcome:
+    """Carry out a command line, in `spark` or a new session, and return what is left to show."""
     arguments = vars(build_parser().parse_args(argv))
     config, environment, function = map(arguments.pop, ("config", "environment", "function"))
     dry_run, on_database = arguments.pop("dry_run", False), arguments.pop("on_database", False)
     if "url" in arguments:
         arguments["tool"] = Tool(*map(arguments.pop, TOOL_ARGUMENTS))
+    env = Environment.from_file(spark or build_session(), config, environment)
+    result = function(env, **arguments)
+    if not isinstance(result, Job):
+        return result
+    carry_out = _dry_run if dry_run else _run_on_database if on_database else _run
+    return carry_out(result)
 
+
+def main(argv: Sequence[str] | None = None) -> int:
     logging.basicConfig(format="%(message)s")
     logging.getLogger("sitesunset").setLevel(logging.INFO)
     try:
-        env = Environment.from_file(build_session(), config, environment)
-        result = function(env, **arguments)
-        if isinstance(result, Job):
-            _carry_out(result, dry_run, on_database)
-        else:
-            _show(result)
+        _show(execute(argv))
     except EXPECTED_ERRORS as error:
         print(f"{type(error).__name__}: {error}", file=sys.stderr)
         return 1
     return 0
 
 
-def _carry_out(job: Job, dry_run: bool, on_database: bool) -> None:
-    if dry_run:
-        folder = job.env.unused_report_path(f"dry_run_{job.name}")
-        for table, change in steps(job.preview()):
-            action = next(word for kind, word in ACTIONS.items() if isinstance(change, kind))
-            rows = write_table(change.rows, f"{folder}/{table}.{action}")
-            print(f"{table}: would {action}", end=" ")
-            _show(rows)
-    elif on_database:
-        for table, rows in job.run_on_database().items():
-            print(f"{table}: {rows} rows changed")
-    else:
-        _show(job.run().after)
+def _dry_run(job: Job) -> None:
+    tables, folder = job.env.tables(), job.env.unused_report_path(f"dry_run_{job.name}")
+    changes = job.plan(tables)
+    for table, change in steps(changes):
+        action = next(word for kind, word in ACTIONS.items() if isinstance(change, kind))
+        rows = write_table(change.rows, f"{folder}/{table}.{action}")
+        print(f"{table}: would {action}", end=" ")
+        _show(rows)
+    if counts := job.planned_counts(tables, changes):
+        print(counts.checked(job.env))
+
+
+def _run_on_database(job: Job) -> None:
+    for table, rows in job.run_on_database().items():
+        print(f"{table}: {rows} rows changed")
+
+
+def _run(job: Job) -> Outcome:
+    receipt = job.run()
+    if not job.summary:
+        return receipt.after
+    _show(receipt.after)
+    path = job.env.unused_report_path(f"{job.name}_summary")
+    return write_table(job.summary(job.env, receipt), path)
 
 
-def _show(result: DataFrame | Version) -> None:
+def _show(result: Outcome) -> None:
     if isinstance(result, Version):
         print(f"the warehouse is at version {result.number}")
-    else:
+    elif result is not None:
         print(f"{result.count()} rows")
         result.show(SHOWN_ROWS, truncate=60)

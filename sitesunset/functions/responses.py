@@ -21,6 +21,7 @@ EID_IN_BRACKETS = r"id \(([\]&';:(),-@\w.]+)\)"
 SITE_SUFFIX = r"::site.+$"
 
 CLOSING_LINE = r"(?:\A|\n)(\d\d\d) http[^\n]*/memberships\.json\s*\z"
+END_OF_BODY = "end of the body"
 
 # What varies between two reports of the same fault, and the placeholder that stands for it.
 USER_PLACEHOLDER = "<user>"
@@ -67,6 +68,33 @@ def closing_status(payload: Column) -> Column:
     return captured(payload, CLOSING_LINE)
 
 
+def served_members(payload: Column) -> Column:
+    """The structs of `login` and `role_name` that a response lists; null if it has no list.
+
+    The body is all that precedes the last non-empty line. It must be one JSON object with an array
+    `members`. Elements whose `login` or `role` is not a text are passed over.
+    """
+    lines = F.rtrim(payload, F.lit("\n"))
+    body = F.left(lines, F.length(lines) - F.length(F.substring_index(lines, "\n", -1)))
+    # Spark's parser ignores whatever follows the first value, so a mark must be found right after.
+    marked = F.try_parse_json(F.concat(F.lit("["), body, F.lit(f', "{END_OF_BODY}"]')))
+
+    def members(values: Column) -> Column:
+        is_whole = F.try_variant_get(values, "$[1]", "string") == END_OF_BODY
+        return F.when(is_whole, F.try_variant_get(values, "$[0].members", "array<variant>"))
+
+    def text(member: Column, field: str) -> Column:
+        value = F.try_variant_get(member, f"$.{field}", "variant")
+        return F.when(F.schema_of_variant(value) == "STRING", value.cast("string"))
+
+    def named(member: Column) -> Column:
+        login, role = text(member, "login"), text(member, "role")
+        return F.struct(login.alias("login"), role.alias("role_name"))
+
+    listed = F.transform(F.transform(F.array(marked), members)[0], named)
+    return F.filter(listed, lambda own: own["login"].isNotNull() & own["role_name"].isNotNull())
+
+
 def message_template(payload: Column, site_id: Column) -> Column:
     """The whole body with its variable parts masked and each resulting line kept once.
 

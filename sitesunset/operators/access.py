@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from sitesunset.algorithms.joins import lookup, stack, with_totals
-from sitesunset.execution import sized
+from sitesunset.execution import materialize, sized
 from sitesunset.functions.bitsets import KeySets
 from sitesunset.operators.action_log import logged_read_only
 from sitesunset.operators.policy import ResolvedPolicy, lookup_terms, target_sites
@@ -15,6 +15,7 @@ from sitesunset.operators.realms import (
     count_by_matching_realm,
     in_own_realms,
     match_realms,
+    matching_realm_keys,
     own_realms,
 )
 from sitesunset.operators.sites import IS_ACTIVE, existing_sites
@@ -62,6 +63,39 @@ def policy_grant_matrix(tables: Tables, policy: ResolvedPolicy, sites: DataFrame
     return with_totals(cells, holding, *cell).withColumn("sites_lacking", lacking)
 
 
+def policy_gaps(tables: Tables, policy: ResolvedPolicy, targets: DataFrame) -> DataFrame:
+    """The roles that could still write in the realms of `targets` after a batch read-only run.
+
+    A run only takes functions from the policy's roles, so a site stays writable for any other role
+    that has them. Each such role comes with those `write_functions` and its `active_members`.
+    """
+    role = ["realm_key", "role_key"]
+    realms = matching_realm_keys(tables["realm"], targets, Match.CONTAINS)
+    spared = tables["realm_grant"].where(policy.covers_function & ~policy.covers_role)
+    named = lookup(spared, realms, "realm_key", "left_semi").join(
+        tables["realm_function"].select("function_key", "function_name"), "function_key"
+    )
+    functions = F.sort_array(F.collect_set("function_name")).alias("write_functions")
+    gaps = materialize(named.groupBy(*role).agg(functions))
+    holders = lookup(tables["realm_member"].where(IS_ACTIVE), gaps.select(*role), role, "left_semi")
+    members = holders.groupBy(*role).agg(F.count_distinct("user_id").alias("active_members"))
+    return (
+        with_totals(gaps, members, *role)
+        .join(tables["realm"], "realm_key")
+        .join(tables["realm_role"], "role_key", "left")
+    ).select("realm_key", "realm_id", "role_key", "role_name", "write_functions", "active_members")
+
+
+def count_writers(tables: Tables, policy: ResolvedPolicy, sites: DataFrame, name: str) -> DataFrame:
+    """Per `site_id`, the active members whose role has a write function there, as column `name`."""
+    role = ["realm_key", "role_key"]
+    own = sized(own_realms(tables["realm"], sites).select("realm_key", "site_id"))
+    writing = lookup(tables["realm_grant"].where(policy.covers_function), own, "realm_key")
+    roles = sized(writing.select(*role, "site_id").distinct())
+    writers = lookup(tables["realm_member"].where(IS_ACTIVE), roles, role)
+    return writers.groupBy("site_id").agg(F.count_distinct("user_id").alias(name))
+
+
 def exempt_site_collateral(tables: Tables, policy: ResolvedPolicy, exempt: DataFrame) -> DataFrame:
     """The exempt sites whose own realm's name holds a target's id, and the grants at stake."""
     spared = existing_sites(tables["site"], exempt)

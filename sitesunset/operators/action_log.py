@@ -23,6 +23,7 @@ READ_ONLY_UPDATE = "READ_ONLY_UPDATE"
 READ_ONLY_RESTORE = "READ_ONLY_RESTORE"
 DELETE_MEMBERS = "DELETE_MEMBERS"
 UNDELETE_MEMBERS = "UNDELETE_MEMBERS"
+DELETE_SITE = "DELETE_SITE"
 PREVIEW = "ACTION_LOG_LIST"
 
 LOCK_ACTIONS = (READ_ONLY_UPDATE, READ_ONLY_RESTORE)

@@ -62,6 +62,41 @@ def check_log(classified: DataFrame) -> DataFrame:
     return classified.select("site_id", "status", message.alias("message"))
 
 
+def reconcile_served(tables: Tables, response: DataFrame) -> DataFrame:
+    """Check each `login` and `role_name` that the service reported for a site against the tables.
+
+    `responses` is the number of successful answers that list it, and `last_seen` the latest. The
+    `verdict` is the first of unknown_login, no_membership, inactive and other_role that applies, or
+    else confirmed. A login that several users share is confirmed by any of them.
+    """
+    answers = classify(response.withColumn("text", F.col("payload"))).where("outcome = 'ok'")
+    listed = F.inline(responses.served_members(F.col("text")))
+    sightings = answers.select("text_id", "received_at", "site_id", listed).distinct()
+    served = materialize(
+        sightings.groupBy("site_id", "login", "role_name").agg(
+            F.count("*").alias("responses"), F.max("received_at").alias("last_seen")
+        )
+    )
+    users = tables["user_id_map"].selectExpr("user_id", "eid AS login")
+    sites = distinct_keys(served, "site_id")
+    members = in_own_realms(tables["realm_member"], tables["realm"], sites)
+    members = lookup(members, users, "user_id").join(tables["realm_role"], "role_key", "left")
+    held = members.groupBy("site_id", "login").agg(
+        F.expr(f"count_if({IS_ACTIVE}) AS active_rows"),
+        F.expr(f"collect_set(role_name) FILTER (WHERE {IS_ACTIVE}) AS active_roles"),
+    )
+    known = distinct_keys(users, "login").withColumn("is_known", F.lit(True))
+    verdict = (
+        F.when(F.col("is_known").isNull(), "unknown_login")
+        .when(F.col("active_rows").isNull(), "no_membership")
+        .when(F.col("active_rows") == 0, "inactive")
+        .when(~F.array_contains("active_roles", F.col("role_name")), "other_role")
+        .otherwise("confirmed")
+    )
+    checked = lookup(served.join(held, ["site_id", "login"], "left"), known, "login", "left")
+    return checked.select(*served.columns, verdict.alias("verdict"))
+
+
 def repairable(classified: DataFrame) -> DataFrame:
     return classified.where("outcome = 'repairable'")
 

@@ -99,6 +99,26 @@ def site_inventory(
     )
 
 
+def flag_coverage(
+    site_tool: DataFrame, inventory: DataFrame, families: Mapping[str, str] = TOOL_FAMILIES
+) -> DataFrame:
+    """Which `registration`s in the sites of an `inventory` each of its flags catches.
+
+    `sites` hold the registration, and `flagged_sites` have the flag. A `flag` that catches nothing
+    has a null registration, and a tool that no flag shows has a null flag. Both point to a prefix
+    that does not fit this platform.
+    """
+    tools = site_tool.select("site_id", "registration").dropna().distinct()
+    held = lookup(tools, inventory.select("site_id"), "site_id", "left_semi")
+    catching = [F.when(F.col("registration").startswith(s), name) for name, s in families.items()]
+    caught = held.groupBy("registration").agg(F.count("*").alias("sites"))
+    caught = caught.withColumn("flag", F.explode_outer(F.array_compact(F.array(*catching))))
+    totals = inventory.agg(*(F.count_if(name).alias(name) for name in families))
+    flags = materialize(totals.unpivot([], list(families), "flag", "flagged_sites"))
+    idle = flags.where("flagged_sites = 0").withColumn("sites", F.lit(0))
+    return stack([caught.join(flags, "flag", "left"), idle])
+
+
 def footprint_rollup(tables: Tables) -> DataFrame:
     """Sites, members, bytes and mail by type and publication state, by type, and in total."""
     measures = ["sites", "member_rows", "resource_bytes", "messages"]

@@ -2,24 +2,54 @@
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from sitesunset.algorithms import timeline
-from sitesunset.algorithms.joins import lookup, stack_labelled, with_totals
+from sitesunset.algorithms.joins import lookup, stack, stack_labelled, with_totals
 from sitesunset.config import ConfigError
 from sitesunset.execution import materialize
 from sitesunset.operators.action_log import logged_purges, logged_read_only
 from sitesunset.operators.inventory import stored_bytes
 from sitesunset.operators.migrations import migration_groups
-from sitesunset.operators.sites import pending_sites, sites_of_type
+from sitesunset.operators.realms import in_own_realms
+from sitesunset.operators.sites import IS_ACTIVE, pending_sites, sites_of_type
 from sitesunset.sources.schemas import Tables
 
 DEFAULT_WAVES = 12
+DORMANT_DAYS = 365
 # Moving a site counts as moving this many bytes more, so that empty sites are spread out too.
 SITE_OVERHEAD_BYTES = 10_000_000
 
 
+def dormant_sites(tables: Tables, today: date, days: int = DORMANT_DAYS) -> DataFrame:
+    """The project sites without a new file or mail for over `days`, which may not be worth moving.
+
+    Content without a time counts from its arrival, and a site is active on the day it is created.
+    One with no date at all is listed too, with null as its `last_activity` and `idle_days`.
+    """
+    content = stack([tables["site_resource"], tables["site_message"]]).groupBy("site_id")
+    content = content.agg(
+        F.max(F.coalesce("record_time", "arrived_at")).alias("last_content"),
+        F.sum("size_bytes").alias("stored_bytes"),
+    )
+    last_activity = F.greatest("last_content", "created_on")
+    sites = sites_of_type(tables["site"]).join(content, "site_id", "left")
+    dated = sites.select(
+        "site_id",
+        "title",
+        last_activity.alias("last_activity"),
+        F.datediff(F.lit(today), last_activity.cast("date")).alias("idle_days"),
+        F.coalesce("stored_bytes", F.lit(0)).alias("stored_bytes"),
+    )
+    dormant = materialize(dated.where((F.col("idle_days") > days) | F.col("idle_days").isNull()))
+    members = in_own_realms(tables["realm_member"].where(IS_ACTIVE), tables["realm"], dormant)
+    counts = members.groupBy("site_id").agg(F.count_distinct("user_id").alias("active_members"))
+    return with_totals(dormant, counts, "site_id")
+
+
 def plan_waves(tables: Tables, waves: int = DEFAULT_WAVES) -> DataFrame:
     """Give each pending site one of `waves` bulk runs, which move about equally many bytes.
 

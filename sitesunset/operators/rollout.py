@@ -6,12 +6,20 @@ An install has three layers: a page, a tool on that page, and the tool's `source
 from __future__ import annotations
 
 from dataclasses import dataclass
+from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from sitesunset.algorithms.joins import count_by, distinct_keys, lookup, stack, with_totals
-from sitesunset.changes import Changes, Delete, Insert, Update
+from sitesunset.algorithms.joins import (
+    count_by,
+    distinct_keys,
+    lookup,
+    stack,
+    stack_labelled,
+    with_totals,
+)
+from sitesunset.changes import Changes, Delete, Insert, Merge, Update
 from sitesunset.execution import materialize, sized
 from sitesunset.functions.text import derived_id
 from sitesunset.operators.sites import WORKSPACE_TYPE, existing_sites, sites_of_type, workspace_ids
@@ -160,6 +168,72 @@ def coverage(tables: Tables, tool: Tool) -> DataFrame:
     return counted.withColumn("install_state", state)
 
 
+class Surplus(NamedTuple):
+    """What repeated rollouts left over: `pages`, `tools`, and kept tools with too many `links`."""
+
+    pages: DataFrame
+    tools: DataFrame
+    links: DataFrame
+
+    def listed(self) -> DataFrame:
+        """What is `removed`, with its `site_id`, its own `row_id` and the `properties_removed`."""
+        kinds = {
+            "page": self.pages.selectExpr("site_id", "page_id", "0L"),
+            "tool": self.tools.selectExpr("site_id", "tool_id", "properties"),
+            "links": self.links.selectExpr("site_id", "tool_id", "links - 1"),
+        }
+        columns = ("site_id", "row_id", "properties_removed")
+        return stack_labelled("removed", **{k: rows.toDF(*columns) for k, rows in kinds.items()})
+
+
+def find_surplus(tables: Tables, tool: Tool) -> Surplus:
+    """All but one install in each workspace, and the tool's pages that are then empty.
+
+    The install that stays is on a page of the tool's title in its own site if any is, then has a
+    link to the tool's URL if any has, and then has the smallest id. A workspace that has pages of
+    that title keeps at least one, if need be the one with the smallest id.
+    """
+    workspaces = sites_of_type(tables["site"], [WORKSPACE_TYPE]).select("site_id")
+    pages = lookup(tables["site_page"].where(tool.has_title), workspaces, "site_id", "left_semi")
+    pages, properties = pages.select("site_id", "page_id"), tables["tool_property"]
+    counts = count_by(["tool_id"], properties=properties, links=properties.where(tool.is_source))
+    installs = tables["site_tool"].where(tool.is_placement).select("site_id", "page_id", "tool_id")
+    installs = lookup(installs, workspaces, "site_id", "left_semi")
+    installs = lookup(installs, pages.withColumn("on_page", F.lit(True)), pages.columns, "left")
+    installs = materialize(with_totals(installs, counts, "tool_id"))
+    kept = _least_per_site(installs, "on_page IS NULL, links = 0", "tool_id")
+    tools = materialize(installs.join(kept, "tool_id", "left_anti"))
+
+    remaining = tables["site_tool"].join(tools, "tool_id", "left_anti")
+    occupied = distinct_keys(remaining, "page_id").withColumn("occupied", F.lit(True))
+    pages = materialize(pages.join(occupied, "page_id", "left"))
+    spared = _least_per_site(pages, "occupied IS NULL", "page_id")
+    empty = pages.where("occupied IS NULL").join(spared, "page_id", "left_anti")
+    overlinked = installs.where("links > 1").join(tools, "tool_id", "left_anti")
+    return Surplus(materialize(empty), tools, materialize(overlinked))
+
+
+def remove_surplus(tables: Tables, tool: Tool, surplus: Surplus) -> Changes:
+    """Delete the pages, the tools with all their properties, and every link after a tool's first.
+
+    Only an export knows the order of a tool's properties. Elsewhere the smallest URL is the first.
+    """
+    properties = tables["tool_property"]
+    order = [name for name in ("prop_position", "prop_value") if name in properties.columns]
+    in_order = Window.partitionBy("tool_id").orderBy(*map(F.asc_nulls_last, order))
+    number = F.row_number().over(in_order)
+    thinned = lookup(properties, surplus.links, "tool_id", "left_semi")
+    first_links = thinned.where(tool.is_source).withColumn("_number", number).where("_number = 1")
+    # Equal rows cannot be told apart, so such a tool loses all and gets back what it keeps.
+    kept = thinned.where(~tool.is_source.eqNullSafe(True)).union(first_links.drop("_number"))
+    emptied = stack([surplus.tools, surplus.links]).select("tool_id")
+    return {
+        "tool_property": Merge(Delete(properties, emptied), Insert(properties, kept)),
+        "site_tool": Delete(tables["site_tool"], surplus.tools.select("tool_id")),
+        "site_page": Delete(tables["site_page"], surplus.pages.select("page_id")),
+    }
+
+
 def page_moves(site_page: DataFrame, title: str, position: int = MENU_POSITION) -> DataFrame:
     """The pages that move if those titled `title` go to `position`, with old and new order.
 
@@ -205,5 +279,10 @@ def position_clashes(site_page: DataFrame, title: str, position: int = MENU_POSI
     return counts.where("site_order IS NOT NULL AND pages_after > 1")
 
 
+def _least_per_site(rows: DataFrame, preferences: str, id_column: str) -> DataFrame:
+    least = F.expr(f"min(struct({preferences}, {id_column})).{id_column} AS {id_column}")
+    return rows.groupBy("site_id").agg(least).select(id_column)
+
+
 def _with_values(rows: DataFrame, **values: str | int) -> DataFrame:
     return rows.withColumns({name: F.lit(value) for name, value in values.items()})

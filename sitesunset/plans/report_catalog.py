@@ -143,6 +143,10 @@ REPORTS = {
         "the policy's names, with those that are unknown or never granted",
         lambda env, tables: access.policy_keys(tables, env.policy),
     ),
+    "policy_gaps": Report(
+        "roles outside the policy that a batch run would leave able to write",
+        lambda env, tables: access.policy_gaps(tables, env.policy, _targets(env, tables)),
+    ),
     "policy_grant_matrix": Report(
         "how many target sites give each role each write function",
         lambda env, tables: access.policy_grant_matrix(tables, env.policy, _targets(env, tables)),
@@ -197,6 +201,10 @@ REPORTS = {
         "what the sites that the log calls purged still have",
         lambda env, tables: memberships.purge_compliance(tables, env.action_log(tables)),
     ),
+    "reconcile_served_members": Report(
+        "whether the tables bear out the members that the service reports",
+        lambda env, tables: health.reconcile_served(tables, tables["response"]),
+    ),
     "sites_with_unknown_members": Report(
         "all sites that an unknown user breaks, checked or not",
         lambda env, tables: health.sites_with_unknown_members(tables, _responses(tables)),

@@ -25,12 +25,26 @@ from sitesunset.sources.reports import write_sorted, write_table
 
 def write_site_inventory(env: Environment, tsv: bool = False) -> DataFrame:
     """Write the inventory of project sites by title, untitled ones last, and return it."""
-    families = {**inventory.TOOL_FAMILIES, **env.config.tool_families}
-    rows = inventory.site_inventory(env.tables(), families=families)
+    rows = inventory.site_inventory(env.tables(), families=_tool_families(env))
     path = env.report_path("site_inventory")
     return write_sorted(rows, path, F.asc_nulls_last("title"), "site_id", tsv=tsv)
 
 
+def write_flag_coverage(env: Environment) -> DataFrame:
+    """Write the inventory, and what its configured tool flags catch and miss on this platform."""
+    written = write_site_inventory(env)
+    rows = inventory.flag_coverage(env.tables()["site_tool"], written, _tool_families(env))
+    return write_table(rows, env.report_path("flag_coverage"))
+
+
+def write_dormant_sites(
+    env: Environment, days: int = lifecycle.DORMANT_DAYS, tsv: bool = False
+) -> DataFrame:
+    """Write the project sites that got no file or mail for over `days`, the longest idle first."""
+    rows = lifecycle.dormant_sites(env.tables(), env.config.run_time.date(), days)
+    return write_sorted(rows, env.report_path("dormant_sites"), "last_activity", "site_id", tsv=tsv)
+
+
 def write_migration_status(env: Environment, name_part: str, tsv: bool = False) -> DataFrame:
     """Write the attempts of the bulk runs whose name holds `name_part`, by name; return them."""
     rows = migrations.migration_status(env.tables()["migration"], name_part)
@@ -108,3 +122,7 @@ def export_table(env: Environment, table: str, version: int | None = None) -> Da
     if table not in tables:
         raise ConfigError(f"no table {table!r}; there are {sorted(tables)}")
     return write_table(tables[table], env.report_path(f"{table}-version-{tables.number}"))
+
+
+def _tool_families(env: Environment) -> dict[str, str]:
+    return {**inventory.TOOL_FAMILIES, **env.config.tool_families}

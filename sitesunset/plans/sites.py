@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from pyspark.sql import DataFrame
+
 from sitesunset.changes import Changes
 from sitesunset.environment import Environment
 from sitesunset.operators import rollout, sites
@@ -9,6 +11,7 @@ from sitesunset.operators.rollout import MENU_POSITION, Tool
 from sitesunset.plans.job import Job
 from sitesunset.sources.id_lists import ListSource, read_list
 from sitesunset.sources.schemas import Tables
+from sitesunset.sources.warehouse import Receipt
 
 
 def retype_single_tool_sites(
@@ -42,6 +45,22 @@ def revert(env: Environment, tool: Tool, cohort: ListSource) -> Job:
     return Job(env, "revert", lambda tables: rollout.revert(tables, tool, users))
 
 
+def remove_double_installs(env: Environment, tool: Tool) -> Job:
+    """Leave each workspace one page, tool and link of `tool`, the best that it has."""
+    found = {}
+
+    def plan(tables: Tables) -> Changes:
+        surplus = rollout.find_surplus(tables, tool)
+        changes = rollout.remove_surplus(tables, tool, surplus)
+        found[changes["site_tool"]] = surplus
+        return changes
+
+    def summary(env: Environment, receipt: Receipt) -> DataFrame:
+        return found[receipt.changes["site_tool"]].listed()
+
+    return Job(env, "remove_double_installs", plan, counted="site_tool", summary=summary)
+
+
 def reposition(env: Environment, title: str, position: int = MENU_POSITION) -> Job:
     """Move the pages titled `title` to `position` in their site's menu."""
 

@@ -21,6 +21,12 @@ def policy_grant_matrix(spark: SparkSession, export: str) -> DataFrame:
     return access.policy_grant_matrix(env.tables(), env.policy, trial.targets(env))
 
 
+def policy_gaps(spark: SparkSession, export: str) -> DataFrame:
+    """The roles outside the policy that a batch run would leave able to write, by realm."""
+    env = trial.environment(spark, export)
+    return access.policy_gaps(env.tables(), env.policy, trial.targets(env))
+
+
 def exempt_site_collateral(spark: SparkSession, export: str) -> DataFrame:
     """The exempt sites that a batch run would hit anyway, through another site's id."""
     env = trial.environment(spark, export)

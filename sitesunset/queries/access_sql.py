@@ -76,3 +76,19 @@ FROM (
     FROM policy_sites s
 )
 """
+
+POLICY_GAPS = f"""
+WITH {TARGETS},
+gaps AS (
+    SELECT realm_key, realm_id, role_key, any_value(term_name) AS role_name,
+        list(function_name ORDER BY function_name) AS write_functions
+    FROM (FROM realm_grant EXCEPT FROM policy_grants)
+    JOIN target_realms USING (realm_key) JOIN realm USING (realm_key)
+    JOIN policy_functions USING (function_key)
+    LEFT JOIN auth_term ON kind = 'role' AND term_key = role_key
+    GROUP BY realm_key, realm_id, role_key
+)
+SELECT *, (SELECT count(DISTINCT user_id) FROM realm_member m
+    WHERE m.realm_key = g.realm_key AND m.role_key = g.role_key AND active = '1') AS active_members
+FROM gaps g
+"""

@@ -15,6 +15,12 @@ def classify_responses(spark: SparkSession, export: str) -> DataFrame:
     return repairs.write_check_log(trial.environment(spark, export)).drop("received_at")
 
 
+def reconcile_served_members(spark: SparkSession, export: str) -> DataFrame:
+    """Whether the tables bear out each member that the membership service has reported."""
+    tables = trial.environment(spark, export).tables()
+    return health.reconcile_served(tables, tables["response"])
+
+
 def repair_lists(spark: SparkSession, export: str) -> DataFrame:
     """Write and return the sites that have unknown users, and those users."""
     return repairs.write_repair_lists(trial.environment(spark, export))

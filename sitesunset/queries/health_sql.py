@@ -67,3 +67,31 @@ SELECT site_id,
 FROM policy_sites s
 WHERE site_id NOT IN (SELECT site_id FROM managers ANTI JOIN unknown_users USING (user_id))
 """
+
+RECONCILE_SERVED_MEMBERS = rf"""
+WITH {RESPONSES},
+bodies AS (
+    SELECT *, try_cast(regexp_replace(payload, '[^\n]+\n*\z', '') AS JSON) AS body
+    FROM responses WHERE outcome = 'ok'
+),
+served AS (
+    SELECT site_id, member ->> 'login' AS login, member ->> 'role' AS role_name,
+        count(DISTINCT text_id) AS responses, max(received_at) AS last_seen
+    FROM (SELECT *, unnest(json_extract(body, '$.members[*]')) AS member FROM bodies)
+    WHERE json_type(member, '$.login') = 'VARCHAR' AND json_type(member, '$.role') = 'VARCHAR'
+    GROUP BY ALL
+),
+held AS (
+    SELECT realm_id, eid, active, term_name
+    FROM realm JOIN realm_member USING (realm_key) JOIN user_id_map USING (user_id)
+    LEFT JOIN auth_term ON kind = 'role' AND term_key = role_key
+)
+SELECT site_id, login, role_name, responses, last_seen,
+    CASE WHEN login NOT IN (SELECT eid FROM user_id_map) THEN 'unknown_login'
+        WHEN count(eid) = 0 THEN 'no_membership'
+        WHEN count(*) FILTER (active = '1') = 0 THEN 'inactive'
+        WHEN count(*) FILTER (active = '1' AND term_name = role_name) = 0 THEN 'other_role'
+        ELSE 'confirmed' END AS verdict
+FROM served LEFT JOIN held ON realm_id = '/site/' || site_id AND eid = login
+GROUP BY site_id, login, role_name, responses, last_seen
+"""

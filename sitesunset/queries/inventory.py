@@ -16,6 +16,12 @@ def site_inventory(spark: SparkSession, export: str) -> DataFrame:
     return reports.write_site_inventory(trial.environment_from_files(spark, export))
 
 
+def inventory_flag_coverage(spark: SparkSession, export: str) -> DataFrame:
+    """What each configured flag of the inventory catches, and which tools no flag shows."""
+    env = trial.environment_from_files(spark, export, tool_families=trial.OWN_TOOL_FAMILIES)
+    return reports.write_flag_coverage(env)
+
+
 def site_footprint_rollup(spark: SparkSession, export: str) -> DataFrame:
     """The size of the migration by site type and publication state, with subtotals."""
     return inventory.footprint_rollup(trial.environment(spark, export).tables())

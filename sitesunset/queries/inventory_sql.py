@@ -2,6 +2,7 @@
 
 from sitesunset.operators.inventory import TOOL_FAMILIES
 from sitesunset.queries.common_sql import POLICY, PROJECTS
+from sitesunset.queries.trial import OWN_TOOL_FAMILIES
 
 _MEMBER_ROWS = "(SELECT count(*) FROM site_user u WHERE u.site_id = s.site_id)"
 _BYTES = """(SELECT coalesce(sum(size_bytes), 0)::BIGINT FROM site_record r
@@ -22,6 +23,18 @@ SELECT title, site_id, site_type,
 FROM projects s
 """
 
+INVENTORY_FLAG_COVERAGE = f"""
+WITH {PROJECTS},
+flags (flag, start) AS (VALUES {", ".join(map(str, (TOOL_FAMILIES | OWN_TOOL_FAMILIES).items()))}),
+held AS (FROM site_tool SEMI JOIN projects USING (site_id) WHERE registration IS NOT NULL),
+counted AS (SELECT registration, count(DISTINCT site_id) AS sites FROM held GROUP BY ALL)
+SELECT flag, registration, coalesce(sites, 0) AS sites,
+    CASE WHEN flag IS NOT NULL THEN
+        (SELECT count(DISTINCT site_id) FROM held h WHERE starts_with(h.registration, start))
+    END AS flagged_sites
+FROM flags FULL JOIN counted ON starts_with(registration, start)
+"""
+
 SITE_FOOTPRINT_ROLLUP = f"""
 SELECT CASE grouping(site_type, published) WHEN 0 THEN 'type_published' WHEN 1 THEN 'type'
         ELSE 'total' END AS grain,

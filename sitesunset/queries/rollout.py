@@ -54,6 +54,14 @@ def revert_tool(spark: SparkSession, export: str, tool: Tool = COHORT_TOOL) -> D
     )
 
 
+def remove_double_installs(
+    spark: SparkSession, export: str, tool: Tool = MIGRATION_TOOL
+) -> DataFrame:
+    """Clean up after repeated rollouts; returns the pages, tools and links that were removed."""
+    job = sites.remove_double_installs(trial.environment(spark, export), tool)
+    return job.summary(job.env, job.run())
+
+
 def reposition_page(
     spark: SparkSession, export: str, title: str = MIGRATION_TOOL.title
 ) -> DataFrame:

@@ -132,3 +132,34 @@ FROM (
     FROM site s WHERE site_type = 'myworkspace'
 )
 """
+
+REMOVE_DOUBLE_INSTALLS = f"""
+WITH workspaces AS (SELECT site_id FROM site WHERE site_type = 'myworkspace'),
+pages AS (FROM site_page JOIN workspaces USING (site_id) WHERE title = '{MIGRATION_TOOL.title}'),
+installs AS (
+    SELECT *,
+        row_number() OVER (PARTITION BY site_id ORDER BY off_page, links = 0, tool_id) AS place
+    FROM (
+        SELECT site_id, tool_id, coalesce(len(tool_properties), 0) AS properties,
+            coalesce(len([p FOR p IN tool_properties IF p.prop_name = 'source'
+                AND starts_with(p.prop_value, '{MIGRATION_TOOL.url}')]), 0) AS links,
+            page_id NOT IN (SELECT page_id FROM pages WHERE site_id = t.site_id) AS off_page
+        FROM site_tool t JOIN workspaces USING (site_id)
+        WHERE title = '{MIGRATION_TOOL.title}' AND registration = '{MIGRATION_TOOL.registration}'
+    )
+),
+judged_pages AS (
+    SELECT site_id, page_id, page_id IN (
+        SELECT page_id FROM site_tool ANTI JOIN (FROM installs WHERE place > 1) USING (tool_id)
+    ) AS occupied
+    FROM pages
+)
+SELECT 'tool' AS removed, site_id, tool_id AS row_id, properties AS properties_removed
+FROM installs WHERE place > 1
+UNION ALL
+SELECT 'links', site_id, tool_id, links - 1 FROM installs WHERE place = 1 AND links > 1
+UNION ALL
+SELECT 'page', site_id, page_id, 0 FROM judged_pages
+WINDOW site AS (PARTITION BY site_id)
+QUALIFY NOT occupied AND (bool_or(occupied) OVER site OR page_id > min(page_id) OVER site)
+"""

@@ -20,6 +20,8 @@ SNAPSHOT = "grants_23030108"
 
 MIGRATION_TOOL = Tool(title="Migration", registration="lms.iframe", url="https://tool.example.org")
 COHORT_TOOL = replace(MIGRATION_TOOL, url="https://tool.example.org/")
+# Prefixes that an administrator has configured, and that are to be checked against the platform.
+OWN_TOOL_FAMILIES = {"chat": "vendor.lms.chat", "itunesu": "lms.itunesu", "podcast": "vendor.audio"}
 
 
 def configuration(spark: SparkSession, export: str) -> Config:
@@ -40,22 +42,24 @@ def environment(spark: SparkSession, export: str) -> Environment:
     return Environment(spark, configuration(spark, export))
 
 
-def write_run_files(spark: SparkSession, export: str, *lists: str) -> str:
+def write_run_files(spark: SparkSession, export: str, *lists: str, **settings) -> str:
     """Write what an administrator hands to a job: `lists` as text, and a configuration file.
 
-    Returns the path of the latter.
+    Returns the path of the latter, which has the further `settings`.
     """
     env = environment(spark, export)
     lines = env.base["list_line"]
     side_by_side(spark, [partial(write_list_file, lines, n, list_file(env, n)) for n in lists])
     path = f"{env.config.output}/config.json"
-    env.config.save(spark, path)
+    replace(env.config, **settings).save(spark, path)
     return path
 
 
-def environment_from_files(spark: SparkSession, export: str, *lists: str) -> Environment:
+def environment_from_files(
+    spark: SparkSession, export: str, *lists: str, **settings
+) -> Environment:
     """An environment that is read from a configuration file and has `lists` as text files."""
-    return Environment.from_file(spark, write_run_files(spark, export, *lists))
+    return Environment.from_file(spark, write_run_files(spark, export, *lists, **settings))
 
 
 def list_file(env: Environment, name: str) -> str:

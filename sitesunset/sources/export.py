@@ -106,7 +106,9 @@ class Export(Mapping[str, DataFrame]):
         if name == "site_tool":
             return self.file(name).drop("tool_properties")
         if name == "tool_property":
-            return self.file("site_tool").select("site_id", "tool_id", F.inline("tool_properties"))
+            listed = F.posexplode("tool_properties").alias("prop_position", "property")
+            properties = self.file("site_tool").select("site_id", "tool_id", listed)
+            return properties.select("site_id", "tool_id", "property.*", "prop_position")
         if name == "archive_roster":
             return empty_table(self._spark, SCHEMAS[name])
         return self.file(name)

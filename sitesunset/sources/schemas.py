@@ -33,9 +33,12 @@ SCHEMAS = {
     "tool_property": "site_id string, tool_id string, prop_name string, prop_value string",
     "site_alias": "site_id string, mail_alias string",
     "site_resource": (
-        "record_id bigint, site_id string, record_time timestamp_ntz, size_bytes bigint"
+        "record_id bigint, site_id string, record_time timestamp_ntz, size_bytes bigint, "
+        "arrived_at timestamp_ntz"
+    ),
+    "site_message": (
+        "record_id bigint, site_id string, record_time timestamp_ntz, arrived_at timestamp_ntz"
     ),
-    "site_message": "record_id bigint, site_id string, record_time timestamp_ntz",
     "user_id_map": "user_id string, eid string",
     "realm": "realm_key bigint, realm_id string",
     "realm_role": "role_key bigint, role_name string",

@@ -58,6 +58,18 @@ BODIES = [
     "eid=id=::site:x, id ({eid})",
     "relay said 404\vhttp://relay.example.net/site/x/memberships.json\n",
 ]
+MEMBERS = [
+    *['{{"login": "{eid}", "role": "{role}"}}'] * 8,
+    '{{"role": "{role}", "since": {{"login": "x"}}, "login": "\\u00651"}}',
+    '{{"login": " {eid}", "role": ""}}',
+    *['{{"login": 5, "role": "{role}"}}', '{{"login": "{eid}", "role": null}}', '"{eid}"', "[]"],
+]
+MEMBER_LISTS = [
+    *['{{"members": [{}]}}'] * 6,
+    '\n {{"total": 1.5,\r\n"members": [{}]}}\n',
+    *['{{"members": [{}]}} or so', '{{"members": [{}]}}, {{}}', '[{{"members": [{}]}}]'],
+    *['{{"Members": [{}]}}', "{{'members': [{}]}}", '{{"members": [{}', '{{"members": "none"}}'],
+]
 ENDINGS = ["\n"] * 4 + ["", "\r\n", "x"]
 
 # The clocks in New York skip this hour. The steps hit the limits of 30 minutes and 30 days.
@@ -135,6 +147,13 @@ def write_odd_export(folder, seed=1):
         text = f"{pick(BODIES).format(eid=eid, site=site)}\n{status} {url}{pick(ENDINGS)}"
         return pick([text] * 8 + [text[: chance.randrange(len(text))], None])
 
+    def member_list():
+        eids, roles = [*USERS.values(), "stranger"], TERMS["role"]
+        listed = [pick(MEMBERS).format(eid=pick(eids), role=pick(roles)) for _ in range(9)]
+        url = f"https://app.example.org/direct/site/{pick(sites[::3])}/memberships.json"
+        body = pick(MEMBER_LISTS).format(", ".join(listed + listed[:2]))
+        return "response", pick(TIMES), f"{body}\n200 {url}{pick(ENDINGS)}{pick(ENDINGS)}"
+
     page_sites = WORKSPACES * 2 + sites
     pages = [
         (f"p{n}", pick(page_sites), pick(TITLES), "0", pick([1, 2, 2, 3, None]), pick(FLAGS))
@@ -176,5 +195,8 @@ def write_odd_export(folder, seed=1):
             *(archived("realm_member", "realm_member", member) for _ in range(1500)),
         ],
         site_record=[record(number) for number in chance.sample(range(900), 900)],
-        raw_text=[(n, name, pick(TIMES), line) for n, (name, line) in enumerate(lines)],
+        raw_text=[
+            *((n, name, pick(TIMES), line) for n, (name, line) in enumerate(lines)),
+            *((-n, *member_list()) for n in range(1, 120)),
+        ],
     )

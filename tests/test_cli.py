@@ -20,13 +20,16 @@ COMMANDS = [
     "resync-site-users --dry-run",
     "remove-unknown-members --dry-run",
     "remove-unknown-members; undo-repair {list}",
-    "retire",
+    "retire; delete-retired",
+    "reinstate {list} --snapshot grants_20210601",
+    "review purge {list} --tsv",
+    f"remove-doubles {TOOL} --dry-run",
     "retype --to-type questionnaire --dry-run",
     f"roll-out {TOOL} --cohort {{list}} --dry-run",
     f"revert {TOOL} {{list}} --dry-run",
     "reposition Migration --position 1 --dry-run",
     "logged-revoke spring-2024",
-    "purge-in-portions spring-2024 {list} --portions 1",
+    "purge-in-portions spring-2024 {list} --portions 1; purge-progress spring-2024",
     "task ACTION_LOG_COUNT",
     "verify-purge {list}",
     "check-log",
@@ -45,6 +48,8 @@ COMMANDS = [
     "log-targets; export-table action_log; export-table action_log --version 0",
     "merge-migrations {export}/site_record.parquet",
     "inventory --tsv",
+    "flag-coverage",
+    "dormant-sites --days 30 --tsv",
     "rosters",
     "migration-status Wave",
     "plan-waves --waves 3 --tsv",

@@ -24,9 +24,11 @@ NEED_A_SNAPSHOT = {
     "grant_snapshot_diff",
     "list_restorable_grants",
     "list_restorable_grants_batch",
+    "reinstate_sites",
     "restore_grants_batch",
     "restore_grants_by_id",
     "run_all_batch_tasks",
+    "write_change_review",
 }
 
 

@@ -5,6 +5,8 @@ from sitesunset.changes import Update
 from sitesunset.operators.rollout import Tool
 from sitesunset.plans import sites
 from sitesunset.queries import rollout
+from sitesunset.queries import trial
+from tests.odd_export import write_export
 from tests.support import bag, ids
 
 TOOL = Tool("Move", "lms.iframe", "https://move.example.org/")
@@ -108,3 +110,38 @@ def test_only_a_project_with_just_the_evaluation_tool_is_retyped(environment):
     changed = bag(receipt.after["site"]) - bag(receipt.before["site"])
     assert changed == bag([("one", "Title", "evaluation", 1, None)])
     assert job.preview()["site"].rows.isEmpty()
+
+
+def test_removing_doubles_keeps_the_working_install_and_its_first_link(spark, tmp_path):
+    tool = trial.MIGRATION_TOOL
+    first, later, other = ("source", f"{tool.url}/z"), ("source", f"{tool.url}/a"), ("height", "9")
+
+    def install(tool_id, page_id, *properties, site="~a"):
+        return tool_id, page_id, site, tool.registration, 0, tool.title, None, list(properties)
+
+    pages = {"p1": "~a", "p2": "~a", "p3": "~a", "q1": "~b", "q2": "~b", "r1": "c", "r2": "c"}
+    export = write_export(
+        tmp_path,
+        site=[("~a", "", "myworkspace"), ("~b", "", "myworkspace"), ("c", "", "project")],
+        site_page=[(page, site, tool.title) for page, site in pages.items()],
+        site_tool=[
+            install("t1", "lost", first, other),
+            install("t2", "p1"),
+            install("t3", "p2", other, first, later, first),
+            install("t4", "r1", first, first, site="c"),
+            ("t5", "p3", "~a", "lms.chat"),
+        ],
+    )
+    env = trial.environment(spark, export)
+    job = sites.remove_double_installs(env, tool)
+
+    receipt = job.run()
+
+    pages = [("page", "~a", "p1", 0), ("page", "~b", "q2", 0)]
+    tools = [("tool", "~a", "t1", 2), ("tool", "~a", "t2", 0), ("links", "~a", "t3", 2)]
+    assert bag(job.summary(env, receipt)) == bag(pages + tools)
+    assert bag(receipt.after["site_page"].select("page_id")) == bag(["p2", "p3", "q1", "r1", "r2"])
+    assert bag(receipt.after["site_tool"].select("tool_id")) == bag(["t3", "t4", "t5"])
+    properties = receipt.after["tool_property"].select("tool_id", "prop_name", "prop_value")
+    assert bag(properties) == bag([("t3", *other), ("t3", *first), *[("t4", *first)] * 2])
+    assert job.summary(env, job.run()).isEmpty()
