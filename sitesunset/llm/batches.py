@@ -31,19 +31,25 @@ def _lower_case_table(separates: Callable[[bytes], bool]) -> bytes:
 
 _SPLIT_AT_SPACE = _lower_case_table(bytes.isspace)
 _SPLIT_AT_MARKS = _lower_case_table(lambda single: single.isascii() and not single.isalnum())
-# Spaces and punctuation of Latin-1 and of the general and CJK punctuation blocks.
-_WIDE_MARKS = re.compile(r"[\x80-\xbf\u2000-\u206f\u3000-\u303f]")
+# Spaces and punctuation of Latin-1 and of the general, CJK and full-width punctuation blocks.
+_WIDE_MARKS = re.compile(r"[\x80-\xbf\u2000-\u206f\u3000-\u303f\uff01-\uff0f\uff1a-\uff20]")
+# Scripts that put no space between words: Thai, Lao, Burmese, Khmer, kana and Han.
+_UNSPACED = re.compile(
+    r"[\u0e00-\u0eff\u1000-\u109f\u1780-\u17ff\u3040-\u30ff\u3400-\u9fff\U00020000-\U0003ffff]+"
+)
+# The length of the UTF-8 sequence that each byte starts.
+_SEQUENCE_BYTES = 1 + np.searchsorted([0xC0, 0xE0, 0xF0], np.arange(256), side="right")
 
 
 class Words(NamedTuple):
     """64-bit hashes of the words of several texts. Text i has `hashes[bounds[i]:bounds[i + 1]]`.
 
-    `beginnings` holds the first eight bytes of each word, the first one lowest.
+    `stems` are the hashes of the words' first letters, if those were asked for.
     """
 
     hashes: np.ndarray
     bounds: np.ndarray
-    beginnings: np.ndarray | None = None
+    stems: np.ndarray | None = None
 
     @property
     def counts(self) -> np.ndarray:
@@ -60,35 +66,43 @@ def spaced_words(texts: Texts) -> Words:
     return _hash_words([text.translate(_SPLIT_AT_SPACE) for text in texts])
 
 
-def plain_words(texts: Texts) -> Words:
-    """Runs of letters and digits, without regard to case."""
+def plain_words(texts: Texts, stem_letters: int = 0) -> Words:
+    """Runs of letters and digits, whatever their case. In a script without spaces, each letter."""
 
     def fold(text: bytes) -> bytes:
         if not text.isascii():
-            text = _WIDE_MARKS.sub(" ", text.decode(errors="replace").casefold()).encode()
+            unmarked = _WIDE_MARKS.sub(" ", text.decode(errors="replace").casefold())
+            text = _UNSPACED.sub(lambda run: f" {' '.join(run[0])} ", unmarked).encode()
         return text.translate(_SPLIT_AT_MARKS)
 
-    return _hash_words([fold(text) for text in texts])
+    return _hash_words([fold(text) for text in texts], stem_letters)
 
 
-def _hash_words(texts: Texts) -> Words:
+def _hash_words(texts: Texts, stem_letters: int = 0) -> Words:
     """Hash what stands between spaces, reading eight bytes at a time."""
     joined = b" ".join([*texts, b" " * 8])
-    edges = np.flatnonzero(np.diff(np.frombuffer(joined, np.uint8) != _SPACE, prepend=False))
-    starts, lengths = edges[::2], edges[1::2] - edges[::2]
+    letters = np.frombuffer(joined, np.uint8)
+    edges = np.flatnonzero(np.diff(letters != _SPACE, prepend=False))
+    starts, ends = edges[::2], edges[1::2]
     eights = np.ndarray(len(joined) - 7, "<u8", joined, strides=1)
 
-    def piece(at: np.ndarray, remaining: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    def piece(at: np.ndarray, remaining: np.ndarray) -> np.ndarray:
         own = eights[at] & _FIRST_BYTES.take(remaining, mode="clip")
-        return own, scramble(scramble(own) + remaining.astype(np.uint64))
-
-    beginnings, hashes = piece(starts, lengths)
-    long = np.flatnonzero(lengths > 8)
-    further = (lengths[long] - 1) // 8
-    word, skipped = np.repeat(long, further), 8 * ranges(np.ones_like(long), further)
-    np.add.at(hashes, word, piece(starts[word] + skipped, lengths[word] - skipped)[1])
+        return scramble(scramble(own) + remaining.astype(np.uint64))
+
+    def hashed(lengths: np.ndarray) -> np.ndarray:
+        hashes, long = piece(starts, lengths), np.flatnonzero(lengths > 8)
+        further = (lengths[long] - 1) // 8
+        word, skipped = np.repeat(long, further), 8 * ranges(np.ones_like(long), further)
+        np.add.at(hashes, word, piece(starts[word] + skipped, lengths[word] - skipped))
+        return hashes
+
+    stem_ends = starts
+    for _ in range(stem_letters):
+        stem_ends = np.minimum(stem_ends + _SEQUENCE_BYTES[letters[stem_ends]], ends)
     bounds = np.searchsorted(starts, offsets([len(text) + 1 for text in texts]))
-    return Words(hashes, bounds, beginnings)
+    stems = hashed(stem_ends - starts) if stem_letters else None
+    return Words(hashed(ends - starts), bounds, stems)
 
 
 def scramble(values: np.ndarray) -> np.ndarray:

@@ -1,23 +1,26 @@
 """Toxicity from two interpolated Kneser-Ney bigram models, of toxic and of ordinary text.
 
 Spark counts every bigram of the labelled texts. Toxic text is scarce, so two separate models would
-differ mostly by chance. They therefore share their counts: a word or bigram keeps the count of its
-own class only as far as the evidence marks it as toxic, and takes the pooled count otherwise.
-Evidence is the number of distinct words seen before it, to which copies of a text add nothing.
-Bigrams seen only once pass their count to the shared backoff weight, and the forms of a toxic stem
-count as one word, so that an inflection is known before it has been seen.
+differ mostly by chance. They therefore share their counts, and each multiplies them by its `lift`:
+
+    P(word | history) ~ (count - DISCOUNT) * lift(bigram) + backoff * continuation * lift(word)
+
+Bigrams seen only once pass their count to the history's backoff weight. An expression has lifts of
+its own only if the evidence marks it as toxic. Otherwise a bigram backs off to those of its word, a
+word that no ordinary text has to those of its stem, and anything else to 1. Evidence is counted as
+Kneser-Ney counts continuations: by the distinct words before an expression, and by the distinct
+forms of a stem. Copies of a text thus add none, and neither does a single word to its stem.
 
 A text's score is the difference of its two log-likelihoods per word, put through a logistic curve
-that is fitted to the labelled texts. Words are hashed, so all of them count. Frequent bigrams are
-sent to the tasks. All others stay in a table, which grows with the labelled text and is joined to
-the texts that are scored.
+that is fitted to the labelled texts. All shared terms cancel in that difference. What remains is a
+term per history and a table of the marked expressions, which grows with the labelled text.
 """
 
 from __future__ import annotations
 
-import pickle
 from collections.abc import Callable
 from contextvars import copy_context
+from math import log, log1p
 from typing import NamedTuple
 
 import numpy as np
@@ -25,14 +28,12 @@ import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from sitesunset.algorithms.joins import lookup
 from sitesunset.execution import materialize, short_lived_intermediates
 from sitesunset.llm.batches import (
     Batches,
     Texts,
-    Words,
     map_texts,
     offsets,
     plain_words,
@@ -40,81 +41,101 @@ from sitesunset.llm.batches import (
     text_chunks,
 )
 from sitesunset.llm.corpus import labelled_texts
-from sitesunset.llm.logistic import fit_curve, sigmoid
+from sitesunset.llm.logistic import fit_curve
 
 MAX_LABELLED_ROWS = 2_000_000
-WORD_BUCKETS = 2**21
-STEM_BYTES = 5
+STEM_LETTERS = 5
 DISCOUNT = 0.75
 MIN_COUNT = 2
-MAX_FREQUENT_BIGRAMS = 1_000_000
 # Before any evidence, one expression in 500 is taken to be toxic, which multiplies its odds by 50.
 MARKER_PRIOR, MARKER_ODDS = 0.002, 50.0
 # Counted with every text, so that one word cannot decide a short one.
 NEUTRAL_WORDS = 50
-_CONTEXT_BITS = 63
-_MAX_FILTER_BLOCKS, _BIGRAMS_PER_BLOCK = 2**20, 4
+# A table of more markers is joined to the texts instead of being sent to the tasks.
+MAX_RESIDENT_MARKERS = 1_000_000
+# A bigram is one number, made of hashes of its history, of its word's stem and of its whole word.
+HISTORIES, STEMS, FORMS = 2**20, 2**24, 2**19
+WORDS = STEMS * FORMS
+_CLASSES = ("ordinary", "toxic")
+_BIGRAM, _WORD, _HISTORY = range(3)
+_FILTER_BLOCKS = 2**20
 # Gains are summed as whole multiples of this, so that the order of the sum cannot change a score.
 _GAIN_UNIT = 2.0**-30
 
 
-class KneserNey(NamedTuple):
-    """Both models. Arrays with two rows have the ordinary class first.
+class Bigrams(NamedTuple):
+    """The `history` and the `word` at each place of some texts, and the words of each text."""
 
-    P(word | history) = (discounted[bigram] + backoff[history] * unigram[word]) / totals[history]
+    history: np.ndarray
+    word: np.ndarray
+    n_words: np.ndarray
+
+    @classmethod
+    def of(cls, texts: Texts) -> Bigrams:
+        words = plain_words(texts, STEM_LETTERS)
+        word = (words.stems % STEMS * FORMS + words.hashes % FORMS).astype(np.int64)
+        as_history = (words.hashes % (HISTORIES - 1)).astype(np.int64) + 1
+        return cls(_preceding(as_history, words.counts), word, words.counts)
+
+    @property
+    def keys(self) -> np.ndarray:
+        return self.history * WORDS + self.word
 
-    Only the frequent `bigrams` are listed. The totals also cover those in `RareBigrams`.
-    """
 
-    toxic_stems: pd.Index
-    bigrams: pd.Index
-    discounted: np.ndarray
-    backoff: np.ndarray
-    unigram: np.ndarray
-    totals: np.ndarray
-
-    def probabilities(self, history: np.ndarray, word: np.ndarray) -> np.ndarray:
-        own = self.discounted.take(self.bigrams.get_indexer(history * WORD_BUCKETS + word), axis=1)
-        backed_off = self.backoff[history] * self.unigram.take(word, axis=1)
-        return (own + backed_off) / self.totals.take(history, axis=1)
-
-    def gains(self, texts: Texts, rare_filter: np.ndarray) -> tuple:
-        """Per text: its words, its gain in log-likelihood, and the bigrams that may add to that."""
-        words = plain_words(texts)
-        word, owners = _buckets(words, self.toxic_stems), words.owners
-        history = _preceding(word, words)
-        ordinary, toxic = np.log(self.probabilities(history, word))
-        bigrams = history * WORD_BUCKETS + word
-        block, bits = _filter_bits(bigrams, len(rare_filter))
-        doubtful = rare_filter[block] & bits == bits
-        rare = _tally(owners[doubtful], bigrams[doubtful], len(texts))
-        return words.counts, np.bincount(owners, toxic - ordinary, len(texts)).astype(float), rare
-
-
-class RareBigrams(NamedTuple):
-    """A stored table of each rare `bigram` and the `gain` that it adds to its backed-off ratio.
-
-    Its Bloom filter keeps unknown bigrams out of the join. The filter's size is bounded; when it
-    fills up, more bigrams are shuffled and the scores stay the same.
+class LogRatio(NamedTuple):
+    """log P(word | history) of the toxic model less that of the ordinary one, as a sum of gains.
+
+    One is that of the history. The stored table `markers` adds a `gain` for each `expression` that
+    it lists: the bigram, the word or its stem.
     """
 
-    table: DataFrame
-    bloom_filter: np.ndarray
+    history_gains: np.ndarray
+    markers: DataFrame
+
+    def per_word(self, rows: DataFrame) -> DataFrame:
+        """Replace `text` by `log_ratio`. No text is shuffled, however many markers there are."""
+        if self.markers.count() <= MAX_RESIDENT_MARKERS:
+            summed = self._scan(rows, self.markers, lambda found: np.zeros(found.shape, bool))
+        else:
+            scanned = self._scan(rows, self.markers.limit(0), _bloom_filter(self.markers))
+            scanned = materialize(scanned.withColumn("row", F.monotonically_increasing_id()))
+            found = lookup(scanned.select("row", F.inline("doubtful")), self.markers, "expression")
+            added = found.groupBy("row").agg(F.sum("gain").alias("added"))
+            summed = scanned.join(added, "row", "left")
+            summed = summed.withColumn("gain", F.expr("gain + nvl(added, 0)"))
+        log_ratio = F.col("gain") * _GAIN_UNIT / (F.col("n_words") + NEUTRAL_WORDS)
+        return summed.select(*rows.drop("text").columns, log_ratio.alias("log_ratio"))
+
+    def _scan(self, rows: DataFrame, resident: DataFrame, may_be_listed: Callable) -> DataFrame:
+        (expressions, gains), history_gains = _fetch(resident), self.history_gains
+        # An expression that is not listed is looked up at -1, where a zero stands.
+        index, gains = pd.Index(expressions), np.append(gains, 0)
+
+        def compute(texts: Texts) -> tuple:
+            history, word, n_words = bigrams = Bigrams.of(texts)
+            found = np.column_stack([bigrams.keys, _word_key(word), _stem_key(word // FORMS)])
+            own = gains[index.get_indexer(found.ravel())].reshape(found.shape).sum(axis=1)
+            bounds, doubtful = offsets(n_words), may_be_listed(found)
+            listed = pa.StructArray.from_arrays([found[doubtful]], ["expression"])
+            lists = pa.ListArray.from_arrays(offsets(doubtful.sum(axis=1))[bounds], listed)
+            return n_words, np.diff(offsets(own + history_gains[history])[bounds]), lists
+
+        columns = "n_words long, gain long, doubtful array<struct<expression: long>>"
+        return map_texts(rows, compute, columns)
 
 
 class ToxicityModel(NamedTuple):
-    language_models: KneserNey
-    rare_bigrams: RareBigrams
+    log_ratio: LogRatio
     slope: float
     intercept: float
 
     def score(self, docs: DataFrame) -> DataFrame:
         """Per row: `doc_id`, `log_ratio` per word and `score`, from 0 to 1.
 
-        A null text or one without words has the ratio 0. Equal texts get equal scores.
+        A null text or one without words has the ratio 0. Equal texts get equal scores, once for
+        each row. Other columns are ignored, and an empty table stays empty.
         """
-        texts = docs.select("doc_id", "text")
-        rated = _with_log_ratio(texts, self.language_models, self.rare_bigrams)
+        rated = self.log_ratio.per_word(docs.select("doc_id", "text"))
         logit = self.slope * F.col("log_ratio") + self.intercept
         return rated.withColumn("score", 1 / (1 + F.exp(-logit)))
 
@@ -131,243 +152,198 @@ def fit_toxicity(
     labelled = labelled.selectExpr("label = 1 AS toxic", "text")
     outside = copy_context()
     with short_lived_intermediates():
-        stems = _toxic_stems(labelled)
-        models, unlisted = _estimate(materialize(count_bigrams(labelled, stems)), stems)
+        history_gains, markers = _estimate(materialize(_tallies(count_bigrams(labelled))))
         # This table is part of the model, so it must outlive the block.
-        rare = outside.run(_rare_bigrams, unlisted, models)
-        rated = _with_log_ratio(labelled, models, rare)
-        histogram = rated.groupBy(F.round("log_ratio", 3), "toxic").count()
-        return ToxicityModel(models, rare, *fit_curve(histogram.collect()))
+        log_ratio = LogRatio(history_gains, outside.run(materialize, markers))
+        histogram = log_ratio.per_word(labelled).groupBy(F.round("log_ratio", 3), "toxic").count()
+        return ToxicityModel(log_ratio, *fit_curve(histogram.collect()))
 
 
-def count_bigrams(labelled: DataFrame, toxic_stems: pd.Index) -> DataFrame:
+def count_bigrams(labelled: DataFrame) -> DataFrame:
     """Per `bigram`: its `ordinary` and `toxic` counts, and its distinct toxic `contexts`."""
 
-    def bigrams(words: Words) -> tuple[np.ndarray, np.ndarray]:
-        word = _buckets(words, toxic_stems)
-        history = _preceding(word, words)
-        return history * WORD_BUCKETS + word, _preceding(history, words)
-
-    return _count(labelled, "bigram", bigrams)
-
-
-def _toxic_stems(labelled: DataFrame) -> pd.Index:
-    """The stems that are more likely than not to mark toxicity. No others are fetched."""
+    def ordinary(batches: Batches) -> Batches:
+        for _, texts in text_chunks(batches):
+            counted = np.unique(Bigrams.of(texts).keys, return_counts=True)
+            yield pa.record_batch(list(counted), ["bigram", "ordinary"])
 
-    def stems(words: Words) -> tuple[np.ndarray, np.ndarray]:
-        return _stems(words), _preceding(words.hashes.view(np.int64), words)
+    def toxic(batches: Batches) -> Batches:
+        for _, texts in text_chunks(batches):
+            bigrams = Bigrams.of(texts)
+            contexts = _preceding(bigrams.history, bigrams.n_words)
+            yield pa.record_batch([bigrams.keys, contexts], ["bigram", "context"])
 
-    counts = materialize(_count(labelled, "stem", stems).where(_pooled() >= MIN_COUNT))
-    share = _table_share(counts)
+    plain = labelled.where("NOT toxic").mapInArrow(ordinary, "bigram long, ordinary long")
+    in_context = labelled.where("toxic").mapInArrow(toxic, "bigram long, context long")
+    in_context = in_context.groupBy("bigram", "context").count()
+    both = plain.selectExpr("*", "0L AS toxic", "0L AS contexts")
+    both = both.union(in_context.selectExpr("bigram", "0L", "count", "1L"))
+    return both.groupBy("bigram").sum(*both.columns[1:]).toDF(*both.columns)
 
-    def markers(stem, ordinary, toxic, contexts) -> tuple[np.ndarray]:
-        return (stem[_marker_chance(ordinary, contexts, share) > 0.5],)
 
-    return pd.Index(*_fetch(_map_columns(counts, markers, "stem long")))
+def _tallies(bigrams: DataFrame) -> DataFrame:
+    """The repeated bigrams, the continuation counts of the words, and the totals of the histories.
 
-
-def _count(labelled: DataFrame, name: str, occurrences: Callable[[Words], tuple]) -> DataFrame:
-    """Count expressions by class. `occurrences` gives them, and the word before each.
-
-    Each of those words sets one bit, and the number of distinct ones is estimated from the bits.
+    Most bigrams are seen once. They count in the last two and need no row of their own.
     """
-
-    def count(batches: Batches) -> Batches:
-        for chunk, texts in text_chunks(batches):
-            words = plain_words(texts)
-            expression, context = occurrences(words)
-            toxic = np.repeat(chunk["toxic"].to_numpy(zero_copy_only=False), words.counts)
-            distinct, at = np.unique(expression, return_inverse=True)
-            bits = np.zeros_like(distinct)
-            np.bitwise_or.at(bits, at[toxic], 1 << context[toxic] % _CONTEXT_BITS)
-            counts = (np.bincount(at[own], minlength=len(distinct)) for own in (~toxic, toxic))
-            yield pa.record_batch([distinct, *counts, bits], names)
-
-    names = [name, "ordinary", "toxic", "bits"]
-    partial = labelled.mapInArrow(count, ", ".join(f"{column} long" for column in names))
-    contexts = -_CONTEXT_BITS * F.log(1 - F.bit_count(F.bit_or("bits")) / _CONTEXT_BITS)
-    return partial.groupBy(name).agg(
-        F.sum("ordinary").alias("ordinary"),
-        F.sum("toxic").alias("toxic"),
-        F.least(F.sum("toxic"), F.rint(contexts).cast("long")).alias("contexts"),
+    counted = bigrams.withColumn("count", F.col("ordinary") + F.col("toxic"))
+    repeated = f"count >= {MIN_COUNT}"
+    levels = (
+        f"IF({repeated}, {_BIGRAM}, NULL), bigram, ordinary, contexts, count",
+        f"{_WORD}, bigram % {WORDS}, least(ordinary, 1), least(toxic, 1), 1L",
+        f"{_HISTORY}, bigram DIV {WORDS}, IF({repeated}, 0, count), bigint({repeated}), count",
     )
+    rows = counted.selectExpr(f"stack(3, {', '.join(levels)}) AS (level, key, a, b, c)").dropna()
+    return rows.groupBy("level", "key").sum("a", "b", "c").toDF(*rows.columns)
+
+
+def _estimate(tallies: DataFrame) -> tuple[np.ndarray, DataFrame]:
+    """The gains of the histories and of the markers."""
+
+    def level(number: int, *names: str) -> DataFrame:
+        return tallies.where(F.col("level") == number).drop("level").toDF(*names)
+
+    words = level(_WORD, "word", *_CLASSES, "types")
+    words = words.withColumn("stem", F.expr(f"word DIV {FORMS}"))
+    bigrams = level(_BIGRAM, "bigram", *_CLASSES, "count")
+    bigrams = bigrams.selectExpr("*", f"bigram % {WORDS} AS word", f"bigram DIV {WORDS} AS history")
+    histories = level(_HISTORY, "history", "singles", "repeated", "seen")
+    histories = histories.withColumn("backoff", F.col("singles") + DISCOUNT * F.col("repeated"))
+    totals = words.agg(F.count("*"), *map(F.sum, (*_CLASSES, "types"))).first()
+    n_words, ordinary, toxic, n_types = (total or 0 for total in totals)
+    evidence = _Evidence(toxic / (ordinary + toxic) if ordinary else 1.0)
+    # What is discounted from the continuation counts is spread over all words that can be.
+    unseen = DISCOUNT * n_words / max(n_types, 1) / WORDS
+    continuation = (F.col("types") - DISCOUNT) / n_types + unseen
+
+    stems, lifted_words = _lift_words(words, evidence)
+    excess = [
+        lifted_words.select(continuation.alias("mass"), F.col("word_lift").alias("lift")),
+        stems.select((FORMS - F.col("forms")) * unseen, "stem_lift"),
+    ]
+    added = excess[0].union(excess[1]).agg(*_added(F.col("mass"))).fillna(0).first()
+
+    known = lookup(bigrams, lifted_words.select("word", "word_lift"), "word", "left")
+    lifted = known.where(evidence.marks | F.col("word_lift").isNotNull())
+    lifted = lifted.withColumn("word_lift", _or_even("word_lift"))
+    lifted = materialize(lifted.withColumn("lift", evidence.lift(F.col("word_lift"))))
+
+    marked = materialize(lifted.where(evidence.marks))
+    marked = lookup(marked, words.select("word", "types"), "word")
+    backed_off = F.col("backoff") * continuation
+    blend = _per_class(
+        lambda own: (F.col("count") - DISCOUNT) * F.col("lift")[own] / F.col("word_lift")[own]
+        + backed_off
+    )
+    markers = [
+        lookup(marked, histories, "history").select("bigram", _gain(blend)),
+        lifted_words.select(_word_key(F.col("word")), _gain("word_lift") - _gain("stem_lift")),
+        stems.select(_stem_key(F.col("stem")), _gain("stem_lift")),
+    ]
+    listed = markers[0].union(markers[1]).union(markers[2]).toDF("expression", "gain")
+    return _history_gains(histories, lifted, added), listed.where("gain != 0")
 
 
-def _pooled() -> Column:
-    return F.col("ordinary") + F.col("toxic")
-
-
-def _estimate(counts: DataFrame, toxic_stems: pd.Index) -> tuple[KneserNey, DataFrame]:
-    """The models, and the discounted counts of the bigrams that they have no room to list."""
-
-    def by_history(rows: DataFrame, *columns: Column | str) -> list[np.ndarray]:
-        histories = rows.groupBy(F.expr(f"int(bigram DIV {WORD_BUCKETS})"))
-        history, *sums = _fetch(histories.agg(*map(F.sum, columns)))
-        return [np.bincount(history, own, WORD_BUCKETS) for own in sums]
-
-    unigram, word_lift = _continuation_model(counts)
-    discounted = materialize(_discount(counts.where(_pooled() >= MIN_COUNT), word_lift))
-    (seen,) = by_history(counts, _pooled())
-    kept, *lifted = by_history(discounted, F.col("pooled") - DISCOUNT, "ordinary", "toxic")
-    backoff = np.maximum(seen - kept, DISCOUNT)
-
-    pooled, types = _fetch(discounted.groupBy("pooled").count().orderBy(F.desc("pooled")))
-    too_many = types.cumsum() > MAX_FREQUENT_BIGRAMS
-    is_frequent = F.col("pooled") > int(pooled[too_many].max(initial=0))
-    bigrams, *own = _fetch(discounted.where(is_frequent).drop("pooled"))
-    # A bigram that is not listed is looked up at -1, where a zero stands.
-    tables = (np.pad(own, [(0, 0), (0, 1)]), backoff, unigram, backoff + lifted)
-    models = KneserNey(toxic_stems, pd.Index(bigrams), *(np.asarray(t, np.float32) for t in tables))
-    return models, discounted.where(~is_frequent).drop("pooled")
-
-
-def _discount(counts: DataFrame, word_lift: np.ndarray) -> DataFrame:
-    """Per `bigram`: its `pooled` count, and its discounted `ordinary` and `toxic` ones."""
-    share, unpack = _table_share(counts), _pack(word_lift)
-
-    def discount(bigram, ordinary, toxic, contexts) -> tuple[np.ndarray, ...]:
-        lift = _lift(ordinary, contexts, share, unpack()[0][:, bigram % WORD_BUCKETS])
-        return bigram, ordinary + toxic, *((ordinary + toxic - DISCOUNT) * lift).astype(np.float32)
-
-    return _map_columns(counts, discount, "bigram long, pooled long, ordinary float, toxic float")
-
-
-def _rare_bigrams(discounted: DataFrame, models: KneserNey) -> RareBigrams:
-    unpack = _pack(models.backoff, models.unigram)
-    n_blocks = min(discounted.count() // _BIGRAMS_PER_BLOCK + 1, _MAX_FILTER_BLOCKS)
-
-    def gains(bigram, *own) -> tuple[np.ndarray, np.ndarray]:
-        (backoff, unigram), (history, word) = unpack(), np.divmod(bigram, WORD_BUCKETS)
-        ordinary, toxic = np.log1p(np.array(own, float) / backoff[history] / unigram[:, word])
-        return bigram, np.rint((toxic - ordinary) / _GAIN_UNIT).astype(np.int64)
-
-    def marks(bigram, gain) -> tuple[np.ndarray, np.ndarray]:
-        return _filter_bits(bigram, n_blocks)
-
-    table = materialize(_map_columns(discounted, gains, "bigram long, gain long"))
-    marked = _map_columns(table, marks, "block long, bits long")
-    block, bits = _fetch(marked.groupBy("block").agg(F.bit_or("bits")))
-    bloom_filter = np.zeros(n_blocks, np.int64)
-    bloom_filter[block] = bits
-    return RareBigrams(table, bloom_filter)
-
-
-def _filter_bits(bigrams: np.ndarray, n_blocks: int) -> tuple[np.ndarray, np.ndarray]:
-    """Each bigram's block of a Bloom filter, and the bits that it sets there."""
-    hashes = scramble(bigrams.view(np.uint64)).view(np.int64)
-    bits = 1 << (hashes & 63) | 1 << (hashes >> 6 & 63) | 1 << (hashes >> 12 & 63)
-    return (hashes >> 18) % n_blocks, bits
+class _Evidence(NamedTuple):
+    """Judges the columns `ordinary` and `toxic`, given the toxic `share` of all evidence."""
 
+    share: float
 
-def _continuation_model(counts: DataFrame) -> tuple[np.ndarray, np.ndarray]:
-    """Each class's lower-order distribution, from the number of distinct words before a word."""
-    by_word = counts.groupBy(F.expr(f"int(bigram % {WORD_BUCKETS})"))
-    types = (F.count_if(F.col(name) > 0).cast("float") for name in ("ordinary", "toxic"))
-    word, ordinary, toxic = _fetch(by_word.agg(*types))
-    lift = np.ones((2, WORD_BUCKETS), np.float32)
-    lift[:, word] = _lift(ordinary, toxic, _share(ordinary, toxic), 1.0)
-    unigram = np.full_like(lift, DISCOUNT * max(len(word), 1) / WORD_BUCKETS)
-    unigram[:, word] += (ordinary + toxic - DISCOUNT) * lift[:, word]
-    unigram /= unigram.sum(axis=1, keepdims=True, dtype=float)
-    return unigram, lift
+    @property
+    def log_odds(self) -> Column:
+        against = (F.col("ordinary") + F.col("toxic")) * log1p(self.share * (MARKER_ODDS - 1))
+        return F.col("toxic") * log(MARKER_ODDS) - against + log(MARKER_PRIOR)
 
+    @property
+    def marks(self) -> Column:
+        return self.log_odds > 0
 
-def _share(ordinary: np.ndarray, toxic: np.ndarray) -> float:
-    return float(toxic.sum() / max(ordinary.sum() + toxic.sum(), 1))
+    def lift(self, shared: Column) -> Column:
+        """`shared`, which for a marker gives way to its own counts by how sure it is to be one."""
+        sure = F.when(self.marks, 1 / (1 + F.exp(-self.log_odds))).otherwise(0)
+        shares = {"ordinary": max(1 - self.share, 1e-9), "toxic": max(self.share, 1e-9)}
+        pooled = F.col("ordinary") + F.col("toxic") + 1
+        return _per_class(
+            lambda own: sure * (F.col(own) / shares[own] + 1) / pooled + (1 - sure) * shared[own]
+        )
 
 
-def _table_share(counts: DataFrame) -> float:
-    return _share(*_fetch(counts.groupBy().sum("ordinary", "toxic").fillna(0)))
+def _lift_words(words: DataFrame, evidence: _Evidence) -> tuple[DataFrame, DataFrame]:
+    """The marked stems, and the words that are marked themselves or by their stem."""
+    forms = (F.count_if(F.col(own) > 0).alias(own) for own in _CLASSES)
+    stems = words.groupBy("stem").agg(*forms, F.count("*").alias("forms")).where(evidence.marks)
+    stems = materialize(stems.select("stem", "forms", evidence.lift(_or_even()).alias("stem_lift")))
+    words = lookup(words, stems, "stem", "left")
+    inherited = _or_even(F.when(F.col("ordinary") == 0, F.col("stem_lift")))
+    lifts = {"word_lift": evidence.lift(inherited), "stem_lift": _or_even("stem_lift")}
+    lifted = words.where(evidence.marks | F.col("forms").isNotNull()).withColumns(lifts)
+    return stems, materialize(lifted)
 
 
-def _marker_chance(ordinary: np.ndarray, toxic: np.ndarray, share: float) -> np.ndarray:
-    """The posterior probability that an expression with this evidence marks toxicity."""
-    against = (ordinary + toxic) * np.log1p(share * (MARKER_ODDS - 1))
-    return sigmoid(toxic * np.log(MARKER_ODDS) - against + np.log(MARKER_PRIOR))
+def _history_gains(histories: DataFrame, lifted: DataFrame, added: tuple) -> np.ndarray:
+    """From the sums that make each model a distribution. The lifts have `added` to the words'."""
+    history, *counts = _fetch(histories.select("history", "seen", "backoff"))
+    seen, backoff = totals = np.ones((2, HISTORIES))
+    totals[:, history] = counts
+    sums = seen + np.outer(added, backoff)
+    history, *more = _fetch(lifted.groupBy("history").agg(*_added(F.col("count") - DISCOUNT)))
+    sums[:, history] += more
+    return np.rint(np.log(sums[0] / sums[1]) / _GAIN_UNIT).astype(np.int64)
 
 
-def _lift(
-    ordinary: np.ndarray, toxic: np.ndarray, share: float, shared: np.ndarray | float
-) -> np.ndarray:
-    """The factors that turn pooled counts into each class's, given the toxic `share` of all.
+def _added(mass: Column) -> list[Column]:
+    return [F.sum(mass * (F.col("lift")[own] - 1)).alias(own) for own in _CLASSES]
 
-    They are `shared` for an expression that is no marker of toxicity, follow its own counts for one
-    that is, and lie in between by the posterior probability that it is one.
-    """
-    if not 0 < share < 1:
-        return np.broadcast_to(shared, (2, len(toxic)))
-    marker = _marker_chance(ordinary, toxic, share)
-    own = np.stack([ordinary / (1 - share) + 1, toxic / share + 1]) / (ordinary + toxic + 1)
-    return marker * own + (1 - marker) * shared
 
+def _per_class(value: Callable[[str], Column]) -> Column:
+    return F.struct(*(value(own).alias(own) for own in _CLASSES))
 
-def _with_log_ratio(rows: DataFrame, models: KneserNey, rare: RareBigrams) -> DataFrame:
-    """Replace `text` by `log_ratio`. Of a text, only the counts of rare bigrams are shuffled."""
-    unpack = _pack(rare.bloom_filter, *models)
 
-    def gains(texts: Texts) -> tuple:
-        bloom_filter, *tables = unpack()
-        return KneserNey(*tables).gains(texts, bloom_filter)
+def _or_even(*lifts: Column | str) -> Column:
+    return F.coalesce(*lifts, _per_class(lambda own: F.lit(1.0)))
 
-    columns = "n_words long, gain double, rare array<struct<bigram: long, times: long>>"
-    scanned = map_texts(rows, gains, columns).withColumn("row", F.monotonically_increasing_id())
-    scanned = materialize(scanned)
-    known = lookup(scanned.select("row", F.inline("rare")), rare.table, "bigram")
-    added = known.groupBy("row").agg((F.expr("sum(times * gain)") * _GAIN_UNIT).alias("added"))
-    log_ratio = F.expr(f"(gain + nvl(added, 0)) / (n_words + {NEUTRAL_WORDS})").alias("log_ratio")
-    return scanned.join(added, "row", "left").select(*rows.drop("text").columns, log_ratio)
 
+def _gain(lift: Column | str) -> Column:
+    lift = F.col(lift) if isinstance(lift, str) else lift
+    return F.round(F.log(lift["toxic"] / lift["ordinary"]) / _GAIN_UNIT).cast("long")
 
-def _tally(owners: np.ndarray, bigrams: np.ndarray, n_texts: int) -> pa.Array:
-    """For each text, a list of each distinct `bigram` and the `times` that it has it."""
-    codes, distinct = pd.factorize(bigrams)
-    pairs, times = np.unique(owners * len(distinct) + codes, return_counts=True)
-    owner, code = np.divmod(pairs, len(distinct))
-    counted = pa.StructArray.from_arrays([distinct[code], times], ["bigram", "times"])
-    return pa.ListArray.from_arrays(offsets(np.bincount(owner, minlength=n_texts)), counted)
 
+def _word_key(word: np.ndarray | Column) -> np.ndarray | Column:
+    """As expressions, words are the numbers just below 0, stems the next, and bigrams the rest."""
+    return -1 - word
 
-def _pack(*tables) -> Callable[[], list]:
-    """Gives `tables` back in a task. They travel compressed, since most buckets are alike."""
-    pickled = pickle.dumps(tables)
-    packed, size = pa.compress(pickled, "zstd", asbytes=True), len(pickled)
-    unpacked = []
 
-    def unpack() -> list:
-        if not unpacked:
-            unpacked.extend(pickle.loads(pa.decompress(packed, size, "zstd")))
-        return unpacked
+def _stem_key(stem: np.ndarray | Column) -> np.ndarray | Column:
+    return -1 - WORDS - stem
 
-    return unpack
 
+def _bloom_filter(markers: DataFrame) -> Callable[[np.ndarray], np.ndarray]:
+    """A test of bounded size. As it fills up more is shuffled, and the scores stay the same."""
 
-def _map_columns(rows: DataFrame, compute: Callable[..., tuple], columns: str) -> DataFrame:
-    """The `columns`, given in DDL, that `compute` makes of the arrays of all columns of `rows`."""
-    schema = StructType.fromDDL(columns)
+    def place(expressions: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        hashes = scramble(expressions.view(np.uint64)).view(np.int64)
+        bits = 1 << (hashes & 63) | 1 << (hashes >> 6 & 63) | 1 << (hashes >> 12 & 63)
+        return (hashes >> 18) % _FILTER_BLOCKS, bits
 
-    def task(batches: Batches) -> Batches:
+    def mark(batches: Batches) -> Batches:
         for batch in batches:
-            arrays = compute(*(column.to_numpy() for column in batch.columns))
-            yield pa.record_batch(list(arrays), schema.names)
-
-    return rows.mapInArrow(task, schema)
-
-
-def _stems(words: Words) -> np.ndarray:
-    return (words.beginnings & np.uint64(256**STEM_BYTES - 1)).view(np.int64)
+            yield pa.record_batch(list(place(batch["expression"].to_numpy())), ["block", "bits"])
 
+    def may_be_listed(expressions: np.ndarray) -> np.ndarray:
+        block, bits = place(expressions)
+        return blocks[block] & bits == bits
 
-def _buckets(words: Words, toxic_stems: pd.Index) -> np.ndarray:
-    """Bucket 0 stands for the start of a text."""
-    hashes, stems = words.hashes.copy(), _stems(words)
-    merged = toxic_stems.get_indexer(stems) >= 0
-    hashes[merged] = scramble(stems[merged].view(np.uint64))
-    return (hashes % np.uint64(WORD_BUCKETS - 1)).astype(np.int64) + 1
+    marks = markers.mapInArrow(mark, "block long, bits long")
+    filled, set_bits = _fetch(marks.groupBy("block").agg(F.bit_or("bits")))
+    blocks = np.zeros(_FILTER_BLOCKS, np.int64)
+    blocks[filled] = set_bits
+    return may_be_listed
 
 
-def _preceding(buckets: np.ndarray, words: Words) -> np.ndarray:
-    shifted = np.roll(buckets, 1)
-    shifted[words.bounds[:-1][words.counts > 0]] = 0
+def _preceding(values: np.ndarray, n_words: np.ndarray) -> np.ndarray:
+    """The value one place earlier in the same text. The start of a text is 0."""
+    shifted = np.roll(values, 1)
+    shifted[offsets(n_words)[:-1][n_words > 0]] = 0
     return shifted
 
 

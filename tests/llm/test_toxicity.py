@@ -1,11 +1,12 @@
 import random
+from collections import Counter, defaultdict
+from math import exp, log, log1p
 
 import numpy as np
-import pandas as pd
 import pytest
 
 from sitesunset.llm import toxicity
-from sitesunset.llm.toxicity import WORD_BUCKETS, count_bigrams, fit_toxicity
+from sitesunset.llm.toxicity import FORMS, WORDS, Bigrams, count_bigrams, fit_toxicity
 from tests.llm.support import ODD_ROWS, documents, prose
 from tests.support import bag, frame
 
@@ -40,13 +41,94 @@ def test_held_out_texts_are_told_apart(spark, model):
     assert caught[0] <= 0.02 and caught[1] >= 0.95
 
 
-def test_an_unseen_form_of_an_insult_counts_like_the_insult(spark, model):
-    rows = [(1, f"{prose(1)} the {word} of the {word}") for word in ("grubnik", "grubniks")]
-    ((score, times),) = bag(model.score(documents(spark, rows)).select("score")).items()
-    assert times == 2 and score > 0.5
+def log_ratios(spark, model, texts):
+    scored = model.score(documents(spark, list(enumerate(texts)))).orderBy("doc_id")
+    return [row.log_ratio for row in scored.collect()]
+
+
+def plain_log_ratios(labelled, texts):
+    """Both models written out in full, with each distribution summed over all words."""
+
+    def places(text):
+        history, word, _ = Bigrams.of([text.encode()])
+        return list(zip([0, *history.tolist()], history.tolist(), word.tolist()))
+
+    def lifts(ordinary, toxic, shared):
+        log_odds = toxic * log(50) - (ordinary + toxic) * log1p(49 * share) + log(0.002)
+        sure = 1 / (1 + exp(-log_odds)) if log_odds > 0 else 0
+        own = np.array([ordinary / (1 - share) + 1, toxic / share + 1]) / (ordinary + toxic + 1)
+        return sure * own + (1 - sure) * shared
+
+    def stem_lifts(stem):
+        return lifts(*(len(forms[label, stem]) for label in (0, 1)), 1)
+
+    def word_lifts(word):
+        ordinary, toxic = (len(before[label, word]) for label in (0, 1))
+        return lifts(ordinary, toxic, 1 if ordinary else stem_lifts(word // FORMS))
+
+    def lower_order(word):
+        return (max(types[word] - 0.75, 0) / types.total() + unseen) * word_lifts(word)
+
+    def discounted(history, word):
+        count = following[history][word]
+        own = lifts(calm[history, word], len(contexts[history, word]), word_lifts(word))
+        return (count > 1) * (count - 0.75) * own
+
+    def gain(history, word):
+        backoff = sum(0.75 if count > 1 else 1 for count in following[history].values()) or 1
+        whole = backoff * lower_total + sum(discounted(history, w) for w in following[history])
+        ordinary, toxic = (discounted(history, word) + backoff * lower_order(word)) / whole
+        return log(toxic / ordinary)
+
+    following, calm = defaultdict(Counter), Counter()
+    before, forms, contexts = (defaultdict(set) for _ in range(3))
+    for own_text, label in labelled:
+        for context, history, word in places(own_text):
+            following[history][word] += 1
+            calm[history, word] += 1 - label
+            before[label, word].add(history)
+            forms[label, word // FORMS].add(word)
+            contexts[history, word].update([context] * label)
+    sizes = [sum(len(own) for key, own in before.items() if key[0] == label) for label in (0, 1)]
+    types = Counter(word for words in following.values() for word in words)
+    share, unseen = sizes[1] / sum(sizes), 0.75 * len(types) / types.total() / WORDS
+    stems = Counter(word // FORMS for word in types)
+    lower_total = sum(map(lower_order, types)) + unseen * (WORDS - FORMS * len(stems))
+    lower_total += sum(unseen * (FORMS - seen) * stem_lifts(stem) for stem, seen in stems.items())
+    return [sum(gain(*at[1:]) for at in places(t)) / (len(places(t)) + 50) for t in texts]
+
+
+# One insult comes in many forms and two in only one. A harmless word starts like the first.
+FORMED = [*(f"snarf{ending}" for ending in "a e i o u y le er ed ing".split()), "grubnik", "дурак"]
+LESSONS = [
+    *((f"{prose(n, 20)} {FORMED[n % 12]} {prose(-n, 9)} babaka babale", 1) for n in range(72)),
+    *((prose(n, 60).replace("babaka babale", "snarfield"), 0) for n in range(100, 500)),
+    *[("the snarfield", 0), (text(3, 1), 1)] * 3,
+]
+PROBES = "snarfish snarfield grubnik grubnest дурак душа духи дуэт книга".split()
 
 
-def test_much_unrelated_text_does_not_erase_a_rare_phrase_or_stem(spark):
+@pytest.fixture(scope="module")
+def taught(spark):
+    texts, labels = zip(*LESSONS)
+    docs = documents(spark, list(enumerate(texts)))
+    return fit_toxicity(docs, labels_of(spark, list(enumerate(labels))))
+
+
+def test_the_ratios_are_those_of_two_models_written_out_in_full(spark, taught):
+    texts = [*PROBES, *(lesson for lesson, _ in LESSONS[66:78]), text(21, 1), ""]
+    expected = plain_log_ratios(LESSONS, texts)
+    assert log_ratios(spark, taught, texts) == pytest.approx(expected, abs=1e-8)
+
+
+def test_only_a_stem_with_many_toxic_forms_speaks_for_an_unseen_word(spark, taught):
+    ratios = dict(zip(PROBES, log_ratios(spark, taught, PROBES)))
+    harmless = ratios["книга"]
+    assert min(ratios.pop(word) for word in ("snarfish", "grubnik", "дурак")) > harmless + 0.05
+    assert set(ratios.values()) == {harmless}
+
+
+def test_much_unrelated_text_does_not_erase_a_rare_phrase_or_word(spark):
     rude = [(n, f"{prose(n)} {INSULTS[3 * (n % 2)]} {prose(-n)}") for n in range(1, 21)]
     calm = [(n, prose(n, 200).replace(INSULTS[3], "")) for n in range(21, 400)]
     # These 16 million words make what was seen ten times rarer than one in a million.
@@ -54,32 +136,17 @@ def test_much_unrelated_text_does_not_erase_a_rare_phrase_or_stem(spark):
     docs = documents(spark, rude + calm).select("doc_id", "text").union(filler)
     model = fit_toxicity(docs, docs.selectExpr("doc_id", "int(doc_id < 21) AS label"))
 
-    endings = ["babale babaka", "babaka babale", "grubnik", "grubniks"]
-    scored = model.score(documents(spark, list(enumerate(endings)))).orderBy("doc_id")
-    harmless, phrase, insult, inflected = (row.log_ratio for row in scored.collect())
+    probes = ["babale babaka", "babaka babale", "grubnik"]
+    harmless, phrase, insult = log_ratios(spark, model, probes)
 
-    assert phrase > harmless + 0.05
-    assert inflected == insult
+    assert min(phrase, insult) > harmless + 0.05
 
 
-def test_scores_do_not_depend_on_which_bigrams_are_sent_to_the_tasks(spark, monkeypatch):
+def test_scores_are_the_same_if_the_markers_are_joined(spark, model, monkeypatch):
     docs = documents(spark, [(n, text(n, n % 7 == 0)) for n in range(400)] + ODD_ROWS)
-    labels = labels_of(spark, [(n, int(n % 7 == 0)) for n in range(300)])
-
-    def log_ratios():
-        scored = fit_toxicity(docs, labels).score(docs).orderBy("doc_id", "log_ratio")
-        return [row.log_ratio for row in scored.collect()]
-
-    all_sent = log_ratios()
-    monkeypatch.setattr(toxicity, "MAX_FREQUENT_BIGRAMS", 5)
-    assert log_ratios() == pytest.approx(all_sent, abs=1e-6)
-
-
-def test_both_models_are_distributions(model):
-    models, words = model.language_models, np.arange(WORD_BUCKETS)
-    for history in [0, 12_345, *models.bigrams[[5, -5]] // WORD_BUCKETS]:
-        sums = models.probabilities(np.full_like(words, history), words).sum(axis=1, dtype=float)
-        assert sums == pytest.approx([1, 1], abs=1e-4)
+    sent_to_the_tasks = bag(model.score(docs))
+    monkeypatch.setattr(toxicity, "MAX_RESIDENT_MARKERS", 2)
+    assert bag(model.score(docs)) == sent_to_the_tasks
 
 
 def test_odd_rows_get_a_score_and_the_end_of_a_long_text_counts(spark, model):
@@ -93,10 +160,16 @@ def test_odd_rows_get_a_score_and_the_end_of_a_long_text_counts(spark, model):
 
 def test_bigrams_are_counted_within_each_text(spark):
     rows = [(False, "a b a b"), (True, "A, b!"), (True, "b"), (True, None)]
-    counts = count_bigrams(spark.createDataFrame(rows, "toxic boolean, text string"), pd.Index([]))
+    counts = count_bigrams(spark.createDataFrame(rows, "toxic boolean, text string"))
     assert bag(counts.select("ordinary", "toxic")) == bag([(1, 1), (2, 1), (1, 0), (0, 1)])
 
 
+def test_copies_add_no_evidence_however_many_contexts_there_are(spark):
+    rows = [(True, f"w{n} rude phrase") for n in range(600)] * 20
+    counts = count_bigrams(spark.createDataFrame(rows, "toxic boolean, text string"))
+    assert counts.where("toxic = 12000").first().contexts == pytest.approx(600, abs=2)
+
+
 def test_without_labels_all_texts_score_alike(spark):
     untaught = fit_toxicity(documents(spark, []), labels_of(spark, []))
     assert set(bag(untaught.score(documents(spark, ODD_ROWS)).select("score"))) == {0.5}
