@@ -1,11 +1,12 @@
 """Scanning for secrets: a loose pattern finds candidates, and a random forest clears false ones.
 
-A candidate is a password in a URL, an assigned value, or any long token. The forest sees its
-length, the transitions between its characters, how much of it dictionary words cover, the path of
-its document and the words next to it. It learns from findings that have been labelled.
+A candidate is a password in a URL, an assigned value, a quoted pass phrase or any long token. The
+forest sees its length, the transitions between its characters, how much of it dictionary words
+cover, the path of its document and the words next to it. It learns from labelled findings.
 
 Positions are code points from 0, and an end is exclusive. A null text has no candidates and stays
-null, and a null path is an empty one. Repeated rows get the same findings, once per row.
+null, and a null path is an empty one. Repeated rows get the same findings, once per row. Other
+columns are ignored or passed through, and an empty table stays empty.
 """
 
 from __future__ import annotations
@@ -25,23 +26,27 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from sitesunset.algorithms.joins import lookup
-from sitesunset.execution import fetch_catalog, materialize
+from sitesunset.algorithms.joins import lookup, stack
+from sitesunset.execution import materialize, scratch_folder
 from sitesunset.llm.batches import Batches, text_chunks
 from sitesunset.llm.corpus import bounded_sample, row_key
 from sitesunset.llm.expressions import CONTEXT_CHARS, masked, matches_of, or_empty
 
 MAX_LABELLED_ROWS = 20_000
-DICTIONARY_SHARE = 1e-5
+MIN_WORD_COUNT = 3
 SHORTEST_WORD, LONGEST_WORD = 4, 16
 NEIGHBOURS = 3
 
 CANDIDATE = re.compile(
-    r"""://[^\s:/@]{1,64}:([^\s:/@]++)@|[=:] {0,3}["']?(?!//)([^\s"',;]{6,})|([\w+/-]{20,})""",
+    r"""://[^\s:/@]*+:(?P<in_url>[^\s:/@]++)@"""
+    r"""|[=:][ \t]*+(?:(["'])(?P<quoted>(?:(?!\2)\S){4,}+)\2"""
+    r"""|["']?(?!//)(?P<assigned>[^\s"',;]{6,}))"""
+    r"""|(?P<token>[\w+/-]{20,})"""
+    r"""|(?i:pass(?:word|wd|phrase)|secret)["']?[ \t]*+[=:][ \t]*+(["'])(?P<phrase>.+?)\6""",
     re.ASCII,
 )
 # Words beside a secret, words beside a harmless value, and words within a stand-in for a secret.
-SECRET_WORDS = "apikey auth bearer credentials key pass passwd password pwd secret token"
+SECRET_WORDS = "apikey auth bearer credentials key pass passphrase passwd password pwd secret token"
 HARMLESS_WORDS = "checksum commit digest etag hash id integrity md revision sha uuid version"
 STAND_IN = re.compile(r"change|dummy|example|redacted|sample|xxxx|your|[<{*]|^\$", re.IGNORECASE)
 # Words in the paths of settings, of tests and guides, and of generated files.
@@ -53,12 +58,13 @@ PATH_WORDS = (
 _CLASSES = (string.ascii_lowercase, string.ascii_uppercase, string.digits)
 _CLASS_OF = {char: number for number, chars in enumerate(_CLASSES) for char in chars}
 _LETTERS = re.compile("[a-z]+")
+_WORDLIKE = re.compile(f"[a-z]{{{SHORTEST_WORD},}}")
 
 
 class SecretScanner(NamedTuple):
-    """A dictionary and a forest. Without a forest no candidate is cleared."""
+    """A table with each `word` of a dictionary, and a forest. Without one, nothing is cleared."""
 
-    dictionary: frozenset[str]
+    dictionary: DataFrame
     forest: RandomForestClassificationModel | None
     min_probability: float = 0.5
 
@@ -99,18 +105,31 @@ class SecretScanner(NamedTuple):
         return scored.withColumn("is_secret", F.col("probability") >= self.min_probability)
 
 
-def common_words(docs: DataFrame) -> frozenset[str]:
-    """A dictionary: the at most 100,000 words that each make up `DICTIONARY_SHARE` of all words."""
-    pattern = f"[a-z]{{{SHORTEST_WORD},{LONGEST_WORD}}}"
+def common_words(docs: DataFrame) -> DataFrame:
+    """A stored table of each `word` that occurs `MIN_WORD_COUNT` times. More text only adds."""
+    pattern = rf"(?<!\w)[a-z]{{{SHORTEST_WORD},{LONGEST_WORD}}}+(?!\w)"
     words = docs.select(F.explode_outer(matches_of(F.col("text"), pattern)).alias("word"))
-    counts = materialize(words.dropna().groupBy("word").count())
-    least = DICTIONARY_SHARE * (counts.groupBy().sum("count").first()[0] or 0)
-    common = fetch_catalog(counts.where(counts["count"] >= least), "common words")
-    return frozenset(row.word for row in common)
+    counts = words.dropna().groupBy("word").count()
+    return materialize(counts.where(F.col("count") >= MIN_WORD_COUNT).select("word"))
+
+
+def dictionary_coverage(values: DataFrame, dictionary: DataFrame) -> DataFrame:
+    """Per `digest` of the `letters` of some values, how many are `covered` by dictionary words."""
+    # Letters are ASCII, and bytes are cut in constant time.
+    texts = values.distinct().selectExpr("xxhash64(letters) AS digest", "binary(letters) AS text")
+    pieces = (
+        texts.selectExpr("*", "explode(sequence(1, length(text))) AS start")
+        .selectExpr("*", f"explode(sequence({SHORTEST_WORD}, {LONGEST_WORD})) AS size")
+        .where("start + size - 1 <= length(text)")
+        .selectExpr("digest", "start", "size", "string(substring(text, start, size)) AS word")
+    )
+    words = lookup(pieces.where("NOT contains(word, ' ')"), dictionary, "word", "left_semi")
+    places = words.selectExpr("digest", "explode(sequence(start, start + size - 1)) AS place")
+    return places.groupBy("digest").agg(F.count_distinct("place").alias("covered"))
 
 
 def fit_scanner(
-    findings: DataFrame, dictionary: frozenset[str], max_labelled_rows: int = MAX_LABELLED_ROWS
+    findings: DataFrame, dictionary: DataFrame, max_labelled_rows: int = MAX_LABELLED_ROWS
 ) -> SecretScanner:
     """Learn from at most `max_labelled_rows` labelled findings.
 
@@ -127,43 +146,52 @@ def fit_scanner(
     ordered = examples.coalesce(1).sortWithinPartitions("features", "label")
     forest = RandomForestClassifier(numTrees=50, maxDepth=10, seed=0)
     vectors = ordered.select("label", array_to_vector("features").alias("features"))
-    return SecretScanner(dictionary, forest.fit(vectors))
+    # A freshly fitted forest holds on to its session, which cannot always be sent to the tasks.
+    folder = f"{scratch_folder(findings.sparkSession, 'secret_scan')}/forest"
+    forest.fit(vectors).save(folder)
+    return SecretScanner(dictionary, RandomForestClassificationModel.load(folder))
 
 
-def _candidates(rows: DataFrame, dictionary: frozenset[str]) -> DataFrame:
+def _candidates(rows: DataFrame, dictionary: DataFrame) -> DataFrame:
     """A row per candidate, with `start`, `end` and `features` in place of `text`."""
     kept = rows.drop("text").schema
-    schema = StructType([*kept, *StructType.fromDDL("start int, end int, features array<double>")])
-    types = (pa.int32(), pa.int32(), pa.list_(pa.float64()))
+    described = "start int, end int, letters string, features array<double>"
+    schema = StructType([*kept, *StructType.fromDDL(described)])
+    types = (pa.int32(), pa.int32(), pa.string(), pa.list_(pa.float64()))
 
     def task(batches: Batches) -> Batches:
         for chunk, texts in text_chunks(batches):
             found = [
                 (row, *candidate)
                 for row, (text, path) in enumerate(zip(texts, chunk["path"].to_pylist()))
-                for candidate in _describe(text.decode(errors="replace"), path, dictionary)
+                for candidate in _describe(text.decode(errors="replace"), path)
             ]
             if found:
                 numbers, *columns = zip(*found)
                 carried = chunk.select(kept.names).take(list(numbers)).columns
                 yield pa.record_batch([*carried, *map(pa.array, columns, types)], schema.names)
 
-    return rows.mapInArrow(task, schema)
+    found = materialize(rows.mapInArrow(task, schema))
+    covered = dictionary_coverage(found.select("letters").dropna(), dictionary)
+    worded = found.where("letters IS NOT NULL").withColumn("digest", F.xxhash64("letters"))
+    found = stack([lookup(worded, covered, "digest", "left"), found.where("letters IS NULL")])
+    features = F.array_append("features", F.expr("nvl(covered, 0) / (end - start)"))
+    return found.withColumn("features", features).drop("letters", "digest", "covered")
 
 
-def _describe(text: str, path: str, dictionary: frozenset[str]) -> Iterator[tuple]:
+def _describe(text: str, path: str) -> Iterator[tuple]:
     for match in CANDIDATE.finditer(text):
-        start, end = match.span(match.lastindex)
+        start, end = match.span(match.lastgroup)
         before, after = text[max(start - CONTEXT_CHARS, 0) : start], text[end : end + CONTEXT_CHARS]
         path_words = set(_LETTERS.findall(path.lower()))
         features = (
-            match.lastindex,
+            *(match.lastgroup == kind for kind in ("in_url", "token")),
             *_of_characters(text[start:end]),
-            dictionary_coverage(text[start:end].lower(), dictionary),
             *(not path_words.isdisjoint(words.split()) for words in PATH_WORDS),
             *_of_neighbours(before.lower(), after.lower()),
         )
-        yield start, end, [float(feature) for feature in features]
+        letters = " ".join(_WORDLIKE.findall(text[start:end].lower())) or None
+        yield start, end, letters, [float(feature) for feature in features]
 
 
 def _of_characters(value: str) -> tuple:
@@ -180,17 +208,6 @@ def _of_characters(value: str) -> tuple:
     return len(value), entropy, bool(STAND_IN.search(value)), *(n / len(value) for n in counts)
 
 
-def dictionary_coverage(value: str, dictionary: frozenset[str]) -> float:
-    """The share of the characters of `value` that lie within a word of the dictionary."""
-    covered = reach = 0
-    for start in range(len(value)):
-        furthest = min(start + LONGEST_WORD, len(value))
-        ends = range(furthest, max(start + SHORTEST_WORD - 1, reach), -1)
-        if end := next((end for end in ends if value[start:end] in dictionary), None):
-            covered, reach = covered + end - max(start, reach), end
-    return covered / len(value)
-
-
 def _of_neighbours(before: str, after: str) -> Iterator[float]:
     """How near a telling word stands on either side: 1 for the next word, 0 for none."""
     for side in (_LETTERS.findall(before)[::-1], _LETTERS.findall(after)):

@@ -2,10 +2,12 @@ import random
 import string
 
 import pytest
+from pyspark.sql import Observation
+from pyspark.sql import functions as F
 
 from sitesunset.llm.secret_scan import common_words, dictionary_coverage, fit_scanner
 from tests.llm.support import ODD_ROWS, VOCABULARY, documents, prose
-from tests.support import bag, frame
+from tests.support import bag, frame, ids
 
 FINDING_SCHEMA = "path string, text string, position int, is_secret boolean"
 
@@ -29,8 +31,11 @@ def finding(number):
 
 @pytest.fixture(scope="module")
 def scanner(spark):
+    """A session that has observed a query can no longer be serialized, so no model may hold it."""
+    spark.range(1).observe(Observation(), F.count("*")).collect()
     rows = [*map(finding, range(600)), (None, None, None, True), (*finding(0)[:3], None)]
-    return fit_scanner(spark.createDataFrame(rows, FINDING_SCHEMA), frozenset(VOCABULARY))
+    dictionary = ids(spark, *VOCABULARY, column="word")
+    return fit_scanner(spark.createDataFrame(rows, FINDING_SCHEMA), dictionary)
 
 
 def test_unseen_false_findings_are_cleared_and_secrets_stay(spark, scanner):
@@ -56,7 +61,7 @@ def test_redaction_changes_only_the_secrets(spark, scanner):
 
 def test_without_findings_every_candidate_is_reported(spark):
     """The login in the URL is made up."""
-    untaught = fit_scanner(spark.createDataFrame([], FINDING_SCHEMA), frozenset())
+    untaught = fit_scanner(spark.createDataFrame([], FINDING_SCHEMA), ids(spark, column="word"))
     docs = documents(spark, [(1, "see db://app:made-up@example.org"), *ODD_ROWS])
 
     expected = [(1, 13, 20, 1.0, True), (9006, 0, 100_000, 1.0, True)]
@@ -64,8 +69,41 @@ def test_without_findings_every_candidate_is_reported(spark):
     assert untaught.summarize(documents(spark, [])).count() == 0
 
 
-def test_the_dictionary_has_the_common_words_of_the_whole_corpus(spark):
-    docs = documents(spark, [(1, "rare " + "word " * 200_000), (2, "an ending " * 3), (3, None)])
-    assert common_words(docs) == {"word", "ending"}
-    assert common_words(documents(spark, [])) == set()
-    assert dictionary_coverage("9wordingx0", frozenset({"word", "ding", "x"})) == 0.7
+def test_a_very_long_token_is_one_finding(spark, scanner):
+    found = scanner.findings(documents(spark, ODD_ROWS)).select("doc_id", "start", "end")
+    assert bag(found) == bag([(9006, 0, 100_000)])
+
+
+def test_values_are_candidates_whatever_they_hold_and_however_they_are_aligned(spark, scanner):
+    """All passwords here are made up."""
+    lines = {
+        'key = "{}"': "x9;Kq,7Lm2Zp",
+        "key =  \t     {}; next": "x9Kq7Lm2Zp",
+        "key: '{}'": 'a"b1',
+        '"Password": "{}", "x": 1': "two words, or more",
+        "redis://:{}@example.org": "made-up",
+    }
+    texts = [line.format(value) for line, value in lines.items()]
+    found = scanner.findings(documents(spark, list(enumerate(texts)))).orderBy("doc_id").collect()
+    assert [texts[row.doc_id][row.start : row.end] for row in found] == list(lines.values())
+
+
+def test_more_text_never_takes_a_word_out_of_the_dictionary(spark):
+    rows = [(1, "rare " + "word " * 2_000_000), (2, "an ending 7abcd " * 3), (3, None)]
+    assert bag(common_words(documents(spark, rows))) == bag(["word", "ending"])
+    assert common_words(documents(spark, [])).isEmpty()
+
+
+def test_coverage_is_that_of_a_plain_search(spark):
+    chance = random.Random(0)
+    words = ["".join(chance.choices("ab", k=chance.choice([4, 5, 9, 16]))) for _ in range(12)]
+    values = ["".join(chance.choices("aaabbbc ", k=size)) for size in range(4, 90)] + words
+
+    def covered(value):
+        spans = ((at, len(w)) for w in words for at in range(len(value)) if value.startswith(w, at))
+        return len({at + step for at, size in spans for step in range(size)})
+
+    rows = ids(spark, *values, column="letters")
+    counts = dictionary_coverage(rows, ids(spark, *words, column="word"))
+    joined = rows.join(counts, F.xxhash64("letters") == F.col("digest"), "left").fillna(0)
+    assert bag(joined.drop("digest")) == bag((value, covered(value)) for value in values)
