@@ -97,6 +97,7 @@ def shard_manifest(spark: SparkSession, sf_dir: str) -> DataFrame:
         "slot",
         F.lit(None).cast("int").alias("grown_shard"),
         "n_tokens",
+        "group_split",
     )
 
 

@@ -32,14 +32,16 @@ _PARTS_PER_SHARD = 16
 
 
 def plan_shards(docs: DataFrame, shards: int, lane_groups: int = LANE_GROUPS) -> DataFrame:
-    """Per row: `doc_id`, `size`, `n_tokens`, `text_crc32`, `shard` and `slot`.
+    """Per row: `doc_id`, `size`, `n_tokens`, `text_crc32`, `shard`, `slot` and `group_split`.
 
     The size is the text's UTF-8 bytes plus one for a separator, and tokens are words. A null text
     counts as an empty one. Slots number each shard's rows from 0 in a shuffled order, and a
     repeated row gets a slot each time. Where the three demands conflict, equal bytes come first.
 
-    Equal texts share a shard, unless they overfill one and are at least as many as the shards. Such
-    a group is split, also if its rows have the same id.
+    Equal texts share a shard, however many they are. Only a group whose bytes alone overfill one,
+    and that has a copy for every shard, is split, also if its rows have the same id; `group_split`
+    marks its rows. Groups of equal demand are placed in the order of their digests, and a tie
+    between shards is settled by a fixed lot. Other columns are ignored, and no rows give none.
     """
     return _plan(docs.select("doc_id", "text"), shards, lane_groups).drop("key")
 
@@ -105,9 +107,9 @@ def _plan(docs: DataFrame, shards: int, lane_groups: int) -> DataFrame:
         for name, amount, whole in zip(DEMANDS, amounts, totals)
     ]
     whole_groups = measured.groupBy("digest").agg(*demands, F.count("*").alias("copies"))
-    oversized = whole_groups.where((F.greatest(*DEMANDS) > 1) & (F.col("copies") >= shards))
+    oversized = whole_groups.where((F.col("bytes") > 1) & (F.col("copies") >= shards))
     n_parts = F.ceil(F.greatest(*DEMANDS) * _PARTS_PER_SHARD).alias("n_parts")
-    # Each demand adds up to `shards`, so fewer than three times as many groups are oversized.
+    # Each demand adds up to `shards`, so fewer groups than that are oversized.
     rows = measured.join(F.broadcast(oversized.select("digest", n_parts)), "digest", "left")
     rows = rows.withColumn("part", F.pmod(_lot("part"), F.coalesce("n_parts", F.lit(1))))
 
@@ -115,7 +117,8 @@ def _plan(docs: DataFrame, shards: int, lane_groups: int) -> DataFrame:
     placement = _place(groups, shards, ceil(groups.count() / lane_groups) or 1)
     placed = materialize(lookup(rows, placement, ["digest", "part"]).drop("digest"))
     placed = _numbered(placed, "shard", [_lot("slot"), "key"], "slot")
-    return placed.select("key", "key.doc_id", "size", "n_tokens", "text_crc32", "shard", "slot")
+    place = ("shard", "slot", F.col("n_parts").isNotNull().alias("group_split"))
+    return placed.select("key", "key.doc_id", "size", "n_tokens", "text_crc32", *place)
 
 
 def _place(groups: DataFrame, shards: int, lanes: int) -> DataFrame:

@@ -30,6 +30,27 @@ def test_shards_are_even_although_a_third_of_the_rows_is_one_text(spark, lane_gr
     assert len(loads) == 8 and (loads.max() / loads.min() < [1.01, 1.03, 1.15]).all()
     assert sorted(plan.doc_id) == list(range(len(texts))) and slots_are_gapless(plan)
     assert plan[plan.doc_id < 2_000].groupby("text_crc32").shard.nunique().max() == 1
+    assert (plan.group_split == (plan.doc_id >= 2_000)).all()
+
+
+def test_many_tiny_copies_share_a_shard(spark):
+    texts = [*(prose(n, 40) for n in range(400)), *["ok thanks"] * 83]
+    plan = plan_shards(documents(spark, list(enumerate(texts))), 16).toPandas()
+    sizes = plan.groupby("shard")["size"].sum()
+    assert plan[plan.doc_id >= 400].shard.nunique() == 1 and not plan.group_split.any()
+    assert sizes.max() / sizes.min() < 1.06
+
+
+def test_packing_equals_the_rule_applied_to_one_group_after_another():
+    demands = np.random.default_rng(0).exponential(size=(300, 3))
+    capacity = np.tile(demands.sum(axis=0) / 7, (7, 1))
+    rooms, expected = capacity.tolist(), {}
+    for at, demand in sorted(enumerate(demands.tolist()), key=lambda own: -sum(own[1])):
+        fitting = [room for room in rooms if room[0] >= demand[0]] or [max(rooms)]
+        best = max(fitting, key=lambda room: sum(a * b for a, b in zip(room, demand)))
+        expected[at] = rooms.index(best)
+        best[:] = [left - taken for left, taken in zip(best, demand)]
+    assert dict(enumerate(pack(demands, capacity))) == expected
 
 
 def test_a_row_that_is_repeated_very_often_is_spread_too(spark):
