@@ -6,7 +6,8 @@ copies, so that the expected tokens of each domain come as close to its target a
 stay in a table, and only one total per domain is fetched in each step. No Python runs in tasks.
 
 Tokens are words. A null text or one without words has even posteriors and no tokens, so its rate
-stays as it starts. Rows with the same id and text share a rate, and each of them counts.
+stays as it starts. Rows with the same id and text share a rate, and each of them counts. Other
+columns are ignored or passed through, and an empty table stays empty.
 """
 
 from __future__ import annotations
@@ -63,6 +64,8 @@ def mixing_rates(docs: DataFrame, labels: DataFrame, mixture: Mixture) -> DataFr
     `labels` has `doc_id` and `label`, a domain; those without a weight are ignored. `posteriors`
     follows the order of the weights, as do ties. `copies` is the rate, rounded up or down by lot.
     Every row also has the same `shortfalls`: the share of each domain's target that is not reached.
+    A domain without any labelled word has the posterior 0, unless that holds for all. It is wholly
+    short, and the result is smaller by its share.
     """
     best = F.array_position("posteriors", F.array_max("posteriors")).cast("int")
     return lookup(docs.select(row_key()), _rates(docs, labels, mixture), "key").select(
@@ -86,8 +89,9 @@ def mix(docs: DataFrame, labels: DataFrame, mixture: Mixture) -> DataFrame:
 def _rates(docs: DataFrame, labels: DataFrame, mixture: Mixture) -> DataFrame:
     domains = list(mixture.weights)
     labels = labels.where(F.col("label").isin(domains))
-    model = _word_likelihoods(labelled_texts(docs, labels, mixture.max_labelled_rows), domains)
-    memberships = materialize(_posteriors(docs, model, mixture.evidence_words))
+    labelled = labelled_texts(docs, labels, mixture.max_labelled_rows)
+    model, priors = _word_likelihoods(labelled, domains)
+    memberships = materialize(_posteriors(docs, model, priors, mixture.evidence_words))
     copies = F.floor(F.col("rate") + uniform(F.lit(mixture.seed), "key"))
     return fit_rates(memberships, mixture).withColumn("copies", copies)
 
@@ -96,8 +100,8 @@ def _bucket(word: Column | str) -> Column:
     return F.pmod(F.xxhash64(word), F.lit(WORD_BUCKETS))
 
 
-def _word_likelihoods(labelled: DataFrame, domains: Sequence[str]) -> DataFrame:
-    """Per `bucket` of words, a column for each domain with the bucket's log-likelihood there."""
+def _word_likelihoods(labelled: DataFrame, domains: Sequence[str]) -> tuple[DataFrame, list[float]]:
+    """Per `bucket` of words, its log-likelihood in each domain; and the domains' log-priors."""
     words = labelled.select("label", F.explode_outer(matches_of("text", WORD)).alias("word"))
     names = [f"domain_{at}" for at in range(len(domains))]
     counts = (F.count_if(F.col("label") == d).alias(name) for name, d in zip(names, domains))
@@ -107,10 +111,13 @@ def _word_likelihoods(labelled: DataFrame, domains: Sequence[str]) -> DataFrame:
         F.log((1 - _SMOOTHING) * F.col(name) / (total or 1) + _SMOOTHING / WORD_BUCKETS).alias(name)
         for name, total in zip(names, totals)
     )
-    return counted.select("bucket", *likelihoods)
+    priors = [0.0 if total or not any(totals) else float("-inf") for total in totals]
+    return counted.select("bucket", *likelihoods), priors
 
 
-def _posteriors(docs: DataFrame, model: DataFrame, evidence_words: float) -> DataFrame:
+def _posteriors(
+    docs: DataFrame, model: DataFrame, priors: Sequence[float], evidence_words: float
+) -> DataFrame:
     """`key`, `n_rows`, `n_tokens` and `posteriors`. Words are summed before the shuffle."""
     names = model.columns[1:]
     texts = docs.select(row_key(), "text").select("key.*", "text")
@@ -124,7 +131,8 @@ def _posteriors(docs: DataFrame, model: DataFrame, evidence_words: float) -> Dat
         F.count("pos").alias("n_words"),
         *(F.coalesce(F.sum(name), F.lit(0.0)).alias(name) for name in names),
     )
-    logits = F.array(*(ratio(F.col(name), F.col("n_words")) * evidence_words for name in names))
+    evidence = (ratio(F.col(name), F.col("n_words")) * evidence_words for name in names)
+    logits = F.array(*(own + prior for own, prior in zip(evidence, priors)))
     return summed.select(
         F.struct("doc_id", "text_hash").alias("key"),
         "n_rows",
@@ -150,7 +158,7 @@ def fit_rates(memberships: DataFrame, mixture: Mixture) -> DataFrame:
     always descend. Each step is projected back to rates of 0 or more, and to `max_rate` if given.
 
     That bound, `max_steps` or posteriors that do not tell the domains apart can end the fit short
-    of a target. A `ShortfallWarning` then names each such domain and what it lacks.
+    of a target. A `ShortfallWarning` then says what each domain lacks or has in excess.
     """
     shares = [F.col("posteriors")[at] for at in range(len(mixture.weights))]
 
@@ -173,12 +181,15 @@ def fit_rates(memberships: DataFrame, mixture: Mixture) -> DataFrame:
         if step % _STEPS_PER_TABLE == 0:
             rated = materialize(rated)
         before, reached = reached, expected_tokens(rated)
-        left = _distance(reached, targets)
+        left = _distance(reached, [aim if own else 0 for aim, own in zip(targets, supply)])
         if left <= slack or _distance(before, reached) <= mixture.tolerance * left:
             break
     lacks = [1 - has / aim if aim - has > slack else 0.0 for has, aim in zip(reached, targets)]
-    if short := [f"{name} by {own:.2%}" for name, own in zip(mixture.weights, lacks) if own]:
-        warnings.warn(f"targets are missed: {', '.join(short)}", ShortfallWarning, stacklevel=2)
+    missed = [f"{name} by {own:.2%}" for name, own in zip(mixture.weights, lacks) if own]
+    surplus = ((name, has - aim) for name, has, aim in zip(mixture.weights, reached, targets))
+    missed += [f"{name} has {own:.0f} tokens too many" for name, own in surplus if own > slack]
+    if missed:
+        warnings.warn(f"targets are missed: {', '.join(missed)}", ShortfallWarning, stacklevel=2)
     return rated.withColumn("shortfalls", F.lit(lacks))
 
 

@@ -36,6 +36,16 @@ def test_expected_tokens_meet_the_targets(spark, labels):
     assert (rated.copies * rated.n_tokens).sum() == pytest.approx(rated.n_tokens.sum(), rel=0.06)
 
 
+def test_a_domain_that_the_corpus_lacks_is_wholly_short_and_harms_no_other(spark, labels):
+    docs = documents(spark, [*ROWS, (600, "words that no label covers")])
+    with pytest.warns(UserWarning, match="missed: books by 100.00%$"):
+        rated = mixing_rates(docs, labels, Mixture({**MIXTURE.weights, "books": 2.5})).toPandas()
+
+    shares = domain_tokens(rated) / rated.n_tokens.sum()
+    assert shares == pytest.approx([0.32, 0.24, 0.24, 0], abs=1e-3)
+    assert list(rated.shortfalls[0]) == [0, 0, 0, 1] and rated.rate.max() < 3
+
+
 def test_rates_are_the_least_squares_optimum_within_their_bounds(spark):
     chance = np.random.default_rng(0)
     posteriors, tokens = chance.dirichlet([1, 0.4, 0.2], 80), chance.integers(1, 99, 80)
@@ -43,7 +53,8 @@ def test_rates_are_the_least_squares_optimum_within_their_bounds(spark):
     table = spark.createDataFrame(rows, "n_rows long, n_tokens long, posteriors array<double>")
     mixture = Mixture({"a": 0, "b": 1, "c": 3}, max_rate=2)
 
-    rated = fit_rates(table.cache(), mixture).toPandas()
+    with pytest.warns(UserWarning, match="c by .*%, a has .* tokens too many"):
+        rated = fit_rates(table.cache(), mixture).toPandas()
 
     supply, targets = tokens @ posteriors, tokens.sum() * np.array([0, 0.25, 0.75])
     columns, best = tokens[:, None] * posteriors / np.sqrt(supply), np.ones(80)
