@@ -14,6 +14,7 @@ measures of all documents, of which only a few small matrices are fetched.
 from __future__ import annotations
 
 import string
+import warnings
 from collections.abc import Callable, Iterator
 from itertools import pairwise
 from typing import NamedTuple
@@ -47,6 +48,10 @@ _KIND_OF_BYTE = np.array([[chr(code) in kind for code in range(256)] for kind in
 N_FEATURES = 2 * (len(CHARACTER_KINDS) + 7) + 1
 
 
+class ConvergenceWarning(UserWarning):
+    """A fit ended at `MAX_STEPS` while its risk was still changing."""
+
+
 class QualityModel(NamedTuple):
     weights: np.ndarray
     prior: float
@@ -85,7 +90,8 @@ def measure(
     """Store `doc_id`, `trusted` and the `features` of the whole text for each row.
 
     At most `max_trusted_rows` of the `doc_id`s in `trusted` are marked. A null text is measured as
-    an empty one, and a repeated row counts each time.
+    an empty one, and a repeated row counts each time. Other columns are ignored, and an empty table
+    stays empty.
     """
     ids = docs.limit(0) if trusted is None else trusted
     labels = ids.select("doc_id", F.lit(1).alias("label"))
@@ -147,6 +153,8 @@ def _minimize(
             weights, step, lowest = weights + step, next_step, risk
         else:
             step = step / 3
+    message = f"the risk has not settled after {MAX_STEPS} steps; the best weights so far are used"
+    warnings.warn(message, ConvergenceWarning, stacklevel=3)
     return weights
 
 

@@ -1,6 +1,7 @@
 import numpy as np
 import pytest
 
+from sitesunset.llm import quality_classifier
 from sitesunset.llm.quality_classifier import Loss, Losses, fit_quality, measure, non_negative_risk
 from tests.llm.support import ODD_ROWS, documents, prose
 from tests.support import bag
@@ -27,6 +28,26 @@ def test_prior_and_bad_texts_are_found_without_a_bad_example(spark):
     assert odd[odd.doc_id.isin([9001, 9002])].score.nunique() == 1
 
 
+def test_no_nearby_weights_have_a_lower_risk_and_an_unfinished_fit_warns(spark, monkeypatch):
+    docs = documents(spark, [(n, text(n)) for n in range(300)])
+    measured = measure(docs, docs.where("doc_id < 150 AND doc_id % 10 >= 3"))
+    table = measured.toPandas()
+    features, trusted = np.stack(table.features).astype(float), table.trusted.to_numpy()
+
+    def risk(weights):
+        as_good, as_bad = (np.log1p(np.exp(sign * features @ weights)) for sign in (-1, 1))
+        ridge = (2e-5 + 0.1 / trusted.sum()) * (weights @ weights - 0.99 * weights[0] ** 2) / 2
+        bad = as_bad.mean() - 0.7 * as_bad[trusted].mean()
+        return 0.7 * as_good[trusted].mean() + max(bad, 0) + ridge
+
+    fitted = fit_quality(measured, prior=0.7).weights
+    moves = np.random.default_rng(0).normal(size=(300, len(fitted)))
+    assert risk(fitted) < min(risk(fitted + size * m) for m in moves for size in (0.01, 0.2)) + 1e-3
+    monkeypatch.setattr(quality_classifier, "MAX_STEPS", 2)
+    with pytest.warns(quality_classifier.ConvergenceWarning):
+        assert risk(fit_quality(measured, prior=0.7).weights) > risk(fitted)
+
+
 def test_a_negative_estimate_earns_nothing_and_does_not_steer():
     def loss(value, slope, curvature=1.0):
         return Loss(value, np.array([slope]), np.array([[curvature]]))
