@@ -1,9 +1,9 @@
 """Turning threads whose messages quote each other into conversations without the quotes.
 
-A line's quote level is the number of `>` before it. The text at each level is cut into passages,
-which are normalized and hashed. A quoted passage is joined to the latest earlier message of the
-thread that wrote it. A message answers the one that it quotes most at its lowest level that can be
-traced, or else the one just before it.
+A line's quote level is the number of `>` before it, or 0 inside the author's own code fence. The
+text at each level is cut into passages, which are normalized and hashed. A quoted passage is joined
+to the latest earlier message of the thread that wrote it. A message answers the one that it quotes
+most at its lowest level that can be traced, or else the one just before it.
 
 The first of the most direct answers to a message continues its conversation, and each other answer
 starts a new one, so every message appears once. All steps are built-in functions, and a long thread
@@ -12,7 +12,7 @@ is spread over many tasks.
 `messages` has `conv_id` (the thread), `turn` (the order of posting), `role` and `text`; other
 columns are ignored. Repeated rows count once. Null threads form one thread, null turns come first,
 messages with the same turn do not answer each other, a null role is `unknown` and a null text is
-empty.
+empty. An empty table gives no conversations.
 """
 
 from __future__ import annotations
@@ -20,7 +20,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from sitesunset.algorithms.joins import lookup
+from sitesunset.algorithms.joins import lookup, stack
 from sitesunset.algorithms.timeline import running_max, sliced
 from sitesunset.execution import materialize
 from sitesunset.llm.expressions import let, or_empty
@@ -33,6 +33,7 @@ MIN_QUOTED_SHARE = 0.2
 LONG_THREAD = 1_000
 
 _QUOTE_MARKS = r"^[> \t]*+"
+_BEFORE_FENCE = r"\r?\n(?=[ \t]*+(?:```++(?!.*`)|~~~))"
 _ATTRIBUTION = r"(?i)(?:wrote|writes|said|schrieb|a écrit|escribió) ?: *$"
 _SENTENCE_END = r"[.!?]|\n\n"
 _UNQUOTED = 2**31 - 1
@@ -85,25 +86,45 @@ def build_conversations(
 def _texts_by_level(text: Column) -> Column:
     """A map from quote level to its text, without lines like "Kim wrote:" that open a quote."""
 
-    def parse(line: Column) -> Column:
+    def parse(line: Column, fenced: Column) -> Column:
         marks = F.regexp_extract(line, _QUOTE_MARKS, 0)
         level = F.length(F.translate(marks, " \t", "")).alias("level")
         quoted = F.struct(level, F.ltrim(line, F.lit("> \t")).alias("body"))
         own = F.struct(F.lit(0).alias("level"), line.alias("body"))
-        return F.when(F.ltrim(line, F.lit(" \t")).startswith(">"), quoted).otherwise(own)
+        return F.when(~fenced & F.ltrim(line, F.lit(" \t")).startswith(">"), quoted).otherwise(own)
+
+    def parse_all(blocks: Column) -> Column:
+        def parse_block(block: Column, at: Column) -> Column:
+            fenced = (at % 2 == 1) & (at < F.size(blocks) - 1)
+            return F.transform(F.split(block, r"\r?\n"), lambda line: parse(line, fenced))
+
+        return F.flatten(F.transform(blocks, parse_block))
+
+    def by_level(lines: Column) -> Column:
+        def placed(line: Column, at: Column) -> Column:
+            following = F.greatest(*(F.get(lines, at + step)["level"] for step in (0, 1, 2)))
+            opens_quote = (following > line["level"]) & line["body"].rlike(_ATTRIBUTION)
+            fields = (line["level"].alias("level"), at.alias("at"), line["body"].alias("body"))
+            return F.when(~opens_quote, F.struct(*fields))
+
+        return F.sort_array(F.array_compact(F.transform(lines, placed)))
 
     def gather(lines: Column) -> Column:
-        def text_at(level: Column) -> Column:
-            def belongs(line: Column, at: Column) -> Column:
-                following = (F.get(lines, at + step)["level"] for step in (0, 1, 2))
-                opens_quote = (F.greatest(*following) > level) & line["body"].rlike(_ATTRIBUTION)
-                return (line["level"] == level) & ~opens_quote
+        def is_edge(at: Column) -> Column:
+            return ~F.get(lines, at - 1)["level"].eqNullSafe(F.get(lines, at)["level"])
+
+        def texts(edges: Column) -> Column:
+            def text_from(start: Column, number: Column) -> Column:
+                own = F.slice(lines, start + 1, edges[number + 1] - start)
+                return F.struct(lines[start]["level"], F.array_join(own["body"], "\n"))
 
-            return F.struct(level, F.array_join(F.filter(lines, belongs)["body"], "\n"))
+            return F.transform(F.slice(edges, 1, F.size(edges) - 1), text_from)
 
-        return F.map_from_entries(F.transform(F.array_distinct(lines["level"]), text_at))
+        return let(F.filter(F.sequence(F.lit(0), F.size(lines)), is_edge), texts)
 
-    return let(F.transform(F.split(text, r"\r?\n"), parse), gather)
+    # With a line before the first, every second block is one that a fence opens.
+    blocks = F.split(F.concat(F.lit("\n"), text), _BEFORE_FENCE)
+    return F.map_from_entries(let(let(let(blocks, parse_all), by_level), gather))
 
 
 def _passages(text: Column) -> Column:
@@ -160,19 +181,24 @@ def _most_quoted(traced: DataFrame) -> DataFrame:
 def _chain_positions(parents: DataFrame) -> DataFrame:
     """For each `message` that continues a conversation, its `first` message and its `position`.
 
-    Each pass doubles how far back a message sees, so a chain of n messages takes log n passes.
+    Each pass doubles how far back a message sees, so a chain of n messages takes log n passes. A
+    message that has found its first one is not written again.
     """
     closest = F.min(F.struct("level", "message"))["message"].alias("message")
     heirs = parents.groupBy(F.col("parent").alias("first")).agg(closest)
-    chains = materialize(heirs.selectExpr("message", "first", "1L AS position", "false AS done"))
-    while not chains.where("NOT done").isEmpty():
+    unfinished = heirs.selectExpr("message", "first", "1L AS position", "false AS done")
+    unfinished, finished = materialize(unfinished), []
+    while not unfinished.isEmpty():
+        chains = stack([unfinished, *finished])
         further = chains.selectExpr("message AS first", "struct(first, position, done) AS up")
-        chains = materialize(
-            chains.join(further, "first", "left").selectExpr(
+        doubled = materialize(
+            unfinished.join(further, "first", "left").selectExpr(
                 "message",
                 "nvl(up.first, first) AS first",
                 "position + nvl(up.position, 0) AS position",
                 "nvl(up.done, true) AS done",
             )
         )
-    return chains
+        unfinished = doubled.where("NOT done")
+        finished.append(doubled.where("done"))
+    return stack(finished or [unfinished])

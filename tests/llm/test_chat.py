@@ -1,5 +1,6 @@
 import random
 import re
+from collections import Counter
 
 import pytest
 
@@ -59,6 +60,43 @@ def test_interleaved_exchanges_come_back_whole_and_in_bounded_parts(spark):
     assert not re.search("Python|Arrow|Cartesian", plan_of(built))
 
 
+def test_an_authors_code_is_no_quote(spark):
+    code = "```python\n>>> 1 + 2\n3\n```\nOr so."
+    unfenced = ["> ```\n> >>> 1 + 2\nNo.\n~~~\n> 3", "```a```\n> No.\n```b```"]
+    texts = [code, f"{code}\n> Or so.", *unfenced]
+    linked = link_replies(messages(spark, [(1, n, "user", text) for n, text in enumerate(texts)]))
+    assert bag(linked.select("turn", "text")) == bag(
+        enumerate([code, code, "No.\n~~~", "```a```\n```b```"])
+    )
+
+
+@pytest.mark.parametrize("long_thread", [1_000, 12])
+def test_random_threads_are_linked_as_a_plain_linker_links_them(spark, monkeypatch, long_thread):
+    monkeypatch.setattr("sitesunset.llm.chat.LONG_THREAD", long_thread)
+    chance, rows, expected = random.Random(4), [], []
+    sentences = [prose(n, 2 + n % 5) for n in range(25)]
+    for thread in range(30):
+        authors = {}
+        for turn in range(chance.randrange(1, 25)):
+            levels = [set(chance.sample(sentences, chance.randrange(4))) for _ in range(3)]
+            lines = [f"{'>' * level}{own}." for level, said in enumerate(levels) for own in said]
+            rows.append((thread, turn, "user", "\n".join(chance.sample(lines, len(lines)))))
+            traced = []
+            for level in (1, 2):
+                votes = Counter()
+                for own in levels[level]:
+                    votes[authors.get(own)] += len(own.replace(" ", ""))
+                enough = (key for key in votes.keys() - {None} if votes[key] / votes.total() >= 0.2)
+                traced += [(-level, votes[author], author, level) for author in enough]
+            parent = max(traced)[2:] if traced else (turn - 1 if turn else None, None)
+            expected.append((thread, turn, *parent))
+            authors |= dict.fromkeys(levels[0], turn)
+
+    linked = link_replies(messages(spark, rows))
+
+    assert bag(linked.select("conv_id", "turn", "parent_turn", "quote_level")) == bag(expected)
+
+
 def test_odd_messages_each_appear_once(spark):
     long = "\n".join(prose(n, 10) for n in range(3_000))
     rows = [(None, None, None, None), (None, 1, "user", ""), (1, 0, "a", long), (1, 0, "a", long)]
