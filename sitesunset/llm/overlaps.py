@@ -1,4 +1,4 @@
-"""Exact searches for the places where texts share many words, or a run of words, with items."""
+"""The exact search for the places where texts repeat items word for word."""
 
 from __future__ import annotations
 
@@ -12,7 +12,6 @@ from sitesunset.llm.batches import Words, offsets, ranges
 
 _HITS_AT_ONCE = 2**19
 _RUN_FACTOR = np.uint64(0x9E3779B97F4A7C15)
-_ROUNDING = 1e-6
 
 
 class _Postings:
@@ -37,62 +36,23 @@ class _Postings:
 
 
 class SharedRuns:
-    """Finds every run of `length` words that a text has in common with an item."""
+    """Finds in texts every run of `length` words of an item, and every shorter item whole."""
 
     def __init__(self, items: Words, length: int):
-        runs = pd.DataFrame(dict(zip(("item", "start", "key"), _runs(items, length))))
-        runs = runs.drop_duplicates(["item", "key"])
-        self._items, self._starts = runs["item"].to_numpy(), runs["start"].to_numpy()
-        self._postings, self._length = _Postings(self._items, runs["key"].to_numpy()), length
+        lengths, self._indexes = np.minimum(items.counts, length), []
+        for own in np.unique(lengths[lengths > 0]):
+            runs = pd.DataFrame(dict(zip(("item", "start", "key"), _runs(items, own))))
+            runs = runs[lengths[runs["item"]] == own].drop_duplicates(["item", "key"])
+            item, start, key = (runs[name].to_numpy() for name in runs)
+            self._indexes.append((own, item, start, _Postings(item, key)))
 
     def find(self, texts: Words) -> Iterator[list[int]]:
         """The numbers of a text and an item, and the word at which the item would begin."""
-        rows, starts, keys = _runs(texts, self._length)
-        for entry, at in self._postings.hits(keys):
-            found = rows[at], self._items[entry], starts[at] - self._starts[entry]
-            yield from np.unique(np.column_stack(found), axis=0).tolist()
-
-
-class SharedWords:
-    """Finds every stretch of a text whose words make up `least` of an item, and a few others.
-
-    `shares` has the share of each word in its item. The stretches for item i have `widths[i]` words
-    and begin at the multiples of `steps[i]`. An item's commonest words, up to half of `least`, are
-    taken to stand in every stretch, so that only its rarer words are looked up.
-    """
-
-    def __init__(
-        self, items: Words, shares: np.ndarray, steps: np.ndarray, widths: np.ndarray, least: float
-    ):
-        words = pd.DataFrame({"item": items.owners, "rarity": shares, "key": items.hashes})
-        words = words.groupby(["item", "rarity", "key"], as_index=False).size()
-        words["share"] = words["rarity"] * words["size"]
-        is_common = words.groupby("item")["share"].cumsum() <= least / 2
-        common, rare = words[is_common], words[~is_common]
-        self._needed = least - _ROUNDING - np.bincount(common["item"], common["share"], len(steps))
-        self._items, self._shares = rare["item"].to_numpy(), rare["share"].to_numpy()
-        self._postings = _Postings(self._items, rare["key"].to_numpy())
-        self._steps, self._widths = steps, widths
-
-    def find(self, texts: Words) -> Iterator[tuple[int, int, int]]:
-        """The numbers of a text and an item, and the word at which the stretch begins."""
-        owners, shape = texts.owners, (len(texts.counts), len(self._steps), len(texts.hashes) + 2)
-        for entry, at in self._postings.hits(texts.hashes):
-            row, item = owners[at], self._items[entry]
-            place, step = at - texts.bounds[row], self._steps[item]
-            # A word counts in the stretches from `enters` up to `leaves`, once however often it is
-            # repeated there. All stretches of all pairs are numbered along one line.
-            origin = np.ravel_multi_index((row, item, 0), shape)
-            enters = origin + np.maximum((place - self._widths[item]) // step + 1, 0)
-            leaves = origin + place // step + 1
-            again = np.flatnonzero((np.diff(entry) == 0) & (np.diff(row) == 0)) + 1
-            enters[again] = np.maximum(enters[again], leaves[again - 1])
-            edges, edge = np.unique(np.append(enters, leaves), return_inverse=True)
-            held = np.bincount(edge, np.append(self._shares[entry], -self._shares[entry])).cumsum()
-            needed = np.maximum(self._needed[np.unravel_index(edges, shape)[1]], _ROUNDING)
-            high = np.flatnonzero(held >= needed)
-            row, item, stretch = np.unravel_index(ranges(edges[high], np.diff(edges)[high]), shape)
-            yield from zip(row.tolist(), item.tolist(), (stretch * self._steps[item]).tolist())
+        for length, items, item_starts, postings in self._indexes:
+            rows, starts, keys = _runs(texts, length)
+            for entry, at in postings.hits(keys):
+                found = rows[at], items[entry], starts[at] - item_starts[entry]
+                yield from np.unique(np.column_stack(found), axis=0).tolist()
 
 
 def _runs(words: Words, length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
