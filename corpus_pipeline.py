@@ -36,12 +36,15 @@ def remove_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def mix_domains(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Leave out or repeat documents by lot, so that each language gets its share of the tokens."""
+    """Leave out or repeat documents by lot, so that each language gets its share of the tokens.
+
+    A null text has no tokens and stays once.
+    """
     return mix(docs, language_labels(docs, read_table(spark, sf_dir, "labels")), LANGUAGE_MIXTURE)
 
 
 def pack_shards(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Add `shard` and `slot`. Each repeat of a document gets a slot of its own."""
+    """Add `shard` and `slot`. Each repeat of a document gets its own slot; a null text is empty."""
     return assign_shards(docs, SHARDS)
 
 

@@ -44,7 +44,8 @@ def find_near_duplicates(
     `component_id` is the smallest id that links lead to, and `kept` says that it is the row's own.
     A text with fewer words than a shingle is one shingle. A null text or one without words has none
     and is linked to nothing. Repeated rows get the same result. Rows that share only their id are
-    separate documents, and a null id is the smallest only where there is no other.
+    separate documents, and a null id is the smallest only where there is no other. Other columns
+    are ignored, and an empty table stays empty.
 
     `block_shingles` sets the memory of a task and does not affect the result.
     """

@@ -7,7 +7,7 @@ the trees have not seen, turns the score into a probability, and a threshold on
 
 Finding and redacting are one projection of built-in functions, with no shuffle. Positions are code
 points from 0, and an end is exclusive. A null text has no spans and stays null, and equal texts get
-equal spans.
+equal spans, once per row. Other columns are ignored or passed through; an empty table stays empty.
 """
 
 from __future__ import annotations

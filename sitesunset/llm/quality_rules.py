@@ -2,7 +2,8 @@
 
 Words are what stands between ASCII white space, and lines what stands between line feeds and has a
 word. A null text is an empty one: all its counts are 0 and it is too short. Each row is judged by
-its own whole text, so nothing is shuffled and repeated rows get repeated verdicts.
+its own whole text, so nothing is shuffled and repeated rows get repeated verdicts. Other columns
+are ignored or passed through, and an empty table stays empty.
 """
 
 from __future__ import annotations
