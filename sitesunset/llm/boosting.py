@@ -2,8 +2,7 @@
 
 from __future__ import annotations
 
-import re
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 from typing import NamedTuple
 
 from pyspark.ml.classification import GBTClassifier
@@ -11,8 +10,7 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# Spark describes a tree in pre-order, a line per node.
-_NODE = re.compile(r"If \(feature (\d+) <= (\S+)\)|Predict: (\S+)")
+from sitesunset.execution import scratch_folder
 
 
 class Split(NamedTuple):
@@ -32,10 +30,19 @@ def fit_trees(examples: DataFrame, trees: int = 12, depth: int = 5) -> list[Tree
     ordered = examples.select("features", "label").coalesce(1).sortWithinPartitions("features")
     boosting = GBTClassifier(maxIter=trees, maxDepth=depth, stepSize=0.3, minInstancesPerNode=3)
     model = boosting.setSeed(0).fit(ordered.withColumn("features", array_to_vector("features")))
-    return [
-        _read_tree(_NODE.finditer(tree.toDebugString), weight)
-        for tree, weight in zip(model.trees, model.treeWeights)
-    ]
+    folder = f"{scratch_folder(examples.sparkSession, 'boosting')}/model"
+    model.save(folder)
+    saved = examples.sparkSession.read.parquet(f"{folder}/data").select("treeID", "nodeData.*")
+    nodes = {(node.treeID, node.id): node for node in saved.collect()}
+
+    def read(tree: int, weight: float, number: int = 0) -> Tree:
+        node = nodes[tree, number]
+        if node.leftChild < 0:
+            return weight * node.prediction
+        sides = (read(tree, weight, child) for child in (node.leftChild, node.rightChild))
+        return Split(node.split.featureIndex, node.split.leftCategoriesOrThreshold[0], *sides)
+
+    return [read(tree, weight) for tree, weight in enumerate(model.treeWeights)]
 
 
 def margin(trees: Sequence[Tree], features: Column) -> Column:
@@ -48,11 +55,3 @@ def margin(trees: Sequence[Tree], features: Column) -> Column:
         return F.when(goes_low, vote(tree.low)).otherwise(vote(tree.high))
 
     return sum(map(vote, trees), F.lit(0.0))
-
-
-def _read_tree(nodes: Iterator[re.Match], weight: float) -> Tree:
-    feature, threshold, leaf = next(nodes).groups()
-    if leaf:
-        return weight * float(leaf)
-    low = _read_tree(nodes, weight)
-    return Split(int(feature), float(threshold), low, _read_tree(nodes, weight))
