@@ -219,9 +219,8 @@ def remove_surplus(tables: Tables, tool: Tool, surplus: Surplus) -> Changes:
     Only an export knows the order of a tool's properties. Elsewhere the smallest URL is the first.
     """
     properties = tables["tool_property"]
-    order = [name for name in ("prop_position", "prop_value") if name in properties.columns]
-    in_order = Window.partitionBy("tool_id").orderBy(*map(F.asc_nulls_last, order))
-    number = F.row_number().over(in_order)
+    order = (F.asc_nulls_last("prop_position"), "prop_value")
+    number = F.row_number().over(Window.partitionBy("tool_id").orderBy(*order))
     thinned = lookup(properties, surplus.links, "tool_id", "left_semi")
     first_links = thinned.where(tool.is_source).withColumn("_number", number).where("_number = 1")
     # Equal rows cannot be told apart, so such a tool loses all and gets back what it keeps.

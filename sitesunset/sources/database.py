@@ -195,7 +195,7 @@ class _StagedChange:
             self._rows = change.values.dropna(subset=self.keys)
         elif isinstance(change, Delete):
             identity = self.keys if change.where is None else change.before.columns
-            self._rows = change.rows.select(*identity).distinct()
+            self._rows = change.rows.select(*identity).drop(*EXPORT_COLUMNS).distinct()
         else:
             self._rows = change.rows.drop(*EXPORT_COLUMNS)
         self._texts = [name for name, data_type in self._rows.dtypes if data_type == "string"]

@@ -13,7 +13,7 @@ SNAPSHOT_PREFIX = "grants_"
 ARCHIVES = ("archive_roster", "archive_site_user", "archive_realm_member")
 HISTORY_TABLES = ("action_log", *ARCHIVES)
 # Columns that an export adds, and that the platform's own tables need not have.
-EXPORT_COLUMNS = ("record_id", "arrived_at")
+EXPORT_COLUMNS = ("record_id", "arrived_at", "prop_position")
 
 _SITE_USER = "site_id string, user_id string, permission int"
 _REALM_MEMBER = "realm_key bigint, user_id string, role_key bigint, active string, provided string"
@@ -30,7 +30,9 @@ SCHEMAS = {
         "tool_id string, page_id string, site_id string, registration string, page_order int, "
         "title string, layout_hints string"
     ),
-    "tool_property": "site_id string, tool_id string, prop_name string, prop_value string",
+    "tool_property": (
+        "site_id string, tool_id string, prop_name string, prop_value string, prop_position int"
+    ),
     "site_alias": "site_id string, mail_alias string",
     "site_resource": (
         "record_id bigint, site_id string, record_time timestamp_ntz, size_bytes bigint, "

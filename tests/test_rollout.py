@@ -32,7 +32,7 @@ def test_cohort_gets_pages_and_partial_installs_are_finished_anywhere(spark, env
     )
     places = ["page_id", "site_id"]
     assert bag(tools.select(places)) == bag(pages.where("title = 'Move'").select(places))
-    assert bag(after["tool_property"]) == bag(
+    assert bag(after["tool_property"].drop("prop_position")) == bag(
         (tool.site_id, tool.tool_id, "source", TOOL.url) for tool in tools.collect()
     )
     assert all(change.rows.isEmpty() for change in job.preview().values())
