@@ -1,7 +1,9 @@
 """Reads and changes of a live database, on the Derby engine that Spark embeds in its own JVM."""
 
+import json
 from contextlib import closing
 from dataclasses import replace
+from pathlib import Path
 from uuid import uuid4
 
 import pytest
@@ -12,7 +14,9 @@ from pyspark.sql import functions as F
 from sitesunset.changes import Append, Delete, Update
 from sitesunset.config import Config
 from sitesunset.environment import Environment
-from sitesunset.plans import members, read_only
+from sitesunset.operators.rollout import Tool
+from sitesunset.plans import members, read_only, retirement, sites
+from sitesunset.plans.job import LossLimitError
 from sitesunset.sources.database import StaleReadError, apply_changes, read_table
 from sitesunset.sources.schemas import SCHEMAS, column_types
 from tests.support import LOOKUPS, OWNER, POLICY, READ, RUN_TIME, WRITE, bag, foreseen, frame, ids
@@ -53,7 +57,7 @@ class Platform:
             columns = ", ".join(
                 f"{self.database.column(name, column)} {SQL_TYPES.get(kind, kind)}"
                 for column, kind in column_types(schema).items()
-                if column != "record_id"
+                if column not in ("record_id", "prop_position")
             )
             self.execute(f"CREATE TABLE {self.database.qualified(name)} ({columns})")
             self.insert(name, PLATFORM.get(name, []))
@@ -120,6 +124,45 @@ def test_backups_of_a_database_run_go_to_the_warehouse_and_restore_it(spark, pla
     assert bag(platform.read("realm_grant")) == bag(PLATFORM["realm_grant"][1:])
 
 
+def test_counts_are_checked_before_the_database_is_touched_and_reported_after(spark, platform):
+    strict = Environment(spark, replace(platform.env.config, max_loss=0.25))
+    with pytest.raises(LossLimitError):
+        read_only.revoke_by_id(strict, ids(spark, "a1")).run_on_database()
+    assert platform.read("realm_grant").count() == 4
+
+    read_only.revoke_by_id(platform.env, ids(spark, "a1")).run_on_database()
+
+    (report,) = Path(platform.env.report_path("revoke_by_id")).glob("*.json")
+    assert json.loads(report.read_text()) == {"realm_grant": {"before": 4, "after": 2}}
+    assert platform.read("realm_grant").count() == 2
+
+
+def test_a_purged_site_is_deleted_from_the_database_and_copied_to_the_warehouse(platform):
+    platform.insert("delete_choice", [("a1", "o'neil", RUN_TIME)])
+    platform.insert("action_log", [(RUN_TIME, "a1", "DELETE_MEMBERS")])
+
+    retirement.delete_retired_sites(platform.env).run_on_database()
+
+    assert bag(platform.read("site")) == bag(PLATFORM["site"][1:])
+    assert bag(platform.read("realm_member")) == bag(PLATFORM["realm_member"][2:])
+    copy = platform.env.tables()["deleted_realm_member_2024_02_01_08_05"]
+    assert bag(copy) == bag(PLATFORM["realm_member"][:2])
+
+
+def test_links_are_thinned_and_reverted_in_a_database_that_keeps_no_order(spark, platform):
+    tool = Tool("Move", "lms.iframe", "https://move.example.org/")
+    links = [("~ann", "t1", "source", f"{tool.url}{page}") for page in "baa"]
+    platform.insert("site", [("~ann", None, "myworkspace", 1, None)])
+    platform.insert("site_tool", [("t1", "p9", "~ann", tool.registration, 0, tool.title, None)])
+    platform.insert("tool_property", links)
+
+    sites.remove_double_installs(platform.env, tool).run_on_database()
+    assert bag(platform.read("tool_property")) == bag([(*links[1], None)])
+
+    sites.revert(platform.env, tool, ids(spark, "ann", column="eid")).run_on_database()
+    assert platform.read("tool_property").isEmpty()
+
+
 def test_one_table_can_lose_and_gain_rows_in_one_transaction(platform):
     platform.insert("realm_member", [(1, "cy", OWNER, "1", "0")])
 
