@@ -57,7 +57,9 @@ class Stored(NamedTuple):
     extends_base: bool = False
 
     def where(self, condition: str) -> Stored:
-        """The rows that meet a `condition` on the partition columns, which all folders have."""
+        """The rows that meet a `condition` on the partition columns."""
+        if self.extends_base or not all(part.partitioned_by for part in self.parts):
+            raise ValueError("only a table that is wholly partitioned can be narrowed")
         narrowed = (part._replace(where=f"{part.where} AND ({condition})") for part in self.parts)
         return self._replace(parts=tuple(narrowed))
 

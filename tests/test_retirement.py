@@ -28,7 +28,7 @@ PLATFORM = {
     "site_user": [("a1", "ann", -1), ("a10", "ann", -1)],
     "site_page": [(f"p-{site}", site, "Home", "0", 1, "0") for site in ("a1", "a10")],
     "site_tool": [(f"t-{site}", f"p-{site}", site, "lms.x", 0, "X", "") for site in ("a1", "a10")],
-    "tool_property": [(site, f"t-{site}", "height", "9") for site in ("a1", "a10")],
+    "tool_property": [(site, f"t-{site}", "height", "9", 0) for site in ("a1", "a10")],
     "delete_choice": [(1, "a1"), (2, "a1"), (3, "a10"), (4, "gone")],
 }
 PURGES = [

@@ -129,6 +129,8 @@ def test_spark_prunes_the_partitions_of_a_folder_by_a_filter(spark, warehouse):
     assert (bag(before["live"]), bag(after["live"])) == (bag("abc"), bag("cd"))
     assert after.stored("live") == transaction.after.stored("live")
     assert "=" not in "".join(after.paths("live"))
+    with pytest.raises(ValueError, match="wholly partitioned"):
+        after.stored("log").where("n = 1")
 
 
 def test_a_commit_may_name_a_folder_by_itself():
