@@ -37,7 +37,7 @@ MAX_RESIDENT_PAIRS = 2**22
 FAN_IN = 16
 # The vocabularies allow a shard about this many pairs, however large the corpus is.
 _SHARD_PAIRS = 2**24
-_CHUNK_BYTES = 2**21
+_CHUNK_BYTES = 2**20
 _LINKS_PER_TALLY = 2**22
 _HASH = ("words", "levels", "pairs")
 _TOTALS = ("n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum")

@@ -97,22 +97,26 @@ class WordCache:
             self._known = self._nothing
         words, owners = cut_words(texts)
         encoded = words.dictionary_encode()
-        known = pc.index_in(encoded.dictionary, self._known["word"])
-        at = known.fill_null(-1).to_numpy().copy()
-        at[at < 0] = len(self._known) + np.arange(known.null_count)
-        new = self._learn(encoded.dictionary.filter(known.is_null()))
-        self._known = pa.concat_batches([self._known, new])
-        at = at[encoded.indices.to_numpy()]
-        misspelt = owners[~self._known["spelt"].to_numpy(zero_copy_only=False)[at]]
-        whole = ~np.isin(owners, misspelt)
-        described = self._known.drop_columns(["word", "spelt"]).take(at[whole])
-        return described, np.bincount(owners[whole], minlength=len(texts))
-
-    def _learn(self, words: pa.Array) -> pa.RecordBatch:
+        distinct, at = encoded.dictionary, np.full(len(encoded.dictionary), -1)
+        # The few words at hand are hashed, and not the many that are known.
+        met = pc.index_in(self._known["word"], distinct)
+        recalled = self._known.filter(met.is_valid())
+        at[met.drop_null().to_numpy()] = np.arange(len(recalled))
+        new = self._learn(distinct.filter(at < 0))
+        at[at < 0] = len(recalled) + np.arange(len(new))
+        self._known = pa.concat_tables([self._known, new])
+        at_hand, at = pa.concat_tables([recalled, new]), at[encoded.indices.to_numpy()]
+        whole = ~np.isin(owners, owners[~at_hand["spelt"].to_numpy()[at]])
+        described = at_hand.drop_columns(["word", "spelt"])
+        columns = [column.combine_chunks().take(at[whole]) for column in described.columns]
+        n_words = np.bincount(owners[whole], minlength=len(texts))
+        return pa.record_batch(columns, described.schema), n_words
+
+    def _learn(self, words: pa.Array) -> pa.Table:
         encoded = [([], [], []), *self._encode(list(_runs(words.to_pylist())))]
         lengths, *ids = (np.fromiter(chain(*column), np.int64) for column in zip(*encoded))
         aligned = Aligned(lengths, ids, [sizes[own] for sizes, own in zip(self._sizes, ids)])
-        return pa.record_batch({"word": words, "spelt": aligned.spelt, **self._describe(aligned)})
+        return pa.table({"word": words, "spelt": aligned.spelt, **self._describe(aligned)})
 
     def _encode(self, runs: list[list[bytes]]) -> Iterator[tuple[list[int], ...]]:
         """The lengths of the words of each run, and its ids in both vocabularies."""
