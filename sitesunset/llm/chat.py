@@ -6,8 +6,8 @@ to the latest earlier message of the thread that wrote it. A message answers the
 most at its lowest level that can be traced, or else the one just before it.
 
 The first of the most direct answers to a message continues its conversation, and each other answer
-starts a new one, so every message appears once. All steps are built-in functions, and a long thread
-is spread over many tasks.
+starts a new one, so every message appears once. All steps are built-in functions. A short thread is
+shuffled once and then parsed, linked and ordered by one task; a long one is spread over many.
 
 `messages` has `conv_id` (the thread), `turn` (the order of posting), `role` and `text`; other
 columns are ignored. Repeated rows count once. Null threads form one thread, null turns come first,
@@ -17,6 +17,8 @@ empty. An empty table gives no conversations.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -45,26 +47,7 @@ def link_replies(messages: DataFrame) -> DataFrame:
     The place is the `parent_turn` that it answers, the `quote_level` that showed this (null if none
     did), the `first_turn` and the `branch` that name its conversation, and its `position` from 0.
     """
-    text = or_empty("text")
-    role = F.coalesce("role", F.lit("unknown")).alias("role")
-    identity = F.struct("conv_id", "turn", F.xxhash64(role, text).alias("hash")).alias("message")
-    parsed = messages.select(identity, role, _texts_by_level(text).alias("levels"))
-    parents = materialize(_parents(parsed))
-    own = F.regexp_replace(F.coalesce(F.col("levels")[0], F.lit("")), r"\n{3,}", "\n\n")
-    cleaned = parsed.select("message", "role", F.btrim(own, F.lit("\n")).alias("text"))
-    places = parents.join(_chain_positions(parents), "message", "left")
-    first = F.coalesce("first", "message")
-    return cleaned.dropDuplicates(["message"]).join(places, "message", "left").select(
-        "message.conv_id",
-        "message.turn",
-        "role",
-        "text",
-        F.col("parent.turn").alias("parent_turn"),
-        F.nullif("level", F.lit(_UNQUOTED)).alias("quote_level"),
-        first["turn"].alias("first_turn"),
-        first["hash"].alias("branch"),
-        F.coalesce("position", F.lit(0)).alias("position"),
-    )
+    return stack(_linked(messages))
 
 
 def build_conversations(
@@ -77,12 +60,114 @@ def build_conversations(
     """
     message = F.struct("position", "turn", "parent_turn", "quote_level", "role", "text")
     part = F.floor(F.col("position") / part_messages).alias("part")
-    parts = link_replies(messages).groupBy("conv_id", "first_turn", "branch", part)
+    in_order = F.sort_array(F.collect_list(message)).alias("messages")
+    gathered = stack(
+        linked.groupBy("conv_id", "first_turn", "branch", part).agg(in_order)
+        for linked in _linked(messages)
+    )
     formatted = F.transform("messages", lambda m: F.format_string(template, m["role"], m["text"]))
-    gathered = parts.agg(F.sort_array(F.collect_list(message)).alias("messages"))
     return gathered.withColumn("chat", F.array_join(formatted, ""))
 
 
+def split_threads(messages: DataFrame) -> tuple[DataFrame, DataFrame | None]:
+    """The messages of the threads that one task can take, and those of longer ones, if any."""
+    rows = messages.select("conv_id", "turn", "role", "text")
+    sizes = rows.groupBy(F.xxhash64("conv_id").alias("thread")).count()
+    long = materialize(sizes.where(F.col("count") > LONG_THREAD))
+    if long.isEmpty():
+        return rows, None
+    same = [F.xxhash64("conv_id") == F.col("thread")]
+    return lookup(rows, long, same, "left_anti"), lookup(rows, long, same, "left_semi")
+
+
+def _linked(messages: DataFrame) -> list[DataFrame]:
+    """Short and long threads apart, so that the former can be grouped without another shuffle."""
+    short, long = split_threads(messages)
+    in_one_task = _link_short_threads(short)
+    return [in_one_task] if long is None else [in_one_task, _link_long_threads(long)]
+
+
+def _link_short_threads(messages: DataFrame) -> DataFrame:
+    """Every window and group here is within a thread, so only the first step shuffles."""
+    posted = Window.partitionBy("conv_id").orderBy("turn", "hash")
+    places = {
+        "message": F.dense_rank().over(posted) - 1,
+        "is_repeat": F.row_number().over(posted) > F.rank().over(posted),
+    }
+    numbered = _identified(messages.repartition("conv_id")).withColumns(places)
+    parsed = numbered.where("NOT is_repeat").withColumn("levels", _texts_by_level(F.col("text")))
+
+    # Every message quotes the empty passage, so that row carries its content.
+    content = F.struct("turn", "hash", "role", _own_text().alias("text"))
+    mentions = parsed.select("*", F.inline(_mentions("levels"))).select(
+        *("conv_id", "passage", "turn", "message", "level", "chars"),
+        F.when(F.col("level") == _UNQUOTED, content).alias("content"),
+    )
+    is_original = F.col("level") == 0
+    so_far = Window.partitionBy("conv_id", "passage").orderBy("turn", is_original, "message")
+    so_far = so_far.rowsBetween(Window.unboundedPreceding, 0)
+    authors = {
+        name: F.max(F.when(is_original, F.col(own))).over(so_far)
+        for name, own in (("parent", "message"), ("parent_turn", "turn"))
+    }
+    traced = mentions.withColumns(authors).withColumnRenamed("conv_id", "thread")
+    answers = _most_quoted(traced, ["parent", "parent_turn"], ["content"])
+
+    chain = Window.partitionBy("thread", "first").orderBy("message")
+    chain = chain.rowsBetween(Window.unboundedPreceding, 0)
+    return _with_first_message(answers).select(
+        F.col("thread").alias("conv_id"),
+        *("content.turn", "content.role", "content.text", "parent_turn"),
+        F.nullif("level", F.lit(_UNQUOTED)).alias("quote_level"),
+        F.first("content.turn").over(chain).alias("first_turn"),
+        F.first("content.hash").over(chain).alias("branch"),
+        (F.row_number().over(chain) - 1).cast("long").alias("position"),
+    )
+
+
+def _link_long_threads(messages: DataFrame) -> DataFrame:
+    parsed = _identified(messages).select(
+        F.xxhash64("conv_id").alias("thread"),
+        F.struct("conv_id", "turn", "hash").alias("message"),
+        "role",
+        _texts_by_level(F.col("text")).alias("levels"),
+    )
+    contents = {"text": _own_text(), "mentions": _mentions("levels")}
+    parsed = materialize(parsed.withColumns(contents).drop("levels"))
+    mentions = parsed.select("thread", "message", F.inline("mentions"))
+    mentions = mentions.withColumn("passage", F.xxhash64("thread", "passage"))
+
+    is_original = F.col("level") == 0
+    order = ("message.turn", is_original, "message.hash")
+    author = F.when(is_original, F.col("message"))
+    traced = running_max(sliced(mentions, "passage", order), "passage", order, author, "parent")
+    answers = _most_quoted(traced, ["parent"]).where("parent IS NOT NULL")
+    parents = materialize(answers.drop("thread"))
+
+    places = parents.join(_chain_positions(parents), "message", "left")
+    first = F.coalesce("first", "message")
+    cleaned = parsed.select("message", "role", "text").dropDuplicates(["message"])
+    return cleaned.join(places, "message", "left").select(
+        *("message.conv_id", "message.turn", "role", "text"),
+        F.col("parent.turn").alias("parent_turn"),
+        F.nullif("level", F.lit(_UNQUOTED)).alias("quote_level"),
+        first["turn"].alias("first_turn"),
+        first["hash"].alias("branch"),
+        F.coalesce("position", F.lit(0)).alias("position"),
+    )
+
+
+def _identified(messages: DataFrame) -> DataFrame:
+    """Adds the `hash` that tells messages with the same turn apart."""
+    filled = {"role": F.coalesce("role", F.lit("unknown")), "text": or_empty("text")}
+    return messages.withColumns(filled).withColumn("hash", F.xxhash64("role", "text"))
+
+
+def _own_text() -> Column:
+    own = F.regexp_replace(or_empty(F.col("levels")[0]), r"\n{3,}", "\n\n")
+    return F.btrim(own, F.lit("\n"))
+
+
 def _texts_by_level(text: Column) -> Column:
     """A map from quote level to its text, without lines like "Kim wrote:" that open a quote."""
 
@@ -140,42 +225,58 @@ def _passages(text: Column) -> Column:
     return let(F.regexp_replace(unspaced, r"[^a-z.!?\n\p{L}\p{N}]+", ""), cut)
 
 
-def _parents(parsed: DataFrame) -> DataFrame:
-    """`message`, the `parent` that it answers, and the `level` at which it quotes that."""
-    is_original = F.col("level") == 0
-    order = ("message.turn", is_original, "message.hash")
-    author = F.when(is_original, F.col("message"))
-    threaded = parsed.withColumn("thread", F.xxhash64("message.conv_id"))
-    long = materialize(threaded.groupBy("thread").count().where(F.col("count") > LONG_THREAD))
-
-    of_long = materialize(_occurrences(lookup(threaded, long, "thread", "left_semi")))
-    in_slices = running_max(sliced(of_long, "passage", order), "passage", order, author, "parent")
-    of_short = _occurrences(lookup(threaded, long, "thread", "left_anti")).repartition("thread")
-    so_far = Window.partitionBy("thread", "passage").orderBy(*order)
-    in_one_task = of_short.withColumn("parent", F.max(author).over(so_far))
-    return _most_quoted(in_one_task).union(_most_quoted(in_slices))
-
-
-def _occurrences(threaded: DataFrame) -> DataFrame:
-    """`thread`, `passage`, `message`, `level` and `chars` for each passage of each message."""
-    texts = threaded.select("thread", "message", F.explode_outer("levels").alias("level", "text"))
-    passages = texts.withColumn("words", F.explode_outer(_passages(F.col("text"))))
-    written = passages.where("words IS NOT NULL").selectExpr(
-        "thread", "xxhash64(thread, words) AS passage", "message", "level", "length(words) AS chars"
-    )
-    # Every message also writes and quotes its thread's name, which leads to the one before it.
-    both_levels = f"explode(array(0, {_UNQUOTED}))"
-    return written.union(threaded.selectExpr("thread", "thread", "message", both_levels, "1"))
+def _mentions(levels: str) -> Column:
+    """The hash of each `passage` in the map of `levels`, with its `level` and its `chars`."""
+
+    def mention(words: Column, level: Column) -> Column:
+        chars = F.greatest(F.length(words), F.lit(1)).alias("chars")
+        return F.struct(F.xxhash64(words).alias("passage"), level.alias("level"), chars)
+
+    def at_level(entry: Column) -> Column:
+        return F.transform(_passages(entry["value"]), lambda words: mention(words, entry["key"]))
 
+    # Every message also writes and quotes the empty passage, which leads to the one before it.
+    empty = F.array(*(mention(F.lit(""), F.lit(level)) for level in (0, _UNQUOTED)))
+    return F.concat(F.flatten(F.transform(F.map_entries(levels), at_level)), empty)
 
-def _most_quoted(traced: DataFrame) -> DataFrame:
+
+def _most_quoted(traced: DataFrame, author: list[str], carried: Sequence[str] = ()) -> DataFrame:
+    """Per `thread` and `message`: the `author` that it answers, if any, and at which `level`.
+
+    `author` names the column `parent` and any that depend on it. Each of the `carried` columns has
+    a value in one row of a message, and keeps it.
+    """
     at_level = ("thread", "message", "level")
-    quotes = traced.where("level > 0").groupBy(*at_level, "parent")
+    kept = [F.first(name, ignorenulls=True).alias(name) for name in carried]
+    quotes = traced.where("level > 0").groupBy(*at_level, *author)
     share = F.sum("chars") / F.sum(F.sum("chars")).over(Window.partitionBy(*at_level))
-    votes = quotes.agg(share.alias("share")).where(F.col("share") >= MIN_QUOTED_SHARE)
-    best = F.max(F.struct(-F.col("level"), "share", "parent", "level")).alias("best")
-    chosen = votes.where("parent IS NOT NULL").groupBy("thread", "message").agg(best)
-    return chosen.select("message", "best.parent", "best.level")
+    votes = quotes.agg(share.alias("share"), *kept)
+    counts = (F.col("share") >= MIN_QUOTED_SHARE) & F.col("parent").isNotNull()
+    best = F.max(F.when(counts, F.struct(-F.col("level"), "share", *author, "level")))
+    chosen = votes.groupBy("thread", "message").agg(best.alias("best"), *kept)
+    return chosen.select("thread", "message", *carried, *(f"best.{n}" for n in (*author, "level")))
+
+
+def _with_first_message(answers: DataFrame) -> DataFrame:
+    """Adds the number of each conversation's `first` message, where threads are numbered from 0.
+
+    A thread's links fit into one short array. Each sweep doubles how far back they lead.
+    """
+
+    def doubled(links: Column, _: Column) -> Column:
+        return F.transform(links, lambda earlier: links[earlier])
+
+    rivals = Window.partitionBy("thread", "parent").orderBy("level", "message")
+    continued = F.when(F.row_number().over(rivals) == 1, F.col("parent"))
+    thread = Window.partitionBy("thread").orderBy("message")
+    thread = thread.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    sweeps = F.sequence(F.lit(0), F.floor(F.log2(F.size("links"))))
+    followed = F.when(F.col("message") == 0, F.aggregate(sweeps, "links", doubled))
+    return (
+        answers.withColumn("link", F.coalesce(continued, "message"))
+        .withColumn("links", F.collect_list("link").over(thread).cast("array<int>"))
+        .withColumn("first", F.first(followed).over(thread)[F.col("message")])
+    )
 
 
 def _chain_positions(parents: DataFrame) -> DataFrame:

@@ -6,7 +6,7 @@ import pytest
 
 from sitesunset.llm.chat import build_conversations, link_replies
 from tests.llm.support import prose
-from tests.support import bag, frame, plan_of
+from tests.support import bag, frame, plan_of, rows_through
 
 # All messages in this file are made up.
 THREAD = [
@@ -97,7 +97,25 @@ def test_random_threads_are_linked_as_a_plain_linker_links_them(spark, monkeypat
     assert bag(linked.select("conv_id", "turn", "parent_turn", "quote_level")) == bag(expected)
 
 
-def test_odd_messages_each_appear_once(spark):
+def test_short_threads_are_shuffled_and_parsed_once(spark):
+    rows = [(thread, *message[1:]) for thread in range(20) for message in THREAD]
+
+    built = build_conversations(messages(spark, rows))
+
+    assert plan_of(built).count("map_from_entries") == 1
+    assert rows_through(built, "Exchange") == len(rows)
+
+
+@pytest.mark.parametrize("length", [1, 2, 129, 1_000])
+def test_a_chain_of_any_length_that_one_task_takes_is_one_conversation(spark, length):
+    linked = link_replies(messages(spark, [(1, turn, "user", "Yes.") for turn in range(length)]))
+    expected = [(turn, 0, turn) for turn in range(length)]
+    assert bag(linked.select("turn", "first_turn", "position")) == bag(expected)
+
+
+@pytest.mark.parametrize("long_thread", [1_000, 1])
+def test_odd_messages_each_appear_once(spark, monkeypatch, long_thread):
+    monkeypatch.setattr("sitesunset.llm.chat.LONG_THREAD", long_thread)
     long = "\n".join(prose(n, 10) for n in range(3_000))
     rows = [(None, None, None, None), (None, 1, "user", ""), (1, 0, "a", long), (1, 0, "a", long)]
     rows += [(1, 1, "b", "Same."), (1, 1, "c", "> Same."), (1, 2, "a", ">" * 50_000)]
