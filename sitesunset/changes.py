@@ -6,7 +6,7 @@ updated. The warehouse and the database apply the same objects, so preview and e
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 from dataclasses import dataclass, replace
 from functools import partial
 
@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sitesunset.algorithms.joins import lookup
+from sitesunset.algorithms.sieve import join_where_needed, sift
 from sitesunset.execution import fits_broadcast, materialize
 
 
@@ -40,7 +41,8 @@ class Insert:
 class Delete:
     """Removes the rows of `before` that agree with a row of `keys` and for which `where` is true.
 
-    Keys may repeat. As in SQL, a row for which `where` is null stays.
+    Keys may repeat. As in SQL, a row for which `where` is null stays. Where the keys are too many
+    to broadcast, little more than the rows to delete is shuffled.
     """
 
     before: DataFrame
@@ -52,23 +54,27 @@ class Delete:
     def rows(self) -> DataFrame:
         if self.marked is not None:
             return self.marked.where("_hit").drop("_hit")
-        return self._match(self.before, "left_semi")
+        doubtful, _ = sift(self.before, self.keys, self.where)
+        return self._match(doubtful, "left_semi")
 
     @property
     def after(self) -> DataFrame:
         if self.marked is not None:
             return self.marked.where("_hit IS NULL").drop("_hit")
         anti_join = partial(self._match, how="left_anti")
-        return _only_where(self.before, self.where, self.keys, anti_join)
+        return join_where_needed(self.before, self.keys, anti_join, self.where)
 
     def joined_once(self) -> Delete:
         """For a job that needs both `rows` and `after`: a join that shuffles is stored for both."""
         if fits_broadcast(self.keys):
             return self
         hits = self.keys.distinct().withColumn("_hit", F.lit(True))
-        join = partial(lookup, keyed=hits, on=self.keys.columns, how="left")
-        marked = _only_where(self.before, self.where, self.keys, join)
-        return replace(self, marked=materialize(marked.select(*self.before.columns, "_hit")))
+
+        def mark(doubtful: DataFrame) -> DataFrame:
+            joined = lookup(doubtful, hits, self.keys.columns, "left")
+            return materialize(joined.select(*doubtful.columns, "_hit"))
+
+        return replace(self, marked=join_where_needed(self.before, self.keys, mark, self.where))
 
     def _match(self, part: DataFrame, how: str) -> DataFrame:
         return self._join(part, self.keys, how)
@@ -118,11 +124,13 @@ class Update:
     @property
     def rows(self) -> DataFrame:
         """The updated rows, with their new values."""
-        return self._assign(self.before, "inner")
+        doubtful, _ = sift(self.before, self.keys, self.among)
+        return self._assign(doubtful, "inner")
 
     @property
     def after(self) -> DataFrame:
-        return _only_where(self.before, self.among, self.values, partial(self._assign, how="left"))
+        assign = partial(self._assign, how="left")
+        return join_where_needed(self.before, self.keys, assign, self.among)
 
     def _assign(self, part: DataFrame, how: str) -> DataFrame:
         assigned = [name for name in self.values.columns if name != self.key]
@@ -166,13 +174,3 @@ def combine(first: Changes, second: Changes) -> Changes:
             raise ValueError(f"both jobs change {table}; run one after the other")
         combined[table] = Append(first[table].rows.unionByName(second[table].rows))
     return combined
-
-
-def _only_where(
-    part: DataFrame, where: Column | None, keys: DataFrame, join: Callable[[DataFrame], DataFrame]
-) -> DataFrame:
-    """`join(part)`. If its `keys` force a shuffle, the rows that `where` rules out go around it."""
-    if where is None or fits_broadcast(keys):
-        return join(part)
-    ruled_out = part.where(~where.eqNullSafe(True))
-    return join(part.where(where)).unionByName(ruled_out, allowMissingColumns=True)
