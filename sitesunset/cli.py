@@ -229,8 +229,8 @@ def _dry_run(job: Job) -> None:
         rows = write_table(change.rows, f"{folder}/{table}.{action}")
         print(f"{table}: would {action}", end=" ")
         _show(rows)
-    if counts := job.planned_counts(tables, changes):
-        print(counts.checked(job.env))
+    if counts := job.checked_plan(tables, changes):
+        print(counts)
 
 
 def _run_on_database(job: Job) -> None:

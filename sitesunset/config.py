@@ -63,7 +63,7 @@ class Config:
         restore_file: List of the sites that a batch run restores.
         tool_families: How the registrations of the inventory's tools begin, by column, where this
             platform has other names or further tools.
-        max_loss: The largest share of a counted table, such as the grants, that one job may delete.
+        max_loss: The largest share of any table that one job or stream may delete.
             A job that would go beyond it changes nothing. Without it there is no limit.
         run_time: The one time that all log rows and stamped names of the run carry.
     """

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import json
 import logging
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 from contextlib import suppress
 from dataclasses import dataclass
 from typing import NamedTuple
@@ -12,7 +12,7 @@ from uuid import uuid4
 
 from pyspark.sql import DataFrame
 
-from sitesunset.changes import Changes
+from sitesunset.changes import Changes, Delete, steps
 from sitesunset.config import ConfigError
 from sitesunset.environment import Environment
 from sitesunset.execution import side_by_side
@@ -61,6 +61,15 @@ class RowCounts(NamedTuple):
         return f"{self.table} goes from {self.before} to {self.after} rows"
 
 
+def check_losses(
+    env: Environment, before: Tables, tables: Iterable[str], after: Callable[[str], DataFrame]
+) -> None:
+    """Hold each of the `tables` against `max_loss`. Without that limit, nothing is counted."""
+    if env.config.max_loss is not None:
+        for table in tables:
+            RowCounts.of(table, before[table], after(table)).checked(env)
+
+
 class Backup(NamedTuple):
     """A whole copy of `table` called `name`. That name must be unused, unless `once` is enough."""
 
@@ -76,7 +85,7 @@ class Job:
     Attributes:
         plan: Works out the changes from the tables as they are.
         backup: Taken before anything is changed.
-        counted: A table whose `RowCounts` are held against `max_loss` and reported.
+        counted: A table whose `RowCounts` are reported. `max_loss` also holds for all others.
         reads: Tables to copy from a live database together. Others are copied when first needed.
         summary: Tells from the written tables what a run has done.
     """
@@ -98,11 +107,20 @@ class Job:
         table = self.counted
         return RowCounts.of(table, tables[table], changes[table].after) if table else None
 
+    def checked_plan(self, tables: Tables, changes: Changes) -> RowCounts | None:
+        """The `planned_counts`, if the changes keep every table within `max_loss`."""
+        check_losses(self.env, tables, self._also_shrunk(changes), lambda t: changes[t].after)
+        counts = self.planned_counts(tables, changes)
+        return counts and counts.checked(self.env)
+
     def run(self) -> Receipt:
         """Commit the backup and all changes to the environment's warehouse in one step."""
         with self.env.warehouse.transaction(self.name) as transaction:
             self._back_up(transaction)
-            transaction.apply(self.plan(transaction.before))
+            changes = self.plan(transaction.before)
+            transaction.apply(changes)
+            written = transaction.written()
+            check_losses(self.env, transaction.before, self._also_shrunk(changes), written.get)
             if self.counted:
                 counts = RowCounts.written_by(transaction, self.counted).checked(self.env)
         if self.counted:
@@ -127,8 +145,7 @@ class Job:
             live.copy(self.reads)
             self._back_up(transaction)
             changes = self.plan(transaction.before)
-            if counts := self.planned_counts(live, changes):
-                counts.checked(env)
+            counts = self.checked_plan(live, changes)
             transaction.apply({name: changes.pop(name) for name in changes.keys() - live.keys()})
             if transaction.commit.tables != transaction.before.commit.tables:
                 transaction.mark(mark, transaction.before.number + 1)
@@ -140,6 +157,10 @@ class Job:
             counts.report(env, self.name, f"database-{uuid4().hex}")
         return totals
 
+    def _also_shrunk(self, changes: Changes) -> list[str]:
+        """The tables that the changes delete from, besides the counted one."""
+        return [t for t, step in steps(changes) if isinstance(step, Delete) and t != self.counted]
+
     def _set_aside(self, transaction: Transaction, attempt: int) -> None:
         read = transaction.before.warehouse.read
         earlier = read(attempt - 1).commit.tables.values()

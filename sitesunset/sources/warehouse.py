@@ -126,13 +126,13 @@ class Warehouse:
     def path(self, part: Part) -> str:
         return f"{self.root}/data/{part.folder}"
 
-    def scan(self, stored: Stored) -> DataFrame:
-        """The rows in the folders of `stored`, without their partition columns."""
+    def scan(self, stored: Stored, *kept: str) -> DataFrame:
+        """The rows in the folders of `stored`, with only the `kept` partition columns."""
 
         def pruned(part: Part) -> DataFrame:
             schema = ", ".join([stored.schema, *(f"{name} int" for name in part.partitioned_by)])
             rows = self.spark.read.schema(schema).parquet(self.path(part))
-            return rows.where(part.where).drop(*part.partitioned_by)
+            return rows.where(part.where).drop(*set(part.partitioned_by) - set(kept))
 
         scans = [pruned(part) for part in stored.parts if part.partitioned_by]
         if plain := [self.path(part) for part in stored.parts if not part.partitioned_by]:

@@ -3,6 +3,9 @@
 Its first batch writes the grants partitioned by whether the policy covers them, and by a bucket of
 their realm. Grants outside the policy are never written again. Of the others, a batch reads and
 rewrites only the buckets in which it has something to delete, which Spark picks by a filter.
+
+`max_loss` holds for all batches together, so it does not matter how the ids trickle in. A batch
+that would pass it changes nothing and stops the stream, which retries it when restarted.
 """
 
 from __future__ import annotations
@@ -21,6 +24,7 @@ from sitesunset.execution import fetch_catalog, fits_broadcast, materialize
 from sitesunset.functions.times import DAY_STAMP
 from sitesunset.operators.action_log import READ_ONLY_UPDATE, ActionLog
 from sitesunset.operators.realms import Match, match_realms
+from sitesunset.plans.job import RowCounts
 from sitesunset.plans.read_only import grant_backup
 from sitesunset.sources.id_lists import list_entries
 from sitesunset.sources.keyed_table import KeyedTable
@@ -35,6 +39,7 @@ GRANTS_PER_BUCKET, MAX_BUCKETS = 2**23, 4_096
 # Each batch adds a folder. At this many, a batch takes all of the policy's grants into its own.
 MAX_FOLDERS = 16
 _BUCKETS, _POLICY, _VERSION = (f"{LAYOUT}:{mark}" for mark in ("buckets", "policy", "version"))
+_GRANTS_BEFORE, _GRANTS_NOW = f"{LAYOUT}:grants_before", f"{LAYOUT}:grants_now"
 
 # A realm that is asked for again has nothing more to lose, but may have been asked for earlier.
 LOCKED_REALMS = KeyedTable(
@@ -69,11 +74,23 @@ def _revoke(env: Environment, transaction: Transaction, batch: Tables) -> None:
             F.count_if(covered).alias("grants_removed"), F.count_if(~covered).alias("grants_left")
         )
     )
+    removed = counts.agg(F.sum("grants_removed")).first()[0] or 0
+    transaction.mark(_GRANTS_NOW, transaction.commit.marks[_GRANTS_NOW] - removed)
+    grant_counts(transaction.written()).checked(env)
     _delete_policy_grants(transaction, counts.where("grants_removed > 0").select("realm_key"))
     LOCKED_REALMS.upsert(transaction, counts)
     transaction.mark(_VERSION, tables.number + 1)
 
 
+def grant_counts(tables: Version) -> RowCounts:
+    """The number of grants when the stream laid them out, and after its last batch.
+
+    Both are committed with each batch, so no grant is read for them. They start afresh when another
+    job has changed the grants, or under a new policy.
+    """
+    return RowCounts("realm_grant", tables.marks[_GRANTS_BEFORE], tables.marks[_GRANTS_NOW])
+
+
 def grants_near(tables: Version, realms: DataFrame) -> DataFrame:
     """The grants in the buckets of these `realms`. No other partition is read."""
     buckets = _among(_buckets_of(tables, realms))
@@ -99,7 +116,7 @@ def _delete_policy_grants(transaction: Transaction, realms: DataFrame) -> None:
 
 def _is_laid_out(env: Environment, tables: Version) -> bool:
     """False at first, and again when the policy or another job has changed the grants' places."""
-    if tables.marks.get(_POLICY) != _policy_checksum(env):
+    if tables.marks.get(_POLICY) != _policy_checksum(env) or _GRANTS_NOW not in tables.marks:
         return False
     last_batch = env.warehouse.read(tables.marks[_VERSION])
     return tables.stored("realm_grant") == last_batch.stored("realm_grant")
@@ -107,12 +124,15 @@ def _is_laid_out(env: Environment, tables: Version) -> bool:
 
 def _lay_out(env: Environment, transaction: Transaction) -> None:
     grants = transaction.before["realm_grant"]
-    n_buckets = min(ceil(grants.count() / GRANTS_PER_BUCKET), MAX_BUCKETS) or 1
+    n_grants = grants.count()
+    n_buckets = min(ceil(n_grants / GRANTS_PER_BUCKET), MAX_BUCKETS) or 1
     in_policy = F.when(env.policy.covers_grant, 1).otherwise(0)
     places = {IN_POLICY: in_policy, BUCKET: _bucket(n_buckets)}
     transaction.replace(LAYOUT, grants.withColumns(places).hint("rebalance", *places), *places)
     transaction.define("realm_grant", transaction.written().stored(LAYOUT))
     transaction.mark(_BUCKETS, n_buckets)
+    transaction.mark(_GRANTS_BEFORE, n_grants)
+    transaction.mark(_GRANTS_NOW, n_grants)
     transaction.mark(_POLICY, _policy_checksum(env))
 
 

@@ -2,6 +2,7 @@ import pytest
 
 from sitesunset.operators import memberships
 from sitesunset.plans import members, rehearsals, retirement
+from sitesunset.plans.job import LossLimitError
 from sitesunset.sources.schemas import ARCHIVES, SCHEMAS
 from tests.support import (
     MEMBER,
@@ -158,10 +159,33 @@ def test_a_portion_reads_only_its_partition_and_rewrites_no_membership(spark, en
         assert all(members.PORTION in partition_filters(rows)[0] for rows in portions)
         assert sum(map(bag, portions), bag([])) == archived
         assert sum(rows_through(rows, "Scan") for rows in portions) == archived.total()
+        assert [row[f"{table}_rows"] for row in progress] == [rows.count() for rows in portions]
         assert end.paths(table) == start.paths(table)
         assert bag(end[table]) + archived == bag(PLATFORM[table])
 
 
+def test_a_purge_over_the_loss_limit_changes_nothing_however_it_is_run(spark, environment):
+    env, listed = environment({"max_loss": 0.65}, **PLATFORM), ids(spark, "a1")
+    job, refusal = members.purge(env, listed), "realm_member goes from 7 to 2 rows"
+
+    with pytest.raises(LossLimitError, match=refusal):
+        job.checked_plan(env.tables(), job.preview())
+    with pytest.raises(LossLimitError, match=refusal):
+        job.run()
+    with pytest.raises(LossLimitError, match=refusal):
+        members.run_purge_in_portions(env, "spring", listed)
+
+    assert env.tables().number == 0
+
+
+def test_portions_of_a_list_too_long_to_broadcast_equal_one_purge(spark, environment):
+    env, listed = environment({"max_loss": 0.8}, **PLATFORM), ids(spark, "a1", "a10", "unknown")
+    expected = foreseen(members.purge(env, listed))
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        after = members.run_purge_in_portions(env, "spring", listed, 2)
+    assert {name: bag(after[name]) for name in PURGE_TABLES} == expected
+
+
 def test_a_long_list_meets_each_membership_table_once(spark, environment):
     with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
         changes = members.purge(environment(**PLATFORM), ids(spark, "a1", "a1")).preview()

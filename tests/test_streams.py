@@ -9,6 +9,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from sitesunset.config import Policy
+from sitesunset.plans.job import LossLimitError
 from sitesunset.plans.read_only import restore_by_id
 from sitesunset.queries import streams_sql, trial
 from sitesunset.queries.read_only_sql import REVOKE_GRANTS_BY_ID
@@ -203,3 +204,17 @@ def test_the_stream_follows_another_job_and_a_new_policy(spark, environment, loc
 
     assert bag(tables["realm_grant"]) == without((1, OWNER, WRITE), (5, OWNER, READ))
     assert bag(tables["grants_20240201"]) == bag(GRANTS)
+
+
+def test_the_loss_limit_holds_for_all_batches_together(environment, lock):
+    strict = environment({"max_loss": 0.05}, **FORTY_SITES)
+    within = lock(strict, 1, 2, 3)
+
+    with pytest.raises(LossLimitError, match="from 80 to 75 rows"):
+        lock(strict, 3, 4, 5)
+
+    assert strict.tables().number == within.number
+    assert read_only.grant_counts(within) == ("realm_grant", 80, within["realm_grant"].count())
+    allowed = lock(environment({"max_loss": 0.1}, **FORTY_SITES), 3, 4, 5)
+    assert read_only.grant_counts(allowed) == ("realm_grant", 80, 75)
+    assert allowed["realm_grant"].count() == 75
