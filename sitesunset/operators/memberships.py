@@ -70,27 +70,18 @@ def roster(tables: Tables, members: DataFrame, ids: DataFrame) -> DataFrame:
     )
 
 
-def purge(
-    tables: Tables,
-    ids: DataFrame,
-    log: ActionLog,
-    match: Match = Match.PREFIX,
-    roster_from: DataFrame | None = None,
-) -> Changes:
+def purge(tables: Tables, ids: DataFrame, log: ActionLog, match: Match = Match.PREFIX) -> Changes:
     """Log the listed sites, archive and delete their memberships, and unpublish them.
 
-    All steps read the same state, so the order of the list does not matter. When a list is purged
-    in portions, `a1` may have emptied the realm of `a10` already; `roster_from` then gives the
-    membership table as it was before the first portion.
+    All steps read the same state, so the order of the list does not matter.
     """
     sites = sized(distinct_keys(ids, "site_id"))
     realms = matching_realm_keys(tables["realm"], sites, match)
     users = Delete(tables["site_user"], sites).joined_once()
     members = Delete(tables["realm_member"], realms).joined_once()
-    on_roster = members.rows if roster_from is None else roster_from
     return {
         **log.record(ids, DELETE_MEMBERS),
-        "archive_roster": Append(roster(tables, on_roster, sites)),
+        "archive_roster": Append(roster(tables, members.rows, sites)),
         "archive_site_user": Append(users.rows),
         "archive_realm_member": Append(members.rows),
         "site_user": users,

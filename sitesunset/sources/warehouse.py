@@ -251,9 +251,9 @@ class Transaction:
         """Let the table consist of folders that are there already."""
         self.commit.tables[name] = stored
 
-    def create(self, name: str, rows: DataFrame) -> None:
+    def create(self, name: str, rows: DataFrame, *partition_by: str) -> None:
         self._require_unused(name)
-        self.replace(name, rows)
+        self.replace(name, rows, *partition_by)
 
     def replace(self, name: str, rows: DataFrame, *partition_by: str) -> None:
         """Write the table anew. The columns to `partition_by` do not become part of it."""

@@ -164,6 +164,49 @@ def test_a_portion_reads_only_its_partition_and_rewrites_no_membership(spark, en
         assert bag(end[table]) + archived == bag(PLATFORM[table])
 
 
+def stop_in(last):
+    def crash(portion):
+        if portion == last:
+            raise Crash
+
+    return crash
+
+
+def test_a_portion_joins_nothing_and_unpublishes_only_its_own_sites(spark, environment):
+    names = [f"s{number}x" for number in range(12)]
+    env = environment(**PLATFORM | {"site": [(name, "Title", "project", 1) for name in names]})
+    with pytest.raises(Crash):
+        members.run_purge_in_portions(env, "spring", ids(spark, *names[1:]), 3, stop_in(2))
+    stopped = env.tables()
+
+    logged = bag(stopped["action_log"].select("site_id"))
+    assert 0 < logged.total() < 11 and published(stopped) == bag(names) - logged
+    assert bag(stopped["site"].select("site_id")) == bag(names)
+    for change in members.portion_history(env, stopped, "spring", 2).values():
+        assert "Join" not in plan_of(change.rows) and "Exchange" not in plan_of(change.rows)
+
+    with env.warehouse.transaction("other job") as transaction:
+        transaction.replace("site", stopped["site"].replace("Title", "Renamed", ["title"]))
+    end = members.run_purge_in_portions(env, "spring", ids(spark))
+
+    expected = [(name, "Renamed", "project", int(name == names[0]), None) for name in names]
+    assert bag(end["site"]) == bag(expected)
+    assert end.paths("site") == env.warehouse.read(end.number - 1).paths("site")
+
+
+def test_a_resumed_purge_archives_the_members_of_a_realm_that_went_meanwhile(spark, environment):
+    env = environment(**PLATFORM)
+    with pytest.raises(Crash):
+        members.run_purge_in_portions(env, "spring", ids(spark, "a1"), 2, stop_in(1))
+    with env.warehouse.transaction("other job") as transaction:
+        transaction.replace("realm", env.base["realm"].where(f"realm_key != {A1_GROUP}"))
+
+    after = members.run_purge_in_portions(env, "spring", ids(spark))
+
+    in_either = bag(after["realm_member"]) + bag(after["archive_realm_member"])
+    assert in_either == bag(PLATFORM["realm_member"])
+
+
 def test_a_purge_over_the_loss_limit_changes_nothing_however_it_is_run(spark, environment):
     env, listed = environment({"max_loss": 0.65}, **PLATFORM), ids(spark, "a1")
     job, refusal = members.purge(env, listed), "realm_member goes from 7 to 2 rows"
