@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from sitesunset.queries import trial
-from sitesunset.streaming import action_log, deletions, read_only, repairs
+from sitesunset.streaming import action_log, deletions, lock_states, read_only, repairs
 from sitesunset.streaming.runner import StreamJob, replay
 
 
@@ -44,6 +44,11 @@ def stream_revoke_grants(spark: SparkSession, export: str) -> DataFrame:
     return _replay(spark, export, read_only.REVOKE_GRANTS)
 
 
+def stream_lock_states(spark: SparkSession, export: str) -> DataFrame:
+    """Lock and unlock sites as their ids arrive; returns each realm's state and its grants."""
+    return _replay(spark, export, lock_states.LOCK_STATES)
+
+
 def _replay(spark: SparkSession, export: str, job: StreamJob) -> DataFrame:
     env = trial.environment(spark, export)
     return replay(env, job, env.base)

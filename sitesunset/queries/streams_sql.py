@@ -85,3 +85,21 @@ FROM (
 JOIN (SELECT realm_key, count(*) AS grants_removed FROM policy_grants GROUP BY 1) USING (realm_key)
 JOIN (SELECT realm_key, count(*) AS total FROM realm_grant GROUP BY 1) USING (realm_key)
 """
+
+STREAM_LOCK_STATES = f"""
+WITH {ENTRIES}, {POLICY},
+latest AS (
+    SELECT realm_key, file_name = 'lock' AS is_locked, received_at AS requested_at
+    FROM realm JOIN entries ON contains(realm_id, '/' || entry)
+    WHERE file_name IN ('lock', 'unlock')
+    QUALIFY row_number() OVER (
+        PARTITION BY realm_key ORDER BY requested_at DESC NULLS LAST, is_locked DESC
+    ) = 1
+)
+SELECT realm_key, is_locked, requested_at,
+    CASE WHEN is_locked THEN coalesce(covered, 0) ELSE 0 END AS grants_withheld,
+    coalesce(total, 0) - grants_withheld AS grants_live
+FROM latest
+LEFT JOIN (SELECT realm_key, count(*) AS covered FROM policy_grants GROUP BY 1) USING (realm_key)
+LEFT JOIN (SELECT realm_key, count(*) AS total FROM realm_grant GROUP BY 1) USING (realm_key)
+"""

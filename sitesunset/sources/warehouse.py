@@ -63,6 +63,13 @@ class Stored(NamedTuple):
         narrowed = (part._replace(where=f"{part.where} AND ({condition})") for part in self.parts)
         return self._replace(parts=tuple(narrowed))
 
+    def added_to(self, earlier: Stored) -> Stored | None:
+        """The folders that were added to `earlier`, or None if it has changed in any other way."""
+        known = len(earlier.parts)
+        if self._replace(parts=self.parts[:known]) != earlier:
+            return None
+        return Stored(self.schema, self.parts[known:])
+
 
 @dataclass
 class Commit:

@@ -9,7 +9,7 @@ from sitesunset.environment import Environment
 from sitesunset.sources.export import Export
 from sitesunset.sources.reports import write_table
 from sitesunset.sources.warehouse import Version
-from sitesunset.streaming import action_log, deletions, read_only, repairs
+from sitesunset.streaming import action_log, deletions, lock_states, read_only, repairs
 from sitesunset.streaming.runner import backfill, follow
 
 STREAMS = {
@@ -22,6 +22,7 @@ STREAMS = {
         deletions.REQUEST_TO_PURGE,
         repairs.REPAIR_QUEUE,
         read_only.REVOKE_GRANTS,
+        lock_states.LOCK_STATES,
     )
 }
 

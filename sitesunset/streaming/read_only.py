@@ -1,8 +1,6 @@
 """A stream that makes sites read-only as their ids arrive on the lock list.
 
-Its first batch writes the grants partitioned by whether the policy covers them, and by a bucket of
-their realm. Grants outside the policy are never written again. Of the others, a batch reads and
-rewrites only the buckets in which it has something to delete, which Spark picks by a filter.
+A batch rewrites only the policy's grants in the buckets of its realms; see `grant_buckets`.
 
 `max_loss` holds for all batches together, so it does not matter how the ids trickle in. A batch
 that would pass it changes nothing and stops the stream, which retries it when restarted.
@@ -10,37 +8,24 @@ that would pass it changes nothing and stops the stream, which retries it when r
 
 from __future__ import annotations
 
-from math import ceil
-from zlib import crc32
-
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sitesunset.algorithms.joins import lookup
-from sitesunset.changes import Delete
 from sitesunset.config import utc_seconds
 from sitesunset.environment import Environment
-from sitesunset.execution import fetch_catalog, fits_broadcast, materialize
+from sitesunset.execution import materialize
 from sitesunset.functions.times import DAY_STAMP
 from sitesunset.operators.action_log import READ_ONLY_UPDATE, ActionLog
 from sitesunset.operators.realms import Match, match_realms
-from sitesunset.plans.job import RowCounts
 from sitesunset.plans.read_only import grant_backup
 from sitesunset.sources.id_lists import list_entries
 from sitesunset.sources.keyed_table import KeyedTable
 from sitesunset.sources.schemas import Tables
 from sitesunset.sources.warehouse import Transaction, Version
+from sitesunset.streaming.grant_buckets import LIVE, count_change, place_live_grants
 from sitesunset.streaming.runner import StreamJob
 
-LAYOUT = "partitioned_grants"
-IN_POLICY, BUCKET = "in_policy", "realm_bucket"
-# A larger table gets more buckets, so that one site costs about the same at any size.
-GRANTS_PER_BUCKET, MAX_BUCKETS = 2**23, 4_096
-# Each batch adds a folder. At this many, a batch takes all of the policy's grants into its own.
-MAX_FOLDERS = 16
-_BUCKETS, _POLICY, _VERSION = (f"{LAYOUT}:{mark}" for mark in ("buckets", "policy", "version"))
-_GRANTS_BEFORE, _GRANTS_NOW = f"{LAYOUT}:grants_before", f"{LAYOUT}:grants_now"
-
 # A realm that is asked for again has nothing more to lose, but may have been asked for earlier.
 LOCKED_REALMS = KeyedTable(
     "locked_realms",
@@ -66,91 +51,17 @@ def _revoke(env: Environment, transaction: Transaction, batch: Tables) -> None:
         .groupBy("realm_key")
         .agg(F.min("received_at").alias("first_requested_at"))
     )
-    if not _is_laid_out(env, tables):
-        _lay_out(env, transaction)
-    counts = lookup(grants_near(transaction.written(), realms), realms, "realm_key")
+    place_live_grants(env, transaction)
+    counts = lookup(LIVE.near(transaction.written(), realms), realms, "realm_key")
     counts = materialize(
         counts.groupBy(*realms.columns).agg(
             F.count_if(covered).alias("grants_removed"), F.count_if(~covered).alias("grants_left")
         )
     )
     removed = counts.agg(F.sum("grants_removed")).first()[0] or 0
-    transaction.mark(_GRANTS_NOW, transaction.commit.marks[_GRANTS_NOW] - removed)
-    grant_counts(transaction.written()).checked(env)
-    _delete_policy_grants(transaction, counts.where("grants_removed > 0").select("realm_key"))
+    count_change(env, transaction, -removed)
+    LIVE.change(transaction, counts.where("grants_removed > 0").select("realm_key"), covered)
     LOCKED_REALMS.upsert(transaction, counts)
-    transaction.mark(_VERSION, tables.number + 1)
-
-
-def grant_counts(tables: Version) -> RowCounts:
-    """The number of grants when the stream laid them out, and after its last batch.
-
-    Both are committed with each batch, so no grant is read for them. They start afresh when another
-    job has changed the grants, or under a new policy.
-    """
-    return RowCounts("realm_grant", tables.marks[_GRANTS_BEFORE], tables.marks[_GRANTS_NOW])
-
-
-def grants_near(tables: Version, realms: DataFrame) -> DataFrame:
-    """The grants in the buckets of these `realms`. No other partition is read."""
-    buckets = _among(_buckets_of(tables, realms))
-    return tables.warehouse.scan(tables.stored("realm_grant").where(buckets))
-
-
-def _delete_policy_grants(transaction: Transaction, realms: DataFrame) -> None:
-    tables = transaction.written()
-    live, buckets = tables.stored("realm_grant"), _buckets_of(tables, realms)
-    if not buckets:
-        return
-    touched, rest = f"{IN_POLICY} = 1 AND {_among(buckets)}", live
-    if len(live.parts) >= MAX_FOLDERS or 2 * len(buckets) > tables.marks[_BUCKETS]:
-        touched, rest = f"{IN_POLICY} = 1", tables.stored(LAYOUT)
-    left = Delete(tables.warehouse.scan(live.where(touched)), realms).after
-    left = left.withColumns({IN_POLICY: F.lit(1), BUCKET: _bucket(tables.marks[_BUCKETS])})
-    if not fits_broadcast(realms):
-        # The join has then scattered each bucket over all tasks.
-        left = left.hint("rebalance", BUCKET)
-    transaction.define("realm_grant", rest.where(f"NOT ({touched})"))
-    transaction.append("realm_grant", left, IN_POLICY, BUCKET)
-
-
-def _is_laid_out(env: Environment, tables: Version) -> bool:
-    """False at first, and again when the policy or another job has changed the grants' places."""
-    if tables.marks.get(_POLICY) != _policy_checksum(env) or _GRANTS_NOW not in tables.marks:
-        return False
-    last_batch = env.warehouse.read(tables.marks[_VERSION])
-    return tables.stored("realm_grant") == last_batch.stored("realm_grant")
-
-
-def _lay_out(env: Environment, transaction: Transaction) -> None:
-    grants = transaction.before["realm_grant"]
-    n_grants = grants.count()
-    n_buckets = min(ceil(n_grants / GRANTS_PER_BUCKET), MAX_BUCKETS) or 1
-    in_policy = F.when(env.policy.covers_grant, 1).otherwise(0)
-    places = {IN_POLICY: in_policy, BUCKET: _bucket(n_buckets)}
-    transaction.replace(LAYOUT, grants.withColumns(places).hint("rebalance", *places), *places)
-    transaction.define("realm_grant", transaction.written().stored(LAYOUT))
-    transaction.mark(_BUCKETS, n_buckets)
-    transaction.mark(_GRANTS_BEFORE, n_grants)
-    transaction.mark(_GRANTS_NOW, n_grants)
-    transaction.mark(_POLICY, _policy_checksum(env))
-
-
-def _policy_checksum(env: Environment) -> int:
-    return crc32(repr((sorted(env.policy.roles), sorted(env.policy.functions))).encode())
-
-
-def _bucket(n_buckets: int) -> Column:
-    return F.pmod(F.xxhash64("realm_key"), F.lit(n_buckets))
-
-
-def _buckets_of(tables: Version, realms: DataFrame) -> list[int]:
-    buckets = realms.select(_bucket(tables.marks[_BUCKETS])).distinct()
-    return sorted(bucket for (bucket,) in fetch_catalog(buckets, "buckets"))
-
-
-def _among(buckets: list[int]) -> str:
-    return f"{BUCKET} IN ({', '.join(map(str, buckets))})" if buckets else "false"
 
 
 def _locked_realms(tables: Version) -> DataFrame:

@@ -14,7 +14,7 @@ from sitesunset.plans.read_only import restore_by_id
 from sitesunset.queries import streams_sql, trial
 from sitesunset.queries.read_only_sql import REVOKE_GRANTS_BY_ID
 from sitesunset.sources.export import FILE_SCHEMAS
-from sitesunset.streaming import read_only, repairs, runner
+from sitesunset.streaming import grant_buckets, repairs, runner
 from sitesunset.streaming.catalog import STREAMS, backfill_by_name, follow_by_name
 from tests.odd_export import file_table
 from tests.support import OWNER, READ, WRITE, Crash, bag, duck, ids, partition_filters, rows_through
@@ -147,7 +147,7 @@ FORTY_SITES = {"realm": [(key, f"/site/s{key}x") for key in range(40)], "realm_g
 @pytest.fixture
 def lock(spark, monkeypatch):
     """Locks sites in one batch and returns the tables after it. The grants fill sixteen buckets."""
-    monkeypatch.setattr(read_only, "GRANTS_PER_BUCKET", 5)
+    monkeypatch.setattr(grant_buckets, "GRANTS_PER_BUCKET", 5)
     numbers = iter(range(1000))
 
     def run(env, *keys, list_name="lock"):
@@ -168,8 +168,8 @@ def test_locking_a_site_reads_and_rewrites_only_the_bucket_of_its_realm(spark, e
 
     first, second = lock(env, 1), lock(env, 2)
 
-    picked = read_only.grants_near(first, spark.range(2, 3).toDF("realm_key"))
-    assert [read_only.BUCKET in scan for scan in partition_filters(picked)] == [True, True]
+    picked = grant_buckets.LIVE.near(first, spark.range(2, 3).toDF("realm_key"))
+    assert [grant_buckets.BUCKET in scan for scan in partition_filters(picked)] == [True, True]
     assert rows_through(picked, "Scan") == picked.count() <= len(GRANTS) / 8
     neighbours = picked.where(f"realm_key != 2 AND function_key = {WRITE}")
     assert bag(second.appended("realm_grant")) == bag(neighbours)
@@ -182,7 +182,7 @@ def test_locking_a_site_reads_and_rewrites_only_the_bucket_of_its_realm(spark, e
 def test_many_batches_leave_few_folders_and_never_rewrite_other_grants(
     environment, lock, monkeypatch
 ):
-    monkeypatch.setattr(read_only, "MAX_FOLDERS", 3)
+    monkeypatch.setattr(grant_buckets, "MAX_FOLDERS", 3)
     env, lost = environment(**FORTY_SITES), []
 
     for keys, folders in [([1], 2), ([2], 3), ([3], 2), (range(4, 36), 2)]:
@@ -214,7 +214,52 @@ def test_the_loss_limit_holds_for_all_batches_together(environment, lock):
         lock(strict, 3, 4, 5)
 
     assert strict.tables().number == within.number
-    assert read_only.grant_counts(within) == ("realm_grant", 80, within["realm_grant"].count())
+    assert grant_buckets.grant_counts(within) == ("realm_grant", 80, within["realm_grant"].count())
     allowed = lock(environment({"max_loss": 0.1}, **FORTY_SITES), 3, 4, 5)
-    assert read_only.grant_counts(allowed) == ("realm_grant", 80, 75)
+    assert grant_buckets.grant_counts(allowed) == ("realm_grant", 80, 75)
     assert allowed["realm_grant"].count() == 75
+
+
+def test_after_a_restore_only_the_restored_grants_are_placed(spark, environment, lock):
+    env = environment(**FORTY_SITES)
+    earlier = lock(env, 1, 2).paths("realm_grant")
+    restore_by_id(env, ids(spark, "s1x"), "grants_20240201").run()
+
+    tables = lock(env, 99)
+
+    assert tables.paths("realm_grant")[:-1] == earlier
+    assert bag(tables.appended("realm_grant")) == bag([(1, OWNER, WRITE)])
+    assert bag(tables["realm_grant"]) == without((2, OWNER, WRITE))
+    assert grant_buckets.grant_counts(tables) == ("realm_grant", 80, 79)
+
+
+def test_a_restore_does_not_reset_the_loss_limit(spark, environment, lock):
+    strict = environment({"max_loss": 0.05}, **FORTY_SITES)
+    lock(strict, 1, 2, 3, 4)
+    restore_by_id(strict, ids(spark, "s1x"), "grants_20240201").run()
+
+    with pytest.raises(LossLimitError, match="from 80 to 75 rows"):
+        lock(strict, 5, 6)
+
+
+def test_an_added_grant_outside_the_policy_survives_a_lock(spark, environment, lock):
+    env = environment(**FORTY_SITES)
+    lock(env, 1)
+    with env.warehouse.transaction("other job") as transaction:
+        transaction.append("realm_grant", env.base["realm_grant"].where("realm_key = 2"))
+
+    left = bag(lock(env, 2)["realm_grant"])
+
+    assert left == without((1, OWNER, WRITE), (2, OWNER, WRITE)) + bag([(2, OWNER, READ)])
+
+
+def test_grants_that_another_job_rewrote_are_laid_out_anew(environment, lock):
+    env = environment(**FORTY_SITES)
+    rewritten = lock(env, 1)["realm_grant"].where("realm_key < 3")
+    with env.warehouse.transaction("other job") as transaction:
+        transaction.replace("realm_grant", rewritten)
+
+    tables = lock(env, 2)
+
+    assert bag(tables["realm_grant"]) == bag(rewritten) - bag([(2, OWNER, WRITE)])
+    assert grant_buckets.grant_counts(tables) == ("realm_grant", 5, 4)
