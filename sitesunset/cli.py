@@ -120,6 +120,7 @@ OTHER_COMMANDS: dict[str, tuple[Callable[..., DataFrame | Version], list[Argumen
         members.run_purge_in_portions,
         [RUN_NAME, SITES, _number("--portions", "how many commits to cut the list into")],
     ),
+    "purge-withdraw": (members.withdraw_from_purge, [RUN_NAME, SITES]),
     "purge-progress": (members.purge_progress, [RUN_NAME]),
     "review": (
         reviews.write_review,

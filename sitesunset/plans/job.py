@@ -62,12 +62,20 @@ class RowCounts(NamedTuple):
 
 
 def check_losses(
-    env: Environment, before: Tables, tables: Iterable[str], after: Callable[[str], DataFrame]
+    env: Environment,
+    before: Tables,
+    tables: Iterable[str],
+    after: Callable[[str], DataFrame],
+    lost_earlier: Callable[[str], int] = lambda table: 0,
 ) -> None:
-    """Hold each of the `tables` against `max_loss`. Without that limit, nothing is counted."""
+    """Hold each of the `tables` against `max_loss`. Without that limit, nothing is counted.
+
+    A job of several commits names the rows that a table has `lost_earlier` to it.
+    """
     if env.config.max_loss is not None:
         for table in tables:
-            RowCounts.of(table, before[table], after(table)).checked(env)
+            counts = RowCounts.of(table, before[table], after(table))
+            counts._replace(before=counts.before + lost_earlier(table)).checked(env)
 
 
 class Backup(NamedTuple):

@@ -13,7 +13,13 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sitesunset.algorithms.joins import count_among, count_by, stack_labelled, with_totals
+from sitesunset.algorithms.joins import (
+    count_among,
+    count_by,
+    distinct_keys,
+    stack_labelled,
+    with_totals,
+)
 from sitesunset.environment import Environment
 from sitesunset.execution import sized
 from sitesunset.functions.times import HOUR_STAMP
@@ -129,7 +135,25 @@ def stop_and_resume_purge(env: Environment, purged: ListSource) -> DataFrame:
     ids = sized(read_list(env.spark, purged, "purge"))
     _without(env, *HISTORY_TABLES)
     end = _stop_and_resume(partial(members.run_purge_in_portions, env, "drill", ids), at_step=2)
+    return _purged_rows(env, end, ids)
 
+
+def purge_only_requested_sites(env: Environment, purged: ListSource) -> DataFrame:
+    """Start a purge, withdraw the sites whose deletion nobody has requested, and finish it.
+
+    Returns what `stop_and_resume_purge` does, and whether each id was `withdrawn`.
+    """
+    ids = sized(read_list(env.spark, purged, "purge"))
+    requested = distinct_keys(env.tables()["delete_choice"], "site_id")
+    _without(env, *HISTORY_TABLES)
+    run = partial(members.run_purge_in_portions, env, "drill", ids)
+    _stop(run, at_step=1)
+    outcomes = members.withdraw_from_purge(env, "drill", ids.join(requested, "site_id", "anti"))
+    spared = outcomes.select("site_id", (F.col("outcome") == "withdrawn").alias("withdrawn"))
+    return _purged_rows(env, run(), ids).join(spared, "site_id", "left").fillna(False)
+
+
+def _purged_rows(env: Environment, end: Version, ids: DataFrame) -> DataFrame:
     by_site = count_among(
         ids.distinct(),
         listed=ids,
@@ -161,10 +185,14 @@ def _without(env: Environment, *history_tables: str) -> Version:
 
 
 def _stop_and_resume(run: Callable[..., Version], at_step: int) -> Version:
+    _stop(run, at_step)
+    return run()
+
+
+def _stop(run: Callable[..., Version], at_step: int) -> None:
     def stop(step: int) -> None:
         if step == at_step:
             raise DrillStop
 
     with suppress(DrillStop):
         run(before_commit=stop)
-    return run()

@@ -114,6 +114,12 @@ def resume_member_purge(spark: SparkSession, export: str) -> DataFrame:
     return rehearsals.stop_and_resume_purge(env, trial.entries(env, "purge"))
 
 
+def withdraw_unrequested_sites(spark: SparkSession, export: str) -> DataFrame:
+    """Drill: stop a purge, take the sites without a deletion request off its list, and resume."""
+    env = trial.environment(spark, export)
+    return rehearsals.purge_only_requested_sites(env, trial.entries(env, "purge"))
+
+
 def purge_undo_round_trip(spark: SparkSession, export: str) -> DataFrame:
     """Drill: purge and undo the same sites twice, and show that every member comes back."""
     env = trial.environment(spark, export)

@@ -10,10 +10,10 @@ from sitesunset.queries.common_sql import (
 )
 
 
-def _scope(list_name: str) -> str:
+def _scope(list_name: str, only: str = "true") -> str:
     return f"""
 WITH {ENTRIES}, {OWN_REALMS},
-listed AS (SELECT entry AS site_id FROM entries WHERE file_name = '{list_name}'),
+listed AS (SELECT entry AS site_id FROM entries WHERE file_name = '{list_name}' AND {only}),
 hit_realms AS (
     SELECT DISTINCT * FROM realm JOIN listed ON starts_with(realm_id, '/site/' || site_id)
 ),
@@ -189,6 +189,27 @@ SELECT site_id, count(*) AS log_rows,
 FROM listed l GROUP BY site_id
 """
 
+_REQUESTED = "entry IN (SELECT site_id FROM site_record WHERE kind = 'delete_choice')"
+
+WITHDRAW_UNREQUESTED_SITES = f"""{_scope("purge", _REQUESTED)},
+first_listed AS (SELECT DISTINCT entry AS site_id FROM entries WHERE file_name = 'purge'),
+matching_members AS (
+    SELECT site_id, realm_key IN (SELECT realm_key FROM hit_realms) AS purged
+    FROM first_listed JOIN realm ON starts_with(realm_id, '/site/' || site_id)
+    JOIN realm_member USING (realm_key)
+)
+SELECT site_id,
+    (SELECT count(*) FROM listed l WHERE l.site_id = f.site_id) AS log_rows,
+    (SELECT count(*) FROM roster r WHERE r.site_id = f.site_id) AS roster_rows,
+    (SELECT count(*) FROM hit_users u WHERE u.site_id = f.site_id) AS site_user_rows,
+    (SELECT count(*) FROM matching_members m WHERE m.site_id = f.site_id AND purged) AS member_rows,
+    (SELECT count(*) FROM matching_members m WHERE m.site_id = f.site_id AND NOT purged)
+        + (SELECT count(*) FROM site_user u ANTI JOIN listed USING (site_id)
+            WHERE u.site_id = f.site_id) AS rows_left,
+    site_id NOT IN (FROM listed) AS withdrawn
+FROM first_listed f
+"""
+
 PURGE_UNDO_ROUND_TRIP = f"""{_scope("purge")}
 SELECT table_name, scope_id, count(*) AS rows_before, count(DISTINCT user_id) AS rows_after,
     count(*) + count(DISTINCT user_id) AS rows_archived

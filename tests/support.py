@@ -5,6 +5,7 @@ from collections import Counter
 from collections.abc import Mapping
 from contextlib import contextmanager
 from datetime import datetime
+from threading import Event, Thread
 
 import duckdb
 import pyarrow as pa
@@ -51,6 +52,32 @@ def settings(spark, values):
             spark.conf.unset(name) if value is None else spark.conf.set(name, value)
 
 
+@contextmanager
+def losing_workers(spark, every=3):
+    """Once in `every` so many jobs, tells Spark that the machine with all shuffle files is gone.
+
+    Spark then computes again whatever it still needs of them. Yields the jobs that were hit.
+    """
+    context, stopped, hit = spark.sparkContext, Event(), []
+    scheduler = context._jsc.sc().dagScheduler()
+    host = context._jsc.sc().env().blockManager().blockManagerId().host()
+
+    def strike():
+        while not stopped.wait(0.01):
+            job = min(context.statusTracker().getActiveJobsIds(), default=None)
+            if job is not None and (not hit or job >= hit[-1] + every):
+                scheduler.workerRemoved("worker", host, "lost for a test")
+                hit.append(job)
+
+    thread = Thread(target=strike)
+    thread.start()
+    try:
+        yield hit
+    finally:
+        stopped.set()
+        thread.join()
+
+
 def arrow_schema(schema):
     return pa.schema({name: ARROW_TYPES[kind] for name, kind in column_types(schema).items()})
 

@@ -30,6 +30,7 @@ COMMANDS = [
     "reposition Migration --position 1 --dry-run",
     "logged-revoke spring-2024",
     "purge-in-portions spring-2024 {list} --portions 1; purge-progress spring-2024",
+    "purge-in-portions spring-2024 {list} --portions 1; purge-withdraw spring-2024 {list}",
     "task ACTION_LOG_COUNT",
     "verify-purge {list}",
     "check-log",
