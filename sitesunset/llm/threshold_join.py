@@ -4,6 +4,9 @@ Queries and rows are dealt to blocks of bounded size, and each pair of blocks is
 There the queries are put into an inverted index, without the last dimensions whose norm is too
 small to reach the threshold. A row accumulates partial scores over the posting lists. A pair is
 given up as soon as the norms that remain cannot make up what it lacks.
+
+A search within labels first hashes these to lanes, and only the blocks of one lane meet. A row is
+then shuffled once unless its lane has several blocks of queries, however many there are in all.
 """
 
 from __future__ import annotations
@@ -19,9 +22,14 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from sitesunset.algorithms.joins import count_by
+from sitesunset.execution import materialize
 from sitesunset.llm.batches import offsets, ranges
 
 HITS = ("query_id", "window_id", "vec_id", "score")
+# This bounds the broadcast table of the lanes' sizes. A fuller lane only has more blocks.
+MAX_LANES = 2**16
+_MEETING = ("lane", "query_block", "row_block")
 # Norms are known at the edges of this many bands of dimensions.
 _BANDS = 16
 _QUERIES_AT_ONCE, _ROWS_AT_ONCE = 256, 1024
@@ -46,23 +54,50 @@ class ThresholdJoin:
         label, or those of all other labels. Ties go to the smaller id.
         """
         tasks = int(queries.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-        query_blocks = ceil(n_queries / self.block_rows) or 1
-        row_blocks = max(ceil(self.n_rows / self.block_rows), ceil(tasks / query_blocks))
-        blocks = {"query_block": query_blocks, "row_block": row_blocks}
         width = ceil(max(self.dimensions, 1) / _BANDS) * _BANDS
 
-        def dealt(side: DataFrame, own: str, other: str):
-            side = side.withColumn(own, F.expr(f"int(pmod(xxhash64(vec_id), {blocks[own]}))"))
-            side = side.withColumn(other, F.explode(F.sequence(F.lit(0), F.lit(blocks[other] - 1))))
-            # Few bytes stand for much work here, so Spark must not merge these partitions.
-            return side.repartition(tasks, *blocks).groupBy(*blocks)
-
         def search(query_block: pa.Table, row_block: pa.Table) -> pa.Table:
             found = _search_block(query_block, row_block, width, size, same_label)
             return pa.table(list(np.hstack([np.empty((len(HITS), 0), np.int64), *found])), HITS)
 
-        paired = dealt(queries, *blocks).cogroup(dealt(self.rows, *reversed(blocks)))
-        return paired.applyInArrow(search, ", ".join(f"{name} long" for name in HITS))
+        # Few bytes stand for much work here, so Spark must not merge these partitions.
+        asking, asked = (
+            side.repartition(tasks, *_MEETING).groupBy(*_MEETING)
+            for side in self.deal(queries, n_queries, same_label, tasks)
+        )
+        schema = ", ".join(f"{name} long" for name in HITS)
+        return asking.cogroup(asked).applyInArrow(search, schema)
+
+    def deal(
+        self, queries: DataFrame, n_queries: int, same_label: bool, tasks: int
+    ) -> tuple[DataFrame, DataFrame]:
+        """The queries and the rows, each once for every pair of blocks that it takes part in."""
+        query_blocks = ceil(n_queries / self.block_rows) or 1
+        row_blocks = max(ceil(self.n_rows / self.block_rows), ceil(tasks / query_blocks))
+        n_lanes = min(2 * query_blocks - 1, MAX_LANES) if same_label else 1
+        lane = F.pmod(F.xxhash64("label"), F.lit(n_lanes)).cast("int")
+        queries, rows = (side.withColumn("lane", lane) for side in (queries, self.rows))
+        if n_lanes == 1:
+            sizes = {"query_blocks": F.lit(query_blocks), "row_blocks": F.lit(row_blocks)}
+            queries, rows = queries.withColumns(sizes), rows.withColumns(sizes)
+        else:
+            counts = count_by(["lane"], n_queries=queries, n_rows=rows).where("n_queries > 0")
+            sizes = counts.where("n_rows > 0").selectExpr(
+                "lane",
+                f"int(ceil(n_queries / {self.block_rows})) AS query_blocks",
+                f"int(ceil(n_rows / {self.n_rows} * {row_blocks})) AS row_blocks",
+            )
+            sizes = F.broadcast(materialize(sizes))
+            queries, rows = queries.join(sizes, "lane"), rows.join(sizes, "lane")
+        return _dealt(queries, "query", "row"), _dealt(rows, "row", "query")
+
+
+def _dealt(side: DataFrame, own: str, other: str) -> DataFrame:
+    blocks = {
+        f"{own}_block": F.expr(f"int(pmod(xxhash64(vec_id), {own}_blocks))"),
+        f"{other}_block": F.expr(f"explode(sequence(0, {other}_blocks - 1))"),
+    }
+    return side.withColumns(blocks).drop("query_blocks", "row_blocks")
 
 
 class PrefixIndex:

@@ -110,3 +110,25 @@ def test_empty_tables_and_vectors_too_long_to_score(spark):
     assert not mined(spark, []) and not mined(spark, [(1, [1.0], 0), (2, [0.5], 1)])
     with pytest.raises(ValueError, match="lower the scale"):
         mined(spark, [(0, [1e30], 0)])
+
+
+def test_a_search_within_labels_copies_only_the_rows_of_a_hot_label(spark):
+    rows = spark.range(3_000).selectExpr(
+        "id AS vec_id", "IF(id < 1000, -1, id DIV 10) AS label", "array(1, 2) AS vector"
+    )
+    join, queries = ThresholdJoin(rows, 3_000, 2, block_rows=20), rows.where(EVERY_TENTH)
+
+    within, across = (join.deal(queries, 300, same_label, tasks=3) for same_label in (True, False))
+
+    assert across[1].count() == 15 * 3_000
+    assert within[1].where("label >= 0").count() < 1.5 * 2_000
+    assert 5 * 1_000 <= within[1].where("label < 0").count() <= 7 * 1_000
+    for side in within:
+        sizes = side.groupBy("lane", "query_block", "row_block").count()
+        assert sizes.agg(F.max("count")).first()[0] <= 2 * join.block_rows
+
+
+def test_many_labels_and_a_hot_one_in_small_blocks(spark):
+    rows = [(n, vector, n % 3 and n // 12) for n, vector, _ in clustered(5, 240, 8)]
+    mining = Mining(block_cells=8 * 8)
+    assert mined(spark, rows, mining) == bag(by_brute_force(rows, mining))
