@@ -37,6 +37,8 @@ _WIDE_MARKS = re.compile(r"[\x80-\xbf\u2000-\u206f\u3000-\u303f\uff01-\uff0f\uff
 _UNSPACED = re.compile(
     r"[\u0e00-\u0eff\u1000-\u109f\u1780-\u17ff\u3040-\u30ff\u3400-\u9fff\U00020000-\U0003ffff]+"
 )
+# Their letters take three or four bytes, so a text of only these bytes needs no search for them.
+_NARROW_BYTES = bytes(range(0xE0))
 # The length of the UTF-8 sequence that each byte starts.
 _SEQUENCE_BYTES = 1 + np.searchsorted([0xC0, 0xE0, 0xF0], np.arange(256), side="right")
 
@@ -72,7 +74,9 @@ def plain_words(texts: Texts, stem_letters: int = 0) -> Words:
     def fold(text: bytes) -> bytes:
         if not text.isascii():
             unmarked = _WIDE_MARKS.sub(" ", text.decode(errors="replace").casefold())
-            text = _UNSPACED.sub(lambda run: f" {' '.join(run[0])} ", unmarked).encode()
+            text = unmarked.encode()
+            if text.translate(None, _NARROW_BYTES):
+                text = _UNSPACED.sub(lambda run: f" {' '.join(run[0])} ", unmarked).encode()
         return text.translate(_SPLIT_AT_MARKS)
 
     return _hash_words([fold(text) for text in texts], stem_letters)

@@ -9,15 +9,14 @@ Retrieval finds the rewordings, and can miss one. So that no plain copy is ever
 that repeat a long run of an item's words, or a short item whole, are checked as well.
 
 The benchmark is taken in blocks of bounded size, each with its own latent space. Several blocks
-share two scans of the corpus, one to count words and one to search. No text is shuffled, and every
-candidate is checked.
+share two scans of the corpus, one to count words and one to search, and each reads it again to fit
+its space. Only texts that may have a copy are shuffled, and every candidate is checked.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import partial
 from itertools import chain, pairwise
 from math import ceil
 from typing import NamedTuple
@@ -27,13 +26,13 @@ import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 from numpy.lib.stride_tricks import sliding_window_view
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from sitesunset.algorithms.joins import lookup, stack
-from sitesunset.execution import fits_broadcast, materialize, side_by_side
+from sitesunset.execution import fits_broadcast, materialize
 from sitesunset.llm.batches import Batches, Words, as_texts, plain_words, text_chunks
 from sitesunset.llm.corpus import keyed_rows, row_key, sieve
 from sitesunset.llm.expressions import uniform
@@ -51,7 +50,6 @@ CLOSING_WORDS = 3
 # A window with just one of an item's words can point its way, but its vector is much shorter.
 MIN_LENGTH_RATIO = 0.6
 _COSINES_AT_ONCE = 2**20
-_SAMPLE_ROWS_PER_TASK = 500
 _EVIDENCE = (
     "item_id long, in_order double, in_any_order double, has_answer boolean, verbatim_words long, "
     "cosine double"
@@ -65,8 +63,9 @@ class Search:
     Shares of an item are weighted by the inverse frequency of its words. It has leaked where one
     stretch of a text holds `min_in_order` of it in order, or its answer and `min_reworded` of it in
     any order, or `min_verbatim_words` of it in a row. Frequencies come from the whole corpus. The
-    latent space is fitted to the benchmark and to a sample of about `sample_rows` documents, which
-    weigh the same in all. A task holds the indexes of `blocks_per_scan` blocks of `block_bytes`.
+    latent space is fitted to the benchmark and to every distinct text of the corpus, which weigh
+    the same in all. Only if `sample_rows` is given do about that many documents stand in for the
+    corpus there. A task holds the indexes of `blocks_per_scan` blocks of `block_bytes`.
     """
 
     rank: int = 128
@@ -74,7 +73,7 @@ class Search:
     min_in_order: float = 0.65
     min_reworded: float = 0.55
     min_verbatim_words: int = 13
-    sample_rows: int = 1_000
+    sample_rows: int | None = None
     block_bytes: int = 2**19
     blocks_per_scan: int = 8
 
@@ -119,9 +118,7 @@ def drop_leaks(docs: DataFrame, benchmark: DataFrame, search: Search = Search())
 
 def _leaks(docs: DataFrame, benchmark: DataFrame, search: Search) -> DataFrame:
     texts = docs.select(row_key(), "text")
-    share = search.sample_rows / max(docs.count(), 1)
-    drawn = texts.where(uniform("key") < share).select("text").distinct()
-    sample = materialize(drawn.coalesce(search.sample_rows // _SAMPLE_ROWS_PER_TASK + 1))
+    corpus = _texts_to_fit(texts, search)
     answer = F.col("answer") if "answer" in benchmark.columns else F.lit(None)
     items = benchmark.select("item_id", "text", answer.cast("string").alias("answer"))
     items = materialize(items.distinct())
@@ -130,13 +127,23 @@ def _leaks(docs: DataFrame, benchmark: DataFrame, search: Search) -> DataFrame:
     items = items.withColumn("block", F.pmod(F.xxhash64(*items.columns), F.lit(blocks)))
     scan = F.floor(F.col("block") / search.blocks_per_scan)
     return stack(
-        materialize(_search_blocks(texts, sample, items.where(scan == number), search))
+        materialize(_search_blocks(texts, corpus, items.where(scan == number), search))
         for number in range(ceil(blocks / search.blocks_per_scan))
     )
 
 
+def _texts_to_fit(texts: DataFrame, search: Search) -> DataFrame:
+    """Each distinct text with its `mass`. A `sieve` keeps those without a copy off the shuffle."""
+    if search.sample_rows is not None:
+        texts = texts.where(uniform("key") < search.sample_rows / max(texts.count(), 1))
+    hashed = texts.select(F.xxhash64("text").alias("key"), "text")
+    groups = materialize(hashed.groupBy("key", F.length("text").alias("length")).count())
+    doubtful, single = sieve(hashed, groups.where("count > 1").select("key"))
+    return single.union(doubtful.distinct()).select("text", _unit_mass(groups, F.col("length")))
+
+
 def _search_blocks(
-    texts: DataFrame, sample: DataFrame, items: DataFrame, search: Search
+    texts: DataFrame, corpus: DataFrame, items: DataFrame, search: Search
 ) -> DataFrame:
     evidence = StructType.fromDDL(_EVIDENCE)
     schema = StructType([texts.schema["key"], *evidence])
@@ -152,13 +159,14 @@ def _search_blocks(
         own = plain_words(as_texts(block["text"]))
         vocabulary = pd.Index(np.unique(own.hashes))
         weights = np.append(all_weights[all_words.get_indexer(vocabulary)], 0)
-        fitted = _with_unit_mass(items.where(F.col("block") == number))
-        fitted = fitted.union(_with_unit_mass(sample))
+        fitted = items.where(F.col("block") == number)
+        fitted = fitted.select("text", _unit_mass(fitted, F.length("text"))).union(corpus)
         vectors = latent_vectors(fitted, vocabulary, weights, search.rank)
         return _Index(block, own, vocabulary, weights, vectors, search)
 
     numbers = np.unique(fetched["block"].to_numpy()[words.counts > 0]).tolist()
-    indexes = side_by_side(texts.sparkSession, [partial(index_of, number) for number in numbers])
+    # One at a time: each fit stores the corpus's passages, and `all_words` is not thread-safe.
+    indexes = [index_of(number) for number in numbers]
     types = to_arrow_schema(evidence).types
 
     def task(batches: Batches) -> Batches:
@@ -172,9 +180,8 @@ def _search_blocks(
     return texts.mapInArrow(task, schema)
 
 
-def _with_unit_mass(rows: DataFrame) -> DataFrame:
-    length = rows.agg(F.sum(F.length("text"))).first()[0]
-    return rows.select("text", F.lit(1 / (length or 1)).alias("mass"))
+def _unit_mass(rows: DataFrame, length: Column) -> Column:
+    return F.lit(1 / (rows.agg(F.sum(length)).first()[0] or 1)).alias("mass")
 
 
 def heaviest_common_subsequence(item: np.ndarray, weights: np.ndarray, text: np.ndarray) -> float:

@@ -2,13 +2,17 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
+from itertools import pairwise
 from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
+from sitesunset.execution import materialize, short_lived_intermediates
 from sitesunset.llm.batches import Batches, Words, offsets, plain_words, ranges, text_chunks, total
 
 STRIDE = 16
@@ -17,6 +21,9 @@ STRIDES = (4, 8, STRIDE)
 _OVERSAMPLING = 16
 _POWER_STEPS = 2
 _SLAB = 128
+_VECTORS_AT_ONCE = 2**10
+_PASSAGES_AT_ONCE = 2**13
+_PASSAGES_PER_TASK = 2**20
 
 
 class Windows(NamedTuple):
@@ -54,7 +61,7 @@ class Passages(NamedTuple):
     def cut(cls, terms: np.ndarray, words: Words) -> Passages:
         n_rows = np.maximum(-(-words.counts // STRIDE), 2)
         bounds = offsets(n_rows)
-        rows = np.full(bounds[-1] * STRIDE, -1)
+        rows = np.full(bounds[-1] * STRIDE, -1, np.int32)
         rows[ranges(bounds[:-1] * STRIDE, words.counts)] = terms
         first_row = ranges(bounds[:-1], n_rows - 1)
         owner = np.repeat(np.arange(len(n_rows)), n_rows - 1)
@@ -64,10 +71,12 @@ class Passages(NamedTuple):
     def terms(self) -> np.ndarray:
         return np.hstack([self.rows[self.first_row], self.rows[self.first_row + 1]])
 
-    def summed(self, vectors: np.ndarray) -> np.ndarray:
-        """The sum of its terms' `vectors` for each passage. The last vector must be zero."""
-        halves = self._sums(vectors, STRIDE)
-        return halves[self.first_row] + halves[self.first_row + 1]
+    def squared_lengths(self, weights: np.ndarray) -> np.ndarray:
+        """The squared length of each passage's TF-IDF vector. The last weight must be zero."""
+        terms = np.sort(self.terms)
+        runs = np.flatnonzero(np.diff(terms, prepend=np.int32(-2)) > 0)
+        entries = np.diff(runs, append=terms.size) * weights[terms.ravel()[runs]]
+        return np.bincount(runs // terms.shape[1], entries**2)
 
     def windows(self, vectors: np.ndarray, strides: Sequence[int]) -> Iterator[Windows]:
         """The texts in the latent space, for each of the ascending `strides`."""
@@ -96,7 +105,7 @@ def inverse_frequencies(texts: DataFrame, vocabulary: pd.Index) -> np.ndarray:
         for _, chunk in text_chunks(batches):
             words = plain_words(chunk)
             terms = np.sort(Passages.cut(vocabulary.get_indexer(words.hashes), words).terms)
-            once = terms[np.diff(terms, prepend=-1) > 0]
+            once = terms[np.diff(terms, prepend=np.int32(-1)) > 0]
             yield np.append(np.bincount(once, minlength=len(vocabulary)), len(terms))
 
     holders = total(texts.select("text"), counts, (len(vocabulary) + 1,))
@@ -109,34 +118,98 @@ def latent_vectors(
     """Each term's weighted coordinates along the top right singular vectors of the passages.
 
     `texts` has `text` and `mass`. The matrix A has a row per passage: its TF-IDF vector, with the
-    text's mass as squared length. A stays in the tasks, which multiply a thin random basis by A'A
-    a few times (Halko, Martinsson and Tropp, SIAM Review 2011).
+    text's mass as squared length. The texts are read once, to store A as a table. Tasks then
+    multiply a thin random basis by A'A a few times (Halko, Martinsson and Tropp, SIAM Review 2011).
     """
     size = len(vocabulary)
+    width = min(rank + _OVERSAMPLING, size)
+    layout = np.dtype([("terms", np.min_scalar_type(-size - 1), STRIDE), ("scale", np.float32)])
 
     def weighted(basis: np.ndarray) -> np.ndarray:
         return (np.pad(basis, [(0, 1), (0, 0)]) * weights[:, None]).astype(np.float32)
 
-    def times_gram(basis: np.ndarray) -> np.ndarray:
+    def summed(product: Callable, basis: np.ndarray, height: int) -> np.ndarray:
         vectors = weighted(basis)
 
         def products(batches: Batches) -> Iterator[np.ndarray]:
-            for batch, chunk in text_chunks(batches):
-                words = plain_words(chunk)
-                passages = Passages.cut(vocabulary.get_indexer(words.hashes), words)
-                terms = passages.terms
-                frequency = (terms[:, :, None] == terms[:, None, :]).sum(axis=2)
-                squared_length = (frequency * weights[terms] ** 2).sum(axis=1) + 1e-12
-                scale = batch["mass"].to_numpy()[passages.owner] / squared_length
-                passage, known = np.nonzero(terms >= 0)[0], terms[terms >= 0]
-                images = passages.summed(vectors).T * scale
-                yield np.array([np.bincount(known, own[passage], size) for own in images])
-
-        return total(texts, products, basis.T.shape).T * weights[:-1, None]
-
-    product = np.random.default_rng(0).standard_normal((size, min(rank + _OVERSAMPLING, size)))
-    for _ in range(_POWER_STEPS + 1):
-        basis = np.linalg.qr(product)[0]
-        product = times_gram(basis)
-    rotation = np.linalg.eigh(basis.T @ product)[1][:, ::-1]
+            for batch in batches:
+                rows = np.frombuffer(b"".join(batch["rows"].to_pylist()), layout)
+                for first in range(0, len(rows) - 1, _PASSAGES_AT_ONCE):
+                    yield product(rows[first : first + _PASSAGES_AT_ONCE + 1], vectors)
+
+        return total(matrix, products, (height, width))
+
+    basis = np.linalg.qr(np.random.default_rng(0).standard_normal((size, width)))[0]
+    with short_lived_intermediates():
+        matrix = _stored_passages(texts, vocabulary, weights, layout)
+        for _ in range(_POWER_STEPS):
+            basis = np.linalg.qr(summed(_times_gram, basis, size) * weights[:-1, None])[0]
+        rotation = np.linalg.eigh(summed(_projected_gram, basis, width))[1][:, ::-1]
     return weighted(basis @ rotation[:, :rank])
+
+
+def _stored_passages(
+    texts: DataFrame, vocabulary: pd.Index, weights: np.ndarray, layout: np.dtype
+) -> DataFrame:
+    """Each text's `rows` of terms, packed in `layout`.
+
+    A row's scale is the mass over the squared length of the passage that it starts, or else 0.
+    """
+
+    def task(batches: Batches) -> Batches:
+        for batch, chunk in text_chunks(batches):
+            words = plain_words(chunk)
+            passages = Passages.cut(vocabulary.get_indexer(words.hashes), words)
+            mass = batch["mass"].to_numpy()[passages.owner]
+            rows = np.zeros(len(passages.rows), layout)
+            rows["terms"] = passages.rows
+            rows["scale"][passages.first_row] = mass / (passages.squared_lengths(weights) + 1e-12)
+            bounds = np.append(passages.first_words // STRIDE, len(rows))
+            packed = [rows[start:stop].tobytes() for start, stop in pairwise(bounds)]
+            yield pa.record_batch({"rows": packed, "n_rows": np.diff(bounds)})
+
+    stored = materialize(texts.mapInArrow(task, "rows binary, n_rows long"))
+    # Each task hands on a whole product, however little it has read.
+    tasks = (stored.agg(F.sum("n_rows")).first()[0] or 0) // _PASSAGES_PER_TASK
+    cores = texts.sparkSession.sparkContext.defaultParallelism
+    return stored.select("rows").coalesce(max(tasks, cores))
+
+
+def _images(rows: np.ndarray, vectors: np.ndarray) -> np.ndarray:
+    """The sum of the terms' `vectors` in each row and the next."""
+    known = rows["terms"] >= 0
+    halves = _group_sums(vectors, rows["terms"][known], known.sum(axis=1))
+    return halves[:-1] + halves[1:]
+
+
+def _times_gram(rows: np.ndarray, vectors: np.ndarray) -> np.ndarray:
+    """For each term, the sum of the scaled images of the passages in which it occurs."""
+    images = _images(rows, vectors)
+    images *= rows["scale"][:-1, None]
+    # A row takes part in the passage that it starts and in the one before.
+    both = np.empty((len(rows), images.shape[1]), images.dtype)
+    both[0], both[-1] = images[0], images[-1]
+    np.add(images[:-1], images[1:], out=both[1:-1])
+    terms = rows["terms"].ravel()
+    known = np.flatnonzero(terms >= 0)
+    by_term = known[np.argsort(terms[known], kind="stable")] // STRIDE
+    return _group_sums(both, by_term, np.bincount(terms[known], minlength=len(vectors) - 1))
+
+
+def _projected_gram(rows: np.ndarray, vectors: np.ndarray) -> np.ndarray:
+    """The sum of the scaled outer products of the passages' images."""
+    images = _images(rows, vectors)
+    images *= np.sqrt(rows["scale"][:-1, None])
+    return images.T @ images
+
+
+def _group_sums(vectors: np.ndarray, members: np.ndarray, counts: np.ndarray) -> np.ndarray:
+    """For each count, the sum of the `vectors` of that many next `members`."""
+    sums, starts = np.zeros((len(counts), vectors.shape[1]), vectors.dtype), offsets(counts)
+    for count in np.unique(counts[counts > 0]).tolist():
+        groups, step = np.flatnonzero(counts == count), max(_VECTORS_AT_ONCE // count, 1)
+        chosen = members[starts[groups] + np.arange(count)[:, None]]
+        for first in range(0, len(groups), step):
+            own = slice(first, first + step)
+            sums[groups[own]] = vectors.take(chosen[:, own], axis=0).sum(axis=0)
+    return sums

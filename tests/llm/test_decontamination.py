@@ -163,6 +163,39 @@ def test_the_randomized_svd_captures_what_the_exact_one_does(spark):
     assert ((matrix @ basis) ** 2).sum() >= 0.9 * best
 
 
+def test_the_evidence_comes_from_all_texts_whatever_their_ids(spark):
+    leaks = [within_prose(reworded(text, 3, n), n) for n, text in ITEMS[:30]]
+    texts = [*leaks, *(prose(n, 40) for n in range(3_000))]
+
+    def cosines(first_id):
+        docs = documents(spark, list(enumerate(texts, first_id)))
+        found = find_leaks(docs, benchmark(spark, ITEMS[:100])).collect()
+        return {(row.doc_id - first_id, row.item_id): row.cosine for row in found}
+
+    expected = cosines(0)
+
+    assert len(expected) >= 28
+    assert cosines(50_000) == pytest.approx(expected, abs=2e-4)
+
+
+def test_every_passage_counts_once_in_the_latent_space(spark):
+    chance = random.Random(0)
+    drawn = [chance.choices(range(14), range(1, 15), k=n) for n in (0, 1, 16, 33, 70, 140_000)]
+    texts = [" ".join(VOCABULARY[term] for term in terms) for terms in drawn]
+    vocabulary = pd.Index(plain_words([" ".join(VOCABULARY[:12]).encode()]).hashes)
+    weights = np.append(np.linspace(1, 2, 12), 0)
+    rows = documents(spark, list(enumerate(texts))).selectExpr("text", "doc_id + 1D AS mass")
+
+    basis = latent_vectors(rows, vocabulary, weights, rank=12)[:-1] / weights[:-1, None]
+
+    gram = np.zeros((12, 12))
+    for mass, terms in enumerate(drawn, 1):
+        for start in range(0, max(len(terms) - 16, 1), 16):
+            vector = [terms[start : start + 32].count(term) for term in range(12)] * weights[:-1]
+            gram += mass * np.outer(vector, vector) / (vector @ vector or 1)
+    assert abs(basis) == pytest.approx(abs(np.linalg.eigh(gram)[1][:, ::-1]), abs=2e-5)
+
+
 def test_a_heavy_word_outweighs_a_longer_subsequence():
     item, text = np.array([1, 2, 3, 4]), np.array([4, 1, 9, 2, 3])
     assert heaviest_common_subsequence(item, np.ones(4), text) == 3
